@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,16 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def with_decoded(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for values that are costly to decode from text. The new columns come last.
+
+    Spark moves later filters below a projection by copying its expressions into them, which decodes the text
+    again for every mention. It doesn't move them below a generator, so the values come from one of a single row.
+    """
+    decoded = F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+    return rows.select(*[name for name in rows.columns if name not in values], decoded)
+
+
 def latest_known(value: ColumnOrName, order: ColumnOrName) -> Column:
     """Aggregate: the last non-null ``value`` by ``order``. Plain ``max_by`` would return a trailing null."""
     return F.max_by(value, F.when(column(value).isNotNull(), column(order)))

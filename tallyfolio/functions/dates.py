@@ -31,7 +31,8 @@ def wall_clock(iso_text: ColumnOrName) -> Column:
 
     The offset is ignored on purpose: a trade belongs to the day on which its owner made it.
     """
-    return read_timestamp(F.substring(iso_text, 1, 19), f"{DAY_PATTERN}T{TIME_PATTERN}")
+    well_formed = column(iso_text).rlike(f"^{DAY_PATTERN}T{TIME_PATTERN}")
+    return F.when(well_formed, F.substring(iso_text, 1, 19).try_cast("timestamp_ntz"))
 
 
 def from_epoch_millis(millis: ColumnOrName, zone: str = "UTC") -> Column:

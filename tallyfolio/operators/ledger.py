@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio import schemas
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import wall_clock
 from tallyfolio.functions.numbers import as_money, as_quantity, or_zero
 from tallyfolio.functions.text import snake_case
@@ -27,14 +28,14 @@ BOOKED_COLUMNS = ("dt", "operation_type", "instrument_type", "figi", "count", "u
 
 def unwrap_fields(feed: DataFrame) -> DataFrame:
     """Give the enums one spelling, and reduce the commission record to its amount."""
-    enums = {name: snake_case(name) for name in ENUM_COLUMNS}
-    return feed.withColumns({**enums, "commission": F.col("commission.value")})
+    respelled = with_decoded(feed, {name: snake_case(name) for name in ENUM_COLUMNS})
+    return respelled.withColumn("commission", F.col("commission.value"))
 
 
 def with_operation_time(feed: DataFrame, date_from: date = HISTORY_START) -> DataFrame:
     """Add ``dt``, the local time of the ``date`` text; null if that is unreadable or before ``date_from``."""
-    timed = feed.withColumn("dt", wall_clock("date"))
-    return timed.withColumn("dt", F.when(F.col("dt") >= date_from, F.col("dt")))
+    # ISO texts sort as their times do.
+    return with_decoded(feed, {"dt": F.when(F.col("date") >= date_from.isoformat(), wall_clock("date"))})
 
 
 def typed_deliveries(feed: DataFrame) -> DataFrame:

@@ -40,11 +40,18 @@ def net_daily_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def by_holding(rows: DataFrame) -> DataFrame:
+    """Partition by account and security, which serves all later windows over a holding or its instruments.
+
+    The number of partitions is stated, or Spark would merge them by their size before the days are generated.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *HOLDING_KEY)
+
+
 def daily_net_flows(trades: DataFrame) -> DataFrame:
     """``net_daily_trades`` with the ``quantity`` held and the ``buy_price`` at the end of each such day."""
     so_far = Window.partitionBy("account", *INSTRUMENT).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    # This partitioning serves the windows by instrument here and those by security that follow.
-    flows = net_daily_trades(trades).repartition(*HOLDING_KEY)
+    flows = by_holding(net_daily_trades(trades))
     return flows.withColumns(
         {
             "net_count": as_quantity("net_count"),

@@ -66,7 +66,7 @@ def value_spans(spans: DataFrame, daily: DataFrame, fields: Sequence[str] = QUOT
     pages = _quote_pages(daily, fields)
     pieces = with_average_cost(_priced_pieces(spans, pages, fields))
     days = by_day(lookup(pieces, pages, _PAGE_KEY))
-    return with_profit(days.select(*POSITION_COLUMNS, *[_known(name, F.col("date")).alias(name) for name in fields]))
+    return with_profit(days.select(*POSITION_COLUMNS, *[_known(name).alias(name) for name in fields]))
 
 
 def value_span_ends(spans: DataFrame, daily: DataFrame) -> DataFrame:
@@ -92,14 +92,14 @@ def overnight_moves(spans: DataFrame, daily: DataFrame) -> DataFrame:
     pieces = _priced_pieces(security_spans(spans), pages, fields).withColumn(
         "opening_quantity", F.when(continues, F.lag("quantity").over(_pieces_in_order()))
     )
-    day = F.col("date")
+    is_first_day = F.col("date") == F.col("first_day")
     days = by_day(lookup(pieces, pages, _PAGE_KEY)).select(
         *HOLDING_KEY,
         "date",
-        _known("asset_type", day).alias("asset_type"),
-        F.when(day > F.col("first_day"), F.col("quantity")).otherwise(F.col("opening_quantity")).alias("units"),
-        _known("close_price", F.date_sub(day, 1)).alias("previous"),
-        _known("close_price", day).alias("price"),
+        _known("asset_type").alias("asset_type"),
+        F.when(is_first_day, F.col("opening_quantity")).otherwise(F.col("quantity")).alias("units"),
+        _known("close_price", "date_sub(date, 1)").alias("previous"),
+        _known("close_price").alias("price"),
     )
     units, previous, price = F.col("units"), F.col("previous"), F.col("price")
     return days.where(units.isNotNull() & (previous > 0) & (price > 0)).select(
@@ -113,12 +113,11 @@ def overnight_moves(spans: DataFrame, daily: DataFrame) -> DataFrame:
 
 def _quote_pages(daily: DataFrame, fields: Sequence[str]) -> DataFrame:
     """A row per security and month. Per field: its at most 31 values by date, and a bit mask of their days."""
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("date") - 1)
     columns = []
     for name in fields:
-        present = F.col(name).isNotNull()
-        by_date = F.sort_array(F.collect_list(F.when(present, F.struct("date", name))))
-        columns += [by_date[name].alias(f"{name}_values"), F.bit_or(F.when(present, day_bit)).alias(f"{name}_days")]
+        present = f"FILTER (WHERE {name} IS NOT NULL)"
+        columns.append(F.expr(f"sort_array(collect_list(struct(date, {name})) {present}).{name} AS {name}_values"))
+        columns.append(F.expr(f"bit_or(1L << (dayofmonth(date) - 1)) {present} AS {name}_days"))
     return daily.groupBy("isin", month_of("date").alias("month")).agg(*columns)
 
 
@@ -129,22 +128,20 @@ def _pieces_in_order() -> WindowSpec:
 def _priced_pieces(spans: DataFrame, pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Spans cut by month. Per field: the last value ``seen_`` in the piece, and the ``opening_`` one before it."""
     pieces = by_month(spans)
-    seen = [_seen(name, F.col("last_day")).alias(f"seen_{name}") for name in fields]
+    seen = [_seen(name, "last_day").alias(f"seen_{name}") for name in fields]
     earlier = _pieces_in_order().rowsBetween(Window.unboundedPreceding, -1)
     opening = {f"opening_{name}": F.last(f"seen_{name}", ignorenulls=True).over(earlier) for name in fields}
     return lookup(pieces, pages, _PAGE_KEY).select(*pieces.columns, *seen).withColumns(opening)
 
 
-def _seen(name: str, day: Column) -> Column:
+def _seen(name: str, day: str) -> Column:
     """The field's last value quoted from the piece's first day through ``day``, null if there is none.
 
     The mask's bits up to ``day`` tell whether there is one, and their number is its place in the page.
     """
-    through_day = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(day, "month") + 1) - 1
-    quoted = F.col(f"{name}_days").bitwiseAND(through_day)
-    in_piece = F.call_function("shiftright", quoted, F.datediff("first_day", "month")) > 0
-    return F.when(in_piece, F.get(f"{name}_values", F.bit_count(quoted) - 1))
+    quoted = f"({name}_days & ((1L << (datediff({day}, month) + 1)) - 1))"
+    return F.expr(f"IF(({quoted} >> datediff(first_day, month)) > 0, {name}_values[bit_count({quoted}) - 1], NULL)")
 
 
-def _known(name: str, day: Column) -> Column:
-    return F.coalesce(_seen(name, day), F.col(f"opening_{name}"))
+def _known(name: str, day: str = "date") -> Column:
+    return F.coalesce(_seen(name, day), f"opening_{name}")

@@ -5,13 +5,15 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 _FOLDER = Path(__file__).parent
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTED = re.compile(r"\{(?P<query>[a-z_]+)(?: given (?P<given>[a-z_]+))?\}")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -30,21 +32,23 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(_FOLDER.glob("*/*.sql"))}
 
 
-def sql_for(name: str) -> str:
+def sql_for(name: str, given: Collection[str] = ()) -> str:
     """One DuckDB statement for a query, over views that are named after the input tables.
 
-    A file lists the results that it builds on in a ``-- uses:`` line, and those become its ``WITH`` clause.
+    A file lists the results that it builds on in a ``-- uses:`` line, and those become its ``WITH`` clause,
+    except any that are ``given`` by an enclosing statement. ``{other}`` or ``{other given step}`` in a file
+    stands for another query's whole statement, so that it can be run on other inputs.
     """
     files, steps = sql_files(), {}
 
     def add(step: str) -> None:
-        if step not in steps:
-            text = files[step].read_text(encoding="utf-8")
-            for line in text.splitlines():
-                if line.startswith(_USES):
-                    for used in line.removeprefix(_USES).split(","):
-                        add(used.strip())
-            steps[step] = text
+        if step in steps or step in given:
+            return
+        text = files[step].read_text(encoding="utf-8")
+        for used in _USES.findall(text):
+            for other in used.split(", "):
+                add(other)
+        steps[step] = _NESTED.sub(lambda nested: sql_for(nested["query"], [nested["given"]]), text)
 
     add(name)
     clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,13 +11,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth the further shuffle that it sometimes causes.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The reports share long chains of steps, whose generated code shouldn't be compiled again for each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression takes half the time of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle partitions are left to ``spark-submit`` unless given."""
-    conf = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).appName("tallyfolio").getOrCreate()
+    builder = SparkSession.builder.appName("tallyfolio").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import with_decoded
+
 
 def newest_readable(log: DataFrame, keys: Sequence[str], content: Column) -> DataFrame:
     """Per key, the ``content`` and ``fetched_at`` of the newest answer whose ``content`` isn't null.
@@ -14,8 +16,7 @@ def newest_readable(log: DataFrame, keys: Sequence[str], content: Column) -> Dat
     A failed request therefore never hides an older good answer. Each task keeps one answer per key before
     the shuffle, however often a key was requested.
     """
-    # Exploding drops the nulls as a filter would, but Spark would decode each answer again for a filter.
-    readable = log.select(*keys, "fetched_at", "fetch_id", F.explode(F.array_compact(F.array(content))).alias("content"))
+    readable = with_decoded(log, {"content": content}).where(F.col("content").isNotNull())
     return readable.groupBy(*keys).agg(
         F.max_by("content", F.struct("fetched_at", "fetch_id")).alias("content"),
         F.max("fetched_at").alias("fetched_at"),

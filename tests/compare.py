@@ -14,25 +14,24 @@ from tallyfolio.queries.catalog import sql_for
 from tallyfolio.schemas import INPUT_TABLES
 
 
-def connect(data_dir: str, **replacements: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view per input table. A replacement is SQL over that table as ``original``."""
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB, with a view for each input table."""
     database = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            original = f"SELECT * FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
-            view = replacements.get(name, "SELECT * FROM original")
-            database.execute(f"CREATE VIEW {name} AS WITH original AS ({original}) {view}")
-    return database
-
-
-def run_sql(database: duckdb.DuckDBPyConnection, statement: str) -> pa.Table:
+            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database.sql(statement).to_arrow_table()
 
 
-def expected(data_dir: str, name: str, **replacements: str) -> pa.Table:
+def expected(data_dir: str, name: str) -> pa.Table:
     """The result of a query's SQL."""
-    return run_sql(connect(data_dir, **replacements), sql_for(name))
+    return run_sql(data_dir, sql_for(name))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text. Once the rows have been collected, it shows what adaptive execution chose."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:

@@ -84,8 +84,8 @@ def read_parameters(html: str | None, labels: Sequence[str]) -> list[str | None]
     """The first text given for each label, untrimmed, or ``None``. A broken page gives what was read of it."""
     page = _ParameterLists()
     try:
-        page.feed(html or "")
-        page.close()
+        # The added bracket ends the last text. Closing the parser instead would turn a cut-off tag into text.
+        page.feed(f"{html or ''}<")
     except (AssertionError, ValueError):
         # The tokenizer gives up on some malformed declarations and endless character numbers.
         pass

@@ -22,13 +22,13 @@ def read_json(text: ColumnOrName, schema: str) -> Column:
     trailing junk would displace. It also refuses repeated keys and huge documents, which are valid JSON;
     only those go to ``from_json``.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
     def typed(parsed: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        was_refused = parsed.isNull() & (F.json_array_length(marked) == 2)
         return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema)).when(
-            is_one_value, F.from_json(text, schema, _STRICT)
+            was_refused, F.from_json(text, schema, _STRICT)
         )
 
-    return evaluated_once(marked, typed)
+    return evaluated_once(F.try_parse_json(marked), typed)

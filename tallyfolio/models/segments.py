@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.numbers import ratio, total
 from tallyfolio.models.training import in_fixed_layout, with_features
 from tallyfolio.operators.trades import is_buy, is_sell
+from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize
 
 NAMED_TYPES = ("stock", "etf", "bond")
@@ -32,12 +35,13 @@ def investor_segments(trades: DataFrame, segments: int = 4, restarts: int = 3) -
     Segments are numbered by their centres, from the least stock-heavy on, so reruns are easy to compare.
     """
     profiles = materialize(trading_profiles(trades), "profiles")
-    accounts = profiles.count()
-    if accounts < 2:
+    accounts, different = profiles.agg(F.count("*"), F.count_distinct(*FEATURES)).first()
+    if different < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = with_features(profiles, FEATURES)
     training = in_fixed_layout(points, ["account"], accounts)
-    fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4).fit(training) for seed in range(restarts)]
+    starts = [KMeans(k=min(segments, different), seed=seed, maxIter=100, solver="row") for seed in range(restarts)]
+    fits = run_together(trades.sparkSession, *[partial(start.fit, training) for start in starts])
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
     centres = [tuple(centre.round(9)) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

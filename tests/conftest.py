@@ -67,7 +67,7 @@ def large_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
 @pytest.fixture(scope="session")

@@ -33,7 +33,7 @@ INSTRUMENTS = [
 ]
 
 
-def odd_tables(seed: int) -> dict[str, list[dict]]:
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Rows for every input table."""
     random = Random(seed)
     feed = _feed(random)

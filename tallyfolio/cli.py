@@ -6,13 +6,15 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from tallyfolio.plans.report_run import RunSettings, run_overview, run_reports
+from tallyfolio.operators.drawing import return_charts
+from tallyfolio.plans.report_run import Run, RunSettings, run_folder_reports, run_overview, run_reports
 from tallyfolio.queries.catalog import all_queries
 from tallyfolio.session import build_session
-from tallyfolio.storage.files import store_table
+from tallyfolio.storage.files import store_table, write_text
 
 # The reports that a run prints for chosen accounts, and the column that orders each within an account.
 PRINTED_REPORTS = {
@@ -36,19 +38,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--input", required=True, help="folder of the input tables")
+    shared.add_argument("--input", required=True, help="folder of the input tables, or of the accounts' CSV folders")
     shared.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print of each result")
 
+    of_run = argparse.ArgumentParser(add_help=False, parents=[shared])
+    of_run.add_argument("--output", required=True, help="folder of the stores and the runs")
+    of_run.add_argument("--as-of", required=True, type=date.fromisoformat, help="reports end on the day before")
+    of_run.add_argument("--account", action="append", help="print and draw only this account; may be repeated")
+
     parser = argparse.ArgumentParser(prog="tallyfolio", description="Brokerage portfolio analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    report = commands.add_parser("report", parents=[shared], help="go from collected answers to all stored reports")
-    report.add_argument("--output", required=True, help="folder of the stores and the runs")
-    report.add_argument("--as-of", required=True, type=date.fromisoformat, help="reports end on the day before")
-    report.add_argument("--account", action="append", help="report on only this account; may be repeated")
-    report.add_argument("--label", default="daily", help="another label starts afresh instead of resuming")
+    report = commands.add_parser("report", parents=[of_run], help="go from collected answers to all stored reports")
     report.set_defaults(command=_report)
 
+    folders = commands.add_parser("report-csv", parents=[of_run], help="the same reports from folders of CSV files")
+    folders.add_argument("--quotes", required=True, help="folder of ISIN.csv price files")
+    folders.add_argument("--splits", help="YAML or JSON file with a stock_splits list")
+    folders.set_defaults(command=_report_csv)
+
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--output", help="folder for the result and for any tables that the query stores")
@@ -60,13 +68,24 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _report(options: argparse.Namespace) -> None:
-    settings = RunSettings(options.input, options.output, options.as_of, options.account, options.label)
-    stored = run_reports(build_session(), settings)
-    _print("overview", run_overview(stored).orderBy("account"), options.show)
+    settings = RunSettings(options.input, options.output, options.as_of, options.account)
+    _present(run_reports(build_session(), settings), options)
+
+
+def _report_csv(options: argparse.Namespace) -> None:
+    settings = RunSettings(options.input, options.output, options.as_of, options.account)
+    _present(run_folder_reports(build_session(), settings, options.quotes, options.splits), options)
+
+
+def _present(run: Run, options: argparse.Namespace) -> None:
+    _print("overview", run_overview(run).orderBy("account"), options.show)
     if options.account:
         for name, order in PRINTED_REPORTS.items():
-            _print(name, stored[name].orderBy("account", order), options.show)
-    print(f"The reports are in {settings.run_dir}")
+            _print(name, run[name].orderBy("account", order), options.show)
+        # There is one chart per account named on the command line.
+        for account, svg in return_charts(run["portfolio_return_curve"], run["purchase_markers"]).collect():
+            write_text(run.spark, f"{run.folder}/charts/{quote(account, safe='')}.svg", svg)
+    print(f"The reports are in {run.folder}")
 
 
 def _query(options: argparse.Namespace) -> None:

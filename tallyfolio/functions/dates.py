@@ -63,11 +63,16 @@ def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.explode(F.when(column(first) <= column(last), F.sequence(first, last)))
 
 
-def each_month(first: ColumnOrName, last: ColumnOrName) -> Column:
-    """Generator: the first day of every month from that of ``first`` through that of ``last``."""
+def month_starts(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """An array of the first day of every month from that of ``first`` through that of ``last``."""
     later_months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
     months = F.transform(F.sequence(F.lit(0), later_months), lambda step: F.add_months(month_of(first), step))
-    return F.explode(F.when(later_months >= 0, months))
+    return F.when(later_months >= 0, months)
+
+
+def each_month(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """Generator: a row for each of the ``month_starts``."""
+    return F.explode(month_starts(first, last))
 
 
 def span_days(first: ColumnOrName, last: ColumnOrName) -> Column:

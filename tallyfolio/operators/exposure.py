@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.numbers import money_total, percent, ratio
+from tallyfolio.functions.numbers import money_total, percent, ratio, total
 from tallyfolio.operators.positions import HOLDING_KEY
+from tallyfolio.operators.valuation import value_spans
 from tallyfolio.storage.scratch import materialize
 
 ROLLUP_LEVELS = ("asset_type", "geography", "currency")
@@ -18,19 +19,29 @@ def market_values(day_valuation: DataFrame) -> DataFrame:
     return priced.groupBy(*HOLDING_KEY).agg(F.sum(F.col("quantity") * F.col("close_price")).alias("value"))
 
 
-def security_exposure_daily(valuation: DataFrame) -> DataFrame:
-    """All accounts' holdings of each security on each day, and how many of the holders are in profit."""
-    holders = valuation.groupBy("isin", "date", "account").agg(
+def security_exposure_daily(spans: DataFrame, daily: DataFrame) -> DataFrame:
+    """All accounts' holdings of each security on each day, and how many of the holders are in profit.
+
+    An account can have several positions in a security only on a day on which it traded it. Only those rows
+    are summed per account first; every other row is one holder and goes straight into the security's totals.
+    """
+    valuation = value_spans(spans.withColumn("traded_on", F.col("first_day")), daily, keep=["traded_on"])
+    trader = F.when(F.col("date") == F.col("traded_on"), F.col("account"))
+    in_profit = F.col("profit_money") > 0
+    groups = valuation.groupBy("isin", "date", trader.alias("trader")).agg(
+        F.count("*").alias("positions"),
+        F.count_if(in_profit).alias("gaining"),
         F.sum("quantity").alias("quantity"),
         F.sum("buy_price").alias("invested"),
         F.sum("profit_money").alias("profit_money"),
         F.count_if(F.col("close_price").isNull()).alias("unpriced"),
     )
-    return holders.groupBy("isin", "date").agg(
-        F.count("*").alias("holders"),
+    is_one_account = F.col("trader").isNotNull()
+    return groups.groupBy("isin", "date").agg(
+        F.sum(F.when(is_one_account, 1).otherwise(F.col("positions"))).alias("holders"),
         *[money_total(name).alias(name) for name in ("quantity", "invested", "profit_money")],
         F.sum("unpriced").alias("unpriced"),
-        F.count_if(F.col("profit_money") > 0).alias("holders_in_profit"),
+        total(F.when(is_one_account, in_profit.cast("long")).otherwise(F.col("gaining"))).alias("holders_in_profit"),
     )
 
 

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def splittable(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare a table that was just grouped by ``keys`` for a join on them with a skewed side.
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """Join skewed ``facts`` to a ``table`` by ``keys`` of equal types, and by any further condition ``where``.
 
-    Adaptive execution splits a hot partition only if both sides are shuffled for the join. A table that is
-    already partitioned by the keys isn't, which silently turns the splitting off. Partitioning it by a hash
-    of the keys turns it on again, for one more shuffle of the small side.
+    There is no hint. Spark broadcasts the table if it measures it to be small, and otherwise splits the hot
+    partitions of the join. But it doesn't split them if the table was just grouped by the keys, or if the
+    result is grouped by them next, as it would rather reuse that partitioning. A hash of the keys as one more
+    join key gives the join a partitioning of its own, which keeps the splitting on.
     """
-    return table.repartition(F.xxhash64(*keys))
-
-
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to an aggregated ``table``: broadcast if Spark finds it small, else with hot keys split."""
-    return facts.join(splittable(table, keys), list(keys), how)
+    renamed = {key: f"_looked_up_{key}" for key in keys}
+    same = [F.xxhash64(*keys) == F.xxhash64(*renamed.values())]
+    same += [F.expr(f"`{key}` = `{other}`") for key, other in renamed.items()]
+    condition = same if where is None else [*same, where]
+    return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def pairs_in_tiles(rows: DataFrame, group: str, member: str, tile_size: int = 128) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import wall_clock
 from tallyfolio.functions.numbers import as_money, as_quantity, or_zero
 from tallyfolio.functions.text import snake_case
+from tallyfolio.operators.joins import lookup
 from tallyfolio.settings import COMMISSION_TYPE, HISTORY_START, LEDGER_CURRENCY
 
 OPERATION_KEY = ("account", "id")
@@ -107,17 +108,29 @@ def normalize_operations(operations: DataFrame) -> DataFrame:
 
 
 def with_instruments(rows: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add ``ticker`` and ``isin`` by FIGI, null for an unknown one.
-
-    There is no broadcast hint: Spark broadcasts the list while it is small, and splits hot FIGIs otherwise.
-    """
-    return rows.join(instruments, "figi", "left")
+    """Add ``ticker`` and ``isin`` by FIGI, null for an unknown one."""
+    return lookup(rows, instruments, ["figi"])
 
 
 def build_ledger(operations: DataFrame, instruments: DataFrame, currency: str = LEDGER_CURRENCY) -> DataFrame:
     """The ledger rows of typed operations, whether from the feed or from fetched histories."""
-    settled = normalize_operations(settled_operations(operations, currency))
-    return with_instruments(settled, instruments).select(*schemas.LEDGER.names)
+    return _as_ledger(settled_operations(operations, currency), instruments)
+
+
+def ledger_from_feed(feed: DataFrame, instruments: DataFrame, currency: str = LEDGER_CURRENCY) -> DataFrame:
+    """``build_ledger`` of the feed's ``current_operations``, with half the shuffle.
+
+    A delivery that doesn't belong in the ledger can't be dropped before the shuffle, as it may cancel an
+    earlier one. But it needs only its key and arrival time to do so.
+    """
+    booked = F.struct("dt", "operation_type", "instrument_type", "figi", *AMOUNT_COLUMNS)
+    deliveries = typed_deliveries(feed).withColumn("booked", F.when(reject_reason(currency).isNull(), booked))
+    settled = latest_deliveries(deliveries, ["booked"]).where(F.col("booked").isNotNull())
+    return _as_ledger(settled.select(*OPERATION_KEY, "booked.*"), instruments)
+
+
+def _as_ledger(settled: DataFrame, instruments: DataFrame) -> DataFrame:
+    return with_instruments(normalize_operations(settled), instruments).select(*schemas.LEDGER.names)
 
 
 def last_entries(history: DataFrame) -> DataFrame:
@@ -131,7 +144,7 @@ def select_accounts(rows: DataFrame, accounts: DataFrame | Sequence[str] | None)
     if accounts is None:
         return rows
     if isinstance(accounts, DataFrame):
-        return rows.join(accounts.select("account"), "account", "left_semi").select(*rows.columns)
+        return lookup(rows, accounts.select("account"), ["account"], "left_semi")
     return rows.where(F.col("account").isin(*accounts))
 
 

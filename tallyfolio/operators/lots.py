@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.numbers import as_quantity, or_zero, ratio, total
+from tallyfolio.functions.numbers import as_quantity, ratio, total
+from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY
+from tallyfolio.operators.quotes import latest_prices
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.operators.trades import is_buy, is_sell
+from tallyfolio.storage.scratch import materialize
 
 
 def _priced_trades(trades: DataFrame) -> OrderedScan:
@@ -41,7 +44,7 @@ def realized_profit_fifo(trades: DataFrame) -> DataFrame:
     lot_start = F.col("bought") - units
     lot = F.struct(lot_start.alias("start"), "units", "worth", (F.col("spent") - F.col("worth")).alias("spent"))
 
-    def mark(place, sign: int):
+    def mark(place: Column, sign: int) -> Column:
         return F.struct(place.alias("place"), F.lit(sign).alias("sign"))
 
     marks = F.when(is_buy(), F.array(mark(lot_start, 0))).otherwise(F.array(mark(sold - units, -1), mark(sold, 1)))
@@ -67,6 +70,21 @@ def realized_profit_fifo(trades: DataFrame) -> DataFrame:
     )
 
 
+def open_lots_fifo(trades: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
+    """What the sales have left of each purchase, with its age and the profit that selling it would realize."""
+    lined_up = materialize(_lined_up(trades), "lined-up")
+    sales = lined_up.groupBy(*HOLDING_KEY).agg(F.max("sold").alias("all_sold"))
+    remaining = F.least(F.col("units"), F.col("bought") - F.col("all_sold"))
+    lots = lookup(lined_up.where(is_buy()), sales, HOLDING_KEY).withColumn("remaining", as_quantity(remaining))
+    cost = F.col("worth") * ratio("remaining", "units")
+    return lookup(lots.where(F.col("remaining") > 0), latest_prices(daily), ["isin"]).select(
+        *("account", "id", "isin", "date", "remaining"),
+        F.datediff(F.lit(as_of), "date").alias("age_days"),
+        cost.alias("cost"),
+        (F.col("remaining") * F.col("close_price") - cost).alias("unrealized_profit"),
+    )
+
+
 def moving_average_cost(trades: DataFrame) -> DataFrame:
     """The cost of the units held after each trade, at their average purchase price.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_before, each_day, each_month
 from tallyfolio.functions.numbers import as_money, as_quantity, or_zero, ratio, total
+from tallyfolio.session import shuffle_partitions
 
 INSTRUMENT = ("isin", "figi", "ticker", "instrument_type")
 HOLDING_KEY = ("account", "isin")
@@ -41,11 +42,8 @@ def net_daily_trades(trades: DataFrame) -> DataFrame:
 
 
 def by_holding(rows: DataFrame) -> DataFrame:
-    """Partition by account and security, which serves all later windows over a holding or its instruments.
-
-    The number of partitions is stated, or Spark would merge them by their size before the days are generated.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *HOLDING_KEY)
+    """Partition by account and security, which serves all later windows over a holding or its instruments."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *HOLDING_KEY)
 
 
 def daily_net_flows(trades: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.columns import evaluated_once
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import day_of, each_day, month_of
 from tallyfolio.functions.json_text import read_json
-from tallyfolio.functions.numbers import as_money, money_total, or_zero, ratio, read_decimal, read_whole_number
+from tallyfolio.functions.numbers import as_money, money_total, or_zero, ratio, read_decimal, read_whole_number, total
+from tallyfolio.functions.text import snake_case
 from tallyfolio.operators.cash import done
 from tallyfolio.operators.joins import lookup
-from tallyfolio.operators.ledger import OPERATION_KEY, latest_deliveries, unwrap_fields
+from tallyfolio.operators.ledger import OPERATION_KEY, latest_deliveries
 from tallyfolio.operators.quotes import price_lifetimes, usable_prices
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.operators.trades import is_trade
@@ -23,16 +24,23 @@ from tallyfolio.settings import COMMISSION_TYPE, LEDGER_CURRENCY
 # Amounts that differ by no more than a kopeck agree.
 CASH_TOLERANCE = Decimal("0.01")
 
-_EXACT_AMOUNT = "decimal(37,12)"
-
 
 def fill_reconciliation(feed: DataFrame) -> DataFrame:
     """The done trades whose exchange fills are missing, or don't add up to the booked quantity or payment."""
-    booked = ("status", "operation_type", "instrument_type", "currency", "commission", "quantity_executed", "payment")
-    trades = done(unwrap_fields(latest_deliveries(feed, [*booked, "trades"]))).where(is_trade())
-    fills = read_json("trades", "array<struct<price: string, quantity: string>>")
-    # A generator keeps Spark from decoding the fills again for the filter below.
-    trades = trades.select("*", F.inline(F.array(evaluated_once(fills, _fill_totals))))
+    latest = latest_deliveries(feed, ["status", "operation_type", "quantity_executed", "payment", "trades"])
+    trades = done(with_decoded(latest, {name: snake_case(name) for name in ("status", "operation_type")}))
+    listed = F.posexplode_outer(read_json("trades", "array<struct<price: string, quantity: string>>"))
+    booked = [*OPERATION_KEY, "quantity_executed", "payment"]
+    fills = trades.where(is_trade()).select(*booked, listed.alias("place", "fill"))
+    units = F.when(F.col("place").isNotNull(), or_zero(read_whole_number("fill.quantity")))
+    # These two widths multiply without rounding.
+    amount = or_zero(read_decimal("fill.price", "decimal(24,12)")) * F.col("units").try_cast("decimal(13,0)")
+    trades = fills.withColumn("units", units).groupBy(*booked)
+    trades = trades.agg(
+        (F.max("place") + 1).alias("fills"),
+        F.try_sum("units").alias("filled_quantity"),
+        F.try_sum(amount).alias("filled_amount"),
+    )
     amount_gap = F.abs(F.abs("payment") - F.col("filled_amount"))
     problem = (
         F.when(F.col("fills").isNull(), "no_fills")
@@ -50,27 +58,6 @@ def fill_reconciliation(feed: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
-def _fill_totals(fills: Column) -> Column:
-    def totals(count: Column, quantity: Column, amount: Column) -> Column:
-        return F.struct(
-            count.alias("fills"), quantity.alias("filled_quantity"), amount.try_cast(_EXACT_AMOUNT).alias("filled_amount")
-        )
-
-    def numbers(fill: Column) -> Column:
-        return F.struct(
-            or_zero(read_whole_number(fill["quantity"])).alias("quantity"),
-            or_zero(read_decimal(fill["price"], "decimal(24,12)")).alias("price"),
-        )
-
-    def add(so_far: Column, fill: Column) -> Column:
-        amount = (fill["price"] * fill["quantity"].try_cast("decimal(13,0)")).try_cast(_EXACT_AMOUNT)
-        quantity = F.try_add(so_far["filled_quantity"], fill["quantity"])
-        return totals(so_far["fills"] + 1, quantity, so_far["filled_amount"] + amount)
-
-    nothing = totals(F.lit(0), F.lit(0).cast("long"), F.lit(0))
-    return F.when(F.array_size(fills) > 0, F.aggregate(F.transform(fills, numbers), nothing, add))
-
-
 def commission_reconciliation(operations: DataFrame) -> DataFrame:
     """The days on which the commissions ``charged`` to an account differ from those ``stated`` on its operations."""
     is_charge = F.col("operation_type").eqNullSafe(COMMISSION_TYPE)
@@ -132,7 +119,9 @@ def missing_split_suspects(trades: DataFrame, daily: DataFrame, low: float = 0.7
         F.count("*").alias("size"), F.min(value).alias("least"), F.max(value).alias("greatest")
     )
     scan = OrderedScan.of(runs, group, ["run"])
-    sizes = scan.rows.groupBy(*group).agg(F.sum("size").alias("trades")).where(F.col("trades") >= 2)
+    usual = total(F.when(F.col("run") == low, F.col("size")))
+    sizes = scan.rows.groupBy(*group).agg(F.sum("size").alias("trades"), usual.alias("usual"))
+    sizes = sizes.where((F.col("trades") >= 2) & (2 * F.col("usual") <= F.col("trades")))
     ranked = lookup(scan.running_totals(last_rank=F.col("size")).rows, sizes, group, "inner")
 
     def at_rank(rank: Column, end: str) -> Column:

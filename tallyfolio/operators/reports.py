@@ -95,8 +95,10 @@ def _correlation_triangle(type_returns: DataFrame) -> DataFrame:
         return type_returns.select("account", "date", *named).withColumnsRenamed(named)
 
     same_day = side(1).join(side(2), ["account", "date"]).where(F.col("type_1") >= F.col("type_2"))
+    correlation = pearson("profit_1", "profit_2", CONSTANT_RANGE)
     return same_day.groupBy("account", "type_1", "type_2").agg(
-        pearson("profit_1", "profit_2", CONSTANT_RANGE).alias("correlation"), F.count("*").cast("int").alias("days")
+        F.when(F.col("type_1") == F.col("type_2"), F.rint(correlation)).otherwise(correlation).alias("correlation"),
+        F.count("*").cast("int").alias("days"),
     )
 
 
@@ -122,8 +124,7 @@ def correlation_matrix(type_returns: DataFrame) -> DataFrame:
 
 def active_ticker_history(valuation: DataFrame, snapshot: DataFrame) -> DataFrame:
     """All rows, earlier holding periods included, of the tickers in each account's ``latest_snapshot``."""
-    held = snapshot.select("account", "ticker")
-    return valuation.join(held, ["account", "ticker"], "left_semi").select(*valuation.columns)
+    return lookup(valuation, snapshot.select("account", "ticker"), ["account", "ticker"], "left_semi")
 
 
 def holding_span_days(spans: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def holdings_summary(valuation: DataFrame) -> DataFrame:
 def held_purchases(trades: DataFrame, holdings: DataFrame) -> DataFrame:
     """The buys of securities that the account held at the end of some day. ``holdings`` is spans or a valuation."""
     held = holdings.select(*HOLDING_KEY).distinct()
-    return lookup(trades.where(is_buy()), held, HOLDING_KEY, "left_semi").select(*trades.columns)
+    return lookup(trades.where(is_buy()), held, HOLDING_KEY, "left_semi")
 
 
 def daily_purchases(purchases: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def distinct_traders(sketches: DataFrame) -> DataFrame:
     """Trades and estimated traders per security for each month, each year and overall, from the sketches alone."""
     month = F.col("month").cast("string")
     periods = sketches.withColumn("period", F.explode(F.array(month.substr(1, 7), month.substr(1, 4), F.lit("all"))))
+    # A sketch that was never merged estimates by the order of its input; merged with itself, by its content alone.
+    traders = F.hll_union(F.hll_union_agg("traders"), F.hll_union_agg("traders"))
     return periods.groupBy("isin", "period").agg(
-        F.sum("trades").alias("trades"), F.hll_sketch_estimate(F.hll_union_agg("traders")).alias("accounts")
+        F.sum("trades").alias("trades"), F.hll_sketch_estimate(traders).alias("accounts")
     )
 
 

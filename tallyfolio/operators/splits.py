@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.numbers import as_quantity, ratio
-from tallyfolio.operators.joins import splittable
+from tallyfolio.operators.joins import lookup
 
 
 def check_splits(splits: DataFrame) -> DataFrame:
@@ -46,16 +46,14 @@ def adjust_for_splits(trades: DataFrame, splits: DataFrame) -> DataFrame:
 
     The schedule's ranges don't overlap, so the join finds at most one row for a trade. Cash is left alone.
     """
-    ranges = splittable(split_schedule(splits), ["isin"]).select(
-        F.col("isin").alias("split_isin"), "valid_from", F.col("date").alias("valid_to"), "factor"
-    )
+    ranges = split_schedule(splits).select("isin", "valid_from", F.col("date").alias("valid_to"), "factor")
     day, factor = F.col("date"), F.col("factor")
-    applies = (F.col("isin") == F.col("split_isin")) & day.between(F.coalesce("valid_from", day), F.col("valid_to"))
-    adjusted = trades.join(ranges, applies, "left").withColumns(
+    in_range = day.between(F.coalesce("valid_from", day), F.col("valid_to"))
+    adjusted = lookup(trades, ranges, ["isin"], where=in_range).withColumns(
         {
             "count": F.when(factor.isNull(), F.col("count")).otherwise(as_quantity(F.col("count") * factor)),
             "unit_price": ratio("unit_price", F.coalesce(factor, F.lit(1.0))),
             "factor": F.coalesce(factor, F.lit(1.0)),
         }
     )
-    return adjusted.select(*trades.columns, "factor")
+    return adjusted.drop("valid_from", "valid_to")

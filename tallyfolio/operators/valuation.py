@@ -29,14 +29,12 @@ from tallyfolio.operators.positions import (
 )
 from tallyfolio.operators.quotes import QUOTE_FIELDS
 
-VALUATION_COLUMNS = (*POSITION_COLUMNS, *QUOTE_FIELDS, "profit_money", "profit_percent")
-
 _PAGE_KEY = ("isin", "month")
 
 
 def attach_quotes(positions: DataFrame, daily: DataFrame) -> DataFrame:
     """Add the quote of each position's own day, null if there is none."""
-    return lookup(positions, daily, ["isin", "date"]).select(*positions.columns, *QUOTE_FIELDS)
+    return lookup(positions, daily, ["isin", "date"])
 
 
 def forward_fill_quotes(positions: DataFrame) -> DataFrame:
@@ -61,12 +59,14 @@ def value_positions(positions: DataFrame, daily: DataFrame) -> DataFrame:
     return with_profit(forward_fill_quotes(attach_quotes(positions, daily)))
 
 
-def value_spans(spans: DataFrame, daily: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
-    """The valuation of every day of ``spans``, with the given columns of the daily quotes."""
+def value_spans(
+    spans: DataFrame, daily: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The valuation of every day of ``spans``, with ``fields`` of the quotes and the spans' columns to ``keep``."""
     pages = _quote_pages(daily, fields)
     pieces = with_average_cost(_priced_pieces(spans, pages, fields))
     days = by_day(lookup(pieces, pages, _PAGE_KEY))
-    return with_profit(days.select(*POSITION_COLUMNS, *[_known(name).alias(name) for name in fields]))
+    return with_profit(days.select(*POSITION_COLUMNS, *keep, *[_known(name).alias(name) for name in fields]))
 
 
 def value_span_ends(spans: DataFrame, daily: DataFrame) -> DataFrame:
@@ -118,7 +118,8 @@ def _quote_pages(daily: DataFrame, fields: Sequence[str]) -> DataFrame:
         present = f"FILTER (WHERE {name} IS NOT NULL)"
         columns.append(F.expr(f"sort_array(collect_list(struct(date, {name})) {present}).{name} AS {name}_values"))
         columns.append(F.expr(f"bit_or(1L << (dayofmonth(date) - 1)) {present} AS {name}_days"))
-    return daily.groupBy("isin", month_of("date").alias("month")).agg(*columns)
+    # Plain rows are cheaper to shuffle than the partial lists of an aggregate.
+    return daily.withColumn("month", month_of("date")).repartition(*_PAGE_KEY).groupBy(*_PAGE_KEY).agg(*columns)
 
 
 def _pieces_in_order() -> WindowSpec:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_before, is_month_end
-from tallyfolio.operators.ledger import build_ledger, current_operations, select_accounts
+from tallyfolio.operators.ledger import ledger_from_feed, select_accounts
 from tallyfolio.operators.positions import holding_spans, holdings_on
 from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.trades import prepare_trades
@@ -24,8 +24,7 @@ def feed_ledger(
     tables: Tables, currency: str = LEDGER_CURRENCY, accounts: DataFrame | Sequence[str] | None = None
 ) -> DataFrame:
     """The ledger of the broker's feed. Other accounts than the given ones are dropped at the scan."""
-    feed = select_accounts(tables["raw_operations"], accounts)
-    return build_ledger(current_operations(feed), tables["instruments"], currency)
+    return ledger_from_feed(select_accounts(tables["raw_operations"], accounts), tables["instruments"], currency)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -15,14 +14,17 @@ from pyspark.sql import functions as F
 
 from tallyfolio.operators import reports
 from tallyfolio.operators.instruments import ledger_securities
+from tallyfolio.operators.ledger import select_accounts
 from tallyfolio.operators.positions import holding_spans
 from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import value_spans
 from tallyfolio.plans.export import ANSWER_TABLES, export_ledgers
 from tallyfolio.plans.refresh import MARKET_TABLES, refresh_quote_histories
+from tallyfolio.sources.folders import read_ledger_folder, read_quote_folder, scan_ledger_files, scan_quote_files
+from tallyfolio.sources.split_list import read_split_list, splits_from_entries
 from tallyfolio.sources.tables import Tables
-from tallyfolio.storage.files import is_complete, mark_complete, store_table
+from tallyfolio.storage.files import exists, fingerprint, is_complete, mark_complete, store_table
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import shared_folder
 
@@ -40,13 +42,12 @@ REPORT_COUNTS = {
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What to report on. A run with the same settings resumes; another ``label`` makes a fresh run of that day."""
+    """Where to read and write, the report date, and the accounts to report on if not all."""
 
     input_dir: str
     output_dir: str
     as_of: date
     accounts: Sequence[str] | None = None
-    label: str = "daily"
 
     def __post_init__(self) -> None:
         for name in ("input_dir", "output_dir"):
@@ -56,67 +57,97 @@ class RunSettings:
             raise ValueError(f"The setting as_of must be a date, not {self.as_of!r}.")
         if self.accounts is not None and (isinstance(self.accounts, str) or not self.accounts):
             raise ValueError("The setting accounts must list account ids, or be None for all accounts.")
-        if not re.fullmatch(r"[\w-]+", self.label):
-            raise ValueError("The setting label may hold only letters, digits, '_' and '-'.")
 
-    @property
-    def run_dir(self) -> str:
-        """The folder of this run's tables. Runs on other inputs or accounts never share it."""
-        scope = json.dumps([self.input_dir, self.accounts and sorted(set(self.accounts))])
-        return f"{self.output_dir}/runs/{self.as_of}-{self.label}-{hashlib.sha256(scope.encode()).hexdigest()[:12]}"
 
+class Run:
+    """The tables of one run, in a folder named after its settings and input files; ``run[name]`` reads one.
 
-def run_reports(spark: SparkSession, settings: RunSettings) -> dict[str, DataFrame]:
-    """Export the ledgers, refresh their quotes, value them once and write the reports. Returns the tables by name.
-
-    Each step ends in one Parquet table in ``settings.run_dir``. After a stop, complete tables are kept and the
-    others are written again from scratch. ``run_dir/_SUCCESS`` appears last, and tells readers that the
-    reports are whole and belong together.
+    Started again on the same inputs, a run keeps its complete tables and writes the others from scratch. Once an
+    input has changed, it is another run. ``folder/_SUCCESS`` appears last, and tells readers that the reports
+    are whole and belong together.
     """
-    tables, as_of, output = Tables(spark, settings.input_dir), settings.as_of, settings.output_dir
+
+    def __init__(self, spark: SparkSession, settings: RunSettings, input_paths: Sequence[str]):
+        scope = json.dumps([fingerprint(spark, input_paths), settings.accounts and sorted(set(settings.accounts))])
+        self.spark = spark
+        self.as_of = settings.as_of
+        self.folder = f"{settings.output_dir}/runs/{self.as_of}-{hashlib.sha256(scope.encode()).hexdigest()[:12]}"
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def store(self, **steps: Callable[[], DataFrame]) -> None:
+        """Make sure that the table of each name is complete, building the missing ones side by side."""
+
+        def store_one(name: str) -> None:
+            path = f"{self.folder}/{name}"
+            done = is_complete(self.spark, path)
+            self._tables[name] = self.spark.read.parquet(path) if done else store_table(steps[name](), path)
+
+        run_together(self.spark, *[partial(store_one, name) for name in steps])
+
+
+def run_reports(spark: SparkSession, settings: RunSettings) -> Run:
+    """Export the ledgers from the broker's answers, refresh their quotes from the charts, and write the reports."""
+    tables, output = Tables(spark, settings.input_dir), settings.output_dir
+    # Both fail before anything is written.
     shared_folder(spark)
     tables.require(REQUIRED_TABLES)
-    stored: dict[str, DataFrame] = {}
 
-    def step(name: str, build: Callable[..., DataFrame], *inputs) -> DataFrame:
-        path = f"{settings.run_dir}/{name}"
-        stored[name] = spark.read.parquet(path) if is_complete(spark, path) else store_table(build(*inputs), path)
-        return stored[name]
+    run = Run(spark, settings, [tables.path(name) for name in REQUIRED_TABLES])
+    run.store(ledger=lambda: export_ledgers(tables, output, settings.accounts))
+    price_history = partial(refresh_quote_histories, tables, ledger_securities(run["ledger"]), output)
+    return _write_reports(run, tables["stock_splits"], price_history)
+
+
+def run_folder_reports(spark: SparkSession, settings: RunSettings, quote_folder: str, split_file: str | None) -> Run:
+    """Write the same reports from CSV files. Here ``settings.input_dir`` is the folder of account folders."""
+    inputs = [path for path in (settings.input_dir, quote_folder, split_file) if path]
+    if missing := [path for path in inputs if not exists(spark, path)]:
+        raise ValueError(f"These inputs are missing: {', '.join(missing)}.")
+    splits = read_split_list(spark, split_file) if split_file else splits_from_entries(spark, [])
+
+    run = Run(spark, settings, inputs)
+    operations = scan_ledger_files(read_ledger_folder(spark, settings.input_dir))
+    quotes = scan_quote_files(read_quote_folder(spark, quote_folder))
+    run.store(
+        ledger=lambda: select_accounts(operations.rows, settings.accounts),
+        rejected_lines=lambda: operations.rejects.unionByName(quotes.rejects),
+    )
+    return _write_reports(run, splits, lambda: quotes.rows)
 
-    def refreshed_quotes(ledger: DataFrame) -> DataFrame:
-        return daily_quotes(refresh_quote_histories(tables, ledger_securities(ledger), output), as_of)
 
-    ledger = step("ledger", export_ledgers, tables, output, settings.accounts)
-    trades, quotes = run_together(
-        spark,
-        partial(step, "trades", prepare_trades, ledger, tables["stock_splits"], as_of),
-        partial(step, "daily_quotes", refreshed_quotes, ledger),
+def _write_reports(run: Run, splits: DataFrame, price_history: Callable[[], DataFrame]) -> Run:
+    """Value the run's ledger once, and write every report from that valuation."""
+    run.store(
+        trades=lambda: prepare_trades(run["ledger"], splits, run.as_of),
+        daily_quotes=lambda: daily_quotes(price_history(), run.as_of),
     )
-    valuation = step("valuation", value_spans, holding_spans(trades, as_of), quotes)
-    curve, type_returns, *_ = run_together(
-        spark,
-        partial(step, "portfolio_return_curve", reports.portfolio_return_curve, valuation),
-        partial(step, "daily_return_by_type", reports.daily_return_by_type, valuation),
-        partial(step, "allocation_by_type", reports.allocation_by_type, valuation),
-        partial(step, "holdings_summary", reports.holdings_summary, valuation),
+    run.store(valuation=lambda: value_spans(holding_spans(run["trades"], run.as_of), run["daily_quotes"]))
+    valuation = run["valuation"]
+    run.store(
+        allocation_by_type=lambda: reports.allocation_by_type(valuation),
+        daily_return_by_type=lambda: reports.daily_return_by_type(valuation),
+        holdings_summary=lambda: reports.holdings_summary(valuation),
+        portfolio_return_curve=lambda: reports.portfolio_return_curve(valuation),
     )
-    run_together(
-        spark,
-        partial(step, "return_summary_by_type", reports.return_summary_by_type, type_returns),
-        partial(step, "correlation_pairs", reports.correlation_pairs, type_returns),
-        partial(step, "purchase_markers", reports.purchase_markers, trades, valuation, curve),
+    run.store(
+        return_summary_by_type=lambda: reports.return_summary_by_type(run["daily_return_by_type"]),
+        correlation_pairs=lambda: reports.correlation_pairs(run["daily_return_by_type"]),
+        purchase_markers=lambda: reports.purchase_markers(run["trades"], valuation, run["portfolio_return_curve"]),
     )
-    mark_complete(spark, settings.run_dir)
-    return stored
+    mark_complete(run.spark, run.folder)
+    return run
 
 
-def run_overview(stored: dict[str, DataFrame]) -> DataFrame:
+def run_overview(run: Run) -> DataFrame:
     """A line per account of a run: its latest figures, its rows in each report and its largest holding."""
     figures = F.struct(F.col("date").alias("last_date"), "invested", "profit_money", "profit")
-    lines = stored["portfolio_return_curve"].groupBy("account").agg(F.max_by(figures, "date").alias("latest"))
+    lines = run["portfolio_return_curve"].groupBy("account").agg(F.max_by(figures, "date").alias("latest"))
     for name in REPORT_COUNTS:
         top = F.when(F.col("position") == 1, F.col("ticker")) if name == "holdings_summary" else F.lit(None)
-        rows = stored[name].select("account", F.lit(name).alias("report"), top.cast("string").alias("top_ticker"))
+        rows = run[name].select("account", F.lit(name).alias("report"), top.cast("string").alias("top_ticker"))
         lines = lines.unionByName(rows, allowMissingColumns=True)
     accounts = lines.groupBy("account").agg(
         F.max("latest").alias("latest"),

@@ -21,6 +21,12 @@ def realized_profit_fifo(spark: SparkSession, data_dir: str, *, as_of: date = AS
     return lots.realized_profit_fifo(Book.load(spark, data_dir, as_of).trades)
 
 
+def open_lots_fifo(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The purchases that are still partly unsold, with their age and unrealized profit, for tax planning."""
+    book = Book.load(spark, data_dir, as_of)
+    return lots.open_lots_fifo(book.trades, book.quotes, as_of)
+
+
 def moving_average_cost(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The average purchase cost of the units still held, after every trade."""
     return lots.moving_average_cost(Book.load(spark, data_dir, as_of).trades)

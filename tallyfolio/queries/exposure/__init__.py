@@ -14,7 +14,8 @@ from tallyfolio.settings import AS_OF
 
 def security_exposure_daily(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """All accounts' holdings of each security added up for every day."""
-    return exposure.security_exposure_daily(Book.load(spark, data_dir, as_of).valuation)
+    book = Book.load(spark, data_dir, as_of)
+    return exposure.security_exposure_daily(book.spans, book.quotes)
 
 
 def exposure_rollup(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_of
 from tallyfolio.operators.quotes import daily_quotes
-from tallyfolio.plans.book import feed_ledger
+from tallyfolio.operators.reports import holdings_summary
+from tallyfolio.plans.book import Book, feed_ledger
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources import folders
 from tallyfolio.sources.broker import cash_balances
@@ -59,6 +60,14 @@ def balance_folder_scan(spark: SparkSession, data_dir: str, *, folder: str | Non
     return folders.scan_balance_files(_ledger_files(spark, data_dir, folder))
 
 
+def folder_holdings_summary(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The holdings report for the accounts that exist only as CSV ledgers, priced from files and stored quotes."""
+    tables = Tables(spark, data_dir)
+    prices = tables["quotes"].unionByName(folders.scan_quote_files(tables["quote_files"]).rows)
+    book = Book(folders.scan_ledger_files(tables["ledger_files"]).rows, tables["stock_splits"], prices, as_of)
+    return holdings_summary(book.valuation)
+
+
 def account_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the feed's ledger and the reported balances as CSV, a folder per account; return the ledger as stored."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "accounts")

@@ -72,7 +72,7 @@ def late_operation_restatement(
     """Store the return curve as known on ``reported_on``, restate it for later deliveries, and list what changed."""
     tables = Tables(spark, data_dir)
     feed, was_known = tables["raw_operations"], F.col("received_at") < reported_on
-    known_ledger = ledger.build_ledger(ledger.current_operations(feed.where(was_known)), tables["instruments"])
+    known_ledger = ledger.ledger_from_feed(feed.where(was_known), tables["instruments"])
     reported = replace(Book.load(spark, data_dir, reported_on), ledger=known_ledger)
     table = restatements.store_curve(reported, f"{output or scratch_folder(spark, 'restatement')}/return_curve")
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfolio.operators import reports
+from tallyfolio.operators import drawing, reports
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.report_run import RunSettings, run_overview, run_reports
 from tallyfolio.settings import AS_OF
@@ -128,3 +128,10 @@ def purchase_markers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
     """The purchase days on each account's return chart, sized by the share of the portfolio bought."""
     book = Book.load(spark, data_dir, as_of)
     return reports.purchase_markers(book.trades, book.spans, reports.portfolio_return_curve(book.valuation))
+
+
+def return_charts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Each account's return curve and purchase markers, drawn as an SVG image."""
+    book = Book.load(spark, data_dir, as_of)
+    curve = materialize(reports.portfolio_return_curve(book.valuation), "curve")
+    return drawing.return_charts(curve, reports.purchase_markers(book.trades, book.spans, curve))

@@ -8,12 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import wall_clock
 from tallyfolio.functions.json_text import read_json
 from tallyfolio.functions.numbers import MONEY, PRICE, read_decimal, read_whole_number
 from tallyfolio.functions.text import snake_case
 from tallyfolio.settings import HISTORY_START
 from tallyfolio.sources.answers import newest_readable, unreadable
+from tallyfolio.sources.tables import spread_documents
 
 # The entries of each answer's list. Numbers are declared as text because they come quoted or bare.
 ENTRY_SCHEMAS = {
@@ -63,14 +65,15 @@ def cash_balances(balance_payloads: DataFrame) -> DataFrame:
 
 def fetched_histories(operation_payloads: DataFrame) -> DataFrame:
     """One row per account with a readable history, even an empty one."""
-    return newest_readable(operation_payloads, ["account"], _entries("operations"))
+    return newest_readable(spread_documents(operation_payloads, "fetch_id"), ["account"], _entries("operations"))
 
 
 def history_entries(histories: DataFrame, date_from: date = HISTORY_START) -> DataFrame:
     """The operations of ``fetched_histories`` from ``date_from`` to the time of the fetch, still as text."""
     entries = histories.select("account", "fetched_at", F.posexplode("content").alias("place", "entry"))
     entries = entries.select("account", (F.col("place") + 1).alias("position"), "fetched_at", "entry.*")
-    return entries.where(wall_clock("date").between(F.lit(date_from), F.col("fetched_at")))
+    entries = with_decoded(entries, {"dt": wall_clock("date")})
+    return entries.where(F.col("dt").between(F.lit(date_from), F.col("fetched_at")))
 
 
 def history_operations(histories: DataFrame, date_from: date = HISTORY_START) -> DataFrame:
@@ -80,7 +83,7 @@ def history_operations(histories: DataFrame, date_from: date = HISTORY_START) ->
         "account",
         "position",
         "id",
-        wall_clock("date").alias("dt"),
+        "dt",
         snake_case("status").alias("status"),
         snake_case("operation_type").alias("operation_type"),
         snake_case("instrument_type").alias("instrument_type"),
@@ -102,7 +105,7 @@ def unreadable_broker_answers(
     logs = (
         ("accounts", account_payloads, "owner"),
         ("currencies", balance_payloads, "account"),
-        ("operations", operation_payloads, "account"),
+        ("operations", spread_documents(operation_payloads, "fetch_id"), "account"),
     )
     skipped = [unreadable(log, key, _entries(name)).select(F.lit(name).alias("answer"), "*") for name, log, key in logs]
     return reduce(DataFrame.unionByName, skipped)

@@ -7,29 +7,28 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import from_epoch_millis
 from tallyfolio.functions.json_text import read_json
 from tallyfolio.functions.numbers import PRICE, read_decimal
 from tallyfolio.settings import ASSET_TYPES, HISTORY_START
 from tallyfolio.sources.answers import newest_readable
+from tallyfolio.sources.tables import spread_documents
 
 _CHART_SCHEMA = "array<struct<data: array<array<string>>>>"
 
 
 def price_series(charts: DataFrame) -> DataFrame:
     """The first series of each ISIN's newest readable chart. Later series hold volumes."""
-    return newest_readable(charts, ["isin"], F.get(read_json("body", _CHART_SCHEMA), 0)["data"]).drop("fetched_at")
+    points = F.get(read_json("body", _CHART_SCHEMA), 0)["data"]
+    return newest_readable(spread_documents(charts, "fetch_id"), ["isin"], points).drop("fetched_at")
 
 
 def series_points(series: DataFrame, date_from: date = HISTORY_START, zone: str = "UTC") -> DataFrame:
     """A row per point from ``date_from`` on, with ``dt`` as the clock time in ``zone``. Other columns stay."""
     points = series.withColumn("point", F.explode("content")).drop("content")
-    points = points.withColumns(
-        {
-            "epoch_ms": F.floor(read_decimal(F.get("point", 0), "decimal(24,6)")).cast("bigint"),
-            "close_price": read_decimal(F.get("point", 1), PRICE),
-        }
-    )
+    epoch_ms = F.floor(read_decimal(F.get("point", 0), "decimal(24,6)")).cast("bigint")
+    points = with_decoded(points, {"epoch_ms": epoch_ms, "close_price": read_decimal(F.get("point", 1), PRICE)})
     return points.withColumn("dt", from_epoch_millis("epoch_ms", zone)).where(F.col("dt") >= date_from).drop("point")
 
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio import schemas
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.dates import DAY_PATTERN, TIME_PATTERN, read_timestamp
 from tallyfolio.functions.numbers import MONEY, PRICE, QUANTITY, read_decimal
+from tallyfolio.sources.tables import spread_documents
 
 # The header of each column in a price file. The files do misspell the one for the asset type.
 QUOTE_HEADERS = {
@@ -112,14 +114,11 @@ def _account_files(ledger_files: DataFrame, file_name: str) -> DataFrame:
 
 def _lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """A row per record after the header, with a text column for each of ``headers``; missing or empty is null."""
-    files = files.withColumn("records", csv_records("content")).drop("content")
+    files = with_decoded(spread_documents(files, "file"), {"records": csv_records("content")}).drop("content")
     files = files.withColumn("header", csv_fields(F.get("records", 0)))
     places = [(F.array_position("header", header) - 1).cast("int").alias(name) for name, header in headers.items()]
     files = files.withColumn("places", F.struct(*places)).drop("header")
     lines = files.select("*", F.posexplode("records").alias("record_number", "record")).drop("records")
-    lines = lines.where(F.col("record_number") > 0).withColumn("fields", csv_fields("record"))
-
-    def field(name: str) -> Column:
-        return F.nullif(F.get("fields", F.col("places")[name]), F.lit(""))
-
-    return lines.withColumns({name: field(name) for name in headers}).drop("places", "fields")
+    lines = with_decoded(lines.where(F.col("record_number") > 0), {"fields": csv_fields("record")})
+    fields = {name: F.nullif(F.get("fields", F.col("places")[name]), F.lit("")) for name in headers}
+    return lines.withColumns(fields).drop("places", "fields")

@@ -36,3 +36,12 @@ class Tables:
             problems += [f"{name} has no column {field}" for field in INPUT_TABLES[name].names if field not in found]
         if problems:
             raise ValueError(f"The inputs in {self.folder} are incomplete: {'; '.join(problems)}.")
+
+
+def spread_documents(rows: DataFrame, key: str) -> DataFrame:
+    """Share out a table of long texts by its unique ``key`` if it lies in too few files to keep the cores busy.
+
+    Such text compresses so well that one small file is minutes of decoding. A table of many files is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfolio import schemas
+from tallyfolio.session import default_settings, shuffle_partitions
 
 # With these, commas, quotes, line breaks and outer white space all survive a round trip.
 _FORMAT = {
@@ -39,7 +40,8 @@ class CsvStore:
         Rows are range-partitioned, so a very large key is written by many tasks, into files whose names sort
         in the order of their rows. A key listed in ``keys`` that has no rows is left with only a header.
         """
-        self._overwrite(self._encoded(rows).orderBy(self.key, *self.order), header=True)
+        ranges = self._encoded(rows).repartitionByRange(shuffle_partitions(self.spark), self.key, *self.order)
+        self._overwrite(ranges.sortWithinPartitions(self.key, *self.order), header=True)
         if keys is not None:
             emptied = keys.select(self.key).subtract(rows.select(self.key).distinct())
             headers = {name: F.lit(name) for name in self.schema.names if name != self.key}
@@ -47,7 +49,10 @@ class CsvStore:
 
     def read(self, keys: Sequence[str] | None = None) -> DataFrame:
         """The stored rows. With ``keys``, only their folders are opened."""
-        rows = self.spark.read.schema(self.schema).options(**_FORMAT, header=True, multiLine=True).csv(self.path)
+        # By default Spark starts a task for each of the first ten thousand folders just to list them.
+        listing_tasks = str(2 * shuffle_partitions(self.spark))
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            rows = self.spark.read.schema(self.schema).options(**_FORMAT, header=True, multiLine=True).csv(self.path)
         rows = rows.withColumn(self.key, F.url_decode(self.key)).select(*self.schema.names)
         return rows if keys is None else rows.where(F.col(self.key).isin(*keys))
 

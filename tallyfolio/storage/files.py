@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SUCCESS = "_SUCCESS"
@@ -43,8 +47,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything belonging to ``folder`` has been written."""
-    file_system, location = _locate(spark, f"{folder}/{_SUCCESS}")
-    file_system.create(location, True).close()
+    write_text(spark, f"{folder}/{_SUCCESS}", "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file under exactly the given name."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A hash of the names, sizes and times of all files under ``paths``. Their content isn't read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def write_table(rows: DataFrame, path: str) -> None:

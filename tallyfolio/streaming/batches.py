@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfolio.session import default_settings
 from tallyfolio.storage.files import read_table, write_table
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
@@ -17,6 +17,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,23 +40,11 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_settings(spark):
+    # A stream copies the session's settings as it starts.
+    with default_settings(spark, STATE_SETTINGS):
         return writer.foreachBatch(apply_stored).start()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are needed only until then."""
-    unset = [key for key in STATE_SETTINGS if key not in spark.conf.getAll]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def earliest_day(rows: DataFrame, name: str) -> Column:
     """The first day in a time column, as a literal, with which Parquet scans can skip the older files."""
     return F.lit(rows.agg(F.min(name).cast("date").cast("string")).first()[0]).cast("date")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio import schemas
 from tallyfolio.operators.activity import market_trades, trade_candles
+from tallyfolio.operators.joins import lookup
 from tallyfolio.storage.files import store_table
 from tallyfolio.storage.versioned import VersionedTable
 from tallyfolio.streaming.batches import earliest_day, start_batches
@@ -41,6 +42,6 @@ class CandleStream:
         moved = self.ledger.table.added_by(number).unionByName(self.ledger.taken_back(updates, number))
         touched = store_table(market_trades(moved).select(*CANDLE_KEY).distinct(), f"{self.path}/batch-candles")
         recent = self.ledger.table.read(number).where(F.col("dt") >= earliest_day(touched, "date"))
-        trades = market_trades(recent).join(touched, list(CANDLE_KEY), "left_semi")
+        trades = lookup(market_trades(recent), touched, CANDLE_KEY, "left_semi")
         self.table.commit(number, trade_candles(trades), replacing=touched)
         self.table.compact()

@@ -19,8 +19,8 @@ def watch_folder(spark: SparkSession, name: str, folder: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of two to ``batches`` micro-batches, for a backfill.
+def replay(tables: Tables, name: str, batches: int = 2) -> DataFrame:
+    """A whole stored table as a stream of up to ``batches`` micro-batches, for a backfill.
 
     A table of many files is streamed where it lies. One of too few is first copied into more.
     """

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio import schemas
 from tallyfolio.operators.activity import order_messages, session_gap, trading_sessions
+from tallyfolio.operators.joins import lookup
 from tallyfolio.storage.files import store_table
 from tallyfolio.storage.versioned import VersionedTable
 from tallyfolio.streaming.batches import earliest_day, start_batches
@@ -44,7 +45,7 @@ class SessionStream:
         starts = store_table(starts.groupBy("account").agg(F.min("since").alias("since")), f"{self.path}/batch-starts")
 
         stored = self.messages.read(number).where(F.col("received_at") >= earliest_day(starts, "since"))
-        affected = stored.join(starts, "account").where(F.col("received_at") >= F.col("since"))
+        affected = lookup(stored, starts, ["account"], "left_semi", where=F.col("received_at") >= F.col("since"))
         self.table.commit(number, trading_sessions(affected), replacing=reopened)
         self.messages.compact()
         self.table.compact()

@@ -46,14 +46,21 @@ def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable[dict])
     return spark.createDataFrame(to_arrow(rows, schema), schema)
 
 
-def write_file(path: Path, name: str, rows: Iterable[dict]) -> None:
+def write_parquet(path: Path, name: str, rows: Iterable[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(to_arrow(rows, schemas.INPUT_TABLES[name]), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     for name, rows in tables.items():
-        write_file(folder / f"{name}.parquet", name, rows)
+        write_parquet(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
     return str(folder)
 
 

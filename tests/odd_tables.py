@@ -260,7 +260,7 @@ def _quote_files(random: Random) -> list[dict]:
 def _ledger_files(random: Random) -> list[dict]:
     def line() -> dict:
         moment = _moment(random)
-        codes = dict(figi="F", instrument_type="stock", operation_type="buy", ticker=' T,"1" ', isin="")
+        codes = dict(figi="F", instrument_type="stock", operation_type="buy", ticker=' T,"1" ', isin=_mostly(random, "I0", ""))
         amounts = dict(commission="", total_price=random.choice([-10.5, "-"]), unit_price=1.05, count="10.0")
         return {"id": f"0{random.randrange(9)}", "dt": _mostly(random, moment, "", moment.date(), share=0.2), **codes, **amounts}
 

@@ -86,7 +86,7 @@ def test_csv_splitting_undoes_pythons_writer(check):
         content = io.StringIO()
         csv.writer(content, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(rows)
         cases[content.getvalue()] = rows
-    cases |= {"": [], '﻿a,5" disk\n\nb,c': [["a", '5" disk'], ["b", "c"]], '"' + 'x""' * 50_000 + '"': [['x"' * 50_000]]}
+    cases |= {"": [], '\ufeffa,5" disk\n\nb,c': [["a", '5" disk'], ["b", "c"]], '"' + 'x""' * 50_000 + '"': [['x"' * 50_000]]}
     check(lambda content: F.transform(csv_records(content), csv_fields), cases)
 
 

@@ -15,13 +15,13 @@ from tallyfolio.plans import merges, report_run
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.export import export_ledgers
 from tallyfolio.plans.nightly import RollingValuation
-from tallyfolio.plans.report_run import RunSettings, run_overview, run_reports
+from tallyfolio.plans.report_run import RunSettings, run_folder_reports, run_overview, run_reports
 from tallyfolio.queries import ledger, maintenance, market, reports, trades, valuation
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.csv_store import balance_store, ledger_store
 from tallyfolio.storage.scratch import materialize
-from tests.builders import answer, delivery, values, write_tables
+from tests.builders import answer, delivery, values, write_files, write_tables
 from tests.compare import assert_same_rows, expected
 
 
@@ -81,16 +81,30 @@ def test_a_stopped_run_resumes_to_the_same_reports(spark, odd_dir, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(report_run, "store_table", stop_while_writing_holdings)
         run_reports(spark, settings)
-    valued = data_files(f"{settings.run_dir}/valuation")
-    assert valued and not Path(settings.run_dir, "_SUCCESS").exists()
+    (folder,) = tmp_path.glob("runs/*")
+    valued = data_files(folder / "valuation")
+    assert valued and not (folder / "_SUCCESS").exists()
 
     assert_same_rows(run_overview(run_reports(spark, settings)), expected(odd_dir, "portfolio_report_run"))
-    assert data_files(f"{settings.run_dir}/valuation") == valued and Path(settings.run_dir, "_SUCCESS").exists()
+    assert data_files(folder / "valuation") == valued and (folder / "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize(
-    "wrong", [{"input_dir": ""}, {"output_dir": None}, {"as_of": "2024-07-01"}, {"accounts": "007"}, {"label": "../x"}]
-)
+def test_reports_from_csv_folders_follow_a_changed_split_list(spark, tmp_path):
+    header = "id,dt,operation_type,instrument_type,figi,ticker,isin,count,total_price"
+    contents = {
+        "ledgers/Main/operations.csv": f"{header}\n1,2021-03-01 10:00:00,buy,etf,F,T,I,1.0,-1000\n",
+        "quotes/I.csv": "dt,close_price\n2021-03-01,110\nsoon,1\n",
+    }
+    write_files(tmp_path, contents)
+    settings = RunSettings(str(tmp_path / "ledgers"), str(tmp_path / "out"), date(2021, 3, 9))
+    for ratio, profit in ((10, 10), (20, 120)):
+        (tmp_path / "splits.yaml").write_text(f"stock_splits:\n  - {{isin: I, date: 2021-03-02, ratio: {ratio}}}\n")
+        run = run_folder_reports(spark, settings, str(tmp_path / "quotes"), str(tmp_path / "splits.yaml"))
+        assert values(run["holdings_summary"], "account", "cnt", "last_profit") == [("Main", ratio, profit)]
+    assert values(run["rejected_lines"], "record") == ["soon,1"]
+
+
+@pytest.mark.parametrize("wrong", [{"input_dir": ""}, {"output_dir": None}, {"as_of": "2024-07-01"}, {"accounts": "7"}])
 def test_a_wrong_setting_is_named(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         RunSettings(**{"input_dir": "in", "output_dir": "out", "as_of": AS_OF, **wrong})
@@ -108,6 +122,7 @@ def test_the_command_line_reports_on_chosen_accounts(spark, odd_dir, tmp_path, c
     assert [folder.name for folder in (tmp_path / "operations").glob("account=*")] == ["account=007"]
     curve = spark.read.parquet(str(next(tmp_path.glob("runs/*/portfolio_return_curve"))))
     assert values(curve, "account", "date")[-1] == ("007", date(2024, 2, 29))
+    assert next(tmp_path.glob("runs/*/charts/007.svg")).read_text().endswith("</svg>")
 
 
 def test_the_command_line_stores_a_querys_result(spark, odd_dir, tmp_path):

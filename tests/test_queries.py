@@ -16,6 +16,7 @@ QUERIES = all_queries()
 WITHOUT_SQL = {
     *("approx_distinct_traders", "approx_return_quantiles", "approx_most_traded", "risk_parity_allocation"),
     *("investor_segments", "asset_type_prediction", "security_recommendations", "account_dormancy_prediction"),
+    "return_charts",
 }
 
 # Steps that pair everything with everything, put all rows in one task, or call Python once per row.
@@ -49,7 +50,7 @@ def test_query(request, runs, name, tables):
         assert_same_rows(rows, expected(request.getfixturevalue(tables), name))
 
 
-def test_only_estimates_and_solvers_lack_sql():
+def test_no_other_query_lacks_sql():
     assert set(QUERIES) - set(sql_files()) == WITHOUT_SQL
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfolio.operators import reports
+from tallyfolio.operators.drawing import return_charts
 from tallyfolio.storage.scratch import materialize
 from tests.builders import book, quote, trade, values
 
@@ -124,6 +126,27 @@ def test_curve_and_purchase_markers(example, valuation):
     ]
 
 
+def test_the_chart_draws_the_curve_to_scale_with_a_marker_per_purchase_day(example, valuation):
+    curve = reports.portfolio_return_curve(valuation)
+    (svg,) = values(return_charts(curve, reports.purchase_markers(example.trades, valuation, curve)), "svg")
+    image = ElementTree.fromstring(svg)
+    points = [tuple(map(float, point.split(","))) for point in image.find("{*}polyline").get("points").split()]
+    (left, zero), (right, top) = points[0], points[-1]
+    drawn = [(1 + 7 * (x - left) / (right - left), 15.5862 * (y - zero) / (top - zero)) for x, y in points]
+    assert drawn == [pytest.approx(point, abs=0.01) for point in figures(curve, "date", "profit")]
+    markers = image.findall("{*}circle")
+    assert [(float(dot.get("cx")), float(dot.get("cy"))) for dot in markers] == [points[day] for day in (0, 1, 2, 3, 5)]
+    radii = [float(dot.get("r")) for dot in markers]
+    assert radii == sorted(set(radii), reverse=True)
+
+
+def test_a_chart_of_one_day_without_a_return_is_still_an_image(spark):
+    gift = book(spark, [trade(8, "A", 1, 0, account="<a&b>")])
+    curve = reports.portfolio_return_curve(gift.valuation)
+    (svg,) = values(return_charts(curve, reports.purchase_markers(gift.trades, gift.spans, curve)), "svg")
+    assert "<a&b>" in "".join(ElementTree.fromstring(svg).itertext()) and "NaN" not in svg
+
+
 def test_splits_multiply_and_leave_cash_alone(spark):
     trades = [trade(1, "A", 1, 1000), trade(3, "A", 1, 10), trade(1, "B", 3, 10), trade(4, "B", 3, 20)]
     adjusted = book(spark, trades, splits=[("A", 2, 100), ("A", 30, 10), ("B", 3, 0.5), ("B", 5, 0)]).trades

@@ -28,12 +28,14 @@ def final_plan(rows) -> str:
     return executed_plan(rows).split("== Initial Plan ==")[0]
 
 
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, settings):
+def test_a_hot_key_is_split_even_next_to_an_aggregate(spark, settings):
     facts = spark.range(20_000, numPartitions=4).withColumn("key", F.when(F.rand(1) < 0.5, 0).otherwise(F.col("id")))
-    totals = facts.groupBy("key").count()
-    with settings(AS_IF_LARGE):
+    totals, listed = facts.groupBy("key").count(), facts.select(F.col("id").alias("key"))
+    with settings(AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": False}):
         assert "skew=true" not in final_plan(facts.join(totals, "key", "left"))
         assert "skew=true" in final_plan(lookup(facts, totals, ["key"]))
+        assert "skew=true" not in final_plan(facts.join(listed, "key", "left_semi").groupBy("key").count())
+        assert "skew=true" in final_plan(lookup(facts, listed, ["key"], "left_semi").groupBy("key").count())
 
 
 def test_every_join_of_the_valuation_splits_hot_keys_and_days_are_never_shuffled(spark, odd_dir, settings):

@@ -10,7 +10,7 @@ import pytest
 from tallyfolio.queries import files
 from tallyfolio.sources import broker, catalogues
 from tallyfolio.sources.tables import Tables
-from tests.builders import answer, frame, values, write_tables
+from tests.builders import answer, frame, values, write_files, write_tables
 
 
 def test_the_newest_readable_answer_counts_even_if_empty(spark):
@@ -42,13 +42,6 @@ def test_only_exact_matches_resolve_and_in_catalogue_order(spark):
     assert values(resolved, "isin", "kind", "matches", "url") == [("A", "stock", 2, None), ("C", "bond", 1, None)]
 
 
-def write_files(folder, contents: dict[str, str]) -> str:
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
-    return str(folder)
-
-
 def test_a_real_folder_of_price_files(spark, tmp_path):
     contents = {
         "A+1 %.csv": 'close_price,dt,geography\r\n1,2021-03-01,"a,\nb"\r\n2,soon,\r\n',

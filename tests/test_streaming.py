@@ -18,7 +18,7 @@ from tallyfolio.streaming.ledger import LedgerStream
 from tallyfolio.streaming.positions import PositionStream
 from tallyfolio.streaming.quotes import DailyQuoteStream, PriceAlertStream
 from tallyfolio.streaming.sessions import SessionStream
-from tests.builders import book, delivery, quote, trade, values, write_file
+from tests.builders import book, delivery, quote, trade, values, write_parquet
 from tests.compare import assert_same_rows, expected
 from tests.odd_tables import odd_tables
 
@@ -47,7 +47,7 @@ def land(spark, tmp_path):
 
     def add(name: str, rows: list[dict]):
         folder = tmp_path / name
-        write_file(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
+        write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
         return watch_folder(spark, name, str(folder), files_per_batch=1)
 
     return add

@@ -20,6 +20,9 @@ PRIOR_TRADES = 5
 PRIOR_SIZE_SPREAD = 1.0
 PRIOR_PRICE_SPREAD = 0.02
 
+# An aspect is named as the reason from this score on.
+NOTABLE_SCORE = 3
+
 # The day is divided into this many parts for the timing habit.
 DAY_PARTS = 8
 
@@ -57,12 +60,9 @@ def unusual_trade_scores(trades: DataFrame, daily: DataFrame) -> DataFrame:
     )
     parts = {name: or_zero(f"{name}_score") for name in ASPECTS}
     strongest = F.greatest(*parts.values())
-    return scored.withColumns(
-        {
-            "score": F.sqrt(reduce(add, [part * part for part in parts.values()])),
-            "main_reason": F.coalesce(*[F.when((part == strongest) & (part >= 3), name) for name, part in parts.items()]),
-        }
-    )
+    reasons = [F.when((part == strongest) & (part >= NOTABLE_SCORE), name) for name, part in parts.items()]
+    combined = F.sqrt(reduce(add, [part * part for part in parts.values()]))
+    return scored.withColumns({"score": combined, "main_reason": F.coalesce(*reasons)})
 
 
 def _habit(name: str) -> Column:

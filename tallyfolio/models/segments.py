@@ -22,9 +22,8 @@ def trading_profiles(trades: DataFrame) -> DataFrame:
     """For each account that has paid for a purchase: its spending by instrument type, and its share of sells."""
     spent = F.when(is_buy() & (F.col("total_price") < 0), -F.col("total_price"))
     kind = F.when(F.col("instrument_type").isin(*NAMED_TYPES), F.col("instrument_type")).otherwise("other")
-    shares = [
-        ratio(total(F.when(kind == name, spent)), F.sum(spent)).alias(f"{name}_share") for name in (*NAMED_TYPES, "other")
-    ]
+    kinds = (*NAMED_TYPES, "other")
+    shares = [ratio(total(F.when(kind == name, spent)), F.sum(spent)).alias(f"{name}_share") for name in kinds]
     profiles = trades.groupBy("account").agg(*shares, ratio(F.count_if(is_sell()), F.count("*")).alias("sell_share"))
     return profiles.dropna(subset=FEATURES)
 

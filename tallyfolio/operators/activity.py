@@ -55,7 +55,8 @@ def trading_sessions(messages: DataFrame) -> DataFrame:
     No session can end inside a time slot as long as the gap. So the window that finds the pauses runs over
     an account's occupied slots, which the calendar bounds, and not over its messages. Copies count once.
     """
-    minute = F.unix_date(day_of("received_at")).cast("long") * 1440 + F.hour("received_at") * 60 + F.minute("received_at")
+    day = F.unix_date(day_of("received_at")).cast("long")
+    minute = (day * 24 + F.hour("received_at")) * 60 + F.minute("received_at")
     messages = messages.withColumn("slot", F.floor(minute / SESSION_GAP_MINUTES))
     slots = messages.groupBy("account", "slot").agg(
         F.min("received_at").alias("earliest"), F.max("received_at").alias("latest")

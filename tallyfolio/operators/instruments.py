@@ -63,10 +63,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant share each time, so even a long chain takes a logarithmic number of passes.
     """
     node, other = F.col("node"), F.col("other")
+    reversed_edge = F.struct(other.alias("node"), node.alias("other"))
     edges = materialize(edges.where(node != other), "edges")
     merges = []
     for seed in count():
-        arcs = edges.select(F.inline(F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))))
+        arcs = edges.select(F.inline(F.array(F.struct(node, other), reversed_edge)))
         candidates = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), end.alias("node")) for end in (node, other)]
         merged = materialize(arcs.groupBy(node).agg(F.min(F.least(*candidates))["node"].alias("component")), "merges")
         merges.append(merged)

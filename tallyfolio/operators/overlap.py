@@ -37,7 +37,7 @@ def co_held_securities(holdings: DataFrame, daily: DataFrame, min_accounts: int
     pairs = _on_both_sides(pairs, securities, "isin")
     pairs = pairs.withColumn("accounts", F.col("count") + F.array_size(F.array_intersect("wide_1", "wide_2")))
     all_accounts = holdings.select(F.count_distinct("account")).scalar()
-    lift = ratio(F.col("accounts").cast("double") * all_accounts, F.col("holders_1").cast("double") * F.col("holders_2"))
+    lift = ratio("accounts", "holders_1") * ratio(all_accounts, "holders_2")
     pairs = pairs.where(F.col("accounts") >= min_accounts).select("isin_1", "isin_2", "accounts", lift.alias("lift"))
     return _with_price_correlation(pairs, daily)
 
@@ -97,10 +97,13 @@ def _portfolios(holdings: DataFrame, threshold: Fraction, min_securities: int) -
     """
     holdings = materialize(holdings.select(*HOLDING_KEY), "holdings")
     runner_up = min((row["count"] for row in _widest(holdings, 2)), default=0)
-    comparable = holdings.groupBy("account").count().where(F.col("count").between(min_securities, runner_up // threshold))
+    widths = holdings.groupBy("account").count()
+    comparable = widths.where(F.col("count").between(min_securities, runner_up // threshold))
     holders = holdings.groupBy("isin").agg(F.count("*").alias("holders"))
     rows = lookup(lookup(holdings, comparable, ["account"], "left_semi"), holders, ["isin"], "inner")
-    accounts = rows.groupBy("account").agg(F.sort_array(F.collect_list(F.struct("holders", "isin"))).alias("securities"))
+    accounts = rows.groupBy("account").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "isin"))).alias("securities")
+    )
     return accounts.withColumn("portfolio", F.sha2(F.to_json("securities"), 256))
 
 

@@ -83,7 +83,8 @@ def cash_reconciliation(operations: DataFrame, balances: DataFrame, currency: st
         .when(F.abs("difference") <= CASH_TOLERANCE, "match")
         .otherwise("break")
     )
-    return accounts.withColumn("difference", as_money(F.col("reported") - F.col("booked"))).withColumn("outcome", outcome)
+    difference = as_money(F.col("reported") - F.col("booked"))
+    return accounts.withColumn("difference", difference).withColumn("outcome", outcome)
 
 
 def trade_price_vs_close(trades: DataFrame, daily: DataFrame, max_age_days: int = 7) -> DataFrame:

@@ -194,4 +194,5 @@ def daily_purchases(purchases: DataFrame) -> DataFrame:
 def purchase_markers(trades: DataFrame, holdings: DataFrame, curve: DataFrame) -> DataFrame:
     """The points of the return curve on days with ``held_purchases``, sized by their percentage of the portfolio."""
     marked = daily_purchases(held_purchases(trades, holdings)).join(curve, ["account", "date"])
-    return marked.select("account", "date", "purchases", "profit", percent("purchases", "invested").alias("marker_size"))
+    size = percent("purchases", "invested")
+    return marked.select("account", "date", "purchases", "profit", size.alias("marker_size"))

@@ -94,9 +94,8 @@ def _mark_held(state: DataFrame, day: date) -> DataFrame:
 
 
 def _next_state(state: DataFrame, trades: DataFrame, quotes: DataFrame, day: date) -> DataFrame:
-    changes = net_daily_trades(trades).select(
-        "account", *INSTRUMENT, "date", F.col("net_count").alias("quantity"), (-F.col("balance_change")).alias("buy_price")
-    )
+    effects = (F.col("net_count").alias("quantity"), (-F.col("balance_change")).alias("buy_price"))
+    changes = net_daily_trades(trades).select("account", *INSTRUMENT, "date", *effects)
     both = state.unionByName(changes, allowMissingColumns=True).repartition(*HOLDING_KEY)
     totals = both.groupBy("account", *INSTRUMENT).agg(
         F.max("date").alias("date"),

@@ -9,4 +9,5 @@ WITH traded AS (
     FROM traded
     GROUP BY currency
 )
-SELECT calendar.*, rate_date, rate FROM calendar ASOF JOIN traded ON traded.currency = calendar.currency AND rate_date <= date
+SELECT calendar.*, rate_date, rate
+FROM calendar ASOF JOIN traded ON traded.currency = calendar.currency AND rate_date <= date

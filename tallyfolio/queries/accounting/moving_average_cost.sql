@@ -1,6 +1,7 @@
 -- uses: prepare_trades
 WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT account, id, isin, dt, count, total_price, row_number() OVER in_order AS step, sum(count) OVER in_order AS held
+    SELECT account, id, isin, dt, count, total_price, row_number() OVER in_order AS step,
+           sum(count) OVER in_order AS held
     FROM prepare_trades
     WHERE isin IS NOT NULL AND total_price IS NOT NULL AND count <> 0
     WINDOW in_order AS (PARTITION BY account, isin ORDER BY dt, id)

@@ -8,7 +8,8 @@ WITH matches AS (
        AND lot.last_unit > sale.last_unit - sale.units AND lot.last_unit - lot.units < sale.last_unit
     WHERE sale.operation_type = 'sell'
 )
-SELECT account, id, isin, date, sum(overlap)::DECIMAL(18, 6) AS matched, (units - sum(overlap))::DECIMAL(18, 6) AS unmatched,
+SELECT account, id, isin, date, sum(overlap)::DECIMAL(18, 6) AS matched,
+       (units - sum(overlap))::DECIMAL(18, 6) AS unmatched,
        sum(overlap * unit_worth) AS proceeds, coalesce(sum(overlap * unit_cost), 0) AS cost,
        proceeds - cost AS realized_profit
 FROM matches

@@ -1,9 +1,11 @@
 -- uses: as_of_cutoff, position_valuation
 WITH cash AS (
     SELECT account, isin,
-           coalesce(sum(total_price) FILTER (operation_type IN ('buy', 'buy_card', 'sell')), 0)::DECIMAL(24, 6) AS trade_cash,
+           coalesce(sum(total_price) FILTER (operation_type IN ('buy', 'buy_card', 'sell')), 0)::DECIMAL(24, 6)
+               AS trade_cash,
            coalesce(sum(total_price) FILTER (operation_type IN ('dividend', 'coupon')), 0)::DECIMAL(24, 6) AS income,
-           coalesce(sum(total_price) FILTER (operation_type IN ('tax_dividend', 'tax_coupon')), 0)::DECIMAL(24, 6) AS taxes,
+           coalesce(sum(total_price) FILTER (operation_type IN ('tax_dividend', 'tax_coupon')), 0)::DECIMAL(24, 6)
+               AS taxes,
            coalesce(sum(commission), 0)::DECIMAL(24, 6) AS commissions
     FROM as_of_cutoff
     WHERE isin IS NOT NULL

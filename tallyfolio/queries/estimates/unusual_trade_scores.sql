@@ -7,7 +7,8 @@ WITH measured AS (
 ), aspects AS (
     SELECT account, id, isin, dt,
            abs(size - avg(size) OVER own)
-               / sqrt((count(size) OVER own * var_pop(size) OVER own + 5) / (count(size) OVER own + 5)) AS account_size_score,
+               / sqrt((count(size) OVER own * var_pop(size) OVER own + 5) / (count(size) OVER own + 5))
+                   AS account_size_score,
            if(isin IS NULL, NULL, abs(size - avg(size) OVER market))
                / sqrt((count(size) OVER market * var_pop(size) OVER market + 5) / (count(size) OVER market + 5))
                AS security_size_score,
@@ -23,5 +24,6 @@ WITH measured AS (
 )
 SELECT * EXCLUDE (parts), sqrt(list_sum([part * part FOR part IN parts])) AS score,
        CASE WHEN list_max(parts) >= 3
-            THEN ['account_size', 'security_size', 'price', 'timing'][list_position(parts, list_max(parts))] END AS main_reason
+            THEN ['account_size', 'security_size', 'price', 'timing'][list_position(parts, list_max(parts))] END
+                AS main_reason
 FROM listed

@@ -20,7 +20,9 @@ from tallyfolio.storage.scratch import scratch_folder
 def operation_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's date text with the local time and day read from it, null where it can't be used."""
     timed = ledger.with_operation_time(Tables(spark, data_dir)["raw_operations"])
-    return timed.select("account", "id", "received_at", F.col("date").alias("date_text"), "dt", day_of("dt").alias("date"))
+    return timed.select(
+        "account", "id", "received_at", F.col("date").alias("date_text"), "dt", day_of("dt").alias("date")
+    )
 
 
 def unwrap_operation_fields(spark: SparkSession, data_dir: str) -> DataFrame:

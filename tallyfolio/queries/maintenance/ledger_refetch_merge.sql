@@ -5,7 +5,8 @@ WITH last_entries AS (
     QUALIFY row_number() OVER (PARTITION BY account, id ORDER BY position DESC) = 1
 ), fresh AS (
     SELECT account, id, dt, operation_type, instrument_type, figi, ticker, isin,
-           TRY_CAST(quantity_executed AS DECIMAL(18, 6)) AS count, price AS unit_price, payment AS total_price, commission
+           TRY_CAST(quantity_executed AS DECIMAL(18, 6)) AS count, price AS unit_price, payment AS total_price,
+           commission
     FROM last_entries LEFT JOIN instruments USING (figi)
     WHERE status = 'done' AND currency = 'rub' AND instrument_type IS NOT NULL
       AND operation_type IS DISTINCT FROM 'broker_commission'

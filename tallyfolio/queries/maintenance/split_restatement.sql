@@ -13,6 +13,7 @@ WITH early_splits AS (
     HAVING before_units <> after_units
 )
 SELECT account, isin, min(date) AS first_date, max(date) AS last_date, count(*)::INTEGER AS days,
-       arg_max(before_units, date)::DECIMAL(18, 6) AS old_quantity, arg_max(after_units, date)::DECIMAL(18, 6) AS new_quantity
+       arg_max(before_units, date)::DECIMAL(18, 6) AS old_quantity,
+       arg_max(after_units, date)::DECIMAL(18, 6) AS new_quantity
 FROM differing
 GROUP BY account, isin

@@ -5,7 +5,8 @@ WITH pages AS (
     WHERE html IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY isin ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), lists AS (
-    SELECT isin, array_to_string(regexp_extract_all(html, '(?s)<(?i:ul)[^>]*param_list[^>]*>.*?(</(?i:ul)>|$)'), '') AS html
+    SELECT isin,
+           array_to_string(regexp_extract_all(html, '(?s)<(?i:ul)[^>]*param_list[^>]*>.*?(</(?i:ul)>|$)'), '') AS html
     FROM pages
 ), items AS (
     SELECT isin, place, regexp_extract(item, '(?i)<span[^>]*>([^<]*)', 1) AS label,

@@ -20,7 +20,8 @@ WITH RECURSIVE finals AS MATERIALIZED (
     UNION ALL
     SELECT account, step + 1, if(same_side, (low + high) / 2, low), if(same_side, high, (low + high) / 2), low_sign
     FROM (
-        SELECT account, step, low, high, low_sign, sign(sum(amount * pow((low + high) / 2, years))) = low_sign AS same_side
+        SELECT account, step, low, high, low_sign,
+               sign(sum(amount * pow((low + high) / 2, years))) = low_sign AS same_side
         FROM brackets JOIN flows USING (account)
         WHERE step < 60
         GROUP BY account, step, low, high, low_sign

@@ -8,4 +8,5 @@ WITH held AS (
 )
 SELECT today.account, today.isin, today.date, today.asset_type, eve.quantity * eve.price AS opening_value,
        eve.quantity * (today.price - eve.price) AS gain
-FROM held AS today JOIN held AS eve ON eve.account = today.account AND eve.isin = today.isin AND eve.date + 1 = today.date
+FROM held AS today JOIN held AS eve ON eve.account = today.account AND eve.isin = today.isin
+    AND eve.date + 1 = today.date

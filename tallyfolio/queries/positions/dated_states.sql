@@ -10,7 +10,8 @@ WITH calendar AS (
     ON traded.account = calendar.account AND traded.isin = calendar.isin AND traded.date <= calendar.date
 ), states AS (
     SELECT * RENAME (date AS traded_on),
-           row_number() OVER (PARTITION BY account, isin, date ORDER BY figi DESC, ticker DESC, instrument_type DESC) AS place
+           row_number() OVER (PARTITION BY account, isin, date ORDER BY figi DESC, ticker DESC, instrument_type DESC)
+               AS place
     FROM daily_net_flows
 )
 SELECT account, date, isin, figi, ticker, instrument_type, quantity, buy_price, traded_on

@@ -1,6 +1,7 @@
 -- uses: current_operations
 SELECT account, dt::DATE AS date, currency,
-       coalesce(sum(commission) FILTER (operation_type IS DISTINCT FROM 'broker_commission'), 0)::DECIMAL(24, 6) AS stated,
+       coalesce(sum(commission) FILTER (operation_type IS DISTINCT FROM 'broker_commission'), 0)::DECIMAL(24, 6)
+           AS stated,
        coalesce(sum(payment) FILTER (operation_type = 'broker_commission'), 0)::DECIMAL(24, 6) AS charged,
        (charged - stated)::DECIMAL(24, 6) AS difference
 FROM current_operations

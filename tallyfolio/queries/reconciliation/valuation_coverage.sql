@@ -6,7 +6,8 @@ WITH aged AS (
     WINDOW so_far AS (PARTITION BY account, isin ORDER BY date)
 )
 SELECT date,
-       CASE WHEN age = 0 THEN 'fresh' WHEN age <= 5 THEN 'carried' WHEN age > 5 THEN 'stale' ELSE 'unpriced' END AS price_state,
+       CASE WHEN age = 0 THEN 'fresh' WHEN age <= 5 THEN 'carried' WHEN age > 5 THEN 'stale' ELSE 'unpriced' END
+           AS price_state,
        count(*) AS positions, count(*) FILTER (is_untyped) AS untyped, count(DISTINCT account) AS accounts,
        sum(buy_price)::DECIMAL(24, 6) AS invested
 FROM aged

@@ -1,8 +1,10 @@
 -- uses: typed_deliveries
 WITH messages AS (
-    SELECT DISTINCT account, id, figi, received_at FROM typed_deliveries WHERE operation_type IN ('buy', 'buy_card', 'sell')
+    SELECT DISTINCT account, id, figi, received_at
+    FROM typed_deliveries WHERE operation_type IN ('buy', 'buy_card', 'sell')
 ), paused AS (
-    SELECT *, received_at > lag(received_at) OVER (PARTITION BY account ORDER BY received_at) + INTERVAL 30 MINUTE AS pause
+    SELECT *,
+           received_at > lag(received_at) OVER (PARTITION BY account ORDER BY received_at) + INTERVAL 30 MINUTE AS pause
     FROM messages
 ), numbered AS (
     SELECT *, count(*) FILTER (pause) OVER (PARTITION BY account ORDER BY received_at) AS session FROM paused

@@ -45,7 +45,9 @@ def signed_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's units and price as booked, and as restated for all later splits."""
-    booked = trade_filter(spark, data_dir).withColumns({"booked_count": F.col("count"), "booked_price": F.col("unit_price")})
+    booked = trade_filter(spark, data_dir).withColumns(
+        {"booked_count": F.col("count"), "booked_price": F.col("unit_price")}
+    )
     return splits.adjust_for_splits(booked, Tables(spark, data_dir)["stock_splits"]).select(
         "account", "id", "isin", "date", "booked_count", "booked_price", "factor", "count", "unit_price"
     )

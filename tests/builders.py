@@ -75,7 +75,9 @@ def delivery(operation: str, received_at: str, **fields) -> dict:
     """A row of the feed: a done rouble purchase of 10 units at 100, unless ``fields`` say otherwise."""
     usual = dict(account="a", status="Done", operation_type="Buy", instrument_type="Stock", figi="F", currency="RUB")
     amounts = dict(price=100, payment=-1000, quantity=10, quantity_executed=10)
-    return {**usual, **amounts, "date": "2024-06-03T10:00:00+03:00", "id": operation, "received_at": received_at, **fields}
+    return {
+        **usual, **amounts, "date": "2024-06-03T10:00:00+03:00", "id": operation, "received_at": received_at, **fields
+    }
 
 
 def answer(body, fetched_at: str = "2024-07-02", **fields) -> dict:
@@ -88,7 +90,9 @@ def trade(day: int, isin: str | None, units, price, **fields) -> dict:
     """A ledger row of March 2021, a sale if ``units`` is negative. FIGI and ticker equal the ISIN."""
     codes = dict(account="a", id=f"{next(_serial):06d}", instrument_type="stock", figi=isin, ticker=isin, isin=isin)
     amounts = dict(count=abs(units), unit_price=price, total_price=-units * price)
-    return {**codes, **amounts, "dt": f"2021-03-{day:02d} 12:00", "operation_type": "sell" if units < 0 else "buy", **fields}
+    return {
+        **codes, **amounts, "dt": f"2021-03-{day:02d} 12:00", "operation_type": "sell" if units < 0 else "buy", **fields
+    }
 
 
 def quote(day: int, isin: str, price, asset_type: str | None = "Акции", **fields) -> dict:

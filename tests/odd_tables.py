@@ -67,7 +67,9 @@ def _operation(random: Random, moment: datetime) -> dict:
     kind = _mostly(random, random.choice(["Buy", "Buy", "Sell", "BuyCard", "SELL"]), "BUY_CARD", None)
     kind = _mostly(random, kind, "BrokerCommission", "PayIn", "PayOut", "Dividend", "Coupon", "TaxCoupon", share=0.2)
     units, price = random.choice([5, 5, 5, 10, 3]), random.choice([100, 100, 101.25, 97.123457, 200, 300])
-    fills = [{"price": price, "quantity": units - 1}, {"price": _mostly(random, price, None, price + 0.01), "quantity": 1}]
+    fills = [
+        {"price": price, "quantity": units - 1}, {"price": _mostly(random, price, None, price + 0.01), "quantity": 1}
+    ]
     text = moment.isoformat() + random.choice(["", "Z", ".5+03:00", "-04:00"])
     bad_dates = (None, "", "2024-02-30T10:00:00", "2014-12-31T23:59:59", "2024-03-01 10:00:00", "2024-03-01T24:00:00")
     return {
@@ -105,7 +107,9 @@ def _feed(random: Random) -> list[dict]:
 
 
 def _splits() -> list[dict]:
-    usable = [("I0", "2023-12-20", 2), ("I0", "2024-03-01", 1 / 3), ("I1", "2024-09-01", 1.5), ("I2", "2024-01-01", 0.1)]
+    usable = [
+        ("I0", "2023-12-20", 2), ("I0", "2024-03-01", 1 / 3), ("I1", "2024-09-01", 1.5), ("I2", "2024-01-01", 0.1)
+    ]
     repeated = [("I3", "2024-02-03", 2)] * 2
     unusable = [("I4", "2024-01-05", ratio) for ratio in (0, -2, float("nan"), float("inf"), None)]
     entries = [*usable, *repeated, *unusable, (None, "2024-01-05", 2), ("I5", None, 2)]
@@ -171,7 +175,9 @@ def _operation_answers(random: Random, feed: list[dict]) -> list[dict]:
     def entry(row: dict) -> dict:
         fields = {name: value for name, value in row.items() if name not in ("account", "received_at", "trades")}
         odd = ({"id": None}, {"id": "new" + row["id"]}, {"payment": "-12.5"}, {"price": "-"}, {"id": ' a,"b"\n'})
-        return fields | _mostly(random, {}, *odd, {"quantity_executed": "4"}, {"quantity": 2.5}, {"figi": ""}, share=0.2)
+        return fields | _mostly(
+            random, {}, *odd, {"quantity_executed": "4"}, {"quantity": 2.5}, {"figi": ""}, share=0.2
+        )
 
     def history(account: str) -> dict:
         kept = [entry(row) for row in feed if row["account"] == account and random.random() < 0.9]
@@ -248,11 +254,15 @@ def _csv(random: Random, rows: list[dict]) -> str:
 def _quote_files(random: Random) -> list[dict]:
     def line() -> dict:
         moment = _moment(random)
-        dt = _mostly(random, random.choice([moment, moment.date()]), "n/a", "", "2024-1-5", moment.isoformat(), share=0.2)
+        dt = _mostly(
+            random, random.choice([moment, moment.date()]), "n/a", "", "2024-1-5", moment.isoformat(), share=0.2
+        )
         price = random.choice([10, 12.5, "", "-", "nan", "inf", "1e2"])
         return dict(zip(QUOTE_HEADERS.values(), [dt, price, random.choice(TYPES), 'a,"b"\n c ', ""]))
 
-    files = {name: _csv(random, [line() for _ in range(40)]) for name in ("I0.csv", "I1.csv", "a.b.csv", "I2.CSV", "I3.txt")}
+    files = {
+        name: _csv(random, [line() for _ in range(40)]) for name in ("I0.csv", "I1.csv", "a.b.csv", "I2.CSV", "I3.txt")
+    }
     files |= {"empty.csv": "", "header.csv": "dt,close_price\n", "unended.csv": "close_price,dt\n\n1,2024-01-01"}
     return [dict(file_name=name, content=content) for name, content in files.items()]
 
@@ -260,7 +270,9 @@ def _quote_files(random: Random) -> list[dict]:
 def _ledger_files(random: Random) -> list[dict]:
     def line() -> dict:
         moment = _moment(random)
-        codes = dict(figi="F", instrument_type="stock", operation_type="buy", ticker=' T,"1" ', isin=_mostly(random, "I0", ""))
+        codes = dict(
+            figi="F", instrument_type="stock", operation_type="buy", ticker=' T,"1" ', isin=_mostly(random, "I0", "")
+        )
         amounts = dict(commission="", total_price=random.choice([-10.5, "-"]), unit_price=1.05, count="10.0")
         return {"id": f"0{random.randrange(9)}", "dt": _mostly(random, moment, "", moment.date(), share=0.2), **codes, **amounts}
 

@@ -52,9 +52,13 @@ def test_epoch_millis_are_floored(check):
 
 
 def test_generated_days_and_months_never_run_backwards(spark):
-    ranges = spark.createDataFrame([(date(2023, 12, 31), date(2024, 1, 1)), (date(2024, 3, 1), date(2024, 1, 5))], "a date, b date")
+    ranges = spark.createDataFrame(
+        [(date(2023, 12, 31), date(2024, 1, 1)), (date(2024, 3, 1), date(2024, 1, 5))], "a date, b date"
+    )
     assert [row[0].day for row in ranges.select(dates.each_day("a", "b")).collect()] == [31, 1]
-    assert [row[0] for row in ranges.select(dates.each_month("a", "b")).collect()] == [date(2023, 12, 1), date(2024, 1, 1)]
+    assert [row[0] for row in ranges.select(dates.each_month("a", "b")).collect()] == [
+        date(2023, 12, 1), date(2024, 1, 1)
+    ]
 
 
 def test_percentages_round_half_to_even(check):
@@ -65,7 +69,9 @@ def test_reading_numbers(check):
     unreadable = dict.fromkeys(["-", "", "NaN", "inf", "1,5", "true", "1e99", "1e-999999999", None])
     decimals = {"10.0": 10, "-.5": Decimal("-0.5"), "1e2": 100, "0.0000005": Decimal("0.000001")}
     check(lambda value: numbers.read_decimal(value, numbers.PRICE), decimals | unreadable)
-    check(numbers.read_whole_number, {"10.0": 10, str(2**63 - 1): 2**63 - 1, str(2**63): None, "2.5": None} | unreadable)
+    check(
+        numbers.read_whole_number, {"10.0": 10, str(2**63 - 1): 2**63 - 1, str(2**63): None, "2.5": None} | unreadable
+    )
 
 
 def test_json_must_be_valid_as_a_whole(check):
@@ -86,7 +92,9 @@ def test_csv_splitting_undoes_pythons_writer(check):
         content = io.StringIO()
         csv.writer(content, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(rows)
         cases[content.getvalue()] = rows
-    cases |= {"": [], '\ufeffa,5" disk\n\nb,c': [["a", '5" disk'], ["b", "c"]], '"' + 'x""' * 50_000 + '"': [['x"' * 50_000]]}
+    cases |= {
+        "": [], '\ufeffa,5" disk\n\nb,c': [["a", '5" disk'], ["b", "c"]], '"' + 'x""' * 50_000 + '"': [['x"' * 50_000]]
+    }
     check(lambda content: F.transform(csv_records(content), csv_fields), cases)
 
 

@@ -49,13 +49,17 @@ def broker_answers(spark, folder, histories: dict[str, list[str] | None]) -> Tab
 
 def test_a_second_export_overwrites_only_accounts_with_an_answer(spark, tmp_path):
     output = str(tmp_path / "out")
-    export_ledgers(broker_answers(spark, tmp_path / "old", {"changed": ["1"], "emptied": ["2"], "failed": ["3"]}), output)
+    export_ledgers(
+        broker_answers(spark, tmp_path / "old", {"changed": ["1"], "emptied": ["2"], "failed": ["3"]}), output
+    )
     again = broker_answers(spark, tmp_path / "new", {"changed": ["4", "4"], "emptied": [], "failed": None})
     assert values(export_ledgers(again, output), "id") == ["4", "4"]
     assert values(ledger_store(spark, f"{output}/operations").read(), "id") == ["3", "4", "4"]
     balances = balance_store(spark, f"{output}/balances").read()
     assert values(balances, "account", "currency") == [("changed", "new"), ("emptied", "new"), ("failed", "old")]
-    assert values(spark.read.parquet(f"{output}/unreadable_answers"), "request_key", "reason") == [("failed", "not_json")]
+    assert values(spark.read.parquet(f"{output}/unreadable_answers"), "request_key", "reason") == [
+        ("failed", "not_json")
+    ]
 
 
 def test_refreshing_twice_changes_nothing_and_lists_what_was_skipped(spark, odd_dir, tmp_path):
@@ -127,14 +131,18 @@ def test_the_command_line_reports_on_chosen_accounts(spark, odd_dir, tmp_path, c
 
 def test_the_command_line_stores_a_querys_result(spark, odd_dir, tmp_path):
     cli.main(["query", "split_schedule", "--input", odd_dir, "--output", str(tmp_path)])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "results/split_schedule")), trades.split_schedule(spark, odd_dir))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "results/split_schedule")), trades.split_schedule(spark, odd_dir)
+    )
     problems = set(values(spark.read.parquet(str(tmp_path / "rejected_splits")), "problem"))
     assert problems == {"no_isin", "no_date", "no_ratio", "ratio_not_finite", "ratio_not_positive"}
 
 
 def test_the_ledger_is_stored_in_time_order_in_any_currency(spark, odd_dir, tmp_path, many_blocks):
     dollars = ledger.settled_ledger(spark, odd_dir, currency="usd", output=str(tmp_path))
-    stored = [(row["account"], row["dt"]) for part in sorted(data_files(tmp_path)) for row in pq.read_table(part).to_pylist()]
+    stored = [
+        (row["account"], row["dt"]) for part in sorted(data_files(tmp_path)) for row in pq.read_table(part).to_pylist()
+    ]
     assert stored and stored == sorted(stored)
     rejected = ledger.operation_rejects(spark, odd_dir, currency="usd")
     everything = expected(odd_dir, "current_operations").select(["account", "id"])
@@ -149,7 +157,9 @@ def test_report_lines_come_sorted(spark, odd_dir):
 
 def test_a_rerun_replaces_the_stored_valuation(spark, odd_dir, tmp_path):
     valuation.position_valuation(spark, odd_dir, as_of=date(2024, 7, 5), output=str(tmp_path))
-    assert_same_rows(valuation.position_valuation(spark, odd_dir, output=str(tmp_path)), expected(odd_dir, "position_valuation"))
+    assert_same_rows(
+        valuation.position_valuation(spark, odd_dir, output=str(tmp_path)), expected(odd_dir, "position_valuation")
+    )
 
 
 def test_feed_batches_merge_in_any_order_and_twice(spark, odd_dir, tmp_path):

@@ -19,7 +19,9 @@ from tests.compare import assert_same_rows, expected
 def series():
     random = Random(3)
     sizes = {"a": 1, "hot": 400, "y": 30, "z": 2}
-    return {key: [random.choice([None, None, random.randint(-9, 9)]) for _ in range(size)] for key, size in sizes.items()}
+    return {
+        key: [random.choice([None, None, random.randint(-9, 9)]) for _ in range(size)] for key, size in sizes.items()
+    }
 
 
 @pytest.fixture
@@ -42,19 +44,25 @@ def test_a_hot_group_is_spread_evenly(scan):
 
 
 def test_running_totals(scan, series):
-    assert scanned(scan.running_totals(result=F.col("value"))) == looped(series, lambda sum_, value: sum_ + (value or 0), 0)
+    assert scanned(scan.running_totals(result=F.col("value"))) == looped(
+        series, lambda sum_, value: sum_ + (value or 0), 0
+    )
 
 
 def test_running_latest(scan, series):
     rare = F.when(F.abs("value") == 9, F.col("value"))
-    assert scanned(scan.running_latest(result=rare)) == looped(series, lambda last, new: new if new in (9, -9) else last, None)
+    assert scanned(scan.running_latest(result=rare)) == looped(
+        series, lambda last, new: new if new in (9, -9) else last, None
+    )
 
 
 def test_recurrence_across_blocks_and_arrow_batches(scan, series, settings):
     scale = F.when(F.col("value") == 0, 0.0).otherwise(0.97)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         found = scanned(scan.recurrence("result", scale, F.coalesce("value", F.lit(0.0))))
-    assert found == pytest.approx(looped(series, lambda last, value: 0 if value == 0 else 0.97 * last + (value or 0), 0))
+    assert found == pytest.approx(
+        looped(series, lambda last, value: 0 if value == 0 else 0.97 * last + (value or 0), 0)
+    )
 
 
 @pytest.mark.parametrize(

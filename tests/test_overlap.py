@@ -28,7 +28,9 @@ def portfolios():
 
 @pytest.fixture(scope="module")
 def holdings(spark, portfolios):
-    return spark.createDataFrame([(name, isin) for name, held in portfolios.items() for isin in held], "account string, isin string")
+    return spark.createDataFrame(
+        [(name, isin) for name, held in portfolios.items() for isin in held], "account string, isin string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +68,9 @@ def test_crowded_securities_cost_few_pairs_and_no_equal_ones(holdings, similar):
 
 def test_identity_groups_follow_long_chains_and_hot_codes(spark):
     figis = Random(2).sample(range(1000, 2000), 300)
-    chain = [dict(figi=f"C{figi}", isin=f"I{step // 2}", ticker=f"T{(step + 1) // 2}") for step, figi in enumerate(figis)]
+    chain = [
+        dict(figi=f"C{figi}", isin=f"I{step // 2}", ticker=f"T{(step + 1) // 2}") for step, figi in enumerate(figis)
+    ]
     star = [dict(figi=f"S{number:03d}", isin="hot", ticker=None) for number in range(200)]
     loners = [dict(figi="L1", isin=None, ticker=None), dict(figi="L2", isin=None, ticker="hot")]
     groups = instrument_identity_groups(frame(spark, "instruments", chain + star + loners))

@@ -89,7 +89,9 @@ def test_allocation_counts_untyped_positions_in_the_whole(valuation):
 
 def test_return_summary(valuation):
     summary = reports.return_summary_by_type(reports.daily_return_by_type(valuation))
-    assert figures(summary, *summary.columns[1:]) == [(EQUITIES, 0, 25, 25, 7), (GOLD, 0, 44, 44, 7), (BONDS, -1, 3, 3, 6)]
+    assert figures(summary, *summary.columns[1:]) == [
+        (EQUITIES, 0, 25, 25, 7), (GOLD, 0, 44, 44, 7), (BONDS, -1, 3, 3, 6)
+    ]
 
 
 def test_correlation_pairs(valuation):
@@ -171,7 +173,9 @@ def test_zero_and_negative_cost(spark):
 
 
 def test_short_and_closed_days_vanish(spark):
-    trades = [trade(1, "A", -5, 10), trade(3, "A", 8, 10), trade(5, "A", -3, 10), trade(6, "B", 1, 1), trade(6, "B", -1, 1)]
+    trades = [
+        trade(1, "A", -5, 10), trade(3, "A", 8, 10), trade(5, "A", -3, 10), trade(6, "B", 1, 1), trade(6, "B", -1, 1)
+    ]
     closed = book(spark, trades)
     assert figures(closed.valuation, "isin", "date", "quantity") == [("A", 3, 3), ("A", 4, 3)]
     assert figures(reports.latest_snapshot(closed.closing_valuation), "isin", "date") == [("A", 4)]

@@ -55,7 +55,9 @@ def test_only_the_needed_columns_and_accounts_are_read(spark, odd_dir, settings)
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
-@pytest.mark.parametrize("name", ["holdings_summary", "purchase_markers", "daily_account_returns", "security_exposure_daily"])
+@pytest.mark.parametrize(
+    "name", ["holdings_summary", "purchase_markers", "daily_account_returns", "security_exposure_daily"]
+)
 def test_results_dont_depend_on_broadcasts(spark, odd_dir, settings, name):
     with settings(AS_IF_LARGE):
         assert_same_rows(all_queries()[name](spark, odd_dir), expected(odd_dir, name))

@@ -36,8 +36,12 @@ def test_a_history_runs_from_the_start_date_to_its_fetch(spark):
 
 
 def test_only_exact_matches_resolve_and_in_catalogue_order(spark):
-    totals = {("A", "etf"): 2, ("A", "stock"): 1, ("A", "fund"): 1, ("B", "stock"): 0, ("C", "bond"): 1, ("C", "etf"): 1.0}
-    log = [answer({"total": total, "currentResults": [{}]}, isin=isin, kind=kind) for (isin, kind), total in totals.items()]
+    totals = {
+        ("A", "etf"): 2, ("A", "stock"): 1, ("A", "fund"): 1, ("B", "stock"): 0, ("C", "bond"): 1, ("C", "etf"): 1.0
+    }
+    log = [
+        answer({"total": total, "currentResults": [{}]}, isin=isin, kind=kind) for (isin, kind), total in totals.items()
+    ]
     resolved = catalogues.resolve_instruments(catalogues.search_hits(frame(spark, "searches", log)))
     assert values(resolved, "isin", "kind", "matches", "url") == [("A", "stock", 2, None), ("C", "bond", 1, None)]
 
@@ -62,9 +66,13 @@ def test_a_real_folder_of_account_folders(spark, tmp_path):
     }
     folder = write_files(tmp_path / "in", contents)
     scanned = files.ledger_folder_scan(spark, "", folder=folder, output=str(tmp_path))
-    assert values(scanned, "account", "id", "dt", "count", "isin") == [("007", "01", datetime(2021, 3, 1, 10), 10, None)]
+    assert values(scanned, "account", "id", "dt", "count", "isin") == [
+        ("007", "01", datetime(2021, 3, 1, 10), 10, None)
+    ]
     assert spark.read.parquet(str(tmp_path / "rejected_ledger_lines")).count() == 1
-    assert values(files.balance_folder_scan(spark, "", folder=folder), "account", "balance") == [("007", Decimal("1.5"))]
+    assert values(files.balance_folder_scan(spark, "", folder=folder), "account", "balance") == [
+        ("007", Decimal("1.5"))
+    ]
 
 
 def test_missing_tables_and_columns_are_named(spark, tmp_path):

@@ -42,7 +42,9 @@ def test_csv_overwrites_only_the_given_keys(spark, tmp_path):
 
 
 def test_a_large_account_is_written_in_time_order_by_many_tasks(spark, tmp_path, many_blocks):
-    ledger_store(spark, str(tmp_path)).replace(ledger(spark, [trade(1 + step * 7 % 31, "A", 1, 1) for step in range(200)]))
+    ledger_store(spark, str(tmp_path)).replace(
+        ledger(spark, [trade(1 + step * 7 % 31, "A", 1, 1) for step in range(200)])
+    )
     parts = sorted((tmp_path / "account=a").glob("*.csv"))
     times = [line["dt"] for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) > 5 and len(times) == 200 and times == sorted(times)

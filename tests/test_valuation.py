@@ -28,7 +28,9 @@ trades = st.builds(
     dt=moments,
     account=st.sampled_from("ab"),
 )
-quotes = st.builds(quote, st.just(1), securities, st.none() | st.integers(0, 50), st.none() | st.sampled_from("xy"), dt=moments)
+quotes = st.builds(
+    quote, st.just(1), securities, st.none() | st.integers(0, 50), st.none() | st.sampled_from("xy"), dt=moments
+)
 portfolios = given(st.lists(trades, min_size=25, max_size=40), st.lists(quotes, min_size=15, max_size=40))
 a_few = settings(
     max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
@@ -54,7 +56,9 @@ def test_other_accounts_row_order_and_the_future_dont_matter(spark, ledger, pric
 
 
 @a_few
-@given(st.lists(trades, min_size=10), st.lists(st.tuples(securities, st.integers(1, 31), st.floats(0.1, 20)), max_size=3))
+@given(
+    st.lists(trades, min_size=10), st.lists(st.tuples(securities, st.integers(1, 31), st.floats(0.1, 20)), max_size=3)
+)
 def test_splits_keep_what_a_trade_was_worth(spark, ledger, splits):
     for row in book(spark, ledger, splits=splits, as_of=REPORT_DAY).trades.collect():
         assert abs(float(row["count"]) * row.unit_price + float(row.total_price)) <= 1e-6 * row.unit_price + 1e-9

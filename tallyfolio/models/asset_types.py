@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +26,12 @@ INDEX_TYPES = 8
 def predict_asset_types(daily: DataFrame, min_prices: int = 30) -> DataFrame:
     """The known and the predicted type of every security with at least ``min_prices`` usable prices.
 
-    The model is Gaussian naive Bayes on the size and steadiness of a security's daily moves and on their
+    The model is a logistic regression on the size and steadiness of a security's daily moves and on their
     correlation with each type's average move. Only training securities' types ever enter it.
     """
     moves = materialize(_labelled_moves(daily, min_prices), "moves")
     sizes = moves.dropna(subset=["training_type"]).groupBy("training_type").agg(F.count_distinct("isin").alias("size"))
+    # One row per asset type: the classifier needs its labels by number.
     sizes = sorted(sizes.collect(), key=lambda row: (-row["size"], row["training_type"]))
     types = [row["training_type"] for row in sizes]
     result = ["isin", "known_type", "held_out"]
@@ -42,7 +43,8 @@ def predict_asset_types(daily: DataFrame, min_prices: int = 30) -> DataFrame:
     securities = with_features(securities, [name for name in securities.columns if name.startswith("trait_")])
     training = securities.dropna(subset=["training_type"])
     training = training.withColumn("label", F.array_position(F.lit(types), F.col("training_type")) - 1)
-    model = NaiveBayes(modelType="gaussian").fit(in_fixed_layout(training, ["isin"], sum(row["size"] for row in sizes)))
+    estimator = LogisticRegression(family="multinomial", regParam=0.005, maxIter=50, tol=1e-4)
+    model = estimator.fit(in_fixed_layout(training, ["isin"], sum(row["size"] for row in sizes)))
     predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
     return model.transform(securities).select(*result, predicted.alias("predicted_type"))
 

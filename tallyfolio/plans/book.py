@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -29,14 +29,13 @@ def feed_ledger(
 
 @dataclass(frozen=True)
 class Book:
-    """A ledger, a split list and a price history as they stand on the morning of ``as_of``.
+    """A ledger and its ``market``, the tables ``stock_splits`` and ``quotes``, on the morning of ``as_of``.
 
-    Every property is a lazy DataFrame; nothing runs until a result is used.
+    Every property is a lazy DataFrame. A table is opened only once a property needs it.
     """
 
     ledger: DataFrame
-    splits: DataFrame
-    price_history: DataFrame
+    market: Tables | Mapping[str, DataFrame]
     as_of: date
 
     @classmethod
@@ -45,17 +44,17 @@ class Book:
     ) -> Book:
         """The book of the feed, splits and quotes in a folder of input tables."""
         tables = Tables(spark, data_dir)
-        return cls(feed_ledger(tables, accounts=accounts), tables["stock_splits"], tables["quotes"], as_of)
+        return cls(feed_ledger(tables, accounts=accounts), tables, as_of)
 
     @cached_property
     def trades(self) -> DataFrame:
         """Signed, split-adjusted buys and sells."""
-        return prepare_trades(self.ledger, self.splits, self.as_of)
+        return prepare_trades(self.ledger, self.market["stock_splits"], self.as_of)
 
     @cached_property
     def quotes(self) -> DataFrame:
         """One quote per security and day."""
-        return daily_quotes(self.price_history, self.as_of)
+        return daily_quotes(self.market["quotes"], self.as_of)
 
     @cached_property
     def spans(self) -> DataFrame:

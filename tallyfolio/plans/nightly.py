@@ -64,7 +64,7 @@ class RollingValuation:
         """Append the day before ``as_of``, reading only that day's trades and quotes. A stored day is skipped."""
         day = day_before(as_of)
         previous = day_before(day)
-        if not (self._table.has(previous.toordinal()) and is_complete(self.spark, self._state_path(previous))):
+        if self._table.next_version() < day.toordinal() or not is_complete(self.spark, self._state_path(previous)):
             raise ValueError(f"The valuation in {self.path} doesn't reach {previous}; run that day first.")
         is_today = F.col("date") == day
         self._store_state(day, _next_state(self._state(previous), trades.where(is_today), daily.where(is_today), day))

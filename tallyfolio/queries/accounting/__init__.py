@@ -47,7 +47,7 @@ def foreign_holdings_in_roubles(spark: SparkSession, data_dir: str, *, as_of: da
     """The cost and value in roubles of the securities held in dollars and euros."""
     tables, book = Tables(spark, data_dir), Book.load(spark, data_dir, as_of)
     operations = current_operations(tables["raw_operations"])
-    trades = cash.foreign_trades(operations, tables["instruments"], book.splits, as_of)
+    trades = cash.foreign_trades(operations, tables["instruments"], tables["stock_splits"], as_of)
     return cash.foreign_holdings_in_roubles(trades, cash.currency_rates(book.ledger, as_of), book.quotes, as_of)
 
 

@@ -64,8 +64,8 @@ def folder_holdings_summary(spark: SparkSession, data_dir: str, *, as_of: date =
     """The holdings report for the accounts that exist only as CSV ledgers, priced from files and stored quotes."""
     tables = Tables(spark, data_dir)
     prices = tables["quotes"].unionByName(folders.scan_quote_files(tables["quote_files"]).rows)
-    book = Book(folders.scan_ledger_files(tables["ledger_files"]).rows, tables["stock_splits"], prices, as_of)
-    return holdings_summary(book.valuation)
+    market = {"stock_splits": tables["stock_splits"], "quotes": prices}
+    return holdings_summary(Book(folders.scan_ledger_files(tables["ledger_files"]).rows, market, as_of).valuation)
 
 
 def account_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

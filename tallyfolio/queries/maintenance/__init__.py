@@ -73,7 +73,7 @@ def late_operation_restatement(
     tables = Tables(spark, data_dir)
     feed, was_known = tables["raw_operations"], F.col("received_at") < reported_on
     known_ledger = ledger.ledger_from_feed(feed.where(was_known), tables["instruments"])
-    reported = replace(Book.load(spark, data_dir, reported_on), ledger=known_ledger)
+    reported = Book(known_ledger, tables, reported_on)
     table = restatements.store_curve(reported, f"{output or scratch_folder(spark, 'restatement')}/return_curve")
 
     affected = materialize(feed.where(~was_known).select("account").distinct(), "affected")
@@ -90,7 +90,8 @@ def split_restatement(
     output: str | None = None,
 ) -> DataFrame:
     """Store the positions under the splits before ``listed_before``, restate them for the rest, and list changes."""
-    book, was_listed = Book.load(spark, data_dir, as_of), F.col("date") < listed_before
+    book = Book.load(spark, data_dir, as_of)
+    splits, was_listed = book.market["stock_splits"], F.col("date") < listed_before
     path = f"{output or scratch_folder(spark, 'restatement')}/position_spans"
-    table = restatements.store_positions(replace(book, splits=book.splits.where(was_listed)), path)
-    return restatements.restate_positions(table, book, book.splits.where(~was_listed))
+    table = restatements.store_positions(replace(book, market={"stock_splits": splits.where(was_listed)}), path)
+    return restatements.restate_positions(table, book, splits.where(~was_listed))

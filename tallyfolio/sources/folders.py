@@ -18,7 +18,7 @@ from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.dates import DAY_PATTERN, TIME_PATTERN, read_timestamp
 from tallyfolio.functions.numbers import MONEY, PRICE, QUANTITY, read_decimal
-from tallyfolio.sources.tables import spread_documents
+from tallyfolio.session import shuffle_partitions
 
 # The header of each column in a price file. The files do misspell the one for the asset type.
 QUOTE_HEADERS = {
@@ -32,6 +32,9 @@ QUOTE_FILE_SUFFIX = ".csv"
 OPERATIONS_FILE = "operations.csv"
 BALANCES_FILE = "currencies.csv"
 
+# Splitting a file into records is cheap and decoding them isn't, so tasks share a file in runs of this many.
+_RECORDS_PER_SHARE = 10_000
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -114,11 +117,14 @@ def _account_files(ledger_files: DataFrame, file_name: str) -> DataFrame:
 
 def _lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """A row per record after the header, with a text column for each of ``headers``; missing or empty is null."""
-    files = with_decoded(spread_documents(files, "file"), {"records": csv_records("content")}).drop("content")
+    files = with_decoded(files, {"records": csv_records("content")}).drop("content")
     files = files.withColumn("header", csv_fields(F.get("records", 0)))
     places = [(F.array_position("header", header) - 1).cast("int").alias(name) for name, header in headers.items()]
     files = files.withColumn("places", F.struct(*places)).drop("header")
     lines = files.select("*", F.posexplode("records").alias("record_number", "record")).drop("records")
-    lines = with_decoded(lines.where(F.col("record_number") > 0), {"fields": csv_fields("record")})
+    lines = lines.where(F.col("record_number") > 0).repartition(
+        shuffle_partitions(files.sparkSession), "file", F.floor(F.col("record_number") / _RECORDS_PER_SHARE)
+    )
+    lines = with_decoded(lines, {"fields": csv_fields("record")})
     fields = {name: F.nullif(F.get("fields", F.col("places")[name]), F.lit("")) for name in headers}
     return lines.withColumns(fields).drop("places", "fields")

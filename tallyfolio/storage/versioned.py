@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfolio.storage.files import is_complete, list_names, read_table, write_table
+from tallyfolio.storage.files import is_complete, list_names, read_table, size_in_bytes, write_table
 
 _VERSION = "_version"
 _IS_REMOVAL = "_is_removal"
-_FOLDER_NAME = re.compile(r"(?P<version>\d{12})-(?P<kind>change|snapshot)")
+_FOLDER_NAME = re.compile(r"(\d{12})-(\d{12})")
 
 
-def _folder_name(version: int, kind: str) -> str:
-    return f"{version:012d}-{kind}"
+class _Folder(NamedTuple):
+    """The commits from ``first`` through ``last``: a single one, or several that were compacted."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
@@ -44,75 +49,75 @@ class VersionedTable:
         return table
 
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Remove the stored rows whose key occurs in ``replacing``, and add ``rows``."""
-        if self.has(version):
+        """Remove the stored rows whose key occurs in ``replacing`` and add ``rows``, unless ``version`` is past."""
+        if version < self.next_version():
             return
-        latest = self.latest_version()
-        if latest is not None and version < latest:
-            raise ValueError(f"Version {version} of {self.path} would come after version {latest}.")
-        self._write(version, "change", rows, replacing)
+        change = rows.select(*self.schema.names, F.lit(False).alias(_IS_REMOVAL))
+        if replacing is not None:
+            removals = replacing.select(*self.key, F.lit(True).alias(_IS_REMOVAL))
+            change = change.unionByName(removals, allowMissingColumns=True)
+        write_table(change.withColumn(_VERSION, F.lit(version).cast("long")), self._path(_Folder(version, version)))
+
+    def next_version(self) -> int:
+        """The number after that of the last commit, 0 for a new table."""
+        folders = self._folders()
+        return folders[-1].last + 1 if folders else 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after ``version``."""
-        folders = self._folders(version)
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        rows = self._scan(folders).where(~F.col(_IS_REMOVAL))
-        if self.key and len(folders) > 1:
-            removals = self._scan(folders[1:]).where(F.col(_IS_REMOVAL))
-            same_key = [rows[name] == removals[name] for name in self.key]
-            rows = rows.join(removals, [*same_key, rows[_VERSION] < removals[_VERSION]], "left_anti")
-        return rows.select(*self.schema.names)
+        return self._surviving(self._folders(version)).select(*self.schema.names)
 
     def added_by(self, version: int) -> DataFrame:
         """The rows that one commit added."""
-        return self._scan([_folder_name(version, "change")]).where(~F.col(_IS_REMOVAL)).select(*self.schema.names)
+        return self._surviving([_Folder(version, version)]).select(*self.schema.names)
 
     def compact(self, max_folders: int = 32) -> None:
-        """Write the present rows as a snapshot once readers have more than ``max_folders`` to combine.
+        """Merge the newest folders into one once readers have more than ``max_folders`` to combine.
 
-        Older folders stay, to serve reads of earlier versions, until the table's owner removes them.
+        An older folder joins the merge only if it is no larger than twice the newer ones together, so a large
+        table isn't rewritten for small changes. The merged folders stay, and serve reads of earlier versions.
         """
-        if len(self._folders()) > max_folders:
-            self._write(self.latest_version(), "snapshot", self.read(), None)
-
-    def has(self, version: int) -> bool:
-        """Whether ``version`` has been committed."""
-        return is_complete(self.spark, self._folder(version, "change"))
-
-    def latest_version(self) -> int | None:
-        """The number of the last commit, ``None`` for a new table."""
-        folders = self._folders()
-        return int(_FOLDER_NAME.fullmatch(folders[-1])["version"]) if folders else None
-
-    def next_version(self) -> int:
-        """The number for a writer that doesn't number its batches itself."""
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        older = self._folders()
+        if len(older) <= max_folders:
+            return
+        merged, merged_size = [], 0
+        while older:
+            size = size_in_bytes(self.spark, self._path(older[-1]))
+            if len(merged) >= 2 and size > 2 * merged_size:
+                break
+            merged.insert(0, older.pop())
+            merged_size += size
+        content = self._surviving(merged)
+        if older and self.key:
+            removals = self._scan(merged).where(F.col(_IS_REMOVAL)).groupBy(*self.key, _IS_REMOVAL)
+            content = content.unionByName(removals.agg(F.max(_VERSION).alias(_VERSION)), allowMissingColumns=True)
+        write_table(content, self._path(_Folder(merged[0].first, merged[-1].last)))
+
+    def _path(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.first:012d}-{folder.last:012d}"
+
+    def _folders(self, version: int | None = None) -> list[_Folder]:
+        """The fewest complete folders that hold all commits up to ``version``, oldest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
+        found = [_Folder(int(name[1]), int(name[2])) for name in names]
+        chosen, wanted = [], math.inf if version is None else version
+        for folder in sorted(found, key=lambda folder: (-folder.last, folder.first)):
+            if folder.last <= wanted and is_complete(self.spark, self._path(folder)):
+                chosen.insert(0, folder)
+                wanted = folder.first - 1
+        return chosen
+
+    def _surviving(self, folders: Sequence[_Folder]) -> DataFrame:
+        """The rows of some folders that no later commit among them removes."""
+        rows = self._scan(folders).where(~F.col(_IS_REMOVAL))
+        if not self.key or len(folders) < 2:
+            return rows
+        removals = self._scan(folders[1:]).where(F.col(_IS_REMOVAL))
+        same_key = [rows[name] == removals[name] for name in self.key]
+        return rows.join(removals, [*same_key, rows[_VERSION] < removals[_VERSION]], "left_anti")
 
-    def _write(self, version: int, kind: str, rows: DataFrame, replacing: DataFrame | None) -> None:
-        change = rows.select(*self.schema.names, F.lit(False).alias(_IS_REMOVAL))
-        if replacing is not None:
-            removals = replacing.select(*self.key, F.lit(True).alias(_IS_REMOVAL))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        write_table(change.withColumn(_VERSION, F.lit(version).cast("long")), self._folder(version, kind))
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{_folder_name(version, kind)}"
-
-    def _folders(self, version: int | None = None) -> list[str]:
-        """The last complete snapshot up to ``version`` and the complete changes after it, oldest first."""
-        names = []
-        for name in reversed(list_names(self.spark, self.path)):
-            parts = _FOLDER_NAME.fullmatch(name)
-            if not parts or (version is not None and int(parts["version"]) > version):
-                continue
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                names.insert(0, name)
-                if parts["kind"] == "snapshot":
-                    break
-        return names
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(_IS_REMOVAL, "boolean").add(_VERSION, "long")
-        return read_table(self.spark, schema, *[f"{self.path}/{name}" for name in names])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return read_table(self.spark, schema, *map(self._path, folders))

@@ -107,5 +107,5 @@ def march(day: int) -> date:
 def book(spark: SparkSession, trades, quotes=(), splits=(), as_of: date = march(9)) -> Book:
     """A book of ledger rows, quotes and (isin, day, ratio) splits."""
     split_rows = [dict(isin=isin, date=march(day), ratio=float(ratio)) for isin, day, ratio in splits]
-    ledger = frame(spark, schemas.LEDGER, trades)
-    return Book(ledger, frame(spark, "stock_splits", split_rows), frame(spark, "quotes", quotes), as_of)
+    market = {"stock_splits": frame(spark, "stock_splits", split_rows), "quotes": frame(spark, "quotes", quotes)}
+    return Book(frame(spark, schemas.LEDGER, trades), market, as_of)

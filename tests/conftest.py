@@ -10,7 +10,7 @@ import pytest
 from tallyfolio.schemas import INPUT_TABLES
 from tallyfolio.session import build_session
 from tests.builders import write_tables
-from tests.odd_tables import odd_tables
+from tests.odd_tables import absurd_tables, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +70,11 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def absurd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("absurd"), **absurd_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ()))

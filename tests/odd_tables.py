@@ -8,6 +8,7 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
+from tallyfolio import schemas
 from tallyfolio.settings import ASSET_TYPES
 from tallyfolio.sources.catalogues import CATALOGUES
 from tallyfolio.sources.folders import QUOTE_HEADERS
@@ -32,6 +33,17 @@ INSTRUMENTS = [
     ("Feur", "EURRUB", None),
 ]
 
+LIMITS = {
+    schemas.TEXT: ["", " ", "\0", "\U0001f600"],
+    schemas.COUNT: [2**63 - 1, -(2**63), 10**12 - 1],
+    schemas.PRICE: ["999999999999.999999", "-999999999999.999999", "0.000001"],
+    schemas.MONEY: ["999999999999999999.999999", "-999999999999999999.999999", "0.000001"],
+    schemas.DATE: [date.min, date.max],
+    schemas.TIME: [datetime.min, datetime.max],
+}
+HUGE_SPLITS = [("I6", 1e308), ("I6", 1e308), ("I7", 1e-308), ("I7", 1e-308), ("I4", 1e10)]
+UNIQUE_COLUMNS = dict(raw_operations="id", instruments="figi", quote_files="file_name", ledger_files="file_path")
+
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Rows for every input table."""
@@ -53,6 +65,20 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def absurd_tables(seed: int = 11) -> dict[str, list[dict]]:
+    """The odd tables with a few values in every column at the limits of their type."""
+    random, tables = Random(seed), odd_tables(seed)
+    for name, rows in tables.items():
+        key = UNIQUE_COLUMNS.get(name, "fetch_id")
+        fields = [field for field in schemas.INPUT_TABLES[name] if field.name != key]
+        for number, row in enumerate(random.sample(rows, 3 + len(rows) // 8)):
+            field = random.choice(fields)
+            limit = random.choice(LIMITS.get(field.dataType, [None]))
+            rows.append(row | {field.name: limit, key: -number if key == "fetch_id" else f"x{number}"})
+    tables["stock_splits"] += [dict(isin=isin, date=date.max, ratio=ratio) for isin, ratio in HUGE_SPLITS]
+    return tables
+
+
 def _mostly(random: Random, usual, *odd, share: float = 0.06):
     return random.choice(odd or [None]) if random.random() < share else usual
 
@@ -214,10 +240,8 @@ def _searches(random: Random) -> list[dict]:
 def _charts(random: Random) -> list[dict]:
     def chart(length: int) -> list:
         start = (FIRST_DAY.date() - date(1970, 1, 1)).days * 86_400_000
-        points = [
-            [start + random.randrange(DAYS) * 86_400_000 + random.choice([0, 999]), _mostly(random, 90 + step / 7, None, "-")]
-            for step in range(length)
-        ]
+        times = [start + random.randrange(DAYS) * 86_400_000 + random.choice([0, 999]) for _ in range(length)]
+        points = [[time, _mostly(random, 90 + step / 7, None, "-")] for step, time in enumerate(times)]
         edges = [[None, 1], [1420070399999, 2], [1420070400000, 3], [start], []] if length else []
         return [{"data": points + edges}, {"data": [[start, 5000]]}]
 
@@ -227,7 +251,8 @@ def _charts(random: Random) -> list[dict]:
 
 def _pages(random: Random) -> list[dict]:
     def page(*texts: str) -> str:
-        items = [f'<li><span>{label}</span><div class="value">{text}</div>' for label, text in zip(PAGE_LABELS.values(), texts)]
+        listed = zip(PAGE_LABELS.values(), texts)
+        items = [f'<li><span>{label}</span><div class="value">{text}</div>' for label, text in listed]
         random.shuffle(items)
         return f"<html><br><UL class='wide param_list'>{''.join(items)}</UL>"
 
@@ -274,7 +299,8 @@ def _ledger_files(random: Random) -> list[dict]:
             figi="F", instrument_type="stock", operation_type="buy", ticker=' T,"1" ', isin=_mostly(random, "I0", "")
         )
         amounts = dict(commission="", total_price=random.choice([-10.5, "-"]), unit_price=1.05, count="10.0")
-        return {"id": f"0{random.randrange(9)}", "dt": _mostly(random, moment, "", moment.date(), share=0.2), **codes, **amounts}
+        dt = _mostly(random, moment, "", moment.date(), share=0.2)
+        return {"id": f"0{random.randrange(9)}", "dt": dt, **codes, **amounts}
 
     paths = ("007/operations.csv", "a b/operations.csv", "7/operations.csv", "x/y/operations.csv", "/operations.csv")
     files = {path: _csv(random, [line() for _ in range(20)]) for path in paths}

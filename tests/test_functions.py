@@ -48,7 +48,8 @@ def test_wall_clock_ignores_offsets_and_the_session_zone(check):
 def test_epoch_millis_are_floored(check):
     cases = {1614556800999: datetime(2021, 3, 1), -1: datetime(1969, 12, 31, 23, 59, 59), 2**62: None, None: None}
     check(dates.from_epoch_millis, cases, "long")
-    check(lambda millis: dates.from_epoch_millis(millis, "Europe/Moscow"), {1614556800000: datetime(2021, 3, 1, 3)}, "long")
+    in_moscow = {1614556800000: datetime(2021, 3, 1, 3)}
+    check(lambda millis: dates.from_epoch_millis(millis, "Europe/Moscow"), in_moscow, "long")
 
 
 def test_generated_days_and_months_never_run_backwards(spark):

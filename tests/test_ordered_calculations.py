@@ -67,7 +67,14 @@ def test_recurrence_across_blocks_and_arrow_batches(scan, series, settings):
 
 @pytest.mark.parametrize(
     "name",
-    ["realized_profit_fifo", "moving_average_cost", "monthly_return_ranks", "missing_split_suspects", "chronological_order"],
+    [
+        "chronological_order",
+        "missing_split_suspects",
+        "monthly_return_ranks",
+        "moving_average_cost",
+        "open_lots_fifo",
+        "realized_profit_fifo",
+    ],
 )
 def test_queries_in_many_blocks(spark, odd_dir, many_blocks, name):
     assert_same_rows(all_queries()[name](spark, odd_dir), expected(odd_dir, name))

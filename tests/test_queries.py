@@ -50,6 +50,13 @@ def test_query(request, runs, name, tables):
         assert_same_rows(rows, expected(request.getfixturevalue(tables), name))
 
 
+@pytest.mark.parametrize("tables", ["absurd_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_values_at_the_limits_of_their_types_fail_no_query(runs, name, tables):
+    rows, _ = runs.pop((name, tables)).result()
+    assert rows.num_rows
+
+
 def test_no_other_query_lacks_sql():
     assert set(QUERIES) - set(sql_files()) == WITHOUT_SQL
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from datetime import date
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -74,8 +75,8 @@ def test_commits_replace_whole_keys_and_keep_history(pairs, tmp_path):
     assert contents(table, 4) == ["a3", "c1", "d1"]
     assert contents(table, -1) == []
     assert values(table.added_by(1), "key") == ["a", "d"]
-    with pytest.raises(ValueError, match="after version 5"):
-        table.commit(3, pairs("e1"))
+    table.commit(3, pairs("e1"))
+    assert contents(table) == ["a3", "b2", "c1", "d1"]
 
 
 def test_an_unfinished_commit_is_invisible_and_a_finished_one_final(pairs, tmp_path):
@@ -89,12 +90,26 @@ def test_an_unfinished_commit_is_invisible_and_a_finished_one_final(pairs, tmp_p
 
 
 def test_compaction_changes_no_version(pairs, tmp_path):
-    table = VersionedTable.create(str(tmp_path), pairs("a0", "b0"), ["key"])
-    for version in (1, 2, 3):
-        table.commit(version, pairs(f"a{version}"), replacing=pairs("a-"))
+    random, table = Random(4), VersionedTable.create(str(tmp_path), pairs("a0", "b0"), ["key"])
+    history = [["a0", "b0"]]
+    for version in range(1, 7):
+        added, removed = f"{random.choice('abc')}{version}", random.choice("abc")
+        table.commit(version, pairs(added), replacing=pairs(f"{removed}-"))
         table.compact(max_folders=2)
-    assert [contents(table, version) for version in (1, 2, 3)] == [["a1", "b0"], ["a2", "b0"], ["a3", "b0"]]
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 2
+        history.append(sorted([added, *[row for row in history[-1] if row[0] != removed]]))
+    assert [contents(table, version) for version in range(7)] == history
+    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) <= 2
+
+
+def test_compacting_small_changes_leaves_a_large_table_alone(spark, pairs, tmp_path):
+    large = spark.range(5000).selectExpr("string(id) AS key", "md5(string(id)) AS value")
+    table = VersionedTable.create(str(tmp_path), large, ["key"])
+    first_files = set(table.read().inputFiles())
+    for version in (1, 2):
+        table.commit(version, pairs(f"0{version}"), replacing=pairs("0-", f"{version}-"))
+    table.compact(max_folders=2)
+    assert first_files < set(table.read().inputFiles()) and len(list(tmp_path.iterdir())) == 4
+    assert values(table.read().where("key IN ('0', '1', '2')"), "key", "value") == [("0", "2")]
 
 
 def session(master, folder=None):

@@ -77,8 +77,9 @@ def test_a_stream_resumes_after_failing_inside_a_batch(spark, odd_dir, tmp_path,
 
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     job = DailyQuoteStream(spark, str(tmp_path))
-    job.start(replay(Tables(spark, odd_dir), QUOTES)).awaitTermination()
-    assert job.table.latest_version() >= 1
+    stream = job.start(replay(Tables(spark, odd_dir), QUOTES))
+    stream.awaitTermination()
+    assert job.table.next_version() >= 2 and "rocksdb" in stream.lastProgress.json
     assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 

@@ -39,7 +39,10 @@ def unusual_trade_scores(trades: DataFrame, daily: DataFrame) -> DataFrame:
     of them again, so that it can't make itself look usual.
     """
     priced = lookup(trades, usable_prices(daily), ["isin", "date"]).select(
-        *("account", "id", "isin", "dt"),
+        "account",
+        "id",
+        "isin",
+        "dt",
         F.log(F.abs("total_price")).alias("size"),
         F.log(ratio("unit_price", "close_price")).alias("markup"),
         F.floor(F.hour("dt") * DAY_PARTS / 24).alias("day_part"),
@@ -52,7 +55,10 @@ def unusual_trade_scores(trades: DataFrame, daily: DataFrame) -> DataFrame:
 
     rows = lookup(lookup(priced, day_parts.join(accounts, "account"), ["account", "day_part"]), securities, ["isin"])
     scored = rows.select(
-        *("account", "id", "isin", "dt"),
+        "account",
+        "id",
+        "isin",
+        "dt",
         _departure("size", "account_sizes", PRIOR_SIZE_SPREAD).alias("account_size_score"),
         _departure("size", "security_sizes", PRIOR_SIZE_SPREAD).alias("security_size_score"),
         _departure("markup", "markups", PRIOR_PRICE_SPREAD).alias("price_score"),

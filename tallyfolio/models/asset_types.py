@@ -64,7 +64,10 @@ def _labelled_moves(daily: DataFrame, min_prices: int) -> DataFrame:
         }
     )
     return rows.where(price.isNotNull() & (F.col("prices") >= min_prices)).select(
-        *("isin", "date", "known_type", "held_out"),
+        "isin",
+        "date",
+        "known_type",
+        "held_out",
         F.when(~F.col("held_out"), F.col("known_type")).alias("training_type"),
         F.when(F.abs("move") < MAX_MOVE, F.col("move")).alias("move"),
     )

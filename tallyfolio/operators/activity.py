@@ -39,7 +39,9 @@ def cohort_retention(trades: DataFrame, spans: DataFrame, as_of: date) -> DataFr
     active = active.withColumns({"cohort_size": F.first("trading").over(in_order), "idle_until": idle_until})
     is_active = F.col("month") == F.col("active_month")
     return active.withColumn("month", each_month("active_month", "idle_until")).select(
-        *("cohort", "month", "cohort_size"),
+        "cohort",
+        "month",
+        "cohort_size",
         *[F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in ("trading", "holding")],
     )
 

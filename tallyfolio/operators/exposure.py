@@ -58,7 +58,12 @@ def exposure_rollup(day_valuation: DataFrame) -> DataFrame:
     groups = materialize(groups.fillna("all", subset=ROLLUP_LEVELS), "rollup")
     grand_total = groups.where(F.col("level") == 0).select("invested").scalar()
     return groups.select(
-        *("level", *ROLLUP_LEVELS, "accounts", "securities", "invested", "profit_money"),
+        "level",
+        *ROLLUP_LEVELS,
+        "accounts",
+        "securities",
+        "invested",
+        "profit_money",
         percent("invested", grand_total).alias("percent"),
     )
 
@@ -95,7 +100,9 @@ def portfolio_concentration(day_valuation: DataFrame) -> DataFrame:
         F.min_by("isin", "place").alias("top_isin"), F.max(value).alias("top"), F.sum(value).alias("top_five")
     )
     return totals.join(largest, "account").select(
-        *("account", "securities", "market_value"),
+        "account",
+        "securities",
+        "market_value",
         ratio(F.pow("market_value", 2), "squares").alias("effective_securities"),
         "top_isin",
         ratio("top", "market_value").alias("top_weight"),

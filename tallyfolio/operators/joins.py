@@ -13,7 +13,7 @@ def lookup(
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``table`` by ``keys`` of equal types, and by any further condition ``where``.
 
-    There is no hint. Spark broadcasts the table if it measures it to be small, and otherwise splits the hot
+    There is no hint. Spark broadcasts the table if its size allows, and otherwise splits the hot
     partitions of the join. But it doesn't split them if the table was just grouped by the keys, or if the
     result is grouped by them next, as it would rather reuse that partitioning. A hash of the keys as one more
     join key gives the join a partitioning of its own, which keeps the splitting on.

@@ -118,7 +118,7 @@ def build_ledger(operations: DataFrame, instruments: DataFrame, currency: str =
 
 
 def ledger_from_feed(feed: DataFrame, instruments: DataFrame, currency: str = LEDGER_CURRENCY) -> DataFrame:
-    """``build_ledger`` of the feed's ``current_operations``, with half the shuffle.
+    """``build_ledger`` of the feed's ``current_operations``, with a smaller shuffle.
 
     A delivery that doesn't belong in the ledger can't be dropped before the shuffle, as it may cancel an
     earlier one. But it needs only its key and arrival time to do so.

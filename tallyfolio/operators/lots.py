@@ -62,7 +62,11 @@ def realized_profit_fifo(trades: DataFrame) -> DataFrame:
     )
     proceeds, cost = F.col("worth") * ratio("matched", units), F.col("whole_lots") + F.col("part_lots")
     return sales.select(
-        *("account", "id", "isin", "date", "matched"),
+        "account",
+        "id",
+        "isin",
+        "date",
+        "matched",
         as_quantity(units - F.col("matched")).alias("unmatched"),
         proceeds.alias("proceeds"),
         cost.alias("cost"),
@@ -78,7 +82,11 @@ def open_lots_fifo(trades: DataFrame, daily: DataFrame, as_of: date) -> DataFram
     lots = lookup(lined_up.where(is_buy()), sales, HOLDING_KEY).withColumn("remaining", as_quantity(remaining))
     cost = F.col("worth") * ratio("remaining", "units")
     return lookup(lots.where(F.col("remaining") > 0), latest_prices(daily), ["isin"]).select(
-        *("account", "id", "isin", "date", "remaining"),
+        "account",
+        "id",
+        "isin",
+        "date",
+        "remaining",
         F.datediff(F.lit(as_of), "date").alias("age_days"),
         cost.alias("cost"),
         (F.col("remaining") * F.col("close_price") - cost).alias("unrealized_profit"),
@@ -96,7 +104,10 @@ def moving_average_cost(trades: DataFrame) -> DataFrame:
     added = F.when((held > 0) & (count > 0), F.abs("total_price") * ratio(F.least(count, held), count)).otherwise(0.0)
     scan = _priced_trades(trades).running_totals(held=count).recurrence("cost_basis", kept, added)
     return scan.rows.select(
-        *("account", "id", "isin", "dt"),
+        "account",
+        "id",
+        "isin",
+        "dt",
         as_quantity(held).alias("quantity"),
         "cost_basis",
         F.when(held > 0, ratio("cost_basis", held)).alias("avg_cost"),
@@ -118,7 +129,9 @@ def holding_periods(trades: DataFrame, as_of: date) -> DataFrame:
     periods = periods.agg(F.max_by("next_date", "date").alias("closed"), F.max(F.abs(held)).alias("peak"))
     return periods.select(
         *HOLDING_KEY,
-        *("opened", "closed", "side"),
+        "opened",
+        "closed",
+        "side",
         F.datediff(F.coalesce("closed", F.lit(as_of)), "opened").alias("days"),
         as_quantity("peak").alias("peak_quantity"),
     )

@@ -18,7 +18,7 @@ from tallyfolio.operators.ledger import OPERATION_KEY, latest_deliveries
 from tallyfolio.operators.quotes import price_lifetimes, usable_prices
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.operators.trades import is_trade
-from tallyfolio.operators.valuation import value_spans
+from tallyfolio.operators.valuation import value_spans, with_price_date
 from tallyfolio.settings import COMMISSION_TYPE, LEDGER_CURRENCY
 
 # Amounts that differ by no more than a kopeck agree.
@@ -101,7 +101,14 @@ def trade_price_vs_close(trades: DataFrame, daily: DataFrame, max_age_days: int
     )
     closes = closes.withColumnRenamed("served", "date")
     return lookup(trades.where(F.col("isin").isNotNull()), closes, ["isin", "date"]).select(
-        *("account", "id", "isin", "date", "operation_type", "unit_price", "quote_date", "close_price"),
+        "account",
+        "id",
+        "isin",
+        "date",
+        "operation_type",
+        "unit_price",
+        "quote_date",
+        "close_price",
         ratio("unit_price", "close_price").alias("price_ratio"),
     )
 
@@ -137,8 +144,7 @@ def missing_split_suspects(trades: DataFrame, daily: DataFrame, low: float = 0.7
 
 def valuation_coverage(spans: DataFrame, daily: DataFrame, max_carried_days: int = 5) -> DataFrame:
     """Per day, how much of the valuation has a fresh, a briefly carried, a stale or no price."""
-    dated = daily.withColumn("price_date", F.when(F.col("close_price").isNotNull(), F.col("date")))
-    valuation = value_spans(spans, dated, ("close_price", "asset_type", "price_date"))
+    valuation = value_spans(spans, with_price_date(daily), ("close_price", "asset_type", "price_date"))
     age = F.datediff("date", "price_date")
     state = (
         F.when(age.isNull(), "unpriced")

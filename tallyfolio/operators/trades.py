@@ -12,8 +12,20 @@ from tallyfolio.operators.splits import adjust_for_splits
 from tallyfolio.settings import BUY_TYPES, TRADE_TYPES
 
 TRADE_COLUMNS = (
-    *("account", "id", "dt", "date", "operation_type", "instrument_type", "figi", "ticker", "isin"),
-    *("count", "unit_price", "total_price", "commission", "factor"),
+    "account",
+    "id",
+    "dt",
+    "date",
+    "operation_type",
+    "instrument_type",
+    "figi",
+    "ticker",
+    "isin",
+    "count",
+    "unit_price",
+    "total_price",
+    "commission",
+    "factor",
 )
 
 

@@ -54,6 +54,11 @@ def with_profit(positions: DataFrame) -> DataFrame:
     return valued.withColumn("profit_percent", percent("profit_money", "buy_price"))
 
 
+def with_price_date(daily: DataFrame) -> DataFrame:
+    """Add ``price_date`` to daily quotes: a field that, carried like the others, tells when the price was quoted."""
+    return daily.withColumn("price_date", F.when(F.col("close_price").isNotNull(), F.col("date")))
+
+
 def value_positions(positions: DataFrame, daily: DataFrame) -> DataFrame:
     """The valuation of daily positions from any source."""
     return with_profit(forward_fill_quotes(attach_quotes(positions, daily)))
@@ -63,10 +68,33 @@ def value_spans(
     spans: DataFrame, daily: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The valuation of every day of ``spans``, with ``fields`` of the quotes and the spans' columns to ``keep``."""
-    pages = _quote_pages(daily, fields)
-    pieces = with_average_cost(_priced_pieces(spans, pages, fields))
-    days = by_day(lookup(pieces, pages, _PAGE_KEY))
-    return with_profit(days.select(*POSITION_COLUMNS, *keep, *[_known(name).alias(name) for name in fields]))
+    return _valued(by_day(_paged_pieces(spans, daily, fields)), fields, keep)
+
+
+def value_account_days(spans: DataFrame, daily: DataFrame, days: DataFrame) -> DataFrame:
+    """Only the valuation rows on the given ``days``, which are distinct pairs of ``account`` and ``date``."""
+    wanted = days.groupBy("account", month_of("date").alias("month")).agg(F.collect_list("date").alias("wanted"))
+    pages = _quote_pages(daily, QUOTE_FIELDS)
+    pieces = lookup(_priced_pieces(spans, pages, QUOTE_FIELDS), wanted, ["account", "month"], "inner")
+    rows = lookup(with_average_cost(pieces), pages, _PAGE_KEY).withColumn("date", F.explode("wanted"))
+    return _valued(rows.where("date BETWEEN first_day AND last_day"))
+
+
+def value_span_extremes(spans: DataFrame, daily: DataFrame) -> DataFrame:
+    """Only the valuation rows on which a span's part in a month begins, ends, or has its lowest or highest price.
+
+    Within a span the return moves with the price alone, so these rows hold every position's first, last, worst
+    and best figures.
+    """
+    pieces = _paged_pieces(spans, with_price_date(daily), (*QUOTE_FIELDS, "price_date"))
+    skipped, through_end = (_count_through("close_price", day) for day in ("date_sub(first_day, 1)", "last_day"))
+    prices = F.expr(f"slice(close_price_values, {skipped} + 1, {through_end} - {skipped})")
+    extremes = [
+        F.expr(f"get(price_date_values, {skipped} + int(array_position(prices, {extreme}(prices))) - 1)")
+        for extreme in ("array_min", "array_max")
+    ]
+    days = F.array_distinct(F.array("first_day", "last_day", *[F.coalesce(day, "last_day") for day in extremes]))
+    return _valued(pieces.withColumn("prices", prices).withColumn("date", F.explode(days)))
 
 
 def value_span_ends(spans: DataFrame, daily: DataFrame) -> DataFrame:
@@ -135,13 +163,28 @@ def _priced_pieces(spans: DataFrame, pages: DataFrame, fields: Sequence[str]) ->
     return lookup(pieces, pages, _PAGE_KEY).select(*pieces.columns, *seen).withColumns(opening)
 
 
-def _seen(name: str, day: str) -> Column:
-    """The field's last value quoted from the piece's first day through ``day``, null if there is none.
+def _paged_pieces(spans: DataFrame, daily: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``_priced_pieces`` with their pages, from which any of their days can be valued.
 
-    The mask's bits up to ``day`` tell whether there is one, and their number is its place in the page.
+    The pages are joined a second time so that they needn't travel through the shuffle of the window between.
     """
-    quoted = f"({name}_days & ((1L << (datediff({day}, month) + 1)) - 1))"
-    return F.expr(f"IF(({quoted} >> datediff(first_day, month)) > 0, {name}_values[bit_count({quoted}) - 1], NULL)")
+    pages = _quote_pages(daily, fields)
+    return lookup(with_average_cost(_priced_pieces(spans, pages, fields)), pages, _PAGE_KEY)
+
+
+def _valued(days: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    return with_profit(days.select(*POSITION_COLUMNS, *keep, *[_known(name).alias(name) for name in fields]))
+
+
+def _count_through(name: str, day: str) -> str:
+    """SQL for the number of a page's values of a field that are dated up to ``day``: the mask's bits so far."""
+    return f"bit_count({name}_days & ((1L << (datediff({day}, month) + 1)) - 1))"
+
+
+def _seen(name: str, day: str) -> Column:
+    """The field's last value quoted from the piece's first day through ``day``, null if there is none."""
+    so_far, before_piece = _count_through(name, day), _count_through(name, "date_sub(first_day, 1)")
+    return F.expr(f"IF({so_far} > {before_piece}, {name}_values[{so_far} - 1], NULL)")
 
 
 def _known(name: str, day: str = "date") -> Column:

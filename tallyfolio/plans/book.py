@@ -15,7 +15,7 @@ from tallyfolio.operators.ledger import ledger_from_feed, select_accounts
 from tallyfolio.operators.positions import holding_spans, holdings_on
 from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.trades import prepare_trades
-from tallyfolio.operators.valuation import overnight_moves, value_span_ends, value_spans
+from tallyfolio.operators.valuation import overnight_moves, value_span_ends, value_span_extremes, value_spans
 from tallyfolio.settings import LEDGER_CURRENCY
 from tallyfolio.sources.tables import Tables
 
@@ -76,6 +76,11 @@ class Book:
         """The part of the valuation that reports on each account's last day need."""
         return value_span_ends(self.spans, self.quotes)
 
+    @cached_property
+    def extreme_valuation(self) -> DataFrame:
+        """The part of the valuation that reports on each position's first, last, worst and best day need."""
+        return value_span_extremes(self.spans, self.quotes)
+
     @cached_property
     def month_end_valuation(self) -> DataFrame:
         """The valuation's rows on the last day of each month."""

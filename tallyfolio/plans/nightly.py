@@ -56,7 +56,7 @@ class RollingValuation:
         last_seen = last_seen.agg(*[F.max_by(name, "date").alias(name) for name in QUOTE_FIELDS])
         run_together(
             self.spark,
-            lambda: self._table.commit(day.toordinal(), value_spans(spans, daily)),
+            lambda: self._append(day, value_spans(spans, daily)),
             lambda: self._store_state(day, _mark_held(totals, day).join(last_seen, list(HOLDING_KEY), "left")),
         )
 
@@ -69,12 +69,16 @@ class RollingValuation:
         is_today = F.col("date") == day
         self._store_state(day, _next_state(self._state(previous), trades.where(is_today), daily.where(is_today), day))
         held = self._state(day).where("is_held").withColumn("date", F.lit(day))
-        self._table.commit(day.toordinal(), with_profit(with_average_cost(held)))
+        self._append(day, with_profit(with_average_cost(held)))
 
     @property
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/valuation", schemas.VALUATION, key=())
 
+    def _append(self, day: date, rows: DataFrame) -> None:
+        if day.toordinal() >= self._table.next_version():
+            self._table.commit(day.toordinal(), rows)
+
     def _state_path(self, day: date) -> str:
         return f"{self.path}/state/{day}"
 

@@ -18,6 +18,7 @@ from tallyfolio.sources.broker import fetched_histories
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize, scratch_folder
+from tallyfolio.storage.versioned import VersionedTable
 
 
 def current_operations(
@@ -33,11 +34,11 @@ def current_operations(
 def ledger_refetch_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the feed's ledger and merge the fetched histories into it; return it with each row's ``change``."""
     tables = Tables(spark, data_dir)
-    table = merges.ledger_table(spark, f"{output or scratch_folder(spark, 'merge')}/merged_ledger")
-    histories, _ = run_together(
+    path = f"{output or scratch_folder(spark, 'merge')}/merged_ledger"
+    histories, table = run_together(
         spark,
         lambda: materialize(fetched_histories(tables["operation_payloads"]), "histories"),
-        lambda: table.commit(0, feed_ledger(tables)),
+        lambda: VersionedTable.create(path, feed_ledger(tables), ledger.OPERATION_KEY),
     )
     changes = merges.merge_refetched(table, histories, tables["instruments"]).select("account", "id", "change")
     return table.read().join(changes, ["account", "id"], "left").fillna({"change": "untouched"})

@@ -26,13 +26,14 @@ def forward_fill_quotes(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 
 
 def value_positions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The whole valuation, computed on demand and not stored."""
-    return Book.load(spark, data_dir, as_of).valuation
+    """The valuation made directly from a table of daily positions, as it would be for positions from elsewhere."""
+    book = Book.load(spark, data_dir, as_of)
+    return valuation.value_positions(daily_positions(book.spans), book.quotes)
 
 
 def position_profit(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each daily position's profit, in money and in percent of the cash invested."""
-    valued = value_positions(spark, data_dir, as_of=as_of)
+    valued = Book.load(spark, data_dir, as_of).valuation
     return valued.select("account", "date", "figi", "instrument_type", "profit_money", "profit_percent")
 
 
@@ -41,4 +42,4 @@ def position_valuation(
 ) -> DataFrame:
     """Store the valuation as a table for reports to read, replacing an earlier one, and return it."""
     path = f"{output or scratch_folder(spark, 'valuation')}/valuation"
-    return store_table(value_positions(spark, data_dir, as_of=as_of), path)
+    return store_table(Book.load(spark, data_dir, as_of).valuation, path)

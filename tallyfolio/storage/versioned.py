@@ -31,8 +31,8 @@ class VersionedTable:
     """A table kept as numbered Parquet folders, each with new rows and the keys whose older rows they replace.
 
     A change costs what it holds, however large the table is. It is one Spark write, and readers ignore it
-    until that write is complete, so a stop never leaves a key half replaced. Writing a version again does
-    nothing, which makes retried batches harmless. ``key`` may name single rows or whole groups, such as an
+    until that write is complete, so a stop never leaves a key half replaced. Writing the last version again
+    does nothing, so a retried batch is harmless. ``key`` may name single rows or whole groups, such as an
     account. There must be only one writer at a time.
     """
 
@@ -45,13 +45,17 @@ class VersionedTable:
     def create(cls, path: str, rows: DataFrame, key: Sequence[str]) -> VersionedTable:
         """Start a table with ``rows`` as version 0, or open it if it has been started."""
         table = cls(rows.sparkSession, path, rows.schema, key)
-        table.commit(0, rows)
+        if table.next_version() == 0:
+            table.commit(0, rows)
         return table
 
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Remove the stored rows whose key occurs in ``replacing`` and add ``rows``, unless ``version`` is past."""
-        if version < self.next_version():
+        """Remove the stored rows whose key occurs in ``replacing``, and add ``rows``."""
+        latest = self.next_version() - 1
+        if version == latest:
             return
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, so a writer at {version} has lost its place.")
         change = rows.select(*self.schema.names, F.lit(False).alias(_IS_REMOVAL))
         if replacing is not None:
             removals = replacing.select(*self.key, F.lit(True).alias(_IS_REMOVAL))

@@ -14,8 +14,14 @@ QUERIES = all_queries()
 
 # These have tests of their own, against brute force or held-out outcomes.
 WITHOUT_SQL = {
-    *("approx_distinct_traders", "approx_return_quantiles", "approx_most_traded", "risk_parity_allocation"),
-    *("investor_segments", "asset_type_prediction", "security_recommendations", "account_dormancy_prediction"),
+    "approx_distinct_traders",
+    "approx_return_quantiles",
+    "approx_most_traded",
+    "risk_parity_allocation",
+    "investor_segments",
+    "asset_type_prediction",
+    "security_recommendations",
+    "account_dormancy_prediction",
     "return_charts",
 }
 

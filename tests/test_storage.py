@@ -75,8 +75,8 @@ def test_commits_replace_whole_keys_and_keep_history(pairs, tmp_path):
     assert contents(table, 4) == ["a3", "c1", "d1"]
     assert contents(table, -1) == []
     assert values(table.added_by(1), "key") == ["a", "d"]
-    table.commit(3, pairs("e1"))
-    assert contents(table) == ["a3", "b2", "c1", "d1"]
+    with pytest.raises(ValueError, match="at version 5"):
+        table.commit(3, pairs("e1"))
 
 
 def test_an_unfinished_commit_is_invisible_and_a_finished_one_final(pairs, tmp_path):

@@ -63,9 +63,14 @@ def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.explode(F.when(column(first) <= column(last), F.sequence(first, last)))
 
 
+def months_apart(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """How many calendar months that of ``last`` lies after that of ``first``."""
+    return (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+
+
 def month_starts(first: ColumnOrName, last: ColumnOrName) -> Column:
     """An array of the first day of every month from that of ``first`` through that of ``last``."""
-    later_months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    later_months = months_apart(first, last)
     months = F.transform(F.sequence(F.lit(0), later_months), lambda step: F.add_months(month_of(first), step))
     return F.when(later_months >= 0, months)
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.columns import ColumnOrName
 
 
-def snake_case(name: ColumnOrName) -> Column:
-    """One spelling for the broker's enums: ``BuyCard``, ``BUY_CARD`` and ``buy_card`` all give ``buy_card``."""
-    return F.lower(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", "_"))
+def snake_case(name: str) -> Column:
+    """One spelling for the enums in a column: ``BuyCard``, ``BUY_CARD`` and ``buy_card`` all give ``buy_card``.
+
+    Most values are in one case after their first letter, and are spared the much slower regular expression.
+    """
+    in_one_case = F.expr(f"substr(`{name}`, 2) = lower(substr(`{name}`, 2)) OR `{name}` = upper(`{name}`)")
+    return F.lower(F.when(in_one_case, F.col(name)).otherwise(F.regexp_replace(name, "([a-z])([A-Z])", "$1_$2")))
 
 
 def site_url(link: ColumnOrName, site: str) -> Column:

@@ -41,10 +41,12 @@ def first_purchases(trades: DataFrame, cutoff: date) -> DataFrame:
 
 def purchase_rules(history: DataFrame) -> DataFrame:
     """The ``confidence`` that a buyer of ``isin`` also buys ``other``, learned from ``first_purchases``."""
-    nearby = Window.partitionBy("account").orderBy("dt", "isin").rowsBetween(-CONTEXT, CONTEXT)
-    contexts = history.select("isin", F.collect_list("isin").over(nearby).alias("context"))
-    together = contexts.select("isin", F.explode("context").alias("other")).where(F.col("isin") != F.col("other"))
-    counts = together.groupBy("isin", "other").count()
+    numbered = OrderedScan.of(history, ["account"], ["dt", "isin"]).running_totals(step=F.lit(1)).rows
+    step = F.col("step")
+    earlier = numbered.select("account", "isin", F.explode(F.sequence(step + 1, step + CONTEXT)).alias("step"))
+    together = earlier.join(numbered.select("account", "step", F.col("isin").alias("other")), ["account", "step"])
+    mirrored = F.struct(F.col("other").alias("isin"), F.col("isin").alias("other"))
+    counts = together.select(F.inline(F.array(F.struct("isin", "other"), mirrored))).groupBy("isin", "other").count()
     totals = counts.groupBy("isin").agg(F.sum("count").alias("all"))
     confidence = ((F.col("count") - DISCOUNT) / F.col("all")).cast(_CONFIDENCE)
     rules = lookup(counts, totals, ["isin"], "inner").select("isin", "other", confidence.alias("confidence"))

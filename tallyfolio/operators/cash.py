@@ -15,7 +15,6 @@ from tallyfolio.operators.quotes import latest_prices
 from tallyfolio.operators.splits import adjust_for_splits
 from tallyfolio.operators.trades import before, is_sell, is_trade, only_trades, sign_counts
 from tallyfolio.settings import BUY_TYPES, CURRENCY_TICKERS, INCOME_TYPES, LEDGER_CURRENCY
-from tallyfolio.storage.scratch import materialize
 
 # The lines of a statement and the operation types that each sums up. All other types go to "other".
 STATEMENT_LINES = {
@@ -64,7 +63,6 @@ def foreign_holdings_in_roubles(trades: DataFrame, rates: DataFrame, daily: Data
     """What is held of ``foreign_trades``: its cost at each trade day's rate, and its value at the last day's."""
     spent = -F.col("payment") * F.col("rate")
     # The rates have one row per currency and day.
-    rates = materialize(rates.drop("rate_date"), "rates")
     holdings = trades.join(F.broadcast(rates), ["currency", "date"], "left").groupBy("account", "isin", "currency")
     holdings = holdings.agg(
         as_quantity(total("count")).alias("quantity"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.numbers import money_total, percent, ratio, total
 from tallyfolio.operators.positions import HOLDING_KEY
-from tallyfolio.operators.valuation import value_spans
+from tallyfolio.operators.valuation import gather_by, price_spans, value_days
 from tallyfolio.storage.scratch import materialize
 
 ROLLUP_LEVELS = ("asset_type", "geography", "currency")
@@ -25,7 +25,8 @@ def security_exposure_daily(spans: DataFrame, daily: DataFrame) -> DataFrame:
     An account can have several positions in a security only on a day on which it traded it. Only those rows
     are summed per account first; every other row is one holder and goes straight into the security's totals.
     """
-    valuation = value_spans(spans.withColumn("traded_on", F.col("first_day")), daily, keep=["traded_on"])
+    priced = price_spans(spans.withColumn("traded_on", F.col("first_day")), daily, ["close_price"])
+    valuation = value_days(gather_by(priced, "isin"), ["close_price"], keep=["traded_on"])
     trader = F.when(F.col("date") == F.col("traded_on"), F.col("account"))
     in_profit = F.col("profit_money") > 0
     groups = valuation.groupBy("isin", "date", trader.alias("trader")).agg(

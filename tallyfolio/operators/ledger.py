@@ -49,6 +49,8 @@ def latest_deliveries(deliveries: DataFrame, columns: Sequence[str], *aggregates
 
     Copies are merged before the shuffle, however many there are. It works on a stream too.
     """
+    # Joins add this filter to only some branches of a plan. Stated for all, it lets them share one scan and shuffle.
+    deliveries = deliveries.where(F.col("account").isNotNull())
     latest = deliveries.groupBy(*OPERATION_KEY).agg(
         F.max_by(F.struct(*columns), "received_at").alias("latest"),
         F.max("received_at").alias("received_at"),

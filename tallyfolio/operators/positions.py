@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.dates import day_before, each_day, each_month
+from tallyfolio.functions.dates import day_before, each_day, month_of, months_apart
 from tallyfolio.functions.numbers import as_money, as_quantity, or_zero, ratio, total
 from tallyfolio.session import shuffle_partitions
 
@@ -100,7 +100,8 @@ def by_day(spans: DataFrame) -> DataFrame:
 
 def by_month(spans: DataFrame) -> DataFrame:
     """Cut spans at month ends, and add the ``month`` of each part."""
-    return spans.withColumn("month", each_month("first_day", "last_day")).withColumns(
+    parts = spans.withColumn("month", F.explode(F.sequence(F.lit(0), months_apart("first_day", "last_day"))))
+    return parts.withColumn("month", F.add_months(month_of("first_day"), "month")).withColumns(
         {"first_day": F.greatest("first_day", "month"), "last_day": F.least("last_day", F.last_day("month"))}
     )
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import day_of
 from tallyfolio.functions.numbers import ratio
 from tallyfolio.operators.trades import before
@@ -76,11 +77,9 @@ def quote_gaps(daily: DataFrame, as_of: date, max_days: int = 5) -> DataFrame:
 def quote_spikes(daily: DataFrame, reach: int = 5, min_neighbours: int = 4, factor: int = 2) -> DataFrame:
     """Prices off by more than ``factor`` from the median of up to ``reach`` prices on either side."""
     price, neighbours = F.col("close_price"), F.col("neighbours")
-    around = F.concat(
-        F.collect_list(price).over(_history().rowsBetween(-reach, -1)),
-        F.collect_list(price).over(_history().rowsBetween(1, reach)),
-    )
-    quotes = daily.where(price.isNotNull()).withColumn("around", F.sort_array(around))
+    around = F.array(*[F.lag(price, step).over(_history()) for step in range(-reach, reach + 1) if step])
+    quotes = daily.where(price.isNotNull()).withColumn("around", around)
+    quotes = with_decoded(quotes, {"around": F.sort_array(F.array_compact("around"))})
     quotes = quotes.withColumn("neighbours", F.array_size("around"))
     # The comparison uses twice the median, which is still an exact decimal.
     middles = F.get("around", ((neighbours - 1) / 2).cast("int")) + F.get("around", (neighbours / 2).cast("int"))

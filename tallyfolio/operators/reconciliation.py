@@ -18,7 +18,7 @@ from tallyfolio.operators.ledger import OPERATION_KEY, latest_deliveries
 from tallyfolio.operators.quotes import price_lifetimes, usable_prices
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.operators.trades import is_trade
-from tallyfolio.operators.valuation import value_spans, with_price_date
+from tallyfolio.operators.valuation import gather_by, price_spans, value_days
 from tallyfolio.settings import COMMISSION_TYPE, LEDGER_CURRENCY
 
 # Amounts that differ by no more than a kopeck agree.
@@ -144,7 +144,10 @@ def missing_split_suspects(trades: DataFrame, daily: DataFrame, low: float = 0.7
 
 def valuation_coverage(spans: DataFrame, daily: DataFrame, max_carried_days: int = 5) -> DataFrame:
     """Per day, how much of the valuation has a fresh, a briefly carried, a stale or no price."""
-    valuation = value_spans(spans, with_price_date(daily), ("close_price", "asset_type", "price_date"))
+    # Carried like the other fields, this one tells when a position's price was quoted.
+    dated = daily.withColumn("price_date", F.when(F.col("close_price").isNotNull(), F.col("date")))
+    fields = ("close_price", "asset_type", "price_date")
+    valuation = value_days(gather_by(price_spans(spans, dated, fields), "account"), fields)
     age = F.datediff("date", "price_date")
     state = (
         F.when(age.isNull(), "unpriced")

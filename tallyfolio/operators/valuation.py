@@ -5,8 +5,9 @@ for as long as no newer one comes. So a position opened on an unquoted day is un
 and a reopened one starts from the stale values of its earlier holding.
 
 ``value_positions`` states that rule directly, on any table of daily positions: join, fill, subtract. It
-shuffles the daily rows twice. ``value_spans`` gives the same rows without ever shuffling or sorting them: it
-joins month-long pieces of spans to month-long pages of quotes, and generates the days last.
+shuffles the daily rows twice, and they are the largest table there is. The reports get the same rows in two
+steps that never shuffle them: ``price_spans`` gives each span of a holding its own quotes, and ``value_days``
+then generates the days.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import month_of
 from tallyfolio.functions.numbers import as_money, percent
+from tallyfolio.functions.series import collect_series, cut_series, last_value, value_known_by
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import (
     HOLDING_KEY,
@@ -29,7 +31,7 @@ from tallyfolio.operators.positions import (
 )
 from tallyfolio.operators.quotes import QUOTE_FIELDS
 
-_PAGE_KEY = ("isin", "month")
+_SECURITY_MONTH = ("isin", "month")
 
 
 def attach_quotes(positions: DataFrame, daily: DataFrame) -> DataFrame:
@@ -54,80 +56,76 @@ def with_profit(positions: DataFrame) -> DataFrame:
     return valued.withColumn("profit_percent", percent("profit_money", "buy_price"))
 
 
-def with_price_date(daily: DataFrame) -> DataFrame:
-    """Add ``price_date`` to daily quotes: a field that, carried like the others, tells when the price was quoted."""
-    return daily.withColumn("price_date", F.when(F.col("close_price").isNotNull(), F.col("date")))
-
-
 def value_positions(positions: DataFrame, daily: DataFrame) -> DataFrame:
     """The valuation of daily positions from any source."""
     return with_profit(forward_fill_quotes(attach_quotes(positions, daily)))
 
 
-def value_spans(
-    spans: DataFrame, daily: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The valuation of every day of ``spans``, with ``fields`` of the quotes and the spans' columns to ``keep``."""
-    return _valued(by_day(_paged_pieces(spans, daily, fields)), fields, keep)
+def price_spans(spans: DataFrame, daily: DataFrame, fields: Sequence[str] = QUOTE_FIELDS) -> DataFrame:
+    """The valuation in compact form: spans cut at month ends, each with all that it takes to value its days.
 
+    Per field of the quotes that is ``quoted_<field>``, the series of the span's own days, and
+    ``opening_<field>``, the last value that the account saw before them.
+    """
+    day_of_month = "dayofmonth(date) - 1"
+    # Plain rows are cheaper to shuffle than the partial lists of an aggregate.
+    months = daily.withColumn("month", month_of("date")).repartition(*_SECURITY_MONTH).groupBy(*_SECURITY_MONTH)
+    months = months.agg(*[collect_series(name, day_of_month).alias(name) for name in fields])
 
-def value_account_days(spans: DataFrame, daily: DataFrame, days: DataFrame) -> DataFrame:
-    """Only the valuation rows on the given ``days``, which are distinct pairs of ``account`` and ``date``."""
-    wanted = days.groupBy("account", month_of("date").alias("month")).agg(F.collect_list("date").alias("wanted"))
-    pages = _quote_pages(daily, QUOTE_FIELDS)
-    pieces = lookup(_priced_pieces(spans, pages, QUOTE_FIELDS), wanted, ["account", "month"], "inner")
-    rows = lookup(with_average_cost(pieces), pages, _PAGE_KEY).withColumn("date", F.explode("wanted"))
-    return _valued(rows.where("date BETWEEN first_day AND last_day"))
+    pieces = by_month(spans)
+    first, last = "datediff(first_day, month)", "datediff(last_day, month)"
+    quoted = [cut_series(name, first, last).alias(f"quoted_{name}") for name in fields]
+    earlier = _spans_in_order().rowsBetween(Window.unboundedPreceding, -1)
+    opening = {
+        f"opening_{name}": F.last(last_value(f"quoted_{name}"), ignorenulls=True).over(earlier) for name in fields
+    }
+    return lookup(pieces, months, _SECURITY_MONTH).select(*pieces.columns, *quoted).withColumns(opening)
 
 
-def value_span_extremes(spans: DataFrame, daily: DataFrame) -> DataFrame:
-    """Only the valuation rows on which a span's part in a month begins, ends, or has its lowest or highest price.
+def gather_by(priced: DataFrame, key: str) -> DataFrame:
+    """Bring the priced spans of one account, or one security, and month together, for daily totals per ``key``.
 
-    Within a span the return moves with the price alone, so these rows hold every position's first, last, worst
-    and best figures.
+    Their days are then added up in the task that generates them, and only totals are shuffled. Spark splits
+    the share of a very large key over several tasks.
     """
-    pieces = _paged_pieces(spans, with_price_date(daily), (*QUOTE_FIELDS, "price_date"))
-    skipped, through_end = (_count_through("close_price", day) for day in ("date_sub(first_day, 1)", "last_day"))
-    prices = F.expr(f"slice(close_price_values, {skipped} + 1, {through_end} - {skipped})")
-    extremes = [
-        F.expr(f"get(price_date_values, {skipped} + int(array_position(prices, {extreme}(prices))) - 1)")
-        for extreme in ("array_min", "array_max")
-    ]
-    days = F.array_distinct(F.array("first_day", "last_day", *[F.coalesce(day, "last_day") for day in extremes]))
-    return _valued(pieces.withColumn("prices", prices).withColumn("date", F.explode(days)))
-
-
-def value_span_ends(spans: DataFrame, daily: DataFrame) -> DataFrame:
+    return priced.hint("rebalance", key, "month")
+
+
+def value_days(priced: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """The valuation of every day of ``price_spans``, with ``fields`` of the quotes and further columns to ``keep``."""
+    return _valued(by_day(with_average_cost(priced)), fields, keep)
+
+
+def value_last_days(priced: DataFrame) -> DataFrame:
     """Only the valuation rows on which a span or a month ends.
 
     They include all rows of every month end, of the last report day and of each account's own last day, so
     reports on those days never generate the days in between.
     """
-    pieces = with_average_cost(_priced_pieces(spans, _quote_pages(daily, QUOTE_FIELDS), QUOTE_FIELDS))
-    closing = [F.coalesce(f"seen_{name}", f"opening_{name}").alias(name) for name in QUOTE_FIELDS]
-    return with_profit(pieces.withColumn("date", F.col("last_day")).select(*POSITION_COLUMNS, *closing))
+    return _valued(with_average_cost(priced).withColumn("date", F.col("last_day")), QUOTE_FIELDS)
+
 
+def price_holdings(spans: DataFrame, daily: DataFrame) -> DataFrame:
+    """``price_spans`` of each security's quantity over all its FIGIs, with the ``opening_quantity`` of the eve."""
+    continues = F.lag("last_day").over(_spans_in_order()) == F.date_sub("first_day", 1)
+    priced = price_spans(security_spans(spans), daily, ("close_price", "asset_type"))
+    return priced.withColumn("opening_quantity", F.when(continues, F.lag("quantity").over(_spans_in_order())))
 
-def overnight_moves(spans: DataFrame, daily: DataFrame) -> DataFrame:
-    """What each holding gained from one calendar day to the next through its price alone.
+
+def overnight_moves(priced: DataFrame) -> DataFrame:
+    """What each of ``price_holdings`` gained from one calendar day to the next through its price alone.
 
     There is a row per account, security and date on which it is held at a positive price, as it was the day
     before. ``opening_value`` and ``gain`` are on the previous day's quantity, so trades don't count as gains.
     """
-    fields = ("close_price", "asset_type")
-    pages = _quote_pages(daily, fields)
-    continues = F.lag("last_day").over(_pieces_in_order()) == F.date_sub("first_day", 1)
-    pieces = _priced_pieces(security_spans(spans), pages, fields).withColumn(
-        "opening_quantity", F.when(continues, F.lag("quantity").over(_pieces_in_order()))
-    )
     is_first_day = F.col("date") == F.col("first_day")
-    days = by_day(lookup(pieces, pages, _PAGE_KEY)).select(
+    days = by_day(priced).select(
         *HOLDING_KEY,
         "date",
-        _known("asset_type").alias("asset_type"),
+        _last_seen("asset_type").alias("asset_type"),
         F.when(is_first_day, F.col("opening_quantity")).otherwise(F.col("quantity")).alias("units"),
-        _known("close_price", "date_sub(date, 1)").alias("previous"),
-        _known("close_price").alias("price"),
+        _last_seen("close_price", days_back=1).alias("previous"),
+        _last_seen("close_price").alias("price"),
     )
     units, previous, price = F.col("units"), F.col("previous"), F.col("price")
     return days.where(units.isNotNull() & (previous > 0) & (price > 0)).select(
@@ -139,53 +137,15 @@ def overnight_moves(spans: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _quote_pages(daily: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """A row per security and month. Per field: its at most 31 values by date, and a bit mask of their days."""
-    columns = []
-    for name in fields:
-        present = f"FILTER (WHERE {name} IS NOT NULL)"
-        columns.append(F.expr(f"sort_array(collect_list(struct(date, {name})) {present}).{name} AS {name}_values"))
-        columns.append(F.expr(f"bit_or(1L << (dayofmonth(date) - 1)) {present} AS {name}_days"))
-    # Plain rows are cheaper to shuffle than the partial lists of an aggregate.
-    return daily.withColumn("month", month_of("date")).repartition(*_PAGE_KEY).groupBy(*_PAGE_KEY).agg(*columns)
-
-
-def _pieces_in_order() -> WindowSpec:
+def _spans_in_order() -> WindowSpec:
     return Window.partitionBy(*HOLDING_KEY).orderBy("first_day", "last_day")
 
 
-def _priced_pieces(spans: DataFrame, pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Spans cut by month. Per field: the last value ``seen_`` in the piece, and the ``opening_`` one before it."""
-    pieces = by_month(spans)
-    seen = [_seen(name, "last_day").alias(f"seen_{name}") for name in fields]
-    earlier = _pieces_in_order().rowsBetween(Window.unboundedPreceding, -1)
-    opening = {f"opening_{name}": F.last(f"seen_{name}", ignorenulls=True).over(earlier) for name in fields}
-    return lookup(pieces, pages, _PAGE_KEY).select(*pieces.columns, *seen).withColumns(opening)
-
-
-def _paged_pieces(spans: DataFrame, daily: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``_priced_pieces`` with their pages, from which any of their days can be valued.
-
-    The pages are joined a second time so that they needn't travel through the shuffle of the window between.
-    """
-    pages = _quote_pages(daily, fields)
-    return lookup(with_average_cost(_priced_pieces(spans, pages, fields)), pages, _PAGE_KEY)
-
-
-def _valued(days: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
-    return with_profit(days.select(*POSITION_COLUMNS, *keep, *[_known(name).alias(name) for name in fields]))
-
-
-def _count_through(name: str, day: str) -> str:
-    """SQL for the number of a page's values of a field that are dated up to ``day``: the mask's bits so far."""
-    return f"bit_count({name}_days & ((1L << (datediff({day}, month) + 1)) - 1))"
-
-
-def _seen(name: str, day: str) -> Column:
-    """The field's last value quoted from the piece's first day through ``day``, null if there is none."""
-    so_far, before_piece = _count_through(name, day), _count_through(name, "date_sub(first_day, 1)")
-    return F.expr(f"IF({so_far} > {before_piece}, {name}_values[{so_far} - 1], NULL)")
+def _valued(days: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    return with_profit(days.select(*POSITION_COLUMNS, *keep, *[_last_seen(name).alias(name) for name in fields]))
 
 
-def _known(name: str, day: str = "date") -> Column:
-    return F.coalesce(_seen(name, day), f"opening_{name}")
+def _last_seen(name: str, days_back: int = 0) -> Column:
+    """The last value of a quote field that the account had seen by a row's ``date``, or by the day before."""
+    day = f"datediff(date, first_day) - {days_back}"
+    return F.coalesce(value_known_by(f"quoted_{name}", day), f"opening_{name}")

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_before, is_month_end
 from tallyfolio.operators.ledger import ledger_from_feed, select_accounts
+from tallyfolio.operators.performance import daily_account_returns
 from tallyfolio.operators.positions import holding_spans, holdings_on
 from tallyfolio.operators.quotes import daily_quotes
+from tallyfolio.operators.reports import daily_return_by_type, portfolio_return_curve
 from tallyfolio.operators.trades import prepare_trades
-from tallyfolio.operators.valuation import overnight_moves, value_span_ends, value_span_extremes, value_spans
+from tallyfolio.operators.valuation import (
+    gather_by,
+    overnight_moves,
+    price_holdings,
+    price_spans,
+    value_days,
+    value_last_days,
+)
 from tallyfolio.settings import LEDGER_CURRENCY
 from tallyfolio.sources.tables import Tables
 
@@ -66,32 +75,52 @@ class Book:
         """The quantity per account and security on the last report day."""
         return holdings_on(self.spans, day_before(self.as_of))
 
+    @cached_property
+    def priced_spans(self) -> DataFrame:
+        """The spans with their quotes: the valuation in compact form."""
+        return price_spans(self.spans, self.quotes)
+
     @cached_property
     def valuation(self) -> DataFrame:
         """Every open position on every day, marked to market."""
-        return value_spans(self.spans, self.quotes)
+        return value_days(self.priced_spans)
+
+    @cached_property
+    def valuation_by_account(self) -> DataFrame:
+        """The same rows, laid out so that an account's daily totals are cheap."""
+        return value_days(gather_by(self.priced_spans, "account"))
 
     @cached_property
     def closing_valuation(self) -> DataFrame:
         """The part of the valuation that reports on each account's last day need."""
-        return value_span_ends(self.spans, self.quotes)
+        return value_last_days(self.priced_spans)
+
+    @cached_property
+    def final_valuation(self) -> DataFrame:
+        """The valuation's rows on the last report day."""
+        return self.closing_valuation.where(F.col("date") == day_before(self.as_of))
 
     @cached_property
-    def extreme_valuation(self) -> DataFrame:
-        """The part of the valuation that reports on each position's first, last, worst and best day need."""
-        return value_span_extremes(self.spans, self.quotes)
+    def return_curve(self) -> DataFrame:
+        """Each account's cash invested and profit on every day with holdings."""
+        return portfolio_return_curve(self.valuation_by_account)
 
     @cached_property
-    def month_end_valuation(self) -> DataFrame:
-        """The valuation's rows on the last day of each month."""
-        return self.closing_valuation.where(is_month_end("date"))
+    def month_end_curve(self) -> DataFrame:
+        """The return curve's rows on the last day of each month."""
+        return portfolio_return_curve(self.closing_valuation.where(is_month_end("date")))
 
     @cached_property
-    def final_valuation(self) -> DataFrame:
-        """The valuation's rows on the last report day."""
-        return self.closing_valuation.where(F.col("date") == day_before(self.as_of))
+    def type_returns(self) -> DataFrame:
+        """The return curve of each asset type in each account."""
+        return daily_return_by_type(self.valuation_by_account)
 
     @cached_property
     def moves(self) -> DataFrame:
         """What each holding gained each day through its price alone."""
-        return overnight_moves(self.spans, self.quotes)
+        return overnight_moves(price_holdings(self.spans, self.quotes))
+
+    @cached_property
+    def daily_returns(self) -> DataFrame:
+        """Each account's daily return from those moves."""
+        return daily_account_returns(overnight_moves(gather_by(price_holdings(self.spans, self.quotes), "account")))

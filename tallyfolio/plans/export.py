@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfolio.operators.ledger import build_ledger, select_accounts
 from tallyfolio.sources import broker
@@ -24,19 +25,26 @@ def export_ledgers(tables: Tables, output: str, accounts: Sequence[str] | None =
     overwritten, even with nothing, and all others are left alone. ``output/unreadable_answers`` lists the
     answers that were skipped.
     """
-    spark = tables.spark
-    listed = select_accounts(broker.broker_accounts(tables["account_payloads"]), accounts)
-    histories = broker.fetched_histories(select_accounts(tables["operation_payloads"], accounts))
-    histories = materialize(select_accounts(histories, listed), "histories")
-    ledger = build_ledger(broker.history_operations(histories), tables["instruments"])
-    balances = select_accounts(broker.cash_balances(tables["balance_payloads"]), histories)
-    skipped = broker.unreadable_broker_answers(*[tables[name] for name in ANSWER_TABLES])
-
+    spark, account_answers = tables.spark, tables["account_payloads"]
+    balance_answers = select_accounts(tables["balance_payloads"], accounts)
+    listed = broker.broker_accounts(account_answers).select("account", F.lit(True).alias("is_listed")).distinct()
+    # The histories are by far the largest input, so they are decoded once for all three outputs.
+    sifted = broker.sifted_histories(select_accounts(tables["operation_payloads"], accounts))
+    sifted = materialize(sifted.join(listed, "account", "left"), "histories")
+    histories = sifted.where(F.col("is_listed") & F.col("failure").isNull())
     operations = ledger_store(spark, f"{output}/operations")
-    run_together(
-        spark,
-        lambda: operations.replace(materialize(ledger, "ledger"), keys=histories),
-        lambda: balance_store(spark, f"{output}/balances").replace(materialize(balances, "balances"), keys=histories),
-        lambda: write_table(skipped, f"{output}/unreadable_answers"),
-    )
+
+    def write_operations() -> None:
+        ledger = build_ledger(broker.history_operations(histories), tables["instruments"])
+        operations.replace(materialize(ledger, "ledger"), keys=histories)
+
+    def write_balances() -> None:
+        balances = select_accounts(broker.cash_balances(balance_answers), histories)
+        balance_store(spark, f"{output}/balances").replace(materialize(balances, "balances"), keys=histories)
+
+    def write_failures() -> None:
+        skipped = broker.unreadable_broker_answers(account_answers, balance_answers, sifted)
+        write_table(skipped, f"{output}/unreadable_answers")
+
+    run_together(spark, write_operations, write_balances, write_failures)
     return select_accounts(operations.read(accounts), histories)

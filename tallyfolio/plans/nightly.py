@@ -22,7 +22,7 @@ from tallyfolio.operators.positions import (
     with_average_cost,
 )
 from tallyfolio.operators.quotes import QUOTE_FIELDS
-from tallyfolio.operators.valuation import value_span_ends, value_spans, with_profit
+from tallyfolio.operators.valuation import price_spans, value_days, value_last_days, with_profit
 from tallyfolio.storage.files import is_complete, read_table, write_table
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.versioned import VersionedTable
@@ -48,15 +48,15 @@ class RollingValuation:
         """Value the whole history before ``as_of``, and store the state from which ``advance`` goes on."""
         day = day_before(as_of)
         flows = daily_net_flows(trades.where(F.col("date") < as_of))
-        spans = open_positions(state_spans(flows, as_of))
+        priced = price_spans(open_positions(state_spans(flows, as_of)), daily)
         totals = flows.groupBy("account", *INSTRUMENT).agg(
             F.max("date").alias("date"), *[F.max_by(name, "date").alias(name) for name in ("quantity", "buy_price")]
         )
-        last_seen = value_span_ends(spans, daily).groupBy(*HOLDING_KEY)
+        last_seen = value_last_days(priced).groupBy(*HOLDING_KEY)
         last_seen = last_seen.agg(*[F.max_by(name, "date").alias(name) for name in QUOTE_FIELDS])
         run_together(
             self.spark,
-            lambda: self._append(day, value_spans(spans, daily)),
+            lambda: self._append(day, value_days(priced)),
             lambda: self._store_state(day, _mark_held(totals, day).join(last_seen, list(HOLDING_KEY), "left")),
         )
 

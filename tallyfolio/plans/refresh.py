@@ -10,7 +10,7 @@ from tallyfolio.sources.catalogues import resolve_instruments, search_hits
 from tallyfolio.sources.charts import chart_quotes, charted_securities
 from tallyfolio.sources.pages import page_attributes
 from tallyfolio.sources.tables import Tables
-from tallyfolio.storage.csv_store import CsvStore, quote_store
+from tallyfolio.storage.csv_store import quote_store
 from tallyfolio.storage.files import is_complete, mark_complete, write_table
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize
@@ -36,26 +36,23 @@ def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> D
     """
     spark = tables.spark
     store = quote_store(spark, f"{output}/quotes")
+    searched = materialize(wanted.join(resolved_securities(tables), "isin", "left"), "wanted")
+    fresh = materialize(collected_quotes(tables, searched).drop("kind"), "fresh-quotes")
+    refreshed = fresh.select("isin").distinct()
 
-    def collect() -> DataFrame:
-        searched = materialize(wanted.join(resolved_securities(tables), "isin", "left"), "wanted")
-        quotes = materialize(collected_quotes(tables, searched), "fresh-quotes")
-        write_table(_skipped(searched, quotes), f"{output}/skipped_securities")
-        return quotes
+    def write_histories() -> None:
+        if is_complete(spark, store.path):
+            store.replace(fresh)
+        else:
+            store.replace(lookup(tables["quotes"], refreshed, ["isin"], "left_anti").unionByName(fresh))
+            mark_complete(spark, store.path)
 
-    fresh, _ = run_together(spark, collect, lambda: _fill_new_store(store, tables["quotes"]))
-    store.replace(fresh)
-    refreshed = fresh.select("isin").distinct().withColumn("refreshed", F.lit(True))
-    return lookup(store.read(), refreshed, ["isin"]).fillna({"refreshed": False})
+    skipped = _with_skip_reason(searched.join(refreshed, "isin", "left_anti"))
+    run_together(spark, write_histories, lambda: write_table(skipped, f"{output}/skipped_securities"))
+    return lookup(store.read(), refreshed.withColumn("refreshed", F.lit(True)), ["isin"]).fillna({"refreshed": False})
 
 
-def _fill_new_store(store: CsvStore, quotes: DataFrame) -> None:
-    if not is_complete(store.spark, store.path):
-        store.replace(quotes)
-        mark_complete(store.spark, store.path)
-
-
-def _skipped(searched: DataFrame, fresh: DataFrame) -> DataFrame:
+def _with_skip_reason(skipped: DataFrame) -> DataFrame:
     kind = F.col("kind")
     reason = (
         F.when(kind.isNull(), "unresolved")
@@ -63,4 +60,4 @@ def _skipped(searched: DataFrame, fresh: DataFrame) -> DataFrame:
         .when((kind == "stock") & F.get("venues", 0).isNull(), "no_eligible_venue")
         .otherwise("no_chart")
     )
-    return searched.join(fresh.select("isin").distinct(), "isin", "left_anti").select("isin", reason.alias("reason"))
+    return skipped.select("isin", reason.alias("reason"))

@@ -18,7 +18,7 @@ from tallyfolio.operators.ledger import select_accounts
 from tallyfolio.operators.positions import holding_spans
 from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.trades import prepare_trades
-from tallyfolio.operators.valuation import value_spans
+from tallyfolio.operators.valuation import gather_by, price_spans, value_days
 from tallyfolio.plans.export import ANSWER_TABLES, export_ledgers
 from tallyfolio.plans.refresh import MARKET_TABLES, refresh_quote_histories
 from tallyfolio.sources.folders import read_ledger_folder, read_quote_folder, scan_ledger_files, scan_quote_files
@@ -124,7 +124,8 @@ def _write_reports(run: Run, splits: DataFrame, price_history: Callable[[], Data
         trades=lambda: prepare_trades(run["ledger"], splits, run.as_of),
         daily_quotes=lambda: daily_quotes(price_history(), run.as_of),
     )
-    run.store(valuation=lambda: value_spans(holding_spans(run["trades"], run.as_of), run["daily_quotes"]))
+    priced = price_spans(holding_spans(run["trades"], run.as_of), run["daily_quotes"])
+    run.store(valuation=lambda: value_days(gather_by(priced, "account")))
     valuation = run["valuation"]
     run.store(
         allocation_by_type=lambda: reports.allocation_by_type(valuation),

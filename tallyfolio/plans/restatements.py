@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ledger import select_accounts
 from tallyfolio.operators.positions import compare_holdings
-from tallyfolio.operators.reports import portfolio_return_curve
 from tallyfolio.plans.book import Book
 from tallyfolio.storage.versioned import VersionedTable
 
 
 def store_curve(book: Book, path: str) -> VersionedTable:
     """Start a stored return curve that can be restated account by account."""
-    return VersionedTable.create(path, portfolio_return_curve(book.valuation), ["account"])
+    return VersionedTable.create(path, book.return_curve, ["account"])
 
 
 def restate_curve(table: VersionedTable, accounts: DataFrame, curve: DataFrame) -> DataFrame:

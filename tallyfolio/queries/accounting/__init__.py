@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.operators import cash, lots, performance
-from tallyfolio.operators.ledger import current_operations
-from tallyfolio.operators.reports import portfolio_return_curve
+from tallyfolio.operators.ledger import build_ledger, current_operations
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.tables import Tables
@@ -45,8 +44,8 @@ def currency_rates(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -
 
 def foreign_holdings_in_roubles(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The cost and value in roubles of the securities held in dollars and euros."""
-    tables, book = Tables(spark, data_dir), Book.load(spark, data_dir, as_of)
-    operations = current_operations(tables["raw_operations"])
+    tables = Tables(spark, data_dir)
+    operations, book = _operations_and_book(tables, as_of)
     trades = cash.foreign_trades(operations, tables["instruments"], tables["stock_splits"], as_of)
     return cash.foreign_holdings_in_roubles(trades, cash.currency_rates(book.ledger, as_of), book.quotes, as_of)
 
@@ -61,7 +60,12 @@ def monthly_statement(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, output: str | None = None
 ) -> DataFrame:
     """Store each account's monthly cash movements and month-end figures by month, and return the table."""
-    operations = current_operations(Tables(spark, data_dir)["raw_operations"])
-    month_ends = portfolio_return_curve(Book.load(spark, data_dir, as_of).month_end_valuation)
+    operations, book = _operations_and_book(Tables(spark, data_dir), as_of)
     path = f"{output or scratch_folder(spark, 'statements')}/statements"
-    return store_partitions(cash.monthly_statement(operations, month_ends, as_of), path, "month")
+    return store_partitions(cash.monthly_statement(operations, book.month_end_curve, as_of), path, "month")
+
+
+def _operations_and_book(tables: Tables, as_of: date) -> tuple[DataFrame, Book]:
+    """All operations, and the book of those that belong in the ledger, from one pass over the feed."""
+    operations = current_operations(tables["raw_operations"])
+    return operations, Book(build_ledger(operations, tables["instruments"]), tables, as_of)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfolio.plans.export import ANSWER_TABLES, export_ledgers
+from tallyfolio.plans.export import export_ledgers
 from tallyfolio.settings import HISTORY_START
 from tallyfolio.sources import broker
 from tallyfolio.sources.tables import Tables
@@ -51,7 +51,8 @@ def payload_operations(spark: SparkSession, data_dir: str, *, date_from: date =
 def unreadable_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker answers that can't be used, and why, so that the collector can ask again."""
     tables = Tables(spark, data_dir)
-    return broker.unreadable_broker_answers(*[tables[name] for name in ANSWER_TABLES])
+    sifted = broker.sifted_histories(tables["operation_payloads"])
+    return broker.unreadable_broker_answers(tables["account_payloads"], tables["balance_payloads"], sifted)
 
 
 def broker_ledger_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

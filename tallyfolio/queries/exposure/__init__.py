@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.operators import exposure, overlap, risk
-from tallyfolio.operators.reports import daily_return_by_type
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
 
@@ -41,7 +40,7 @@ def value_at_risk(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
 
 def risk_parity_allocation(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """For each account, the mix of its asset types in which every type adds the same risk."""
-    return risk.risk_parity_allocation(daily_return_by_type(Book.load(spark, data_dir, as_of).valuation), as_of)
+    return risk.risk_parity_allocation(Book.load(spark, data_dir, as_of).type_returns, as_of)
 
 
 def co_held_securities(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.operators import ledger
-from tallyfolio.operators.reports import portfolio_return_curve
 from tallyfolio.plans import merges, restatements
 from tallyfolio.plans.book import Book, feed_ledger
 from tallyfolio.plans.nightly import RollingValuation
@@ -78,7 +77,7 @@ def late_operation_restatement(
     table = restatements.store_curve(reported, f"{output or scratch_folder(spark, 'restatement')}/return_curve")
 
     affected = materialize(feed.where(~was_known).select("account").distinct(), "affected")
-    curve = portfolio_return_curve(Book.load(spark, data_dir, reported_on, accounts=affected).valuation)
+    curve = Book.load(spark, data_dir, reported_on, accounts=affected).return_curve
     return restatements.restate_curve(table, affected, curve)
 
 

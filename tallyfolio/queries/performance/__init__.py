@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.operators import performance
 from tallyfolio.operators.positions import net_daily_trades
-from tallyfolio.operators.reports import portfolio_return_curve
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
 
 
 def daily_account_returns(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each account's daily return from price moves alone, which purchases and sales don't distort."""
-    return performance.daily_account_returns(Book.load(spark, data_dir, as_of).moves)
+    return Book.load(spark, data_dir, as_of).daily_returns
 
 
 def time_weighted_return(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -40,8 +39,7 @@ def monthly_gain_attribution(spark: SparkSession, data_dir: str, *, as_of: date
 
 def monthly_return_ranks(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each account's rank and percentile among all accounts by its return at each month end."""
-    month_ends = portfolio_return_curve(Book.load(spark, data_dir, as_of).month_end_valuation)
-    return performance.monthly_return_ranks(month_ends)
+    return performance.monthly_return_ranks(Book.load(spark, data_dir, as_of).month_end_curve)
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

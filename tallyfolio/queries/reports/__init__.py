@@ -47,7 +47,7 @@ def percent_rounding(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 def daily_return_by_type(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The cumulative return of each asset type in each account, day by day."""
-    return reports.daily_return_by_type(Book.load(spark, data_dir, as_of).valuation)
+    return Book.load(spark, data_dir, as_of).type_returns
 
 
 def return_summary_by_type(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -110,7 +110,7 @@ def chosen_account_holdings(
 
 def portfolio_return_curve(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each account's total return on every day with holdings: the line of its return chart."""
-    return reports.portfolio_return_curve(Book.load(spark, data_dir, as_of).valuation)
+    return Book.load(spark, data_dir, as_of).return_curve
 
 
 def held_purchases(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -127,11 +127,11 @@ def daily_purchases(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 def purchase_markers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The purchase days on each account's return chart, sized by the share of the portfolio bought."""
     book = Book.load(spark, data_dir, as_of)
-    return reports.purchase_markers(book.trades, book.spans, reports.portfolio_return_curve(book.valuation))
+    return reports.purchase_markers(book.trades, book.spans, book.return_curve)
 
 
 def return_charts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each account's return curve and purchase markers, drawn as an SVG image."""
     book = Book.load(spark, data_dir, as_of)
-    curve = materialize(reports.portfolio_return_curve(book.valuation), "curve")
+    curve = materialize(book.return_curve, "curve")
     return drawing.return_charts(curve, reports.purchase_markers(book.trades, book.spans, curve))

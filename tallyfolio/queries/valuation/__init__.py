@@ -42,4 +42,6 @@ def position_valuation(
 ) -> DataFrame:
     """Store the valuation as a table for reports to read, replacing an earlier one, and return it."""
     path = f"{output or scratch_folder(spark, 'valuation')}/valuation"
-    return store_table(Book.load(spark, data_dir, as_of).valuation, path)
+    # With each file in order of month, a reader of some dates skips the other row groups.
+    priced = Book.load(spark, data_dir, as_of).priced_spans.sortWithinPartitions("month", "account")
+    return store_table(valuation.value_days(priced), path)

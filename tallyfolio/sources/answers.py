@@ -16,21 +16,30 @@ def newest_readable(log: DataFrame, keys: Sequence[str], content: Column) -> Dat
     A failed request therefore never hides an older good answer. Each task keeps one answer per key before
     the shuffle, however often a key was requested.
     """
-    readable = with_decoded(log, {"content": content}).where(F.col("content").isNotNull())
-    return readable.groupBy(*keys).agg(
-        F.max_by("content", F.struct("fetched_at", "fetch_id")).alias("content"),
-        F.max("fetched_at").alias("fetched_at"),
-    )
+    return _newest(with_decoded(log, {"content": content}).where(F.col("content").isNotNull()), keys)
 
 
-def unreadable(log: DataFrame, key: str, content: Column) -> DataFrame:
-    """The answers whose ``content`` is null, with the likely reason, so that they can be requested again."""
+def sift_answers(log: DataFrame, key: str, content: Column) -> DataFrame:
+    """The rows of ``newest_readable``, and from the same decoding a row with a ``failure`` per unreadable answer."""
     body = F.col("body")
     reason = (
         F.when(body.isNull() | (F.trim(body) == ""), "empty")
         .when(F.try_parse_json(body).isNull(), "not_json")
         .otherwise("unexpected_content")
     )
-    return log.where(content.isNull()).select(
-        "fetch_id", F.col(key).alias("request_key"), "fetched_at", reason.alias("reason")
+    failure = F.when(F.col("content").isNull(), F.struct("fetch_id", reason.alias("reason")))
+    return _newest(with_decoded(log, {"content": content}).withColumn("failure", failure), [key, "failure"])
+
+
+def failures(sifted: DataFrame, key: str) -> DataFrame:
+    """The unreadable ones among ``sift_answers``, with the likely reason, so that they can be requested again."""
+    return sifted.where(F.col("failure").isNotNull()).select(
+        "failure.fetch_id", F.col(key).alias("request_key"), "fetched_at", "failure.reason"
+    )
+
+
+def _newest(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return answers.groupBy(*keys).agg(
+        F.max_by("content", F.struct("fetched_at", "fetch_id")).alias("content"),
+        F.max("fetched_at").alias("fetched_at"),
     )

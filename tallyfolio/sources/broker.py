@@ -14,7 +14,7 @@ from tallyfolio.functions.json_text import read_json
 from tallyfolio.functions.numbers import MONEY, PRICE, read_decimal, read_whole_number
 from tallyfolio.functions.text import snake_case
 from tallyfolio.settings import HISTORY_START
-from tallyfolio.sources.answers import newest_readable, unreadable
+from tallyfolio.sources.answers import failures, newest_readable, sift_answers
 from tallyfolio.sources.tables import spread_documents
 
 # The entries of each answer's list. Numbers are declared as text because they come quoted or bare.
@@ -68,6 +68,11 @@ def fetched_histories(operation_payloads: DataFrame) -> DataFrame:
     return newest_readable(spread_documents(operation_payloads, "fetch_id"), ["account"], _entries("operations"))
 
 
+def sifted_histories(operation_payloads: DataFrame) -> DataFrame:
+    """``fetched_histories`` together with a row for each ``failure``, for jobs that need both."""
+    return sift_answers(spread_documents(operation_payloads, "fetch_id"), "account", _entries("operations"))
+
+
 def history_entries(histories: DataFrame, date_from: date = HISTORY_START) -> DataFrame:
     """The operations of ``fetched_histories`` from ``date_from`` to the time of the fetch, still as text."""
     entries = histories.select("account", "fetched_at", F.posexplode("content").alias("place", "entry"))
@@ -98,14 +103,12 @@ def history_operations(histories: DataFrame, date_from: date = HISTORY_START) ->
     )
 
 
-def unreadable_broker_answers(
-    account_payloads: DataFrame, balance_payloads: DataFrame, operation_payloads: DataFrame
-) -> DataFrame:
-    """Every broker answer that the readers skip; ``answer`` names the list that was asked for."""
-    logs = (
-        ("accounts", account_payloads, "owner"),
-        ("currencies", balance_payloads, "account"),
-        ("operations", spread_documents(operation_payloads, "fetch_id"), "account"),
-    )
-    skipped = [unreadable(log, key, _entries(name)).select(F.lit(name).alias("answer"), "*") for name, log, key in logs]
-    return reduce(DataFrame.unionByName, skipped)
+def unreadable_broker_answers(account_payloads: DataFrame, balance_payloads: DataFrame, sifted: DataFrame) -> DataFrame:
+    """Every skipped answer of the two logs and of ``sifted_histories``; ``answer`` names the list asked for."""
+    skipped = {
+        "accounts": failures(sift_answers(account_payloads, "owner", _entries("accounts")), "owner"),
+        "currencies": failures(sift_answers(balance_payloads, "account", _entries("currencies")), "account"),
+        "operations": failures(sifted, "account"),
+    }
+    labelled = [rows.select(F.lit(name).alias("answer"), "*") for name, rows in skipped.items()]
+    return reduce(DataFrame.unionByName, labelled)

@@ -1,4 +1,4 @@
-"""The command line: run all reports, run one query, or list the queries."""
+"""The command line: run the reports, the nightly valuation, a streaming job or one query."""
 
 from __future__ import annotations
 
@@ -11,10 +11,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from tallyfolio.operators.drawing import return_charts
+from tallyfolio.plans.book import Book
+from tallyfolio.plans.nightly import RollingValuation
 from tallyfolio.plans.report_run import Run, RunSettings, run_folder_reports, run_overview, run_reports
 from tallyfolio.queries.catalog import all_queries
 from tallyfolio.session import build_session
+from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import store_table, write_text
+from tallyfolio.streaming.jobs import STREAMED_TABLES, follow_landing
 
 # The reports that a run prints for chosen accounts, and the column that orders each within an account.
 PRINTED_REPORTS = {
@@ -50,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     report = commands.add_parser("report", parents=[of_run], help="go from collected answers to all stored reports")
+    report.add_argument("--account-type", help="report only on each owner's account of this type, such as Savings")
     report.set_defaults(command=_report)
 
     folders = commands.add_parser("report-csv", parents=[of_run], help="the same reports from folders of CSV files")
@@ -57,6 +62,21 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--splits", help="YAML or JSON file with a stock_splits list")
     folders.set_defaults(command=_report_csv)
 
+    nightly = commands.add_parser("nightly", help="append the days that the stored valuation lacks")
+    nightly.add_argument("--input", required=True, help="folder of the input tables")
+    nightly.add_argument("--output", required=True, help="folder of the valuation and its state")
+    nightly.add_argument("--as-of", required=True, type=date.fromisoformat, help="it ends on the day before")
+    nightly.set_defaults(command=_nightly)
+
+    stream = commands.add_parser("stream", help="keep a table current from the files that land in a folder")
+    stream.add_argument("name", choices=STREAMED_TABLES)
+    stream.add_argument("--input", required=True, help="folder of the input tables that aren't streamed")
+    stream.add_argument("--landing", required=True, help="folder with the subfolders raw_operations and quotes")
+    stream.add_argument("--output", required=True, help="folder of the job's tables and its checkpoint")
+    stream.add_argument("--interval", help="such as '1 minute'; without one the job stops once it has caught up")
+    stream.add_argument("--as-of", type=date.fromisoformat, help="for alerts: holders are known up to this date")
+    stream.set_defaults(command=_stream)
+
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--output", help="folder for the result and for any tables that the query stores")
@@ -68,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _report(options: argparse.Namespace) -> None:
-    settings = RunSettings(options.input, options.output, options.as_of, options.account)
+    settings = RunSettings(options.input, options.output, options.as_of, options.account, options.account_type)
     _present(run_reports(build_session(), settings), options)
 
 
@@ -88,6 +108,19 @@ def _present(run: Run, options: argparse.Namespace) -> None:
     print(f"The reports are in {run.folder}")
 
 
+def _nightly(options: argparse.Namespace) -> None:
+    spark = build_session()
+    Tables(spark, options.input).require(["raw_operations", "instruments", "stock_splits", "quotes"])
+    book = Book.load(spark, options.input, options.as_of)
+    RollingValuation(spark, options.output).roll_to(book.trades, book.quotes, options.as_of)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    tables = Tables(build_session(), options.input)
+    running = follow_landing(options.name, options.output, tables, options.landing, options.interval, options.as_of)
+    running.awaitTermination()
+
+
 def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     accepted = inspect.signature(query).parameters

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.numbers import money_total, percent, ratio, total
+from tallyfolio.functions.numbers import as_quantity, money_total, percent, ratio, total
+from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.valuation import gather_by, price_spans, value_days
 from tallyfolio.storage.scratch import materialize
@@ -19,6 +20,18 @@ def market_values(day_valuation: DataFrame) -> DataFrame:
     return priced.groupBy(*HOLDING_KEY).agg(F.sum(F.col("quantity") * F.col("close_price")).alias("value"))
 
 
+def owner_holdings(day_valuation: DataFrame, accounts: DataFrame) -> DataFrame:
+    """What each owner holds of each security on one day, over all the ``accounts`` that the broker lists for them."""
+    owned = lookup(day_valuation, accounts.select("owner", "account").distinct(), ["account"], "inner")
+    holdings = owned.groupBy("owner", "isin").agg(
+        F.count_distinct("account").alias("accounts"),
+        as_quantity(F.sum("quantity")).alias("quantity"),
+        money_total("buy_price").alias("invested"),
+        money_total("profit_money").alias("profit_money"),
+    )
+    return holdings.withColumn("profit", percent("profit_money", "invested"))
+
+
 def security_exposure_daily(spans: DataFrame, daily: DataFrame) -> DataFrame:
     """All accounts' holdings of each security on each day, and how many of the holders are in profit.
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.session import shuffle_partitions
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -25,6 +27,11 @@ def lookup(
     return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def spread_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partition rows that are about to multiply. Going by their present size, Spark would give them too few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def pairs_in_tiles(rows: DataFrame, group: str, member: str, tile_size: int = 128) -> DataFrame:
     """The pairs ``<member>_1 < <member>_2`` that share a group, for jobs whose very result is such pairs.
 
@@ -37,5 +44,6 @@ def pairs_in_tiles(rows: DataFrame, group: str, member: str, tile_size: int = 12
     first, second = f"{member}_1", f"{member}_2"
     left = rows.select(group, F.col(member).alias(first), own.alias("strip_1"), every.alias("strip_2"))
     right = rows.select(group, F.col(member).alias(second), every.alias("strip_1"), own.alias("strip_2"))
-    pairs = left.join(right, [group, "strip_1", "strip_2"]).where(F.col(first) < F.col(second))
+    tile = [group, "strip_1", "strip_2"]
+    pairs = spread_by(left, *tile).join(spread_by(right, *tile), tile).where(F.col(first) < F.col(second))
     return pairs.select(group, first, second)

@@ -74,6 +74,25 @@ def realized_profit_fifo(trades: DataFrame) -> DataFrame:
     )
 
 
+def yearly_tax_base(sales: DataFrame) -> DataFrame:
+    """Each account's ``realized_profit_fifo`` per year with sales, less the losses carried over from earlier years.
+
+    Losses never expire. So profit is taxable as far as it lifts the account's running total to a new high, and
+    the loss still carried is the distance below that high.
+    """
+    years = sales.groupBy("account", F.year("date").alias("year")).agg(
+        F.count("*").alias("sales"), F.sum("realized_profit").alias("realized_profit")
+    )
+    in_order = Window.partitionBy("account").orderBy("year")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    above_high = F.col("so_far") - F.greatest(F.max("so_far").over(earlier), F.lit(0.0))
+    return years.withColumn("so_far", F.sum("realized_profit").over(in_order)).select(
+        *years.columns,
+        F.greatest(above_high, F.lit(0.0)).alias("taxable_profit"),
+        F.greatest(F.lit(0.0), -above_high).alias("loss_carried"),
+    )
+
+
 def open_lots_fifo(trades: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
     """What the sales have left of each purchase, with its age and the profit that selling it would realize."""
     lined_up = materialize(_lined_up(trades), "lined-up")

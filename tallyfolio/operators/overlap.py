@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.numbers import ratio
 from tallyfolio.functions.statistics import pearson
-from tallyfolio.operators.joins import lookup, pairs_in_tiles
+from tallyfolio.operators.joins import lookup, pairs_in_tiles, spread_by
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.quotes import price_returns
 from tallyfolio.storage.scratch import materialize
@@ -51,7 +51,7 @@ def _with_price_correlation(pairs: DataFrame, daily: DataFrame) -> DataFrame:
         "returns_2",
         lambda _day, x, y: F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y"))),
     )
-    days = _on_both_sides(pairs, materialize(returns, "returns"), "isin")
+    days = _on_both_sides(spread_by(pairs, "isin_1", "isin_2"), materialize(returns, "returns"), "isin")
     days = days.select(*pairs.columns, F.inline_outer(F.map_values(side_by_side)))
     return days.groupBy(*pairs.columns).agg(
         F.count("x").cast("int").alias("days"), pearson("x", "y", tolerance=1e-12).alias("correlation")

@@ -17,7 +17,7 @@ from tallyfolio.functions.statistics import slope
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.scans import OrderedScan
-from tallyfolio.operators.trades import before, is_trade
+from tallyfolio.operators.trades import before, is_buy, is_sell, is_trade
 from tallyfolio.settings import INCOME_TYPES, TAX_TYPES
 from tallyfolio.storage.scratch import materialize
 
@@ -136,6 +136,30 @@ def monthly_return_ranks(curve: DataFrame) -> DataFrame:
     )
 
 
+def portfolio_turnover(trades: DataFrame, curve: DataFrame) -> DataFrame:
+    """For each account and month with holdings: the share of the portfolio replaced, and the share lost to fees.
+
+    ``turnover`` counts the lesser of purchases and sales, so paying in or cashing out is none. Both shares are
+    of the mean value on the days held, in which unpriced positions count at cost.
+    """
+    month = month_of("date").alias("month")
+    average_value = ratio(F.sum(F.col("invested") + F.col("profit_money")), F.count("*"))
+    held = curve.groupBy("account", month).agg(average_value.alias("average_value"))
+    traded = trades.where(F.col("isin").isNotNull()).groupBy("account", month)
+    traded = traded.agg(
+        money_total(F.abs("total_price"), where=is_buy()).alias("bought"),
+        money_total(F.abs("total_price"), where=is_sell()).alias("sold"),
+        money_total(-F.col("commission")).alias("commissions"),
+    )
+    months = held.join(traded, ["account", "month"], "left").fillna(0, subset=["bought", "sold", "commissions"])
+    return months.withColumns(
+        {
+            "turnover": ratio(F.least("bought", "sold"), "average_value"),
+            "commission_drag": ratio("commissions", "average_value"),
+        }
+    )
+
+
 def total_return_with_income(ledger: DataFrame, final_valuation: DataFrame, as_of: date) -> DataFrame:
     """All the cash that a security has cost and brought an account, plus what is still held of it."""
     kind = F.col("operation_type")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_before, each_day, month_of, months_apart
 from tallyfolio.functions.numbers import as_money, as_quantity, or_zero, ratio, total
-from tallyfolio.session import shuffle_partitions
+from tallyfolio.operators.joins import spread_by
 
 INSTRUMENT = ("isin", "figi", "ticker", "instrument_type")
 HOLDING_KEY = ("account", "isin")
@@ -41,15 +41,11 @@ def net_daily_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def by_holding(rows: DataFrame) -> DataFrame:
-    """Partition by account and security, which serves all later windows over a holding or its instruments."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *HOLDING_KEY)
-
-
 def daily_net_flows(trades: DataFrame) -> DataFrame:
     """``net_daily_trades`` with the ``quantity`` held and the ``buy_price`` at the end of each such day."""
     so_far = Window.partitionBy("account", *INSTRUMENT).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    flows = by_holding(net_daily_trades(trades))
+    # This one partitioning serves all later windows over a holding or its instruments.
+    flows = spread_by(net_daily_trades(trades), *HOLDING_KEY)
     return flows.withColumns(
         {
             "net_count": as_quantity("net_count"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import day_of
-from tallyfolio.functions.numbers import ratio
+from tallyfolio.functions.numbers import PRICE, ratio
 from tallyfolio.operators.trades import before
+from tallyfolio.settings import ASSET_TYPES
 
 QUOTE_FIELDS = ("close_price", "asset_type", "geography", "currency")
 TRADING_DAYS_PER_YEAR = 252
@@ -62,6 +63,27 @@ def latest_prices(daily: DataFrame) -> DataFrame:
     return usable_prices(daily).groupBy("isin").agg(F.max_by("close_price", "date").alias("close_price"))
 
 
+def trade_implied_quotes(trades: DataFrame, daily: DataFrame) -> DataFrame:
+    """Daily prices for the securities without any usable quote, such as bonds: the mean paid by all accounts.
+
+    The asset type follows from the broker's instrument type, which says nothing about what a fund holds.
+    """
+    kind = F.col("instrument_type")
+    priced = trades.where(F.col("isin").isNotNull() & (F.col("count") != 0) & (F.col("total_price") != 0))
+    asset_type = F.when(F.bool_or(kind == "bond"), ASSET_TYPES["bonds"])
+    days = priced.groupBy("isin", "date").agg(
+        ratio(F.sum(F.abs("total_price")), F.sum(F.abs("count"))).try_cast(PRICE).alias("close_price"),
+        asset_type.when(F.bool_or(kind == "stock"), ASSET_TYPES["equities"]).alias("asset_type"),
+    )
+    return days.join(usable_prices(daily).select("isin").distinct(), "isin", "left_anti")
+
+
+def replace_histories(daily: DataFrame, others: DataFrame) -> DataFrame:
+    """The daily quotes in which each security of ``others`` has those as its whole history."""
+    kept = daily.join(others.select("isin").distinct(), "isin", "left_anti")
+    return kept.unionByName(others, allowMissingColumns=True)
+
+
 def quote_gaps(daily: DataFrame, as_of: date, max_days: int = 5) -> DataFrame:
     """The usable prices that had to serve for more than ``max_days``, until the next one or until ``as_of``."""
     gaps = price_lifetimes(daily).select(

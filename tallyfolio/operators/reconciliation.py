@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +16,20 @@ from tallyfolio.functions.text import snake_case
 from tallyfolio.operators.cash import done
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ledger import OPERATION_KEY, latest_deliveries
+from tallyfolio.operators.positions import HOLDING_KEY, by_month, security_spans
 from tallyfolio.operators.quotes import price_lifetimes, usable_prices
 from tallyfolio.operators.scans import OrderedScan
-from tallyfolio.operators.trades import is_trade
+from tallyfolio.operators.trades import before, is_trade
 from tallyfolio.operators.valuation import gather_by, price_spans, value_days
-from tallyfolio.settings import COMMISSION_TYPE, LEDGER_CURRENCY
+from tallyfolio.settings import COMMISSION_TYPE, INCOME_TYPES, LEDGER_CURRENCY
+from tallyfolio.storage.scratch import materialize
 
 # Amounts that differ by no more than a kopeck agree.
 CASH_TOLERANCE = Decimal("0.01")
 
+# Dividends or coupons per unit that differ by no more than this share are the same rate.
+RATE_TOLERANCE = 0.01
+
 
 def fill_reconciliation(feed: DataFrame) -> DataFrame:
     """The done trades whose exchange fills are missing, or don't add up to the booked quantity or payment."""
@@ -87,6 +93,42 @@ def cash_reconciliation(operations: DataFrame, balances: DataFrame, currency: st
     return accounts.withColumn("difference", difference).withColumn("outcome", outcome)
 
 
+def income_reconciliation(ledger: DataFrame, spans: DataFrame, as_of: date) -> DataFrame:
+    """The dividends and coupons that a holder didn't get, got at another rate than the others, or got unheld.
+
+    No list of announced payments is needed. Whoever held a security on the eve of a day on which it paid is
+    entitled, at the rate per unit that most of its holders got.
+    """
+    payout = ["isin", "date"]
+    paid, quantity, expected = F.col("paid"), F.col("quantity"), F.col("expected")
+    accounts = materialize(_paid_and_entitled(before(ledger, as_of), spans), "payouts")
+
+    band = F.round(F.log(ratio(paid, quantity)) / RATE_TOLERANCE).alias("band")
+    bands = accounts.where((paid > 0) & (quantity > 0)).groupBy(*payout, band)
+    bands = bands.agg(F.count("*").alias("holders"), ratio(F.sum(paid), F.sum(quantity)).alias("rate"))
+    rates = bands.groupBy(*payout).agg(F.max_by("rate", F.struct("holders", "band")).alias("rate"))
+
+    problem = (
+        F.when(paid.isNull() & expected.isNotNull(), "unpaid")
+        .when(quantity.isNull(), "not_held")
+        .when(F.abs(paid - expected) > RATE_TOLERANCE * expected + CASH_TOLERANCE, "amount")
+    )
+    checked = lookup(accounts, rates, payout).withColumn("expected", quantity * F.col("rate"))
+    checked = checked.select(*HOLDING_KEY, "date", quantity, paid, expected, problem.alias("problem"))
+    return checked.where(F.col("problem").isNotNull())
+
+
+def _paid_and_entitled(ledger: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per day on which a security paid income: what each account was ``paid``, and its ``quantity`` on the eve."""
+    income = ledger.where(F.col("operation_type").isin(*INCOME_TYPES) & F.col("isin").isNotNull())
+    payments = income.groupBy(*HOLDING_KEY, day_of("dt").alias("date")).agg(money_total("total_price").alias("paid"))
+    eve = F.date_sub("date", 1)
+    paydays = payments.select("isin", "date", month_of(eve).alias("month")).distinct()
+    was_held = eve.between(F.col("first_day"), F.col("last_day"))
+    entitled = lookup(by_month(security_spans(spans)), paydays, ["isin", "month"], "inner", where=was_held)
+    return payments.join(entitled.select(*HOLDING_KEY, "date", "quantity"), [*HOLDING_KEY, "date"], "full")
+
+
 def trade_price_vs_close(trades: DataFrame, daily: DataFrame, max_age_days: int = 7) -> DataFrame:
     """Each trade's price against the last usable close of an earlier day, if that is recent enough.
 

@@ -12,7 +12,7 @@ from tallyfolio.functions.risk_weights import equal_risk_weights
 from tallyfolio.operators.exposure import market_values
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.quotes import price_returns
-from tallyfolio.storage.scratch import materialize
+from tallyfolio.storage.scratch import materialize_together
 
 # The worst one in this many scenarios make up the tail, for a confidence of 95 percent.
 TAIL_DIVISOR = 20
@@ -30,13 +30,12 @@ def value_at_risk(final_valuation: DataFrame, daily: DataFrame, as_of: date) ->
     """
     moves = price_returns(daily).where(F.col("date") >= F.add_months(F.lit(as_of), -12))
     moves = moves.groupBy("isin").agg(F.collect_list(F.struct("date", "price_return")).alias("moves"))
-    moves = materialize(moves, "price-moves")
+    moves, exposures = materialize_together(moves=moves, exposures=market_values(final_valuation))
     scenarios = moves.select(F.explode("moves.date")).distinct().count()
     tail_size = max(1, -(-scenarios // TAIL_DIVISOR))
 
-    exposures = materialize(market_values(final_valuation), "exposures")
     outcomes = lookup(exposures.withColumn("value", F.col("value").cast("double")), moves, ["isin"], "inner")
-    outcomes = outcomes.select("account", "value", F.inline("moves"))
+    outcomes = outcomes.hint("rebalance", "account").select("account", "value", F.inline("moves"))
     losses = outcomes.groupBy("account", "date").agg(F.sum(-F.col("value") * F.col("price_return")).alias("loss"))
     losses = losses.groupBy("account").agg(F.collect_list("loss").alias("losses"))
 

@@ -18,16 +18,19 @@ from tallyfolio.storage.scratch import materialize
 ANSWER_TABLES = ("account_payloads", "balance_payloads", "operation_payloads")
 
 
-def export_ledgers(tables: Tables, output: str, accounts: Sequence[str] | None = None) -> DataFrame:
+def export_ledgers(
+    tables: Tables, output: str, accounts: Sequence[str] | None = None, account_type: str | None = None
+) -> DataFrame:
     """Export every listed account that has a readable history, and return its operations as stored.
 
     ``output/operations`` and ``output/balances`` get a CSV folder per account. Exported accounts are
     overwritten, even with nothing, and all others are left alone. ``output/unreadable_answers`` lists the
-    answers that were skipped.
+    answers that were skipped. ``accounts`` and ``account_type`` each narrow the export.
     """
     spark, account_answers = tables.spark, tables["account_payloads"]
     balance_answers = select_accounts(tables["balance_payloads"], accounts)
-    listed = broker.broker_accounts(account_answers).select("account", F.lit(True).alias("is_listed")).distinct()
+    listed = broker.accounts_of_type(account_answers, account_type)
+    listed = listed.select("account", F.lit(True).alias("is_listed")).distinct()
     # The histories are by far the largest input, so they are decoded once for all three outputs.
     sifted = broker.sifted_histories(select_accounts(tables["operation_payloads"], accounts))
     sifted = materialize(sifted.join(listed, "account", "left"), "histories")

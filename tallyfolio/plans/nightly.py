@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +44,14 @@ class RollingValuation:
         """The valuation of all stored days."""
         return self._table.read()
 
+    def roll_to(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
+        """Bring the valuation up to ``as_of``: start it if it is new, or else append every night that it lacks."""
+        reached = date.fromordinal(self._table.next_version() or as_of.toordinal())
+        if not self._reaches(day_before(reached)):
+            self.start(trades, daily, reached)
+        for night in range((as_of - reached).days):
+            self.advance(trades, daily, reached + timedelta(days=night + 1))
+
     def start(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
         """Value the whole history before ``as_of``, and store the state from which ``advance`` goes on."""
         day = day_before(as_of)
@@ -64,7 +72,7 @@ class RollingValuation:
         """Append the day before ``as_of``, reading only that day's trades and quotes. A stored day is skipped."""
         day = day_before(as_of)
         previous = day_before(day)
-        if self._table.next_version() < day.toordinal() or not is_complete(self.spark, self._state_path(previous)):
+        if not self._reaches(previous):
             raise ValueError(f"The valuation in {self.path} doesn't reach {previous}; run that day first.")
         is_today = F.col("date") == day
         self._store_state(day, _next_state(self._state(previous), trades.where(is_today), daily.where(is_today), day))
@@ -73,8 +81,12 @@ class RollingValuation:
 
     @property
     def _table(self) -> VersionedTable:
+        """Each commit is numbered after the last day that it holds."""
         return VersionedTable(self.spark, f"{self.path}/valuation", schemas.VALUATION, key=())
 
+    def _reaches(self, day: date) -> bool:
+        return self._table.next_version() > day.toordinal() and is_complete(self.spark, self._state_path(day))
+
     def _append(self, day: date, rows: DataFrame) -> None:
         if day.toordinal() >= self._table.next_version():
             self._table.commit(day.toordinal(), rows)

@@ -42,12 +42,13 @@ REPORT_COUNTS = {
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Where to read and write, the report date, and the accounts to report on if not all."""
+    """Where to read and write, the report date, and the ids or the type of the accounts to report on if not all."""
 
     input_dir: str
     output_dir: str
     as_of: date
     accounts: Sequence[str] | None = None
+    account_type: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("input_dir", "output_dir"):
@@ -68,7 +69,8 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, settings: RunSettings, input_paths: Sequence[str]):
-        scope = json.dumps([fingerprint(spark, input_paths), settings.accounts and sorted(set(settings.accounts))])
+        accounts = settings.accounts and sorted(set(settings.accounts))
+        scope = json.dumps([fingerprint(spark, input_paths), accounts, settings.account_type])
         self.spark = spark
         self.as_of = settings.as_of
         self.folder = f"{settings.output_dir}/runs/{self.as_of}-{hashlib.sha256(scope.encode()).hexdigest()[:12]}"
@@ -96,13 +98,15 @@ def run_reports(spark: SparkSession, settings: RunSettings) -> Run:
     tables.require(REQUIRED_TABLES)
 
     run = Run(spark, settings, [tables.path(name) for name in REQUIRED_TABLES])
-    run.store(ledger=lambda: export_ledgers(tables, output, settings.accounts))
+    run.store(ledger=lambda: export_ledgers(tables, output, settings.accounts, settings.account_type))
     price_history = partial(refresh_quote_histories, tables, ledger_securities(run["ledger"]), output)
     return _write_reports(run, tables["stock_splits"], price_history)
 
 
 def run_folder_reports(spark: SparkSession, settings: RunSettings, quote_folder: str, split_file: str | None) -> Run:
     """Write the same reports from CSV files. Here ``settings.input_dir`` is the folder of account folders."""
+    if settings.account_type:
+        raise ValueError("CSV ledgers don't state an account_type; choose the accounts by their folder names.")
     inputs = [path for path in (settings.input_dir, quote_folder, split_file) if path]
     if missing := [path for path in inputs if not exists(spark, path)]:
         raise ValueError(f"These inputs are missing: {', '.join(missing)}.")
@@ -111,11 +115,9 @@ def run_folder_reports(spark: SparkSession, settings: RunSettings, quote_folder:
     run = Run(spark, settings, inputs)
     operations = scan_ledger_files(read_ledger_folder(spark, settings.input_dir))
     quotes = scan_quote_files(read_quote_folder(spark, quote_folder))
-    run.store(
-        ledger=lambda: select_accounts(operations.rows, settings.accounts),
-        rejected_lines=lambda: operations.rejects.unionByName(quotes.rejects),
-    )
-    return _write_reports(run, splits, lambda: quotes.rows)
+    read_ledger = partial(operations.set_rejects_aside, f"{run.folder}/rejected_ledger_lines")
+    run.store(ledger=lambda: select_accounts(read_ledger(), settings.accounts))
+    return _write_reports(run, splits, partial(quotes.set_rejects_aside, f"{run.folder}/rejected_quote_lines"))
 
 
 def _write_reports(run: Run, splits: DataFrame, price_history: Callable[[], DataFrame]) -> Run:

@@ -20,6 +20,11 @@ def realized_profit_fifo(spark: SparkSession, data_dir: str, *, as_of: date = AS
     return lots.realized_profit_fifo(Book.load(spark, data_dir, as_of).trades)
 
 
+def yearly_tax_base(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Each account's realized profit per year, and what is taxable of it after losses carried forward."""
+    return lots.yearly_tax_base(realized_profit_fifo(spark, data_dir, as_of=as_of))
+
+
 def open_lots_fifo(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The purchases that are still partly unsold, with their age and unrealized profit, for tax planning."""
     book = Book.load(spark, data_dir, as_of)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.models import anomalies, asset_types, dormancy, recommendations, segments
+from tallyfolio.models import anomalies, asset_types, dormancy, missing_splits, recommendations, segments
 from tallyfolio.operators import sketches
 from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.plans.book import Book
@@ -61,3 +61,9 @@ def unusual_trade_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS
     """How far each trade's size, price and timing depart from the habits of its account and its security."""
     book = Book.load(spark, data_dir, as_of)
     return anomalies.unusual_trade_scores(book.trades, book.quotes)
+
+
+def suggested_splits(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The entries that the split list seems to lack, with date and ratio inferred from trade prices and quotes."""
+    book = Book.load(spark, data_dir, as_of)
+    return missing_splits.suggest_splits(book.trades, book.quotes)

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfolio.operators import exposure, overlap, risk
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
+from tallyfolio.sources.broker import broker_accounts
+from tallyfolio.sources.tables import Tables
+
+
+def owner_holdings(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Each owner's present holdings and their profit, over all their accounts together."""
+    accounts = broker_accounts(Tables(spark, data_dir)["account_payloads"])
+    return exposure.owner_holdings(Book.load(spark, data_dir, as_of).final_valuation, accounts)
 
 
 def security_exposure_daily(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -16,7 +16,6 @@ from tallyfolio.sources import folders
 from tallyfolio.sources.broker import cash_balances
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.csv_store import balance_store, ledger_store, quote_store
-from tallyfolio.storage.files import write_table
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import scratch_folder
 
@@ -30,18 +29,16 @@ def quote_folder_scan(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, as_of: date = AS_OF, output: str | None = None
 ) -> DataFrame:
     """One quote per security and day from the price files. Lines without a readable time are stored aside."""
-    scan = _quote_scan(spark, data_dir, folder)
-    write_table(scan.rejects, f"{output or scratch_folder(spark, 'scan')}/rejected_quote_lines")
-    return daily_quotes(scan.rows, as_of)
+    rejects = f"{output or scratch_folder(spark, 'scan')}/rejected_quote_lines"
+    return daily_quotes(_quote_scan(spark, data_dir, folder).set_rejects_aside(rejects), as_of)
 
 
 def ledger_folder_scan(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The per-account CSV ledgers as one typed table. Lines without a readable time are stored aside."""
-    scan = folders.scan_ledger_files(_ledger_files(spark, data_dir, folder))
-    write_table(scan.rejects, f"{output or scratch_folder(spark, 'scan')}/rejected_ledger_lines")
-    return scan.rows
+    rejects = f"{output or scratch_folder(spark, 'scan')}/rejected_ledger_lines"
+    return folders.scan_ledger_files(_ledger_files(spark, data_dir, folder)).set_rejects_aside(rejects)
 
 
 def operations_csv_scan(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

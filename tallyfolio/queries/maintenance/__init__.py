@@ -1,4 +1,4 @@
-"""Queries that build a stored table and then bring it up to date, as the nightly jobs do."""
+"""The nightly upkeep: what is left to collect, and stored tables that are built and then brought up to date."""
 
 from __future__ import annotations
 
@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.operators import ledger
-from tallyfolio.plans import merges, restatements
+from tallyfolio.plans import backlog, merges, restatements
 from tallyfolio.plans.book import Book, feed_ledger
 from tallyfolio.plans.nightly import RollingValuation
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.broker import fetched_histories
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.jobs import run_together
-from tallyfolio.storage.scratch import materialize, scratch_folder
+from tallyfolio.storage.scratch import materialize, materialize_together, scratch_folder
 from tallyfolio.storage.versioned import VersionedTable
 
 
+def collection_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to the broker and the quote site that are needed and still lack a readable answer."""
+    tables = Tables(spark, data_dir)
+    return backlog.collection_backlog(tables, feed_ledger(tables))
+
+
 def current_operations(
     spark: SparkSession, data_dir: str, *, batches: int = 2, output: str | None = None
 ) -> DataFrame:
@@ -56,13 +62,10 @@ def valuation_daily_append(
 ) -> DataFrame:
     """Store the valuation of some ``nights`` ago, roll it forward to ``as_of``, and return the rows added."""
     book, start = Book.load(spark, data_dir, as_of), as_of - timedelta(days=nights)
-    trades, quotes = run_together(
-        spark, lambda: materialize(book.trades, "trades"), lambda: materialize(book.quotes, "quotes")
-    )
+    trades, quotes = materialize_together(trades=book.trades, quotes=book.quotes)
     rolling = RollingValuation(spark, f"{output or scratch_folder(spark, 'nightly')}/rolling_valuation")
     rolling.start(trades, quotes, start)
-    for night in range(1, nights + 1):
-        rolling.advance(trades, quotes, start + timedelta(days=night))
+    rolling.roll_to(trades, quotes, as_of)
     return rolling.read().where(F.col("date") >= start)
 
 

@@ -46,3 +46,9 @@ def money_weighted_return(spark: SparkSession, data_dir: str, *, as_of: date = A
     """Each account's annual internal rate of return, from its trades and its final value."""
     book = Book.load(spark, data_dir, as_of)
     return performance.money_weighted_return(net_daily_trades(book.trades), book.final_valuation, as_of)
+
+
+def portfolio_turnover(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """How much of its portfolio each account replaces per month, and what share of it goes in commissions."""
+    book = Book.load(spark, data_dir, as_of)
+    return performance.portfolio_turnover(book.trades, book.return_curve)

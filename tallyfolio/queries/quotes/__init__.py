@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.operators import quotes
+from tallyfolio.plans.book import Book
 from tallyfolio.plans.refresh import collected_quotes, resolved_securities
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.tables import Tables
@@ -17,6 +18,12 @@ def daily_quotes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
     return quotes.daily_quotes(Tables(spark, data_dir)["quotes"], as_of)
 
 
+def trade_implied_quotes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Daily prices for bonds and other unquoted securities, from what all accounts paid for them."""
+    book = Book.load(spark, data_dir, as_of)
+    return quotes.trade_implied_quotes(book.trades, book.quotes)
+
+
 def quote_gaps(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The stretches of more than five days without a usable price, in which valuations go stale."""
     return quotes.quote_gaps(daily_quotes(spark, data_dir, as_of=as_of), as_of)

@@ -31,6 +31,12 @@ def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.cash_reconciliation(operations, cash_balances(tables["balance_payloads"]))
 
 
+def income_reconciliation(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The dividends and coupons that are missing, unearned, or paid at another rate than to the other holders."""
+    book = Book.load(spark, data_dir, as_of)
+    return reconciliation.income_reconciliation(book.ledger, book.spans, as_of)
+
+
 def trade_price_vs_close(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each trade's price against the last close of the week before it."""
     book = Book.load(spark, data_dir, as_of)

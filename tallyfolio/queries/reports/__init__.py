@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfolio.operators import drawing, reports
+from tallyfolio.operators import drawing, quotes, reports, valuation
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.report_run import RunSettings, run_overview, run_reports
 from tallyfolio.settings import AS_OF
@@ -40,6 +40,13 @@ def allocation_by_type(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
     return reports.allocation_by_type(Book.load(spark, data_dir, as_of).closing_valuation)
 
 
+def allocation_with_unquoted(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The allocation with bonds and unquoted stocks under their types, which the quotes alone leave untyped."""
+    book = Book.load(spark, data_dir, as_of)
+    daily = quotes.replace_histories(book.quotes, quotes.trade_implied_quotes(book.trades, book.quotes))
+    return reports.allocation_by_type(valuation.value_last_days(valuation.price_spans(book.spans, daily)))
+
+
 def percent_rounding(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The allocation before and after rounding, untyped share included, to explain why it isn't 100 in total."""
     return reports.invested_shares(Book.load(spark, data_dir, as_of).closing_valuation)

@@ -28,14 +28,14 @@ ENTRY_SCHEMAS = {
 }
 
 
-def _entries(name: str) -> Column:
+def listed_entries(name: str) -> Column:
     """The list at ``payload.<name>`` of an answer's body, null if the answer is unreadable."""
     return read_json("body", f"struct<payload: struct<{name}: array<{ENTRY_SCHEMAS[name]}>>>")["payload"][name]
 
 
 def broker_accounts(account_payloads: DataFrame) -> DataFrame:
     """One account per owner and account type. Where an answer repeats a type, its last complete entry wins."""
-    answers = newest_readable(account_payloads, ["owner"], _entries("accounts"))
+    answers = newest_readable(account_payloads, ["owner"], listed_entries("accounts"))
     entries = answers.select("owner", F.posexplode("content").alias("place", "entry"))
     return (
         entries.select("owner", "place", "entry.*")
@@ -45,15 +45,17 @@ def broker_accounts(account_payloads: DataFrame) -> DataFrame:
     )
 
 
-def accounts_of_type(account_payloads: DataFrame, account_type: str) -> DataFrame:
-    """Each ``owner``'s ``account`` of one type."""
+def accounts_of_type(account_payloads: DataFrame, account_type: str | None) -> DataFrame:
+    """Each ``owner``'s ``account`` of one type, or of every type for ``None``."""
     accounts = broker_accounts(account_payloads)
-    return accounts.where(F.col("broker_account_type") == account_type).select("owner", "account")
+    if account_type is not None:
+        accounts = accounts.where(F.col("broker_account_type") == account_type)
+    return accounts.select("owner", "account")
 
 
 def cash_balances(balance_payloads: DataFrame) -> DataFrame:
     """The entries of each account's newest readable balance answer, numbered in the broker's order."""
-    answers = newest_readable(balance_payloads, ["account"], _entries("currencies"))
+    answers = newest_readable(balance_payloads, ["account"], listed_entries("currencies"))
     return answers.select("account", "fetched_at", F.posexplode("content").alias("place", "entry")).select(
         "account",
         (F.col("place") + 1).alias("position"),
@@ -65,12 +67,12 @@ def cash_balances(balance_payloads: DataFrame) -> DataFrame:
 
 def fetched_histories(operation_payloads: DataFrame) -> DataFrame:
     """One row per account with a readable history, even an empty one."""
-    return newest_readable(spread_documents(operation_payloads, "fetch_id"), ["account"], _entries("operations"))
+    return newest_readable(spread_documents(operation_payloads, "fetch_id"), ["account"], listed_entries("operations"))
 
 
 def sifted_histories(operation_payloads: DataFrame) -> DataFrame:
     """``fetched_histories`` together with a row for each ``failure``, for jobs that need both."""
-    return sift_answers(spread_documents(operation_payloads, "fetch_id"), "account", _entries("operations"))
+    return sift_answers(spread_documents(operation_payloads, "fetch_id"), "account", listed_entries("operations"))
 
 
 def history_entries(histories: DataFrame, date_from: date = HISTORY_START) -> DataFrame:
@@ -106,8 +108,8 @@ def history_operations(histories: DataFrame, date_from: date = HISTORY_START) ->
 def unreadable_broker_answers(account_payloads: DataFrame, balance_payloads: DataFrame, sifted: DataFrame) -> DataFrame:
     """Every skipped answer of the two logs and of ``sifted_histories``; ``answer`` names the list asked for."""
     skipped = {
-        "accounts": failures(sift_answers(account_payloads, "owner", _entries("accounts")), "owner"),
-        "currencies": failures(sift_answers(balance_payloads, "account", _entries("currencies")), "account"),
+        "accounts": failures(sift_answers(account_payloads, "owner", listed_entries("accounts")), "owner"),
+        "currencies": failures(sift_answers(balance_payloads, "account", listed_entries("currencies")), "account"),
         "operations": failures(sifted, "account"),
     }
     labelled = [rows.select(F.lit(name).alias("answer"), "*") for name, rows in skipped.items()]

@@ -51,16 +51,25 @@ _SEARCH_SCHEMA = """struct<total: variant, currentResults: array<struct<
     trading_grounds: array<struct<name: string, id: string, `id.numeric`: string>>>>>"""
 
 
-def exact_matches(searches: DataFrame) -> DataFrame:
-    """The ``hit`` of each ISIN and catalogue whose newest readable answer reports exactly one result."""
+def search_result() -> Column:
+    """The ``total`` and the first ``hit`` of an answer's body, null if the answer is unreadable."""
 
     def summary(answer: Column) -> Column:
         total, hits = answer["total"], answer["currentResults"]
         readable = (F.schema_of_variant(total) == "BIGINT") & hits.isNotNull()
         return F.when(readable, F.struct(total.try_cast("bigint").alias("total"), F.get(hits, 0).alias("hit")))
 
-    content = evaluated_once(read_json("body", _SEARCH_SCHEMA), summary)
-    answers = newest_readable(searches.where(F.col("kind").isin(*CATALOGUES)), ["isin", "kind"], content)
+    return evaluated_once(read_json("body", _SEARCH_SCHEMA), summary)
+
+
+def catalogue_rank(kind: Column) -> Column:
+    """The place of a catalogue, from 1, in the order in which they are tried."""
+    return F.array_position(F.lit(list(CATALOGUES)), kind)
+
+
+def exact_matches(searches: DataFrame) -> DataFrame:
+    """The ``hit`` of each ISIN and catalogue whose newest readable answer reports exactly one result."""
+    answers = newest_readable(searches.where(F.col("kind").isin(*CATALOGUES)), ["isin", "kind"], search_result())
     answers = answers.select("isin", "kind", "fetched_at", "content.*")
     return answers.where((F.col("total") == 1) & F.col("hit").isNotNull()).drop("total")
 
@@ -91,9 +100,8 @@ def eligible_venues(hits: DataFrame) -> DataFrame:
 
 def resolve_instruments(hits: DataFrame) -> DataFrame:
     """Each ISIN's hit in the first catalogue that matches it, and the number of catalogues that do."""
-    priority = F.array_position(F.lit(list(CATALOGUES)), F.col("kind"))
     resolved = hits.groupBy("isin").agg(
-        F.min_by(F.struct("kind", "site_id", "name", "url", "venues"), priority).alias("hit"),
+        F.min_by(F.struct("kind", "site_id", "name", "url", "venues"), catalogue_rank(F.col("kind"))).alias("hit"),
         F.count("*").cast("int").alias("matches"),
     )
     return resolved.select("isin", "hit.*", "matches")

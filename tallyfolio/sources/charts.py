@@ -18,10 +18,14 @@ from tallyfolio.sources.tables import spread_documents
 _CHART_SCHEMA = "array<struct<data: array<array<string>>>>"
 
 
+def price_points() -> Column:
+    """The first series of an answer's body, null if the answer is unreadable. Later series hold volumes."""
+    return F.get(read_json("body", _CHART_SCHEMA), 0)["data"]
+
+
 def price_series(charts: DataFrame) -> DataFrame:
-    """The first series of each ISIN's newest readable chart. Later series hold volumes."""
-    points = F.get(read_json("body", _CHART_SCHEMA), 0)["data"]
-    return newest_readable(spread_documents(charts, "fetch_id"), ["isin"], points).drop("fetched_at")
+    """The ``price_points`` of each ISIN's newest readable chart."""
+    return newest_readable(spread_documents(charts, "fetch_id"), ["isin"], price_points()).drop("fetched_at")
 
 
 def series_points(series: DataFrame, date_from: date = HISTORY_START, zone: str = "UTC") -> DataFrame:
@@ -32,15 +36,19 @@ def series_points(series: DataFrame, date_from: date = HISTORY_START, zone: str
     return points.withColumn("dt", from_epoch_millis("epoch_ms", zone)).where(F.col("dt") >= date_from).drop("point")
 
 
+def has_chart() -> Column:
+    """Whether a resolved security's chart may be used. The site has none for bonds, and a stock needs a venue."""
+    kind = F.col("kind")
+    return kind.isin("etf", "fund") | ((kind == "stock") & (F.array_size("venues") > 0))
+
+
 def charted_securities(resolved: DataFrame, attributes: DataFrame) -> DataFrame:
     """The resolved securities whose charts may be used, with the attributes that their quotes carry.
 
-    The site has no bond charts, and a stock's chart counts only if it trades on an eligible venue. A stock
-    is always equities, an ETF is what its page says, and a mutual fund's page gives only its currency.
+    A stock is always equities, an ETF is what its page says, and a mutual fund's page gives only its currency.
     """
     is_stock, is_etf, is_fund = (F.col("kind") == kind for kind in ("stock", "etf", "fund"))
-    usable = resolved.where(is_etf | is_fund | (is_stock & (F.array_size("venues") > 0)))
-    return usable.join(attributes, "isin", "left").select(
+    return resolved.where(has_chart()).join(attributes, "isin", "left").select(
         "isin",
         "kind",
         F.when(is_stock, ASSET_TYPES["equities"]).when(is_etf, F.col("asset_type")).alias("asset_type"),

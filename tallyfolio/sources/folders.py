@@ -8,7 +8,7 @@ millions of small files are best archived.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.dates import DAY_PATTERN, TIME_PATTERN, read_timestamp
 from tallyfolio.functions.numbers import MONEY, PRICE, QUANTITY, read_decimal
 from tallyfolio.session import shuffle_partitions
+from tallyfolio.storage.files import write_table
+from tallyfolio.storage.scratch import materialize
 
 # The header of each column in a price file. The files do misspell the one for the asset type.
 QUOTE_HEADERS = {
@@ -53,6 +55,13 @@ class Scan:
         """The other lines as they were written, and where."""
         return self.lines.where(F.col("dt").isNull()).select("file", "record_number", "record")
 
+    def set_rejects_aside(self, path: str) -> DataFrame:
+        """Store the ``rejects`` at ``path`` and return the ``rows``, from a single reading of the files."""
+        lines = self.lines.withColumn("record", F.when(F.col("dt").isNull(), F.col("record")))
+        stored = replace(self, lines=materialize(lines, "lines"))
+        write_table(stored.rejects, path)
+        return stored.rows
+
 
 def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``content`` of each price file in a folder."""

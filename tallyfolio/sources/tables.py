@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.schemas import INPUT_TABLES
 from tallyfolio.storage.files import exists, read_table
+from tallyfolio.storage.jobs import run_together
 
 
 @dataclass(frozen=True)
@@ -27,16 +29,16 @@ class Tables:
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if some of the tables are missing or lack a declared column."""
-        problems = []
-        for name in names:
-            if not exists(self.spark, self.path(name)):
-                problems.append(f"{name} is missing")
-                continue
-            found = self.spark.read.parquet(self.path(name)).columns
-            problems += [f"{name} has no column {field}" for field in INPUT_TABLES[name].names if field not in found]
-        if problems:
+        checks = run_together(self.spark, *[partial(self._problems, name) for name in names])
+        if problems := [problem for found in checks for problem in found]:
             raise ValueError(f"The inputs in {self.folder} are incomplete: {'; '.join(problems)}.")
 
+    def _problems(self, name: str) -> list[str]:
+        if not exists(self.spark, self.path(name)):
+            return [f"{name} is missing"]
+        found = self.spark.read.parquet(self.path(name)).columns
+        return [f"{name} has no column {field}" for field in INPUT_TABLES[name].names if field not in found]
+
 
 def spread_documents(rows: DataFrame, key: str) -> DataFrame:
     """Share out a table of long texts by its unique ``key`` if it lies in too few files to keep the cores busy.

@@ -20,6 +20,9 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a local disk Hadoop would put a hidden checksum beside each file, and refuse the file once someone edits it.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 @dataclass(frozen=True)
 class CsvStore:
@@ -62,7 +65,7 @@ class CsvStore:
 
     def _overwrite(self, rows: DataFrame, header: bool) -> None:
         text = rows.select(*[F.col(name).cast("string") for name in self.schema.names])
-        writer = text.write.mode("overwrite").partitionBy(self.key)
+        writer = text.write.mode("overwrite").partitionBy(self.key).options(**_NO_CHECKSUM_FILES)
         writer.options(**_FORMAT, header=header, emptyValue="", partitionOverwriteMode="dynamic").csv(self.path)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.storage.files import make_temporary_folder, store_table
+from tallyfolio.storage.jobs import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,3 +39,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     pruning and a measured size for their choice of join.
     """
     return store_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+def materialize_together(**labelled: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent results side by side, and return them in the order given."""
+    spark = next(iter(labelled.values())).sparkSession
+    return run_together(spark, *[partial(materialize, rows, label) for label, rows in labelled.items()])

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfolio.functions import dates, numbers, text
+from tallyfolio.functions import dates, numbers, series, text
 from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.html_text import read_parameters
 from tallyfolio.functions.json_text import read_json
@@ -29,7 +31,7 @@ def check(spark):
 
 
 def test_snake_case(check):
-    check(text.snake_case, {"BuyCard": "buy_card", "BUY_CARD": "buy_card", " aBcD": " a_bc_d", "яЯ": "яя", None: None})
+    check(lambda _: text.snake_case("value"), {"BuyCard": "buy_card", "BUY_CARD": "buy_card", " aBcD": " a_bc_d", "яЯ": "яя", None: None})
 
 
 def test_site_url(check):
@@ -125,3 +127,24 @@ def test_csv_splitting_undoes_pythons_writer(check):
 )
 def test_page_parameters(items, value):
     assert read_parameters(f'<html><br><ul class="wide param_list">{items}', ["L", "other"]) == [value, None]
+
+
+def test_the_shortcut_for_enums_in_one_case_changes_no_spelling(check):
+    words = ["".join(letters) for length in range(5) for letters in product("aZ_яЯ", repeat=length)]
+    cases = {word: re.sub("(?<=[a-z])(?=[A-Z])", "_", word).lower() for word in words}
+    check(lambda _: text.snake_case("value"), cases)
+
+
+@pytest.mark.parametrize(("first", "last"), [(0, 30), (1, 29), (5, 6), (30, 30)])
+def test_a_cut_series_knows_only_the_values_of_its_own_days(spark, first, last):
+    prices = {30: 13, 0: 10, 4: 12, 5: None, 3: 11}
+    month = spark.createDataFrame(prices.items(), "day int, price int")
+    cut = month.agg(series.collect_series("price", "day").alias("all"))
+    cut = cut.select(series.cut_series("all", str(first), str(last)).alias("cut"))
+    days = cut.withColumn("day", F.explode(F.sequence(F.lit(-1), F.lit(last - first))))
+    found = days.select(series.value_known_by("cut", "day"), series.last_value("cut")).collect()
+
+    known = [None]
+    for day in range(first, last + 1):
+        known.append(prices.get(day) or known[-1])
+    assert found == [(value, known[-1]) for value in known]

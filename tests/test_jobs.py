@@ -62,6 +62,32 @@ def test_a_second_export_overwrites_only_accounts_with_an_answer(spark, tmp_path
     ]
 
 
+def test_an_export_of_one_account_type_leaves_out_the_others(spark, tmp_path):
+    tables = broker_answers(spark, tmp_path / "in", {"Main": ["1"], "Savings": ["2"]})
+    assert values(export_ledgers(tables, str(tmp_path / "out"), account_type="Savings"), "id") == ["2"]
+
+
+def test_the_backlog_lists_what_is_needed_and_unanswered(spark, tmp_path):
+    tables = broker_answers(spark, tmp_path, {"answered": ["1"], "failing": None})
+    nothing, one = {"total": 0, "currentResults": []}, {"total": 1, "currentResults": [{"id": 1}]}
+    searches = {"etf": nothing, "stock": "Try later", "fund": one}
+    write_tables(
+        tmp_path,
+        raw_operations=[delivery("1", "2024-06-03"), delivery("2", "2024-06-03", figi="unlisted")],
+        instruments=[dict(figi="F", ticker="T", isin="I")],
+        searches=[answer(body, isin="I", kind=kind) for kind, body in searches.items()],
+        charts=[answer("Try later", isin="not in the ledger")],
+        instrument_pages=[answer("<html>", isin="I")],
+    )
+    assert values(maintenance.collection_backlog(spark, tables.folder), "request", "request_key", "attempts") == [
+        ("bond_search", "I", 0),
+        ("chart", "I", 0),
+        ("instrument", "unlisted", 0),
+        ("operations", "failing", 1),
+        ("stock_search", "I", 1),
+    ]
+
+
 def test_refreshing_twice_changes_nothing_and_lists_what_was_skipped(spark, odd_dir, tmp_path):
     for _ in range(2):
         store = market.quote_history_refresh(spark, odd_dir, output=str(tmp_path))
@@ -105,7 +131,7 @@ def test_reports_from_csv_folders_follow_a_changed_split_list(spark, tmp_path):
         (tmp_path / "splits.yaml").write_text(f"stock_splits:\n  - {{isin: I, date: 2021-03-02, ratio: {ratio}}}\n")
         run = run_folder_reports(spark, settings, str(tmp_path / "quotes"), str(tmp_path / "splits.yaml"))
         assert values(run["holdings_summary"], "account", "cnt", "last_profit") == [("Main", ratio, profit)]
-    assert values(run["rejected_lines"], "record") == ["soon,1"]
+    assert values(spark.read.parquet(f"{run.folder}/rejected_quote_lines"), "record") == ["soon,1"]
 
 
 @pytest.mark.parametrize("wrong", [{"input_dir": ""}, {"output_dir": None}, {"as_of": "2024-07-01"}, {"accounts": "7"}])
@@ -192,3 +218,9 @@ def test_nightly_appends_equal_a_rebuild_and_never_rewrite(spark, odd_dir, tmp_p
         rolling.advance(known_trades.where(is_today), quotes.where(is_today), day + timedelta(1))
         assert earlier_files <= data_files(tmp_path)
     assert_same_rows(rolling.read(), whole.valuation)
+
+
+def test_the_nightly_command_makes_up_for_missed_nights(spark, odd_dir, tmp_path):
+    for as_of in ("2024-06-29", "2024-07-01", "2024-06-30"):
+        cli.main(["nightly", "--input", odd_dir, "--output", str(tmp_path), "--as-of", as_of])
+    assert_same_rows(RollingValuation(spark, str(tmp_path)).read(), expected(odd_dir, "position_valuation"))

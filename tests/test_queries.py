@@ -28,6 +28,9 @@ WITHOUT_SQL = {
 # Steps that pair everything with everything, put all rows in one task, or call Python once per row.
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1|CollectLimit")
 
+# The feed is the largest input, so branches of a plan must share one pass over it. No other scan has these columns.
+FEED_SCAN = re.compile(r"FileScan parquet \[account#\d+,id#\d+,status#")
+
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
@@ -52,6 +55,7 @@ def test_query(request, runs, name, tables):
     rows, plan = runs.pop((name, tables)).result()
     assert (rows.num_rows == 0) == (tables == "empty_dir")
     assert not UNSCALABLE_STEPS.search(plan)
+    assert len(FEED_SCAN.findall(plan.split("\n+- == Initial Plan ==")[0])) <= 1
     if name not in WITHOUT_SQL:
         assert_same_rows(rows, expected(request.getfixturevalue(tables), name))
 

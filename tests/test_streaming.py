@@ -7,15 +7,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyfolio.plans.book import Book
+from tallyfolio import cli
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.versioned import VersionedTable
 from tallyfolio.streaming.batches import STATE_SETTINGS
-from tallyfolio.streaming.candles import CandleStream
 from tallyfolio.streaming.inputs import replay, watch_folder
-from tallyfolio.streaming.ledger import LedgerStream
-from tallyfolio.streaming.positions import PositionStream
+from tallyfolio.streaming.jobs import STREAMED_TABLES, open_job
 from tallyfolio.streaming.quotes import DailyQuoteStream, PriceAlertStream
 from tallyfolio.streaming.sessions import SessionStream
 from tests.builders import book, delivery, quote, trade, values, write_parquet
@@ -24,22 +22,6 @@ from tests.odd_tables import odd_tables
 
 FEED, QUOTES = "raw_operations", "quotes"
 
-# Per query: how to make its job from a folder and the static tables, and the tables that it streams.
-JOBS = {
-    "stream_settled_ledger": (lambda path, tables: LedgerStream(path, tables["instruments"]), [FEED]),
-    "stream_trade_candles": (lambda path, tables: CandleStream(path, tables["instruments"]), [FEED]),
-    "stream_trading_sessions": (lambda path, tables: SessionStream(tables.spark, path), [FEED]),
-    "stream_daily_quotes": (lambda path, tables: DailyQuoteStream(tables.spark, path), [QUOTES]),
-    "stream_live_positions": (
-        lambda path, tables: PositionStream(path, tables["instruments"], tables["stock_splits"]),
-        [FEED, QUOTES],
-    ),
-    "stream_price_drop_alerts": (
-        lambda path, tables: PriceAlertStream(path, Book.load(tables.spark, tables.folder, AS_OF).spans),
-        [QUOTES],
-    ),
-}
-
 
 @pytest.fixture
 def land(spark, tmp_path):
@@ -53,12 +35,11 @@ def land(spark, tmp_path):
     return add
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_stream_resumes_after_failing_inside_a_batch(spark, odd_dir, tmp_path, land, monkeypatch, name):
-    make_job, inputs = JOBS[name]
     rows, path, commit = odd_tables(), str(tmp_path / "job"), VersionedTable.commit
     for part in range(3):
-        streams = [land(table, rows[table][part::3]) for table in inputs]
+        streams = [land(table, rows[table][part::3]) for table in STREAMED_TABLES[name]]
 
     def fail_after_a_commit_of_the_second_batch(table, version, *arguments, **options):
         commit(table, version, *arguments, **options)
@@ -68,11 +49,11 @@ def test_a_stream_resumes_after_failing_inside_a_batch(spark, odd_dir, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(VersionedTable, "commit", fail_after_a_commit_of_the_second_batch)
-        make_job(path, Tables(spark, odd_dir)).start(*streams).awaitTermination()
+        open_job(name, path, Tables(spark, odd_dir), AS_OF).start(*streams).awaitTermination()
 
-    job = make_job(path, Tables(spark, odd_dir))
+    job = open_job(name, path, Tables(spark, odd_dir), AS_OF)
     job.start(*streams).awaitTermination()
-    assert_same_rows(job.read(), expected(odd_dir, name))
+    assert_same_rows(job.read(), expected(odd_dir, f"stream_{name}"))
 
 
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
@@ -97,3 +78,13 @@ def test_a_late_quote_withdraws_an_alert(spark, tmp_path, land):
     assert values(job.read(), "loss") == [10]
     job.start(land(QUOTES, [quote(2, "A", 97)])).awaitTermination()
     assert job.read().isEmpty()
+
+
+def test_the_command_line_goes_on_from_its_last_run(spark, odd_dir, tmp_path, land):
+    path = str(tmp_path / "job")
+    command = ["stream", "settled_ledger", "--input", odd_dir, "--landing", str(tmp_path), "--output", path]
+    land(FEED, [delivery("cancelled", "2024-06-03"), delivery("kept", "2024-06-03")])
+    cli.main(command)
+    land(FEED, [delivery("cancelled", "2024-06-04", status="Decline"), delivery("new", "2024-06-04")])
+    cli.main(command)
+    assert values(open_job("settled_ledger", path, Tables(spark, odd_dir)).read(), "id") == ["kept", "new"]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -33,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A missing setting or input ends it with a message and the exit status 2."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
     except ValueError as problem:
@@ -134,8 +138,10 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name, query in sorted(all_queries().items()):
-        print(f"{name}: {inspect.getdoc(query)}")
+    for package, queries in groupby(all_queries().values(), inspect.getmodule):
+        print(f"\n{inspect.getdoc(package)}")
+        for query in queries:
+            print(f"  {query.__name__}: {inspect.getdoc(query)}")
 
 
 def _print(title: str, rows: DataFrame, how_many: int) -> None:

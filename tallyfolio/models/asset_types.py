@@ -16,8 +16,11 @@ from tallyfolio.storage.scratch import materialize
 # One in this many securities, chosen by a checksum of the ISIN, is kept out of training to judge the model.
 HOLD_OUT_EVERY = 5
 
-# A larger daily log return is taken for a faulty price.
-MAX_MOVE = 0.4
+# A move counts as at most this many typical ones, so that a few faulty prices can't shape a security's traits.
+MAX_MOVE = 5
+
+# Added to the median move, which is 0 for a price that seldom changes.
+LEAST_TYPICAL_MOVE = 1e-4
 
 # The model compares each security with the average moves of this many of the commonest types.
 INDEX_TYPES = 8
@@ -50,7 +53,7 @@ def predict_asset_types(daily: DataFrame, min_prices: int = 30) -> DataFrame:
 
 
 def _labelled_moves(daily: DataFrame, min_prices: int) -> DataFrame:
-    """A row per usable price with its log return ``move``, null if there is no plausible one, and the labels."""
+    """A row per usable price with its log return ``move``, the security's ``typical_move``, and its labels."""
     history = Window.partitionBy("isin").orderBy("date")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     price = F.when(F.col("close_price") > 0, F.col("close_price").cast("double"))
@@ -63,13 +66,16 @@ def _labelled_moves(daily: DataFrame, min_prices: int) -> DataFrame:
             "held_out": F.crc32(F.col("isin").cast("binary")) % HOLD_OUT_EVERY == 0,
         }
     )
+    move, limit = F.col("move"), MAX_MOVE * F.col("typical_move")
+    rows = rows.withColumn("typical_move", F.percentile(F.abs(move), 0.5).over(whole) + LEAST_TYPICAL_MOVE)
     return rows.where(price.isNotNull() & (F.col("prices") >= min_prices)).select(
         "isin",
         "date",
         "known_type",
         "held_out",
         F.when(~F.col("held_out"), F.col("known_type")).alias("training_type"),
-        F.when(F.abs("move") < MAX_MOVE, F.col("move")).alias("move"),
+        "typical_move",
+        F.when(F.abs(move) > limit, F.signum(move) * limit).otherwise(move).alias("move"),
     )
 
 
@@ -89,7 +95,7 @@ def _behaviour(moves: DataFrame, index_types: Sequence[str]) -> DataFrame:
     # The sums have one row per day.
     securities = moves.join(F.broadcast(sums), "date").groupBy("isin", "known_type", "held_out", "training_type")
     return securities.agg(
-        F.log(or_zero(F.avg(F.abs(move))) + 1e-4).alias("trait_size"),
+        F.log(F.coalesce(F.max("typical_move"), F.lit(LEAST_TYPICAL_MOVE))).alias("trait_size"),
         or_zero(F.avg(F.signum(move))).alias("trait_steadiness"),
         *[correlation(place).alias(f"trait_correlation_{place}") for place in range(len(index_types))],
     )

@@ -51,7 +51,8 @@ def latest_deliveries(deliveries: DataFrame, columns: Sequence[str], *aggregates
     """
     # Joins add this filter to only some branches of a plan. Stated for all, it lets them share one scan and shuffle.
     deliveries = deliveries.where(F.col("account").isNotNull())
-    latest = deliveries.groupBy(*OPERATION_KEY).agg(
+    # This aggregate sorts, and ids tell rows apart sooner than accounts do.
+    latest = deliveries.groupBy("id", "account").agg(
         F.max_by(F.struct(*columns), "received_at").alias("latest"),
         F.max("received_at").alias("received_at"),
         *aggregates,
@@ -67,9 +68,13 @@ def current_operations(feed: DataFrame) -> DataFrame:
 
 
 def merge_operations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two results of ``current_operations``. Their order and any overlap don't matter."""
-    first_received = F.min("first_received_at").alias("first_received_at")
-    return latest_deliveries(stored.unionByName(incoming), STATE_COLUMNS, first_received).select(*stored.columns)
+    """The ``incoming`` rows of ``current_operations``, each in the ``stored`` state if that is the newer one."""
+    old = F.col("old")
+    both = incoming.join(stored.select(*OPERATION_KEY, F.struct("*").alias("old")), list(OPERATION_KEY), "left")
+    is_outdated = old["received_at"] > F.col("received_at")
+    newer = {name: F.when(is_outdated, old[name]).otherwise(F.col(name)) for name in (*STATE_COLUMNS, "received_at")}
+    first_received = F.least(old["first_received_at"], "first_received_at")
+    return both.withColumns({**newer, "first_received_at": first_received}).drop("old")
 
 
 def reject_reason(currency: str = LEDGER_CURRENCY) -> Column:

@@ -12,7 +12,7 @@ from tallyfolio.functions.statistics import pearson
 from tallyfolio.operators.joins import lookup, pairs_in_tiles, spread_by
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.quotes import price_returns
-from tallyfolio.storage.scratch import materialize
+from tallyfolio.storage.scratch import materialize, materialize_together
 
 # With this many MinHash bands of this many rows, 99.7 percent of the pairs with a Jaccard index of 0.7 meet.
 MINHASH_BANDS = 32
@@ -26,7 +26,7 @@ def co_held_securities(holdings: DataFrame, daily: DataFrame, min_accounts: int
     reported pair has a holder outside the ``min_accounts - 1`` widest portfolios, so those, such as an omnibus
     account that holds the whole market, propose no pairs and are only looked up for the pairs of the others.
     """
-    holdings = materialize(holdings.select(*HOLDING_KEY), "holdings")
+    holdings, returns = materialize_together(holdings=holdings.select(*HOLDING_KEY), returns=_returns_by_date(daily))
     is_wide = F.col("account").isin(*[row["account"] for row in _widest(holdings, min_accounts - 1)])
     securities = holdings.groupBy("isin").agg(
         F.count("*").alias("holders"), F.collect_list(F.when(is_wide, F.col("account"))).alias("wide")
@@ -39,19 +39,24 @@ def co_held_securities(holdings: DataFrame, daily: DataFrame, min_accounts: int
     all_accounts = holdings.select(F.count_distinct("account")).scalar()
     lift = ratio("accounts", "holders_1") * ratio(all_accounts, "holders_2")
     pairs = pairs.where(F.col("accounts") >= min_accounts).select("isin_1", "isin_2", "accounts", lift.alias("lift"))
-    return _with_price_correlation(pairs, daily)
+    return _with_price_correlation(pairs, returns)
 
 
-def _with_price_correlation(pairs: DataFrame, daily: DataFrame) -> DataFrame:
-    """Each security's returns reach its pairs as one map by date, and are matched up only after the joins."""
+def _returns_by_date(daily: DataFrame) -> DataFrame:
     by_date = F.map_from_entries(F.collect_list(F.struct("date", "price_return")))
-    returns = price_returns(daily).groupBy("isin").agg(by_date.alias("returns"))
+    return price_returns(daily).groupBy("isin").agg(by_date.alias("returns"))
+
+
+def _with_price_correlation(pairs: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each security's returns reach its pairs as one map by date, and are matched up only after the joins."""
     side_by_side = F.map_zip_with(
         "returns_1",
         "returns_2",
         lambda _day, x, y: F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y"))),
     )
-    days = _on_both_sides(spread_by(pairs, "isin_1", "isin_2"), materialize(returns, "returns"), "isin")
+    # By the two securities alone, Spark would keep the few partitions in which it counted the pairs.
+    pairs = spread_by(pairs, "isin_1", "isin_2", "accounts")
+    days = _on_both_sides(pairs, returns, "isin")
     days = days.select(*pairs.columns, F.inline_outer(F.map_values(side_by_side)))
     return days.groupBy(*pairs.columns).agg(
         F.count("x").cast("int").alias("days"), pearson("x", "y", tolerance=1e-12).alias("correlation")

@@ -89,12 +89,15 @@ def return_pivot(type_returns: DataFrame, types: Mapping[str, str] = ASSET_TYPES
 
 def _correlation_triangle(type_returns: DataFrame) -> DataFrame:
     """The correlation of the return levels of an account's types with ``type_1 >= type_2`` on their common days."""
-
-    def side(number: int) -> DataFrame:
-        named = {"asset_type": f"type_{number}", "profit": f"profit_{number}"}
-        return type_returns.select("account", "date", *named).withColumnsRenamed(named)
-
-    same_day = side(1).join(side(2), ["account", "date"]).where(F.col("type_1") >= F.col("type_2"))
+    # An account has one row per asset type on a day, so each row can take along those of the types up to its own.
+    up_to_own = Window.partitionBy("account", "date").orderBy("asset_type").rowsBetween(Window.unboundedPreceding, 0)
+    partners = F.collect_list(F.struct("asset_type", "profit")).over(up_to_own)
+    same_day = type_returns.withColumn("partners", partners).select(
+        "account",
+        F.col("asset_type").alias("type_1"),
+        F.col("profit").alias("profit_1"),
+        F.inline("partners").alias("type_2", "profit_2"),
+    )
     correlation = pearson("profit_1", "profit_2", CONSTANT_RANGE)
     return same_day.groupBy("account", "type_1", "type_2").agg(
         F.when(F.col("type_1") == F.col("type_2"), F.rint(correlation)).otherwise(correlation).alias("correlation"),

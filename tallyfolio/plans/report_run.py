@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -28,6 +29,8 @@ from tallyfolio.storage.files import exists, fingerprint, is_complete, mark_comp
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import shared_folder
 
+log = logging.getLogger(__name__)
+
 REQUIRED_TABLES = (*ANSWER_TABLES, "instruments", "stock_splits", *MARKET_TABLES)
 
 # The overview's column for the number of an account's rows in each report.
@@ -86,6 +89,7 @@ class Run:
             path = f"{self.folder}/{name}"
             done = is_complete(self.spark, path)
             self._tables[name] = self.spark.read.parquet(path) if done else store_table(steps[name](), path)
+            log.info("%s %s", "Kept" if done else "Wrote", path)
 
         run_together(self.spark, *[partial(store_one, name) for name in steps])
 

@@ -10,6 +10,7 @@ from tallyfolio.functions.json_text import read_json
 from tallyfolio.functions.text import site_url
 from tallyfolio.settings import QUOTE_SITE
 from tallyfolio.sources.answers import newest_readable
+from tallyfolio.sources.tables import spread_documents
 
 # The catalogues in the order in which they are tried, each with the field of a hit that holds an attribute.
 CATALOGUES = {
@@ -69,7 +70,8 @@ def catalogue_rank(kind: Column) -> Column:
 
 def exact_matches(searches: DataFrame) -> DataFrame:
     """The ``hit`` of each ISIN and catalogue whose newest readable answer reports exactly one result."""
-    answers = newest_readable(searches.where(F.col("kind").isin(*CATALOGUES)), ["isin", "kind"], search_result())
+    searches = spread_documents(searches.where(F.col("kind").isin(*CATALOGUES)), "fetch_id")
+    answers = newest_readable(searches, ["isin", "kind"], search_result())
     answers = answers.select("isin", "kind", "fetched_at", "content.*")
     return answers.where((F.col("total") == 1) & F.col("hit").isNotNull()).drop("total")
 

@@ -43,7 +43,9 @@ class CsvStore:
         Rows are range-partitioned, so a very large key is written by many tasks, into files whose names sort
         in the order of their rows. A key listed in ``keys`` that has no rows is left with only a header.
         """
-        ranges = self._encoded(rows).repartitionByRange(shuffle_partitions(self.spark), self.key, *self.order)
+        # The partition that a row comes from divides even a mass of copies, and is the same when a task is retried.
+        placed = self._encoded(rows).withColumn("origin", F.spark_partition_id())
+        ranges = placed.repartitionByRange(shuffle_partitions(self.spark), self.key, *self.order, "origin")
         self._overwrite(ranges.sortWithinPartitions(self.key, *self.order), header=True)
         if keys is not None:
             emptied = keys.select(self.key).subtract(rows.select(self.key).distinct())

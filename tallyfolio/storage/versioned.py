@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections.abc import Sequence
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfolio.storage.files import is_complete, list_names, read_table, size_in_bytes, write_table
+from tallyfolio.storage.files import is_complete, list_names, mark_complete, read_table, size_in_bytes, write_table
+from tallyfolio.storage.jobs import run_together
+
+log = logging.getLogger(__name__)
 
 _VERSION = "_version"
-_IS_REMOVAL = "_is_removal"
 _FOLDER_NAME = re.compile(r"(\d{12})-(\d{12})")
 
 
@@ -28,12 +31,15 @@ class _Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table kept as numbered Parquet folders, each with new rows and the keys whose older rows they replace.
+    """A table kept as numbered folders, each with the ``added`` rows and the ``removed`` keys of one change.
+
+    A change costs what it holds, however large the table is. Readers ignore it until its folder is marked
+    complete, so a stop never leaves a key half replaced. Writing the last version again does nothing, so a
+    retried batch is harmless. The keys lie apart from the rows so that Spark knows their size: while they are
+    few, reading the table needs no shuffle.
 
-    A change costs what it holds, however large the table is. It is one Spark write, and readers ignore it
-    until that write is complete, so a stop never leaves a key half replaced. Writing the last version again
-    does nothing, so a retried batch is harmless. ``key`` may name single rows or whole groups, such as an
-    account. There must be only one writer at a time.
+    ``key`` may name single rows or whole groups, such as an account, or be empty for a table that only grows.
+    There must be only one writer at a time.
     """
 
     spark: SparkSession
@@ -56,11 +62,10 @@ class VersionedTable:
             return
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest}, so a writer at {version} has lost its place.")
-        change = rows.select(*self.schema.names, F.lit(False).alias(_IS_REMOVAL))
-        if replacing is not None:
-            removals = replacing.select(*self.key, F.lit(True).alias(_IS_REMOVAL))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        write_table(change.withColumn(_VERSION, F.lit(version).cast("long")), self._path(_Folder(version, version)))
+        number = F.lit(version).cast("long").alias(_VERSION)
+        removed = self._removed([]) if replacing is None or latest < 0 else replacing.select(*self.key, number)
+        self._write(_Folder(version, version), rows.select(*self.schema.names, number), removed)
+        log.info("Committed version %d of %s", version, self.path)
 
     def next_version(self) -> int:
         """The number after that of the last commit, 0 for a new table."""
@@ -69,11 +74,11 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after ``version``."""
-        return self._surviving(self._folders(version)).select(*self.schema.names)
+        return self._surviving(self._folders(version)).drop(_VERSION)
 
     def added_by(self, version: int) -> DataFrame:
         """The rows that one commit added."""
-        return self._surviving([_Folder(version, version)]).select(*self.schema.names)
+        return self._added([_Folder(version, version)]).drop(_VERSION)
 
     def compact(self, max_folders: int = 32) -> None:
         """Merge the newest folders into one once readers have more than ``max_folders`` to combine.
@@ -91,15 +96,20 @@ class VersionedTable:
                 break
             merged.insert(0, older.pop())
             merged_size += size
-        content = self._surviving(merged)
-        if older and self.key:
-            removals = self._scan(merged).where(F.col(_IS_REMOVAL)).groupBy(*self.key, _IS_REMOVAL)
-            content = content.unionByName(removals.agg(F.max(_VERSION).alias(_VERSION)), allowMissingColumns=True)
-        write_table(content, self._path(_Folder(merged[0].first, merged[-1].last)))
+        # The removed keys are still needed only if older folders remain.
+        removed = self._removed(merged if older else []).groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+        self._write(_Folder(merged[0].first, merged[-1].last), self._surviving(merged), removed)
 
     def _path(self, folder: _Folder) -> str:
         return f"{self.path}/{folder.first:012d}-{folder.last:012d}"
 
+    def _write(self, folder: _Folder, added: DataFrame, removed: DataFrame) -> None:
+        path = self._path(folder)
+        run_together(
+            self.spark, lambda: write_table(added, f"{path}/added"), lambda: write_table(removed, f"{path}/removed")
+        )
+        mark_complete(self.spark, path)
+
     def _folders(self, version: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold all commits up to ``version``, oldest first."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
@@ -113,15 +123,21 @@ class VersionedTable:
 
     def _surviving(self, folders: Sequence[_Folder]) -> DataFrame:
         """The rows of some folders that no later commit among them removes."""
-        rows = self._scan(folders).where(~F.col(_IS_REMOVAL))
+        rows = self._added(folders)
         if not self.key or len(folders) < 2:
             return rows
-        removals = self._scan(folders[1:]).where(F.col(_IS_REMOVAL))
-        same_key = [rows[name] == removals[name] for name in self.key]
-        return rows.join(removals, [*same_key, rows[_VERSION] < removals[_VERSION]], "left_anti")
+        removed = self._removed(folders[1:])
+        same_key = [rows[name] == removed[name] for name in self.key]
+        return rows.join(removed, [*same_key, rows[_VERSION] < removed[_VERSION]], "left_anti")
+
+    def _added(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._scan(folders, "added", self.schema.names)
+
+    def _removed(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self._scan(folders, "removed", self.key)
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        schema = StructType(list(self.schema.fields)).add(_IS_REMOVAL, "boolean").add(_VERSION, "long")
+    def _scan(self, folders: Sequence[_Folder], part: str, columns: Sequence[str]) -> DataFrame:
+        schema = StructType([self.schema[name] for name in columns]).add(_VERSION, "long")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return read_table(self.spark, schema, *map(self._path, folders))
+        return read_table(self.spark, schema, *[f"{self._path(folder)}/{part}" for folder in folders])

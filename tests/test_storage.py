@@ -51,6 +51,20 @@ def test_a_large_account_is_written_in_time_order_by_many_tasks(spark, tmp_path,
     assert len(parts) > 5 and len(times) == 200 and times == sorted(times)
 
 
+def test_a_mass_of_copies_is_written_whole_by_many_tasks(spark, tmp_path):
+    store = ledger_store(spark, str(tmp_path))
+    store.replace(ledger(spark, [trade(1, "A", 1, 1)] * 200).repartition(8))
+    assert len(list(tmp_path.glob("account=a/*.csv"))) > 2 and store.read().count() == 200
+
+
+def test_a_csv_file_can_be_corrected_by_hand(spark, tmp_path):
+    store = ledger_store(spark, str(tmp_path))
+    store.replace(ledger(spark, [trade(1, "wrong", 1, 1)]))
+    (file,) = tmp_path.glob("account=a/*.csv")
+    file.write_text(file.read_text().replace("wrong", "right"))
+    assert values(store.read(), "isin") == ["right"]
+
+
 def test_a_rerun_replaces_only_the_partitions_it_covers(spark, tmp_path):
     may, june = date(2024, 5, 1), date(2024, 6, 1)
     files.store_partitions(spark.createDataFrame([(may, 1), (june, 2)], "month date, n int"), str(tmp_path), "month")
@@ -98,7 +112,7 @@ def test_compaction_changes_no_version(pairs, tmp_path):
         table.compact(max_folders=2)
         history.append(sorted([added, *[row for row in history[-1] if row[0] != removed]]))
     assert [contents(table, version) for version in range(7)] == history
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) <= 2
+    assert len({path.rsplit("/", 3)[1] for path in table.read().inputFiles()}) <= 2
 
 
 def test_compacting_small_changes_leaves_a_large_table_alone(spark, pairs, tmp_path):
@@ -112,6 +126,14 @@ def test_compacting_small_changes_leaves_a_large_table_alone(spark, pairs, tmp_p
     assert values(table.read().where("key IN ('0', '1', '2')"), "key", "value") == [("0", "2")]
 
 
+def test_a_table_with_few_removed_keys_is_read_without_a_shuffle(spark, pairs, tmp_path, settings):
+    large = spark.range(5000).selectExpr("string(id) AS key", "md5(string(id)) AS value")
+    table = VersionedTable.create(str(tmp_path), pairs("a1", "b1"), ["key"])
+    table.commit(1, large, replacing=pairs("a-"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "hashpartitioning" not in executed_plan(table.read()) and table.read().count() == 5001
+
+
 def session(master, folder=None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)

@@ -21,9 +21,9 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def with_decoded(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for values that are costly to decode from text. The new columns come last.
+    """``withColumns`` for costly values, such as those decoded from text. The new columns come last.
 
-    Spark moves later filters below a projection by copying its expressions into them, which decodes the text
+    Spark moves later filters below a projection by copying its expressions into them, which computes a value
     again for every mention. It doesn't move them below a generator, so the values come from one of a single row.
     """
     decoded = F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))

@@ -96,8 +96,9 @@ def by_day(spans: DataFrame) -> DataFrame:
 
 def by_month(spans: DataFrame) -> DataFrame:
     """Cut spans at month ends, and add the ``month`` of each part."""
-    parts = spans.withColumn("month", F.explode(F.sequence(F.lit(0), months_apart("first_day", "last_day"))))
-    return parts.withColumn("month", F.add_months(month_of("first_day"), "month")).withColumns(
+    parts = spans.withColumn("part", F.explode(F.sequence(F.lit(0), months_apart("first_day", "last_day"))))
+    parts = parts.withColumn("month", F.add_months(month_of("first_day"), "part")).drop("part")
+    return parts.withColumns(
         {"first_day": F.greatest("first_day", "month"), "last_day": F.least("last_day", F.last_day("month"))}
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -26,7 +26,7 @@ from tallyfolio.operators.valuation import (
     value_last_days,
 )
 from tallyfolio.settings import LEDGER_CURRENCY
-from tallyfolio.sources.tables import Tables
+from tallyfolio.sources.tables import NamedTables, Tables
 
 
 def feed_ledger(
@@ -44,7 +44,7 @@ class Book:
     """
 
     ledger: DataFrame
-    market: Tables | Mapping[str, DataFrame]
+    market: NamedTables
     as_of: date
 
     @classmethod

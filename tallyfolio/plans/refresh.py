@@ -9,21 +9,21 @@ from tallyfolio.operators.joins import lookup
 from tallyfolio.sources.catalogues import resolve_instruments, search_hits
 from tallyfolio.sources.charts import chart_quotes, charted_securities
 from tallyfolio.sources.pages import page_attributes
-from tallyfolio.sources.tables import Tables
+from tallyfolio.sources.tables import NamedTables, Tables
 from tallyfolio.storage.csv_store import quote_store
 from tallyfolio.storage.files import is_complete, mark_complete, write_table
 from tallyfolio.storage.jobs import run_together
-from tallyfolio.storage.scratch import materialize
+from tallyfolio.storage.scratch import materialize, materialize_together
 
-MARKET_TABLES = ("quotes", "searches", "charts", "instrument_pages")
+MARKET_LOGS = ("searches", "charts", "instrument_pages")
 
 
-def resolved_securities(tables: Tables) -> DataFrame:
+def resolved_securities(tables: NamedTables) -> DataFrame:
     """The catalogue entry of every searched ISIN that has an exact match."""
     return resolve_instruments(search_hits(tables["searches"]))
 
 
-def collected_quotes(tables: Tables, resolved: DataFrame) -> DataFrame:
+def collected_quotes(tables: NamedTables, resolved: DataFrame) -> DataFrame:
     """The quotes in the collected charts of some resolved securities, with the attributes from their pages."""
     return chart_quotes(charted_securities(resolved, page_attributes(tables["instrument_pages"])), tables["charts"])
 
@@ -36,8 +36,13 @@ def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> D
     """
     spark = tables.spark
     store = quote_store(spark, f"{output}/quotes")
-    searched = materialize(wanted.join(resolved_securities(tables), "isin", "left"), "wanted")
-    fresh = materialize(collected_quotes(tables, searched).drop("kind"), "fresh-quotes")
+    # Only the wanted securities' answers are decoded, which for a few accounts is a small part of the logs.
+    wanted = materialize(wanted, "wanted")
+    logs = {name: lookup(tables[name], wanted, ["isin"], "left_semi") for name in MARKET_LOGS}
+    resolved = resolved_securities(logs)
+    searched, fresh = materialize_together(
+        searched=wanted.join(resolved, "isin", "left"), charted=collected_quotes(logs, resolved).drop("kind")
+    )
     refreshed = fresh.select("isin").distinct()
 
     def write_histories() -> None:

@@ -21,7 +21,7 @@ from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import gather_by, price_spans, value_days
 from tallyfolio.plans.export import ANSWER_TABLES, export_ledgers
-from tallyfolio.plans.refresh import MARKET_TABLES, refresh_quote_histories
+from tallyfolio.plans.refresh import MARKET_LOGS, refresh_quote_histories
 from tallyfolio.sources.folders import read_ledger_folder, read_quote_folder, scan_ledger_files, scan_quote_files
 from tallyfolio.sources.split_list import read_split_list, splits_from_entries
 from tallyfolio.sources.tables import Tables
@@ -31,7 +31,7 @@ from tallyfolio.storage.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-REQUIRED_TABLES = (*ANSWER_TABLES, "instruments", "stock_splits", *MARKET_TABLES)
+REQUIRED_TABLES = (*ANSWER_TABLES, "instruments", "stock_splits", "quotes", *MARKET_LOGS)
 
 # The overview's column for the number of an account's rows in each report.
 REPORT_COUNTS = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,6 +40,10 @@ class Tables:
         return [f"{name} has no column {field}" for field in INPUT_TABLES[name].names if field not in found]
 
 
+# Input tables by name, whether read from a folder or prepared by the caller.
+NamedTables = Tables | Mapping[str, DataFrame]
+
+
 def spread_documents(rows: DataFrame, key: str) -> DataFrame:
     """Share out a table of long texts by its unique ``key`` if it lies in too few files to keep the cores busy.
 

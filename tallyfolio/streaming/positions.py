@@ -35,9 +35,9 @@ class PositionStream:
 
     def start(self, feed: DataFrame, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow both streams, from where the last run in this folder stopped."""
-        quote = F.struct("isin", F.col("dt").alias("quote_dt"), "close_price").alias("quote")
-        priced = quotes.where(F.col("close_price").isNotNull()).select(quote)
-        events = operation_updates(feed).unionByName(priced, allowMissingColumns=True)
+        latest = F.max(F.struct(F.col("dt").alias("quote_dt"), "close_price", "isin")).alias("quote")
+        prices = quotes.where(F.col("close_price").isNotNull()).groupBy("isin").agg(latest).select("quote")
+        events = operation_updates(feed).unionByName(prices, allowMissingColumns=True)
         return start_batches(events, self.path, self.apply, interval)
 
     def read(self) -> DataFrame:
@@ -45,7 +45,7 @@ class PositionStream:
         return open_positions(self.table.read())
 
     def apply(self, events: DataFrame, number: int) -> None:
-        """Commit one batch of operation updates and quotes."""
+        """Commit one batch of operation updates and of the quoted securities' latest prices."""
         is_quote = F.col("quote").isNotNull()
         changes, _ = run_together(
             self.spark,
@@ -75,13 +75,8 @@ class PositionStream:
         changes = _sum_positions(effect(added, 1).unionByName(effect(taken_back, -1)))
         return store_table(changes, f"{self.path}/batch-positions")
 
-    def _apply_quotes(self, quotes: DataFrame, number: int) -> None:
-        """Store the prices that are newer than the stored ones."""
-        quote = F.struct("quote_dt", "close_price")
-        newest = quotes.groupBy("isin").agg(F.max(quote).alias("new"))
-        both = newest.join(self.prices.read(number - 1).select("isin", quote.alias("old")), "isin", "left")
-        newer = both.where(F.col("old").isNull() | (F.col("new") > F.col("old"))).select("isin", "new.*")
-        self.prices.commit(number, newer, replacing=newer)
+    def _apply_quotes(self, prices: DataFrame, number: int) -> None:
+        self.prices.commit(number, prices, replacing=prices)
         self.prices.compact()
 
 

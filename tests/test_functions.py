@@ -31,7 +31,8 @@ def check(spark):
 
 
 def test_snake_case(check):
-    check(lambda _: text.snake_case("value"), {"BuyCard": "buy_card", "BUY_CARD": "buy_card", " aBcD": " a_bc_d", "яЯ": "яя", None: None})
+    cases = {"BuyCard": "buy_card", "BUY_CARD": "buy_card", " aBcD": " a_bc_d", "яЯ": "яя", None: None}
+    check(lambda _: text.snake_case("value"), cases)
 
 
 def test_site_url(check):

@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from tallyfolio.operators.drawing import return_charts
-from tallyfolio.plans.book import Book
+from tallyfolio.plans.book import Book, feed_ledger
 from tallyfolio.plans.nightly import RollingValuation
 from tallyfolio.plans.report_run import Run, RunSettings, run_folder_reports, run_overview, run_reports
 from tallyfolio.queries.catalog import all_queries
@@ -21,6 +21,7 @@ from tallyfolio.session import build_session
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import store_table, write_text
 from tallyfolio.streaming.jobs import STREAMED_TABLES, follow_landing
+from tallyfolio.streaming.ledger import LedgerStream
 
 # The reports that a run prints for chosen accounts, and the column that orders each within an account.
 PRINTED_REPORTS = {
@@ -70,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--input", required=True, help="folder of the input tables")
     nightly.add_argument("--output", required=True, help="folder of the valuation and its state")
     nightly.add_argument("--as-of", required=True, type=date.fromisoformat, help="it ends on the day before")
+    nightly.add_argument("--ledger", help="output of the settled_ledger stream, read instead of the whole feed")
     nightly.set_defaults(command=_nightly)
 
     stream = commands.add_parser("stream", help="keep a table current from the files that land in a folder")
@@ -113,10 +115,18 @@ def _present(run: Run, options: argparse.Namespace) -> None:
 
 
 def _nightly(options: argparse.Namespace) -> None:
-    spark = build_session()
-    Tables(spark, options.input).require(["raw_operations", "instruments", "stock_splits", "quotes"])
-    book = Book.load(spark, options.input, options.as_of)
-    RollingValuation(spark, options.output).roll_to(book.trades, book.quotes, options.as_of)
+    tables = Tables(build_session(), options.input)
+    tables.require(["instruments", "stock_splits", "quotes"])
+    if options.ledger:
+        stream = LedgerStream(options.ledger, tables["instruments"])
+        if stream.table.next_version() == 0:
+            raise ValueError(f"There is no streamed ledger in {options.ledger}.")
+        ledger = stream.read()
+    else:
+        tables.require(["raw_operations"])
+        ledger = feed_ledger(tables)
+    book = Book(ledger, tables, options.as_of)
+    RollingValuation(tables.spark, options.output).roll_to(book.trades, book.quotes, options.as_of)
 
 
 def _stream(options: argparse.Namespace) -> None:

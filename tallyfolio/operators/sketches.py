@@ -10,8 +10,8 @@ from tallyfolio.functions.dates import month_of
 # 2 ** 14 registers give a standard error of 0.8 percent in at most 8 KB.
 HLL_PRECISION = 14
 
-# A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 1000
+# A quantile's rank is off by at most one in this many rows. Every task ships a sketch of about this size per group.
+QUANTILE_ACCURACY = 250
 
 # A frequent-items sketch with this many counters miscounts by less than 0.1 percent of all rows.
 TRACKED_SECURITIES = 4096

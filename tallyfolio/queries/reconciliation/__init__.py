@@ -11,9 +11,15 @@ from tallyfolio.operators.ledger import current_operations
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.broker import cash_balances
+from tallyfolio.sources.checks import check_inputs
 from tallyfolio.sources.tables import Tables
 
 
+def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input table, how many rows lack a key and how many keys are ambiguous. All jobs assume that none are."""
+    return check_inputs(Tables(spark, data_dir))
+
+
 def fill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The done trades whose exchange fills don't add up to the booked quantity or payment."""
     return reconciliation.fill_reconciliation(Tables(spark, data_dir)["raw_operations"])

@@ -21,6 +21,8 @@ from tallyfolio.settings import AS_OF
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.csv_store import balance_store, ledger_store
 from tallyfolio.storage.scratch import materialize
+from tallyfolio.streaming.inputs import replay
+from tallyfolio.streaming.ledger import LedgerStream
 from tests.builders import answer, delivery, values, write_files, write_tables
 from tests.compare import assert_same_rows, expected
 
@@ -221,6 +223,12 @@ def test_nightly_appends_equal_a_rebuild_and_never_rewrite(spark, odd_dir, tmp_p
 
 
 def test_the_nightly_command_makes_up_for_missed_nights(spark, odd_dir, tmp_path):
-    for as_of in ("2024-06-29", "2024-07-01", "2024-06-30"):
-        cli.main(["nightly", "--input", odd_dir, "--output", str(tmp_path), "--as-of", as_of])
+    tables, streamed = Tables(spark, odd_dir), str(tmp_path / "streamed")
+    nightly = ["nightly", "--input", odd_dir, "--output", str(tmp_path), "--as-of"]
+    cli.main([*nightly, "2024-06-29"])
+    with pytest.raises(SystemExit):
+        cli.main([*nightly, "2024-07-01", "--ledger", streamed])
+    LedgerStream(streamed, tables["instruments"]).start(replay(tables, "raw_operations")).awaitTermination()
+    cli.main([*nightly, "2024-07-01", "--ledger", streamed])
+    cli.main([*nightly, "2024-06-30"])
     assert_same_rows(RollingValuation(spark, str(tmp_path)).read(), expected(odd_dir, "position_valuation"))

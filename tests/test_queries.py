@@ -55,7 +55,8 @@ def test_query(request, runs, name, tables):
     rows, plan = runs.pop((name, tables)).result()
     assert (rows.num_rows == 0) == (tables == "empty_dir")
     assert not UNSCALABLE_STEPS.search(plan)
-    assert len(FEED_SCAN.findall(plan.split("\n+- == Initial Plan ==")[0])) <= 1
+    final_plan = plan.partition("\n+- == Initial Plan ==")[0]
+    assert len(FEED_SCAN.findall(final_plan)) <= 1
     if name not in WITHOUT_SQL:
         assert_same_rows(rows, expected(request.getfixturevalue(tables), name))
 

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 
 from tallyfolio.queries import files
-from tallyfolio.sources import broker, catalogues
+from tallyfolio.sources import broker, catalogues, checks
 from tallyfolio.sources.tables import Tables
-from tests.builders import answer, frame, values, write_files, write_tables
+from tests.builders import answer, delivery, frame, values, write_files, write_tables
 
 
 def test_the_newest_readable_answer_counts_even_if_empty(spark):
@@ -80,3 +80,15 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     spark.createDataFrame([("F", "T")], "figi string, ticker string").write.parquet(tables.path("instruments"))
     with pytest.raises(ValueError, match="charts is missing; instruments has no column isin"):
         tables.require(["quotes", "charts", "instruments"])
+
+
+def test_copies_pass_the_input_checks_and_contradictions_dont(spark):
+    copies = [delivery("1", "2024-06-03")] * 3
+    contradicting = [delivery("2", "2024-06-03", quantity=None), delivery("2", "2024-06-03", quantity_executed=None)]
+    feed = frame(spark, "raw_operations", [*copies, *contradicting, delivery("3", "2024-06-03", account=None)])
+    assert checks.check_table("raw_operations", feed).collect() == [("raw_operations", 6, 1, 1)]
+
+
+def test_a_repeated_instrument_fails_the_input_checks(spark):
+    instruments = frame(spark, "instruments", [dict(figi="F"), dict(figi="F"), dict(figi="G")])
+    assert checks.check_table("instruments", instruments).collect() == [("instruments", 3, 0, 1)]

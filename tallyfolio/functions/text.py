@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import ColumnOrName
+from tallyfolio.settings import BROKER_ENUMS
 
 
-def snake_case(name: str) -> Column:
-    """One spelling for the enums in a column: ``BuyCard``, ``BUY_CARD`` and ``buy_card`` all give ``buy_card``.
+def snake_case(name: ColumnOrName, usual: Sequence[str] = ()) -> Column:
+    """One spelling for enum names: ``BuyCard``, ``BUY_CARD`` and ``buy_card`` all give ``buy_card``.
 
-    Most values are in one case after their first letter, and are spared the much slower regular expression.
+    Those three spellings of the ``usual`` results are looked up, which spares nearly every row the much slower
+    regular expression and case mapping.
     """
-    in_one_case = F.expr(f"substr(`{name}`, 2) = lower(substr(`{name}`, 2)) OR `{name}` = upper(`{name}`)")
-    return F.lower(F.when(in_one_case, F.col(name)).otherwise(F.regexp_replace(name, "([a-z])([A-Z])", "$1_$2")))
+    respelled = F.lower(F.regexp_replace(name, "([a-z])([A-Z])", "$1_$2"))
+    known = {spelling: word for word in usual for spelling in (word.title().replace("_", ""), word.upper(), word)}
+    # Spark folds this into a constant map.
+    spellings = F.from_json(F.lit(json.dumps(known)), "map<string, string>")
+    return F.coalesce(F.try_element_at(spellings, name), respelled)
+
+
+def broker_enum(name: str) -> Column:
+    """One of the broker's enum columns in ``snake_case``."""
+    return snake_case(name, BROKER_ENUMS[name])
 
 
 def site_url(link: ColumnOrName, site: str) -> Column:

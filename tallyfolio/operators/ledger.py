@@ -12,12 +12,12 @@ from tallyfolio import schemas
 from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import wall_clock
 from tallyfolio.functions.numbers import as_money, as_quantity, or_zero
-from tallyfolio.functions.text import snake_case
+from tallyfolio.functions.text import broker_enum
 from tallyfolio.operators.joins import lookup
-from tallyfolio.settings import COMMISSION_TYPE, HISTORY_START, LEDGER_CURRENCY
+from tallyfolio.settings import BROKER_ENUMS, COMMISSION_TYPE, HISTORY_START, LEDGER_CURRENCY
 
 OPERATION_KEY = ("account", "id")
-ENUM_COLUMNS = ("status", "operation_type", "instrument_type", "currency")
+ENUM_COLUMNS = tuple(BROKER_ENUMS)
 AMOUNT_COLUMNS = ("price", "payment", "quantity_executed", "commission")
 
 # What a delivery says about its operation, once typed.
@@ -29,7 +29,7 @@ BOOKED_COLUMNS = ("dt", "operation_type", "instrument_type", "figi", "count", "u
 
 def unwrap_fields(feed: DataFrame) -> DataFrame:
     """Give the enums one spelling, and reduce the commission record to its amount."""
-    respelled = with_decoded(feed, {name: snake_case(name) for name in ENUM_COLUMNS})
+    respelled = with_decoded(feed, {name: broker_enum(name) for name in ENUM_COLUMNS})
     return respelled.withColumn("commission", F.col("commission.value"))
 
 

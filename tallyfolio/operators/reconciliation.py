@@ -12,7 +12,7 @@ from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import day_of, each_day, month_of
 from tallyfolio.functions.json_text import read_json
 from tallyfolio.functions.numbers import as_money, money_total, or_zero, ratio, read_decimal, read_whole_number, total
-from tallyfolio.functions.text import snake_case
+from tallyfolio.functions.text import broker_enum
 from tallyfolio.operators.cash import done
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ledger import OPERATION_KEY, latest_deliveries
@@ -34,19 +34,9 @@ RATE_TOLERANCE = 0.01
 def fill_reconciliation(feed: DataFrame) -> DataFrame:
     """The done trades whose exchange fills are missing, or don't add up to the booked quantity or payment."""
     latest = latest_deliveries(feed, ["status", "operation_type", "quantity_executed", "payment", "trades"])
-    trades = done(with_decoded(latest, {name: snake_case(name) for name in ("status", "operation_type")}))
-    listed = F.posexplode_outer(read_json("trades", "array<struct<price: string, quantity: string>>"))
-    booked = [*OPERATION_KEY, "quantity_executed", "payment"]
-    fills = trades.where(is_trade()).select(*booked, listed.alias("place", "fill"))
-    units = F.when(F.col("place").isNotNull(), or_zero(read_whole_number("fill.quantity")))
-    # These two widths multiply without rounding.
-    amount = or_zero(read_decimal("fill.price", "decimal(24,12)")) * F.col("units").try_cast("decimal(13,0)")
-    trades = fills.withColumn("units", units).groupBy(*booked)
-    trades = trades.agg(
-        (F.max("place") + 1).alias("fills"),
-        F.try_sum("units").alias("filled_quantity"),
-        F.try_sum(amount).alias("filled_amount"),
-    )
+    trades = done(with_decoded(latest, {name: broker_enum(name) for name in ("status", "operation_type")}))
+    fills = read_json("trades", "array<struct<price: string, quantity: string>>")
+    trades = with_decoded(trades.where(is_trade()), {"filled": _add_up(fills)}).select("*", "filled.*")
     amount_gap = F.abs(F.abs("payment") - F.col("filled_amount"))
     problem = (
         F.when(F.col("fills").isNull(), "no_fills")
@@ -64,6 +54,23 @@ def fill_reconciliation(feed: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
+def _add_up(fills: Column) -> Column:
+    """The number, units and exact worth of some fills, or null without any. A missing number adds nothing."""
+
+    def sums(count: Column, units: Column, worth: Column) -> Column:
+        exact_worth = worth.try_cast("decimal(37,12)")
+        return F.struct(count.alias("fills"), units.alias("filled_quantity"), exact_worth.alias("filled_amount"))
+
+    def add(so_far: Column, fill: Column) -> Column:
+        units = or_zero(read_whole_number(fill["quantity"]))
+        # These widths multiply and add without rounding.
+        worth = or_zero(read_decimal(fill["price"], "decimal(24,12)")) * units.try_cast("decimal(12,0)")
+        return sums(so_far["fills"] + 1, F.try_add(so_far["filled_quantity"], units), so_far["filled_amount"] + worth)
+
+    nothing = sums(F.lit(0), F.lit(0).cast("bigint"), F.lit(0))
+    return F.aggregate(fills, nothing, add, lambda result: F.when(result["fills"] > 0, result))
+
+
 def commission_reconciliation(operations: DataFrame) -> DataFrame:
     """The days on which the commissions ``charged`` to an account differ from those ``stated`` on its operations."""
     is_charge = F.col("operation_type").eqNullSafe(COMMISSION_TYPE)

@@ -93,8 +93,9 @@ def split_restatement(
     output: str | None = None,
 ) -> DataFrame:
     """Store the positions under the splits before ``listed_before``, restate them for the rest, and list changes."""
-    book = Book.load(spark, data_dir, as_of)
-    splits, was_listed = book.market["stock_splits"], F.col("date") < listed_before
+    tables = Tables(spark, data_dir)
+    book = Book(materialize(feed_ledger(tables), "ledger"), tables, as_of)
+    splits, was_listed = tables["stock_splits"], F.col("date") < listed_before
     path = f"{output or scratch_folder(spark, 'restatement')}/position_spans"
     table = restatements.store_positions(replace(book, market={"stock_splits": splits.where(was_listed)}), path)
     return restatements.restate_positions(table, book, splits.where(~was_listed))

@@ -20,6 +20,15 @@ TRADE_TYPES = ("buy", "buy_card", "sell")
 INCOME_TYPES = ("dividend", "coupon")
 TAX_TYPES = ("tax_dividend", "tax_coupon")
 COMMISSION_TYPE = "broker_commission"
+CASH_TYPES = ("pay_in", "pay_out", "service_commission")
+
+# The values that the broker's enum columns usually hold. Any other value is kept too.
+BROKER_ENUMS = {
+    "status": ("done", "progress", "decline"),
+    "operation_type": (*TRADE_TYPES, COMMISSION_TYPE, *INCOME_TYPES, *TAX_TYPES, *CASH_TYPES),
+    "instrument_type": ("stock", "etf", "bond", "currency"),
+    "currency": ("rub", "usd", "eur"),
+}
 
 # The tickers under which foreign currencies trade against the rouble.
 CURRENCY_TICKERS = {"USDRUB": "usd", "EURRUB": "eur"}

@@ -12,7 +12,7 @@ from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import wall_clock
 from tallyfolio.functions.json_text import read_json
 from tallyfolio.functions.numbers import MONEY, PRICE, read_decimal, read_whole_number
-from tallyfolio.functions.text import snake_case
+from tallyfolio.functions.text import broker_enum
 from tallyfolio.settings import HISTORY_START
 from tallyfolio.sources.answers import failures, newest_readable, sift_answers
 from tallyfolio.sources.tables import spread_documents
@@ -91,11 +91,11 @@ def history_operations(histories: DataFrame, date_from: date = HISTORY_START) ->
         "position",
         "id",
         "dt",
-        snake_case("status").alias("status"),
-        snake_case("operation_type").alias("operation_type"),
-        snake_case("instrument_type").alias("instrument_type"),
+        broker_enum("status").alias("status"),
+        broker_enum("operation_type").alias("operation_type"),
+        broker_enum("instrument_type").alias("instrument_type"),
         "figi",
-        snake_case("currency").alias("currency"),
+        broker_enum("currency").alias("currency"),
         read_decimal("price", PRICE).alias("price"),
         read_decimal("payment", MONEY).alias("payment"),
         read_whole_number("quantity").alias("quantity"),

@@ -7,7 +7,7 @@ import io
 import re
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import product
+from itertools import chain, product
 from random import Random
 
 import pytest
@@ -17,6 +17,9 @@ from tallyfolio.functions import dates, numbers, series, text
 from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.html_text import read_parameters
 from tallyfolio.functions.json_text import read_json
+from tallyfolio.settings import BROKER_ENUMS
+
+SPELLINGS = (str.lower, str.upper, str.title, lambda word: word.title().replace("_", ""))
 
 
 @pytest.fixture
@@ -32,7 +35,7 @@ def check(spark):
 
 def test_snake_case(check):
     cases = {"BuyCard": "buy_card", "BUY_CARD": "buy_card", " aBcD": " a_bc_d", "яЯ": "яя", None: None}
-    check(lambda _: text.snake_case("value"), cases)
+    check(text.snake_case, cases)
 
 
 def test_site_url(check):
@@ -130,10 +133,11 @@ def test_page_parameters(items, value):
     assert read_parameters(f'<html><br><ul class="wide param_list">{items}', ["L", "other"]) == [value, None]
 
 
-def test_the_shortcut_for_enums_in_one_case_changes_no_spelling(check):
-    words = ["".join(letters) for length in range(5) for letters in product("aZ_яЯ", repeat=length)]
+def test_looking_up_the_usual_enums_changes_no_spelling(check):
+    words = ["".join(letters) for length in range(6) for letters in product("aA_яЯ", repeat=length)]
+    words += [spell(word) for usual in BROKER_ENUMS.values() for word in usual for spell in SPELLINGS]
     cases = {word: re.sub("(?<=[a-z])(?=[A-Z])", "_", word).lower() for word in words}
-    check(lambda _: text.snake_case("value"), cases)
+    check(lambda value: text.snake_case(value, ["aa", "aa_aa", *chain(*BROKER_ENUMS.values())]), cases)
 
 
 @pytest.mark.parametrize(("first", "last"), [(0, 30), (1, 29), (5, 6), (30, 30)])

@@ -1,4 +1,4 @@
-"""Trading activity over time: cohorts of accounts, sessions of orders and daily candles of securities."""
+"""Activity over time: cohorts of accounts, delays of the feed, sessions of orders and candles of securities."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_before, day_of, each_month, is_month_end, month_of
-from tallyfolio.functions.numbers import money_total, ratio
+from tallyfolio.functions.numbers import money_total, percent, ratio
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ledger import unwrap_fields
 from tallyfolio.operators.positions import by_month
@@ -46,6 +46,23 @@ def cohort_retention(trades: DataFrame, spans: DataFrame, as_of: date) -> DataFr
     )
 
 
+def feed_delays(operations: DataFrame) -> DataFrame:
+    """Each month's ``current_operations`` by the calendar days that passed until their last delivery.
+
+    ``percent_final`` of the month's operations had their last state within that many days, which tells how long
+    a day's figures stay open to restatement. ``redelivered`` counts those that had also come earlier.
+    """
+    # An operation is dated in local time and its arrival in UTC, so it can seem to arrive on the day before.
+    delay = F.greatest(F.datediff(day_of("received_at"), day_of("dt")), F.lit(0))
+    delays = operations.dropna(subset=["dt"]).groupBy(month_of(day_of("dt")).alias("month"), delay.alias("delay_days"))
+    delays = delays.agg(
+        F.count("*").alias("operations"),
+        F.count_if(F.col("received_at") > F.col("first_received_at")).alias("redelivered"),
+    )
+    month, counted = Window.partitionBy("month"), F.sum("operations")
+    return delays.withColumn("percent_final", percent(counted.over(month.orderBy("delay_days")), counted.over(month)))
+
+
 def order_messages(feed: DataFrame) -> DataFrame:
     """The feed's deliveries about buys and sells, whatever their status."""
     return unwrap_fields(feed).where(is_trade()).select("account", "id", "figi", "received_at")

@@ -14,7 +14,7 @@ from tallyfolio.functions.columns import evaluated_once
 from tallyfolio.functions.dates import day_before, is_month_end, month_of
 from tallyfolio.functions.numbers import as_money, money_total, or_zero, percent, ratio
 from tallyfolio.functions.statistics import slope
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import lookup, spread_by
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.operators.trades import before, is_buy, is_sell, is_trade
@@ -192,7 +192,8 @@ def money_weighted_return(flows: DataFrame, final_valuation: DataFrame, as_of: d
     days = traded.unionByName(held, allowMissingColumns=True).groupBy("account", "date")
     days = days.agg(F.sum("amount").cast("double").alias("amount"), F.sum("final_value").alias("final_value"))
     years = F.datediff(F.lit(day_before(as_of)), "date") / 365
-    accounts = days.groupBy("account").agg(
+    accounts = spread_by(days, "account").groupBy("account")
+    accounts = accounts.agg(
         money_total("final_value").alias("final_value"),
         F.sort_array(F.collect_list(F.struct(years.alias("years"), "amount"))).alias("flows"),
     )

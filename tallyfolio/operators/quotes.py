@@ -14,7 +14,8 @@ from tallyfolio.functions.numbers import PRICE, ratio
 from tallyfolio.operators.trades import before
 from tallyfolio.settings import ASSET_TYPES
 
-QUOTE_FIELDS = ("close_price", "asset_type", "geography", "currency")
+QUOTE_ATTRIBUTES = ("asset_type", "geography", "currency")
+QUOTE_FIELDS = ("close_price", *QUOTE_ATTRIBUTES)
 TRADING_DAYS_PER_YEAR = 252
 
 
@@ -126,6 +127,25 @@ def rolling_volatility(daily: DataFrame, moves: int = 20) -> DataFrame:
     return returns.where(F.col("seen") >= moves).drop("seen")
 
 
+def attribute_history(daily: DataFrame) -> DataFrame:
+    """A row per period in which one of a security's ``QUOTE_ATTRIBUTES`` kept its value; the last has no ``valid_to``.
+
+    A day without a value ends no period. ``respelled`` marks a value that differs from the one before only in case
+    or outer spaces. The reports compare text exactly, so even such a change moves a holding to another line.
+    """
+    in_order = Window.partitionBy("isin", "attribute").orderBy("date")
+    known = daily.unpivot(["isin", "date"], list(QUOTE_ATTRIBUTES), "attribute", "value").dropna(subset=["value"])
+    known = known.withColumn("previous", F.lag("value").over(in_order))
+    return known.where(~F.col("value").eqNullSafe(F.col("previous"))).select(
+        "isin",
+        "attribute",
+        "value",
+        F.col("date").alias("valid_from"),
+        F.date_sub(F.lead("date").over(in_order), 1).alias("valid_to"),
+        F.lower(F.trim("value")).eqNullSafe(F.lower(F.trim("previous"))).alias("respelled"),
+    )
+
+
 def quote_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The daily prices that ``new`` adds, removes or changes, for the securities that both sides have."""
 

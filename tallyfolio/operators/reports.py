@@ -18,6 +18,7 @@ from tallyfolio.functions.statistics import pearson
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY, INSTRUMENT, sum_spans
 from tallyfolio.operators.trades import is_buy
+from tallyfolio.operators.valuation import value_chosen_days
 from tallyfolio.settings import ASSET_TYPES
 from tallyfolio.storage.scratch import materialize
 
@@ -87,11 +88,15 @@ def return_pivot(type_returns: DataFrame, types: Mapping[str, str] = ASSET_TYPES
     )
 
 
-def _correlation_triangle(type_returns: DataFrame) -> DataFrame:
-    """The correlation of the return levels of an account's types with ``type_1 >= type_2`` on their common days."""
-    # An account has one row per asset type on a day, so each row can take along those of the types up to its own.
-    up_to_own = Window.partitionBy("account", "date").orderBy("asset_type").rowsBetween(Window.unboundedPreceding, 0)
-    partners = F.collect_list(F.struct("asset_type", "profit")).over(up_to_own)
+def _correlation_triangle(type_returns: DataFrame, diagonal: bool) -> DataFrame:
+    """The correlation of the return levels of an account's types with ``type_1 > type_2``, on their common days.
+
+    With ``diagonal``, each type is also paired with itself.
+    """
+    # An account has one row per asset type on a day, so each row can take along those of the types before its own.
+    by_type = Window.partitionBy("account", "date").orderBy("asset_type")
+    earlier = by_type.rowsBetween(Window.unboundedPreceding, 0 if diagonal else -1)
+    partners = F.collect_list(F.struct("asset_type", "profit")).over(earlier)
     same_day = type_returns.withColumn("partners", partners).select(
         "account",
         F.col("asset_type").alias("type_1"),
@@ -107,15 +112,14 @@ def _correlation_triangle(type_returns: DataFrame) -> DataFrame:
 
 def correlation_pairs(type_returns: DataFrame) -> DataFrame:
     """Each pair of an account's asset types that has a correlation, numbered from the highest."""
-    pairs = _correlation_triangle(type_returns)
-    pairs = pairs.where((F.col("type_1") > F.col("type_2")) & F.col("correlation").isNotNull())
+    pairs = _correlation_triangle(type_returns, diagonal=False).where(F.col("correlation").isNotNull())
     highest_first = Window.partitionBy("account").orderBy(F.round("correlation", 6).desc(), "type_1", "type_2")
     return pairs.withColumn("position", F.row_number().over(highest_first))
 
 
 def correlation_matrix(type_returns: DataFrame) -> DataFrame:
     """Every cell of each account's matrix of asset types, null where the correlation is undefined."""
-    triangle = materialize(_correlation_triangle(type_returns), "correlations")
+    triangle = materialize(_correlation_triangle(type_returns, diagonal=True), "correlations")
     types = triangle.where(F.col("type_1") == F.col("type_2"))
     cells = types.select("account", "type_1").join(types.select("account", "type_2"), "account")
     cells = cells.withColumns({"later": F.greatest("type_1", "type_2"), "earlier": F.least("type_1", "type_2")})
@@ -144,20 +148,29 @@ def holding_span_days(spans: DataFrame) -> DataFrame:
 def holdings_summary(valuation: DataFrame) -> DataFrame:
     """For each ticker that an account held on its last day: size, cost, range of returns and age.
 
-    Earlier holding periods of the ticker count. ``position`` numbers the holdings by cash invested. The daily
-    rows are read once, and first reduced per instrument, where a date names one row and the aggregates are of
-    fixed size, which lets Spark hash them instead of sorting.
+    Earlier holding periods of the ticker count. ``position`` numbers the holdings by cash invested.
+    """
+    days = dict.fromkeys(("first_day", "last_day"), F.col("date"))
+    profits = dict.fromkeys(("min_profit", "max_profit", "last_profit"), F.col("profit_percent"))
+    return holdings_summary_of_spans(valuation.withColumns(days | profits))
+
+
+def holdings_summary_of_spans(spans: DataFrame) -> DataFrame:
+    """``holdings_summary`` from ``value_spans``, for callers that have no daily rows yet and so can skip them.
+
+    The spans are first reduced per instrument, where a date names one row and the aggregates are of fixed
+    size, which lets Spark hash them instead of sorting.
     """
     latest = ("quantity", "buy_price", "avg_price")
-    priced_date = F.when(F.col("profit_percent").isNotNull(), F.col("date"))
-    instruments = valuation.groupBy("account", *INSTRUMENT).agg(
-        *[F.max_by(name, "date").alias(name) for name in latest],
-        F.min("profit_percent").alias("min_profit"),
-        F.max("profit_percent").alias("max_profit"),
-        F.max_by("profit_percent", priced_date).alias("last_profit"),
+    priced_date = F.when(F.col("last_profit").isNotNull(), F.col("last_day"))
+    instruments = spans.groupBy("account", *INSTRUMENT).agg(
+        *[F.max_by(name, "last_day").alias(name) for name in latest],
+        F.min("min_profit").alias("min_profit"),
+        F.max("max_profit").alias("max_profit"),
+        F.max_by("last_profit", priced_date).alias("last_profit"),
         F.max(priced_date).alias("last_priced"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        F.min("first_day").alias("first_date"),
+        F.max("last_day").alias("last_date"),
     )
     tie_breakers = ("figi", "instrument_type", "isin")
     tickers = instruments.groupBy("account", "ticker").agg(
@@ -196,6 +209,14 @@ def daily_purchases(purchases: DataFrame) -> DataFrame:
 
 def purchase_markers(trades: DataFrame, holdings: DataFrame, curve: DataFrame) -> DataFrame:
     """The points of the return curve on days with ``held_purchases``, sized by their percentage of the portfolio."""
-    marked = daily_purchases(held_purchases(trades, holdings)).join(curve, ["account", "date"])
+    return _as_markers(daily_purchases(held_purchases(trades, holdings)).join(curve, ["account", "date"]))
+
+
+def purchase_markers_of_spans(purchases: DataFrame, priced: DataFrame) -> DataFrame:
+    """``purchase_markers`` of ``daily_purchases`` without a curve at hand. Only the purchase days are valued."""
+    return _as_markers(_returns(value_chosen_days(priced, purchases), "account", "date", "purchases"))
+
+
+def _as_markers(points: DataFrame) -> DataFrame:
     size = percent("purchases", "invested")
-    return marked.select("account", "date", "purchases", "profit", size.alias("marker_size"))
+    return points.select("account", "date", "purchases", "profit", size.alias("marker_size"))

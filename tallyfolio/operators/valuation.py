@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import ColumnOrName, column
 from tallyfolio.functions.dates import month_of
 from tallyfolio.functions.numbers import as_money, percent
 from tallyfolio.functions.series import collect_series, cut_series, last_value, value_known_by
@@ -45,9 +46,9 @@ def forward_fill_quotes(positions: DataFrame) -> DataFrame:
     return positions.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in QUOTE_FIELDS})
 
 
-def profit_money() -> Column:
-    """A position's market value minus the net cash invested in it, null without a price."""
-    return as_money(F.col("quantity") * F.col("close_price") - F.col("buy_price"))
+def profit_money(price: ColumnOrName = "close_price") -> Column:
+    """A position's value at ``price`` minus the net cash invested in it, null without a price."""
+    return as_money(F.col("quantity") * column(price) - F.col("buy_price"))
 
 
 def with_profit(positions: DataFrame) -> DataFrame:
@@ -105,6 +106,48 @@ def value_last_days(priced: DataFrame) -> DataFrame:
     return _valued(with_average_cost(priced).withColumn("date", F.col("last_day")), QUOTE_FIELDS)
 
 
+def value_last_held_days(priced: DataFrame) -> DataFrame:
+    """Only the valuation rows of the last day on which an account held each security.
+
+    They include all rows of the account's own last day, and their number doesn't grow with its history.
+    """
+    whole_history = _spans_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = priced.withColumn("last_held", F.max("last_day").over(whole_history))
+    return value_last_days(marked.where(F.col("last_day") == F.col("last_held")))
+
+
+def value_chosen_days(priced: DataFrame, days: DataFrame) -> DataFrame:
+    """Only the valuation rows of some ``days``, a table with one row per account and date, whose columns they gain."""
+    in_span = F.col("date").between(F.col("first_day"), F.col("last_day"))
+    chosen = lookup(priced, days.withColumn("month", month_of("date")), ["account", "month"], "inner", where=in_span)
+    further = [name for name in days.columns if name not in POSITION_COLUMNS]
+    return _valued(with_average_cost(chosen), QUOTE_FIELDS, further)
+
+
+def value_spans(priced: DataFrame) -> DataFrame:
+    """Each of ``price_spans`` with the ``min_profit``, ``max_profit`` and ``last_profit`` of its days, in percent.
+
+    Quantity and cost don't change within a span, so its profit is at its extremes where the price is, and its
+    days needn't be generated. Under a negative cost the lowest price gives the highest percentage.
+    """
+    first_price = F.coalesce(value_known_by("quoted_close_price", "0"), "opening_close_price")
+    prices = {
+        "at_lowest": F.least(first_price, F.array_min("quoted_close_price.values")),
+        "at_highest": F.greatest(first_price, F.array_max("quoted_close_price.values")),
+        "last_profit": F.coalesce(last_value("quoted_close_price"), "opening_close_price"),
+    }
+    profits = {name: percent(profit_money(price), "buy_price") for name, price in prices.items()}
+    valued = with_average_cost(priced).withColumns(profits)
+    return valued.select(
+        *[name for name in POSITION_COLUMNS if name != "date"],
+        "first_day",
+        "last_day",
+        F.least("at_lowest", "at_highest").alias("min_profit"),
+        F.greatest("at_lowest", "at_highest").alias("max_profit"),
+        "last_profit",
+    )
+
+
 def price_holdings(spans: DataFrame, daily: DataFrame) -> DataFrame:
     """``price_spans`` of each security's quantity over all its FIGIs, with the ``opening_quantity`` of the eve."""
     continues = F.lag("last_day").over(_spans_in_order()) == F.date_sub("first_day", 1)

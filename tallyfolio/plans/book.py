@@ -15,7 +15,7 @@ from tallyfolio.operators.ledger import ledger_from_feed, select_accounts
 from tallyfolio.operators.performance import daily_account_returns
 from tallyfolio.operators.positions import holding_spans, holdings_on
 from tallyfolio.operators.quotes import daily_quotes
-from tallyfolio.operators.reports import daily_return_by_type, portfolio_return_curve
+from tallyfolio.operators.reports import daily_return_by_type, holdings_summary_of_spans, portfolio_return_curve
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import (
     gather_by,
@@ -24,6 +24,8 @@ from tallyfolio.operators.valuation import (
     price_spans,
     value_days,
     value_last_days,
+    value_last_held_days,
+    value_spans,
 )
 from tallyfolio.settings import LEDGER_CURRENCY
 from tallyfolio.sources.tables import NamedTables, Tables
@@ -93,12 +95,22 @@ class Book:
     @cached_property
     def closing_valuation(self) -> DataFrame:
         """The part of the valuation that reports on each account's last day need."""
-        return value_last_days(self.priced_spans)
+        return value_last_held_days(self.priced_spans)
+
+    @cached_property
+    def month_end_valuation(self) -> DataFrame:
+        """The valuation's rows on the last day of each month."""
+        return value_last_days(self.priced_spans).where(is_month_end("date"))
 
     @cached_property
     def final_valuation(self) -> DataFrame:
         """The valuation's rows on the last report day."""
-        return self.closing_valuation.where(F.col("date") == day_before(self.as_of))
+        return value_last_days(self.priced_spans).where(F.col("date") == day_before(self.as_of))
+
+    @cached_property
+    def holdings_summary(self) -> DataFrame:
+        """What each account holds, what it cost and how it has done."""
+        return holdings_summary_of_spans(value_spans(price_spans(self.spans, self.quotes, ["close_price"])))
 
     @cached_property
     def return_curve(self) -> DataFrame:
@@ -108,7 +120,7 @@ class Book:
     @cached_property
     def month_end_curve(self) -> DataFrame:
         """The return curve's rows on the last day of each month."""
-        return portfolio_return_curve(self.closing_valuation.where(is_month_end("date")))
+        return portfolio_return_curve(self.month_end_valuation)
 
     @cached_property
     def type_returns(self) -> DataFrame:
@@ -120,7 +132,12 @@ class Book:
         """What each holding gained each day through its price alone."""
         return overnight_moves(price_holdings(self.spans, self.quotes))
 
+    @cached_property
+    def moves_by_account(self) -> DataFrame:
+        """The same rows, laid out so that an account's daily totals are cheap."""
+        return overnight_moves(gather_by(price_holdings(self.spans, self.quotes), "account"))
+
     @cached_property
     def daily_returns(self) -> DataFrame:
         """Each account's daily return from those moves."""
-        return daily_account_returns(overnight_moves(gather_by(price_holdings(self.spans, self.quotes), "account")))
+        return daily_account_returns(self.moves_by_account)

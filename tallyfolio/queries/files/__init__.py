@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_of
 from tallyfolio.operators.quotes import daily_quotes
-from tallyfolio.operators.reports import holdings_summary
 from tallyfolio.plans.book import Book, feed_ledger
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources import folders
@@ -62,7 +61,7 @@ def folder_holdings_summary(spark: SparkSession, data_dir: str, *, as_of: date =
     tables = Tables(spark, data_dir)
     prices = tables["quotes"].unionByName(folders.scan_quote_files(tables["quote_files"]).rows)
     market = {"stock_splits": tables["stock_splits"], "quotes": prices}
-    return holdings_summary(Book(folders.scan_ledger_files(tables["ledger_files"]).rows, market, as_of).valuation)
+    return Book(folders.scan_ledger_files(tables["ledger_files"]).rows, market, as_of).holdings_summary
 
 
 def account_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.operators import performance
+from tallyfolio.operators import attribution, performance
 from tallyfolio.operators.positions import net_daily_trades
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
@@ -52,3 +52,20 @@ def portfolio_turnover(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
     """How much of its portfolio each account replaces per month, and what share of it goes in commissions."""
     book = Book.load(spark, data_dir, as_of)
     return performance.portfolio_turnover(book.trades, book.return_curve)
+
+
+def profit_bridge(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Why the profit on each account's return curve changed in a month: price moves, trading or closed positions."""
+    book = Book.load(spark, data_dir, as_of)
+    return attribution.profit_bridge(book.month_end_valuation, book.moves, as_of)
+
+
+def gain_sources(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """How much of each account's monthly gain came from the market, its mix of types and its choice of securities."""
+    return attribution.gain_sources(Book.load(spark, data_dir, as_of).moves_by_account)
+
+
+def trade_timing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, horizon_days: int = 30) -> DataFrame:
+    """How prices moved after each account's buys and after its sells, which shows whether it trades at good times."""
+    book = Book.load(spark, data_dir, as_of)
+    return attribution.trade_timing(book.trades, book.quotes, as_of, horizon_days)

@@ -39,6 +39,11 @@ def rolling_volatility(spark: SparkSession, data_dir: str, *, as_of: date = AS_O
     return quotes.rolling_volatility(daily_quotes(spark, data_dir, as_of=as_of))
 
 
+def attribute_history(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The periods of each security's asset type, geography and currency, whose changes regroup the reports."""
+    return quotes.attribute_history(daily_quotes(spark, data_dir, as_of=as_of))
+
+
 def quote_revisions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The stored daily prices that a refresh from the collected charts would add, remove or change."""
     tables = Tables(spark, data_dir)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.operators import reconciliation
+from tallyfolio.operators import activity, reconciliation
 from tallyfolio.operators.ledger import current_operations
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
@@ -20,6 +20,11 @@ def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_inputs(Tables(spark, data_dir))
 
 
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each month's operations took to reach their last state, and so when its figures became final."""
+    return activity.feed_delays(current_operations(Tables(spark, data_dir)["raw_operations"]))
+
+
 def fill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The done trades whose exchange fills don't add up to the booked quantity or payment."""
     return reconciliation.fill_reconciliation(Tables(spark, data_dir)["raw_operations"])

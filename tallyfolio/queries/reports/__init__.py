@@ -44,7 +44,7 @@ def allocation_with_unquoted(spark: SparkSession, data_dir: str, *, as_of: date
     """The allocation with bonds and unquoted stocks under their types, which the quotes alone leave untyped."""
     book = Book.load(spark, data_dir, as_of)
     daily = quotes.replace_histories(book.quotes, quotes.trade_implied_quotes(book.trades, book.quotes))
-    return reports.allocation_by_type(valuation.value_last_days(valuation.price_spans(book.spans, daily)))
+    return reports.allocation_by_type(valuation.value_last_held_days(valuation.price_spans(book.spans, daily)))
 
 
 def percent_rounding(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -91,7 +91,7 @@ def holding_span_days(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 
 def holdings_summary(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """What each account holds, what it cost and how it has done, numbered from the largest holding."""
-    return reports.holdings_summary(Book.load(spark, data_dir, as_of).valuation)
+    return Book.load(spark, data_dir, as_of).holdings_summary
 
 
 def report_order(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -111,7 +111,7 @@ def chosen_account_holdings(
 ) -> DataFrame:
     """The holdings of each owner's account of one type. No other account is valued."""
     chosen = materialize(accounts_of_type(Tables(spark, data_dir)["account_payloads"], account_type), "chosen")
-    holdings = reports.holdings_summary(Book.load(spark, data_dir, as_of, accounts=chosen).valuation)
+    holdings = Book.load(spark, data_dir, as_of, accounts=chosen).holdings_summary
     return chosen.join(holdings, "account").select("owner", *holdings.columns)
 
 
@@ -134,7 +134,8 @@ def daily_purchases(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 def purchase_markers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The purchase days on each account's return chart, sized by the share of the portfolio bought."""
     book = Book.load(spark, data_dir, as_of)
-    return reports.purchase_markers(book.trades, book.spans, book.return_curve)
+    purchases = reports.daily_purchases(reports.held_purchases(book.trades, book.spans))
+    return reports.purchase_markers_of_spans(purchases, book.priced_spans)
 
 
 def return_charts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -46,6 +46,20 @@ def test_every_join_of_the_valuation_splits_hot_keys_and_days_are_never_shuffled
     assert not re.search("Exchange|Sort|Window", after_generating_days)
 
 
+@pytest.mark.parametrize(
+    "name, generates_days",
+    [
+        ("portfolio_return_curve", True),
+        ("holdings_summary", False),
+        ("allocation_by_type", False),
+        ("purchase_markers", False),
+    ],
+)
+def test_only_reports_on_all_days_generate_them(spark, odd_dir, name, generates_days):
+    plan = executed_plan(all_queries()[name](spark, odd_dir))
+    assert ("sequence(first_day" in plan) == generates_days
+
+
 def test_only_the_needed_columns_and_accounts_are_read(spark, odd_dir, settings):
     with settings({"spark.sql.maxMetadataStringLength": 2000}):
         plan = executed_plan(Book.load(spark, odd_dir, AS_OF, accounts=["007"]).valuation)

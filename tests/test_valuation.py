@@ -8,10 +8,12 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyfolio.operators import reports
 from tallyfolio.operators.positions import daily_positions
 from tallyfolio.operators.valuation import value_positions
 from tallyfolio.plans.book import Book
 from tallyfolio.settings import AS_OF
+from tallyfolio.storage.scratch import materialize
 from tests.builders import book, quote, trade
 from tests.compare import assert_same_rows
 
@@ -42,6 +44,20 @@ def test_valuing_spans_equals_joining_and_filling_days(spark, odd_dir):
     assert_same_rows(odd.valuation, value_positions(daily_positions(odd.spans), odd.quotes))
 
 
+@a_few
+@portfolios
+def test_reports_that_skip_days_equal_those_from_all_days(spark, ledger, prices):
+    sample = book(spark, ledger, prices, as_of=REPORT_DAY)
+    days = materialize(sample.valuation, "days")
+    assert_same_rows(sample.holdings_summary, reports.holdings_summary(days))
+    assert_same_rows(reports.latest_snapshot(sample.closing_valuation), reports.latest_snapshot(days))
+    purchases = reports.daily_purchases(reports.held_purchases(sample.trades, days))
+    assert_same_rows(
+        reports.purchase_markers_of_spans(purchases, sample.priced_spans),
+        reports.purchase_markers(sample.trades, days, reports.portfolio_return_curve(days)),
+    )
+
+
 @a_few
 @portfolios
 def test_other_accounts_row_order_and_the_future_dont_matter(spark, ledger, prices):

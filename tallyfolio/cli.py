@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from tallyfolio.operators.drawing import return_charts
 from tallyfolio.plans.book import Book, feed_ledger
 from tallyfolio.plans.nightly import RollingValuation
-from tallyfolio.plans.report_run import Run, RunSettings, run_folder_reports, run_overview, run_reports
+from tallyfolio.plans.report_run import (
+    Run,
+    RunSettings,
+    run_feed_reports,
+    run_folder_reports,
+    run_overview,
+    run_reports,
+)
 from tallyfolio.queries.catalog import all_queries
 from tallyfolio.session import build_session
 from tallyfolio.sources.tables import Tables
@@ -23,6 +30,9 @@ from tallyfolio.storage.files import store_table, write_text
 from tallyfolio.streaming.jobs import STREAMED_TABLES, follow_landing
 from tallyfolio.streaming.ledger import LedgerStream
 
+# The runs by what they build the ledger from.
+LEDGER_SOURCES = {"answers": run_reports, "feed": run_feed_reports}
+
 # The reports that a run prints for chosen accounts, and the column that orders each within an account.
 PRINTED_REPORTS = {
     "allocation_by_type": "asset_type",
@@ -58,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfolio", description="Brokerage portfolio analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    report = commands.add_parser("report", parents=[of_run], help="go from collected answers to all stored reports")
+    report = commands.add_parser("report", parents=[of_run], help="go from the input tables to all stored reports")
+    report.add_argument("--source", choices=LEDGER_SOURCES, default="answers", help="where the ledger comes from")
     report.add_argument("--account-type", help="report only on each owner's account of this type, such as Savings")
     report.set_defaults(command=_report)
 
@@ -95,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report(options: argparse.Namespace) -> None:
     settings = RunSettings(options.input, options.output, options.as_of, options.account, options.account_type)
-    _present(run_reports(build_session(), settings), options)
+    _present(LEDGER_SOURCES[options.source](build_session(), settings), options)
 
 
 def _report_csv(options: argparse.Namespace) -> None:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyfolio.operators import reports
 from tallyfolio.operators.instruments import ledger_securities
-from tallyfolio.operators.ledger import select_accounts
+from tallyfolio.operators.ledger import ledger_from_feed, select_accounts
 from tallyfolio.operators.positions import holding_spans
 from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import gather_by, price_spans, value_days
 from tallyfolio.plans.export import ANSWER_TABLES, export_ledgers
 from tallyfolio.plans.refresh import MARKET_LOGS, refresh_quote_histories
+from tallyfolio.sources.broker import accounts_of_type
 from tallyfolio.sources.folders import read_ledger_folder, read_quote_folder, scan_ledger_files, scan_quote_files
 from tallyfolio.sources.split_list import read_split_list, splits_from_entries
 from tallyfolio.sources.tables import Tables
@@ -32,6 +33,7 @@ from tallyfolio.storage.scratch import shared_folder
 log = logging.getLogger(__name__)
 
 REQUIRED_TABLES = (*ANSWER_TABLES, "instruments", "stock_splits", "quotes", *MARKET_LOGS)
+FEED_TABLES = ("raw_operations", "instruments", "stock_splits", "quotes")
 
 # The overview's column for the number of an account's rows in each report.
 REPORT_COUNTS = {
@@ -107,6 +109,20 @@ def run_reports(spark: SparkSession, settings: RunSettings) -> Run:
     return _write_reports(run, tables["stock_splits"], price_history)
 
 
+def run_feed_reports(spark: SparkSession, settings: RunSettings) -> Run:
+    """Write the same reports from the broker's feed and the stored quotes. No history need have been fetched."""
+    tables = Tables(spark, settings.input_dir)
+    needed = (*FEED_TABLES, "account_payloads") if settings.account_type else FEED_TABLES
+    tables.require(needed)
+    feed = select_accounts(tables["raw_operations"], settings.accounts)
+    if settings.account_type:
+        feed = select_accounts(feed, accounts_of_type(tables["account_payloads"], settings.account_type))
+
+    run = Run(spark, settings, [tables.path(name) for name in needed])
+    run.store(ledger=lambda: ledger_from_feed(feed, tables["instruments"]))
+    return _write_reports(run, tables["stock_splits"], lambda: tables["quotes"])
+
+
 def run_folder_reports(spark: SparkSession, settings: RunSettings, quote_folder: str, split_file: str | None) -> Run:
     """Write the same reports from CSV files. Here ``settings.input_dir`` is the folder of account folders."""
     if settings.account_type:

@@ -15,7 +15,7 @@ from tallyfolio.plans import merges, report_run
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.export import export_ledgers
 from tallyfolio.plans.nightly import RollingValuation
-from tallyfolio.plans.report_run import RunSettings, run_folder_reports, run_overview, run_reports
+from tallyfolio.plans.report_run import RunSettings, run_feed_reports, run_folder_reports, run_overview, run_reports
 from tallyfolio.queries import ledger, maintenance, market, reports, trades, valuation
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.tables import Tables
@@ -121,6 +121,20 @@ def test_a_stopped_run_resumes_to_the_same_reports(spark, odd_dir, tmp_path, mon
     assert data_files(folder / "valuation") == valued and (folder / "_SUCCESS").exists()
 
 
+def test_a_run_from_the_feed_stores_the_reports_that_the_queries_give(spark, odd_dir, tmp_path):
+    run = run_feed_reports(spark, RunSettings(odd_dir, str(tmp_path), AS_OF))
+    for name in (*report_run.REPORT_COUNTS, "portfolio_return_curve"):
+        assert_same_rows(run[name], expected(odd_dir, name))
+
+
+def test_the_command_line_reports_from_the_feed_on_one_account_type(spark, odd_dir, tmp_path):
+    where = ["--input", odd_dir, "--output", str(tmp_path), "--as-of", str(AS_OF)]
+    assert cli.main(["report", "--source", "feed", "--account-type", "Savings", *where]) == 0
+    (stored,) = tmp_path.glob("runs/*/holdings_summary")
+    chosen = spark.createDataFrame(expected(odd_dir, "chosen_account_holdings")).drop("owner").distinct()
+    assert_same_rows(spark.read.parquet(str(stored)), chosen)
+
+
 def test_reports_from_csv_folders_follow_a_changed_split_list(spark, tmp_path):
     header = "id,dt,operation_type,instrument_type,figi,ticker,isin,count,total_price"
     contents = {

@@ -11,6 +11,7 @@ from tallyfolio.operators.joins import lookup
 from tallyfolio.plans.book import Book
 from tallyfolio.queries.catalog import all_queries
 from tallyfolio.settings import AS_OF
+from tests.builders import book, march, quote, trade, values
 from tests.compare import assert_same_rows, executed_plan, expected
 
 # Nothing is small enough to broadcast, and a few kilobytes make a hot partition.
@@ -46,6 +47,16 @@ def test_every_join_of_the_valuation_splits_hot_keys_and_days_are_never_shuffled
     assert not re.search("Exchange|Sort|Window", after_generating_days)
 
 
+def test_the_days_of_a_huge_account_and_of_a_popular_security_are_shared_among_tasks(spark, many_blocks):
+    securities = [f"I{number}" for number in range(500)]
+    ledger = [trade(1, isin, 1, 100, account="omnibus") for isin in securities]
+    ledger += [trade(1, isin, 1, 100, account=f"holder of {own}") for own in securities for isin in (own, "popular")]
+    valuation = book(spark, ledger, [quote(1, "popular", 100)], as_of=march(31)).valuation
+    per_task = values(valuation.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1500 * 30
+    assert max(per_task) < sum(per_task) / 8
+
+
 @pytest.mark.parametrize(
     "name, generates_days",
     [

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.operators.graphs import connected_components
 from tallyfolio.operators.joins import lookup
 from tallyfolio.storage.scratch import materialize
 
@@ -53,36 +52,3 @@ def instrument_identity_groups(instruments: DataFrame) -> DataFrame:
         F.count_distinct("ticker").alias("tickers"),
     )
     return lookup(members, groups, ["component"], "inner").select("figi", "group_figi", "figis", "isins", "tickers")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` that the edges (node, other) connect to another one.
-
-    This is randomized contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each pass every node merges into the neighbour with the least hash, itself included. The graph
-    shrinks by a constant share each time, so even a long chain takes a logarithmic number of passes.
-    """
-    node, other = F.col("node"), F.col("other")
-    reversed_edge = F.struct(other.alias("node"), node.alias("other"))
-    edges = materialize(edges.where(node != other), "edges")
-    merges = []
-    for seed in count():
-        arcs = edges.select(F.inline(F.array(F.struct(node, other), reversed_edge)))
-        candidates = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), end.alias("node")) for end in (node, other)]
-        merged = materialize(arcs.groupBy(node).agg(F.min(F.least(*candidates))["node"].alias("component")), "merges")
-        merges.append(merged)
-        edges = _relabel(_relabel(edges, "node", merged), "other", merged).where(node != other)
-        edges = edges.select(F.least(node, other).alias("node"), F.greatest(node, other).alias("other"))
-        edges = materialize(edges.distinct(), "edges")
-        if edges.isEmpty():
-            break
-    labels = merges.pop()
-    while merges:
-        labels = _relabel(merges.pop(), "component", labels)
-    return labels
-
-
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in column ``name`` by their components, where ``labels`` has one."""
-    renamed = labels.select(F.col("node").alias(name), F.col("component").alias("label"))
-    return rows.join(renamed, name, "left").withColumn(name, F.coalesce("label", name)).drop("label")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -14,10 +15,10 @@ from tallyfolio.queries.catalog import sql_for
 from tallyfolio.schemas import INPUT_TABLES
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB, with a view for each input table."""
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
+    """Run a statement in DuckDB, with a view for each of the tables."""
     database = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in tables:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

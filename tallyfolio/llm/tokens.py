@@ -77,13 +77,15 @@ class _Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.unsure_leads = list(_WIDE_SPACE_LEADS)
         for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[token_id] = len(token.content.encode())
+            self.unsure_leads.append(token.content.encode()[0])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each range of texts: the index of the first, all their ids, and the texts' bounds among the ids."""
         ranges = list(text_ranges(texts))
-        chunks, text_bounds = zip(*[_chunks(texts[start:end]) for start, end in ranges])
+        chunks, text_bounds = zip(*[_chunks(texts[start:end], self.unsure_leads) for start, end in ranges])
         chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
         known = self._encode_each(chunks.dictionary)
         used = 0
@@ -104,8 +106,11 @@ class _Encoder:
         return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut where a token surely starts, and the texts' bounds among those chunks."""
+def _chunks(texts: pa.Array, unsure_leads: list[int]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where a token surely starts, and the texts' bounds among those chunks.
+
+    White space before one of the bytes ``unsure_leads`` may not precede a word, and isn't cut.
+    """
     texts = pa.concat_arrays([texts]).cast(pa.string())
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
@@ -113,8 +118,10 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (data[spaces + 1] > ord(" ")) & ~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)
+    is_cut[spaces] = (data[spaces + 1] > ord(" ")) & ~np.isin(data[spaces + 1], unsure_leads)
     is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    # What follows the last byte of a text belongs to the next one.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, offsets)

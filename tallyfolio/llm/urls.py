@@ -40,7 +40,8 @@ def address(url: Column) -> Column:
 def resolve(base: Column, link: Column) -> Column:
     """The absolute URL that ``link`` means on the page at ``base``."""
     link_path = F.regexp_extract(link, "^[^?#]*", 0)
-    folder = F.when(link.startswith("/"), "").otherwise(F.concat(F.regexp_replace(path(base), r"/[^/]*\z", ""), F.lit("/")))
+    folder = F.concat(F.regexp_replace(path(base), r"/[^/]*\z", ""), F.lit("/"))
+    folder = F.when(link.startswith("/"), "").otherwise(folder)
     origin, rest = F.regexp_extract(base, "^[^/]*//[^/?#]*", 0), F.substr(link, F.length(link_path) + 1)
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)

@@ -65,7 +65,7 @@ def test_one_offset_makes_counts_exact_across_blocks(spark, many_blocks):
 
 
 def test_unweighted_sources_get_nothing_and_a_budget_too_large_stops_at_the_limit(spark):
-    docs = table(spark, [(number, "a b c", source) for number, source in enumerate(["in", "zero", "nan", "absent", None])])
+    docs = table(spark, [(1, "a b c", source) for source in ("in", "zero", "nan", "absent", None)])
     weights = weighted(spark, ("in", 1.0), ("in", 1.0), ("zero", 0.0), ("nan", math.nan), (None, 1.0), ("other", 9.0))
     found = dict(tuples(plan_mix(docs, weights, 10, 3), "source", "copies"))
     assert found == {"in": 3, None: 3, "zero": 0, "nan": 0, "absent": 0}

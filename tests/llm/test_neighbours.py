@@ -72,7 +72,8 @@ def test_probes_tuned_on_some_queries_serve_others_and_stay_few_on_clusters(spar
 def test_copies_and_a_crowded_bucket_lose_no_neighbour(spark, tmp_path, monkeypatch, tiny_batches):
     monkeypatch.setattr(neighbours, "STRIP_ROWS", 16)
     random = np.random.default_rng(3)
-    copies, crowd = np.tile(random.normal(size=16), (120, 1)), random.normal(size=16) + 1e-3 * random.normal(size=(120, 16))
+    copies = np.tile(random.normal(size=16), (120, 1))
+    crowd = random.normal(size=16) + 1e-3 * random.normal(size=(120, 16))
     rows = list(enumerate(np.vstack([copies, crowd]).tolist()))
     found = queries.nearest_neighbours(spark, folder(tmp_path, rows, "embeddings", EMBEDDINGS))
     assert recall(tuples(found), rows) == 1

@@ -51,10 +51,10 @@ def test_every_id_lies_in_exactly_one_piece(spark, corpus, encode):
 
 def test_cutting_texts_into_chunks_changes_no_id(spark, encode):
     random = Random(1)
-    atoms = [*" \n\t\r\x0b\x1c\x85    　.,'sSt1é«€あ\U0001f600", "  ", "'re", "word", "<|endoftext|>"]
+    atoms = [*" \n\t\r\x0b\x1c\x85    　.,'sSt1é×Жɏ«€あ\U0001f600", "  ", "'re", "word", "<|endoftext|>"]
     texts = ["".join(random.choices(atoms, k=random.randrange(25))) for _ in range(3000)]
     pieces = tokenize_into_pieces(table(spark, enumerate(texts)), tokenizer_file(recipe.TOKENIZER), 2048, 1)
-    assert dict(tuples(pieces, "doc_id", "token_ids")) == {row: encode(text).tobytes() for row, text in enumerate(texts)}
+    assert dict(tuples(pieces, "doc_id", "token_ids")) == dict(enumerate(encode(text).tobytes() for text in texts))
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
@@ -83,13 +83,14 @@ def test_lanes_pack_alike_in_any_layout(spark, monkeypatch, tiny_batches):
     lengths = {"start": F.lit(0), "length": F.col("doc_id") * 7 % 31 + 1, "offset": F.lit("replaced")}
     pieces = table(spark, [(number % 500, "") for number in range(600)]).withColumns(lengths)
     columns = ("sequence_id", "offset", "length", "doc_id")
-    first, second = (passed_through(packing.pack_pieces(rows, 32), *columns) for rows in (pieces, pieces.repartition(5)))
+    layouts = (pieces, pieces.repartition(5))
+    first, second = (passed_through(packing.pack_pieces(rows, 32), *columns) for rows in layouts)
     assert sorted(first) == sorted(second) and len({sequence % 6 for sequence, *_ in first}) == 6
     assert sum(sequence_lengths([row[:3] for row in first], 32)) == sum(n % 500 * 7 % 31 + 1 for n in range(600))
 
 
 def test_pieces_that_fit_no_sequence_get_no_place(spark):
-    pieces = spark.createDataFrame([(1, 0, length) for length in (None, 0, 9, 8)], "doc_id long, start long, length int")
+    pieces = spark.createDataFrame([(1, 0, size) for size in (None, 0, 9, 8)], "doc_id long, start long, length int")
     assert dict(tuples(packing.pack_pieces(pieces, 8), "length", "offset")) == {None: None, 0: None, 9: None, 8: 0}
 
 
@@ -102,6 +103,7 @@ def test_documents_can_be_read_back_from_the_padded_sequences(spark, encode):
         sequences[row.sequence_id] = ids = np.frombuffer(row.token_ids, "<u4").tolist()
         assert ids[row.n_tokens :] == [70_000] * (0 if row.n_tokens.bit_count() == 1 else 32 - row.n_tokens)
     read = defaultdict(list)
-    for doc_id, _, sequence, offset, length in sorted(tuples(packed, "doc_id", "start", "sequence_id", "offset", "length")):
+    places = tuples(packed, "doc_id", "start", "sequence_id", "offset", "length")
+    for doc_id, _, sequence, offset, length in sorted(places):
         read[doc_id] += sequences[sequence][offset : offset + length]
     assert read == {doc_id: encode(text).tolist() for doc_id, text in texts.items()}

@@ -101,6 +101,7 @@ def test_filtering_measures_once_and_shuffles_nothing(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, large_dir):
-    labelled = queries.quality_verdicts(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+    labelled = queries.quality_verdicts(spark, large_dir).join(labels, "doc_id")
     kept = dict(tuples(labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] > 0.995 and kept[0] < 0.05

@@ -55,7 +55,8 @@ def test_fewer_rows_than_shards(spark):
 def test_documents_keep_their_columns_and_repeats(spark):
     rows = odd_rows()
     docs = table(spark, rows)
-    placed = passed_through(with_shards(docs.withColumn("slot", docs.source), 4), "doc_id", "text", "source", "shard", "slot")
+    sharded = with_shards(docs.withColumn("slot", docs.source), 4)
+    placed = passed_through(sharded, "doc_id", "text", "source", "shard", "slot")
     assert Counter(row[:3] for row in placed) == Counter(rows)
     assert_even_and_gapless([row[3:] for row in placed], 4)
 

@@ -74,7 +74,8 @@ def test_a_crowd_is_compared_in_strips_and_leaves_as_few_edges(spark):
 
 def test_one_row_of_each_group_stays(spark, tiny_batches):
     original = prose(99, 4000)
-    rows = [*odd_rows(), (102, original, "a"), (101, original + " appended", "b"), (103, original.replace("k", "K"), "c")]
+    rows = [*odd_rows(), (102, original, "a"), (101, original + " appended", "b")]
+    rows += [(103, original.replace("k", "K"), "c")]
     kept = passed_through(drop_near_duplicates(table(spark, rows)))
     gone = {(2, ""), (3, rows[2][1]), (None, None), (8, prose(8)), (None, prose(8)), rows[-3][:2], rows[-1][:2]}
     assert Counter(kept) == Counter(row for row in rows if row[:2] not in gone)

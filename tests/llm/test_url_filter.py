@@ -66,8 +66,8 @@ def test_blocks_travel_over_chains_cycles_and_hubs(spark, rules):
     hub = [(100 + spoke, f"http://s.com/{spoke}", canonical("/hub?utm_source=x")) for spoke in range(100)]
     cycle = [(300, "http://a.com/", canonical("http://b.com/")), (301, "http://b.com/", canonical("http://a.com/"))]
     others = [(302, "http://s.com/hub?page=2", None), (303, "http://s.com/self", canonical("self"))]
-    moved = [("http://hop40.com/", "http://uncrawled.net/"), ("http://spam.net/x", "//s.com/hub"), (None, "x"), ("x", None)]
-    redirects = spark.createDataFrame(moved, "url string, location string")
+    moved = [("http://hop40.com/", "http://uncrawled.net/"), ("http://spam.net/x", "//s.com/hub")]
+    redirects = spark.createDataFrame([*moved, (None, "x"), ("x", None)], "url string, location string")
     judged = judge_pages(table(spark, chain + hub + cycle + others, PAGES), rules, redirects)
     assert {page: rest for page, *rest in tuples(judged, "page_id", "rule", "verdict", "blocked_alias")} == {
         **{page: [None, "block", "http://uncrawled.net/"] for page, *_ in chain},

@@ -1,34 +1,56 @@
-"""Strict reading of JSON held in a text column."""
+"""Strict reading of JSON held in a text column, in the same way at any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tallyfolio.functions.columns import ColumnOrName, evaluated_once
 
-_END_MARK = "end of document"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# A string's content, or a number that doesn't stand where a key should. A cut-off string is matched only once.
+_SCALAR = r'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+_MARK = "_"
 
 
 def read_json(text: ColumnOrName, schema: str) -> Column:
-    """The document in ``text`` as the declared type, or null unless the whole text is valid JSON.
+    """The document in ``text`` as the declared structs, arrays and strings, or null unless all of it is valid JSON.
 
-    A field of an unexpected shape becomes null and leaves its neighbours alone. A number read into a string
-    field keeps all its digits, so callers declare numbers as strings and accept them quoted or bare.
+    A value of an unexpected shape becomes null and leaves its neighbours alone. A number read into a string
+    field is as it was written, so callers declare numbers as strings and accept them quoted or bare. Of repeated
+    keys the last counts.
 
-    Spark's variant parser gives both properties, where ``from_json`` drops the enclosing array and passes
-    numbers through a double. It stops after the first value, so the text is parsed with a mark behind it that
-    trailing junk would displace. It also refuses repeated keys and huge documents, which are valid JSON;
-    only those go to ``from_json``.
+    By itself ``from_json`` passes numbers through a double, drops a whole array for one odd entry, and ignores
+    trailing junk. So every number and string is first rewritten as a string with a mark, which tells it from the
+    text of an object. Arrays are cut into their entries' texts, each of which is then read alone. And the document
+    is put into a list, before an end that any junk would displace.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    quoted = F.regexp_replace(text, _SCALAR, f'"{_MARK}$1$2"')
+    listed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    whole = evaluated_once(listed, lambda parts: F.when(F.get(parts, 1) == _END, F.get(parts, 0)))
+    return _read(whole, DataType.fromDDL(schema))
+
+
+def _read(text: Column, declared: DataType) -> Column:
+    if isinstance(declared, StringType):
+        return _finish(text, declared)
+    return evaluated_once(F.from_json(text, _outline(declared), _STRICT), lambda parsed: _finish(parsed, declared))
+
+
+def _outline(declared: DataType) -> DataType:
+    """The type down to its outermost arrays, whose entries stay text."""
+    if isinstance(declared, StructType):
+        return StructType([StructField(_MARK + field.name, _outline(field.dataType)) for field in declared])
+    return ArrayType(StringType()) if isinstance(declared, ArrayType) else declared
 
-    def typed(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        was_refused = parsed.isNull() & (F.json_array_length(marked) == 2)
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema)).when(
-            was_refused, F.from_json(text, schema, _STRICT)
-        )
 
-    return evaluated_once(F.try_parse_json(marked), typed)
+def _finish(parsed: Column, declared: DataType) -> Column:
+    if isinstance(declared, StructType):
+        fields = [_finish(parsed[_MARK + field.name], field.dataType).alias(field.name) for field in declared]
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+    if isinstance(declared, ArrayType):
+        return F.transform(parsed, lambda entry: _read(entry, declared.elementType))
+    return F.when(parsed.startswith(_MARK), F.substr(parsed, F.lit(2))).when(parsed.isin("true", "false"), parsed)

@@ -27,19 +27,7 @@ def cash_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_operations_scan(spark: SparkSession, data_dir: str, *, date_from: date = HISTORY_START) -> DataFrame:
     """The fetched operations since ``date_from`` as the broker wrote them, for tracing a value to its source."""
     histories = broker.fetched_histories(Tables(spark, data_dir)["operation_payloads"])
-    return broker.history_entries(histories, date_from).select(
-        "account",
-        "position",
-        "fetched_at",
-        "id",
-        "date",
-        "status",
-        "operation_type",
-        "instrument_type",
-        "figi",
-        "currency",
-        F.col("commission").isNotNull().alias("has_commission"),
-    )
+    return broker.history_entries(histories, date_from).withColumn("commission", F.col("commission.value")).drop("dt")
 
 
 def payload_operations(spark: SparkSession, data_dir: str, *, date_from: date = HISTORY_START) -> DataFrame:

@@ -45,7 +45,7 @@ CATALOGUES = {
 ELIGIBLE_EXCHANGES = ("московская биржа", "санкт-петербургская биржа")
 
 _ATTRIBUTES = ("site_id", "site_id_numeric", "fund_id", "fund_id_numeric", "name", "link", "venues")
-_SEARCH_SCHEMA = """struct<total: variant, currentResults: array<struct<
+_SEARCH_SCHEMA = """struct<currentResults: array<struct<
     id: string, `id.numeric`: string, fc_id: string, `fc_id.numeric`: string,
     fund_id: string, `fund_id.numeric`: string, name: string, document: string, fund_name: string,
     url: string, class_link: string, if_bond_link: string, funds_url: string,
@@ -54,13 +54,15 @@ _SEARCH_SCHEMA = """struct<total: variant, currentResults: array<struct<
 
 def search_result() -> Column:
     """The ``total`` and the first ``hit`` of an answer's body, null if the answer is unreadable."""
+    # A total counts only as a bare whole number, which is all that this type accepts.
+    total = F.from_json("body", "total bigint")["total"]
 
     def summary(answer: Column) -> Column:
-        total, hits = answer["total"], answer["currentResults"]
-        readable = (F.schema_of_variant(total) == "BIGINT") & hits.isNotNull()
-        return F.when(readable, F.struct(total.try_cast("bigint").alias("total"), F.get(hits, 0).alias("hit")))
+        readable = answer["total"].isNotNull() & answer["hits"].isNotNull()
+        return F.when(readable, F.struct(answer["total"].alias("total"), F.get(answer["hits"], 0).alias("hit")))
 
-    return evaluated_once(read_json("body", _SEARCH_SCHEMA), summary)
+    hits = read_json("body", _SEARCH_SCHEMA)["currentResults"]
+    return evaluated_once(F.struct(total.alias("total"), hits.alias("hits")), summary)
 
 
 def catalogue_rank(kind: Column) -> Column:

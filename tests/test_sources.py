@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.queries import files
 from tallyfolio.sources import broker, catalogues, checks
 from tallyfolio.sources.tables import Tables
@@ -92,3 +95,18 @@ def test_copies_pass_the_input_checks_and_contradictions_dont(spark):
 def test_a_repeated_instrument_fails_the_input_checks(spark):
     instruments = frame(spark, "instruments", [dict(figi="F"), dict(figi="F"), dict(figi="G")])
     assert checks.check_table("instruments", instruments).collect() == [("instruments", 3, 0, 1)]
+
+
+def test_small_huge_and_repeated_key_answers_give_the_same_operations(spark):
+    entry = '{"id": "1", "date": "2024-06-03T10:00:00", "payment": 123456789012345.123456, "commission": 5}'
+    listed = F.lit(f'", "payload": {{"operations": [7, {json.dumps(entry)}, [], {entry}]}}}}')
+    padding = F.when(F.col("id") == 1, F.repeat(F.col("id").cast("string"), 129 << 20)).otherwise("")
+    repeated = F.when(F.col("id") == 2, '", "note": "').otherwise("")
+    answers = spark.range(3, numPartitions=1).select(
+        F.col("id").cast("string").alias("account"),
+        F.lit("2024-07-01").cast("timestamp_ntz").alias("fetched_at"),
+        F.concat(F.lit('{"note": "'), padding, repeated, listed).alias("body"),
+    )
+    found = broker.history_operations(with_decoded(answers, {"content": broker.listed_entries("operations")}))
+    wanted = (4, Decimal("123456789012345.123456"), None)
+    assert values(found, "account", "position", "payment", "commission") == [(name, *wanted) for name in "012"]

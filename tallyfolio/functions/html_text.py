@@ -4,6 +4,7 @@ Spark's ``xpath`` needs well-formed XML and a regular expression can't tell a ch
 this one step uses Python's forgiving HTML tokenizer, on Arrow batches.
 """
 
+import re
 import sys
 from collections.abc import Sequence
 from html.parser import HTMLParser
@@ -24,6 +25,9 @@ VALUE_CLASS = "value"
 # The HTML elements that never have content or an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Eight digits are beyond every character already, and Python refuses to read thousands.
+_LONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class _ParameterLists(HTMLParser):
     """Collects, in page order, the text of each ``ul > li > div`` value with the ``span`` labels of its ``li``."""
@@ -71,6 +75,10 @@ class _ParameterLists(HTMLParser):
     def handle_comment(self, data):
         self.end_text()
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read ``<![...>`` as a comment, where the tokenizer would give up on an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def end_text(self):
         text, element = "".join(self.text), self.open[-1]
         self.text.clear()
@@ -81,14 +89,10 @@ class _ParameterLists(HTMLParser):
 
 
 def read_parameters(html: str | None, labels: Sequence[str]) -> list[str | None]:
-    """The first text given for each label, untrimmed, or ``None``. A broken page gives what was read of it."""
+    """The first text given for each label, untrimmed, or ``None``. Broken markup is passed over."""
     page = _ParameterLists()
-    try:
-        # The added bracket ends the last text. Closing the parser instead would turn a cut-off tag into text.
-        page.feed(f"{html or ''}<")
-    except (AssertionError, ValueError):
-        # The tokenizer gives up on some malformed declarations and endless character numbers.
-        pass
+    # The added bracket ends the last text. Closing the parser instead would turn a cut-off tag into text.
+    page.feed(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html or "") + "<")
     page.end_text()
     return [next((text for found, text in page.values if label in found), None) for label in labels]
 

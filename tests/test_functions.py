@@ -83,11 +83,13 @@ def test_reading_numbers(check):
 
 def test_json_must_be_valid_as_a_whole(check):
     invalid = ['{"a": [1]} x', '{"a": [1]}]', '{"a": [1]}{}', '{"a": [1]},1', '{"a": [1], "b": [', "{'a': [1]}"]
+    invalid += ['{"a": [01]}', '{"a": [1.]}', '{"a": [-]}', '{1: 2, "a": []}', '{"a": ["1]}', '{"a": ["\\']
     unexpected = ['{"a": [NaN]}', '{"a": [1,]}', '{"a": "[1]"}', '{"A": [1]}', '[{"a": [1]}]', "null", "", None]
     valid = {
         ' {"a": [123456789012.123456, "7", null]}\n': ["123456789012.123456", "7", None],
         '{"a": []}': [],
-        '{"b": 1, "b": 2, "a": [1]}': ["1"],
+        '{"b": 1, "b": 2, "a": [123456789012345.123456, -1.50E+2]}': ["123456789012345.123456", "-1.50E+2"],
+        r'{"\u0061": ["\"1\\", "$1 _", "", true, [1], {}]}': ['"1\\', "$1 _", "", "true", None, None],
     }
     check(lambda body: read_json(body, "struct<a: array<string>>")["a"], valid | dict.fromkeys(invalid + unexpected))
 
@@ -125,6 +127,8 @@ def test_csv_splitting_undoes_pythons_writer(check):
         ("</ul><ul class=menu><li><span>L</span><div class=value>no</div></li>", None),
         ("<!-- <li><span>L</span><div class=value>no</div></li> -->", None),
         ("<script>'<li><span>L</span><div class=value>no</div></li>'</script>", None),
+        ("<![foo]><li><span>L</span><![ ]><div class=value>a</div></li>", "a"),
+        ("&#" + "9" * 5000 + ";<li><span>L</span><div class=value>&#0000000000097;</div></li>", "a"),
         ("<![broken <li &#" + "9" * 5000 + ";", None),
     ],
     ids=lambda case: str(case)[:60],

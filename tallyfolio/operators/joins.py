@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyfolio.session import shuffle_partitions
 
+# Pairs are made in tiles of about this many rows by this many.
+TILE_SIZE = 128
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -32,18 +35,25 @@ def spread_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def pairs_in_tiles(rows: DataFrame, group: str, member: str, tile_size: int = 128) -> DataFrame:
-    """The pairs ``<member>_1 < <member>_2`` that share a group, for jobs whose very result is such pairs.
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """An inner join in which a ``key`` may have many rows on both sides, on the left no more than on the right.
 
-    A group's members are hashed into strips of about ``tile_size``, and every two strips meet under a join key
-    of their own. So a large group's pairs are made by many tasks, and a small group is joined as it is.
+    A key's rows are hashed into strips of about ``tile_size``, and every two strips meet under a join key of their
+    own. So a crowded key's pairs are made by many tasks, and a rare key is joined as it is.
     """
-    strips = rows.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("strips"))
-    rows = lookup(rows, strips, [group], "inner")
-    own, every = F.pmod(F.xxhash64(member), "strips"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+    strips = right.groupBy(key).agg(F.ceil(F.count("*") / tile_size).alias("strips"))
+    tile = [key, "strip_1", "strip_2"]
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        placed = lookup(rows, strips, [key], "inner").withColumn(own, F.pmod(F.xxhash64(*rows.columns), "strips"))
+        placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        return spread_by(placed.drop("strips"), *tile)
+
+    return dealt(left, "strip_1", "strip_2").join(dealt(right, "strip_2", "strip_1"), tile).drop("strip_1", "strip_2")
+
+
+def pairs_in_tiles(rows: DataFrame, group: str, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """The pairs ``<member>_1 < <member>_2`` that share a group, for jobs whose very result is such pairs."""
     first, second = f"{member}_1", f"{member}_2"
-    left = rows.select(group, F.col(member).alias(first), own.alias("strip_1"), every.alias("strip_2"))
-    right = rows.select(group, F.col(member).alias(second), every.alias("strip_1"), own.alias("strip_2"))
-    tile = [group, "strip_1", "strip_2"]
-    pairs = spread_by(left, *tile).join(spread_by(right, *tile), tile).where(F.col(first) < F.col(second))
-    return pairs.select(group, first, second)
+    left, right = (rows.select(group, F.col(member).alias(name)) for name in (first, second))
+    return join_in_tiles(left, right, group, tile_size).where(F.col(first) < F.col(second))

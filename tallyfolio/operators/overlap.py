@@ -1,45 +1,50 @@
-"""Overlap between portfolios: securities that are held together, and accounts that hold the same things."""
+"""Overlap between portfolios: securities that are held together, and accounts that hold the same things.
+
+The results are pairs, so a crowd makes quadratic work. It is always cut into tiles that different tasks take.
+"""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.numbers import ratio
 from tallyfolio.functions.statistics import pearson
-from tallyfolio.operators.joins import lookup, pairs_in_tiles, spread_by
+from tallyfolio.operators.joins import TILE_SIZE, join_in_tiles, lookup, pairs_in_tiles, spread_by
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.quotes import price_returns
+from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.storage.scratch import materialize, materialize_together
 
-# With this many MinHash bands of this many rows, 99.7 percent of the pairs with a Jaccard index of 0.7 meet.
-MINHASH_BANDS = 32
-MINHASH_ROWS = 5
-
 
 def co_held_securities(holdings: DataFrame, daily: DataFrame, min_accounts: int = 3) -> DataFrame:
     """The pairs of securities that at least ``min_accounts`` hold together, their lift and their correlation.
 
-    Two exact shortcuts keep the counting small. A security with too few holders is in no pair. And every
-    reported pair has a holder outside the ``min_accounts - 1`` widest portfolios, so those, such as an omnibus
-    account that holds the whole market, propose no pairs and are only looked up for the pairs of the others.
+    Two exact shortcuts keep the counting small. A security with too few holders is in no pair. And the
+    ``min_accounts`` widest portfolios, such as omnibus accounts that hold the whole market, are only looked up for
+    the pairs of the others. Together they propose just the securities that all of them hold, whose pairs are all
+    in the result.
     """
     holdings, returns = materialize_together(holdings=holdings.select(*HOLDING_KEY), returns=_returns_by_date(daily))
-    is_wide = F.col("account").isin(*[row["account"] for row in _widest(holdings, min_accounts - 1)])
+    widest = holdings.groupBy("account").count().orderBy(F.desc("count"), "account").take(min_accounts)
+    is_wide = F.col("account").isin(*[row["account"] for row in widest])
     securities = holdings.groupBy("isin").agg(
         F.count("*").alias("holders"), F.collect_list(F.when(is_wide, F.col("account"))).alias("wide")
     )
     securities = materialize(securities.where(F.col("holders") >= min_accounts), "securities")
-    proposing = holdings.where(~is_wide).join(securities, "isin", "left_semi")
-    pairs = pairs_in_tiles(proposing, "account", "isin").groupBy("isin_1", "isin_2").count()
-    pairs = _on_both_sides(pairs, securities, "isin")
-    pairs = pairs.withColumn("accounts", F.col("count") + F.array_size(F.array_intersect("wide_1", "wide_2")))
+    in_all_wide = securities.where(F.array_size("wide") == min_accounts).select(F.array_min("wide"), "isin")
+    proposing = lookup(holdings.where(~is_wide), securities, ["isin"], "left_semi").union(in_all_wide)
+    pairs = pairs_in_tiles(proposing, "account", "isin").groupBy("isin_1", "isin_2")
+    pairs = _on_both_sides(pairs.agg(F.count_if(~is_wide).alias("narrow")), securities, "isin")
+    pairs = pairs.withColumn("accounts", F.col("narrow") + F.array_size(F.array_intersect("wide_1", "wide_2")))
     all_accounts = holdings.select(F.count_distinct("account")).scalar()
     lift = ratio("accounts", "holders_1") * ratio(all_accounts, "holders_2")
     pairs = pairs.where(F.col("accounts") >= min_accounts).select("isin_1", "isin_2", "accounts", lift.alias("lift"))
-    return _with_price_correlation(pairs, returns)
+    strips = max(1, math.ceil(securities.count() / TILE_SIZE))
+    return _with_price_correlation(materialize(pairs, "pairs"), returns, strips)
 
 
 def _returns_by_date(daily: DataFrame) -> DataFrame:
@@ -47,16 +52,21 @@ def _returns_by_date(daily: DataFrame) -> DataFrame:
     return price_returns(daily).groupBy("isin").agg(by_date.alias("returns"))
 
 
-def _with_price_correlation(pairs: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each security's returns reach its pairs as one map by date, and are matched up only after the joins."""
+def _with_price_correlation(pairs: DataFrame, returns: DataFrame, strips: int) -> DataFrame:
+    """A security's returns travel once to each tile that needs them, and meet its pairs only inside the task."""
+    first, second = (F.pmod(F.xxhash64(side), F.lit(strips)) for side in ("isin_1", "isin_2"))
+    tiled = pairs.withColumn("tile", first * strips + second)
+    needed = tiled.select("tile", F.explode(F.array("isin_1", "isin_2")).alias("isin")).distinct().join(returns, "isin")
+    histories = F.map_from_entries(F.collect_list(F.struct("isin", "returns"))).alias("histories")
+    tiles = spread_by(tiled, "tile").groupBy("tile").agg(F.collect_list(F.struct(*pairs.columns)).alias("pairs"))
+    tiles = tiles.join(spread_by(needed, "tile").groupBy("tile").agg(histories), "tile", "left")
+    both = {f"returns_{side}": F.try_element_at("histories", f"isin_{side}") for side in (1, 2)}
     side_by_side = F.map_zip_with(
         "returns_1",
         "returns_2",
         lambda _day, x, y: F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y"))),
     )
-    # By the two securities alone, Spark would keep the few partitions in which it counted the pairs.
-    pairs = spread_by(pairs, "isin_1", "isin_2", "accounts")
-    days = _on_both_sides(pairs, returns, "isin")
+    days = tiles.select(F.inline("pairs"), "histories").withColumns(both)
     days = days.select(*pairs.columns, F.inline_outer(F.map_values(side_by_side)))
     return days.groupBy(*pairs.columns).agg(
         F.count("x").cast("int").alias("days"), pearson("x", "y", tolerance=1e-12).alias("correlation")
@@ -64,100 +74,87 @@ def _with_price_correlation(pairs: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def similar_portfolios(
-    holdings: DataFrame, threshold: Fraction = Fraction(7, 10), min_securities: int = 4, crowd: int = 1000
+    holdings: DataFrame, threshold: Fraction = Fraction(7, 10), min_securities: int = 4
 ) -> DataFrame:
-    """The pairs of accounts whose sets of securities have a Jaccard index of at least ``threshold``.
+    """All pairs of accounts whose sets of securities have a Jaccard index of at least ``threshold``.
 
-    Equal portfolios are merged first, and their accounts are always paired. Distinct portfolios meet only
-    through their rarest securities, and each candidate pair is then measured exactly. A pair can be missed, with
-    a chance of 0.3 percent at the default threshold, only if all it shares has more than ``crowd`` holders.
+    Equal portfolios are merged first. Distinct ones meet only through their rarest securities, which loses no
+    pair, and each candidate is then measured exactly. No portfolio is ever gathered into one row.
     """
-    members = materialize(_portfolios(holdings, threshold, min_securities), "portfolios")
-    distinct = members.groupBy("portfolio").agg(F.any_value("securities").alias("securities"))
-    distinct = materialize(distinct.withColumn("size", F.array_size("securities")), "distinct-portfolios")
-
-    candidates = _candidate_pairs(distinct, threshold, crowd)
-    measured = _on_both_sides(candidates, distinct.withColumn("securities", F.col("securities.isin")), "portfolio")
-    measured = measured.withColumn("shared", F.array_size(F.array_intersect("securities_1", "securities_2")))
-    measured = measured.withColumn("either", F.col("size_1") + F.col("size_2") - F.col("shared"))
+    holdings = materialize(holdings.select(*HOLDING_KEY), "holdings")
+    # Sums of hashes name a set whatever the order of its rows.
+    digest = F.concat_ws(" ", *[F.sum(F.xxhash64(F.lit(seed), "isin").cast("decimal(20,0)")) for seed in (1, 2)])
+    owners = holdings.groupBy("account").agg(digest.alias("portfolio"), F.count("*").alias("size"))
+    owners = materialize(owners.where(F.col("size") >= min_securities), "portfolios")
+    distinct = owners.groupBy("portfolio", "size").agg(F.min("account").alias("account"), F.count("*").alias("owners"))
+    distinct = materialize(distinct, "distinct-portfolios")
+
+    items = _rarest_first(lookup(holdings, distinct, ["account"], "inner").select("portfolio", "size", "isin"))
+    measured = _measure(_candidate_pairs(items, threshold), items.select("portfolio", "isin"))
     close = measured.where(F.col("shared") >= _at_least(threshold, F.col("either")))
-
-    owners = members.select("portfolio", "account")
-    near = _on_both_sides(close, owners, "portfolio", "inner")
-    sizes = distinct.select("portfolio", F.col("size").alias("shared"), F.col("size").alias("either"))
-    equal = pairs_in_tiles(owners, "portfolio", "account").join(sizes, "portfolio")
-    columns = (
-        F.least("account_1", "account_2").alias("account_1"),
-        F.greatest("account_1", "account_2").alias("account_2"),
-        F.col("shared").cast("long"),
-        ratio("shared", "either").alias("jaccard"),
-    )
-    return near.select(*columns).unionByName(equal.select(*columns))
+    equal = distinct.where(F.col("owners") > 1).select("portfolio", "portfolio", "size", "size")
+    pairs = _account_pairs(close.union(equal), owners, distinct)
+    return pairs.select("account_1", "account_2", "shared", ratio("shared", "either").alias("jaccard"))
 
 
-def _portfolios(holdings: DataFrame, threshold: Fraction, min_securities: int) -> DataFrame:
-    """Each account's ``securities`` (holders, isin) from the rarest on, and a digest of them as its ``portfolio``.
-
-    An account so much wider than all others that it can't resemble one is never gathered into an array.
-    """
-    holdings = materialize(holdings.select(*HOLDING_KEY), "holdings")
-    runner_up = min((row["count"] for row in _widest(holdings, 2)), default=0)
-    widths = holdings.groupBy("account").count()
-    comparable = widths.where(F.col("count").between(min_securities, runner_up // threshold))
-    holders = holdings.groupBy("isin").agg(F.count("*").alias("holders"))
-    rows = lookup(lookup(holdings, comparable, ["account"], "left_semi"), holders, ["isin"], "inner")
-    accounts = rows.groupBy("account").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "isin"))).alias("securities")
-    )
-    return accounts.withColumn("portfolio", F.sha2(F.to_json("securities"), 256))
+def _rarest_first(items: DataFrame) -> DataFrame:
+    """Order each portfolio by rarity. ``rest`` counts its securities from the row's own to the last."""
+    items = lookup(items, items.groupBy("isin").agg(F.count("*").alias("holders")), ["isin"], "inner")
+    placed = OrderedScan.of(items, ["portfolio"], ["holders", "isin"]).running_totals(place=F.lit(1)).rows
+    rest = F.col("size") - F.col("place") + 1
+    return materialize(placed.select("portfolio", "size", "isin", rest.alias("rest")), "portfolio-items")
 
 
-def _candidate_pairs(portfolios: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
-    """Prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Prefix and position filtering (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
 
-    Two similar sets must share one of their first few securities in a common order, here by rarity. Where
-    even such a security has a crowd of holders, they are divided further by MinHash bands.
+    From the first security that two similar sets share, each must have enough left to make up their overlap.
     """
-    size = F.col("size")
-    prefix = F.slice("securities", 1, size - _at_least(threshold, size) + 1)
-    portfolios = portfolios.withColumn("prefix", prefix)
-    crowded = F.element_at("prefix", -1)["holders"] > crowd
-    portfolios = portfolios.withColumn("bands", F.when(crowded, _minhash_bands(F.col("securities.isin"))))
-    keys = portfolios.select("portfolio", "size", "bands", F.posexplode("prefix").alias("place", "security"))
-    bands = F.when(F.col("security.holders") > crowd, F.col("bands")).otherwise(F.array(F.lit(0).cast("long")))
-    keys = keys.select("portfolio", "size", "place", "security.isin", F.explode(bands).alias("band"))
-
-    # The smaller set of a pair must share a greater part of itself, so fewer of its securities are needed.
-    smaller = keys.where(F.col("place") <= size - _at_least(2 * threshold / (1 + threshold), size))
-    smaller = smaller.withColumnsRenamed({"portfolio": "portfolio_1", "size": "size_1"})
-    larger = keys.withColumnsRenamed({"portfolio": "portfolio_2", "size": "size_2"})
-    in_order = F.when(F.col("size_1") == F.col("size_2"), F.col("portfolio_1") < F.col("portfolio_2")).otherwise(
-        F.col("size_1").between(_at_least(threshold, F.col("size_2")), F.col("size_2"))
-    )
-    return smaller.join(larger, ["isin", "band"]).where(in_order).select("portfolio_1", "portfolio_2").distinct()
-
-
-def _minhash_bands(items: Column) -> Column:
-    def band_hash(band: Column) -> Column:
-        def least_hash(row: Column) -> Column:
-            return F.array_min(F.transform(items, lambda item: F.xxhash64(band, row, item)))
-
-        return F.xxhash64(band, F.transform(F.sequence(F.lit(1), F.lit(MINHASH_ROWS)), least_hash))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(MINHASH_BANDS)), band_hash)
+    overlap = threshold / (1 + threshold)
+
+    def prefixes(side: int, share: Fraction) -> DataFrame:
+        early = items.where(F.col("rest") >= _at_least(share, F.col("size")))
+        return early.withColumnsRenamed({name: f"{name}_{side}" for name in ("portfolio", "size", "rest")})
+
+    size_1, size_2 = F.col("size_1"), F.col("size_2")
+    in_order = (size_1 < size_2) | ((size_1 == size_2) & (F.col("portfolio_1") < F.col("portfolio_2")))
+    has_room = F.least("rest_1", "rest_2") >= _at_least(overlap, size_1 + size_2)
+    # The smaller set of a pair must share a greater part of itself, so its prefix is shorter.
+    met = join_in_tiles(prefixes(1, 2 * overlap), prefixes(2, threshold), "isin").where(in_order & has_room)
+    return met.select("portfolio_1", "portfolio_2", (size_1 + size_2).alias("sizes")).distinct()
+
+
+def _measure(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The numbers of securities that each candidate pair has ``shared`` and in ``either``."""
+    offered = lookup(candidates, items.toDF("portfolio_1", "isin"), ["portfolio_1"], "inner")
+    common = lookup(offered, items.toDF("portfolio_2", "isin"), ["portfolio_2", "isin"], "left_semi")
+    counted = common.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
+    return counted.select("portfolio_1", "portfolio_2", "shared", (F.col("sizes") - F.col("shared")).alias("either"))
+
+
+def _account_pairs(pairs: DataFrame, owners: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Expand pairs of portfolios to their owners. Tiles are dealt out first, and nothing is shuffled after them."""
+    strips = distinct.select("portfolio", F.ceil(F.col("owners") / TILE_SIZE).alias("strips"))
+    crews = lookup(owners, strips, ["portfolio"], "inner")
+    crews = crews.groupBy("portfolio", F.pmod(F.xxhash64("account"), "strips")).agg(F.collect_list("account"))
+    tiles = _on_both_sides(pairs, strips, "portfolio")
+    for side in (1, 2):
+        key = [f"portfolio_{side}", f"strip_{side}"]
+        tiles = tiles.withColumn(f"strip_{side}", F.explode(F.sequence(F.lit(0), F.col(f"strips_{side}") - 1)))
+        tiles = spread_by(tiles, *key).join(crews.toDF(*key, f"accounts_{side}"), key)
+    tiles = spread_by(tiles, "portfolio_1", "portfolio_2", "strip_1", "strip_2")
+    both = tiles.withColumn("one", F.explode("accounts_1")).withColumn("other", F.explode("accounts_2"))
+    both = both.where((F.col("portfolio_1") != F.col("portfolio_2")) | (F.col("one") < F.col("other")))
+    return both.withColumns({"account_1": F.least("one", "other"), "account_2": F.greatest("one", "other")})
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
     """The least whole number that is no less than ``share`` of ``size``."""
-    return F.ceil(size.cast("long") * share.numerator / share.denominator).cast("int")
-
-
-def _widest(holdings: DataFrame, how_many: int) -> list[Row]:
-    return holdings.groupBy("account").count().orderBy(F.desc("count"), "account").take(how_many)
+    return F.ceil(size * share.numerator / share.denominator)
 
 
-def _on_both_sides(pairs: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def _on_both_sides(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Join ``table`` to ``<key>_1`` and to ``<key>_2``, with the same suffixes on its other columns."""
     for side in (1, 2):
-        pairs = pairs.join(table.toDF(*[f"{name}_{side}" for name in table.columns]), f"{key}_{side}", how)
+        pairs = lookup(pairs, table.toDF(*[f"{name}_{side}" for name in table.columns]), [f"{key}_{side}"])
     return pairs

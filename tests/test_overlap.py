@@ -6,12 +6,15 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfolio.operators import overlap
 from tallyfolio.operators.instruments import instrument_identity_groups
 from tallyfolio.operators.joins import pairs_in_tiles
 from tests.builders import book, frame, values
+from tests.compare import executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -58,12 +61,38 @@ def test_all_similar_portfolios_are_found(holdings, similar):
     assert values(found, *found.columns) == similar
 
 
-def test_crowded_securities_cost_few_pairs_and_no_equal_ones(holdings, similar):
-    found = overlap.similar_portfolios(holdings, crowd=1)
-    found = values(found, *found.columns)
-    missed = set(similar) - set(found)
-    assert len(found) == len(similar) - len(missed)
-    assert len(missed) <= len(similar) / 50 and all(jaccard < 1 for *_, jaccard in missed)
+def test_no_pair_is_lost_where_every_security_has_over_a_thousand_holders(spark):
+    held = np.random.default_rng(1).random((2300, 24)) < 0.5
+    shared = held.astype(int) @ held.T
+    either = held.sum(axis=1)[:, None] + held.sum(axis=1) - shared
+    large = held.sum(axis=1) >= 4
+    wanted = np.argwhere(np.triu(10 * shared >= 7 * either, 1) & large & large[:, None]).tolist()
+    rows = [(f"{account:04d}", f"I{isin}") for account, isin in np.argwhere(held)]
+    found = overlap.similar_portfolios(spark.createDataFrame(rows, "account string, isin string"))
+    assert held.sum(axis=0).min() > 1000 and wanted
+    assert values(found, *found.columns[:3]) == [(f"{a:04d}", f"{b:04d}", shared[a, b]) for a, b in wanted]
+
+
+def test_the_pairs_of_two_crowds_are_made_by_all_tasks(spark, settings):
+    crowds = spark.range(3000).selectExpr("string(id) AS account", "explode(sequence(0, 8 + id % 2)) AS number")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}):
+        found = overlap.similar_portfolios(crowds.withColumn("isin", F.col("number").cast("string")))
+        per_task = values(found.groupBy(F.spark_partition_id()).count(), "count")
+        assert "Exchange" not in executed_plan(found).partition("explode(accounts_1")[0]
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < 2 * sum(per_task) / 16
+
+
+def test_three_omnibus_accounts_propose_only_what_they_all_hold(spark, monkeypatch):
+    held = {"one": range(200), "two": range(100, 300), "three": [*range(104), *range(200, 300)]}
+    held |= {f"small {number}": [number] for number in range(300)} | {"pair": [0, 1]}
+    rows = [(name, f"{number:03d}") for name, numbers in held.items() for number in numbers]
+    proposed = []
+    monkeypatch.setattr(overlap, "pairs_in_tiles", lambda *given: proposed.append(given[0]) or pairs_in_tiles(*given))
+    holdings = spark.createDataFrame(rows, "account string, isin string")
+    found = overlap.co_held_securities(holdings, book(spark, []).quotes)
+    common = [(*pair, 3) for pair in combinations(["100", "101", "102", "103"], 2)]
+    assert values(found, "isin_1", "isin_2", "accounts") == [("000", "001", 3), *common]
+    assert max(values(proposed[0].groupBy("account").count(), "count")) == 4
 
 
 def test_identity_groups_follow_long_chains_and_hot_codes(spark):

@@ -15,12 +15,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_STEPS = 200
 _CONVERGED = 1e-13
 
+# Rounding can keep the last steps above the mark for convergence, but not above this.
+_ACCEPTABLE = 1e-8
+
 
 def solve_equal_risk(covariances: np.ndarray) -> np.ndarray:
     """The weights for a stack of positive definite matrices of one size.
 
     They are proportional to the minimum of the convex ``y'Cy / 2 - sum(log y)``, which a damped Newton method
-    reaches from any positive start (Spinu, "An Algorithm for Computing Risk Parity Weights", 2013).
+    reaches from any positive start (Spinu, "An Algorithm for Computing Risk Parity Weights", 2013). Rather than
+    return weights that haven't converged, it raises an error.
     """
     deviations = np.sqrt(np.einsum("kii->ki", covariances))
     correlations = covariances / (deviations[:, :, None] * deviations[:, None, :])
@@ -33,6 +37,8 @@ def solve_equal_risk(covariances: np.ndarray) -> np.ndarray:
         scaled -= step / (1 + decrement)
         if decrement.max() < _CONVERGED:
             break
+    if not decrement.max() < _ACCEPTABLE:
+        raise ArithmeticError(f"The risk weights haven't converged after {_MAX_STEPS} steps.")
     weights = scaled / deviations
     return weights / weights.sum(axis=1, keepdims=True)
 

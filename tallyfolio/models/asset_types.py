@@ -22,9 +22,6 @@ MAX_MOVE = 5
 # Added to the median move, which is 0 for a price that seldom changes.
 LEAST_TYPICAL_MOVE = 1e-4
 
-# The model compares each security with the average moves of this many of the commonest types.
-INDEX_TYPES = 8
-
 
 def predict_asset_types(daily: DataFrame, min_prices: int = 30) -> DataFrame:
     """The known and the predicted type of every security with at least ``min_prices`` usable prices.
@@ -42,7 +39,7 @@ def predict_asset_types(daily: DataFrame, min_prices: int = 30) -> DataFrame:
         only_type = F.lit(types[0] if types else None).cast("string")
         return moves.select(*result).distinct().withColumn("predicted_type", only_type)
 
-    securities = materialize(_behaviour(moves, types[:INDEX_TYPES]), "behaviour")
+    securities = materialize(_behaviour(moves, types), "behaviour")
     securities = with_features(securities, [name for name in securities.columns if name.startswith("trait_")])
     training = securities.dropna(subset=["training_type"])
     training = training.withColumn("label", F.array_position(F.lit(types), F.col("training_type")) - 1)

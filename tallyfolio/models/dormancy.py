@@ -9,17 +9,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.dates import months_apart
 from tallyfolio.models.training import in_fixed_layout, with_features
 from tallyfolio.storage.scratch import materialize
 
 
-def activity_snapshots(trades: DataFrame, cutoff: date, earlier_quarters: int) -> DataFrame:
+def activity_snapshots(trades: DataFrame, cutoff: date, earlier_quarters: int | None = None) -> DataFrame:
     """Each account's activity as seen at ``cutoff`` and at earlier quarters, and whether it then went ``dormant``.
 
     An account has a snapshot only where it traded in the quarter before. All but ``dormant`` looks backwards.
     """
     days = trades.groupBy("account", "date").agg(F.count("*").alias("trades"))
-    days = days.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(earlier_quarters))))
+    # A day counts towards the outcome of the snapshot before it and towards all later ones.
+    reach = F.greatest(F.floor(months_apart("date", F.lit(cutoff)) / 3) + 1, F.lit(0))
+    reach = F.least(reach, F.lit(earlier_quarters)).cast("int")
+    days = days.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), reach)))
 
     def months_on(months: int) -> Column:
         return F.add_months(F.lit(cutoff), months - 3 * F.col("quarters_back"))
@@ -40,12 +44,13 @@ def activity_snapshots(trades: DataFrame, cutoff: date, earlier_quarters: int) -
     return snapshots.where(F.col("recent_trades") > 0)
 
 
-def predict_dormancy(trades: DataFrame, cutoff: date, training_quarters: int = 4) -> DataFrame:
+def predict_dormancy(trades: DataFrame, cutoff: date, training_quarters: int | None = None) -> DataFrame:
     """The ``probability`` that an account active in the quarter before ``cutoff`` doesn't trade in the one after.
 
-    A logistic regression learns from earlier quarters, whose outcomes were known by ``cutoff``. Later trades
-    only fill ``dormant``, by which the estimate can be judged. Where the past has no examples of one of the
-    outcomes, every account gets the smoothed base rate.
+    A logistic regression learns from all earlier quarters, whose outcomes were known by ``cutoff``, or from the
+    last ``training_quarters`` if older habits shouldn't count. Later trades only fill ``dormant``, by which the
+    estimate can be judged. Where the past has no examples of one of the outcomes, every account gets the smoothed
+    base rate.
     """
     snapshots = materialize(activity_snapshots(trades, cutoff, training_quarters), "snapshots")
     # The trading days that the account's earlier pace would have put into its present silence.

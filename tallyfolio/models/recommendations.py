@@ -1,87 +1,99 @@
 """Which securities each account is likely to buy next.
 
-An account's securities, in the order in which it first bought them, are read like the words of a sentence.
-Securities that stand close together in many accounts give rules "who buys A buys B". The part of a security's
-probability that its rules don't explain goes to the popular securities, as in a language model with absolute
-discounting. The work grows with the number of purchases, not with its square.
+Accounts and securities get factors from every purchase, by alternating least squares for implicit feedback (Hu,
+Koren and Volinsky, "Collaborative filtering for implicit feedback datasets", 2008). A score is the product of the
+two factors plus a part for the security's popularity, which carries the accounts that have bought little.
 """
 
-from __future__ import annotations
-
+import math
+import sys
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.numbers import or_zero, total
-from tallyfolio.operators.joins import lookup
+from tallyfolio.models.training import in_fixed_layout, partitions_for
+from tallyfolio.operators.joins import lookup, spread_by
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.operators.trades import is_buy
 from tallyfolio.storage.scratch import materialize
 
-# Two securities are seen together if an account first bought them within this many steps of each other.
-CONTEXT = 5
-
-# Taken off every count of being seen together, so that single coincidences weigh less.
-DISCOUNT = 0.5
-
-# What a weaker rule would explain is left to popularity. Confidences sum to at most 1, so rules are few.
-MIN_CONFIDENCE = 0.01
+# Sent along with the tasks, so that executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Confidences are summed as decimals, so that scores and their ties don't depend on the order of rows.
-_CONFIDENCE = "decimal(8,7)"
+FACTORIZATION = {"rank": 64, "regParam": 1.0, "alpha": 10.0, "maxIter": 6, "implicitPrefs": True, "seed": 0}
 
+# What a security that every account has bought would add to a score.
+POPULARITY_WEIGHT = 2.0
 
-def first_purchases(trades: DataFrame, cutoff: date) -> DataFrame:
-    """When each account first bought each security, among the trades before ``cutoff``."""
-    buys = trades.where(is_buy() & F.col("isin").isNotNull() & (F.col("date") < cutoff))
-    return buys.groupBy(*HOLDING_KEY).agg(F.min("dt").alias("dt"))
-
-
-def purchase_rules(history: DataFrame) -> DataFrame:
-    """The ``confidence`` that a buyer of ``isin`` also buys ``other``, learned from ``first_purchases``."""
-    numbered = OrderedScan.of(history, ["account"], ["dt", "isin"]).running_totals(step=F.lit(1)).rows
-    step = F.col("step")
-    earlier = numbered.select("account", "isin", F.explode(F.sequence(step + 1, step + CONTEXT)).alias("step"))
-    together = earlier.join(numbered.select("account", "step", F.col("isin").alias("other")), ["account", "step"])
-    mirrored = F.struct(F.col("other").alias("isin"), F.col("isin").alias("other"))
-    counts = together.select(F.inline(F.array(F.struct("isin", "other"), mirrored))).groupBy("isin", "other").count()
-    totals = counts.groupBy("isin").agg(F.sum("count").alias("all"))
-    confidence = ((F.col("count") - DISCOUNT) / F.col("all")).cast(_CONFIDENCE)
-    rules = lookup(counts, totals, ["isin"], "inner").select("isin", "other", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
-
-
-def popularity(history: DataFrame) -> DataFrame:
-    """Each security's ``share`` of all first purchases, and its ``rank`` by that from 1."""
-    buyers = history.groupBy("isin").count().withColumns({"market": F.lit("all"), "rarity": -F.col("count")})
-    ranked = OrderedScan.of(buyers, ["market"], ["rarity", "isin"]).running_totals(rank=F.lit(1)).rows
-    return ranked.select("isin", "rank", (F.col("count") / history.select(F.count("*")).scalar()).alias("share"))
+# Scores are computed for this many accounts by this many securities at a time.
+TILE_SIDE = 2048
 
 
 def recommend_securities(trades: DataFrame, cutoff: date, how_many: int = 10) -> DataFrame:
-    """For each account, the ``how_many`` likeliest securities that it hadn't bought before ``cutoff``.
-
-    ``score`` is the model's probability. Only the targets of the account's rules and the most popular
-    securities are scored, and that is exact: any other scores below ``how_many`` of the popular ones.
-    """
-    history = materialize(first_purchases(trades, cutoff), "history")
-    rules = materialize(purchase_rules(history), "rules")
-    popular = materialize(popularity(history), "popularity")
-
-    explained = rules.groupBy("isin").agg(F.sum("confidence").alias("explained"))
-    accounts = lookup(history, explained, ["isin"]).groupBy("account")
-    accounts = accounts.agg(F.count("*").alias("bought"), F.sum(1 - or_zero("explained")).alias("unexplained"))
-
-    by_rule = history.join(rules, "isin").select("account", F.col("other").alias("isin"), "confidence")
-    ranks = F.explode(F.sequence(F.lit(1), F.col("bought") + how_many))
-    by_popularity = accounts.select("account", ranks.alias("rank")).join(popular, "rank").select(*HOLDING_KEY)
-    candidates = by_rule.unionByName(by_popularity, allowMissingColumns=True)
-    candidates = candidates.unionByName(history, allowMissingColumns=True).groupBy(*HOLDING_KEY)
-    candidates = candidates.agg(total("confidence").alias("confidence"), F.count("dt").alias("owned"))
-
-    scored = lookup(candidates.where(F.col("owned") == 0).join(popular, "isin"), accounts, ["account"], "inner")
-    scored = scored.withColumn("score", (F.col("confidence") + F.col("unexplained") * F.col("share")) / F.col("bought"))
-    position = F.row_number().over(Window.partitionBy("account").orderBy(F.desc("score"), "isin"))
-    return scored.select("account", position.alias("position"), "isin", "score").where(F.col("position") <= how_many)
+    """For each account, the ``how_many`` best-scored of all securities that it hadn't bought before ``cutoff``."""
+    buys = trades.where(is_buy() & F.col("isin").isNotNull() & (F.col("date") < cutoff))
+    history = materialize(buys.select(*HOLDING_KEY).distinct(), "history")
+    if not (purchases := history.count()):
+        return history.select("account", F.lit(1).alias("position"), "isin", F.lit(0.0).alias("score"))
+    accounts, securities = _numbered(history, "account", "user"), _numbered(history, "isin", "item")
+    bought = lookup(lookup(history, accounts, ["account"]), securities.drop("count"), ["isin"])
+    bought = materialize(bought.select("user", "item"), "bought")
+
+    estimator = ALS(**FACTORIZATION).setNumBlocks(partitions_for(purchases))
+    model = estimator.fit(in_fixed_layout(bought, ["user", "item"], purchases).withColumn("rating", F.lit(1.0)))
+    n_accounts = accounts.count()
+    users = model.userFactors.select(F.col("id").alias("user"), F.array_append("features", F.lit(1.0)).alias("factors"))
+    items = model.itemFactors.withColumnRenamed("id", "item").join(securities, "item")
+    popularity = POPULARITY_WEIGHT * F.col("count") / n_accounts
+    items = items.select("item", F.array_append("features", popularity).alias("factors"))
+
+    scored = _best_by_tile(users, items, bought, n_accounts, securities.count(), how_many)
+    position = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    best = scored.withColumn("position", position).where(F.col("position") <= how_many).join(accounts, "user")
+    return lookup(best, securities, ["item"], "inner").select("account", "position", "isin", "score")
+
+
+def _numbered(history: DataFrame, key: str, number: str) -> DataFrame:
+    """Each ``key`` with its ``count`` of purchases and its ``number``, from 0 in the keys' order."""
+    counts = history.groupBy(key).count().withColumn("all", F.lit(0))
+    ranked = OrderedScan.of(counts, ["all"], [key]).running_totals(rank=F.lit(1)).rows
+    return materialize(ranked.select(key, "count", (F.col("rank") - 1).cast("int").alias(number)), "numbered")
+
+
+def _best_by_tile(
+    users: DataFrame, items: DataFrame, bought: DataFrame, n_users: int, n_items: int, how_many: int
+) -> DataFrame:
+    """Send factors and purchases to the tiles that they lie in, and take each account's best of each tile."""
+
+    def tiled(rows: DataFrame) -> DataFrame:
+        for side, size in (("user", n_users), ("item", n_items)):
+            every = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(size / TILE_SIDE) - 1)))
+            own = (F.col(side) / TILE_SIDE).cast("int")
+            rows = rows.withColumn(f"{side}_strip", own if side in rows.columns else every)
+        return rows
+
+    factors = tiled(users).unionByName(tiled(items), allowMissingColumns=True)
+    tile = ("user_strip", "item_strip")
+    met = spread_by(factors, *tile).groupBy(*tile).cogroup(spread_by(tiled(bought), *tile).groupBy(*tile))
+    return met.applyInArrow(partial(_best_of_tile, how_many), "user int, item int, score double")
+
+
+def _best_of_tile(how_many: int, factors: pa.Table, bought: pa.Table) -> pa.Table:
+    def side(name: str) -> tuple[np.ndarray, np.ndarray]:
+        rows = factors.filter(factors[name].is_valid()).sort_by(name)
+        return rows[name].to_numpy(), np.stack(rows["factors"].to_numpy())
+
+    (users, tastes), (items, traits) = side("user"), side("item")
+    # Rounded, so that the order of a sum can't decide between equal scores.
+    scores = (tastes @ traits.T).round(6)
+    scores[np.searchsorted(users, bought["user"]), np.searchsorted(items, bought["item"])] = -np.inf
+    best = np.argsort(-scores, kind="stable")[:, :how_many]
+    user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+    return pa.table({"user": users[user], "item": items[best[user, place]], "score": scores[user, best[user, place]]})

@@ -19,11 +19,15 @@ def with_features(rows: DataFrame, values: Sequence[ColumnOrName]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*values)))
 
 
+def partitions_for(row_count: int) -> int:
+    """A number of partitions that follows from the data alone."""
+    return max(1, math.ceil(row_count / ROWS_PER_PARTITION))
+
+
 def in_fixed_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Partition and sort rows by their content alone.
 
     A seeded estimator samples per partition, so it repeats its result only if the partitions repeat, whatever
     the cluster's size and the order of the input.
     """
-    partitions = max(1, math.ceil(row_count / ROWS_PER_PARTITION))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partitions_for(row_count), *keys).sortWithinPartitions(*keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.dates import day_before, day_of, each_month, is_month_end, month_of
 from tallyfolio.functions.numbers import money_total, percent, ratio
 from tallyfolio.operators.joins import lookup
-from tallyfolio.operators.ledger import unwrap_fields
+from tallyfolio.operators.ledger import OPERATION_KEY, STATE_COLUMNS, typed_deliveries, unwrap_fields
 from tallyfolio.operators.positions import by_month
 from tallyfolio.operators.trades import is_trade, only_trades
 
@@ -46,18 +46,29 @@ def cohort_retention(trades: DataFrame, spans: DataFrame, as_of: date) -> DataFr
     )
 
 
-def feed_delays(operations: DataFrame) -> DataFrame:
-    """Each month's ``current_operations`` by the calendar days that passed until their last delivery.
+def feed_delays(feed: DataFrame) -> DataFrame:
+    """Each month's operations by the calendar days that passed until their last change.
 
     ``percent_final`` of the month's operations had their last state within that many days, which tells how long
-    a day's figures stay open to restatement. ``redelivered`` counts those that had also come earlier.
+    a day's figures stay open to restatement; a later unchanged copy doesn't count. ``redelivered`` of them came
+    more than once, and ``changed`` had come in another state before.
     """
+    states = typed_deliveries(feed).select(*OPERATION_KEY, "received_at", F.struct(*STATE_COLUMNS).alias("state"))
+    in_order, received = Window.partitionBy(*OPERATION_KEY).orderBy("received_at"), F.col("received_at")
+    states = states.distinct().withColumn("is_news", ~F.col("state").eqNullSafe(F.lag("state").over(in_order)))
+    operations = states.groupBy(*OPERATION_KEY).agg(
+        F.max_by("state.dt", received).alias("dt"),
+        F.max(F.when(F.col("is_news"), received)).alias("final_since"),
+        F.count("*").alias("deliveries"),
+        F.count_if("is_news").alias("states"),
+    )
     # An operation is dated in local time and its arrival in UTC, so it can seem to arrive on the day before.
-    delay = F.greatest(F.datediff(day_of("received_at"), day_of("dt")), F.lit(0))
+    delay = F.greatest(F.datediff(day_of("final_since"), day_of("dt")), F.lit(0))
     delays = operations.dropna(subset=["dt"]).groupBy(month_of(day_of("dt")).alias("month"), delay.alias("delay_days"))
     delays = delays.agg(
         F.count("*").alias("operations"),
-        F.count_if(F.col("received_at") > F.col("first_received_at")).alias("redelivered"),
+        F.count_if(F.col("deliveries") > 1).alias("redelivered"),
+        F.count_if(F.col("states") > 1).alias("changed"),
     )
     month, counted = Window.partitionBy("month"), F.sum("operations")
     return delays.withColumn("percent_final", percent(counted.over(month.orderBy("delay_days")), counted.over(month)))

@@ -22,7 +22,7 @@ def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each month's operations took to reach their last state, and so when its figures became final."""
-    return activity.feed_delays(current_operations(Tables(spark, data_dir)["raw_operations"]))
+    return activity.feed_delays(Tables(spark, data_dir)["raw_operations"])
 
 
 def fill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

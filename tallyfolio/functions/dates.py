@@ -21,6 +21,11 @@ def day_before(day: date) -> date:
     return day - timedelta(days=1)
 
 
+def day_literal(day: date) -> Column:
+    """The day as a constant. Unlike ``lit``, it takes the years before 1000, and so ``date.min``."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def read_timestamp(text: ColumnOrName, pattern: str) -> Column:
     """The clock time in ``text``; null unless all of it matches ``pattern`` and names a real moment."""
     return F.when(column(text).rlike(rf"^(?:{pattern})\z"), column(text).try_cast("timestamp_ntz"))
@@ -53,6 +58,11 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """The month as a number such as 202406."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def is_month_end(day: ColumnOrName) -> Column:
     """Whether the day is the last of its month."""
     return column(day) == F.last_day(day)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio import schemas
+from tallyfolio.functions.dates import month_number
 from tallyfolio.operators.ledger import (
     BOOKED_COLUMNS,
     OPERATION_KEY,
@@ -29,8 +30,8 @@ def operations_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def ledger_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored ledger."""
-    return VersionedTable(spark, path, schemas.LEDGER, OPERATION_KEY)
+    """The stored ledger, laid out by month."""
+    return VersionedTable(spark, path, schemas.LEDGER, OPERATION_KEY, month_number("dt"))
 
 
 def arrival_batches(feed: DataFrame, batches: int) -> Iterator[DataFrame]:

@@ -108,11 +108,15 @@ _QUOTE = dict(close_price=PRICE, asset_type=TEXT, geography=TEXT, currency=TEXT)
 # Every open position on every day. ``buy_price`` is the net cash invested to date.
 VALUATION = schema(**_POSITION, avg_price=REAL, **_QUOTE, profit_money=MONEY, profit_percent=REAL)
 
-# What one night's valuation leaves for the next.
-POSITION_STATE = schema(**_POSITION, **_QUOTE, is_held=FLAG)
+# The valuation as nightly runs append it, and what one run leaves for the next.
+ROLLING_VALUATION = T.StructType([*VALUATION[:2], T.StructField("as_of", DATE), *VALUATION[2:]])
+POSITION_STATE = schema(**_POSITION, **_QUOTE)
 
 # The tables that the streaming jobs keep current.
 CLOSING_QUOTES = schema(isin=TEXT, date=DATE, dt=TIME, **_QUOTE, received=COUNT)
+MONTH_EDGES = schema(
+    isin=TEXT, month=DATE, first=schema(date=DATE, close_price=PRICE), last=schema(date=DATE, close_price=PRICE)
+)
 LATEST_PRICES = schema(isin=TEXT, quote_dt=TIME, close_price=PRICE)
 LIVE_POSITIONS = schema(
     account=TEXT, isin=TEXT, quantity=QUANTITY, buy_price=MONEY, close_price=PRICE, quote_dt=TIME, profit_money=MONEY

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -31,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of an entry of ``folder`` matches a glob pattern."""
+    file_system, location = _locate(spark, re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return bool(file_system.globStatus(location))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, location = _locate(spark, path)
@@ -63,15 +71,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
-    """A hash of the names, sizes and times of all files under ``paths``. Their content isn't read."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small file, or ``None`` if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all files under ``paths``. Their content isn't read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
+    """A short name that changes whenever one of the ``data_files`` or of the ``settings`` does."""
+    files = data_files(spark, paths).agg(F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()[0]
+    return hashlib.sha256(repr([files, *settings]).encode()).hexdigest()[:12]
 
 
-def write_table(rows: DataFrame, path: str) -> None:
+def write_table(rows: DataFrame, path: str, *partitions: str) -> None:
     """Replace the Parquet table at ``path``. ``is_complete`` is true only once all its files are in place."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partitions) or None)
 
 
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:

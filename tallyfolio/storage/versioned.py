@@ -5,20 +5,21 @@ from __future__ import annotations
 import logging
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfolio.storage.files import is_complete, list_names, mark_complete, read_table, size_in_bytes, write_table
+from tallyfolio.storage.files import is_complete, list_names, mark_complete, size_in_bytes, write_table
 from tallyfolio.storage.jobs import run_together
 
 log = logging.getLogger(__name__)
 
 _VERSION = "_version"
+_PART = "part"
 _FOLDER_NAME = re.compile(r"(\d{12})-(\d{12})")
 
 
@@ -39,13 +40,15 @@ class VersionedTable:
     few, reading the table needs no shuffle.
 
     ``key`` may name single rows or whole groups, such as an account, or be empty for a table that only grows.
-    There must be only one writer at a time.
+    ``part`` is an expression of few values, such as a month or a bucket, by which rows are laid out, so that a
+    reader can open only some parts. There must be only one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
+    part: Column | None = None
 
     @classmethod
     def create(cls, path: str, rows: DataFrame, key: Sequence[str]) -> VersionedTable:
@@ -72,9 +75,13 @@ class VersionedTable:
         folders = self._folders()
         return folders[-1].last + 1 if folders else 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after ``version``."""
-        return self._surviving(self._folders(version)).drop(_VERSION)
+    def read(self, version: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, or as they were after ``version``. With ``parts``, no other is opened."""
+        return self._surviving(self._folders(version), parts).drop(_VERSION)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts in which some rows belong. They need only the columns that ``part`` uses."""
+        return rows.agg(F.collect_set(self.part)).first()[0]
 
     def added_by(self, version: int) -> DataFrame:
         """The rows that one commit added."""
@@ -105,8 +112,13 @@ class VersionedTable:
 
     def _write(self, folder: _Folder, added: DataFrame, removed: DataFrame) -> None:
         path = self._path(folder)
+        layout = [] if self.part is None else [_PART]
+        if layout:
+            added = added.withColumn(_PART, self.part).hint("rebalance", _PART)
         run_together(
-            self.spark, lambda: write_table(added, f"{path}/added"), lambda: write_table(removed, f"{path}/removed")
+            self.spark,
+            lambda: write_table(added, f"{path}/added", *layout),
+            lambda: write_table(removed, f"{path}/removed"),
         )
         mark_complete(self.spark, path)
 
@@ -121,23 +133,27 @@ class VersionedTable:
                 wanted = folder.first - 1
         return chosen
 
-    def _surviving(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _surviving(self, folders: Sequence[_Folder], parts: Collection[int] | None = None) -> DataFrame:
         """The rows of some folders that no later commit among them removes."""
-        rows = self._added(folders)
+        rows = self._added(folders, parts)
         if not self.key or len(folders) < 2:
             return rows
         removed = self._removed(folders[1:])
         same_key = [rows[name] == removed[name] for name in self.key]
         return rows.join(removed, [*same_key, rows[_VERSION] < removed[_VERSION]], "left_anti")
 
-    def _added(self, folders: Sequence[_Folder]) -> DataFrame:
-        return self._scan(folders, "added", self.schema.names)
+    def _added(self, folders: Sequence[_Folder], parts: Collection[int] | None = None) -> DataFrame:
+        paths = [f"{self._path(folder)}/added" for folder in folders]
+        if parts is not None:
+            wanted = {f"{_PART}={part}" for part in parts}
+            paths = [f"{path}/{name}" for path in paths for name in list_names(self.spark, path) if name in wanted]
+        return self._scan(paths, self.schema.names)
 
     def _removed(self, folders: Sequence[_Folder]) -> DataFrame:
-        return self._scan(folders, "removed", self.key)
+        return self._scan([f"{self._path(folder)}/removed" for folder in folders], self.key)
 
-    def _scan(self, folders: Sequence[_Folder], part: str, columns: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
         schema = StructType([self.schema[name] for name in columns]).add(_VERSION, "long")
-        if not folders:
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return read_table(self.spark, schema, *[f"{self._path(folder)}/{part}" for folder in folders])
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio import schemas
@@ -11,7 +10,7 @@ from tallyfolio.operators.activity import market_trades, trade_candles
 from tallyfolio.operators.joins import lookup
 from tallyfolio.storage.files import store_table
 from tallyfolio.storage.versioned import VersionedTable
-from tallyfolio.streaming.batches import earliest_day, start_batches
+from tallyfolio.streaming.batches import start_batches
 from tallyfolio.streaming.ledger import LedgerStream, operation_updates
 
 CANDLE_KEY = ("isin", "date")
@@ -20,7 +19,8 @@ CANDLE_KEY = ("isin", "date")
 class CandleStream:
     """Rebuilds the candles that a batch adds a trade to or takes one from.
 
-    A high or a low can't be undone from the candle alone, so the job keeps the ledger beside the candles.
+    A high or a low can't be undone from the candle alone, so the job keeps the ledger beside the candles. A batch
+    reads only the months of it that it touches.
     """
 
     def __init__(self, path: str, instruments: DataFrame):
@@ -41,7 +41,7 @@ class CandleStream:
         self.ledger.apply(updates, number)
         moved = self.ledger.table.added_by(number).unionByName(self.ledger.taken_back(updates, number))
         touched = store_table(market_trades(moved).select(*CANDLE_KEY).distinct(), f"{self.path}/batch-candles")
-        recent = self.ledger.table.read(number).where(F.col("dt") >= earliest_day(touched, "date"))
-        trades = lookup(market_trades(recent), touched, CANDLE_KEY, "left_semi")
+        months = self.ledger.table.read(number, self.ledger.table.parts_of(touched.withColumnRenamed("date", "dt")))
+        trades = lookup(market_trades(months), touched, CANDLE_KEY, "left_semi")
         self.table.commit(number, trade_candles(trades), replacing=touched)
         self.table.compact()

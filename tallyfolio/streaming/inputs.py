@@ -5,28 +5,36 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfolio.schemas import INPUT_TABLES
 from tallyfolio.sources.tables import Tables
+from tallyfolio.storage.files import data_files
 from tallyfolio.storage.scratch import scratch_folder
 
+# A micro-batch takes files up to this size in all, however long the backlog is, and always at least one.
+BATCH_BYTES = 8 << 30
 
-def watch_folder(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+
+def watch_folder(spark: SparkSession, name: str, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of the table ``name``."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(tables: Tables, name: str, batches: int = 2) -> DataFrame:
-    """A whole stored table as a stream of up to ``batches`` micro-batches, for a backfill.
+def replay(tables: Tables, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A whole stored table as a stream of two or more micro-batches of bounded size, for a backfill.
 
-    A table of many files is streamed where it lies. One of too few is first copied into more.
+    A table of several files is streamed where it lies. A single file is first copied into two.
     """
+
+    def measure(folder: str) -> tuple[int, int, int]:
+        return data_files(tables.spark, [folder]).agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
+
     rows, folder = tables[name], tables.path(name)
-    if len(rows.inputFiles()) < batches:
+    files, size, largest = measure(folder)
+    if files < 2:
         folder = f"{scratch_folder(tables.spark, 'replay')}/{name}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = tables.spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(tables.spark, name, folder, math.ceil(len(rows.inputFiles()) / batches))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(folder)
+        files, size, largest = measure(folder)
+    about_half = min((size + largest) // 2, size - 1)
+    return watch_folder(tables.spark, name, folder, min(about_half, batch_bytes))

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfolio.functions.dates import each_month
 from tallyfolio.operators.ledger import OPERATION_KEY, STATE_COLUMNS, build_ledger, latest_deliveries, typed_deliveries
 from tallyfolio.plans.merges import ledger_table
-from tallyfolio.streaming.batches import earliest_day, start_batches
+from tallyfolio.streaming.batches import start_batches
 
 
 def operation_updates(feed: DataFrame) -> DataFrame:
     """A stream of the latest state of each operation that a batch mentions.
 
     Spark's state store holds the states, so an older delivery never displaces a newer one and the stored
-    ledger needn't be read. ``is_repeat`` marks operations that an earlier batch may have stored, and
-    ``earliest_dt`` is the earliest time under which it can have done so.
+    ledger needn't be read. ``is_repeat`` marks operations that an earlier batch may have stored, under a time
+    from ``earliest_dt`` to ``latest_dt``.
     """
-    extras = ((F.count("*") > 1).alias("is_repeat"), F.min("dt").alias("earliest_dt"))
+    extras = (F.count("*") > 1).alias("is_repeat"), F.min("dt").alias("earliest_dt"), F.max("dt").alias("latest_dt")
     return latest_deliveries(typed_deliveries(feed), STATE_COLUMNS, *extras)
 
 
@@ -44,7 +45,7 @@ class LedgerStream:
         self.table.compact()
 
     def taken_back(self, updates: DataFrame, number: int) -> DataFrame:
-        """The rows that a batch replaced or removed, for jobs that must undo their effect."""
+        """The rows that a batch replaced or removed, for jobs that must undo them. Only their months are read."""
         repeats = updates.where("is_repeat")
-        recent = self.table.read(number - 1).where(F.col("dt") >= earliest_day(repeats, "earliest_dt"))
-        return recent.join(repeats, list(OPERATION_KEY), "left_semi")
+        months = self.table.parts_of(repeats.select(each_month("earliest_dt", "latest_dt").alias("dt")))
+        return self.table.read(number - 1, months).join(repeats, list(OPERATION_KEY), "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio import schemas
 from tallyfolio.functions.numbers import as_quantity, money_total, total
+from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY, open_positions
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import profit_money
@@ -21,17 +22,19 @@ from tallyfolio.streaming.ledger import LedgerStream, operation_updates
 class PositionStream:
     """Adds each batch's trades to the stored totals, subtracts those taken back, and reprices what was quoted.
 
-    Both inputs feed one query, so the positions have a single writer. The split list must stay the same for
-    the life of the folder, since a trade is taken back in the units in which it was added.
+    Both inputs feed one query, so the positions have a single writer. They lie in ``buckets`` by security, of
+    which a batch reads only those that it touches. That number must stay the same for the life of the folder, and
+    so must the split list, since a trade is taken back in the units in which it was added.
     """
 
-    def __init__(self, path: str, instruments: DataFrame, splits: DataFrame):
+    def __init__(self, path: str, instruments: DataFrame, splits: DataFrame, buckets: int = 32):
         self.spark = instruments.sparkSession
         self.path = path
         self.splits = splits
         self.ledger = LedgerStream(path, instruments)
         self.prices = VersionedTable(self.spark, f"{path}/prices", schemas.LATEST_PRICES, ["isin"])
-        self.table = VersionedTable(self.spark, f"{path}/positions", schemas.LIVE_POSITIONS, HOLDING_KEY)
+        bucket = F.pmod(F.xxhash64("isin"), F.lit(buckets))
+        self.table = VersionedTable(self.spark, f"{path}/positions", schemas.LIVE_POSITIONS, HOLDING_KEY, bucket)
 
     def start(self, feed: DataFrame, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow both streams, from where the last run in this folder stopped."""
@@ -53,12 +56,13 @@ class PositionStream:
             lambda: self._apply_quotes(events.where(is_quote).select("quote.*"), number),
         )
         # Only positions that were traded or repriced are shuffled and written.
-        stored = self.table.read(number - 1).select(*changes.columns)
-        repriced = self.prices.added_by(number)
-        traded = stored.join(changes, list(HOLDING_KEY), "left_semi").join(repriced, "isin", "left_anti")
-        affected = stored.join(repriced, "isin", "left_semi").unionByName(traded)
+        repriced = self.prices.added_by(number).select("isin")
+        buckets = self.table.parts_of(repriced.union(changes.select("isin")))
+        stored = self.table.read(number - 1, buckets).select(*changes.columns)
+        traded = stored.join(lookup(changes, repriced, ["isin"], "left_anti"), list(HOLDING_KEY), "left_semi")
+        affected = lookup(stored, repriced, ["isin"], "left_semi").unionByName(traded)
         totals = _sum_positions(affected.unionByName(changes))
-        valued = totals.join(self.prices.read(number), "isin", "left").withColumn("profit_money", profit_money())
+        valued = lookup(totals, self.prices.read(number), ["isin"]).withColumn("profit_money", profit_money())
         self.table.commit(number, valued, replacing=affected)
         self.table.compact()
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio import schemas
-from tallyfolio.functions.dates import month_of
+from tallyfolio.functions.dates import month_number, month_of
+from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import by_month, security_spans
-from tallyfolio.operators.quotes import closing_quotes, price_returns
+from tallyfolio.operators.quotes import closing_quotes, price_returns, usable_prices
 from tallyfolio.storage.files import store_table
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.versioned import VersionedTable
 from tallyfolio.streaming.batches import start_batches
 
 QUOTE_KEY = ("isin", "date")
+MONTH_KEY = ("isin", "month")
 DROP_COLUMNS = (*QUOTE_KEY, "previous_date", "previous_price", "close_price")
 
 
@@ -26,7 +28,8 @@ class DailyQuoteStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = VersionedTable(spark, f"{path}/daily-quotes", schemas.CLOSING_QUOTES, QUOTE_KEY)
+        month = month_number("date")
+        self.table = VersionedTable(spark, f"{path}/daily-quotes", schemas.CLOSING_QUOTES, QUOTE_KEY, month)
 
     def start(self, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the quotes, from where the last run in this folder stopped."""
@@ -46,7 +49,8 @@ class PriceAlertStream:
     """Keeps an alert for every holder of a security whose price fell by at least ``fall`` from its previous day.
 
     A late quote can create, change or withdraw a drop, on its own day and on the next quoted one. So the drops
-    of the securities in a batch are found before and after it, and only those that differ meet the holders.
+    of the months that a batch touches are found before and after it, and only those that differ meet the holders.
+    Of a security's other months only the nearest prices matter, which ``edges`` has: each month's first and last.
     """
 
     def __init__(self, path: str, spans: DataFrame, fall: Decimal = Decimal("0.05")):
@@ -54,6 +58,7 @@ class PriceAlertStream:
         self.fall = fall
         self.holders = materialize(by_month(security_spans(spans)), "holders")
         self.quotes = DailyQuoteStream(spans.sparkSession, path)
+        self.edges = VersionedTable(spans.sparkSession, f"{path}/month-edges", schemas.MONTH_EDGES, MONTH_KEY)
         self.table = VersionedTable(spans.sparkSession, f"{path}/alerts", schemas.PRICE_ALERTS, QUOTE_KEY)
 
     def start(self, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -67,18 +72,40 @@ class PriceAlertStream:
     def apply(self, days: DataFrame, number: int) -> None:
         """Commit the days that one batch changed, and revise the alerts."""
         self.quotes.apply(days, number)
-        both = self._drops(days, number, weight=1).unionByName(self._drops(days, number - 1, weight=-1))
+        touched = days.select("isin", month_of("date").alias("month")).distinct()
+        parts = self.quotes.table.parts_of(days)
+        before, after = (self._prices(touched, parts, version) for version in (number - 1, number))
+        price = F.struct("date", "close_price")
+        edges = after.groupBy(*MONTH_KEY).agg(F.min(price).alias("first"), F.max(price).alias("last"))
+        self.edges.commit(number, edges, replacing=touched)
+        self.edges.compact()
+        around = self._nearest_prices(touched, number)
+        both = self._drops(after, around, weight=1).unionByName(self._drops(before, around, weight=-1))
         revised = both.groupBy(*DROP_COLUMNS).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
         revised = store_table(revised, f"{self.path}/batch-drops")
 
         new_drops = revised.where(F.col("weight") > 0).withColumn("month", month_of("date"))
-        alerts = self.holders.join(new_drops, ["isin", "month"])
-        alerts = alerts.where(F.col("date").between(F.col("first_day"), F.col("last_day")))
+        is_held = F.col("date").between(F.col("first_day"), F.col("last_day"))
+        alerts = lookup(self.holders, new_drops, MONTH_KEY, "inner", where=is_held)
         loss = (F.col("quantity") * (F.col("previous_price") - F.col("close_price"))).cast("double")
         self.table.commit(number, alerts.withColumn("loss", loss), replacing=revised.where(F.col("weight") < 0))
         self.table.compact()
 
-    def _drops(self, days: DataFrame, version: int, weight: int) -> DataFrame:
-        moves = price_returns(self.quotes.table.read(version).join(days.select("isin").distinct(), "isin", "left_semi"))
+    def _prices(self, touched: DataFrame, parts: list[int], version: int) -> DataFrame:
+        prices = usable_prices(self.quotes.table.read(version, parts)).withColumn("month", month_of("date"))
+        return prices.join(touched, list(MONTH_KEY), "left_semi")
+
+    def _nearest_prices(self, touched: DataFrame, version: int) -> DataFrame:
+        """The last price before and the first after each touched month, where they lie in untouched ones."""
+        months = self.edges.read(version).join(touched.select("isin").distinct(), "isin", "left_semi")
+        months = months.join(touched.withColumn("touched", F.lit(True)), list(MONTH_KEY), "full")
+        in_order = Window.partitionBy("isin").orderBy("month")
+        follows, precedes = F.lag("touched").over(in_order), F.lead("touched").over(in_order)
+        nearest = F.array_compact(F.array(F.when(follows, F.col("first")), F.when(precedes, F.col("last"))))
+        months = months.withColumn("nearest", F.array_distinct(nearest)).where(F.col("touched").isNull())
+        return months.select("isin", F.inline("nearest"))
+
+    def _drops(self, prices: DataFrame, around: DataFrame, weight: int) -> DataFrame:
+        moves = price_returns(prices.drop("month").unionByName(around))
         drops = moves.where(F.col("close_price") <= F.col("previous_price") * (1 - self.fall))
         return drops.select(*DROP_COLUMNS, F.lit(weight).alias("weight"))

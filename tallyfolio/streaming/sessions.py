@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfolio import schemas
+from tallyfolio.functions.dates import day_of, each_day, month_number
 from tallyfolio.operators.activity import order_messages, session_gap, trading_sessions
 from tallyfolio.operators.joins import lookup
 from tallyfolio.storage.files import store_table
 from tallyfolio.storage.versioned import VersionedTable
-from tallyfolio.streaming.batches import earliest_day, start_batches
+from tallyfolio.streaming.batches import start_batches
+
+# The part of the stored sessions for those that cross the end of a month.
+_CROSSING = 0
 
 
 class SessionStream:
-    """Rebuilds an account's sessions from the first one that a new message can touch.
+    """Rebuilds the sessions that a batch's messages can touch, reading only their months.
 
     For a feed in order that is only the open session; a late message may also join two old ones. Spark's
     session windows don't serve here, as they need a watermark and can't count distinct values.
@@ -23,8 +27,10 @@ class SessionStream:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.messages = VersionedTable(spark, f"{path}/messages", schemas.ORDER_MESSAGES, key=())
-        self.table = VersionedTable(spark, f"{path}/sessions", schemas.SESSIONS, ["account", "session_start"])
+        first, last, month = map(month_number, ("session_start", "session_end", "received_at"))
+        part = F.when(first == last, first).otherwise(_CROSSING)
+        self.messages = VersionedTable(spark, f"{path}/messages", schemas.ORDER_MESSAGES, (), month)
+        self.table = VersionedTable(spark, f"{path}/sessions", schemas.SESSIONS, ["account", "session_start"], part)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed, from where the last run in this folder stopped."""
@@ -37,15 +43,22 @@ class SessionStream:
     def apply(self, messages: DataFrame, number: int) -> None:
         """Commit one batch of ``order_messages``."""
         self.messages.commit(number, messages.distinct())
-        arrived = messages.groupBy("account").agg(F.min("received_at").alias("since"))
-        recent = F.col("session_end") >= F.date_sub(earliest_day(messages, "received_at"), 1)
-        reopened = self.table.read(number - 1).where(recent).join(arrived, "account")
-        reopened = reopened.where(F.col("session_end") + session_gap() >= F.col("since"))
-        starts = arrived.unionByName(reopened.select("account", F.col("session_start").alias("since")))
-        starts = store_table(starts.groupBy("account").agg(F.min("since").alias("since")), f"{self.path}/batch-starts")
-
-        stored = self.messages.read(number).where(F.col("received_at") >= earliest_day(starts, "since"))
-        affected = lookup(stored, starts, ["account"], "left_semi", where=F.col("received_at") >= F.col("since"))
+        start, end, received = F.col("session_start"), F.col("session_end"), F.col("received_at")
+        since, until = F.col("since"), F.col("until")
+        arrived = messages.groupBy("account", day_of(received).alias("day"))
+        arrived = arrived.agg(F.min(received).alias("since"), F.max(received).alias("until"))
+
+        reach = F.explode(F.array(received - session_gap(), received + session_gap())).alias("received_at")
+        near = self.table.read(number - 1, [_CROSSING, *self.messages.parts_of(messages.select(reach))])
+        near = near.withColumn("day", each_day(day_of(start - session_gap()), day_of(end + session_gap())))
+        touches = (start - session_gap() <= until) & (end + session_gap() >= since)
+        reopened = lookup(near, arrived, ["account", "day"], "left_semi", touches).select("account", start, end)
+        reopened = store_table(reopened.distinct(), f"{self.path}/batch-sessions")
+
+        periods = arrived.union(reopened.select("account", each_day(day_of(start), day_of(end)), start, end))
+        stored = self.messages.read(number, self.messages.parts_of(periods.withColumnRenamed("day", "received_at")))
+        stored = stored.withColumn("day", day_of(received))
+        affected = lookup(stored, periods, ["account", "day"], "left_semi", received.between(since, until))
         self.table.commit(number, trading_sessions(affected), replacing=reopened)
         self.messages.compact()
         self.table.compact()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -16,7 +17,7 @@ from tallyfolio.streaming.inputs import replay, watch_folder
 from tallyfolio.streaming.jobs import STREAMED_TABLES, open_job
 from tallyfolio.streaming.quotes import DailyQuoteStream, PriceAlertStream
 from tallyfolio.streaming.sessions import SessionStream
-from tests.builders import book, delivery, quote, trade, values, write_parquet
+from tests.builders import book, delivery, quote, trade, values, write_parquet, write_tables
 from tests.compare import assert_same_rows, expected
 from tests.odd_tables import odd_tables
 
@@ -30,7 +31,7 @@ def land(spark, tmp_path):
     def add(name: str, rows: list[dict]):
         folder = tmp_path / name
         write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
-        return watch_folder(spark, name, str(folder), files_per_batch=1)
+        return watch_folder(spark, name, str(folder), batch_bytes=1)
 
     return add
 
@@ -64,6 +65,63 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
+def test_a_backfill_takes_no_more_than_its_bytes_in_a_batch(spark, tmp_path):
+    for day in range(1, 6):
+        write_parquet(tmp_path / f"quotes.parquet/{day}.parquet", QUOTES, [quote(day, "A", 1)])
+    job = DailyQuoteStream(spark, str(tmp_path / "job"))
+    file_size = (tmp_path / "quotes.parquet/1.parquet").stat().st_size
+    job.start(replay(Tables(spark, str(tmp_path)), QUOTES, batch_bytes=2 * file_size)).awaitTermination()
+    assert [job.table.added_by(batch).count() for batch in range(job.table.next_version())] == [2, 2, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("trade_candles", "ledger"),
+        ("trading_sessions", "messages"),
+        ("trading_sessions", "sessions"),
+        ("live_positions", "positions"),
+        ("price_drop_alerts", "daily-quotes"),
+    ],
+)
+def test_an_old_correction_reads_only_its_own_month_or_bucket(spark, tmp_path, land, monkeypatch, name, table):
+    days = {f"I{month}": f"2024-{month:02d}-15T12:00:00" for month in range(1, 7)}
+    rows = {
+        FEED: [delivery(isin, day, figi=isin, date=day) for isin, day in days.items()],
+        QUOTES: [quote(1, "I2", 100, dt=day) for day in days.values()],
+    }
+    late = {
+        FEED: [delivery("I2", "2024-02-15 12:10", figi="I2", date=days["I2"], quantity_executed=3)],
+        QUOTES: [quote(1, "I2", 200, dt="2024-02-20")],
+    }
+    instruments = [dict(figi=isin, ticker=isin, isin=isin) for isin in days]
+    inputs = {streamed: rows[streamed] + late[streamed] for streamed in rows}
+    data_dir = write_tables(tmp_path / "in", instruments=instruments, stock_splits=[], **inputs)
+    job = open_job(name, str(tmp_path / "job"), Tables(spark, data_dir), AS_OF)
+    job.start(*[land(streamed, rows[streamed]) for streamed in STREAMED_TABLES[name]]).awaitTermination()
+
+    opened, read = [], VersionedTable.read
+
+    def read_and_note(*arguments):
+        found = read(*arguments)
+        opened.extend(found.inputFiles())
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", read_and_note)
+        job.start(*[land(streamed, late[streamed]) for streamed in STREAMED_TABLES[name]]).awaitTermination()
+    assert len(set(re.findall(rf"/{table}/[\d-]+/added/(\S+?)/", " ".join(opened)))) == 1
+    assert len(list(tmp_path.glob(f"job/{table}/*0/added/part=*"))) > 3
+    assert_same_rows(job.read(), expected(data_dir, f"stream_{name}"))
+
+
+def test_a_session_over_the_end_of_a_month_can_be_extended_at_both_ends(spark, tmp_path, land):
+    job = SessionStream(spark, str(tmp_path / "job"))
+    for times in (["05-31 23:50"], ["06-01 00:20"], ["05-31 23:20", "06-01 00:50"]):
+        job.start(land(FEED, [delivery(time, f"2024-{time}") for time in times])).awaitTermination()
+    assert values(job.read(), "session_start", "deliveries") == [(datetime(2024, 5, 31, 23, 20), 4)]
+
+
 def test_a_late_message_joins_two_sessions(spark, tmp_path, land):
     job = SessionStream(spark, str(tmp_path / "job"))
     job.start(land(FEED, [delivery("1", "2024-06-03 23:20"), delivery("2", "2024-06-04 00:20")])).awaitTermination()

@@ -25,6 +25,7 @@ from tallyfolio.plans.report_run import (
 )
 from tallyfolio.queries.catalog import all_queries
 from tallyfolio.session import build_session
+from tallyfolio.sources.split_list import read_split_list
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import store_table, write_text
 from tallyfolio.streaming.jobs import STREAMED_TABLES, follow_landing
@@ -41,6 +42,8 @@ PRINTED_REPORTS = {
     "holdings_summary": "position",
 }
 
+_SPLITS_HELP = "CSV, YAML or JSON file that lists the splits, used instead of the table"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A missing setting or input ends it with a message and the exit status 2."""
@@ -64,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     of_run.add_argument("--output", required=True, help="folder of the stores and the runs")
     of_run.add_argument("--as-of", required=True, type=date.fromisoformat, help="reports end on the day before")
     of_run.add_argument("--account", action="append", help="print and draw only this account; may be repeated")
+    of_run.add_argument("--splits", help=_SPLITS_HELP)
 
     parser = argparse.ArgumentParser(prog="tallyfolio", description="Brokerage portfolio analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -74,8 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(command=_report)
 
     folders = commands.add_parser("report-csv", parents=[of_run], help="the same reports from folders of CSV files")
-    folders.add_argument("--quotes", required=True, help="folder of ISIN.csv price files")
-    folders.add_argument("--splits", help="YAML or JSON file with a stock_splits list")
+    folders.add_argument("--quotes", required=True, help="folder of ISIN.csv price files, or of exported quotes")
+    folders.add_argument("--market", help="folder of collected searches, charts and pages to refresh the prices from")
     folders.set_defaults(command=_report_csv)
 
     nightly = commands.add_parser("nightly", help="append the days that the stored valuation lacks")
@@ -83,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--output", required=True, help="folder of the valuation and its state")
     nightly.add_argument("--as-of", required=True, type=date.fromisoformat, help="it ends on the day before")
     nightly.add_argument("--ledger", help="output of the settled_ledger stream, read instead of the whole feed")
+    nightly.add_argument("--splits", help=_SPLITS_HELP)
     nightly.set_defaults(command=_nightly)
 
     stream = commands.add_parser("stream", help="keep a table current from the files that land in a folder")
@@ -98,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--output", help="folder for the result and for any tables that the query stores")
     query.add_argument("--as-of", type=date.fromisoformat, help="reports end on the day before")
+    query.add_argument("--stored", help="for reports: the valuation that position_valuation has stored")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
@@ -105,13 +111,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _report(options: argparse.Namespace) -> None:
-    settings = RunSettings(options.input, options.output, options.as_of, options.account, options.account_type)
+    settings = RunSettings(
+        options.input, options.output, options.as_of, options.account, options.account_type, options.splits
+    )
     _present(LEDGER_SOURCES[options.source](build_session(), settings), options)
 
 
 def _report_csv(options: argparse.Namespace) -> None:
-    settings = RunSettings(options.input, options.output, options.as_of, options.account)
-    _present(run_folder_reports(build_session(), settings, options.quotes, options.splits), options)
+    settings = RunSettings(options.input, options.output, options.as_of, options.account, split_file=options.splits)
+    _present(run_folder_reports(build_session(), settings, options.quotes, options.market), options)
 
 
 def _present(run: Run, options: argparse.Namespace) -> None:
@@ -127,7 +135,8 @@ def _present(run: Run, options: argparse.Namespace) -> None:
 
 def _nightly(options: argparse.Namespace) -> None:
     tables = Tables(build_session(), options.input)
-    tables.require(["instruments", "stock_splits", "quotes"])
+    tables.require(["instruments", "quotes", *([] if options.splits else ["stock_splits"])])
+    splits = read_split_list(tables.spark, options.splits) if options.splits else tables["stock_splits"]
     if options.ledger:
         stream = LedgerStream(options.ledger, tables["instruments"])
         if stream.table.next_version() == 0:
@@ -136,7 +145,7 @@ def _nightly(options: argparse.Namespace) -> None:
     else:
         tables.require(["raw_operations"])
         ledger = feed_ledger(tables)
-    book = Book(ledger, tables, options.as_of)
+    book = Book(ledger, {"stock_splits": splits, "quotes": tables["quotes"]}, options.as_of)
     RollingValuation(tables.spark, options.output).roll_to(book.trades, book.quotes, options.as_of)
 
 
@@ -151,7 +160,10 @@ def _query(options: argparse.Namespace) -> None:
     accepted = inspect.signature(query).parameters
     if options.as_of and "as_of" not in accepted:
         raise ValueError(f"{options.name} has no report date.")
-    given = {name: value for name in ("as_of", "output") if name in accepted and (value := getattr(options, name))}
+    if options.stored and "stored" not in accepted:
+        raise ValueError(f"{options.name} can't start from a stored valuation.")
+    settings = {"as_of": options.as_of, "output": options.output, "stored": options.stored}
+    given = {name: value for name, value in settings.items() if name in accepted and value}
     result = query(build_session(), options.input, **given)
     if options.output:
         result = store_table(result, f"{options.output}/results/{options.name}")
@@ -160,9 +172,9 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(_options: argparse.Namespace) -> None:
     for package, queries in groupby(all_queries().values(), inspect.getmodule):
-        print(f"\n{inspect.getdoc(package)}")
+        print(f"\n{inspect.getdoc(package).splitlines()[0]}")
         for query in queries:
-            print(f"  {query.__name__}: {inspect.getdoc(query)}")
+            print(f"  {query.__name__}: {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _print(title: str, rows: DataFrame, how_many: int) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,16 +52,18 @@ def currency_rates(ledger: DataFrame, as_of: date) -> DataFrame:
     return lasting.select("currency", each_day("rate_date", "last_day").alias("date"), "rate_date", "rate")
 
 
-def foreign_trades(operations: DataFrame, instruments: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:
-    """The signed, split-adjusted trades in securities that were paid for in dollars or euros."""
-    foreign = before(done(operations), as_of).where(F.col("currency").isin(*CURRENCY_TICKERS.values()))
-    foreign = foreign.withColumns({"count": as_quantity("quantity_executed"), "unit_price": F.col("price")})
-    securities = with_instruments(sign_counts(only_trades(foreign)), instruments).where(F.col("isin").isNotNull())
+def security_trades(
+    operations: DataFrame, instruments: DataFrame, splits: DataFrame, currencies: Collection[str], as_of: date
+) -> DataFrame:
+    """The signed, split-adjusted trades in securities that were paid for in one of some currencies."""
+    paid = before(done(operations), as_of).where(F.col("currency").isin(*currencies))
+    paid = paid.withColumns({"count": as_quantity("quantity_executed"), "unit_price": F.col("price")})
+    securities = with_instruments(sign_counts(only_trades(paid)), instruments).where(F.col("isin").isNotNull())
     return adjust_for_splits(securities, splits)
 
 
 def foreign_holdings_in_roubles(trades: DataFrame, rates: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
-    """What is held of ``foreign_trades``: its cost at each trade day's rate, and its value at the last day's."""
+    """What is held of foreign ``security_trades``: its cost at each trade day's rate, and its value at the last."""
     spent = -F.col("payment") * F.col("rate")
     # The rates have one row per currency and day.
     holdings = trades.join(F.broadcast(rates), ["currency", "date"], "left").groupBy("account", "isin", "currency")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import month_starts
+from tallyfolio.functions.numbers import or_zero
 
 WIDTH, HEIGHT, MARGIN = 1200, 600, 70
 
@@ -35,13 +36,18 @@ _LEVEL = (
 )
 _ZERO_LINE = f'<path d="M{MARGIN} %.1fH{WIDTH - MARGIN}" stroke="#444" stroke-dasharray="6 4"/>'
 _CURVE = f'<polyline points="%s" {_CURVE_STYLE}/>'
-_MARKER = f'<circle cx="%.1f" cy="%.1f" r="%.1f" {_MARKER_STYLE}><title>%s: bought %.1f%%</title></circle>'
+_MARKER = f'<circle cx="%.1f" cy="%.1f" r="%.1f" {_MARKER_STYLE}><title>%s: bought%s</title></circle>'
 
 
 def return_charts(curve: DataFrame, markers: DataFrame) -> DataFrame:
-    """An ``svg`` image per account of its return curve and purchase markers. It holds one point per day."""
-    days = curve.join(markers.select("account", "date", "marker_size"), ["account", "date"], "left")
-    point = F.when(F.col("profit").isNotNull(), F.struct("date", "profit", "marker_size"))
+    """An ``svg`` image per account of its return curve and purchase markers. It holds one point per day.
+
+    Every purchase day is marked. While the cash invested isn't positive a marker has the least radius, and where
+    there is no return it lies on the zero line.
+    """
+    marked = markers.select("account", "date", "marker_size", F.lit(True).alias("is_marked"))
+    days = curve.join(marked, ["account", "date"], "left")
+    point = F.struct("date", "profit", "marker_size", "is_marked")
     # The scale always includes 0, and spans at least one percent.
     accounts = days.groupBy("account").agg(
         F.sort_array(F.collect_list(point)).alias("points"),
@@ -76,7 +82,8 @@ def _grid() -> list[Column]:
 
 
 def _line() -> Column:
-    corners = F.transform("points", lambda point: F.format_string("%.1f,%.1f", _x(point["date"]), _y(point["profit"])))
+    known = F.filter("points", lambda point: point["profit"].isNotNull())
+    corners = F.transform(known, lambda point: F.format_string("%.1f,%.1f", _x(point["date"]), _y(point["profit"])))
     return F.format_string(_CURVE, F.concat_ws(" ", corners))
 
 
@@ -84,7 +91,8 @@ def _markers() -> Column:
     def marker(point: Column) -> Column:
         smallest, largest = (F.lit(radius) for radius in MARKER_RADII)
         day, size = point["date"], point["marker_size"]
-        radius = F.least(smallest + F.sqrt(size) / 2, largest)
-        return F.format_string(_MARKER, _x(day), _y(point["profit"]), radius, day.cast("string"), size)
+        radius = F.least(smallest + F.sqrt(F.greatest(size, F.lit(0.0))) / 2, largest)
+        share = F.when(size > 0, F.format_string(" %.1f%%", size)).otherwise("")
+        return F.format_string(_MARKER, _x(day), _y(or_zero(point["profit"])), radius, day.cast("string"), share)
 
-    return F.transform(F.filter("points", lambda point: point["marker_size"] > 0), marker)
+    return F.transform(F.filter("points", lambda point: point["is_marked"]), marker)

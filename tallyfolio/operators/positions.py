@@ -43,9 +43,14 @@ def net_daily_trades(trades: DataFrame) -> DataFrame:
 
 def daily_net_flows(trades: DataFrame) -> DataFrame:
     """``net_daily_trades`` with the ``quantity`` held and the ``buy_price`` at the end of each such day."""
+    return with_running_totals(net_daily_trades(trades))
+
+
+def with_running_totals(netted: DataFrame) -> DataFrame:
+    """Add up an instrument's daily ``net_count`` and ``balance_change`` to its ``quantity`` and ``buy_price``."""
     so_far = Window.partitionBy("account", *INSTRUMENT).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     # This one partitioning serves all later windows over a holding or its instruments.
-    flows = spread_by(net_daily_trades(trades), *HOLDING_KEY)
+    flows = spread_by(netted, *HOLDING_KEY)
     return flows.withColumns(
         {
             "net_count": as_quantity("net_count"),
@@ -56,6 +61,12 @@ def daily_net_flows(trades: DataFrame) -> DataFrame:
     )
 
 
+def out_of_range_positions(trades: DataFrame) -> DataFrame:
+    """The trading days after which a total is too large for its type. Without a quantity, the position has no rows."""
+    flows = daily_net_flows(trades).where(F.col("quantity").isNull() | F.col("buy_price").isNull())
+    return flows.select("account", "date", *INSTRUMENT, "quantity", "buy_price")
+
+
 def state_spans(states: DataFrame, as_of: date) -> DataFrame:
     """The days on which each end-of-day state is in force, closed and short ones included.
 

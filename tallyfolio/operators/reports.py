@@ -7,18 +7,20 @@ sees an account's asset types or tickers and never its daily rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import latest_known
 from tallyfolio.functions.dates import span_days
-from tallyfolio.functions.numbers import money_total, or_zero, percent, round_percent
+from tallyfolio.functions.numbers import money_total, or_zero, percent, round_percent, total
 from tallyfolio.functions.statistics import pearson
+from tallyfolio.operators import positions
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY, INSTRUMENT, sum_spans
 from tallyfolio.operators.trades import is_buy
-from tallyfolio.operators.valuation import value_chosen_days
+from tallyfolio.operators.valuation import price_spans, value_chosen_days
 from tallyfolio.settings import ASSET_TYPES
 from tallyfolio.storage.scratch import materialize
 
@@ -97,7 +99,8 @@ def _correlation_triangle(type_returns: DataFrame, diagonal: bool) -> DataFrame:
     by_type = Window.partitionBy("account", "date").orderBy("asset_type")
     earlier = by_type.rowsBetween(Window.unboundedPreceding, 0 if diagonal else -1)
     partners = F.collect_list(F.struct("asset_type", "profit")).over(earlier)
-    same_day = type_returns.withColumn("partners", partners).select(
+    # Types and the calendar bound those rows, and this one partitioning serves all later steps.
+    same_day = type_returns.repartition("account").withColumn("partners", partners).select(
         "account",
         F.col("asset_type").alias("type_1"),
         F.col("profit").alias("profit_1"),
@@ -212,8 +215,22 @@ def purchase_markers(trades: DataFrame, holdings: DataFrame, curve: DataFrame) -
     return _as_markers(daily_purchases(held_purchases(trades, holdings)).join(curve, ["account", "date"]))
 
 
-def purchase_markers_of_spans(purchases: DataFrame, priced: DataFrame) -> DataFrame:
-    """``purchase_markers`` of ``daily_purchases`` without a curve at hand. Only the purchase days are valued."""
+def purchase_markers_of_trades(trades: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
+    """``purchase_markers`` without a curve at hand. The trades are read once, and only purchase days are valued."""
+    days = trades.where(F.col("isin").isNotNull() & (F.col("date") < as_of)).groupBy("account", "date", *INSTRUMENT)
+    flows = positions.with_running_totals(
+        days.agg(
+            total("count").alias("net_count"),
+            total("total_price").alias("balance_change"),
+            F.sum(F.when(is_buy(), or_zero(-F.col("total_price")))).alias("spent"),
+        )
+    )
+    # A partly unknown instrument holds nothing, but its buys count if the security is held under another FIGI.
+    is_known = F.concat(*INSTRUMENT).isNotNull()
+    was_held = F.bool_or(is_known & (F.col("quantity") > 0)).over(Window.partitionBy(*HOLDING_KEY))
+    flows = materialize(flows.withColumn("spent", F.when(was_held, F.col("spent"))), "flows")
+    purchases = flows.dropna(subset="spent").groupBy("account", "date").agg(money_total("spent").alias("purchases"))
+    priced = price_spans(positions.open_positions(positions.state_spans(flows.where(is_known), as_of)), daily)
     return _as_markers(_returns(value_chosen_days(priced, purchases), "account", "date", "purchases"))
 
 

@@ -30,6 +30,9 @@ from tallyfolio.operators.valuation import (
 from tallyfolio.settings import LEDGER_CURRENCY
 from tallyfolio.sources.tables import NamedTables, Tables
 
+# The input tables that a book is made from.
+FEED_TABLES = ("raw_operations", "instruments", "stock_splits", "quotes")
+
 
 def feed_ledger(
     tables: Tables, currency: str = LEDGER_CURRENCY, accounts: DataFrame | Sequence[str] | None = None

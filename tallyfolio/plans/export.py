@@ -18,36 +18,55 @@ from tallyfolio.storage.scratch import materialize
 ANSWER_TABLES = ("account_payloads", "balance_payloads", "operation_payloads")
 
 
+class LedgerExport:
+    """The decoded ledgers of every listed account that has a readable history.
+
+    ``accounts`` and ``account_type`` each narrow the export. ``ledger`` has the rows that the CSV files will have,
+    but lies in Parquet, so reports on it needn't wait for ``write``.
+    """
+
+    def __init__(
+        self, tables: Tables, output: str, accounts: Sequence[str] | None = None, account_type: str | None = None
+    ):
+        self.tables, self.output, self.accounts = tables, output, accounts
+        self.store = ledger_store(tables.spark, f"{output}/operations")
+        listed = broker.accounts_of_type(tables["account_payloads"], account_type)
+        listed = listed.select("account", F.lit(True).alias("is_listed")).distinct()
+        # The histories are by far the largest input, so they are decoded once for all three outputs.
+        sifted = broker.sifted_histories(select_accounts(tables["operation_payloads"], accounts))
+        self._sifted = materialize(sifted.join(listed, "account", "left"), "histories")
+        self._histories = self._sifted.where(F.col("is_listed") & F.col("failure").isNull())
+        ledger = build_ledger(broker.history_operations(self._histories), tables["instruments"])
+        self.ledger = materialize(self.store.as_read(ledger), "ledger")
+
+    def write(self) -> None:
+        """Give ``output/operations`` and ``output/balances`` a CSV folder per account.
+
+        Exported accounts are overwritten, even with nothing, and all others are left alone.
+        ``output/unreadable_answers`` lists the answers that were skipped.
+        """
+        spark, histories = self.tables.spark, self._histories
+        balance_answers = select_accounts(self.tables["balance_payloads"], self.accounts)
+
+        def write_balances() -> None:
+            balances = select_accounts(broker.cash_balances(balance_answers), histories)
+            balance_store(spark, f"{self.output}/balances").replace(materialize(balances, "balances"), keys=histories)
+
+        def write_failures() -> None:
+            skipped = broker.unreadable_broker_answers(self.tables["account_payloads"], balance_answers, self._sifted)
+            write_table(skipped, f"{self.output}/unreadable_answers")
+
+        run_together(spark, lambda: self.store.replace(self.ledger, keys=histories), write_balances, write_failures)
+
+    def read_back(self) -> DataFrame:
+        """The exported accounts' operations as the files hold them."""
+        return select_accounts(self.store.read(self.accounts), self._histories)
+
+
 def export_ledgers(
     tables: Tables, output: str, accounts: Sequence[str] | None = None, account_type: str | None = None
 ) -> DataFrame:
-    """Export every listed account that has a readable history, and return its operations as stored.
-
-    ``output/operations`` and ``output/balances`` get a CSV folder per account. Exported accounts are
-    overwritten, even with nothing, and all others are left alone. ``output/unreadable_answers`` lists the
-    answers that were skipped. ``accounts`` and ``account_type`` each narrow the export.
-    """
-    spark, account_answers = tables.spark, tables["account_payloads"]
-    balance_answers = select_accounts(tables["balance_payloads"], accounts)
-    listed = broker.accounts_of_type(account_answers, account_type)
-    listed = listed.select("account", F.lit(True).alias("is_listed")).distinct()
-    # The histories are by far the largest input, so they are decoded once for all three outputs.
-    sifted = broker.sifted_histories(select_accounts(tables["operation_payloads"], accounts))
-    sifted = materialize(sifted.join(listed, "account", "left"), "histories")
-    histories = sifted.where(F.col("is_listed") & F.col("failure").isNull())
-    operations = ledger_store(spark, f"{output}/operations")
-
-    def write_operations() -> None:
-        ledger = build_ledger(broker.history_operations(histories), tables["instruments"])
-        operations.replace(materialize(ledger, "ledger"), keys=histories)
-
-    def write_balances() -> None:
-        balances = select_accounts(broker.cash_balances(balance_answers), histories)
-        balance_store(spark, f"{output}/balances").replace(materialize(balances, "balances"), keys=histories)
-
-    def write_failures() -> None:
-        skipped = broker.unreadable_broker_answers(account_answers, balance_answers, sifted)
-        write_table(skipped, f"{output}/unreadable_answers")
-
-    run_together(spark, write_operations, write_balances, write_failures)
-    return select_accounts(operations.read(accounts), histories)
+    """Write a ``LedgerExport`` and return its operations as stored."""
+    export = LedgerExport(tables, output, accounts, account_type)
+    export.write()
+    return export.read_back()

@@ -1,38 +1,42 @@
-"""Rolling the stored valuation forward one day at a time."""
+"""Rolling the stored valuation forward night by night."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio import schemas
-from tallyfolio.functions.dates import day_before
-from tallyfolio.functions.numbers import as_money, as_quantity
+from tallyfolio.functions.columns import latest_known
+from tallyfolio.functions.dates import day_before, day_literal
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import (
     HOLDING_KEY,
     INSTRUMENT,
-    daily_net_flows,
     net_daily_trades,
     open_positions,
     state_spans,
-    with_average_cost,
+    with_running_totals,
 )
 from tallyfolio.operators.quotes import QUOTE_FIELDS
-from tallyfolio.operators.valuation import price_spans, value_days, value_last_days, with_profit
+from tallyfolio.operators.valuation import price_spans, value_days, value_last_days
 from tallyfolio.storage.files import is_complete, read_table, write_table
 from tallyfolio.storage.jobs import run_together
+from tallyfolio.storage.scratch import materialize, materialize_together
 from tallyfolio.storage.versioned import VersionedTable
 
+# The inputs whose earlier days can change, and the keys by which such changes are noticed.
+_WATCHED = {"trades": HOLDING_KEY, "quotes": ("isin",)}
+
 
 @dataclass(frozen=True)
 class RollingValuation:
-    """A stored valuation to which each night appends one date, leaving earlier dates untouched.
+    """A stored valuation to which each run appends the dates since the last, leaving earlier ones untouched.
 
-    Beside it lies each night's state: a row per instrument that an account has ever traded, with its last
+    Beside it lies each run's state: a row per instrument that an account has ever traded, with its last
     trade ``date``, its totals and the quote values last seen. Closed positions stay in the state, because they
     resume from their old cost and quotes if they are reopened.
     """
@@ -42,87 +46,111 @@ class RollingValuation:
 
     def read(self) -> DataFrame:
         """The valuation of all stored days."""
+        return self.read_by_run().drop("as_of")
+
+    def read_by_run(self) -> DataFrame:
+        """The same rows, each with the ``as_of`` of the run that added it."""
         return self._table.read()
 
+    def reached(self) -> date:
+        """The ``as_of`` of the last run, or the least date before the first."""
+        return date.fromordinal(self._table.next_version() or 1)
+
     def roll_to(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
-        """Bring the valuation up to ``as_of``: start it if it is new, or else append every night that it lacks."""
-        reached = date.fromordinal(self._table.next_version() or as_of.toordinal())
-        if not self._reaches(day_before(reached)):
-            self.start(trades, daily, reached)
-        for night in range((as_of - reached).days):
-            self.advance(trades, daily, reached + timedelta(days=night + 1))
-
-    def start(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
-        """Value the whole history before ``as_of``, and store the state from which ``advance`` goes on."""
-        day = day_before(as_of)
-        flows = daily_net_flows(trades.where(F.col("date") < as_of))
-        priced = price_spans(open_positions(state_spans(flows, as_of)), daily)
-        totals = flows.groupBy("account", *INSTRUMENT).agg(
-            F.max("date").alias("date"), *[F.max_by(name, "date").alias(name) for name in ("quantity", "buy_price")]
-        )
-        last_seen = value_last_days(priced).groupBy(*HOLDING_KEY)
-        last_seen = last_seen.agg(*[F.max_by(name, "date").alias(name) for name in QUOTE_FIELDS])
+        """Append all dates before ``as_of`` that the valuation lacks, in one step however many nights were missed.
+
+        ``trades`` and ``daily`` are the whole history as known now. Holdings whose earlier trades or quotes have
+        changed since the last run, by a late delivery, a cancellation or a new split, go on from a rebuilt state,
+        and all others from the stored one. So the appended dates equal those of a full rebuild.
+        """
+        since = self.reached()
+        if as_of <= since:
+            return
+        netted, daily = materialize_together(netted=net_daily_trades(trades), quotes=daily)
+        state = None if since == date.min else self._corrected_state(netted, daily, since)
+        self._append(state, netted, daily, since, as_of)
+        # After a stop before this, the next run takes every holding for changed.
         run_together(
-            self.spark,
-            lambda: self._append(day, value_days(priced)),
-            lambda: self._store_state(day, _mark_held(totals, day).join(last_seen, list(HOLDING_KEY), "left")),
+            self.spark, lambda: self._record("trades", netted, as_of), lambda: self._record("quotes", daily, as_of)
         )
 
     def advance(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
-        """Append the day before ``as_of``, reading only that day's trades and quotes. A stored day is skipped."""
-        day = day_before(as_of)
-        previous = day_before(day)
-        if not self._reaches(previous):
-            raise ValueError(f"The valuation in {self.path} doesn't reach {previous}; run that day first.")
-        is_today = F.col("date") == day
-        self._store_state(day, _next_state(self._state(previous), trades.where(is_today), daily.where(is_today), day))
-        held = self._state(day).where("is_held").withColumn("date", F.lit(day))
-        self._append(day, with_profit(with_average_cost(held)))
+        """Append the day before ``as_of``, reading only that day's trades and quotes. A stored day is skipped.
+
+        This trusts that nothing about earlier days has changed; ``roll_to`` doesn't.
+        """
+        day, reached = day_before(as_of), self.reached()
+        if reached < day:
+            raise ValueError(f"The valuation in {self.path} doesn't reach {day_before(day)}; run that day first.")
+        if reached == day:
+            self._append(self._state(day), net_daily_trades(trades), daily, day, as_of)
 
     @property
     def _table(self) -> VersionedTable:
         """Each commit is numbered after the last day that it holds."""
-        return VersionedTable(self.spark, f"{self.path}/valuation", schemas.VALUATION, key=())
-
-    def _reaches(self, day: date) -> bool:
-        return self._table.next_version() > day.toordinal() and is_complete(self.spark, self._state_path(day))
-
-    def _append(self, day: date, rows: DataFrame) -> None:
-        if day.toordinal() >= self._table.next_version():
-            self._table.commit(day.toordinal(), rows)
-
-    def _state_path(self, day: date) -> str:
-        return f"{self.path}/state/{day}"
-
-    def _state(self, day: date) -> DataFrame:
-        return read_table(self.spark, schemas.POSITION_STATE, self._state_path(day))
-
-    def _store_state(self, day: date, state: DataFrame) -> None:
-        if not is_complete(self.spark, self._state_path(day)):
-            write_table(state.select(*schemas.POSITION_STATE.names), self._state_path(day))
-
-
-def _mark_held(state: DataFrame, day: date) -> DataFrame:
-    """An instrument is held on ``day`` if it is open, and was either traded that day or is its security's last."""
-    in_order = Window.partitionBy(*HOLDING_KEY).orderBy("date", "figi", "ticker", "instrument_type")
-    shows = (F.col("date") == day) | F.lead("date").over(in_order).isNull()
-    return state.withColumn("is_held", shows & (F.col("quantity") > 0))
-
-
-def _next_state(state: DataFrame, trades: DataFrame, quotes: DataFrame, day: date) -> DataFrame:
-    effects = (F.col("net_count").alias("quantity"), (-F.col("balance_change")).alias("buy_price"))
-    changes = net_daily_trades(trades).select("account", *INSTRUMENT, "date", *effects)
-    both = state.unionByName(changes, allowMissingColumns=True).repartition(*HOLDING_KEY)
-    totals = both.groupBy("account", *INSTRUMENT).agg(
-        F.max("date").alias("date"),
-        as_quantity(F.sum("quantity")).alias("quantity"),
-        as_money(F.sum("buy_price")).alias("buy_price"),
-        *[F.max(name).alias(name) for name in QUOTE_FIELDS],
+        return VersionedTable(self.spark, f"{self.path}/valuation", schemas.ROLLING_VALUATION, key=())
+
+    def _state(self, as_of: date) -> DataFrame:
+        return read_table(self.spark, schemas.POSITION_STATE, f"{self.path}/state/{as_of}")
+
+    def _append(self, state: DataFrame | None, netted: DataFrame, daily: DataFrame, since: date, as_of: date) -> None:
+        """The commit comes last, so a run that stops before it leaves nothing that the next one would use."""
+        priced, state = _continue(state, netted, daily, since, as_of)
+        write_table(state, f"{self.path}/state/{as_of}")
+        self._table.commit(day_before(as_of).toordinal(), value_days(priced).withColumn("as_of", F.lit(as_of)))
+
+    def _record(self, name: str, rows: DataFrame, as_of: date) -> None:
+        write_table(_checksums(rows, _WATCHED[name], as_of), f"{self.path}/checksums/{as_of}/{name}")
+
+    def _changed(self, name: str, rows: DataFrame, as_of: date) -> DataFrame:
+        """The keys whose rows before ``as_of`` aren't those that its state was made from. Without a record, all."""
+        keys, path = list(_WATCHED[name]), f"{self.path}/checksums/{as_of}/{name}"
+        now = _checksums(rows, keys, as_of)
+        if not is_complete(self.spark, path):
+            return now.select(keys).union(self._state(as_of).select(keys)).distinct()
+        both = now.join(read_table(self.spark, now.schema, path).toDF(*keys, "recorded"), keys, "full")
+        return both.where(~F.col("checksum").eqNullSafe(F.col("recorded"))).select(keys)
+
+    def _corrected_state(self, netted: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
+        state = self._state(as_of)
+        requoted = lookup(state.select(*HOLDING_KEY), self._changed("quotes", daily, as_of), ["isin"], "left_semi")
+        stale = materialize(self._changed("trades", netted, as_of).union(requoted).distinct(), "stale-holdings")
+        if stale.isEmpty():
+            return state
+        quotes = lookup(daily, stale.select("isin").distinct(), ["isin"], "left_semi")
+        _, rebuilt = _continue(None, lookup(netted, stale, HOLDING_KEY, "left_semi"), quotes, date.min, as_of)
+        return materialize(state.join(stale, list(HOLDING_KEY), "left_anti").unionByName(rebuilt), "corrected-state")
+
+
+def _checksums(rows: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:
+    # A plain hash skips nulls, so it would miss a value that has moved to another column.
+    content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+    return rows.where(F.col("date") < as_of).groupBy(*keys).agg(F.bit_xor(content).alias("checksum"))
+
+
+def _continue(
+    state: DataFrame | None, netted: DataFrame, daily: DataFrame, since: date, as_of: date
+) -> tuple[DataFrame, DataFrame]:
+    """The priced spans from ``since`` up to ``as_of`` that follow from a ``state``, and the state that they leave.
+
+    The state enters as one more trading day per instrument, which sums up all the earlier ones.
+    """
+    if state is None:
+        state = netted.sparkSession.createDataFrame([], schemas.POSITION_STATE).limit(0)
+    start, holding = day_literal(since), list(HOLDING_KEY)
+    is_new = (F.col("date") >= start) & (F.col("date") < as_of)
+    flows = netted.where(is_new).select("account", *INSTRUMENT, "date", "net_count", "balance_change")
+    flows = with_running_totals(flows.union(state.select(*flows.columns[:-2], "quantity", -F.col("buy_price"))))
+    spans = open_positions(state_spans(flows, as_of)).where(F.col("last_day") >= start)
+    priced = price_spans(spans.withColumn("first_day", F.greatest("first_day", start)), daily.where(is_new))
+
+    seen = state.select(*holding, *QUOTE_FIELDS).distinct()
+    opening = {f"opening_{name}": F.coalesce(f"opening_{name}", name) for name in QUOTE_FIELDS}
+    priced = materialize(priced.join(seen, holding, "left").withColumns(opening).drop(*QUOTE_FIELDS), "priced-spans")
+
+    sightings = value_last_days(priced).select(*seen.columns, "date").union(seen.select("*", F.date_sub(start, 1)))
+    last_seen = sightings.groupBy(holding).agg(*[latest_known(name, "date").alias(name) for name in QUOTE_FIELDS])
+    totals = flows.groupBy("account", *INSTRUMENT).agg(
+        F.max("date").alias("date"), *[F.max_by(name, "date").alias(name) for name in ("quantity", "buy_price")]
     )
-    # The quote values belong to the security, so an instrument that is new today inherits them.
-    holding = Window.partitionBy(*HOLDING_KEY)
-    shared = {name: F.max(name).over(holding) for name in QUOTE_FIELDS}
-    totals = _mark_held(totals, day).withColumns({**shared, "sees_quote": F.max("is_held").over(holding)})
-    quoted = lookup(totals, quotes.select("isin", F.struct(*QUOTE_FIELDS).alias("quote")), ["isin"])
-    seen = F.when(F.col("sees_quote"), F.col("quote"))
-    return quoted.withColumns({name: F.coalesce(seen[name], name) for name in QUOTE_FIELDS})
+    return priced, totals.join(last_seen, holding, "left").select(*schemas.POSITION_STATE.names)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.operators.joins import lookup
 from tallyfolio.sources.catalogues import resolve_instruments, search_hits
-from tallyfolio.sources.charts import chart_quotes, charted_securities
+from tallyfolio.sources.charts import charted_securities, price_series, series_quotes
 from tallyfolio.sources.pages import page_attributes
 from tallyfolio.sources.tables import NamedTables, Tables
 from tallyfolio.storage.csv_store import quote_store
-from tallyfolio.storage.files import is_complete, mark_complete, write_table
+from tallyfolio.storage.files import fingerprint, read_text, write_table, write_text
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize, materialize_together
 
@@ -25,36 +27,65 @@ def resolved_securities(tables: NamedTables) -> DataFrame:
 
 def collected_quotes(tables: NamedTables, resolved: DataFrame) -> DataFrame:
     """The quotes in the collected charts of some resolved securities, with the attributes from their pages."""
-    return chart_quotes(charted_securities(resolved, page_attributes(tables["instrument_pages"])), tables["charts"])
+    securities = charted_securities(resolved, page_attributes(tables["instrument_pages"]))
+    return series_quotes(securities, price_series(tables["charts"]))
+
+
+class QuoteRefresh:
+    """The collected charts of some ``wanted`` ISINs, each of which becomes its security's whole history."""
+
+    def __init__(self, tables: Tables, wanted: DataFrame, output: str):
+        self.tables, self.output = tables, output
+        self.store = quote_store(tables.spark, f"{output}/quotes")
+        # Only the wanted securities' answers are decoded, which for a few accounts is a small part of the logs.
+        wanted = materialize(wanted, "wanted")
+        logs = {name: lookup(tables[name], wanted, ["isin"], "left_semi") for name in MARKET_LOGS}
+        resolved, attributes, series = materialize_together(
+            resolved=resolved_securities(logs),
+            attributes=page_attributes(logs["instrument_pages"]),
+            series=price_series(logs["charts"]),
+        )
+        self._searched = wanted.join(resolved, "isin", "left")
+        charted = series_quotes(charted_securities(resolved, attributes), series)
+        self.fresh = materialize(charted.drop("kind"), "charted")
+        self.refreshed = self.fresh.select("isin").distinct()
+
+    def applied_to(self, quotes: DataFrame) -> DataFrame:
+        """A price history after the refresh, as the CSV store would hold it."""
+        return self.store.as_read(lookup(quotes, self.refreshed, ["isin"], "left_anti").unionByName(self.fresh))
+
+    def write(self, starting: DataFrame, starting_paths: Sequence[str]) -> None:
+        """Bring ``output/quotes``, which has a CSV folder per ISIN, up to date, and list what was skipped.
+
+        A new store gets the ``starting`` prices first, and so does an old one once their files have changed.
+        Otherwise only the refreshed ISINs are written.
+        """
+        run_together(self.tables.spark, lambda: self._write_histories(starting, starting_paths), self._write_skipped)
+
+    def _write_skipped(self) -> None:
+        """List in ``output/skipped_securities`` the wanted ISINs that keep their old history, and why."""
+        skipped = _with_skip_reason(self._searched.join(self.refreshed, "isin", "left_anti"))
+        write_table(skipped, f"{self.output}/skipped_securities")
+
+    def _write_histories(self, starting: DataFrame, starting_paths: Sequence[str]) -> None:
+        spark, record = self.tables.spark, f"{self.store.path}/_SEED"
+        seed = fingerprint(spark, starting_paths)
+        if read_text(spark, record) == seed:
+            self.store.replace(self.fresh)
+            return
+        stored = materialize(self.store.read().select("isin").distinct(), "stored") if self.store.has_keys() else None
+        # A store that is stopped halfway belongs to neither seed.
+        write_text(spark, record, "")
+        self.store.replace(self.applied_to(starting), keys=stored)
+        write_text(spark, record, seed)
 
 
 def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> DataFrame:
-    """Give each ``wanted`` ISIN its collected chart as its whole history, and return the store read back.
-
-    ``output/quotes`` has a CSV folder per ISIN, and a new store starts from the ``quotes`` table. An ISIN
-    without a usable chart keeps what it has, and ``output/skipped_securities`` says why.
-    """
-    spark = tables.spark
-    store = quote_store(spark, f"{output}/quotes")
-    # Only the wanted securities' answers are decoded, which for a few accounts is a small part of the logs.
-    wanted = materialize(wanted, "wanted")
-    logs = {name: lookup(tables[name], wanted, ["isin"], "left_semi") for name in MARKET_LOGS}
-    resolved = resolved_securities(logs)
-    searched, fresh = materialize_together(
-        searched=wanted.join(resolved, "isin", "left"), charted=collected_quotes(logs, resolved).drop("kind")
-    )
-    refreshed = fresh.select("isin").distinct()
-
-    def write_histories() -> None:
-        if is_complete(spark, store.path):
-            store.replace(fresh)
-        else:
-            store.replace(lookup(tables["quotes"], refreshed, ["isin"], "left_anti").unionByName(fresh))
-            mark_complete(spark, store.path)
-
-    skipped = _with_skip_reason(searched.join(refreshed, "isin", "left_anti"))
-    run_together(spark, write_histories, lambda: write_table(skipped, f"{output}/skipped_securities"))
-    return lookup(store.read(), refreshed.withColumn("refreshed", F.lit(True)), ["isin"]).fillna({"refreshed": False})
+    """Write a ``QuoteRefresh`` and return the store read back, with whether each row's ISIN was ``refreshed``."""
+    refresh = QuoteRefresh(tables, wanted, output)
+    refresh.write(tables["quotes"], [tables.path("quotes")])
+    marks = refresh.refreshed.withColumn("refreshed", F.lit(True))
+    return lookup(refresh.store.read(), marks, ["isin"]).fillna({"refreshed": False})
 
 
 def _with_skip_reason(skipped: DataFrame) -> DataFrame:

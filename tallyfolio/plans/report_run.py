@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,15 +13,17 @@ from pyspark.sql import functions as F
 
 from tallyfolio.operators import reports
 from tallyfolio.operators.instruments import ledger_securities
+from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ledger import ledger_from_feed, select_accounts
-from tallyfolio.operators.positions import holding_spans
+from tallyfolio.operators.positions import HOLDING_KEY, holding_spans, out_of_range_positions
 from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import gather_by, price_spans, value_days
-from tallyfolio.plans.export import ANSWER_TABLES, export_ledgers
-from tallyfolio.plans.refresh import MARKET_LOGS, refresh_quote_histories
+from tallyfolio.plans.book import FEED_TABLES
+from tallyfolio.plans.export import ANSWER_TABLES, LedgerExport
+from tallyfolio.plans.refresh import MARKET_LOGS, QuoteRefresh
 from tallyfolio.sources.broker import accounts_of_type
-from tallyfolio.sources.folders import read_ledger_folder, read_quote_folder, scan_ledger_files, scan_quote_files
+from tallyfolio.sources.folders import Scan, scan_ledger_files, scan_ledger_folder, scan_quote_files, scan_quote_folder
 from tallyfolio.sources.split_list import read_split_list, splits_from_entries
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import exists, fingerprint, is_complete, mark_complete, store_table
@@ -33,7 +33,7 @@ from tallyfolio.storage.scratch import shared_folder
 log = logging.getLogger(__name__)
 
 REQUIRED_TABLES = (*ANSWER_TABLES, "instruments", "stock_splits", "quotes", *MARKET_LOGS)
-FEED_TABLES = ("raw_operations", "instruments", "stock_splits", "quotes")
+ARCHIVE_TABLES = ("ledger_files", "quote_files", "quotes", "stock_splits", *MARKET_LOGS)
 
 # The overview's column for the number of an account's rows in each report.
 REPORT_COUNTS = {
@@ -47,13 +47,17 @@ REPORT_COUNTS = {
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Where to read and write, the report date, and the ids or the type of the accounts to report on if not all."""
+    """Where to read and write, the report date, and the ids or the type of the accounts to report on if not all.
+
+    ``split_file`` is a hand-kept list of splits, which takes the place of the table ``stock_splits``.
+    """
 
     input_dir: str
     output_dir: str
     as_of: date
     accounts: Sequence[str] | None = None
     account_type: str | None = None
+    split_file: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("input_dir", "output_dir"):
@@ -75,14 +79,22 @@ class Run:
 
     def __init__(self, spark: SparkSession, settings: RunSettings, input_paths: Sequence[str]):
         accounts = settings.accounts and sorted(set(settings.accounts))
-        scope = json.dumps([fingerprint(spark, input_paths), accounts, settings.account_type])
+        scope = fingerprint(spark, input_paths, accounts, settings.account_type)
         self.spark = spark
         self.as_of = settings.as_of
-        self.folder = f"{settings.output_dir}/runs/{self.as_of}-{hashlib.sha256(scope.encode()).hexdigest()[:12]}"
+        self.output_dir = settings.output_dir
+        self.folder = f"{settings.output_dir}/runs/{self.as_of}-{scope}"
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]
+        return self._tables[name] if name in self._tables else self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def complete(self, work: Callable[[], None]) -> Run:
+        """Do all the run's ``work`` and mark it whole, unless it is already."""
+        if not is_complete(self.spark, self.folder):
+            work()
+            mark_complete(self.spark, self.folder)
+        return self
 
     def store(self, **steps: Callable[[], DataFrame]) -> None:
         """Make sure that the table of each name is complete, building the missing ones side by side."""
@@ -97,55 +109,126 @@ class Run:
 
 
 def run_reports(spark: SparkSession, settings: RunSettings) -> Run:
-    """Export the ledgers from the broker's answers, refresh their quotes from the charts, and write the reports."""
+    """Export the ledgers from the broker's answers, refresh their quotes from the charts, and write the reports.
+
+    The reports read Parquet, and the CSV stores are written beside them.
+    """
     tables, output = Tables(spark, settings.input_dir), settings.output_dir
     # Both fail before anything is written.
     shared_folder(spark)
-    tables.require(REQUIRED_TABLES)
+    run, splits = _start(tables, REQUIRED_TABLES, settings)
 
-    run = Run(spark, settings, [tables.path(name) for name in REQUIRED_TABLES])
-    run.store(ledger=lambda: export_ledgers(tables, output, settings.accounts, settings.account_type))
-    price_history = partial(refresh_quote_histories, tables, ledger_securities(run["ledger"]), output)
-    return _write_reports(run, tables["stock_splits"], price_history)
+    def work() -> None:
+        export = LedgerExport(tables, output, settings.accounts, settings.account_type)
+        run.store(ledger=lambda: export.ledger)
+        prices = tables["quotes"], [tables.path("quotes")]
+        run_together(spark, export.write, lambda: _refresh_and_report(run, splits, tables, *prices))
+
+    return run.complete(work)
 
 
 def run_feed_reports(spark: SparkSession, settings: RunSettings) -> Run:
     """Write the same reports from the broker's feed and the stored quotes. No history need have been fetched."""
     tables = Tables(spark, settings.input_dir)
-    needed = (*FEED_TABLES, "account_payloads") if settings.account_type else FEED_TABLES
-    tables.require(needed)
+    run, splits = _start(tables, (*FEED_TABLES, "account_payloads") if settings.account_type else FEED_TABLES, settings)
     feed = select_accounts(tables["raw_operations"], settings.accounts)
     if settings.account_type:
         feed = select_accounts(feed, accounts_of_type(tables["account_payloads"], settings.account_type))
 
-    run = Run(spark, settings, [tables.path(name) for name in needed])
-    run.store(ledger=lambda: ledger_from_feed(feed, tables["instruments"]))
-    return _write_reports(run, tables["stock_splits"], lambda: tables["quotes"])
+    def work() -> None:
+        run.store(ledger=lambda: ledger_from_feed(feed, tables["instruments"]))
+        _trades(run, splits)
+        _write_reports(run, tables["quotes"])
+
+    return run.complete(work)
+
 
+def run_folder_reports(
+    spark: SparkSession, settings: RunSettings, quote_folder: str, market_dir: str | None = None
+) -> Run:
+    """Write the same reports from CSV files, whether another tool's or exported by ``run_reports``.
 
-def run_folder_reports(spark: SparkSession, settings: RunSettings, quote_folder: str, split_file: str | None) -> Run:
-    """Write the same reports from CSV files. Here ``settings.input_dir`` is the folder of account folders."""
+    Here ``settings.input_dir`` is the folder of account folders. With ``market_dir``, a folder of the quote site's
+    collected answers, the ledger's securities are priced from their charts where they have one.
+    """
     if settings.account_type:
         raise ValueError("CSV ledgers don't state an account_type; choose the accounts by their folder names.")
-    inputs = [path for path in (settings.input_dir, quote_folder, split_file) if path]
-    if missing := [path for path in inputs if not exists(spark, path)]:
+    inputs = _existing(spark, settings.input_dir, quote_folder, settings.split_file)
+    if market := market_dir and Tables(spark, market_dir):
+        market.require(MARKET_LOGS)
+        inputs += map(market.path, MARKET_LOGS)
+    splits = read_split_list(spark, settings.split_file) if settings.split_file else splits_from_entries(spark, [])
+    run = Run(spark, settings, inputs)
+
+    def work() -> None:
+        operations = scan_ledger_folder(spark, settings.input_dir, settings.accounts)
+        quotes = _store_scans(run, operations, scan_quote_folder(spark, quote_folder))
+        if market:
+            _refresh_and_report(run, splits, market, quotes, [quote_folder])
+        else:
+            _trades(run, splits)
+            _write_reports(run, quotes)
+
+    return run.complete(work)
+
+
+def run_archive_reports(spark: SparkSession, settings: RunSettings) -> Run:
+    """``run_folder_reports`` for CSV files archived in the input tables. Stored quotes and charts are used too."""
+    tables = Tables(spark, settings.input_dir)
+    run, splits = _start(tables, ARCHIVE_TABLES, settings)
+
+    def work() -> None:
+        operations = scan_ledger_files(tables["ledger_files"]).of_accounts(settings.accounts)
+        quotes = tables["quotes"].unionByName(_store_scans(run, operations, scan_quote_files(tables["quote_files"])))
+        _refresh_and_report(run, splits, tables, quotes, [tables.path("quotes"), tables.path("quote_files")])
+
+    return run.complete(work)
+
+
+def _start(tables: Tables, needed: Sequence[str], settings: RunSettings) -> tuple[Run, DataFrame]:
+    """Check the inputs, and return the run and its splits."""
+    spark, split_files = tables.spark, _existing(tables.spark, settings.split_file)
+    needed = [name for name in needed if not (split_files and name == "stock_splits")]
+    tables.require(needed)
+    splits = read_split_list(spark, *split_files) if split_files else tables["stock_splits"]
+    return Run(spark, settings, [*map(tables.path, needed), *split_files]), splits
+
+
+def _existing(spark: SparkSession, *paths: str | None) -> list[str]:
+    if missing := [path for path in paths if path and not exists(spark, path)]:
         raise ValueError(f"These inputs are missing: {', '.join(missing)}.")
-    splits = read_split_list(spark, split_file) if split_file else splits_from_entries(spark, [])
+    return list(dict.fromkeys(filter(None, paths)))
 
-    run = Run(spark, settings, inputs)
-    operations = scan_ledger_files(read_ledger_folder(spark, settings.input_dir))
-    quotes = scan_quote_files(read_quote_folder(spark, quote_folder))
+
+def _store_scans(run: Run, operations: Scan, quotes: Scan) -> DataFrame:
+    """Store the scanned ledger and the unreadable lines of both scans, and return the readable quotes."""
     read_ledger = partial(operations.set_rejects_aside, f"{run.folder}/rejected_ledger_lines")
-    run.store(ledger=lambda: select_accounts(read_ledger(), settings.accounts))
-    return _write_reports(run, splits, partial(quotes.set_rejects_aside, f"{run.folder}/rejected_quote_lines"))
+    read_quotes = partial(quotes.set_rejects_aside, f"{run.folder}/rejected_quote_lines")
+    return run_together(run.spark, read_quotes, lambda: run.store(ledger=read_ledger))[0]
+
+
+def _refresh_and_report(
+    run: Run, splits: DataFrame, market: Tables, quotes: DataFrame, quote_paths: Sequence[str]
+) -> None:
+    """Refresh the ``quotes`` of the run's securities from their charts, and report while the store is written."""
+    collect = partial(QuoteRefresh, market, ledger_securities(run["ledger"]), run.output_dir)
+    refresh, _ = run_together(run.spark, collect, lambda: _trades(run, splits))
+    run_together(
+        run.spark,
+        lambda: _write_reports(run, refresh.applied_to(quotes)),
+        lambda: refresh.write(quotes, quote_paths),
+        lambda: run.store(refreshed_securities=lambda: refresh.refreshed),
+    )
 
 
-def _write_reports(run: Run, splits: DataFrame, price_history: Callable[[], DataFrame]) -> Run:
-    """Value the run's ledger once, and write every report from that valuation."""
-    run.store(
-        trades=lambda: prepare_trades(run["ledger"], splits, run.as_of),
-        daily_quotes=lambda: daily_quotes(price_history(), run.as_of),
-    )
+def _trades(run: Run, splits: DataFrame) -> None:
+    run.store(trades=lambda: prepare_trades(run["ledger"], splits, run.as_of))
+    run.store(out_of_range_positions=lambda: out_of_range_positions(run["trades"]))
+
+
+def _write_reports(run: Run, price_history: DataFrame) -> None:
+    """Value the run's trades once, and write every report from that valuation."""
+    run.store(daily_quotes=lambda: daily_quotes(price_history, run.as_of))
     priced = price_spans(holding_spans(run["trades"], run.as_of), run["daily_quotes"])
     run.store(valuation=lambda: value_days(gather_by(priced, "account")))
     valuation = run["valuation"]
@@ -160,8 +243,6 @@ def _write_reports(run: Run, splits: DataFrame, price_history: Callable[[], Data
         correlation_pairs=lambda: reports.correlation_pairs(run["daily_return_by_type"]),
         purchase_markers=lambda: reports.purchase_markers(run["trades"], valuation, run["portfolio_return_curve"]),
     )
-    mark_complete(run.spark, run.folder)
-    return run
 
 
 def run_overview(run: Run) -> DataFrame:
@@ -178,3 +259,21 @@ def run_overview(run: Run) -> DataFrame:
         F.max("top_ticker").alias("top_ticker"),
     )
     return accounts.select("account", "latest.*", *REPORT_COUNTS.values(), "top_ticker")
+
+
+def refresh_overview(run: Run) -> DataFrame:
+    """Per account of a run: how many of its securities were ``refreshed`` from a chart, and how many ``skipped``."""
+    wanted = run["ledger"].select("account", "isin").dropna().distinct()
+    marked = lookup(wanted, run["refreshed_securities"].withColumn("has_chart", F.lit(True)), ["isin"])
+    refreshed = F.count("has_chart")
+    return marked.groupBy("account").agg(refreshed.alias("refreshed"), (F.count("*") - refreshed).alias("skipped"))
+
+
+def holdings_overview(run: Run, price_history: DataFrame) -> DataFrame:
+    """Per account and security of a run's ledger: the rows that went in, and the last valuation that came out."""
+    figures = ["quantity", "buy_price", "close_price", "asset_type", "profit_money"]
+    holdings = run["ledger"].dropna(subset="isin").groupBy(*HOLDING_KEY).agg(F.count("*").alias("operations"))
+    quotes = price_history.groupBy("isin").agg(F.count("*").alias("quotes"))
+    last = F.max_by(F.struct(F.col("date").alias("last_date"), *figures), F.struct("date", "figi", "instrument_type"))
+    valued = run["valuation"].groupBy(*HOLDING_KEY).agg(last.alias("last")).select(*HOLDING_KEY, "last.*")
+    return lookup(holdings, quotes, ["isin"]).fillna({"quotes": 0}).join(valued, list(HOLDING_KEY), "left")

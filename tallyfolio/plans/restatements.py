@@ -1,4 +1,8 @@
-"""Correcting stored history when late operations or new splits turn up, without rebuilding all of it."""
+"""Correcting stored history when late operations or new splits turn up, without rebuilding all of it.
+
+A restatement is one numbered version of its table, and its changes are those from the version before. Running
+it again, after a stop or not, therefore stores nothing twice and lists the same changes.
+"""
 
 from __future__ import annotations
 
@@ -19,9 +23,8 @@ def store_curve(book: Book, path: str) -> VersionedTable:
     return VersionedTable.create(path, book.return_curve, ["account"])
 
 
-def restate_curve(table: VersionedTable, accounts: DataFrame, curve: DataFrame) -> DataFrame:
+def restate_curve(table: VersionedTable, version: int, accounts: DataFrame, curve: DataFrame) -> DataFrame:
     """Replace the stored rows of ``accounts`` by their new ``curve``, and list the days that changed."""
-    version = table.next_version()
     table.commit(version, curve, replacing=accounts)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -39,10 +42,9 @@ def store_positions(book: Book, path: str) -> VersionedTable:
     return VersionedTable.create(path, book.spans, ["isin"])
 
 
-def restate_positions(table: VersionedTable, book: Book, new_splits: DataFrame) -> DataFrame:
+def restate_positions(table: VersionedTable, version: int, book: Book, new_splits: DataFrame) -> DataFrame:
     """Rebuild the securities with ``new_splits`` from a book that has them, and list the holdings that changed."""
     securities = new_splits.select("isin").dropna().distinct()
     affected = replace(book, ledger=lookup(book.ledger, securities, ["isin"], "left_semi"))
-    version = table.next_version()
     table.commit(version, affected.spans, replacing=securities)
     return compare_holdings(lookup(table.read(version - 1), securities, ["isin"], "left_semi"), table.added_by(version))

@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.operators import cash, lots, performance
+from tallyfolio.operators import cash, lots, net_worth, performance
 from tallyfolio.operators.ledger import build_ledger, current_operations
+from tallyfolio.operators.quotes import daily_quotes, trade_implied_quotes
 from tallyfolio.plans.book import Book
-from tallyfolio.settings import AS_OF
+from tallyfolio.settings import AS_OF, CURRENCY_TICKERS, LEDGER_CURRENCY
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import store_partitions
-from tallyfolio.storage.scratch import scratch_folder
+from tallyfolio.storage.scratch import materialize_together, scratch_folder
 
 
 def realized_profit_fifo(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -51,7 +52,8 @@ def foreign_holdings_in_roubles(spark: SparkSession, data_dir: str, *, as_of: da
     """The cost and value in roubles of the securities held in dollars and euros."""
     tables = Tables(spark, data_dir)
     operations, book = _operations_and_book(tables, as_of)
-    trades = cash.foreign_trades(operations, tables["instruments"], tables["stock_splits"], as_of)
+    foreign = CURRENCY_TICKERS.values()
+    trades = cash.security_trades(operations, tables["instruments"], tables["stock_splits"], foreign, as_of)
     return cash.foreign_holdings_in_roubles(trades, cash.currency_rates(book.ledger, as_of), book.quotes, as_of)
 
 
@@ -61,6 +63,23 @@ def daily_cash_positions(spark: SparkSession, data_dir: str, *, as_of: date = AS
     return cash.daily_cash_positions(current_operations(tables["raw_operations"]), tables["instruments"], as_of)
 
 
+def daily_net_worth(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Each account's cash, rouble securities and foreign securities together, in roubles, on every day."""
+    tables, currencies = Tables(spark, data_dir), [LEDGER_CURRENCY, *CURRENCY_TICKERS.values()]
+    operations, daily = materialize_together(
+        operations=cash.done(current_operations(tables["raw_operations"])), quotes=daily_quotes(tables["quotes"], as_of)
+    )
+    book = Book(build_ledger(operations, tables["instruments"]), tables, as_of)
+    return net_worth.daily_net_worth(
+        cash.daily_cash_positions(operations, tables["instruments"], as_of),
+        cash.security_trades(operations, tables["instruments"], tables["stock_splits"], currencies, as_of),
+        daily,
+        trade_implied_quotes(book.trades, daily),
+        cash.currency_rates(book.ledger, as_of),
+        as_of,
+    )
+
+
 def monthly_statement(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, output: str | None = None
 ) -> DataFrame:

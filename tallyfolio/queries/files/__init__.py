@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_of
 from tallyfolio.operators.quotes import daily_quotes
+from tallyfolio.plans import report_run
 from tallyfolio.plans.book import Book, feed_ledger
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources import folders
-from tallyfolio.sources.broker import cash_balances
+from tallyfolio.sources.broker import balance_answers, cash_balances
+from tallyfolio.sources.split_list import write_split_list
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.csv_store import balance_store, ledger_store, quote_store
+from tallyfolio.storage.files import list_names
 from tallyfolio.storage.jobs import run_together
-from tallyfolio.storage.scratch import scratch_folder
+from tallyfolio.storage.scratch import materialize_together, scratch_folder
 
 
 def quotes_directory_scan(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
@@ -37,12 +40,12 @@ def ledger_folder_scan(
 ) -> DataFrame:
     """The per-account CSV ledgers as one typed table. Lines without a readable time are stored aside."""
     rejects = f"{output or scratch_folder(spark, 'scan')}/rejected_ledger_lines"
-    return folders.scan_ledger_files(_ledger_files(spark, data_dir, folder)).set_rejects_aside(rejects)
+    return _ledger_scan(spark, data_dir, folder).set_rejects_aside(rejects)
 
 
 def operations_csv_scan(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """What a scan of each account's CSV ledger finds: its operations, their time range and the lines it rejects."""
-    scan = folders.scan_ledger_files(_ledger_files(spark, data_dir, folder))
+    scan = _ledger_scan(spark, data_dir, folder)
     return scan.lines.groupBy("account").agg(
         F.count("dt").alias("operations"),
         F.min("dt").alias("first_dt"),
@@ -53,7 +56,9 @@ def operations_csv_scan(spark: SparkSession, data_dir: str, *, folder: str | Non
 
 def balance_folder_scan(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The cash balances that lie beside the per-account CSV ledgers."""
-    return folders.scan_balance_files(_ledger_files(spark, data_dir, folder))
+    if folder:
+        return folders.scan_balance_folder(spark, folder)
+    return folders.scan_balance_files(Tables(spark, data_dir)["ledger_files"])
 
 
 def folder_holdings_summary(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -64,14 +69,41 @@ def folder_holdings_summary(spark: SparkSession, data_dir: str, *, as_of: date =
     return Book(folders.scan_ledger_files(tables["ledger_files"]).rows, market, as_of).holdings_summary
 
 
+def folder_report_run(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Go from the archived CSV ledgers to all stored reports, with prices refreshed; return a line per account."""
+    settings = report_run.RunSettings(data_dir, output or scratch_folder(spark, "run"), as_of)
+    run = report_run.run_archive_reports(spark, settings)
+    return report_run.run_overview(run).join(report_run.refresh_overview(run), "account")
+
+
+def export_round_trip(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Do the main run from a split file, repeat it from only that file and its exports, and list the holdings."""
+    output = output or scratch_folder(spark, "round-trip")
+    # A list may have been edited since it was written, so every run gets a new one.
+    split_file = f"{output}/splits/{len(list_names(spark, f'{output}/splits')) + 1}.csv"
+    write_split_list(Tables(spark, data_dir)["stock_splits"], split_file)
+    report_run.run_reports(spark, report_run.RunSettings(data_dir, output, as_of, split_file=split_file))
+    settings = report_run.RunSettings(f"{output}/operations", f"{output}/from_exports", as_of, split_file=split_file)
+    again = report_run.run_folder_reports(spark, settings, f"{output}/quotes")
+    return report_run.holdings_overview(again, folders.scan_quote_folder(spark, f"{output}/quotes").rows)
+
+
 def account_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write the feed's ledger and the reported balances as CSV, a folder per account; return the ledger as stored."""
+    """Write the feed's ledger and the reported balances as CSV, a folder per account; return the ledger as stored.
+
+    Every account of the inputs is overwritten, even if nothing is left of its ledger or its balances.
+    """
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "accounts")
-    operations = ledger_store(spark, f"{output}/operations")
+    operations, balances = ledger_store(spark, f"{output}/operations"), balance_store(spark, f"{output}/balances")
+    ledger, cash = materialize_together(ledger=feed_ledger(tables), cash=cash_balances(tables["balance_payloads"]))
     run_together(
         spark,
-        lambda: operations.replace(feed_ledger(tables)),
-        lambda: balance_store(spark, f"{output}/balances").replace(cash_balances(tables["balance_payloads"])),
+        lambda: operations.replace(ledger, keys=tables["raw_operations"]),
+        lambda: balances.replace(cash, keys=balance_answers(tables["balance_payloads"])),
     )
     return operations.read()
 
@@ -84,9 +116,12 @@ def quotes_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def _quote_scan(spark: SparkSession, data_dir: str, folder: str | None) -> folders.Scan:
-    files = folders.read_quote_folder(spark, folder) if folder else Tables(spark, data_dir)["quote_files"]
-    return folders.scan_quote_files(files)
+    if folder:
+        return folders.scan_quote_folder(spark, folder)
+    return folders.scan_quote_files(Tables(spark, data_dir)["quote_files"])
 
 
-def _ledger_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    return folders.read_ledger_folder(spark, folder) if folder else Tables(spark, data_dir)["ledger_files"]
+def _ledger_scan(spark: SparkSession, data_dir: str, folder: str | None) -> folders.Scan:
+    if folder:
+        return folders.scan_ledger_folder(spark, folder)
+    return folders.scan_ledger_files(Tables(spark, data_dir)["ledger_files"])

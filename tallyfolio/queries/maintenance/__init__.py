@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.dates import day_literal
 from tallyfolio.operators import ledger
 from tallyfolio.plans import backlog, merges, restatements
-from tallyfolio.plans.book import Book, feed_ledger
+from tallyfolio.plans.book import FEED_TABLES, Book, feed_ledger
 from tallyfolio.plans.nightly import RollingValuation
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.broker import fetched_histories
 from tallyfolio.sources.tables import Tables
+from tallyfolio.storage.files import fingerprint
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize, materialize_together, scratch_folder
 from tallyfolio.storage.versioned import VersionedTable
@@ -64,11 +67,35 @@ def valuation_daily_append(
     book, start = Book.load(spark, data_dir, as_of), as_of - timedelta(days=nights)
     trades, quotes = materialize_together(trades=book.trades, quotes=book.quotes)
     rolling = RollingValuation(spark, f"{output or scratch_folder(spark, 'nightly')}/rolling_valuation")
-    rolling.start(trades, quotes, start)
-    rolling.roll_to(trades, quotes, as_of)
+    rolling.roll_to(trades, quotes, start)
+    for night in range(nights):
+        rolling.advance(trades, quotes, start + timedelta(days=night + 1))
     return rolling.read().where(F.col("date") >= start)
 
 
+def nightly_valuation_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    nights_ago: Sequence[int] = (16, 2, 1, 0),
+    output: str | None = None,
+) -> DataFrame:
+    """Replay nightly runs, each on the deliveries and splits known by then; return what all but the first added."""
+    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "catch-up")
+    operations = merges.operations_table(spark, f"{output}/known_operations")
+    rolling = RollingValuation(spark, f"{output}/caught_up_valuation")
+    runs, received = sorted(as_of - timedelta(days=nights) for nights in nights_ago), F.col("received_at")
+    for run in runs:
+        if (since := rolling.reached()) < run:
+            is_new = (received >= day_literal(since)) & (received < run)
+            merges.upsert_deliveries(operations, tables["raw_operations"].where(is_new))
+            market = {"stock_splits": tables["stock_splits"].where(F.col("date") < run), "quotes": tables["quotes"]}
+            book = Book(ledger.build_ledger(operations.read(), tables["instruments"]), market, run)
+            rolling.roll_to(book.trades, book.quotes, run)
+    return rolling.read_by_run().where(F.col("as_of") > runs[0])
+
+
 def late_operation_restatement(
     spark: SparkSession, data_dir: str, *, reported_on: date = date(2024, 6, 1), output: str | None = None
 ) -> DataFrame:
@@ -77,11 +104,11 @@ def late_operation_restatement(
     feed, was_known = tables["raw_operations"], F.col("received_at") < reported_on
     known_ledger = ledger.ledger_from_feed(feed.where(was_known), tables["instruments"])
     reported = Book(known_ledger, tables, reported_on)
-    table = restatements.store_curve(reported, f"{output or scratch_folder(spark, 'restatement')}/return_curve")
+    table = restatements.store_curve(reported, _restatement_folder(tables, output, "return_curve", reported_on))
 
     affected = materialize(feed.where(~was_known).select("account").distinct(), "affected")
     curve = Book.load(spark, data_dir, reported_on, accounts=affected).return_curve
-    return restatements.restate_curve(table, affected, curve)
+    return restatements.restate_curve(table, 1, affected, curve)
 
 
 def split_restatement(
@@ -96,6 +123,12 @@ def split_restatement(
     tables = Tables(spark, data_dir)
     book = Book(materialize(feed_ledger(tables), "ledger"), tables, as_of)
     splits, was_listed = tables["stock_splits"], F.col("date") < listed_before
-    path = f"{output or scratch_folder(spark, 'restatement')}/position_spans"
+    path = _restatement_folder(tables, output, "position_spans", listed_before, as_of)
     table = restatements.store_positions(replace(book, market={"stock_splits": splits.where(was_listed)}), path)
-    return restatements.restate_positions(table, book, splits.where(~was_listed))
+    return restatements.restate_positions(table, 1, book, splits.where(~was_listed))
+
+
+def _restatement_folder(tables: Tables, output: str | None, name: str, *dates: date) -> str:
+    """Both sides follow from the input files and the dates, so other ones get a table of their own."""
+    scope = fingerprint(tables.spark, [tables.path(table) for table in FEED_TABLES], *dates)
+    return f"{output or scratch_folder(tables.spark, 'restatement')}/{name}/{dates[0]}-{scope}"

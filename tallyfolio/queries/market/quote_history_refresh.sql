@@ -5,6 +5,6 @@ WITH fresh AS (
     SELECT *, true AS refreshed FROM fresh
     UNION ALL SELECT *, false FROM quotes ANTI JOIN fresh USING (isin)
 )
-SELECT nullif(isin, '') AS isin, dt, close_price, nullif(asset_type, '') AS asset_type,
+SELECT isin, dt, close_price, nullif(asset_type, '') AS asset_type,
        nullif(geography, '') AS geography, nullif(currency, '') AS currency, refreshed
 FROM store

@@ -1,4 +1,7 @@
-"""The portfolio reports, one by one and as a complete stored run."""
+"""The portfolio reports, one by one and as a complete stored run.
+
+A report that takes ``stored``, the folder of a stored valuation, reads that instead of valuing the feed again.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyfolio.operators import drawing, quotes, reports, valuation
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.report_run import RunSettings, run_overview, run_reports
+from tallyfolio.plans.stored_valuation import StoredValuation
 from tallyfolio.settings import AS_OF
 from tallyfolio.sources.broker import accounts_of_type
 from tallyfolio.sources.tables import Tables
@@ -30,14 +34,16 @@ def portfolio_report_run(
     return run_overview(run_reports(spark, settings))
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def latest_snapshot(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None) -> DataFrame:
     """Each account's valued positions on the last day on which it held anything."""
-    return reports.latest_snapshot(Book.load(spark, data_dir, as_of).closing_valuation)
+    return reports.latest_snapshot(_closing_valuation(spark, data_dir, as_of, stored))
 
 
-def allocation_by_type(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def allocation_by_type(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """Each asset type's share of the cash that an account has invested."""
-    return reports.allocation_by_type(Book.load(spark, data_dir, as_of).closing_valuation)
+    return reports.allocation_by_type(_closing_valuation(spark, data_dir, as_of, stored))
 
 
 def allocation_with_unquoted(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -47,34 +53,46 @@ def allocation_with_unquoted(spark: SparkSession, data_dir: str, *, as_of: date
     return reports.allocation_by_type(valuation.value_last_held_days(valuation.price_spans(book.spans, daily)))
 
 
-def percent_rounding(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def percent_rounding(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """The allocation before and after rounding, untyped share included, to explain why it isn't 100 in total."""
-    return reports.invested_shares(Book.load(spark, data_dir, as_of).closing_valuation)
+    return reports.invested_shares(_closing_valuation(spark, data_dir, as_of, stored))
 
 
-def daily_return_by_type(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def daily_return_by_type(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """The cumulative return of each asset type in each account, day by day."""
+    if stored:
+        return reports.daily_return_by_type(StoredValuation(spark, stored).read(as_of))
     return Book.load(spark, data_dir, as_of).type_returns
 
 
-def return_summary_by_type(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def return_summary_by_type(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """The lowest, highest and last return of each asset type in each account."""
-    return reports.return_summary_by_type(daily_return_by_type(spark, data_dir, as_of=as_of))
+    return reports.return_summary_by_type(daily_return_by_type(spark, data_dir, as_of=as_of, stored=stored))
 
 
-def return_pivot(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def return_pivot(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None) -> DataFrame:
     """Each account's daily returns with a column per asset type."""
-    return reports.return_pivot(daily_return_by_type(spark, data_dir, as_of=as_of))
+    return reports.return_pivot(daily_return_by_type(spark, data_dir, as_of=as_of, stored=stored))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """The full matrix of correlations between the returns of an account's asset types."""
-    return reports.correlation_matrix(daily_return_by_type(spark, data_dir, as_of=as_of))
+    return reports.correlation_matrix(daily_return_by_type(spark, data_dir, as_of=as_of, stored=stored))
 
 
-def correlation_pairs(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def correlation_pairs(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """How the returns of each pair of an account's asset types move together, numbered from the highest."""
-    return reports.correlation_pairs(daily_return_by_type(spark, data_dir, as_of=as_of))
+    return reports.correlation_pairs(daily_return_by_type(spark, data_dir, as_of=as_of, stored=stored))
 
 
 def active_ticker_history(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -89,17 +107,21 @@ def holding_span_days(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
     return reports.holding_span_days(Book.load(spark, data_dir, as_of).spans)
 
 
-def holdings_summary(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def holdings_summary(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """What each account holds, what it cost and how it has done, numbered from the largest holding."""
+    if stored:
+        return reports.holdings_summary(StoredValuation(spark, stored).read(as_of))
     return Book.load(spark, data_dir, as_of).holdings_summary
 
 
-def report_order(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def report_order(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None) -> DataFrame:
     """The lines of the two ranked reports, sorted for printing: holdings by cost, and type pairs by correlation."""
-    holdings = holdings_summary(spark, data_dir, as_of=as_of).select(
+    holdings = holdings_summary(spark, data_dir, as_of=as_of, stored=stored).select(
         "account", F.lit("holdings"), "position", "ticker", F.col("buy_price").cast("double")
     )
-    pairs = correlation_pairs(spark, data_dir, as_of=as_of).select(
+    pairs = correlation_pairs(spark, data_dir, as_of=as_of, stored=stored).select(
         "account", F.lit("correlations"), "position", F.concat_ws(" / ", "type_1", "type_2"), "correlation"
     )
     lines = holdings.union(pairs).toDF("account", "report", "position", "subject", "figure")
@@ -115,8 +137,12 @@ def chosen_account_holdings(
     return chosen.join(holdings, "account").select("owner", *holdings.columns)
 
 
-def portfolio_return_curve(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def portfolio_return_curve(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
+) -> DataFrame:
     """Each account's total return on every day with holdings: the line of its return chart."""
+    if stored:
+        return reports.portfolio_return_curve(StoredValuation(spark, stored).read(as_of))
     return Book.load(spark, data_dir, as_of).return_curve
 
 
@@ -134,8 +160,7 @@ def daily_purchases(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 def purchase_markers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The purchase days on each account's return chart, sized by the share of the portfolio bought."""
     book = Book.load(spark, data_dir, as_of)
-    purchases = reports.daily_purchases(reports.held_purchases(book.trades, book.spans))
-    return reports.purchase_markers_of_spans(purchases, book.priced_spans)
+    return reports.purchase_markers_of_trades(book.trades, book.quotes, as_of)
 
 
 def return_charts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -143,3 +168,7 @@ def return_charts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
     book = Book.load(spark, data_dir, as_of)
     curve = materialize(book.return_curve, "curve")
     return drawing.return_charts(curve, reports.purchase_markers(book.trades, book.spans, curve))
+
+
+def _closing_valuation(spark: SparkSession, data_dir: str, as_of: date, stored: str | None) -> DataFrame:
+    return StoredValuation(spark, stored).read(as_of) if stored else Book.load(spark, data_dir, as_of).closing_valuation

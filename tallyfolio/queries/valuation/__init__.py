@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfolio.operators import valuation
 from tallyfolio.operators.positions import daily_positions
 from tallyfolio.plans.book import Book
+from tallyfolio.plans.stored_valuation import StoredValuation
 from tallyfolio.settings import AS_OF
-from tallyfolio.storage.files import store_table
 from tallyfolio.storage.scratch import scratch_folder
 
 
@@ -22,13 +22,12 @@ def attach_quotes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
 
 def forward_fill_quotes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The daily positions with each quote field carried forward from the last day held that had it."""
-    return valuation.forward_fill_quotes(attach_quotes(spark, data_dir, as_of=as_of))
+    return Book.load(spark, data_dir, as_of).valuation.drop("profit_money", "profit_percent")
 
 
 def value_positions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """The valuation made directly from a table of daily positions, as it would be for positions from elsewhere."""
-    book = Book.load(spark, data_dir, as_of)
-    return valuation.value_positions(daily_positions(book.spans), book.quotes)
+    """The daily positions with their carried quotes and their profit, computed without being stored."""
+    return Book.load(spark, data_dir, as_of).valuation
 
 
 def position_profit(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -40,8 +39,7 @@ def position_profit(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 def position_valuation(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Store the valuation as a table for reports to read, replacing an earlier one, and return it."""
-    path = f"{output or scratch_folder(spark, 'valuation')}/valuation"
-    # With each file in order of month, a reader of some dates skips the other row groups.
-    priced = Book.load(spark, data_dir, as_of).priced_spans.sortWithinPartitions("month", "account")
-    return store_table(valuation.value_days(priced), path)
+    """Store the valuation by month in ``output/valuation`` for reports to read, replacing an earlier one."""
+    stored = StoredValuation(spark, f"{output or scratch_folder(spark, 'valuation')}/valuation")
+    stored.replace(Book.load(spark, data_dir, as_of).priced_spans, as_of)
+    return stored.read(as_of)

@@ -53,9 +53,14 @@ def accounts_of_type(account_payloads: DataFrame, account_type: str | None) -> D
     return accounts.select("owner", "account")
 
 
+def balance_answers(balance_payloads: DataFrame) -> DataFrame:
+    """One row per account with a readable balance answer, even an empty one."""
+    return newest_readable(balance_payloads, ["account"], listed_entries("currencies"))
+
+
 def cash_balances(balance_payloads: DataFrame) -> DataFrame:
     """The entries of each account's newest readable balance answer, numbered in the broker's order."""
-    answers = newest_readable(balance_payloads, ["account"], listed_entries("currencies"))
+    answers = balance_answers(balance_payloads)
     return answers.select("account", "fetched_at", F.posexplode("content").alias("place", "entry")).select(
         "account",
         (F.col("place") + 1).alias("position"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
@@ -57,9 +57,9 @@ def charted_securities(resolved: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
-def chart_quotes(
-    securities: DataFrame, charts: DataFrame, date_from: date = HISTORY_START, zone: str = "UTC"
+def series_quotes(
+    securities: DataFrame, series: DataFrame, date_from: date = HISTORY_START, zone: str = "UTC"
 ) -> DataFrame:
-    """The quotes of ``charted_securities``. The join sees one row per security; points are unpacked after it."""
-    points = series_points(price_series(charts).join(securities, "isin"), date_from, zone)
+    """The quotes of ``charted_securities`` in their ``price_series``. Points are unpacked only after the join."""
+    points = series_points(series.join(securities, "isin"), date_from, zone)
     return points.select("isin", "kind", "dt", "close_price", "asset_type", "geography", "currency")

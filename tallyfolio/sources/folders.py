@@ -1,8 +1,8 @@
-"""Folders of CSV files made by other tools: a price file per security, and a ledger folder per account.
+"""Folders of CSV files: a price file per security, and a ledger folder per account.
 
-Each file has its own header, and columns are matched by name. The readers take a table with a row per file,
-which ``read_quote_folder`` and ``read_ledger_folder`` make from a folder. At scale such tables are also how
-millions of small files are best archived.
+A file made by another tool has its own header, and columns are matched by name. The ``scan_..._files`` readers
+take a table with a row per file, which is also how millions of small files are best archived. The
+``scan_..._folder`` readers take a folder of such files, or one that this library has exported.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.dates import DAY_PATTERN, TIME_PATTERN, read_timestamp
 from tallyfolio.functions.numbers import MONEY, PRICE, QUANTITY, read_decimal
 from tallyfolio.session import shuffle_partitions
-from tallyfolio.storage.files import write_table
+from tallyfolio.storage.csv_store import CsvStore, balance_store, ledger_store, quote_store
+from tallyfolio.storage.files import has_match, write_table
 from tallyfolio.storage.scratch import materialize
 
 # The header of each column in a price file. The files do misspell the one for the asset type.
@@ -55,6 +56,10 @@ class Scan:
         """The other lines as they were written, and where."""
         return self.lines.where(F.col("dt").isNull()).select("file", "record_number", "record")
 
+    def of_accounts(self, accounts: Sequence[str] | None) -> Scan:
+        """Only the lines of some accounts; ``None`` keeps all."""
+        return self if accounts is None else replace(self, lines=self.lines.where(F.col("account").isin(*accounts)))
+
     def set_rejects_aside(self, path: str) -> DataFrame:
         """Store the ``rejects`` at ``path`` and return the ``rows``, from a single reading of the files."""
         lines = self.lines.withColumn("record", F.when(F.col("dt").isNull(), F.col("record")))
@@ -63,6 +68,25 @@ class Scan:
         return stored.rows
 
 
+def scan_quote_folder(spark: SparkSession, folder: str) -> Scan:
+    """The quotes in a folder of price files, in a quote store, or in the store of an output folder."""
+    store = _exported(quote_store(spark, folder), "quotes")
+    return _scan_store(store) if store else scan_quote_files(read_quote_folder(spark, folder))
+
+
+def scan_ledger_folder(spark: SparkSession, folder: str, accounts: Sequence[str] | None = None) -> Scan:
+    """The operations of some or all accounts in a folder of account folders, a ledger store or an output folder."""
+    if store := _exported(ledger_store(spark, folder), "operations"):
+        return _scan_store(store, accounts)
+    return scan_ledger_files(read_ledger_folder(spark, folder)).of_accounts(accounts)
+
+
+def scan_balance_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The cash balances in a folder of account folders, a balance store or an output folder."""
+    store = _exported(balance_store(spark, folder), "balances")
+    return store.read().drop("fetched_at") if store else scan_balance_files(read_ledger_folder(spark, folder))
+
+
 def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``content`` of each price file in a folder."""
     return _read_files(spark, folder, f"*{QUOTE_FILE_SUFFIX}", depth=1).withColumnRenamed("file", "file_name")
@@ -70,7 +94,8 @@ def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_ledger_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` (``ACCOUNT/NAME.csv``) and ``content`` of each file in a folder of account folders."""
-    return _read_files(spark, f"{folder}/*", "*.csv", depth=2).withColumnRenamed("file", "file_path")
+    accounts = f"{folder}/*" if has_match(spark, folder, "*") else folder
+    return _read_files(spark, accounts, "*.csv", depth=2).withColumnRenamed("file", "file_path")
 
 
 def scan_quote_files(quote_files: DataFrame) -> Scan:
@@ -111,6 +136,17 @@ def scan_balance_files(ledger_files: DataFrame) -> DataFrame:
     )
 
 
+def _exported(store: CsvStore, subfolder: str) -> CsvStore | None:
+    return next(filter(CsvStore.has_keys, [store, replace(store, path=f"{store.path}/{subfolder}")]), None)
+
+
+def _scan_store(store: CsvStore, keys: Sequence[str] | None = None) -> Scan:
+    """A store's lines are parsed as they are read, so a reject has its readable fields and no number."""
+    origin = {"file": F.lit(store.path), "record_number": F.lit(None).cast("int"), "record": F.to_csv(F.struct("*"))}
+    lines = store.read(keys).select("*", *[value.alias(name) for name, value in origin.items()])
+    return Scan(lines, store.schema.names)
+
+
 def _read_files(spark: SparkSession, path: str, name_pattern: str, depth: int) -> DataFrame:
     files = spark.read.text(path, wholetext=True, pathGlobFilter=name_pattern)
     # The path is a URI, in which a plus sign stands for itself and not for a space.

@@ -9,18 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.schemas import STOCK_SPLITS, TEXT, schema
+from tallyfolio.storage.csv_store import CSV_FORMAT, NO_CHECKSUM_FILES
+
+_AS_TEXT = schema(**dict.fromkeys(STOCK_SPLITS.names, TEXT))
 
 
 def splits_from_entries(spark: SparkSession, entries: Iterable[Mapping]) -> DataFrame:
     """The split table of some entries with ``isin``, ``date`` and ``ratio``. An unreadable field becomes null."""
     names = STOCK_SPLITS.names
     rows = [[None if entry.get(name) is None else str(entry[name]) for name in names] for entry in entries]
-    text = spark.createDataFrame(rows, schema(**dict.fromkeys(names, TEXT)))
-    return text.select(*[F.col(field.name).try_cast(field.dataType) for field in STOCK_SPLITS])
+    return _typed(spark.createDataFrame(rows, _AS_TEXT))
+
+
+def write_split_list(splits: DataFrame, path: str) -> None:
+    """Write a split table as CSV for keeping by hand, into a new folder whose name ends in ``.csv``."""
+    text = splits.select(*[F.col(name).cast("string") for name in STOCK_SPLITS.names])
+    text.write.options(**CSV_FORMAT, **NO_CHECKSUM_FILES, header=True).csv(path)
 
 
 def read_split_list(spark: SparkSession, path: str) -> DataFrame:
-    """The split table of the ``stock_splits`` list in a JSON file, or in a YAML file if PyYAML is installed."""
+    """The split table in a CSV file or folder with the header ``isin,date,ratio``.
+
+    Any other file holds a ``stock_splits`` list, as JSON or, if PyYAML is installed, as YAML.
+    """
+    if path.endswith(".csv"):
+        reader = spark.read.schema(_AS_TEXT).options(escape='"', header=True, multiLine=True, enforceSchema=False)
+        return _typed(reader.csv(path))
     parse = json.loads
     if not path.endswith(".json"):
         try:
@@ -32,3 +46,7 @@ def read_split_list(spark: SparkSession, path: str) -> DataFrame:
     if not isinstance(settings, dict) or "stock_splits" not in settings:
         raise ValueError(f"{path} has no stock_splits list.")
     return splits_from_entries(spark, settings["stock_splits"] or [])
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    return text.select(*[F.col(field.name).try_cast(field.dataType) for field in STOCK_SPLITS])

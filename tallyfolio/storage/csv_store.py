@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyfolio import schemas
 from tallyfolio.session import default_settings, shuffle_partitions
+from tallyfolio.storage.files import exists, has_match
 
 # With these, commas, quotes, line breaks and outer white space all survive a round trip.
-_FORMAT = {
+CSV_FORMAT = {
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -21,14 +22,19 @@ _FORMAT = {
 }
 
 # On a local disk Hadoop would put a hidden checksum beside each file, and refuse the file once someone edits it.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+# The keys that can be a folder's name as they are, on every file system.
+_PLAIN_KEY = r"^[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
+_KEY_COLUMN = "key"
 
 
 @dataclass(frozen=True)
 class CsvStore:
     """Rows kept as CSV with a header, in one ``key=value`` folder per value of ``key``, sorted by ``order``.
 
-    Empty text is read back as null.
+    Any text can be a key. One that is empty, long or not plain ASCII gets a folder named after its hash, and the
+    rows' last column holds it in full. Other empty text is read back as null.
     """
 
     spark: SparkSession
@@ -37,6 +43,10 @@ class CsvStore:
     key: str
     order: Sequence[str]
 
+    def has_keys(self) -> bool:
+        """Whether ``path`` holds a folder of such a store."""
+        return has_match(self.spark, self.path, f"{self.key}=*")
+
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Overwrite the folders of the keys in ``rows``, and leave all other folders alone.
 
@@ -44,31 +54,56 @@ class CsvStore:
         in the order of their rows. A key listed in ``keys`` that has no rows is left with only a header.
         """
         # The partition that a row comes from divides even a mass of copies, and is the same when a task is retried.
-        placed = self._encoded(rows).withColumn("origin", F.spark_partition_id())
+        placed = self._in_folders(rows).withColumn("origin", F.spark_partition_id())
         ranges = placed.repartitionByRange(shuffle_partitions(self.spark), self.key, *self.order, "origin")
         self._overwrite(ranges.sortWithinPartitions(self.key, *self.order), header=True)
         if keys is not None:
-            emptied = keys.select(self.key).subtract(rows.select(self.key).distinct())
-            headers = {name: F.lit(name) for name in self.schema.names if name != self.key}
-            self._overwrite(self._encoded(emptied).withColumns(headers), header=False)
+            emptied = keys.select(self.key).distinct().subtract(rows.select(self.key).distinct())
+            headers = {name: F.lit(name) for name in self._file_schema.names}
+            self._overwrite(self._in_folders(emptied).withColumns(headers), header=False)
 
     def read(self, keys: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows. With ``keys``, only their folders are opened."""
+        """The stored rows. With ``keys``, no other folder is listed or opened."""
+        folders = [self.path] if keys is None else self._folders_of(keys)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self._file_schema.add(self.key, "string"))
+        reader = reader.options(**CSV_FORMAT, header=True, multiLine=True, enforceSchema=False, basePath=self.path)
         # By default Spark starts a task for each of the first ten thousand folders just to list them.
         listing_tasks = str(2 * shuffle_partitions(self.spark))
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            rows = self.spark.read.schema(self.schema).options(**_FORMAT, header=True, multiLine=True).csv(self.path)
-        rows = rows.withColumn(self.key, F.url_decode(self.key)).select(*self.schema.names)
-        return rows if keys is None else rows.where(F.col(self.key).isin(*keys))
+            rows = reader.csv(folders)
+        # A line that was added by hand needn't repeat a plain key.
+        implied = F.when(F.col(self.key) == _folder_name(F.lit("")), "").otherwise(F.col(self.key))
+        return rows.withColumn(self.key, F.coalesce(_KEY_COLUMN, implied)).select(*self.schema.names)
+
+    def as_read(self, rows: DataFrame) -> DataFrame:
+        """What ``read`` would give back for ``rows``, for jobs that needn't wait for the files."""
+        texts = [field.name for field in self.schema if field.dataType == StringType() and field.name != self.key]
+        return rows.select(*self.schema.names).withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+
+    @property
+    def _file_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name != self.key]).add(_KEY_COLUMN, "string")
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
-        """Keys become folder names, which are safe on every file system only in ASCII."""
-        return rows.withColumn(self.key, F.url_encode(self.key))
+    def _folders_of(self, keys: Sequence[str]) -> list[str]:
+        names = F.transform(F.lit(sorted(set(keys))).cast("array<string>"), _folder_name)
+        folders = [f"{self.path}/{self.key}={name}" for name in self.spark.sql("SELECT 1").select(names).first()[0]]
+        return [folder for folder in folders if exists(self.spark, folder)]
+
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({_KEY_COLUMN: F.col(self.key), self.key: _folder_name(F.col(self.key))})
 
     def _overwrite(self, rows: DataFrame, header: bool) -> None:
-        text = rows.select(*[F.col(name).cast("string") for name in self.schema.names])
-        writer = text.write.mode("overwrite").partitionBy(self.key).options(**_NO_CHECKSUM_FILES)
-        writer.options(**_FORMAT, header=header, emptyValue="", partitionOverwriteMode="dynamic").csv(self.path)
+        text = rows.select(self.key, *[F.col(name).cast("string") for name in self._file_schema.names])
+        writer = text.write.mode("overwrite").partitionBy(self.key).options(**NO_CHECKSUM_FILES)
+        writer.options(**CSV_FORMAT, header=header, emptyValue="", partitionOverwriteMode="dynamic").csv(self.path)
+
+
+def _folder_name(key: Column) -> Column:
+    readable = F.regexp_replace(key.substr(1, 24), "[^A-Za-z0-9]", "")
+    hashed = F.concat(readable, F.lit("~"), F.sha2(key, 256).substr(1, 32))
+    return F.when(key.rlike(_PLAIN_KEY), key).otherwise(hashed)
 
 
 def ledger_store(spark: SparkSession, path: str) -> CsvStore:

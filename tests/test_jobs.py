@@ -16,15 +16,16 @@ from tallyfolio.plans.book import Book
 from tallyfolio.plans.export import export_ledgers
 from tallyfolio.plans.nightly import RollingValuation
 from tallyfolio.plans.report_run import RunSettings, run_feed_reports, run_folder_reports, run_overview, run_reports
-from tallyfolio.queries import ledger, maintenance, market, reports, trades, valuation
+from tallyfolio.queries import files, ledger, maintenance, market, reports, trades, valuation
 from tallyfolio.settings import AS_OF
+from tallyfolio.sources.split_list import write_split_list
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.csv_store import balance_store, ledger_store
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.streaming.inputs import replay
 from tallyfolio.streaming.ledger import LedgerStream
-from tests.builders import answer, delivery, values, write_files, write_tables
-from tests.compare import assert_same_rows, expected
+from tests.builders import answer, book, delivery, march, quote, trade, values, write_files, write_tables
+from tests.compare import assert_same_rows, executed_plan, expected
 
 
 def data_files(folder) -> set[Path]:
@@ -142,14 +143,79 @@ def test_reports_from_csv_folders_follow_a_changed_split_list(spark, tmp_path):
         "quotes/I.csv": "dt,close_price\n2021-03-01,110\nsoon,1\n",
     }
     write_files(tmp_path, contents)
-    settings = RunSettings(str(tmp_path / "ledgers"), str(tmp_path / "out"), date(2021, 3, 9))
+    split_file = str(tmp_path / "splits.yaml")
+    settings = RunSettings(str(tmp_path / "ledgers"), str(tmp_path / "out"), date(2021, 3, 9), split_file=split_file)
     for ratio, profit in ((10, 10), (20, 120)):
         (tmp_path / "splits.yaml").write_text(f"stock_splits:\n  - {{isin: I, date: 2021-03-02, ratio: {ratio}}}\n")
-        run = run_folder_reports(spark, settings, str(tmp_path / "quotes"), str(tmp_path / "splits.yaml"))
+        run = run_folder_reports(spark, settings, str(tmp_path / "quotes"))
         assert values(run["holdings_summary"], "account", "cnt", "last_profit") == [("Main", ratio, profit)]
     assert values(spark.read.parquet(f"{run.folder}/rejected_quote_lines"), "record") == ["soon,1"]
 
 
+def test_reports_on_the_exported_csv_equal_those_of_the_run_that_exported_it(spark, odd_dir, tmp_path):
+    exported, split_file = str(tmp_path / "first"), str(tmp_path / "splits.csv")
+    write_split_list(Tables(spark, odd_dir)["stock_splits"], split_file)
+    first = run_reports(spark, RunSettings(odd_dir, exported, AS_OF))
+    settings = RunSettings(exported, str(tmp_path / "second"), AS_OF, split_file=split_file)
+    second = run_folder_reports(spark, settings, f"{exported}/quotes")
+    for name in ("ledger", "daily_quotes", *report_run.REPORT_COUNTS, "portfolio_return_curve"):
+        assert_same_rows(second[name], first[name])
+    assert_same_rows(files.ledger_folder_scan(spark, odd_dir, folder=f"{exported}/operations"), first["ledger"])
+    assert not files.balance_folder_scan(spark, odd_dir, folder=exported).isEmpty()
+
+
+def test_a_csv_ledger_is_priced_from_collected_charts(spark, tmp_path):
+    header = "id,dt,operation_type,instrument_type,figi,ticker,isin,count,total_price"
+    contents = {
+        "ledgers/Main/operations.csv": f"{header}\n1,2021-03-01 10:00:00,buy,etf,F,T,I,1,-100\n",
+        "quotes/I.csv": "dt,close_price\n2021-03-02,110\n",
+    }
+    write_files(tmp_path, contents)
+    collected = write_tables(
+        tmp_path / "market",
+        searches=[answer({"total": 1, "currentResults": [{}]}, isin="I", kind="etf")],
+        charts=[answer([{"data": [[1_614_556_800_000, 150]]}], isin="I")],
+        instrument_pages=[],
+    )
+    settings = RunSettings(str(tmp_path / "ledgers"), str(tmp_path / "out"), march(9))
+    run = run_folder_reports(spark, settings, str(tmp_path / "quotes"), collected)
+    assert values(run["holdings_summary"], "last_profit") == [50]
+
+
+def test_a_split_file_takes_the_place_of_the_table(spark, tmp_path):
+    instruments, bought = [dict(figi="F", ticker="T", isin="I")], [delivery("1", "2024-06-03")]
+    data_dir = write_tables(tmp_path / "in", raw_operations=bought, instruments=instruments, quotes=[])
+    write_files(tmp_path, {"splits.json": '{"stock_splits": [{"isin": "I", "date": "2024-06-10", "ratio": 3}]}'})
+    where = ["--input", data_dir, "--output", str(tmp_path), "--as-of", str(AS_OF)]
+    cli.main(["report", "--source", "feed", "--splits", str(tmp_path / "splits.json"), *where])
+    assert values(spark.read.parquet(str(next(tmp_path.glob("runs/*/holdings_summary")))), "cnt") == [30]
+
+
+def test_a_run_lists_positions_too_large_to_be_valued(spark, tmp_path):
+    feed = [delivery(name, "2024-06-03", quantity_executed=6 * 10**11) for name in "12"]
+    instruments = [dict(figi="F", ticker="T", isin="I")]
+    data_dir = write_tables(tmp_path / "in", raw_operations=feed, instruments=instruments, quotes=[], stock_splits=[])
+    run = run_feed_reports(spark, RunSettings(data_dir, str(tmp_path), AS_OF))
+    assert values(run["out_of_range_positions"], "isin", "quantity") == [("I", None)] and run["valuation"].isEmpty()
+
+
+def test_the_sink_empties_an_account_whose_ledger_and_cash_are_gone(spark, tmp_path):
+    feed, cash = [delivery("1", "2024-06-03")], [{"currency": "RUB", "balance": 1}]
+    for rows_left in (1, 0):
+        balances = [answer({"payload": {"currencies": cash[:rows_left]}}, account="a")]
+        data_dir = write_tables(tmp_path / "in", raw_operations=feed, balance_payloads=balances, instruments=[])
+        assert files.account_csv_sink(spark, data_dir, output=str(tmp_path)).count() == rows_left
+        assert balance_store(spark, str(tmp_path / "balances")).read().count() == rows_left
+        feed.append(delivery("1", "2024-06-04", status="Decline"))
+
+
+def test_a_changed_quote_table_reaches_the_store(spark, tmp_path):
+    nothing = dict.fromkeys(("raw_operations", "instruments", "searches", "charts", "instrument_pages"), ())
+    for isins in (["gone", "grown"], ["grown", "grown", "new"]):
+        data_dir = write_tables(tmp_path / "in", quotes=[quote(1, isin, 1) for isin in isins], **nothing)
+        assert values(market.quote_history_refresh(spark, data_dir, output=str(tmp_path)), "isin") == isins
+
+
 @pytest.mark.parametrize("wrong", [{"input_dir": ""}, {"output_dir": None}, {"as_of": "2024-07-01"}, {"accounts": "7"}])
 def test_a_wrong_setting_is_named(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
@@ -204,6 +270,17 @@ def test_a_rerun_replaces_the_stored_valuation(spark, odd_dir, tmp_path):
     )
 
 
+def test_reports_start_from_the_months_of_a_stored_valuation(spark, odd_dir, tmp_path):
+    valuation.position_valuation(spark, odd_dir, as_of=date(2024, 7, 5), output=str(tmp_path))
+    stored = str(tmp_path / "valuation")
+    for name in ("allocation_by_type", "correlation_pairs", "holdings_summary", "portfolio_return_curve"):
+        report = getattr(reports, name)(spark, "no such folder", stored=stored)
+        assert_same_rows(report, expected(odd_dir, name))
+        assert "PartitionFilters: [isnotnull(month" in executed_plan(report)
+    with pytest.raises(ValueError, match="no complete valuation"):
+        reports.holdings_summary(spark, odd_dir, as_of=date(2024, 7, 6), stored=stored)
+
+
 def test_feed_batches_merge_in_any_order_and_twice(spark, odd_dir, tmp_path):
     feed, table = Tables(spark, odd_dir)["raw_operations"], merges.operations_table(spark, str(tmp_path))
     first, second, third = merges.arrival_batches(feed, 3)
@@ -225,7 +302,7 @@ def test_nightly_appends_equal_a_rebuild_and_never_rewrite(spark, odd_dir, tmp_p
     whole = Book.load(spark, odd_dir, end)
     known_trades, quotes = materialize(whole.trades, "trades"), materialize(whole.quotes, "quotes")
     rolling = RollingValuation(spark, str(tmp_path))
-    rolling.start(known_trades, quotes, start)
+    rolling.roll_to(known_trades, quotes, start)
     with pytest.raises(ValueError, match="run that day first"):
         rolling.advance(known_trades, quotes, end)
     for night in (0, 1, 1, 2, 0, 3, 4):
@@ -236,6 +313,19 @@ def test_nightly_appends_equal_a_rebuild_and_never_rewrite(spark, odd_dir, tmp_p
     assert_same_rows(rolling.read(), whole.valuation)
 
 
+def test_the_next_night_takes_in_what_has_changed_about_earlier_days(spark, tmp_path):
+    kept = [trade(1, isin, 10, 100) for isin in ("bought", "split", "requoted", "same")]
+    quotes = [quote(1, isin, 100) for isin in ("bought", "split", "requoted", "same", "cancelled", "new")]
+    rolling, known = RollingValuation(spark, str(tmp_path)), book(spark, [*kept, trade(2, "cancelled", 1, 1)], quotes)
+    rolling.roll_to(known.trades, known.quotes, march(5))
+    late = [trade(3, "bought", 5, 100), trade(1, "new", 1, 100)]
+    now = book(spark, kept + late, [*quotes, quote(3, "requoted", 50)], [("split", 2, 10)])
+    for night in (6, 8):
+        rolling.roll_to(now.trades, now.quotes, march(night))
+    reported, appended = F.col("date") < march(5), F.col("date").between(march(5), march(7))
+    assert_same_rows(rolling.read(), known.valuation.where(reported).union(now.valuation.where(appended)))
+
+
 def test_the_nightly_command_makes_up_for_missed_nights(spark, odd_dir, tmp_path):
     tables, streamed = Tables(spark, odd_dir), str(tmp_path / "streamed")
     nightly = ["nightly", "--input", odd_dir, "--output", str(tmp_path), "--as-of"]

@@ -149,6 +149,13 @@ def test_a_chart_of_one_day_without_a_return_is_still_an_image(spark):
     assert "<a&b>" in "".join(ElementTree.fromstring(svg).itertext()) and "NaN" not in svg
 
 
+def test_purchases_are_drawn_while_no_cash_is_invested(spark):
+    sample = book(spark, [trade(1, "A", 2, 100), trade(2, "A", -1, 400), trade(3, "A", 1, 100), trade(4, "A", 1, 100)])
+    curve = reports.portfolio_return_curve(sample.valuation)
+    (svg,) = values(return_charts(curve, reports.purchase_markers(sample.trades, sample.spans, curve)), "svg")
+    assert [dot.get("r") for dot in ElementTree.fromstring(svg).findall("{*}circle")] == ["9.0", "4.0", "4.0"]
+
+
 def test_splits_multiply_and_leave_cash_alone(spark):
     trades = [trade(1, "A", 1, 1000), trade(3, "A", 1, 10), trade(1, "B", 3, 10), trade(4, "B", 3, 20)]
     adjusted = book(spark, trades, splits=[("A", 2, 100), ("A", 30, 10), ("B", 3, 0.5), ("B", 5, 0)]).trades

@@ -24,12 +24,15 @@ def ledger(spark, rows):
 
 def test_csv_keeps_awkward_text_and_account_names(spark, tmp_path):
     texts = ["a,b", '"', " x ", "l\nm", "l\r\nm", "\r", "#c", '\\"', "null", "Ж", "a/b=c%20+", "007", "_x", ".."]
-    rows = ledger(spark, [trade(1, text, 3, 0.000001, account=text, id=text) for text in texts])
+    texts += ["Ж" * 300, "Ж" * 301, "__HIVE_DEFAULT_PARTITION__"]
+    rows = [trade(1, text, 3, 0.000001, account=text, id=text) for text in texts]
+    rows = ledger(spark, [*rows, trade(1, "A", 1, 1, account="")])
     store = ledger_store(spark, str(tmp_path))
     store.replace(rows)
     assert_same_rows(store.read(), rows)
-    assert values(store.read(["007", "Ж"]), "account") == ["007", "Ж"]
-    assert "PartitionFilters: []" not in executed_plan(store.read(["007"]))
+    assert values(store.read(["007", "Ж", "", "absent"]), "account") == ["", "007", "Ж"]
+    assert [path.split("/")[-2] for path in store.read(["007"]).inputFiles()] == ["account=007"]
+    assert store.read(["absent"]).isEmpty()
 
 
 def test_csv_overwrites_only_the_given_keys(spark, tmp_path):
@@ -39,7 +42,7 @@ def test_csv_overwrites_only_the_given_keys(spark, tmp_path):
     store.replace(ledger(spark, [trade(2, "", 1, 1, account="replaced")]), keys)
     assert values(store.read(), "account", "isin") == [("kept", "old"), ("replaced", None)]
     (emptied,) = (tmp_path / "account=emptied").glob("*.csv")
-    assert emptied.read_text() == ",".join(schemas.LEDGER.names[1:]) + "\n"
+    assert emptied.read_text() == ",".join(schemas.LEDGER.names[1:]) + ",key\n"
 
 
 def test_a_large_account_is_written_in_time_order_by_many_tasks(spark, tmp_path, many_blocks):

@@ -26,7 +26,8 @@ from tallyfolio.operators.joins import spread_by
 from tallyfolio.session import default_settings, shuffle_partitions
 from tallyfolio.storage.scratch import materialize
 
-BLOCK_BYTES = 6 << 20
+# A block's automaton takes about thirty times the size of its text. Neither size changes a score.
+BLOCK_BYTES = 3 << 20
 SHARD_TOKENS = 1 << 21
 
 _BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, vocabulary binary, tokens binary"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyfolio.sources.tables import NamedTables, Tables
 from tallyfolio.storage.csv_store import quote_store
 from tallyfolio.storage.files import fingerprint, read_text, write_table, write_text
 from tallyfolio.storage.jobs import run_together
-from tallyfolio.storage.scratch import materialize, materialize_together
+from tallyfolio.storage.scratch import materialize
 
 MARKET_LOGS = ("searches", "charts", "instrument_pages")
 
@@ -31,22 +32,35 @@ def collected_quotes(tables: NamedTables, resolved: DataFrame) -> DataFrame:
     return series_quotes(securities, price_series(tables["charts"]))
 
 
+class MarketAnswers(NamedTuple):
+    """The quote site's newest answers per ISIN, decoded and stored."""
+
+    resolved: DataFrame
+    attributes: DataFrame
+    series: DataFrame
+
+    @classmethod
+    def decode(cls, tables: Tables, wanted: DataFrame | None = None) -> MarketAnswers:
+        """Decode all answers, or only those on ``wanted`` ISINs, which for a few accounts are a small part."""
+        logs = {name: tables[name] for name in MARKET_LOGS}
+        if wanted is not None:
+            logs = {name: lookup(log, wanted, ["isin"], "left_semi") for name, log in logs.items()}
+        steps = (
+            lambda: materialize(resolved_securities(logs), "resolved"),
+            lambda: materialize(page_attributes(logs["instrument_pages"]), "attributes"),
+            lambda: materialize(price_series(logs["charts"]), "series"),
+        )
+        return cls(*run_together(tables.spark, *steps))
+
+
 class QuoteRefresh:
     """The collected charts of some ``wanted`` ISINs, each of which becomes its security's whole history."""
 
-    def __init__(self, tables: Tables, wanted: DataFrame, output: str):
-        self.tables, self.output = tables, output
-        self.store = quote_store(tables.spark, f"{output}/quotes")
-        # Only the wanted securities' answers are decoded, which for a few accounts is a small part of the logs.
-        wanted = materialize(wanted, "wanted")
-        logs = {name: lookup(tables[name], wanted, ["isin"], "left_semi") for name in MARKET_LOGS}
-        resolved, attributes, series = materialize_together(
-            resolved=resolved_securities(logs),
-            attributes=page_attributes(logs["instrument_pages"]),
-            series=price_series(logs["charts"]),
-        )
-        self._searched = wanted.join(resolved, "isin", "left")
-        charted = series_quotes(charted_securities(resolved, attributes), series)
+    def __init__(self, answers: MarketAnswers, wanted: DataFrame, output: str):
+        self.spark, self.output = wanted.sparkSession, output
+        self.store = quote_store(self.spark, f"{output}/quotes")
+        self._searched = wanted.join(answers.resolved, "isin", "left")
+        charted = series_quotes(charted_securities(self._searched, answers.attributes), answers.series)
         self.fresh = materialize(charted.drop("kind"), "charted")
         self.refreshed = self.fresh.select("isin").distinct()
 
@@ -60,7 +74,7 @@ class QuoteRefresh:
         A new store gets the ``starting`` prices first, and so does an old one once their files have changed.
         Otherwise only the refreshed ISINs are written.
         """
-        run_together(self.tables.spark, lambda: self._write_histories(starting, starting_paths), self._write_skipped)
+        run_together(self.spark, lambda: self._write_histories(starting, starting_paths), self._write_skipped)
 
     def _write_skipped(self) -> None:
         """List in ``output/skipped_securities`` the wanted ISINs that keep their old history, and why."""
@@ -68,7 +82,7 @@ class QuoteRefresh:
         write_table(skipped, f"{self.output}/skipped_securities")
 
     def _write_histories(self, starting: DataFrame, starting_paths: Sequence[str]) -> None:
-        spark, record = self.tables.spark, f"{self.store.path}/_SEED"
+        spark, record = self.spark, f"{self.store.path}/_SEED"
         seed = fingerprint(spark, starting_paths)
         if read_text(spark, record) == seed:
             self.store.replace(self.fresh)
@@ -82,7 +96,8 @@ class QuoteRefresh:
 
 def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> DataFrame:
     """Write a ``QuoteRefresh`` and return the store read back, with whether each row's ISIN was ``refreshed``."""
-    refresh = QuoteRefresh(tables, wanted, output)
+    wanted = materialize(wanted, "wanted")
+    refresh = QuoteRefresh(MarketAnswers.decode(tables, wanted), wanted, output)
     refresh.write(tables["quotes"], [tables.path("quotes")])
     marks = refresh.refreshed.withColumn("refreshed", F.lit(True))
     return lookup(refresh.store.read(), marks, ["isin"]).fillna({"refreshed": False})

@@ -21,7 +21,7 @@ from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import gather_by, price_spans, value_days
 from tallyfolio.plans.book import FEED_TABLES
 from tallyfolio.plans.export import ANSWER_TABLES, LedgerExport
-from tallyfolio.plans.refresh import MARKET_LOGS, QuoteRefresh
+from tallyfolio.plans.refresh import MARKET_LOGS, MarketAnswers, QuoteRefresh
 from tallyfolio.sources.broker import accounts_of_type
 from tallyfolio.sources.folders import Scan, scan_ledger_files, scan_ledger_folder, scan_quote_files, scan_quote_folder
 from tallyfolio.sources.split_list import read_split_list, splits_from_entries
@@ -118,11 +118,19 @@ def run_reports(spark: SparkSession, settings: RunSettings) -> Run:
     shared_folder(spark)
     run, splits = _start(tables, REQUIRED_TABLES, settings)
 
-    def work() -> None:
+    def decode_ledger() -> LedgerExport:
         export = LedgerExport(tables, output, settings.accounts, settings.account_type)
         run.store(ledger=lambda: export.ledger)
+        return export
+
+    def work() -> None:
+        if settings.accounts:
+            export, answers = decode_ledger(), MarketAnswers.decode(tables, ledger_securities(run["ledger"]))
+        else:
+            # All accounts together want most of the market, so its answers needn't wait for the ledger.
+            export, answers = run_together(spark, decode_ledger, lambda: MarketAnswers.decode(tables))
         prices = tables["quotes"], [tables.path("quotes")]
-        run_together(spark, export.write, lambda: _refresh_and_report(run, splits, tables, *prices))
+        run_together(spark, export.write, lambda: _refresh_and_report(run, splits, answers, *prices))
 
     return run.complete(work)
 
@@ -164,7 +172,8 @@ def run_folder_reports(
         operations = scan_ledger_folder(spark, settings.input_dir, settings.accounts)
         quotes = _store_scans(run, operations, scan_quote_folder(spark, quote_folder))
         if market:
-            _refresh_and_report(run, splits, market, quotes, [quote_folder])
+            answers = MarketAnswers.decode(market, ledger_securities(run["ledger"]))
+            _refresh_and_report(run, splits, answers, quotes, [quote_folder])
         else:
             _trades(run, splits)
             _write_reports(run, quotes)
@@ -180,7 +189,8 @@ def run_archive_reports(spark: SparkSession, settings: RunSettings) -> Run:
     def work() -> None:
         operations = scan_ledger_files(tables["ledger_files"]).of_accounts(settings.accounts)
         quotes = tables["quotes"].unionByName(_store_scans(run, operations, scan_quote_files(tables["quote_files"])))
-        _refresh_and_report(run, splits, tables, quotes, [tables.path("quotes"), tables.path("quote_files")])
+        answers = MarketAnswers.decode(tables, ledger_securities(run["ledger"]))
+        _refresh_and_report(run, splits, answers, quotes, [tables.path("quotes"), tables.path("quote_files")])
 
     return run.complete(work)
 
@@ -208,10 +218,10 @@ def _store_scans(run: Run, operations: Scan, quotes: Scan) -> DataFrame:
 
 
 def _refresh_and_report(
-    run: Run, splits: DataFrame, market: Tables, quotes: DataFrame, quote_paths: Sequence[str]
+    run: Run, splits: DataFrame, answers: MarketAnswers, quotes: DataFrame, quote_paths: Sequence[str]
 ) -> None:
     """Refresh the ``quotes`` of the run's securities from their charts, and report while the store is written."""
-    collect = partial(QuoteRefresh, market, ledger_securities(run["ledger"]), run.output_dir)
+    collect = partial(QuoteRefresh, answers, ledger_securities(run["ledger"]), run.output_dir)
     refresh, _ = run_together(run.spark, collect, lambda: _trades(run, splits))
     run_together(
         run.spark,
@@ -223,12 +233,14 @@ def _refresh_and_report(
 
 def _trades(run: Run, splits: DataFrame) -> None:
     run.store(trades=lambda: prepare_trades(run["ledger"], splits, run.as_of))
-    run.store(out_of_range_positions=lambda: out_of_range_positions(run["trades"]))
 
 
 def _write_reports(run: Run, price_history: DataFrame) -> None:
     """Value the run's trades once, and write every report from that valuation."""
-    run.store(daily_quotes=lambda: daily_quotes(price_history, run.as_of))
+    run.store(
+        daily_quotes=lambda: daily_quotes(price_history, run.as_of),
+        out_of_range_positions=lambda: out_of_range_positions(run["trades"]),
+    )
     priced = price_spans(holding_spans(run["trades"], run.as_of), run["daily_quotes"])
     run.store(valuation=lambda: value_days(gather_by(priced, "account")))
     valuation = run["valuation"]

@@ -10,7 +10,7 @@ from tallyfolio.operators import cash, lots, net_worth, performance
 from tallyfolio.operators.ledger import build_ledger, current_operations
 from tallyfolio.operators.quotes import daily_quotes, trade_implied_quotes
 from tallyfolio.plans.book import Book
-from tallyfolio.settings import AS_OF, CURRENCY_TICKERS, LEDGER_CURRENCY
+from tallyfolio.settings import AS_OF, CURRENCIES, CURRENCY_TICKERS
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import store_partitions
 from tallyfolio.storage.scratch import materialize_together, scratch_folder
@@ -65,14 +65,14 @@ def daily_cash_positions(spark: SparkSession, data_dir: str, *, as_of: date = AS
 
 def daily_net_worth(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each account's cash, rouble securities and foreign securities together, in roubles, on every day."""
-    tables, currencies = Tables(spark, data_dir), [LEDGER_CURRENCY, *CURRENCY_TICKERS.values()]
+    tables = Tables(spark, data_dir)
     operations, daily = materialize_together(
         operations=cash.done(current_operations(tables["raw_operations"])), quotes=daily_quotes(tables["quotes"], as_of)
     )
     book = Book(build_ledger(operations, tables["instruments"]), tables, as_of)
     return net_worth.daily_net_worth(
         cash.daily_cash_positions(operations, tables["instruments"], as_of),
-        cash.security_trades(operations, tables["instruments"], tables["stock_splits"], currencies, as_of),
+        cash.security_trades(operations, tables["instruments"], tables["stock_splits"], CURRENCIES, as_of),
         daily,
         trade_implied_quotes(book.trades, daily),
         cash.currency_rates(book.ledger, as_of),

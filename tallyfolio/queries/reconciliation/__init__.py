@@ -6,13 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.operators import activity, reconciliation
+from tallyfolio.operators import activity, income, reconciliation
+from tallyfolio.operators.cash import done, security_trades
 from tallyfolio.operators.ledger import current_operations
 from tallyfolio.plans.book import Book
-from tallyfolio.settings import AS_OF
+from tallyfolio.settings import AS_OF, CURRENCIES
 from tallyfolio.sources.broker import cash_balances
 from tallyfolio.sources.checks import check_inputs
 from tallyfolio.sources.tables import Tables
+from tallyfolio.storage.scratch import materialize
 
 
 def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,19 @@ def income_reconciliation(spark: SparkSession, data_dir: str, *, as_of: date = A
     return reconciliation.income_reconciliation(book.ledger, book.spans, as_of)
 
 
+def announced_income_reconciliation(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The dividends and coupons that weren't paid as the issuers' notices and the units held say they should be."""
+    tables = Tables(spark, data_dir)
+    instruments, splits = tables["instruments"], tables["stock_splits"]
+    operations = materialize(done(current_operations(tables["raw_operations"])).dropna(subset="figi"), "operations")
+    return income.reconcile_with_notices(
+        income.income_payments(operations, instruments, as_of),
+        income.notices_in_force(tables["income_announcements"], splits, as_of),
+        security_trades(operations, instruments, splits, CURRENCIES, as_of),
+        as_of,
+    )
+
+
 def trade_price_vs_close(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each trade's price against the last close of the week before it."""
     book = Book.load(spark, data_dir, as_of)

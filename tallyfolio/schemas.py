@@ -62,6 +62,16 @@ INPUT_TABLES = {
     "instrument_pages": schema(fetch_id=COUNT, isin=TEXT, fetched_at=TIME, html=TEXT),
     "quote_files": schema(file_name=TEXT, content=TEXT),
     "ledger_files": schema(file_path=TEXT, content=TEXT),
+    "income_announcements": schema(
+        announcement_id=COUNT,
+        isin=TEXT,
+        income_type=TEXT,
+        record_date=DATE,
+        pay_date=DATE,
+        amount_per_unit=PRICE,
+        currency=TEXT,
+        announced_at=TIME,
+    ),
 }
 
 # The latest state of each operation, whatever its status.

@@ -32,6 +32,7 @@ BROKER_ENUMS = {
 
 # The tickers under which foreign currencies trade against the rouble.
 CURRENCY_TICKERS = {"USDRUB": "usd", "EURRUB": "eur"}
+CURRENCIES = (LEDGER_CURRENCY, *CURRENCY_TICKERS.values())
 
 # The quote site's names for the asset types, by the column name that reports give them.
 ASSET_TYPES = {

@@ -43,6 +43,7 @@ LIMITS = {
 }
 HUGE_SPLITS = [("I6", 1e308), ("I6", 1e308), ("I7", 1e-308), ("I7", 1e-308), ("I4", 1e10)]
 UNIQUE_COLUMNS = dict(raw_operations="id", instruments="figi", quote_files="file_name", ledger_files="file_path")
+UNIQUE_COLUMNS |= dict(income_announcements="announcement_id")
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -62,6 +63,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "instrument_pages": _pages(random),
         "quote_files": _quote_files(random),
         "ledger_files": _ledger_files(random),
+        "income_announcements": _announcements(random),
     }
 
 
@@ -74,7 +76,7 @@ def absurd_tables(seed: int = 11) -> dict[str, list[dict]]:
         for number, row in enumerate(random.sample(rows, 3 + len(rows) // 8)):
             field = random.choice(fields)
             limit = random.choice(LIMITS.get(field.dataType, [None]))
-            rows.append(row | {field.name: limit, key: -number if key == "fetch_id" else f"x{number}"})
+            rows.append(row | {field.name: limit, key: -number if key.endswith("_id") else f"x{number}"})
     tables["stock_splits"] += [dict(isin=isin, date=date.max, ratio=ratio) for isin, ratio in HUGE_SPLITS]
     return tables
 
@@ -306,3 +308,19 @@ def _ledger_files(random: Random) -> list[dict]:
     files = {path: _csv(random, [line() for _ in range(20)]) for path in paths}
     files |= {"007/currencies.csv": "balance,currency\r\n1.5,rub\r\n-,usd\r\n", "empty/operations.csv": ""}
     return [dict(file_path=path, content=content) for path, content in files.items()]
+
+
+def _announcements(random: Random) -> list[dict]:
+    def notice(number: int) -> dict:
+        paid = _moment(random).date()
+        return {
+            "announcement_id": number,
+            "isin": _mostly(random, random.choice(ISINS)),
+            "record_date": _mostly(random, paid - timedelta(days=random.choice([0, 3]))),
+            "pay_date": _mostly(random, paid),
+            "amount_per_unit": _mostly(random, 1.4, 0, None, -1, share=0.2),
+            "currency": _mostly(random, "RUB", "rub", "USD", None, share=0.2),
+            "announced_at": FIRST_DAY + timedelta(days=random.randrange(2)),
+        }
+
+    return [notice(number) for number in range(1, 400)]

@@ -263,6 +263,22 @@ def test_commissions_are_compared_by_day_and_currency(given):
     )
 
 
+def test_income_is_earned_by_the_units_of_the_record_date_under_the_last_notice(given):
+    terms = dict(record_date="2024-06-05", pay_date="2024-06-20", currency="rub", announced_at="2024-05-01")
+    amounts = [("A", 1), ("A", 3), ("B", 5), ("B", 0)]
+    notices = [dict(terms, announcement_id=n, isin=isin, amount_per_unit=due) for n, (isin, due) in enumerate(amounts)]
+    feed = [deal("06-05", "A", 2, 1, account=name) for name in "abc"] + [deal("06-06", "A", 2, 1, account="d")]
+    paid = [("a", "A", 6.01), ("a", "B", 5), ("b", "A", 2), ("d", "A", 6)]
+    feed += [payment("06-20", "Dividend", amount, account=name, figi=figi) for name, figi, amount in paid]
+    given(feed, income_announcements=notices, stock_splits=[dict(isin="A", date="2024-06-10", ratio=10.0)])(
+        checks.announced_income_reconciliation,
+        ("a", "B", "rub", "06-20", 5, None, "unannounced"),
+        ("b", "A", "rub", "06-20", 2, 6, "amount"),
+        ("c", "A", "rub", "06-20", None, 6, "unpaid"),
+        ("d", "A", "rub", "06-20", 6, None, "not_held"),
+    )
+
+
 def test_a_trade_is_compared_with_a_close_from_the_week_before(given):
     feed = [deal(day, "A", 1, 110) for day in ("05-27", "06-03", "06-04")]
     feed += [deal("05-29", "A", 1, 0) | {"price": None}]

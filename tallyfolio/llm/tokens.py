@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +25,9 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids bina
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _CHUNK_BYTES_PER_CALL = 1 << 13
 
+# A chunk that the tokenizer wouldn't split further, and that can therefore go straight to its model.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -58,9 +64,9 @@ def _require_byte_level(tokenizer: Tokenizer) -> None:
     split = tokenizer.pre_tokenizer
     plain = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
     added = tokenizer.get_added_tokens_decoder().values()
-    spanning = any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
-    if not plain or spanning or tokenizer.normalizer:
-        raise ValueError("The tokenizer must be byte-level, with no normalizer and no added token that spans words.")
+    marks = all(re.fullmatch(r"<[^\s.,]+>", token.content) and not (token.lstrip or token.rstrip) for token in added)
+    if not plain or not marks or tokenizer.normalizer:
+        raise ValueError("The tokenizer must be byte-level, with no normalizer and only added tokens such as <end>.")
 
 
 class _Encoder:
@@ -74,6 +80,9 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The vocabulary spells a printable byte as itself, and the others in turn as the characters from 256 on.
+        printable, stand_ins = set(pre_tokenizers.ByteLevel.alphabet()), map(chr, count(256))
+        self.alphabet = "".join(chr(byte) if chr(byte) in printable else next(stand_ins) for byte in range(256))
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -95,11 +104,23 @@ class _Encoder:
             yield start, found.values.to_numpy(), found.offsets.to_numpy()[bounds]
 
     def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lists = [self._listed(chunks.filter(plain), self._by_model), self._listed(chunks.filter(~plain), self._in_full)]
+        return pa.concat_arrays(lists).take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _by_model(self, words: list[str]) -> list[int]:
+        spelled, _ = codecs.charmap_decode("\n".join(words).encode(), "strict", self.alphabet)
+        tokenize = self.tokenizer.model.tokenize
+        return [token.id for word in spelled.split(self.alphabet[ord("\n")]) for token in tokenize(word)]
+
+    def _in_full(self, chunks: list[str]) -> list[int]:
+        return self.tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def _listed(self, chunks: pa.Array, encode: Callable[[list[str]], list[int]]) -> pa.Array:
+        """Each chunk's ids. They are told from the next one's by the bytes that they stand for."""
         parts = [np.empty(0, TOKEN_TYPE)]
         for start, end in text_ranges(chunks, _CHUNK_BYTES_PER_CALL):
-            listed = chunks[start:end].to_numpy(zero_copy_only=False).tolist()
-            (encoded,) = self.tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoded.ids, TOKEN_TYPE))
+            parts.append(np.array(encode(chunks[start:end].to_numpy(zero_copy_only=False).tolist()), TOKEN_TYPE))
         ids = np.concatenate(parts)
         chunk_ends = np.cumsum(pc.binary_length(chunks).to_numpy())
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), chunk_ends, side="right")

@@ -17,7 +17,7 @@ from tallyfolio.functions.columns import with_decoded
 from tallyfolio.llm.documents import document_key, lower_ascii, whole_text, words
 from tallyfolio.llm.text_arrays import even_ranges, places_in_groups
 from tallyfolio.operators.graphs import connected_components
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import lookup, spread_by
 from tallyfolio.storage.scratch import materialize
 
 BITS = 64
@@ -87,7 +87,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, strip_size: in
     for side in ("1", "2"):
         names = ["low", f"value_{side}", f"strip_{side}"]
         tiles = tiles.withColumn(f"strip_{side}", F.explode(F.sequence(F.lit(0), F.col(f"strips_{side}") - 1)))
-        tiles = tiles.join(strips.toDF(*names, f"members_{side}"), names)
+        tiles = spread_by(tiles, *names).join(strips.toDF(*names, f"members_{side}"), names)
     tiles = tiles.where((F.col("value_1") != F.col("value_2")) | (F.col("strip_1") <= F.col("strip_2")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,21 +6,24 @@ variants finds every link, with far longer keys than the ``d + 1`` segments that
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
-from tallyfolio.functions.columns import with_decoded
-from tallyfolio.llm.documents import document_key, lower_ascii, whole_text, words
-from tallyfolio.llm.text_arrays import even_ranges, places_in_groups
+from tallyfolio.llm.documents import document_key, whole_text
+from tallyfolio.llm.text_arrays import even_ranges, per_text, places_in_groups, split_words
 from tallyfolio.operators.graphs import connected_components
 from tallyfolio.operators.joins import lookup, spread_by
 from tallyfolio.storage.scratch import materialize
 
 BITS = 64
+HASH_SEED = 42
 
 # Fingerprints that share a segment are compared in strips of about this many, so no task holds a whole bucket.
 STRIP_SIZE = 512
@@ -32,15 +35,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """A stored row per row of ``docs``: its ``key`` and its 64-bit ``fingerprint``, as a long.
 
     Shingles are runs of ``shingle_words`` words with A to Z in lower case, joined by spaces; repeats count. A
-    shorter text is one shingle. A bit is set if it is set in over half of their XXH64 hashes, with Spark's seed
-    of 42. A text without words has the fingerprint 0.
+    shorter text is one shingle. A bit is set if it is set in over half of their XXH64 hashes, seeded with
+    ``HASH_SEED``. A text without words has the fingerprint 0.
     """
-    rows = docs.select(document_key(), whole_text().alias("text"))
-    rows = with_decoded(rows, {"words": words(lower_ascii(F.col("text")))})
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))))
-    voted = F.arrow_udf(_majority_bits, "long")(F.when(F.size("words") > 0, hashes).otherwise(F.array()))
-    return materialize(rows.select("key", voted.alias("fingerprint")), "fingerprints")
+    hashed = per_text(partial(_simhashes, shingle_words), "long", whole_text())
+    return materialize(docs.select(document_key(), hashed.alias("fingerprint")), "fingerprints")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -134,14 +133,23 @@ def _matching_values(values: DataFrame) -> DataFrame:
     return near.union(values.where(F.col("count") > 1).select("low", "value", "value", "strips", "strips"))
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    bounds, values = hashes.offsets.to_numpy(), hashes.values.to_numpy().view(np.uint8).reshape(-1, 8)
-    votes = np.zeros((len(hashes), BITS), np.int64)
-    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
-        for first in range(start, end, _HASHES_AT_ONCE):
-            bits = np.unpackbits(values[first : min(first + _HASHES_AT_ONCE, end)])
-            votes[row] += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return pa.array(np.packbits(2 * votes > np.diff(bounds)[:, None]).view(np.int64))
+def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
+    """With a space after each, the words lie in one buffer of which every shingle is a slice."""
+    words, owner = split_words(pc.ascii_lower(texts).cast(pa.string()))
+    spaced = pc.binary_join_element_wise(words, "", " ")
+    content, offsets = spaced.buffers()[2].to_pybytes(), np.append(0, np.cumsum(pc.binary_length(spaced)))
+    n_words = np.bincount(owner, minlength=len(texts))
+    n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
+    votes = np.zeros((len(texts), BITS), np.int64)
+    for row, first_word in enumerate((np.cumsum(n_words) - n_words).tolist()):
+        starts = offsets[first_word : first_word + n_shingles[row]]
+        ends = offsets[first_word + min(shingle_words, n_words[row]) :]
+        for first in range(0, len(starts), _HASHES_AT_ONCE):
+            part = slice(first, min(first + _HASHES_AT_ONCE, len(starts)))
+            spans = zip(starts[part].tolist(), (ends[part] - 1).tolist())
+            hashes = b"".join([xxh64_digest(content[start:end], HASH_SEED) for start, end in spans])
+            votes[row] += np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return pa.array(np.packbits(2 * votes > n_shingles[:, None]).view(">i8").astype(np.int64))
 
 
 def _verified_forest(left: pa.Array, right: pa.Array, max_distance: int) -> np.ndarray:

@@ -33,7 +33,8 @@ def stratum() -> Column:
 
 def document_key(*more: Column) -> Column:
     """``key``: the id with a hash of the text and of ``more``, which tells apart rows whose id repeats or is null."""
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *more).alias("digest")).alias("key")
+    # With the type of a stored key, a join needs no cast, which would cost it the rows' present partitioning.
+    return F.struct(doc_id(), F.xxhash64(whole_text(), *more)).cast("struct<doc_id: long, digest: long>").alias("key")
 
 
 def words(text: Column) -> Column:

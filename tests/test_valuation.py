@@ -51,9 +51,8 @@ def test_reports_that_skip_days_equal_those_from_all_days(spark, ledger, prices)
     days = materialize(sample.valuation, "days")
     assert_same_rows(sample.holdings_summary, reports.holdings_summary(days))
     assert_same_rows(reports.latest_snapshot(sample.closing_valuation), reports.latest_snapshot(days))
-    purchases = reports.daily_purchases(reports.held_purchases(sample.trades, days))
     assert_same_rows(
-        reports.purchase_markers_of_spans(purchases, sample.priced_spans),
+        reports.purchase_markers_of_trades(sample.trades, sample.quotes, REPORT_DAY),
         reports.purchase_markers(sample.trades, days, reports.portfolio_return_curve(days)),
     )
 

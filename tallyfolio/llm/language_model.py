@@ -9,12 +9,13 @@ frequent an n-gram is, it travels once per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,17 @@ from tallyfolio.storage.scratch import materialize
 
 # A block's automaton takes about thirty times the size of its text. Neither size changes a score.
 BLOCK_BYTES = 3 << 20
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 
 _BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, vocabulary binary, tokens binary"
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 
-# The n-grams of one length are the largest shuffle by far, and aren't needed once their totals are stored.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # The n-grams of one length are the largest shuffle by far, and aren't needed once their totals are stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task works on one block at a time, so it needn't be handed more.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
+}
 
 
 def score_documents(docs: DataFrame, training: Column, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -48,13 +53,13 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
 
     A null or empty text is the end alone, and a long one is scored whole. Every row counts, whether its id is
     null or repeated, and equal texts get equal scores. Without any training text all scores are 0. Words and
-    n-grams are told apart by 64-bit hashes.
+    n-grams are told apart by 64-bit hashes. Training texts score far above others, as the model has seen them.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
     texts = docs.select(doc_id(), F.coalesce(training, F.lit(False)).alias("training"), whole_text().alias("text"))
     blocks = texts.mapInArrow(partial(_bundle, block_bytes), _BLOCKS)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    blocks = _stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
     sizes = blocks.select(F.inline(F.arrays_zip("training", "lengths")))
     sizes = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("training"), F.col("lengths"))))
     tokens, train_tokens = (size or 0 for size in sizes.first())
@@ -66,7 +71,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
     for length, counts in enumerate(totals, 1):
         counts = spread_by(counts.select("block", F.col("counts").alias(f"counts_{length}")), "block")
         rows = rows.join(counts.hint("merge"), "block", "left")
-    scores = rows.mapInArrow(partial(_score, order, train_tokens + known_words + 1), _SCORES)
+    scores = _stored(rows.mapInArrow(partial(_score, order, shards, train_tokens + known_words + 1), _SCORES), "scores")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(train_tokens).cast("long"), "perplexity": perplexity})
 
@@ -79,9 +84,14 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     answers = spread_by(asked, "shard").groupBy("shard")
     answers = answers.applyInArrow(_add_up, "shard long, block long, counts binary, distinct long")
     in_order = F.sort_array(F.collect_list(F.struct("shard", "counts")))["counts"]
-    totals = spread_by(answers, "block").groupBy("block").agg(in_order.alias("counts"), F.sum("distinct").alias("distinct"))
-    with default_settings(blocks.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(totals, "ngram-counts")
+    totals = spread_by(answers, "block").groupBy("block")
+    totals = totals.agg(in_order.alias("counts"), F.sum("distinct").alias("distinct"))
+    return _stored(totals, "ngram-counts")
+
+
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _SETTINGS):
+        return materialize(rows, label)
 
 
 def _bundle(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,14 +100,23 @@ def _bundle(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             block, lengths = Block.of(batch["text"][start:end])
             per_text = (batch["doc_id"][start:end], batch["training"][start:end], pa.array(lengths))
             columns = [pa.ListArray.from_arrays([0, end - start], values) for values in per_text]
-            columns += [pa.array([block.vocabulary.tobytes()]), pa.array([_pack(block.tokens)])]
+            tokens = zstandard.compress(_pack(block.tokens, [0])[0].as_buffer(), 1)
+            columns += [pa.array([block.vocabulary.tobytes()]), pa.array([tokens])]
             yield pa.record_batch(columns, ["doc_ids", "training", "lengths", "vocabulary", "tokens"])
 
 
 def _unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, Block]]:
     for batch in batches:
         for row in batch.to_struct_array():
-            yield row, Block(np.frombuffer(row["vocabulary"].as_py(), np.uint64), _unpack([row["tokens"].as_py()]))
+            tokens = _unpack([zstandard.decompress(row["tokens"].as_buffer())])
+            yield row, Block(np.frombuffer(row["vocabulary"].as_py(), np.uint64), tokens)
+
+
+def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block sends its keys and gets their totals back, and the shard of each in that order."""
+    shard = ((keys >> 32) * shards >> 32).astype(np.int64)
+    routed = np.sort(shard << 32 | np.arange(len(keys)))
+    return routed & 0xFFFFFFFF, routed >> 32
 
 
 def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,54 +124,63 @@ def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         *_, level = block.levels(length)
         learned = np.repeat(row["training"].as_py(), row["lengths"].values.to_numpy()) & (level.ending_at >= 0)
         counts = np.bincount(level.ending_at[learned], minlength=len(level.keys))
-        shard, starts = np.unique((level.keys >> 32) * shards >> 32, return_index=True)
-        if len(shard):
-            yield pa.record_batch(
-                {
-                    "shard": shard.astype(np.int64),
-                    "block": pa.repeat(row["block"], len(shard)),
-                    "keys": [keys.tobytes() for keys in np.split(level.keys, starts[1:])],
-                    "counts": [_pack(part) for part in np.split(counts, starts[1:])],
-                }
-            )
+        sent, shard = _route(level.keys, shards)
+        starts = np.flatnonzero(np.diff(shard, prepend=-1))
+        keys = _pieces(level.keys[sent].view(np.uint8), starts * level.keys.itemsize)
+        columns = [shard[starts], pa.repeat(row["block"], len(starts)), keys, _pack(counts[sent], starts)]
+        yield pa.record_batch(columns, ["shard", "block", "keys", "counts"])
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Answer each block with the totals in the order of its keys, which therefore needn't travel back."""
-    keys = [np.frombuffer(part.as_buffer(), np.uint64) for part in asked["keys"]]
-    ngram, _ = pd.factorize(np.concatenate(keys))
-    totals = np.bincount(ngram, _unpack(asked["counts"].to_pylist())).astype(np.int64)
-    answers = np.split(totals[ngram], np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64))
-    distinct = [int(np.count_nonzero(totals))] + [0] * (len(keys) - 1)
-    columns = [asked["shard"], asked["block"], list(map(_pack, answers)), distinct]
+    keys = np.frombuffer(b"".join(asked["keys"].to_numpy()), np.uint64)
+    sizes = pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize
+    ngram, _ = pd.factorize(keys)
+    totals = np.bincount(ngram, _unpack(asked["counts"].to_numpy())).astype(np.int64)
+    distinct = np.where(np.arange(len(asked)) == 0, np.count_nonzero(totals), 0)
+    columns = [asked["shard"], asked["block"], _pack(totals[ngram], np.cumsum(sizes) - sizes), distinct]
     return pa.table(columns, ["shard", "block", "counts", "distinct"])
 
 
-def _score(order: int, add_one_total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(order: int, shards: int, add_one_total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, block in _unbundle(batches):
-        counts = [_unpack(row[f"counts_{length}"].as_py() or []) for length in range(1, order + 1)]
+        levels = list(block.levels(order))
+        counts = [np.empty(len(level.keys), np.int64) for level in levels]
+        for length, (level, count) in enumerate(zip(levels, counts), 1):
+            count[_route(level.keys, shards)[0]] = _unpack(row[f"counts_{length}"].as_py() or [])
         lengths = row["lengths"].values.to_numpy()
         per_token = {
             "n_known": (counts[0] > 0).astype(np.int64)[block.tokens],
             "base_score": np.log10((counts[0] + 1) / add_one_total)[block.tokens],
-            "score": BackoffAutomaton(block, counts, add_one_total).traverse(block.tokens),
+            "score": BackoffAutomaton(levels, counts, add_one_total).traverse(block.tokens),
         }
         sums = {name: np.add.reduceat(values, np.cumsum(lengths) - lengths) for name, values in per_token.items()}
         texts = {"doc_id": row["doc_ids"].values, "training": row["training"].values, "n_tokens": lengths}
         yield pa.record_batch(texts | sums)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers as their width in bytes and their compressed byte planes, a tenth of an array's size."""
-    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+def _pieces(content: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Bytes cut at ``starts`` into a binary column, without a copy."""
+    offsets = np.append(starts, len(content)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def _pack(numbers: np.ndarray, starts: Sequence[int]) -> pa.Array:
+    """Runs of non-negative integers at seven bits a byte, so most counts take one. The top bit says more follow."""
+    bounds = np.append(0, np.cumsum(1 + np.searchsorted(1 << np.arange(7, 63, 7), numbers, side="right")))
+    content, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while numbers.size:
+        more = numbers > 0x7F
+        content[at] = numbers.astype(np.uint8) | more.view(np.uint8) << 7
+        numbers, at = numbers[more] >> 7, at[more] + 1
+    return _pieces(content, bounds[starts])
 
 
-def _unpack(parts: list[bytes]) -> np.ndarray:
-    numbers = [np.empty((0, 8), np.uint8)]
-    for part in parts:
-        planes = np.frombuffer(zstandard.decompress(part[1:]), np.uint8).reshape(part[0], -1)
-        numbers.append(np.zeros((planes.shape[1], 8), np.uint8))
-        numbers[-1][:, : part[0]] = planes.T
-    return np.concatenate(numbers).view("<i8").ravel()
+def _unpack(runs: Iterable[bytes]) -> np.ndarray:
+    content = np.frombuffer(b"".join(runs), np.uint8)
+    at = np.flatnonzero(content <= 0x7F)
+    numbers, unfinished = content[at].astype(np.int64), np.arange(len(at))
+    while (more := np.flatnonzero(content[at - 1] > 0x7F)).size:
+        unfinished, at = unfinished[more], at[more] - 1
+        numbers[unfinished] = numbers[unfinished] << 7 | content[at] & 0x7F
+    return numbers

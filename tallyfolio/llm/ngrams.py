@@ -21,7 +21,7 @@ _LANE_TOKENS = 128
 
 
 class Level(NamedTuple):
-    """A block's distinct n-grams of one length, ascending by their 64-bit ``keys``.
+    """A block's distinct n-grams of one length, with their 64-bit ``keys``, in order of appearance.
 
     ``history`` is each one's place in the level below without its last ``word``, and ``suffix`` without its first.
     ``ending_at`` gives the n-gram that ends at each token, or -1 if the text isn't that long yet.
@@ -35,7 +35,7 @@ class Level(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Texts as one run of ``tokens``, each text with its end. Tokens are places in the sorted ``vocabulary``."""
+    """Texts as one run of ``tokens``, each with its end. Tokens are places in ``vocabulary``, the words' keys."""
 
     vocabulary: np.ndarray
     tokens: np.ndarray
@@ -46,23 +46,22 @@ class Block(NamedTuple):
         words, owner = split_words(pc.ascii_lower(texts))
         words = words.dictionary_encode()
         spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        keys = np.array([*map(xxhash.xxh64_intdigest, spellings), END_KEY], np.uint64)
-        vocabulary, places = np.unique(keys, return_inverse=True)
-        tokens = np.full(len(words) + len(texts), places[-1], np.int32)
-        tokens[np.arange(len(words)) + owner] = places[words.indices.to_numpy()]
+        vocabulary = np.array([*map(xxhash.xxh64_intdigest, spellings), END_KEY], np.uint64)
+        tokens = np.full(len(words) + len(texts), len(spellings))
+        tokens[np.arange(len(words)) + owner] = words.indices.to_numpy()
         return cls(vocabulary, tokens), np.bincount(owner, minlength=len(texts)) + 1
 
     def levels(self, order: int) -> Iterator[Level]:
         """The n-grams of lengths 1 to ``order``. A text's first token has only an end before it."""
-        end, nothing = self.tokens[-1], np.zeros(len(self.vocabulary), np.int32)
+        end, nothing = self.tokens[-1], np.zeros(len(self.vocabulary), np.int64)
         level = Level(self.vocabulary, nothing, np.arange(len(self.vocabulary)), nothing, self.tokens)
         yield level
         for length in range(2, order + 1):
             history = np.roll(level.ending_at, 1)
             at = np.flatnonzero((history >= 0) & ((length == 2) | (np.roll(self.tokens, 1) != end)))
             hashed = pd.util.hash_array(level.keys)[history[at]] + self.vocabulary[self.tokens[at]]
-            keys, found = np.unique(hashed, return_inverse=True)
-            ending_at, example = np.full(len(self.tokens), -1, np.int32), np.empty(len(keys), np.int64)
+            found, keys = pd.factorize(hashed)
+            ending_at, example = np.full(len(self.tokens), -1), np.empty(len(keys), np.int64)
             ending_at[at], example[found] = found, at
             level = Level(keys, history[example], self.tokens[example], level.ending_at[example], ending_at)
             yield level
@@ -86,13 +85,13 @@ class BackoffAutomaton:
     constructing statistical language models" (2003).
     """
 
-    def __init__(self, block: Block, counts: Sequence[np.ndarray], add_one_total: int) -> None:
-        """``counts`` has, for each length, the corpus's count of each of the block's n-grams."""
-        self.order, self.words, self.end = len(counts), len(block.vocabulary), block.tokens[-1]
+    def __init__(self, levels: Sequence[Level], counts: Sequence[np.ndarray], add_one_total: int) -> None:
+        """``counts`` has, for each of the block's ``levels``, the corpus's count of each n-gram."""
+        self.order, self.words, self.end = len(levels), len(levels[0].keys), levels[0].ending_at[-1]
         arcs, failures = [], [(np.array([_ROOT]), np.zeros(1))]
         states = targets = np.array([_ROOT])
         probability, n_states = (counts[0] + 1) / add_one_total, 1
-        for length, (level, count) in enumerate(zip(block.levels(self.order), counts), 1):
+        for length, (level, count) in enumerate(zip(levels, counts), 1):
             if length > 1:
                 total = counts[length - 2]
                 mass = backoff_mass(total)[level.history]

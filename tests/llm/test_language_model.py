@@ -77,11 +77,12 @@ def test_without_training_texts_every_score_is_zero(spark):
 def test_probabilities_sum_to_one_in_every_state_that_an_arc_leads_to():
     block, lengths = Block.of(pa.array([prose(1, 40), "ka lo ka lo mi", "", "unseen ka"]))
     learned = np.repeat([True, True, True, False], lengths)
+    levels = list(block.levels(3))
     counts = [
         np.bincount(level.ending_at[learned & (level.ending_at >= 0)], minlength=len(level.keys))
-        for level in block.levels(3)
+        for level in levels
     ]
-    automaton = BackoffAutomaton(block, counts, learned.sum() + np.count_nonzero(counts[0]) + 1)
+    automaton = BackoffAutomaton(levels, counts, learned.sum() + np.count_nonzero(counts[0]) + 1)
     every_word = np.arange(automaton.words)
     for state in np.union1d(automaton.arc_target, automaton.failure_target):
         _, weights = automaton.step(np.full(automaton.words, state), every_word)

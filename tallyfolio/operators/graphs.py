@@ -22,15 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     edges = materialize(edges.select(node, other).where(node != other), "edges")
     merges = []
-    while not edges.isEmpty():
+    while size := edges.count():
         seed = F.lit(len(merges) // _PASSES_PER_ORDER)
         arcs = edges.union(edges.select(other, node))
         candidates = [F.struct(F.xxhash64(seed, end).alias("hash"), end.alias("node")) for end in (node, other)]
-        merged = materialize(arcs.groupBy(node).agg(F.min(F.least(*candidates))["node"].alias("component")), "merges")
+        merged = arcs.groupBy(node).agg(F.min(F.least(*candidates))["node"].alias("component"))
+        merged = materialize(merged, "merges", about=2 * size)
         merges.append(merged)
         edges = _relabel(_relabel(edges, "node", merged), "other", merged).where(node != other)
         edges = edges.select(F.least(node, other).alias("node"), F.greatest(node, other).alias("other"))
-        edges = materialize(edges.distinct(), "edges")
+        edges = materialize(edges.distinct(), "edges", about=size)
     labels = merges.pop() if merges else edges.withColumnRenamed("other", "component")
     while merges:
         labels = _relabel(merges.pop(), "component", labels)

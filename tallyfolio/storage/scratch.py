@@ -14,6 +14,9 @@ from tallyfolio.storage.jobs import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The narrow rows, such as keys and hashes, that are worth a task and a file of their own.
+_ROWS_PER_FILE = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a single-machine session may leave it unset."""
@@ -32,12 +35,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, about: int | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
     This cuts the lineage and, unlike a cache, survives the loss of executors. Later steps also get column
-    pruning and a measured size for their choice of join.
+    pruning and a measured size for their choice of join. A caller that knows ``about`` how many narrow rows there
+    are spares a small table from being written as one file per shuffle partition.
     """
+    if about is not None:
+        rows = rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, about // _ROWS_PER_FILE))
     return store_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 

@@ -65,17 +65,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return rows.withColumn("repeat", repeat).where("repeat = 1").join(staying, "key", "left_semi").select("row.*")
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int, strip_size: int = STRIP_SIZE) -> DataFrame:
-    """Edges (``node``, ``other``) that connect distinct values of ``fingerprint`` exactly as all their links do.
+def link_fingerprints(distinct: DataFrame, max_distance: int, strip_size: int = STRIP_SIZE) -> DataFrame:
+    """Edges (``node``, ``other``) that connect ``distinct`` values of ``fingerprint`` just as all their links do.
 
     Variants are made of distinct segment values, so a crowd that shares a segment joins as one row. A task reduces
     the links that it verifies to a forest, so a crowd of near copies never leaves it as all its pairs.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
-    segments = fingerprints.select("fingerprint", F.inline(_segments(max_distance // 2 + 1)))
+    n_segments = max_distance // 2 + 1
+    segments = distinct.select("fingerprint", F.inline(_segments(n_segments)))
     values = segments.groupBy("low", "high", "value").count()
-    values = materialize(values.withColumn("strips", F.ceil(F.col("count") / strip_size).cast("int")), "segments")
+    values = values.withColumn("strips", F.ceil(F.col("count") / strip_size).cast("int"))
+    values = materialize(values, "segments", about=n_segments * distinct.count())
 
     crowded = values.where(F.col("strips") > 1).select("low", "value", "strips")
     strip = F.pmod(F.xxhash64("fingerprint"), F.coalesce("strips", F.lit(1))).cast("int").alias("strip")
@@ -99,9 +101,12 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, strip_size: in
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct fingerprint: the ``first`` document that has it, and the ``leader`` of its component."""
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")), "distinct-prints")
+    size = prints.count()
+    distinct = prints.groupBy("fingerprint").agg(F.min(seniority).alias("first"))
+    distinct = materialize(distinct, "distinct-prints", about=size)
     components = connected_components(link_fingerprints(distinct, max_distance))
-    linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked")
+    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    linked = materialize(linked, "linked", about=size)
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     leaders = lookup(linked, leaders, ["component"], "inner").select("fingerprint", "leader")
     return distinct.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))

@@ -8,7 +8,6 @@ import pytest
 
 from tallyfolio.operators import attribution
 from tallyfolio.operators.activity import feed_delays
-from tallyfolio.operators.ledger import current_operations
 from tallyfolio.operators.quotes import attribute_history
 from tests.builders import book, delivery, frame, march, quote, trade, values
 
@@ -57,7 +56,7 @@ def test_an_attribute_lasts_through_gaps_until_its_text_changes(spark):
     ]
 
 
-def test_an_operation_is_final_only_with_its_last_delivery(spark):
+def test_an_operation_is_final_only_with_its_last_change(spark):
     feed = [
         delivery("prompt", "2024-06-03 07:00"),
         delivery("prompt", "2024-06-03 07:00"),
@@ -67,5 +66,5 @@ def test_an_operation_is_final_only_with_its_last_delivery(spark):
         delivery("corrected", "2024-06-08 07:00", payment=-999),
         delivery("undated", "2024-06-08 07:00", date=None),
     ]
-    delays = feed_delays(current_operations(frame(spark, "raw_operations", feed)))
+    delays = feed_delays(frame(spark, "raw_operations", feed))
     assert values(delays, "delay_days", "operations", "redelivered", "percent_final") == [(0, 2, 0, 50), (5, 2, 1, 100)]

@@ -116,8 +116,8 @@ class VectorIndex:
 
     def _contenders(self, k: int) -> DataFrame:
         """Equal vectors tie, so only the ``k + 1`` least ids among them can be in any query's result."""
-        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        return self.vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        copy = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
+        return materialize(self.vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1), "contenders")
 
     def _rank(self, rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         """Rank the ``rows`` that share a ``bucket`` with each query. Both know their bucket's number of ``strips``."""

@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the input folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, further ones of any name included; the last ignores those.
+Every stage takes nulls in any column, reads long texts whole, and returns no rows for an empty table. Repeated
+rows are treated alike until the removal of near duplicates leaves one of them.
 """
 
 from __future__ import annotations

@@ -51,9 +51,10 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
     - ``base_score``, the text's log10 probability by add-one unigrams;
     - ``score``, the same by the backoff automaton of n-grams up to ``order``, and its ``perplexity``.
 
-    A null or empty text is the end alone, and a long one is scored whole. Every row counts, whether its id is
-    null or repeated, and equal texts get equal scores. Without any training text all scores are 0. Words and
-    n-grams are told apart by 64-bit hashes. Training texts score far above others, as the model has seen them.
+    A null or empty text is the end alone, and a long one is scored whole. Every row counts, whether its id is null
+    or repeated, and equal texts get equal scores. Without any training text all scores are 0. Words and n-grams are
+    told apart by 64-bit hashes. Training texts score far above others, as the model has seen them. An empty table
+    gives no rows, and further columns are ignored.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")

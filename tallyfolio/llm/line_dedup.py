@@ -30,7 +30,8 @@ def dedup_lines(
 
     A null or empty text is one empty line and stays as it is; a text that loses all lines becomes empty. Long texts
     and lines count whole. Rows that share an id, or have none, are one document, and each loses lines by its own
-    text. A null id is below every other.
+    text. A null id is below every other. An empty table stays empty. Further columns pass through, but for
+    namesakes of the two new ones.
     """
     spark, lines = docs.sparkSession, _keyed_lines(docs, min_chars)
     runs = LineRuns(spark, scratch_folder(spark, "line-runs"), shuffle_partitions(spark))

@@ -37,7 +37,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float, max_epochs: flo
 
     There is a row per row of ``docs``. A null or empty text has size 0, and null is a source like any other. A
     source without words or without a positive weight gets nothing; repeated weights add up. Rows equal in id,
-    source and text are drawn as one document, and each gets its copies. Reruns agree, whatever the partitioning.
+    source and text are drawn as one document, and each gets its copies. Reruns agree, whatever the partitioning. A
+    long text is taken whole or not at all. An empty table gives no rows, and further columns are ignored.
     """
     drawn = _draw(docs, weights, budget, max_epochs, seed)
     return _repeated(drawn, F.col("rows")).select(

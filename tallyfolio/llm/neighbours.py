@@ -50,7 +50,7 @@ class VectorIndex:
 
     Vectors shorter than ``dimension`` count as padded with zeros. Searches return ``query_id``, ``rank`` (from 1),
     ``vec_id`` and the cosine ``score`` in double precision. Ties go to the smaller id, and a query never finds its
-    own id. An empty index or query table gives no rows.
+    own id. An empty index or query table gives no rows. Further columns are ignored.
     """
 
     vectors: DataFrame

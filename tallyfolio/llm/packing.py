@@ -61,7 +61,8 @@ def pack_pieces(pieces: DataFrame, window: int, expected_pieces: int | None = No
     ``expected_pieces``, which may be rough, spares counting the input. Sequence ids are unique but have gaps.
 
     Repeated pieces are each placed, as are those without an id. A length that is null or not from 1 to ``window``
-    fits no sequence and gets nulls. Other columns pass through.
+    fits no sequence and gets nulls. Other columns pass through. Those named like the two new ones are replaced. An
+    empty table stays empty.
     """
     lanes = max(1, math.ceil((pieces.count() if expected_pieces is None else expected_pieces) / LANE_PIECES))
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "length", *({"token_ids"} & set(pieces.columns)))

@@ -86,7 +86,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     The ledger goes to the new folder ``path``, or to scratch space. A null or empty text measures zero throughout
     and fails only ``too_short``. Texts of any length are measured whole. Rows are judged one by one, so null ids
-    and repeated rows need no care, and an empty table gives an empty ledger.
+    and repeated rows need no care, and an empty table gives an empty ledger. A measurement exactly at a threshold
+    passes. Further columns are ignored.
     """
     ledger = _evaluate(docs, doc_id())
     if path is None:

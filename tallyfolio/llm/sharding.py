@@ -19,9 +19,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, **details: Column
     So every shard, and every run of slots in it, has the corpus's mixture. Both rankings go in blocks of even
     size, so neither a source nor a shard passes through one task, and no text is shuffled.
 
-    Null is a source like any other, and equal fractions are ordered by source. Texts only break ties between
-    equal or null ids, so they may be null, empty or long. Repeated rows get a slot each. With fewer rows than
-    shards, some shards stay empty.
+    Null is a source like any other, and equal fractions are ordered by source. Texts only break ties between equal
+    or null ids, so they may be null, empty or long. Repeated rows get a slot each. With fewer rows than shards,
+    some shards stay empty. An empty table gives no rows, and further columns are ignored.
     """
     placed = _interleave(docs, shards, seed, details)
     return placed.select("key.doc_id", "stratum.source", "shard", "slot", *[f"details.{name}" for name in details])

@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the least id that links
     reach, the row's own included. Null and empty texts have the fingerprint 0 and link like any other. Long texts
     count whole. Rows that share an id are grouped each by its own text. A null id never names a group that has
-    another; a group of only such rows has a null ``component_id``.
+    another; a group of only such rows has a null ``component_id``. An empty table gives no rows, and further
+    columns are ignored.
     """
     prints = fingerprints(docs, shingle_words)
     grouped = lookup(prints, _leaders(prints, max_distance), ["fingerprint"], "inner")

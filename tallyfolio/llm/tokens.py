@@ -41,7 +41,8 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_
     as little-endian unsigned 32-bit integers. A null or empty text is the end id alone, and a long one gives as
     many pieces as it needs. Repeated rows and rows without an id are tokenized like any other.
 
-    The file must hold a byte-level BPE tokenizer. It is sent to the executors, so they need no copy of it.
+    The file must hold a byte-level BPE tokenizer. It is sent to the executors, so they need no copy of it. An empty
+    table gives no pieces, and further columns are ignored.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token.")

@@ -28,7 +28,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     outranks an inherited block. Otherwise it is allowed.
 
     A URL that is null or has no ``://`` has an empty host and path, no alias, and is allowed. A null or empty page
-    declares no alias, and a long one is read whole. Repeated pages and null ids each get their row.
+    declares no alias, and a long one is read whole. Repeated pages and null ids each get their row. An empty table
+    gives no rows, and further columns are ignored.
     """
     url = F.col("url")
     found = pages.select(

@@ -44,12 +44,17 @@ class CrossPolytopeHash:
         """The number of buckets in one table."""
         return math.prod(2 * axes for axes in self.axes)
 
-    def probe(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
+    @property
+    def tables(self) -> range:
+        """The numbers of the tables."""
+        return range(len(self.signs))
+
+    def probe(self, vectors: np.ndarray, probes: int = 1, tables: range | None = None) -> np.ndarray:
         """For each vector and table, its ``probes`` nearest buckets, its own first. No two tables share a number."""
         columns = np.zeros((self.width, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T
-        nearest = [self._nearest_buckets(columns, signs, probes) for signs in self.signs]
-        return np.stack([table * self.buckets + found for table, found in enumerate(nearest)], axis=1)
+        nearest = {table: self._nearest_buckets(columns, self.signs[table], probes) for table in tables or self.tables}
+        return np.stack([table * self.buckets + found for table, found in nearest.items()], axis=1)
 
     def _nearest_buckets(self, columns: np.ndarray, signs: np.ndarray, probes: int) -> np.ndarray:
         """A bucket's nearness is the sum of its axes' coordinates, so the best extend the best partial buckets."""

@@ -1,22 +1,26 @@
 """Nearest neighbours by cosine: cross-polytope tables propose candidates, which are then ranked exactly.
 
-Indexed vectors and probing queries are shuffled to their bucket, where one matrix product compares them. So
-candidate pairs never become rows, and only each query's best few leave a task.
+Neighbouring buckets form a cell. Indexed vectors are shuffled to their cell, and a query to each cell that it
+probes, once however many of its buckets it wants. There a matrix product per bucket compares them. So candidate
+pairs never become rows, and only each query's best few leave a task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfolio.llm.cross_polytope import CrossPolytopeHash
 from tallyfolio.llm.text_arrays import places_in_groups
 from tallyfolio.operators.joins import lookup, spread_by
+from tallyfolio.session import default_settings
 from tallyfolio.storage.scratch import materialize
 
 TABLES = 8
@@ -24,8 +28,14 @@ BUCKET_ROWS = 128
 TARGET_RECALL = 0.97
 TUNING_QUERIES = 256
 
-# A fuller bucket is cut into strips of about this many rows, which different tasks search.
-STRIP_ROWS = 2048
+# A search holds only this many tables' shuffled copies of the vectors on disk. It doesn't change the result.
+TABLES_AT_ONCE = 2
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+CELL_BUCKETS = 32
+
+# A fuller cell is cut into strips of about this many rows, which different tasks search.
+STRIP_ROWS = 8192
 _QUERIES_AT_ONCE = 64
 _PROBES_AT_ONCE = 1 << 12
 
@@ -39,9 +49,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Those without an id don't, nor vectors that are null, empty or zero or have a null or non-finite component.
     Of rows that share an id, the one with the least vector stands for all.
     """
-    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return _usable(rows).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 @dataclass(frozen=True)
@@ -63,11 +71,10 @@ class VectorIndex:
         cls, rows: DataFrame, tables: int = TABLES, bucket_rows: float = BUCKET_ROWS, seed: int = 0
     ) -> "VectorIndex":
         """Index every row. The number of buckets grows with the table, so that one holds about ``bucket_rows``."""
-        vectors = materialize(usable_vectors(rows), "vectors")
-        size, dimension = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-        hashes = CrossPolytopeHash(dimension, size / bucket_rows, tables, seed)
-        hashed = vectors.withColumn("buckets", _probed_buckets(hashes, dimension, 1))
-        return cls(materialize(hashed, "vector-index"), size, dimension, hashes)
+        count, dimension = _usable(rows).agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+        hashes = CrossPolytopeHash(dimension, count / bucket_rows, tables, seed)
+        vectors = _stored(usable_vectors(rows).withColumn("buckets", _own_buckets(hashes, dimension)), "vector-index")
+        return cls(vectors, vectors.count(), dimension, hashes)
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest among the rows in its ``probes`` nearest buckets of every table.
@@ -75,14 +82,15 @@ class VectorIndex:
         By default the number of probes comes from ``tune_probes``. A query whose buckets hold fewer than ``k``
         other rows is searched exactly, so it gets fewer only if the index has no more.
         """
-        queries = materialize(usable_vectors(queries), "queries")
-        buckets = _probed_buckets(self.hashes, self.dimension, probes or self.tune_probes(queries, k))
-        rows = self._contenders(k).select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-        fill = rows.groupBy("bucket").agg(F.ceil(F.count("*") / STRIP_ROWS).alias("strips"))
-        crowded = materialize(fill.where(F.col("strips") > 1), "crowded-buckets")
-        probing = queries.where(F.lit(self.size > 0)).select("vec_id", "embedding", F.explode(buckets).alias("bucket"))
-        rows, probing = (lookup(side, crowded, ["bucket"]).fillna({"strips": 1}) for side in (rows, probing))
-        found = materialize(self._rank(rows, probing, k), "neighbours")
+        queries = _stored(usable_vectors(queries).where(F.lit(self.size > 0)), "queries", self.size)
+        probes = probes or self.tune_probes(queries, k)
+        rows, tables = self._contenders(k), self.hashes.tables
+        cells = rows.select(F.explode("buckets").alias("bucket")).groupBy(_cell().alias("cell"))
+        fill = cells.agg(F.ceil(F.count("*") / STRIP_ROWS).alias("strips"))
+        crowded = _stored(fill.where(F.col("strips") > 1), "crowded-cells", self.size)
+        turns = [tables[first : first + TABLES_AT_ONCE] for first in tables[::TABLES_AT_ONCE]]
+        found = [self._search_tables(rows, queries, crowded, turn, probes, k) for turn in turns]
+        found = _stored(_best(reduce(lambda before, more: before.union(more), found), k), "neighbours", self.size)
 
         served = found.where(F.col("rank") == k).select("query_id")
         unserved = queries.join(served.toDF("vec_id"), "vec_id", "left_anti")
@@ -92,7 +100,8 @@ class VectorIndex:
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's true ``k`` nearest, by sending it to every strip of the index. Meant for few queries."""
-        everything = {"bucket": F.lit(0), "strips": F.lit(max(1, math.ceil(self.size / STRIP_ROWS)))}
+        strips = F.lit(max(1, math.ceil(self.size / STRIP_ROWS)))
+        everything = {"cell": F.lit(0), "buckets": F.lit([0]), "strips": strips}
         return self._rank(self.vectors.withColumns(everything), usable_vectors(queries).withColumns(everything), k)
 
     def tune_probes(
@@ -115,20 +124,35 @@ class VectorIndex:
             probes *= 4
 
     def _contenders(self, k: int) -> DataFrame:
-        """Equal vectors tie, so only the ``k + 1`` least ids among them can be in any query's result."""
-        copy = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
-        return materialize(self.vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1), "contenders")
+        """Equal vectors tie, so only the ``k + 1`` least ids among them can be in any query's result.
+
+        They are told by 128 bits of hashes, so finding the last such id shuffles no vector.
+        """
+        rows = self.vectors.withColumn("digest", F.array(*[F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)]))
+        copy = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+        last = rows.select("digest", F.col("vec_id").alias("last"), copy.alias("copy")).where(F.col("copy") == k + 1)
+        rows = lookup(rows, _stored(last.drop("copy"), "last-contenders", self.size), ["digest"])
+        return rows.where(F.col("vec_id") <= F.coalesce("last", "vec_id")).select(self.vectors.columns)
+
+    def _search_tables(
+        self, rows: DataFrame, queries: DataFrame, crowded: DataFrame, tables: range, probes: int, k: int
+    ) -> DataFrame:
+        """Each query's ``k`` nearest in some of the tables. ``crowded`` has the cells of several ``strips``."""
+        rows = rows.withColumn("bucket", F.explode(F.slice("buckets", tables.start + 1, len(tables))))
+        rows = rows.withColumns({"cell": _cell(), "buckets": F.array("bucket")})
+        visits = StructType([*queries.schema]).add("cell", "long").add(self.vectors.schema["buckets"])
+        probing = queries.mapInArrow(partial(_visits, self.hashes, self.dimension, tables, probes), visits)
+        return self._rank(*(lookup(side, crowded, ["cell"]).fillna({"strips": 1}) for side in (rows, probing)), k)
 
     def _rank(self, rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-        """Rank the ``rows`` that share a ``bucket`` with each query. Both know their bucket's number of ``strips``."""
-        dimension, columns = self.dimension, ["bucket", "strip", "is_query", "vec_id", "embedding"]
+        """Rank the ``rows`` in each query's ``buckets``. Both know their ``cell`` and its number of ``strips``."""
+        columns = ["cell", "strip", "is_query", "vec_id", "buckets", "embedding"]
         own, every = F.pmod(F.xxhash64("vec_id"), "strips"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
         rows = rows.withColumns({"strip": own, "is_query": F.lit(False)}).select(columns)
         queries = queries.withColumns({"strip": every, "is_query": F.lit(True)}).select(columns)
-        met = spread_by(rows.union(queries), "bucket", "strip").sortWithinPartitions("bucket", "strip", "is_query")
-        best = met.mapInArrow(lambda part: _rerank(part, dimension, k), "query_id long, vec_id long, score double")
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+        met = spread_by(rows.union(queries), "cell", "strip").sortWithinPartitions("cell", "strip", "is_query")
+        found = met.mapInArrow(partial(_rerank, self.dimension, k), "query_id long, vec_id long, score double")
+        return _stored(_best(found, k), "ranked", self.size)
 
 
 def recall_against(found: DataFrame, truth: DataFrame) -> float | None:
@@ -137,15 +161,47 @@ def recall_against(found: DataFrame, truth: DataFrame) -> float | None:
     return truth.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
 
-def _probed_buckets(hashes: CrossPolytopeHash, dimension: int, probes: int) -> Column:
-    def probe(embeddings: pa.Array) -> pa.Array:
-        step = max(1, _PROBES_AT_ONCE // probes)
-        parts = (_matrix(embeddings[start : start + step], dimension) for start in range(0, len(embeddings), step))
-        found = np.concatenate([hashes.probe(part, probes) for part in parts])
-        return pa.FixedSizeListArray.from_arrays(found.ravel(), found[0].size).cast(pa.list_(pa.int64()))
+def _usable(rows: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    return usable.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+
+
+def _stored(rows: DataFrame, label: str, about: int | None = None) -> DataFrame:
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows, label, about)
 
-    # Spark would otherwise run the function a second time, for the filter that it puts before an explode.
-    return F.arrow_udf(probe, "array<long>").asNondeterministic()("embedding")
+
+def _cell() -> Column:
+    return F.expr(f"bucket div {CELL_BUCKETS}")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Rank each query's finds, of which several tables may have made the same."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+
+
+def _own_buckets(hashes: CrossPolytopeHash, dimension: int) -> Column:
+    def place(embeddings: pa.Array) -> pa.Array:
+        parts = (embeddings[start : start + _PROBES_AT_ONCE] for start in range(0, len(embeddings), _PROBES_AT_ONCE))
+        found = np.concatenate([hashes.probe(_matrix(part, dimension)) for part in parts])
+        return pa.FixedSizeListArray.from_arrays(found.ravel(), len(hashes.tables)).cast(pa.list_(pa.int64()))
+
+    return F.arrow_udf(place, "array<long>")("embedding")
+
+
+def _visits(
+    hashes: CrossPolytopeHash, dimension: int, tables: range, probes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row per query and ``cell`` that it probes, with its ``buckets`` there."""
+    step = max(1, _PROBES_AT_ONCE // probes)
+    for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+        buckets = np.sort(hashes.probe(_matrix(part["embedding"], dimension), probes, tables).reshape(len(part), -1))
+        starts = np.flatnonzero(np.diff(buckets // CELL_BUCKETS, prepend=-1))
+        wanted = pa.ListArray.from_arrays(np.append(starts, buckets.size), buckets.ravel())
+        cells = pa.array(buckets.ravel()[starts] // CELL_BUCKETS)
+        yield part.take(starts // buckets.shape[1]).append_column("cell", cells).append_column("buckets", wanted)
 
 
 def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
@@ -158,25 +214,39 @@ def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _rerank(batches: Iterator[pa.RecordBatch], dimension: int, k: int) -> Iterator[pa.RecordBatch]:
+def _rerank(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one strip's rows while its queries, which follow them, stream past."""
-    held_strip, held = None, []
+    held_strip, arrived, held = None, [], {}
     for batch in batches:
-        bucket, strip, is_query, ids = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:4])
-        starts = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(strip) != 0) | np.diff(is_query)) + 1
+        cell, strip, is_query = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
+        starts = np.flatnonzero((np.diff(cell) != 0) | (np.diff(strip) != 0) | np.diff(is_query)) + 1
         found = []
         for start, end in pairwise([0, *starts.tolist(), len(batch)]):
-            if (bucket[start], strip[start]) != held_strip:
-                held_strip, held = (bucket[start], strip[start]), []
+            if (cell[start], strip[start]) != held_strip:
+                held_strip, arrived, held = (cell[start], strip[start]), [], {}
             if not is_query[start]:
-                held.append((ids[start:end], _matrix(batch["embedding"][start:end], dimension)))
-            elif held:
-                queries = _matrix(batch["embedding"][start:end], dimension)
-                found.extend(_compare(ids[start:end], queries, *map(np.concatenate, zip(*held)), k))
+                arrived.append(batch[start:end])
+                continue
+            if arrived:
+                arrived, held = [], dict(_by_bucket(pa.concat_batches(arrived), dimension))
+            for bucket, queries in _by_bucket(batch[start:end], dimension) if held else ():
+                if bucket in held:
+                    found.extend(_compare(*queries, *held[bucket], k))
         if found:
             yield pa.record_batch(_top(*map(np.concatenate, zip(*found)), k), ["query_id", "vec_id", "score"])
 
 
+def _by_bucket(rows: pa.RecordBatch, dimension: int) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """Each of the rows' ``buckets``, with the ids and vectors of those that name it."""
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], dimension)
+    buckets = rows["buckets"].flatten().to_numpy()
+    order = np.argsort(buckets)
+    distinct, starts = np.unique(buckets[order], return_index=True)
+    owners = places_in_groups(rows["buckets"].value_lengths().to_numpy())[0][order]
+    for bucket, members in zip(distinct.tolist(), np.split(owners, starts[1:])):
+        yield bucket, (ids[members], vectors[members])
+
+
 def _compare(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

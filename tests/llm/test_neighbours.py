@@ -79,6 +79,20 @@ def test_copies_and_a_crowded_bucket_lose_no_neighbour(spark, tmp_path, monkeypa
     assert recall(tuples(found), rows) == 1
 
 
+def test_a_search_ranks_exactly_the_rows_of_the_probed_buckets(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRIP_ROWS", 40)
+    vectors = np.random.default_rng(4).normal(size=(900, 24))
+    rows = list(enumerate(vectors.tolist()))
+    index = VectorIndex.build(table(spark, rows, EMBEDDINGS), tables=3, bucket_rows=4)
+    own, probed = index.hashes.probe(vectors), index.hashes.probe(vectors, 6)
+    wanted = []
+    for query, scores in cosines(rows).items():
+        met = [other for other in scores if (own[other] == probed[query]).any()]
+        wanted += [(query, *ranked) for ranked in enumerate(sorted(met, key=scores.get, reverse=True)[:5], 1)]
+    found = index.search(index.vectors.where("vec_id % 50 = 0"), 5, probes=6)
+    assert sorted(row[:3] for row in tuples(found)) == wanted
+
+
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     usable = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (3, [2.0]), (3, [2.0]), (3, [3.0, 3.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]

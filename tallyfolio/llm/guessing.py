@@ -9,7 +9,8 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -47,8 +48,8 @@ _DATE_ORDERS = ((_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YE
 _DATES = [(re.compile(rf"(?=({a}([-/._]?){b}\2{c}))"), 366 * 200) for a, b, c in _DATE_ORDERS]
 _DATES.append((re.compile("(?=((?:19|20)[0-9]{2}))"), 200))
 
-# A unit repeated at once. Bounding the unit keeps the search linear in the value's length.
-_REPEATS = (re.compile(r"(.{1,32}?)\1+", re.DOTALL), re.compile(r"(.{1,32})\1+", re.DOTALL))
+# A repeat's unit has at most this many characters, which keeps the search linear in the value's length.
+LONGEST_UNIT = 32
 
 # What it costs to say which of the four patterns comes next.
 _PATTERN_BITS = 2.0
@@ -71,6 +72,27 @@ def character_bits(character: str) -> float:
     return math.log2(next((len(alphabet) for alphabet in _ALPHABETS if character in alphabet), _OTHER_CHARACTERS))
 
 
+class _OpenRun:
+    """The places where a walk or repeat that is still going on may best have begun.
+
+    Begun at ``start``, it costs a fixed part plus the logarithm of its length. A start is dropped once a later one
+    has no higher fixed part, or an earlier one has caught up with it, since it can never be the cheapest again.
+    """
+
+    def __init__(self) -> None:
+        self._starts: list[tuple[int, float]] = []
+
+    def cheapest(self, start: int, fixed: float, end: int) -> tuple[int, float]:
+        """Add the latest possible start, and return the best one for ``end`` with its cost."""
+        starts = [*(earlier for earlier in self._starts if earlier[1] < fixed), (start, fixed)]
+        self._starts, least = [], math.inf
+        for start, fixed in starts:
+            if (cost := fixed + math.log2(end - start)) < least:
+                self._starts.append((start, fixed))
+                least = cost
+        return self._starts[-1][0], least
+
+
 class GuessModel:
     """An attacker who tries ``COMMON_VALUES`` and then ``words``, in that order."""
 
@@ -79,6 +101,7 @@ class GuessModel:
         for rank, word in enumerate(dict.fromkeys([*COMMON_VALUES, *words]), 1):
             self._dictionary.add_word(word, (len(word), math.log2(rank)))
         self._dictionary.make_automaton()
+        self._unit_bits = lru_cache(maxsize=4096)(self.bits)
 
     def bits(self, value: str) -> float:
         """The base-2 logarithm of the guesses that find ``value``."""
@@ -90,8 +113,10 @@ class GuessModel:
         for match in self.matches(value):
             ending_at[match.end].append(match)
         costs, last = [0.0], [None]
-        for end, character in enumerate(value, 1):
-            options = [*ending_at.pop(end, ()), Segment("brute", end - 1, end, character_bits(character))]
+        runs = zip(self._repeats(value, costs), _walks(value, costs))
+        for end, (repeats, walks) in enumerate(runs, 1):
+            brute = Segment("brute", end - 1, end, character_bits(value[end - 1]))
+            options = [*ending_at.pop(end, ()), *repeats, *walks, brute]
             last.append(min(options, key=lambda option: costs[option.start] + option.bits))
             costs.append(costs[last[end].start] + last[end].bits)
         chosen, end = [], len(value)
@@ -104,8 +129,8 @@ class GuessModel:
         return chosen[::-1]
 
     def matches(self, value: str) -> Iterator[Segment]:
-        """The words, dates, repeats and keyboard walks in a value. They may overlap."""
-        for match in chain(self._words(value), _dates(value), self._repeats(value), _walks(value)):
+        """The words and dates in a value. They may overlap."""
+        for match in chain(self._words(value), _dates(value)):
             yield match._replace(bits=match.bits + _PATTERN_BITS)
 
     def _words(self, value: str) -> Iterator[Segment]:
@@ -118,9 +143,22 @@ class GuessModel:
                 case_bits = min(capitals, 1) if value[span].isupper() else capitals
                 yield Segment("word", span.start, span.stop, rank_bits + case_bits + disguised)
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for match in chain.from_iterable(pattern.finditer(value) for pattern in _REPEATS):
-            yield Segment("repeat", *match.span(), self.bits(match[1]) + math.log2(len(match[0]) / len(match[1])))
+    def _repeats(self, value: str, costs: list[float]) -> Iterator[list[Segment]]:
+        """For each prefix in turn, the best repeat of each unit that ends it, given the shorter prefixes' ``costs``.
+
+        A repeat costs its unit, which isn't itself a repeat, and the number of copies.
+        """
+        going_on: dict[int, dict[str, _OpenRun]] = {}
+        for end in range(1, len(value) + 1):
+            found, runs, before = [], going_on.pop(end, {}), end - 1
+            while (before := value.rfind(value[end - 1], end - 1 - min(end // 2, LONGEST_UNIT), before)) >= 0:
+                unit = value[before + 1 : end]
+                if value.endswith(2 * unit, 0, end) and unit not in (2 * unit)[1:-1]:
+                    run = going_on.setdefault(end + len(unit), {})[unit] = runs.get(unit) or _OpenRun()
+                    start, cost = run.cheapest(end - 2 * len(unit), costs[end - 2 * len(unit)], end)
+                    bits = cost - costs[start] - math.log2(len(unit)) + self._unit_bits(unit) + _PATTERN_BITS
+                    found.append(Segment("repeat", start, end, bits))
+            yield found
 
 
 def _dates(value: str) -> Iterator[Segment]:
@@ -129,15 +167,26 @@ def _dates(value: str) -> Iterator[Segment]:
             yield Segment("date", *match.span(1), math.log2(count))
 
 
-def _walks(value: str) -> Iterator[Segment]:
-    """Runs of three or more neighbouring keys. One costs its first key, its length, and a direction per turn."""
-    places = map(_KEY_PLACES.get, value)
-    steps = [(b[0] - a[0], b[1] - a[1]) if a and b else None for a, b in pairwise(places)]
-    start = 0
-    for adjacent, run in groupby(steps, _KEY_STEPS.__contains__):
-        run = list(run)
-        if adjacent and len(run) > 1:
-            turns = sum(1 for _ in groupby(run))
-            bits = math.log2(len(_KEY_PLACES) * len(run)) + turns * math.log2(len(_KEY_STEPS))
-            yield Segment("walk", start, start + len(run) + 1, bits)
-        start += len(run)
+def key_step(first: str, second: str) -> tuple[int, int] | None:
+    """The direction from one character's key to the other's, or None unless they are neighbours."""
+    a, b = _KEY_PLACES.get(first), _KEY_PLACES.get(second)
+    return step if a and b and (step := (b[0] - a[0], b[1] - a[1])) in _KEY_STEPS else None
+
+
+def _walks(value: str, costs: list[float]) -> Iterator[list[Segment]]:
+    """For each prefix in turn, the best walk that ends it, given the shorter prefixes' ``costs``.
+
+    A walk is three or more neighbouring keys. It costs its first key, its length, and a direction per turn.
+    """
+    run, previous, turn_bits = _OpenRun(), None, 0.0
+    opening = math.log2(len(_KEY_PLACES) * len(_KEY_STEPS)) + _PATTERN_BITS
+    for last, character in enumerate(value):
+        step = key_step(value[last - 1], character) if last else None
+        if step and previous:
+            start, cost = run.cheapest(last - 2, costs[last - 2] - turn_bits, last)
+            turn_bits += (step != previous) * math.log2(len(_KEY_STEPS))
+            yield [Segment("walk", start, last + 1, cost - costs[start] + turn_bits + opening)]
+        else:
+            run, turn_bits = _OpenRun(), 0.0
+            yield []
+        previous = step

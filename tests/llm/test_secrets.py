@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 from functools import cache
-from itertools import pairwise
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import pytest
 
 from tallyfolio.llm import queries, secrets
-from tallyfolio.llm.guessing import GuessModel, character_bits
+from tallyfolio.llm.guessing import GuessModel, Segment, character_bits, key_step
 from tests.compare import executed_plan
 from tests.llm.corpus import folder, passed_through, prose, table, tuples
 
@@ -61,6 +62,8 @@ def test_fixed_kinds_on_tangled_texts(spark, tmp_path):
         ("zxcvbnm2019", "walk date"),
         ("q7Zq7Zq7Zq7Z", "repeat"),
         (f"{STRONG}dragon", "brute word"),
+        ("passwordfghjkl", "word walk"),
+        ("dragonbvcxz", "word walk"),
         ("", ""),
     ],
 )
@@ -68,11 +71,26 @@ def test_values_are_cut_into_their_patterns(value, patterns):
     assert [segment.pattern for segment in MODEL.segments(value)] == patterns.split()
 
 
+def every_walk_and_repeat(value: str):
+    for start, end in combinations(range(len(value) + 1), 2):
+        part = value[start:end]
+        if len(steps := [key_step(*keys) for keys in pairwise(part)]) > 1 and all(steps):
+            yield Segment("walk", start, end, 2 + math.log2(94 * len(steps) * 6 ** len(list(groupby(steps)))))
+        if repeated := re.fullmatch(r"(.+?)\1+", part):
+            yield Segment("repeat", start, end, 2 + MODEL.bits(repeated[1]) + math.log2(len(part) / len(repeated[1])))
+
+
+def test_very_long_walks_and_repeats_are_priced_whole():
+    assert MODEL.bits("a" * 50_000) == pytest.approx(2 + math.log2(26 * 50_000))
+    assert MODEL.bits("as" * 25_000) == pytest.approx(2 + math.log2(26 * 26 * 25_000))
+
+
 def test_no_segmentation_is_cheaper_than_the_one_found():
     random = Random(2)
-    for _ in range(200):
-        value = "".join(random.choices(["pass", "Word", "1999", "0102", "asdf", "aaa", "h0rse", "é", "#", "7"], k=4))
-        segments, matches = MODEL.segments(value), list(MODEL.matches(value))
+    atoms = ["pass", "Word", "1999", "0102", "asdf", "aaa", "h0rse", "é", "#", "7", "fghjk", "rewq", "admin", "ssss"]
+    for _ in range(600):
+        value = "".join(random.choices(atoms, k=4))
+        segments, matches = MODEL.segments(value), [*MODEL.matches(value), *every_walk_and_repeat(value)]
 
         @cache
         def all_costs(start: int, value=value, matches=matches) -> set[float]:

@@ -8,16 +8,21 @@ rows are treated alike until the removal of near duplicates leaves one of them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.llm import recipe
 from tallyfolio.llm.line_dedup import dedup_lines
 from tallyfolio.llm.mixing import cyclic_weights, mix_sources
-from tallyfolio.llm.packing import pack_pieces
+from tallyfolio.llm.packing import assemble_sequences, pack_pieces
 from tallyfolio.llm.quality import keep_passing
 from tallyfolio.llm.simhash import drop_near_duplicates
 from tallyfolio.llm.tokens import tokenize_into_pieces, tokenizer_file
+from tallyfolio.session import build_session
 from tallyfolio.storage.files import is_complete, list_names, mark_complete
 from tallyfolio.storage.scratch import scratch_folder
 
@@ -70,14 +75,38 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     ``output`` resumes after the last complete stage, so give changed documents a new one. By default the results
     go to scratch space. An empty table stays empty through every stage.
     """
-    output = output or scratch_folder(spark, "corpus")
+    *_, pieces = _run_stages(spark, sf_dir, output or scratch_folder(spark, "corpus")).values()
+    return pieces
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn documents into padded training sequences, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for all stages; give it again to resume")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    results = _run_stages(spark, given.input, given.output)
+    assemble = partial(assemble_sequences, results["packing"], recipe.WINDOW)
+    results["sequences"] = _stored_once(spark, f"{given.output}/sequences", assemble)
+    for name, rows in results.items():
+        print(f"{name}\t{rows.count()}")
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    results = {"documents": docs}
     for name, stage in STAGES:
-        attempts = len(list_names(spark, f"{output}/{name}"))
-        path = f"{output}/{name}/attempt-{attempts}"
-        if not is_complete(spark, path):
-            path = f"{output}/{name}/attempt-{attempts + 1}"
-            stage(spark, docs, sf_dir).write.parquet(path)
-            mark_complete(spark, path)
-        docs = spark.read.parquet(path)
-    return docs
+        docs = results[name] = _stored_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The last attempt in ``folder`` if it is complete, and otherwise a new one."""
+    attempts = len(list_names(spark, folder))
+    path = f"{folder}/attempt-{attempts}"
+    if not is_complete(spark, path):
+        path = f"{folder}/attempt-{attempts + 1}"
+        compute().write.parquet(path)
+        mark_complete(spark, path)
+    return spark.read.parquet(path)

@@ -28,7 +28,7 @@ def test_stages_keep_the_columns_and_every_mixed_row_is_packed(spark, corpus, tm
     assert sum(len(piece.token_ids) for piece in pieces) == 4 * sum(p.doc_tokens for p in pieces if p.start == 0)
 
 
-def test_each_decision_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch):
+def test_each_decision_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch, capsys):
     footer, original = "Subscribe to our made-up newsletter", prose(0, 4000).replace("\n", " ")
     rows = [(number, f"{prose(number)}\n{footer}", "small") for number in (1, 2, 3)]
     rows += [(4, "spam " * 50, "small"), (5, original, "large"), (6, f"{original} more", "large")]
@@ -48,3 +48,10 @@ def test_each_decision_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, m
     assert sorted(dict(passing)) == [1, 2, 3, 5, 6] and sorted(dict(distinct)) == [1, 2, 3, 5]
     assert [doc_id for doc_id, text in cleaned if footer in text] == [3]
     assert sorted(doc_id for doc_id, _ in mixed if doc_id < 5) == [1, 1, 2, 2, 3, 3]
+
+    corpus_pipeline.main(["--input", data_dir, "--output", str(output)])
+    printed = {name: int(count) for name, count in map(str.split, capsys.readouterr().out.splitlines())}
+    pieces, sequences = (pq.read_table(output / name / "attempt-1") for name in ("packing", "sequences"))
+    assert list(printed.values()) == [6, 5, 5, 4, len(mixed), len(pieces), len(sequences)]
+    assert sum(sequences["n_tokens"].to_pylist()) == sum(pieces["length"].to_pylist())
+    assert not (output / "packing/attempt-2").exists()

@@ -28,10 +28,18 @@ def read_json(text: ColumnOrName, schema: str) -> Column:
     text of an object. Arrays are cut into their entries' texts, each of which is then read alone. And the document
     is put into a list, before an end that any junk would displace.
     """
+    return _read(_marked_document(text), DataType.fromDDL(schema))
+
+
+def read_first_entry(text: ColumnOrName, schema: str) -> Column:
+    """``read_json`` for the first entry of a document that is an array. The others are validated but not decoded."""
+    return _read(F.get(F.from_json(_marked_document(text), "array<string>", _STRICT), 0), DataType.fromDDL(schema))
+
+
+def _marked_document(text: ColumnOrName) -> Column:
     quoted = F.regexp_replace(text, _SCALAR, f'"{_MARK}$1$2"')
     listed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    whole = evaluated_once(listed, lambda parts: F.when(F.get(parts, 1) == _END, F.get(parts, 0)))
-    return _read(whole, DataType.fromDDL(schema))
+    return evaluated_once(listed, lambda parts: F.when(F.get(parts, 1) == _END, F.get(parts, 0)))
 
 
 def _read(text: Column, declared: DataType) -> Column:

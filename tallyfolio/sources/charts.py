@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import from_epoch_millis
-from tallyfolio.functions.json_text import read_json
+from tallyfolio.functions.json_text import read_first_entry
 from tallyfolio.functions.numbers import PRICE, read_decimal
 from tallyfolio.settings import ASSET_TYPES, HISTORY_START
 from tallyfolio.sources.answers import newest_readable
 from tallyfolio.sources.tables import spread_documents
 
-_CHART_SCHEMA = "array<struct<data: array<array<string>>>>"
+_SERIES_SCHEMA = "struct<data: array<array<string>>>"
 
 
 def price_points() -> Column:
     """The first series of an answer's body, null if the answer is unreadable. Later series hold volumes."""
-    return F.get(read_json("body", _CHART_SCHEMA), 0)["data"]
+    return read_first_entry("body", _SERIES_SCHEMA)["data"]
 
 
 def price_series(charts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions import dates, numbers, series, text
 from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.html_text import read_parameters
-from tallyfolio.functions.json_text import read_json
+from tallyfolio.functions.json_text import read_first_entry, read_json
 from tallyfolio.settings import BROKER_ENUMS
 
 SPELLINGS = (str.lower, str.upper, str.title, lambda word: word.title().replace("_", ""))
@@ -94,6 +94,12 @@ def test_json_must_be_valid_as_a_whole(check):
     check(lambda body: read_json(body, "struct<a: array<string>>")["a"], valid | dict.fromkeys(invalid + unexpected))
 
 
+def test_the_first_entry_counts_only_in_a_valid_array(check):
+    unreadable = ['[{"a": [1]}, {"a": [', '[{"a": [1]}] x', '{"a": [1]}', '[7, {"a": [1]}]', "[null]", "[]", "", None]
+    readable = {'[{"a": [1.10]}, {"a": [2]}, 3]': ["1.10"], '[{"a": []}]': []}
+    check(lambda body: read_first_entry(body, "struct<a: array<string>>")["a"], readable | dict.fromkeys(unreadable))
+
+
 def test_csv_splitting_undoes_pythons_writer(check):
     random, cases = Random(1), {}
     for _ in range(200):

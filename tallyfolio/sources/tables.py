@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.schemas import INPUT_TABLES
-from tallyfolio.storage.files import exists, read_table
+from tallyfolio.storage.files import count_input_files, exists, read_table
 from tallyfolio.storage.jobs import run_together
 
 
@@ -50,4 +50,4 @@ def spread_documents(rows: DataFrame, key: str) -> DataFrame:
     Such text compresses so well that one small file is minutes of decoding. A table of many files is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, key) if count_input_files(rows) < cores else rows

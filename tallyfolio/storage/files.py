@@ -45,6 +45,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. Their paths, which may be millions, aren't copied into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends. An existing path is refused."""
     file_system, location = _locate(spark, path)

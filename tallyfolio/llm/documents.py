@@ -42,6 +42,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text, joined by one space. Most are joined so already, and those gaps aren't rewritten."""
+    return F.btrim(F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " "), F.lit(" "))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only. On plain ASCII ``lower`` does the same as ``translate``, many times faster."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.llm import quality, recipe, secrets
-from tallyfolio.llm.documents import doc_id, whole_text
+from tallyfolio.llm.documents import doc_id, single_spaced, whole_text
 from tallyfolio.llm.language_model import score_documents
 from tallyfolio.llm.line_dedup import dedup_lines
+from tallyfolio.llm.main_text import extract_main_text
 from tallyfolio.llm.mixing import cyclic_weights, plan_mix
 from tallyfolio.llm.neighbours import VectorIndex
 from tallyfolio.llm.packing import pack_pieces
+from tallyfolio.llm.periodic_runs import collapse_runs, strongest_run
 from tallyfolio.llm.sharding import assign_shards
 from tallyfolio.llm.simhash import near_duplicate_groups
 from tallyfolio.llm.tokens import tokenize_into_pieces, tokenizer_file
@@ -116,5 +118,25 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its length."""
+    articles = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its strongest, and checksums of them all and of the words that stay."""
+    rows = collapse_runs(docs.select(doc_id(), "text")).withColumn("strongest", strongest_run(F.col("runs")))
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced(whole_text()), 256).alias("collapsed_sha256"),
+    )
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

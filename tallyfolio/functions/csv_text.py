@@ -1,8 +1,4 @@
-"""Splitting CSV held in a text column.
-
-Spark's CSV reader binds columns by position and takes one header for all files. These expressions serve
-files that each order their columns differently.
-"""
+"""Splitting CSV held in a text column into records, and records into fields."""
 
 from __future__ import annotations
 

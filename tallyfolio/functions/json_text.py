@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tallyfolio.functions.columns import ColumnOrName, evaluated_once
+from tallyfolio.functions.columns import ColumnOrName, column, evaluated_once
 
-_END = "end of document"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 
-# A string's content, or a number that doesn't stand where a key should. A cut-off string is matched only once.
-_SCALAR = r'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+# In valid JSON: a string's content, or a number.
+_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|([-\d][-+.\deE]*+)'
 _MARK = "_"
 
 
@@ -23,10 +26,9 @@ def read_json(text: ColumnOrName, schema: str) -> Column:
     field is as it was written, so callers declare numbers as strings and accept them quoted or bare. Of repeated
     keys the last counts.
 
-    By itself ``from_json`` passes numbers through a double, drops a whole array for one odd entry, and ignores
-    trailing junk. So every number and string is first rewritten as a string with a mark, which tells it from the
-    text of an object. Arrays are cut into their entries' texts, each of which is then read alone. And the document
-    is put into a list, before an end that any junk would displace.
+    By itself ``from_json`` passes numbers through a double, and drops a whole array for one odd entry. So every
+    number and string is first rewritten as a string with a mark, which tells it from the text of an object. Arrays
+    are cut into their entries' texts, each of which is then read alone.
     """
     return _read(_marked_document(text), DataType.fromDDL(schema))
 
@@ -36,10 +38,49 @@ def read_first_entry(text: ColumnOrName, schema: str) -> Column:
     return _read(F.get(F.from_json(_marked_document(text), "array<string>", _STRICT), 0), DataType.fromDDL(schema))
 
 
+def split_list(text: ColumnOrName, path: Sequence[str]) -> Column:
+    """The first half of ``read_json``: the entries of the list at a ``path`` of keys, as texts for ``read_entry``."""
+    return _list_at(_marked_document(text), [_MARK + name for name in path])
+
+
+def read_entry(entry: ColumnOrName, schema: str) -> Column:
+    """The second half of ``read_json``, for one entry of ``split_list``. It can run in another task."""
+    return _read(column(entry), DataType.fromDDL(schema))
+
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether all of ``text`` is one valid JSON document. Nothing is built of it.
+
+    ``from_json`` ignores trailing junk, so the text is put before an end that junk can't imitate: its own hash. Only a
+    single value can stand both after a key and in a list.
+    """
+    end = F.xxhash64(text)
+
+    def reaches_end(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(before), text, F.lit(f'{after},"end":'), end.cast("string"), F.lit("}"))
+        return F.from_json(wrapped, "end long", _STRICT)["end"].eqNullSafe(end)
+
+    return reaches_end('{"skipped":', "") & reaches_end('{"skipped":[', "]")
+
+
+def has_list(text: ColumnOrName, path: Sequence[str]) -> Column:
+    """Whether ``split_list`` would find a list. No value need be kept exact for that, so it is several times faster."""
+    return _list_at(column(text), path).isNotNull() & is_json(text)
+
+
+def may_have_list(text: ColumnOrName) -> Column:
+    """A glance that spares parsing most failed answers: a list closes in it, and its end isn't cut off."""
+    ends_well = reduce(lambda either, other: either | other, [column(text).endswith(last) for last in "}] \t\r\n"])
+    return ends_well & column(text).contains("]")
+
+
 def _marked_document(text: ColumnOrName) -> Column:
-    quoted = F.regexp_replace(text, _SCALAR, f'"{_MARK}$1$2"')
-    listed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    return evaluated_once(listed, lambda parts: F.when(F.get(parts, 1) == _END, F.get(parts, 0)))
+    return F.when(is_json(text), F.regexp_replace(text, _SCALAR, f'"{_MARK}$1$2"'))
+
+
+def _list_at(document: Column, path: Sequence[str]) -> Column:
+    outline = reduce(lambda inner, name: StructType().add(name, inner), reversed(path), ArrayType(StringType()))
+    return reduce(lambda outer, name: outer[name], path, F.from_json(document, outline, _STRICT))
 
 
 def _read(text: Column, declared: DataType) -> Column:

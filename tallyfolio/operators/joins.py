@@ -12,6 +12,9 @@ from tallyfolio.session import shuffle_partitions
 # Pairs are made in tiles of about this many rows by this many.
 TILE_SIZE = 128
 
+# A sieve's filter has at most this many words of 64 bits, 16 MB in all.
+_SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -30,6 +33,18 @@ def lookup(
     return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def sieve(wide: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``wide`` whose ``key`` is ``wanted``, and a few others, without shuffling any of them.
+
+    The wanted keys may be too many to broadcast, but a bit set of their hashes has a fixed greatest size. Of the other
+    rows it lets through about one in a hundred per million keys, so the caller must still choose exactly.
+    """
+    word, bit = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS)).alias("_word"), F.pmod(F.hash(key), F.lit(64))
+    words = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    likely = wide.select("*", word).join(F.broadcast(words), "_word").where(F.bit_get("_bits", bit) == 1)
+    return likely.drop("_word", "_bits")
+
+
 def spread_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition rows that are about to multiply. Going by their present size, Spark would give them too few tasks."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -52,18 +52,18 @@ def _needed_requests(tables: Tables, ledger: DataFrame) -> DataFrame:
 
 
 def _made_requests(tables: Tables) -> DataFrame:
-    def made(log: DataFrame, key: str, request: Column, content: Column) -> DataFrame:
-        is_answered = content.isNotNull().alias("is_answered")
+    def made(log: DataFrame, key: str, request: Column, is_readable: Column) -> DataFrame:
+        is_answered = is_readable.alias("is_answered")
         return log.select(request.alias("request"), F.col(key).alias("request_key"), "fetched_at", is_answered)
 
     instruments = tables["instruments"].withColumn("fetched_at", F.lit(None))
     logs = [
-        made(tables["account_payloads"], "owner", F.lit("accounts"), broker.listed_entries("accounts")),
-        made(tables["balance_payloads"], "account", F.lit("currencies"), broker.listed_entries("currencies")),
-        made(tables["operation_payloads"], "account", F.lit("operations"), broker.listed_entries("operations")),
-        made(instruments, "figi", F.lit("instrument"), F.col("figi")),
-        made(tables["searches"], "isin", F.concat("kind", F.lit("_search")), catalogues.search_result()),
-        made(tables["charts"], "isin", F.lit("chart"), charts.price_points()),
-        made(tables["instrument_pages"], "isin", F.lit("page"), F.col("html")),
+        made(tables["account_payloads"], "owner", F.lit("accounts"), broker.lists("accounts")),
+        made(tables["balance_payloads"], "account", F.lit("currencies"), broker.lists("currencies")),
+        made(tables["operation_payloads"], "account", F.lit("operations"), broker.lists("operations")),
+        made(instruments, "figi", F.lit("instrument"), F.col("figi").isNotNull()),
+        made(tables["searches"], "isin", F.concat("kind", F.lit("_search")), catalogues.search_result().isNotNull()),
+        made(tables["charts"], "isin", F.lit("chart"), charts.price_points().isNotNull()),
+        made(tables["instrument_pages"], "isin", F.lit("page"), F.col("html").isNotNull()),
     ]
     return reduce(DataFrame.unionByName, logs)

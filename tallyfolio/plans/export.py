@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyfolio.operators.ledger import build_ledger, select_accounts
 from tallyfolio.sources import broker
@@ -15,52 +14,57 @@ from tallyfolio.storage.files import write_table
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize
 
-ANSWER_TABLES = ("account_payloads", "balance_payloads", "operation_payloads")
+_ACCOUNTS_ANSWERS = ("balance_payloads", "operation_payloads")
+ANSWER_TABLES = ("account_payloads", *_ACCOUNTS_ANSWERS)
+EXPORTED_ACCOUNTS = "exported_accounts"
 
 
 class LedgerExport:
-    """The decoded ledgers of every listed account that has a readable history.
+    """The ledgers of every listed account that has a readable history; ``exported`` has each such ``account`` once.
 
-    ``accounts`` and ``account_type`` each narrow the export. ``ledger`` has the rows that the CSV files will have,
-    but lies in Parquet, so reports on it needn't wait for ``write``.
+    ``accounts`` and ``account_type`` each narrow the export. ``ledger`` has the rows that the CSV files will have, so
+    reports on it needn't wait for ``write``.
     """
 
     def __init__(
         self, tables: Tables, output: str, accounts: Sequence[str] | None = None, account_type: str | None = None
     ):
-        self.tables, self.output, self.accounts = tables, output, accounts
-        self.store = ledger_store(tables.spark, f"{output}/operations")
-        listed = broker.accounts_of_type(tables["account_payloads"], account_type)
-        listed = listed.select("account", F.lit(True).alias("is_listed")).distinct()
-        # The histories are by far the largest input, so they are decoded once for all three outputs.
-        sifted = broker.sifted_histories(select_accounts(tables["operation_payloads"], accounts))
-        self._sifted = materialize(sifted.join(listed, "account", "left"), "histories")
-        self._histories = self._sifted.where(F.col("is_listed") & F.col("failure").isNull())
-        ledger = build_ledger(broker.history_operations(self._histories), tables["instruments"])
-        self.ledger = materialize(self.store.as_read(ledger), "ledger")
-
-    def write(self) -> None:
-        """Give ``output/operations`` and ``output/balances`` a CSV folder per account.
-
-        Exported accounts are overwritten, even with nothing, and all others are left alone.
-        ``output/unreadable_answers`` lists the answers that were skipped.
+        self.spark, self.output, self.accounts = tables.spark, output, accounts
+        self.store = ledger_store(self.spark, f"{output}/operations")
+        self._logs = {name: select_accounts(tables[name], accounts) for name in _ACCOUNTS_ANSWERS}
+        self._logs["account_payloads"] = owners = tables["account_payloads"]
+        histories, listed = run_together(
+            self.spark,
+            lambda: broker.fetched_histories(self._logs["operation_payloads"]),
+            lambda: materialize(broker.accounts_of_type(owners, account_type).select("account"), "listed"),
+        )
+        self.exported = select_accounts(broker.fetched_accounts(histories), listed)
+        operations = broker.history_operations(select_accounts(histories, listed))
+        self.ledger = self.store.as_read(build_ledger(operations, tables["instruments"]))
+
+    def write(self, stored_ledger: DataFrame) -> None:
+        """Give ``output/operations`` and ``output/balances`` a CSV folder per account, from a copy of ``ledger``.
+
+        Exported accounts are overwritten, even with nothing, and all others are left alone. They are listed in
+        ``output/exported_accounts``, and the answers that can't be used in ``output/unreadable_answers``.
         """
-        spark, histories = self.tables.spark, self._histories
-        balance_answers = select_accounts(self.tables["balance_payloads"], self.accounts)
 
         def write_balances() -> None:
-            balances = select_accounts(broker.cash_balances(balance_answers), histories)
-            balance_store(spark, f"{self.output}/balances").replace(materialize(balances, "balances"), keys=histories)
-
-        def write_failures() -> None:
-            skipped = broker.unreadable_broker_answers(self.tables["account_payloads"], balance_answers, self._sifted)
-            write_table(skipped, f"{self.output}/unreadable_answers")
-
-        run_together(spark, lambda: self.store.replace(self.ledger, keys=histories), write_balances, write_failures)
+            balances = select_accounts(broker.cash_balances(self._logs["balance_payloads"]), self.exported)
+            store = balance_store(self.spark, f"{self.output}/balances")
+            store.replace(materialize(balances, "balances"), keys=self.exported)
+
+        run_together(
+            self.spark,
+            lambda: self.store.replace(stored_ledger, keys=self.exported),
+            write_balances,
+            lambda: write_table(self.exported, f"{self.output}/{EXPORTED_ACCOUNTS}"),
+            lambda: write_table(broker.unreadable_broker_answers(self._logs), f"{self.output}/unreadable_answers"),
+        )
 
     def read_back(self) -> DataFrame:
         """The exported accounts' operations as the files hold them."""
-        return select_accounts(self.store.read(self.accounts), self._histories)
+        return select_accounts(self.store.read(self.accounts), self.exported)
 
 
 def export_ledgers(
@@ -68,5 +72,5 @@ def export_ledgers(
 ) -> DataFrame:
     """Write a ``LedgerExport`` and return its operations as stored."""
     export = LedgerExport(tables, output, accounts, account_type)
-    export.write()
+    export.write(materialize(export.ledger, "ledger"))
     return export.read_back()

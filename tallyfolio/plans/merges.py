@@ -19,7 +19,7 @@ from tallyfolio.operators.ledger import (
     merge_operations,
     select_accounts,
 )
-from tallyfolio.sources.broker import history_operations
+from tallyfolio.sources.broker import fetched_accounts, history_operations
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.versioned import VersionedTable
 
@@ -70,8 +70,8 @@ def merge_refetched(table: VersionedTable, histories: DataFrame, instruments: Da
     """
     key, change = list(OPERATION_KEY), F.col("change")
     fresh = materialize(refetched_ledger(histories, instruments), "fresh-ledger")
-    changes = compare_ledgers(select_accounts(table.read(), histories), fresh, [*BOOKED_COLUMNS, "ticker", "isin"])
-    changes = materialize(changes, "changes")
+    stored = select_accounts(table.read(), fetched_accounts(histories))
+    changes = materialize(compare_ledgers(stored, fresh, [*BOOKED_COLUMNS, "ticker", "isin"]), "changes")
     table.commit(
         table.next_version(),
         fresh.join(changes.where(change.isin("added", "changed")), key, "left_semi"),

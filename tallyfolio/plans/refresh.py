@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfolio import schemas
 from tallyfolio.operators.joins import lookup
 from tallyfolio.sources.catalogues import resolve_instruments, search_hits
 from tallyfolio.sources.charts import charted_securities, price_series, series_quotes
 from tallyfolio.sources.pages import page_attributes
 from tallyfolio.sources.tables import NamedTables, Tables
 from tallyfolio.storage.csv_store import quote_store
-from tallyfolio.storage.files import fingerprint, read_text, write_table, write_text
+from tallyfolio.storage.files import exists, fingerprint, read_text, write_table, write_text
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize
+from tallyfolio.storage.versioned import VersionedTable
 
 MARKET_LOGS = ("searches", "charts", "instrument_pages")
 
@@ -28,8 +31,12 @@ def resolved_securities(tables: NamedTables) -> DataFrame:
 
 def collected_quotes(tables: NamedTables, resolved: DataFrame) -> DataFrame:
     """The quotes in the collected charts of some resolved securities, with the attributes from their pages."""
-    securities = charted_securities(resolved, page_attributes(tables["instrument_pages"]))
-    return series_quotes(securities, price_series(tables["charts"]))
+    securities, series = run_together(
+        resolved.sparkSession,
+        lambda: materialize(charted_securities(resolved, page_attributes(tables["instrument_pages"])), "charted"),
+        lambda: price_series(tables["charts"]),
+    )
+    return series_quotes(securities, series)
 
 
 class MarketAnswers(NamedTuple):
@@ -40,7 +47,7 @@ class MarketAnswers(NamedTuple):
     series: DataFrame
 
     @classmethod
-    def decode(cls, tables: Tables, wanted: DataFrame | None = None) -> MarketAnswers:
+    def decode(cls, tables: NamedTables, wanted: DataFrame | None = None) -> MarketAnswers:
         """Decode all answers, or only those on ``wanted`` ISINs, which for a few accounts are a small part."""
         logs = {name: tables[name] for name in MARKET_LOGS}
         if wanted is not None:
@@ -48,50 +55,99 @@ class MarketAnswers(NamedTuple):
         steps = (
             lambda: materialize(resolved_securities(logs), "resolved"),
             lambda: materialize(page_attributes(logs["instrument_pages"]), "attributes"),
-            lambda: materialize(price_series(logs["charts"]), "series"),
+            lambda: price_series(logs["charts"]),
+        )
+        return cls(*run_together(logs["charts"].sparkSession, *steps))
+
+
+class PriceFiles:
+    """The ``store`` at ``output/quotes``, with a CSV folder per ISIN, and the record of where its prices came from.
+
+    They start as some table, whose fingerprint is the store's ``seed``. ``refreshes`` has each ``isin`` whose history
+    a chart has replaced since, with the name of the last ``run`` to do so.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark, self.store = spark, quote_store(spark, f"{output}/quotes")
+        self.refreshes = VersionedTable(spark, f"{output}/quote_refreshes", schemas.QUOTE_REFRESHES, ["isin"])
+        self._seed_file = f"{self.store.path}/_SEED"
+
+    def seed(self) -> str:
+        """What the prices started as. It is empty for a new store, and for one that was stopped while starting."""
+        return read_text(self.spark, self._seed_file) or ""
+
+    def start(self, quotes: DataFrame, seed: str, refreshed: DataFrame | None = None) -> None:
+        """Make ``quotes`` all that the store holds. Some of them may already be ``refreshed`` ones."""
+        is_new = not exists(self.spark, self.store.path)
+        stored = None if is_new else materialize(self.store.read().select("isin").distinct(), "stored")
+        write_text(self.spark, self._seed_file, "")
+        recorded = self.refreshes.read()
+        run_together(
+            self.spark,
+            lambda: self.store.replace(quotes, keys=stored),
+            lambda: self._record(recorded.limit(0) if refreshed is None else refreshed, recorded),
         )
-        return cls(*run_together(tables.spark, *steps))
+        write_text(self.spark, self._seed_file, seed)
+
+    def overwrite(self, fresh: DataFrame, refreshed: DataFrame) -> None:
+        """Replace the histories of the ``refreshed`` ISINs. They are recorded first, so that a stop hides none."""
+        self._record(refreshed, refreshed)
+        self.store.replace(fresh)
+
+    def restore(self, isins: DataFrame, starting: DataFrame) -> None:
+        """Give those of ``isins`` that hold an earlier run's chart their ``starting`` prices back."""
+        charted = materialize(self.refreshes.read().join(isins, "isin", "left_semi"), "charted-earlier")
+        if not charted.isEmpty():
+            self.store.replace(lookup(starting, charted, ["isin"], "left_semi"), keys=charted)
+            self._record(charted.limit(0), charted)
+
+    def _record(self, refreshed: DataFrame, replacing: DataFrame) -> None:
+        self.refreshes.commit(self.refreshes.next_version(), refreshed, replacing)
+        self.refreshes.compact()
 
 
 class QuoteRefresh:
-    """The collected charts of some ``wanted`` ISINs, each of which becomes its security's whole history."""
+    """The collected charts of some ``wanted`` ISINs, each of which becomes its security's whole history.
+
+    Both ways of writing it list in ``output/skipped_securities`` the wanted ISINs that got no chart, and why.
+    """
 
     def __init__(self, answers: MarketAnswers, wanted: DataFrame, output: str):
         self.spark, self.output = wanted.sparkSession, output
-        self.store = quote_store(self.spark, f"{output}/quotes")
-        self._searched = wanted.join(answers.resolved, "isin", "left")
-        charted = series_quotes(charted_securities(self._searched, answers.attributes), answers.series)
+        self.files = PriceFiles(self.spark, output)
+        searched = wanted.join(answers.resolved, "isin", "left")
+        charted = series_quotes(charted_securities(searched, answers.attributes), answers.series)
         self.fresh = materialize(charted.drop("kind"), "charted")
         self.refreshed = self.fresh.select("isin").distinct()
+        self.skipped = _with_skip_reason(searched.join(self.refreshed, "isin", "left_anti"))
 
     def applied_to(self, quotes: DataFrame) -> DataFrame:
         """A price history after the refresh, as the CSV store would hold it."""
-        return self.store.as_read(lookup(quotes, self.refreshed, ["isin"], "left_anti").unionByName(self.fresh))
+        return self.files.store.as_read(lookup(quotes, self.refreshed, ["isin"], "left_anti").unionByName(self.fresh))
+
+    def overwrite(self, run: str = "") -> None:
+        """Write the refreshed ISINs into a store that has been started, and leave all others alone."""
+        run_together(self.spark, lambda: self.files.overwrite(self.fresh, self._refreshed_by(run)), self._list_skipped)
 
-    def write(self, starting: DataFrame, starting_paths: Sequence[str]) -> None:
-        """Bring ``output/quotes``, which has a CSV folder per ISIN, up to date, and list what was skipped.
+    def write(self, starting: DataFrame, starting_paths: Sequence[str], restore_skipped: bool = False) -> None:
+        """Like ``overwrite``, but a store that didn't start from these very files gets the ``starting`` prices first.
 
-        A new store gets the ``starting`` prices first, and so does an old one once their files have changed.
-        Otherwise only the refreshed ISINs are written.
+        With ``restore_skipped``, the files of all wanted ISINs end up as ``applied_to(starting)`` has them.
         """
-        run_together(self.spark, lambda: self._write_histories(starting, starting_paths), self._write_skipped)
-
-    def _write_skipped(self) -> None:
-        """List in ``output/skipped_securities`` the wanted ISINs that keep their old history, and why."""
-        skipped = _with_skip_reason(self._searched.join(self.refreshed, "isin", "left_anti"))
-        write_table(skipped, f"{self.output}/skipped_securities")
-
-    def _write_histories(self, starting: DataFrame, starting_paths: Sequence[str]) -> None:
-        spark, record = self.spark, f"{self.store.path}/_SEED"
-        seed = fingerprint(spark, starting_paths)
-        if read_text(spark, record) == seed:
-            self.store.replace(self.fresh)
+        seed = fingerprint(self.spark, starting_paths)
+        if self.files.seed() != seed:
+            start = partial(self.files.start, self.applied_to(starting), seed, self._refreshed_by(""))
+            run_together(self.spark, start, self._list_skipped)
             return
-        stored = materialize(self.store.read().select("isin").distinct(), "stored") if self.store.has_keys() else None
-        # A store that is stopped halfway belongs to neither seed.
-        write_text(spark, record, "")
-        self.store.replace(self.applied_to(starting), keys=stored)
-        write_text(spark, record, seed)
+        self.overwrite()
+        if restore_skipped:
+            self.files.restore(self.skipped, starting)
+
+    def _refreshed_by(self, run: str) -> DataFrame:
+        return self.refreshed.withColumn("run", F.lit(run))
+
+    def _list_skipped(self) -> None:
+        write_table(self.skipped, f"{self.output}/skipped_securities")
 
 
 def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> DataFrame:
@@ -100,7 +156,7 @@ def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> D
     refresh = QuoteRefresh(MarketAnswers.decode(tables, wanted), wanted, output)
     refresh.write(tables["quotes"], [tables.path("quotes")])
     marks = refresh.refreshed.withColumn("refreshed", F.lit(True))
-    return lookup(refresh.store.read(), marks, ["isin"]).fillna({"refreshed": False})
+    return lookup(refresh.files.store.read(), marks, ["isin"]).fillna({"refreshed": False})
 
 
 def _with_skip_reason(skipped: DataFrame) -> DataFrame:

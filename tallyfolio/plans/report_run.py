@@ -26,7 +26,16 @@ from tallyfolio.sources.broker import accounts_of_type
 from tallyfolio.sources.folders import Scan, scan_ledger_files, scan_ledger_folder, scan_quote_files, scan_quote_folder
 from tallyfolio.sources.split_list import read_split_list, splits_from_entries
 from tallyfolio.sources.tables import Tables
-from tallyfolio.storage.files import exists, fingerprint, is_complete, mark_complete, store_table
+from tallyfolio.storage.files import (
+    checksum,
+    exists,
+    fingerprint,
+    is_complete,
+    mark_complete,
+    read_text,
+    store_table,
+    write_text,
+)
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import shared_folder
 
@@ -68,18 +77,23 @@ class RunSettings:
         if self.accounts is not None and (isinstance(self.accounts, str) or not self.accounts):
             raise ValueError("The setting accounts must list account ids, or be None for all accounts.")
 
+    @property
+    def choice(self) -> tuple:
+        """The chosen accounts, in a form that is equal for equal choices."""
+        return self.accounts and sorted(set(self.accounts)), self.account_type
+
 
 class Run:
-    """The tables of one run, in a folder named after its settings and input files; ``run[name]`` reads one.
+    """The tables of one run, in a folder named after its settings and inputs; ``run[name]`` reads one.
 
     Started again on the same inputs, a run keeps its complete tables and writes the others from scratch. Once an
     input has changed, it is another run. ``folder/_SUCCESS`` appears last, and tells readers that the reports
     are whole and belong together.
     """
 
-    def __init__(self, spark: SparkSession, settings: RunSettings, input_paths: Sequence[str]):
-        accounts = settings.accounts and sorted(set(settings.accounts))
-        scope = fingerprint(spark, input_paths, accounts, settings.account_type)
+    def __init__(self, spark: SparkSession, settings: RunSettings, input_paths: Sequence[str], *input_rows: DataFrame):
+        sums = run_together(spark, *[partial(checksum, rows) for rows in input_rows]) if input_rows else []
+        scope = fingerprint(spark, input_paths, settings.choice, *sums)
         self.spark = spark
         self.as_of = settings.as_of
         self.output_dir = settings.output_dir
@@ -111,11 +125,10 @@ class Run:
 def run_reports(spark: SparkSession, settings: RunSettings) -> Run:
     """Export the ledgers from the broker's answers, refresh their quotes from the charts, and write the reports.
 
-    The reports read Parquet, and the CSV stores are written beside them.
+    The reports follow from the input tables alone, whatever earlier runs have left in the output. They read Parquet,
+    while the CSV files of the run's accounts and securities are made to agree with them.
     """
     tables, output = Tables(spark, settings.input_dir), settings.output_dir
-    # Both fail before anything is written.
-    shared_folder(spark)
     run, splits = _start(tables, REQUIRED_TABLES, settings)
 
     def decode_ledger() -> LedgerExport:
@@ -130,9 +143,17 @@ def run_reports(spark: SparkSession, settings: RunSettings) -> Run:
             # All accounts together want most of the market, so its answers needn't wait for the ledger.
             export, answers = run_together(spark, decode_ledger, lambda: MarketAnswers.decode(tables))
         prices = tables["quotes"], [tables.path("quotes")]
-        run_together(spark, export.write, lambda: _refresh_and_report(run, splits, answers, *prices))
+        write_ledgers = partial(export.write, run["ledger"])
+        run_together(spark, write_ledgers, lambda: _refresh_and_report(run, splits, answers, *prices))
 
-    return run.complete(work)
+    # A whole run is done again if another has written the CSV files since. It keeps its tables.
+    last_export = f"{output}/_EXPORTED_BY"
+    if not is_complete(spark, run.folder) or read_text(spark, last_export) != run.folder:
+        write_text(spark, last_export, "")
+        work()
+        write_text(spark, last_export, run.folder)
+        mark_complete(spark, run.folder)
+    return run
 
 
 def run_feed_reports(spark: SparkSession, settings: RunSettings) -> Run:
@@ -152,31 +173,51 @@ def run_feed_reports(spark: SparkSession, settings: RunSettings) -> Run:
 
 
 def run_folder_reports(
-    spark: SparkSession, settings: RunSettings, quote_folder: str, market_dir: str | None = None
+    spark: SparkSession,
+    settings: RunSettings,
+    quote_folder: str,
+    market_dir: str | None = None,
+    account_table: str | None = None,
 ) -> Run:
     """Write the same reports from CSV files, whether another tool's or exported by ``run_reports``.
 
-    Here ``settings.input_dir`` is the folder of account folders. With ``market_dir``, a folder of the quote site's
-    collected answers, the ledger's securities are priced from their charts where they have one.
+    Here ``settings.input_dir`` is the folder of account folders. The accounts can also be chosen by ``account_table``,
+    a Parquet table such as an export's ``exported_accounts``. Only the chosen ones' folders are listed and opened.
+    With ``market_dir``, a folder of the quote site's collected answers, the ledger's securities are priced from their
+    charts where they have one.
     """
     if settings.account_type:
         raise ValueError("CSV ledgers don't state an account_type; choose the accounts by their folder names.")
-    inputs = _existing(spark, settings.input_dir, quote_folder, settings.split_file)
+    _existing(spark, settings.input_dir, quote_folder, settings.split_file, account_table)
     if market := market_dir and Tables(spark, market_dir):
         market.require(MARKET_LOGS)
-        inputs += map(market.path, MARKET_LOGS)
     splits = read_split_list(spark, settings.split_file) if settings.split_file else splits_from_entries(spark, [])
-    run = Run(spark, settings, inputs)
+    accounts = settings.accounts
+    if account_table:
+        accounts = select_accounts(spark.read.parquet(account_table), accounts)
+    operations = scan_ledger_folder(spark, settings.input_dir, accounts).stored()
+    if not market:
+        wanted = None if accounts is None else ledger_securities(operations.rows)
+        return report_on_scans(settings, operations, scan_quote_folder(spark, quote_folder, wanted), splits)
+    run = Run(spark, settings, [quote_folder, *map(market.path, MARKET_LOGS)], operations.lines, splits)
 
     def work() -> None:
-        operations = scan_ledger_folder(spark, settings.input_dir, settings.accounts)
         quotes = _store_scans(run, operations, scan_quote_folder(spark, quote_folder))
-        if market:
-            answers = MarketAnswers.decode(market, ledger_securities(run["ledger"]))
-            _refresh_and_report(run, splits, answers, quotes, [quote_folder])
-        else:
-            _trades(run, splits)
-            _write_reports(run, quotes)
+        answers = MarketAnswers.decode(market, ledger_securities(run["ledger"]))
+        _refresh_and_report(run, splits, answers, quotes, [quote_folder])
+
+    return run.complete(work)
+
+
+def report_on_scans(settings: RunSettings, operations: Scan, quotes: Scan, splits: DataFrame) -> Run:
+    """Write the reports on some scanned files. The run is named after their lines, and keeps its ``quotes`` too."""
+    operations, quotes = operations.stored(), quotes.stored()
+    run = Run(splits.sparkSession, settings, [], operations.lines, quotes.lines, splits)
+
+    def work() -> None:
+        prices = _store_scans(run, operations, quotes)
+        run_together(run.spark, lambda: run.store(quotes=lambda: prices), lambda: _trades(run, splits))
+        _write_reports(run, prices)
 
     return run.complete(work)
 
@@ -187,7 +228,7 @@ def run_archive_reports(spark: SparkSession, settings: RunSettings) -> Run:
     run, splits = _start(tables, ARCHIVE_TABLES, settings)
 
     def work() -> None:
-        operations = scan_ledger_files(tables["ledger_files"]).of_accounts(settings.accounts)
+        operations = scan_ledger_files(tables["ledger_files"], settings.accounts)
         quotes = tables["quotes"].unionByName(_store_scans(run, operations, scan_quote_files(tables["quote_files"])))
         answers = MarketAnswers.decode(tables, ledger_securities(run["ledger"]))
         _refresh_and_report(run, splits, answers, quotes, [tables.path("quotes"), tables.path("quote_files")])
@@ -195,13 +236,19 @@ def run_archive_reports(spark: SparkSession, settings: RunSettings) -> Run:
     return run.complete(work)
 
 
-def _start(tables: Tables, needed: Sequence[str], settings: RunSettings) -> tuple[Run, DataFrame]:
-    """Check the inputs, and return the run and its splits."""
+def checked_inputs(tables: Tables, needed: Sequence[str], settings: RunSettings) -> tuple[list[str], DataFrame]:
+    """The paths of a run's inputs, and its splits. This fails, before anything is written, if one is missing."""
     spark, split_files = tables.spark, _existing(tables.spark, settings.split_file)
+    shared_folder(spark)
     needed = [name for name in needed if not (split_files and name == "stock_splits")]
     tables.require(needed)
     splits = read_split_list(spark, *split_files) if split_files else tables["stock_splits"]
-    return Run(spark, settings, [*map(tables.path, needed), *split_files]), splits
+    return [*map(tables.path, needed), *split_files], splits
+
+
+def _start(tables: Tables, needed: Sequence[str], settings: RunSettings) -> tuple[Run, DataFrame]:
+    inputs, splits = checked_inputs(tables, needed, settings)
+    return Run(tables.spark, settings, inputs), splits
 
 
 def _existing(spark: SparkSession, *paths: str | None) -> list[str]:
@@ -226,7 +273,7 @@ def _refresh_and_report(
     run_together(
         run.spark,
         lambda: _write_reports(run, refresh.applied_to(quotes)),
-        lambda: refresh.write(quotes, quote_paths),
+        lambda: refresh.write(quotes, quote_paths, restore_skipped=True),
         lambda: run.store(refreshed_securities=lambda: refresh.refreshed),
     )
 

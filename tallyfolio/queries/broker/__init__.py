@@ -38,9 +38,7 @@ def payload_operations(spark: SparkSession, data_dir: str, *, date_from: date =
 
 def unreadable_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker answers that can't be used, and why, so that the collector can ask again."""
-    tables = Tables(spark, data_dir)
-    sifted = broker.sifted_histories(tables["operation_payloads"])
-    return broker.unreadable_broker_answers(tables["account_payloads"], tables["balance_payloads"], sifted)
+    return broker.unreadable_broker_answers(Tables(spark, data_dir))
 
 
 def broker_ledger_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

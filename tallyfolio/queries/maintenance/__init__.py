@@ -15,7 +15,7 @@ from tallyfolio.plans import backlog, merges, restatements
 from tallyfolio.plans.book import FEED_TABLES, Book, feed_ledger
 from tallyfolio.plans.nightly import RollingValuation
 from tallyfolio.settings import AS_OF
-from tallyfolio.sources.broker import fetched_histories
+from tallyfolio.sources.broker import fetched_accounts, fetched_histories
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import fingerprint
 from tallyfolio.storage.jobs import run_together
@@ -45,7 +45,7 @@ def ledger_refetch_merge(spark: SparkSession, data_dir: str, *, output: str | No
     path = f"{output or scratch_folder(spark, 'merge')}/merged_ledger"
     histories, table = run_together(
         spark,
-        lambda: materialize(fetched_histories(tables["operation_payloads"]), "histories"),
+        lambda: fetched_histories(tables["operation_payloads"]),
         lambda: VersionedTable.create(path, feed_ledger(tables), ledger.OPERATION_KEY),
     )
     changes = merges.merge_refetched(table, histories, tables["instruments"]).select("account", "id", "change")
@@ -55,9 +55,10 @@ def ledger_refetch_merge(spark: SparkSession, data_dir: str, *, output: str | No
 def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fetched histories add to, change in and remove from the feed's ledger, and the effect on cash."""
     tables = Tables(spark, data_dir)
-    histories = materialize(fetched_histories(tables["operation_payloads"]), "histories")
+    histories = fetched_histories(tables["operation_payloads"])
     fresh = merges.refetched_ledger(histories, tables["instruments"])
-    return ledger.compare_ledgers(feed_ledger(tables, accounts=histories), fresh).where(F.col("change") != "same")
+    stored = feed_ledger(tables, accounts=fetched_accounts(histories))
+    return ledger.compare_ledgers(stored, fresh).where(F.col("change") != "same")
 
 
 def valuation_daily_append(

@@ -118,6 +118,9 @@ _QUOTE = dict(close_price=PRICE, asset_type=TEXT, geography=TEXT, currency=TEXT)
 # Every open position on every day. ``buy_price`` is the net cash invested to date.
 VALUATION = schema(**_POSITION, avg_price=REAL, **_QUOTE, profit_money=MONEY, profit_percent=REAL)
 
+# The securities whose stored prices come from a chart, and the run that wrote each.
+QUOTE_REFRESHES = schema(isin=TEXT, run=TEXT)
+
 # The valuation as nightly runs append it, and what one run leaves for the next.
 ROLLING_VALUATION = T.StructType([*VALUATION[:2], T.StructField("as_of", DATE), *VALUATION[2:]])
 POSITION_STATE = schema(**_POSITION, **_QUOTE)

@@ -1,45 +1,99 @@
-"""Logs of collected answers: a row per request, with retries, failures and outdated answers among them."""
+"""Logs of collected answers: a row per request, with retries, failures and outdated answers among them.
+
+A key's answer is its newest readable one, so a failed request never hides an older good answer. Short answers are
+all decoded, in one pass, by ``newest_readable``. Long ones, each of which repeats a whole history, go through
+``read_newest_first``, whose cost doesn't grow with the number of times that a history was fetched.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
+from tallyfolio.functions.json_text import is_json, may_have_list, read_entry, split_list
+from tallyfolio.operators.joins import lookup, sieve, spread_by
+from tallyfolio.storage.scratch import materialize
+
+# Tasks share an answer's list in runs of this many entries.
+ENTRIES_PER_SHARE = 1000
 
 
 def newest_readable(log: DataFrame, keys: Sequence[str], content: Column) -> DataFrame:
     """Per key, the ``content`` and ``fetched_at`` of the newest answer whose ``content`` isn't null.
 
-    A failed request therefore never hides an older good answer. Each task keeps one answer per key before
-    the shuffle, however often a key was requested.
+    Each task keeps one answer per key before the shuffle, however often a key was requested.
+    """
+    readable = with_decoded(log, {"content": content}).where(F.col("content").isNotNull())
+    return readable.groupBy(*keys).agg(
+        F.max_by("content", _fetch_order()).alias("content"), F.max("fetched_at").alias("fetched_at")
+    )
+
+
+def read_newest_first(log: DataFrame, key: str, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``unpack`` makes of each key's newest readable answer with a list, stored in scratch space.
+
+    ``unpack`` turns rows of the log into one or more rows each, which keep the key, ``fetch_id`` and ``fetched_at``
+    and say whether the answer ``is_readable``. It first gets only each key's newest answer, not counting error
+    notices and those that are plainly cut off. Only for the keys whose answer then fails does it get older ones, as
+    many again in each round, so that even a long series of failures takes few rounds.
     """
-    return _newest(with_decoded(log, {"content": content}).where(F.col("content").isNotNull()), keys)
+    untried = answers = log.where(may_have_list("body"))
+    found, tried = [], 0
+    while True:
+        at_once = max(tried, 1)
+        # The choice is made on keys and times first, so that the bodies of superseded answers stay where they are.
+        likely = sieve(untried, _newest(untried.drop("body"), key, at_once), "fetch_id")
+        rows = materialize(unpack(_newest(spread_by(likely, key), key, at_once)), "answers")
+        readable, failed = rows.where(F.col("is_readable")), rows.where(~F.col("is_readable"))
+        if at_once > 1:
+            winners = readable.groupBy(key).agg(F.max(_fetch_order())["fetch_id"].alias("fetch_id"))
+            readable = lookup(readable, winners.drop(key), ["fetch_id"], "left_semi")
+            failed = failed.join(winners, key, "left_anti")
+        found.append(readable.drop("is_readable", "fetch_id"))
+        if failed.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        reached = failed.groupBy(key).agg(F.min(_fetch_order()).alias("reached"))
+        untried = lookup(answers, reached, [key], "left_semi", _fetch_order() < F.col("reached"))
+        tried += at_once
 
 
-def sift_answers(log: DataFrame, key: str, content: Column) -> DataFrame:
-    """The rows of ``newest_readable``, and from the same decoding a row with a ``failure`` per unreadable answer."""
+def deal_entries(answers: DataFrame, path: Sequence[str], entry_schema: str) -> DataFrame:
+    """A row with the ``position``, from 1, and the decoded ``entry`` for each entry of the answers' lists at ``path``.
+
+    An answer without entries leaves one row in which both are null, and ``is_readable`` tells an empty list from
+    none. One task checks an answer and cuts its list apart. The entries are dealt out while they are still text, so a
+    long history is decoded, and later read, by many tasks.
+    """
+    lists = with_decoded(answers, {"entries": split_list("body", path)})
+    origin = [name for name in answers.columns if name != "body"]
+    # Were the list still needed after it has been taken apart, Spark would copy it into every entry's row.
+    lists = lists.withColumn("is_readable", F.col("entries").isNotNull())
+    texts = lists.select(*origin, "is_readable", F.posexplode_outer("entries").alias("place", "text"))
+    dealt = spread_by(texts, "fetch_id", F.floor(F.col("place") / ENTRIES_PER_SHARE))
+    entry = read_entry("text", entry_schema).alias("entry")
+    return dealt.select(*origin, "is_readable", (F.col("place") + 1).alias("position"), entry)
+
+
+def failures(log: DataFrame, key: str, is_readable: Column) -> DataFrame:
+    """The unreadable answers of a log, with the likely reason, so that they can be requested again."""
     body = F.col("body")
     reason = (
         F.when(body.isNull() | (F.trim(body) == ""), "empty")
-        .when(F.try_parse_json(body).isNull(), "not_json")
-        .otherwise("unexpected_content")
+        .when(is_json(body), "unexpected_content")
+        .otherwise("not_json")
     )
-    failure = F.when(F.col("content").isNull(), F.struct("fetch_id", reason.alias("reason")))
-    return _newest(with_decoded(log, {"content": content}).withColumn("failure", failure), [key, "failure"])
+    request = F.col(key).alias("request_key")
+    return log.where(~is_readable).select("fetch_id", request, "fetched_at", reason.alias("reason"))
 
 
-def failures(sifted: DataFrame, key: str) -> DataFrame:
-    """The unreadable ones among ``sift_answers``, with the likely reason, so that they can be requested again."""
-    return sifted.where(F.col("failure").isNotNull()).select(
-        "failure.fetch_id", F.col(key).alias("request_key"), "fetched_at", "failure.reason"
-    )
+def _fetch_order() -> Column:
+    return F.struct("fetched_at", "fetch_id")
 
 
-def _newest(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return answers.groupBy(*keys).agg(
-        F.max_by("content", F.struct("fetched_at", "fetch_id")).alias("content"),
-        F.max("fetched_at").alias("fetched_at"),
-    )
+def _newest(answers: DataFrame, key: str, how_many: int) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("fetched_at"), F.desc("fetch_id")))
+    return answers.withColumn("age", age).where(F.col("age") <= how_many).drop("age")

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.dates import wall_clock
-from tallyfolio.functions.json_text import read_json
+from tallyfolio.functions.json_text import has_list, read_json
 from tallyfolio.functions.numbers import MONEY, PRICE, read_decimal, read_whole_number
 from tallyfolio.functions.text import broker_enum
 from tallyfolio.settings import HISTORY_START
-from tallyfolio.sources.answers import failures, newest_readable, sift_answers
-from tallyfolio.sources.tables import spread_documents
+from tallyfolio.sources.answers import deal_entries, failures, newest_readable, read_newest_first
+from tallyfolio.sources.tables import NamedTables
+
+# The log of each list's answers, and what a request for it names.
+ANSWER_LOGS = {
+    "accounts": ("account_payloads", "owner"),
+    "currencies": ("balance_payloads", "account"),
+    "operations": ("operation_payloads", "account"),
+}
 
 # The entries of each answer's list. Numbers are declared as text because they come quoted or bare.
 ENTRY_SCHEMAS = {
@@ -33,6 +40,11 @@ def listed_entries(name: str) -> Column:
     return read_json("body", f"struct<payload: struct<{name}: array<{ENTRY_SCHEMAS[name]}>>>")["payload"][name]
 
 
+def lists(name: str) -> Column:
+    """Whether an answer's body has a list at ``payload.<name>``. Its entries aren't decoded."""
+    return has_list("body", ["payload", name])
+
+
 def broker_accounts(account_payloads: DataFrame) -> DataFrame:
     """One account per owner and account type. Where an answer repeats a type, its last complete entry wins."""
     answers = newest_readable(account_payloads, ["owner"], listed_entries("accounts"))
@@ -71,20 +83,22 @@ def cash_balances(balance_payloads: DataFrame) -> DataFrame:
 
 
 def fetched_histories(operation_payloads: DataFrame) -> DataFrame:
-    """One row per account with a readable history, even an empty one."""
-    return newest_readable(spread_documents(operation_payloads, "fetch_id"), ["account"], listed_entries("operations"))
+    """Each account's newest readable history, stored with a row per ``entry``, or with one null entry if it is empty.
+
+    Superseded answers aren't decoded, and a long history is shared among tasks.
+    """
+    unpack = partial(deal_entries, path=["payload", "operations"], entry_schema=ENTRY_SCHEMAS["operations"])
+    return read_newest_first(operation_payloads, "account", unpack)
 
 
-def sifted_histories(operation_payloads: DataFrame) -> DataFrame:
-    """``fetched_histories`` together with a row for each ``failure``, for jobs that need both."""
-    return sift_answers(spread_documents(operation_payloads, "fetch_id"), "account", listed_entries("operations"))
+def fetched_accounts(histories: DataFrame) -> DataFrame:
+    """Each ``account`` of ``fetched_histories`` once."""
+    return histories.where(F.col("position").isNull() | (F.col("position") == 1)).select("account")
 
 
 def history_entries(histories: DataFrame, date_from: date = HISTORY_START) -> DataFrame:
     """The operations of ``fetched_histories`` from ``date_from`` to the time of the fetch, still as text."""
-    entries = histories.select("account", "fetched_at", F.posexplode("content").alias("place", "entry"))
-    entries = entries.select("account", (F.col("place") + 1).alias("position"), "fetched_at", "entry.*")
-    entries = with_decoded(entries, {"dt": wall_clock("date")})
+    entries = with_decoded(histories.select("account", "position", "fetched_at", "entry.*"), {"dt": wall_clock("date")})
     return entries.where(F.col("dt").between(F.lit(date_from), F.col("fetched_at")))
 
 
@@ -110,12 +124,10 @@ def history_operations(histories: DataFrame, date_from: date = HISTORY_START) ->
     )
 
 
-def unreadable_broker_answers(account_payloads: DataFrame, balance_payloads: DataFrame, sifted: DataFrame) -> DataFrame:
-    """Every skipped answer of the two logs and of ``sifted_histories``; ``answer`` names the list asked for."""
-    skipped = {
-        "accounts": failures(sift_answers(account_payloads, "owner", listed_entries("accounts")), "owner"),
-        "currencies": failures(sift_answers(balance_payloads, "account", listed_entries("currencies")), "account"),
-        "operations": failures(sifted, "account"),
-    }
-    labelled = [rows.select(F.lit(name).alias("answer"), "*") for name, rows in skipped.items()]
+def unreadable_broker_answers(logs: NamedTables) -> DataFrame:
+    """Every answer of the ``ANSWER_LOGS`` that can't be used, old or new; ``answer`` names the list asked for."""
+    labelled = [
+        failures(logs[table], key, lists(name)).select(F.lit(name).alias("answer"), "*")
+        for name, (table, key) in ANSWER_LOGS.items()
+    ]
     return reduce(DataFrame.unionByName, labelled)

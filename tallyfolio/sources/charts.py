@@ -12,8 +12,7 @@ from tallyfolio.functions.dates import from_epoch_millis
 from tallyfolio.functions.json_text import read_first_entry
 from tallyfolio.functions.numbers import PRICE, read_decimal
 from tallyfolio.settings import ASSET_TYPES, HISTORY_START
-from tallyfolio.sources.answers import newest_readable
-from tallyfolio.sources.tables import spread_documents
+from tallyfolio.sources.answers import read_newest_first
 
 _SERIES_SCHEMA = "struct<data: array<array<string>>>"
 
@@ -24,8 +23,13 @@ def price_points() -> Column:
 
 
 def price_series(charts: DataFrame) -> DataFrame:
-    """The ``price_points`` of each ISIN's newest readable chart."""
-    return newest_readable(spread_documents(charts, "fetch_id"), ["isin"], price_points()).drop("fetched_at")
+    """The ``price_points`` of each ISIN's newest readable chart, stored. Superseded charts aren't decoded."""
+
+    def unpack(answers: DataFrame) -> DataFrame:
+        decoded = with_decoded(answers, {"content": price_points()}).drop("body")
+        return decoded.withColumn("is_readable", F.col("content").isNotNull())
+
+    return read_newest_first(charts, "isin", unpack).drop("fetched_at")
 
 
 def series_points(series: DataFrame, date_from: date = HISTORY_START, zone: str = "UTC") -> DataFrame:

@@ -1,26 +1,27 @@
 """Folders of CSV files: a price file per security, and a ledger folder per account.
 
-A file made by another tool has its own header, and columns are matched by name. The ``scan_..._files`` readers
-take a table with a row per file, which is also how millions of small files are best archived. The
-``scan_..._folder`` readers take a folder of such files, or one that this library has exported.
+The ``scan_..._folder`` readers take a folder of another tool's files, of this library's exports, or of both, in which
+case a key's export counts. Given some accounts or ISINs, they go straight to those keys' files, and neither list the
+folder nor open any other. The ``scan_..._files`` readers take an archive: a table with a row per file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio import schemas
-from tallyfolio.functions.columns import with_decoded
-from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.dates import DAY_PATTERN, TIME_PATTERN, read_timestamp
 from tallyfolio.functions.numbers import MONEY, PRICE, QUANTITY, read_decimal
-from tallyfolio.session import shuffle_partitions
+from tallyfolio.operators.joins import lookup
+from tallyfolio.sources.csv_files import split_archived, stream_files
 from tallyfolio.storage.csv_store import CsvStore, balance_store, ledger_store, quote_store
-from tallyfolio.storage.files import has_match, write_table
+from tallyfolio.storage.files import count_matches, existing, exists, write_table
 from tallyfolio.storage.scratch import materialize
 
 # The header of each column in a price file. The files do misspell the one for the asset type.
@@ -31,12 +32,14 @@ QUOTE_HEADERS = {
     "geography": "geography",
     "currency": "currency",
 }
-QUOTE_FILE_SUFFIX = ".csv"
-OPERATIONS_FILE = "operations.csv"
-BALANCES_FILE = "currencies.csv"
 
-# Splitting a file into records is cheap and decoding them isn't, so tasks share a file in runs of this many.
-_RECORDS_PER_SHARE = 10_000
+# Spark lists files from the driver, so a table of keys is read this many at a time. It doesn't change the result.
+KEYS_AT_ONCE = 100_000
+
+# Some accounts or ISINs, as a list or as a table with that column, or None for all.
+Keys = DataFrame | Sequence[str] | None
+
+_ORIGIN = ("file", "record_number", "record")
 
 
 @dataclass(frozen=True)
@@ -44,132 +47,159 @@ class Scan:
     """The typed ``lines`` of some files, with a null ``dt`` where a line's time is unreadable."""
 
     lines: DataFrame
-    columns: Sequence[str]
+    is_stored: bool = False
 
     @property
     def rows(self) -> DataFrame:
         """The lines with a time."""
-        return self.lines.where(F.col("dt").isNotNull()).select(*self.columns)
+        return self.lines.where(F.col("dt").isNotNull()).drop(*_ORIGIN)
 
     @property
     def rejects(self) -> DataFrame:
         """The other lines as they were written, and where."""
-        return self.lines.where(F.col("dt").isNull()).select("file", "record_number", "record")
+        return self.lines.where(F.col("dt").isNull()).select(*_ORIGIN)
 
-    def of_accounts(self, accounts: Sequence[str] | None) -> Scan:
-        """Only the lines of some accounts; ``None`` keeps all."""
-        return self if accounts is None else replace(self, lines=self.lines.where(F.col("account").isin(*accounts)))
+    def stored(self) -> Scan:
+        """The same scan, after which the files aren't read again. Only the rejects keep their text."""
+        if self.is_stored:
+            return self
+        lines = self.lines.withColumn("record", F.when(F.col("dt").isNull(), F.col("record")))
+        return Scan(materialize(lines, "lines"), is_stored=True)
 
     def set_rejects_aside(self, path: str) -> DataFrame:
         """Store the ``rejects`` at ``path`` and return the ``rows``, from a single reading of the files."""
-        lines = self.lines.withColumn("record", F.when(F.col("dt").isNull(), F.col("record")))
-        stored = replace(self, lines=materialize(lines, "lines"))
+        stored = self.stored()
         write_table(stored.rejects, path)
         return stored.rows
 
 
-def scan_quote_folder(spark: SparkSession, folder: str) -> Scan:
-    """The quotes in a folder of price files, in a quote store, or in the store of an output folder."""
-    store = _exported(quote_store(spark, folder), "quotes")
-    return _scan_store(store) if store else scan_quote_files(read_quote_folder(spark, folder))
+@dataclass(frozen=True)
+class _FileKind:
+    """Another tool calls a key's file ``KEY<suffix>``. Here it is in a ``store``, at ``exported_to`` in an output."""
+
+    suffix: str
+    headers: Mapping[str, str]
+    typed: Callable[[], dict[str, Column]]
+    store: Callable[[SparkSession, str], CsvStore]
+    exported_to: str
+
+    def of_archive(self, files: DataFrame, path_column: str, keys: Sequence[str] | None = None) -> DataFrame:
+        """The lines of the files of this kind in a table. Other files are dropped before their content is split."""
+        path = F.col(path_column)
+        wanted = path.endswith(self.suffix) if keys is None else path.isin(*[key + self.suffix for key in keys])
+        if "/" in self.suffix:
+            wanted &= path.rlike(r"^[^/]+/[^/]+\z")
+        records = split_archived(files.where(wanted).select(path.alias("file"), "content"), self.headers)
+        return self._typed(records, self.store(files.sparkSession, ""))
+
+    def of_folder(self, spark: SparkSession, folder: str, keys: Sequence[str] | None = None) -> DataFrame:
+        """The lines of the exports and of the other tool's files in a folder, or in the store of an output folder."""
+        store, inner = self.store(spark, folder.rstrip("/")), f"{folder}/{self.exported_to}"
+        if exists(spark, inner) and not exists(spark, inner + self.suffix):
+            store = replace(store, path=inner)
+        return self._of_all(store) if keys is None else self._of_keys(store, keys)
+
+    def scan(self, spark: SparkSession, folder: str, keys: Keys) -> Scan:
+        """``of_folder``, also for a table of any number of keys."""
+        if not isinstance(keys, DataFrame):
+            return Scan(self.of_folder(spark, folder, keys))
+        listed, parts = keys.select(self.store(spark, folder).key).dropna().distinct().toLocalIterator(), []
+        while (some := [key for (key,) in islice(listed, KEYS_AT_ONCE)]) or not parts:
+            parts.append(Scan(self.of_folder(spark, folder, some)).stored().lines)
+        return Scan(reduce(DataFrame.unionByName, parts), is_stored=True)
+
+    def _of_all(self, store: CsvStore) -> DataFrame:
+        exports = store.count_keys()
+        if exports and exports == count_matches(store.spark, store.path, "[!_.]*"):
+            return _exported_lines(store, store.read())
+        foreign = self._foreign(store)
+        if not exports:
+            return foreign
+        named = foreign.withColumn("folder", store.folder_name(F.col(store.key)))
+        unexported = lookup(named, store.folder_names(), ["folder"], "left_anti").drop("folder")
+        return _exported_lines(store, store.read()).unionByName(unexported)
+
+    def _of_keys(self, store: CsvStore, keys: Sequence[str]) -> DataFrame:
+        folders = store.folders_of(keys)
+        names = [key for key in set(keys) - {"", ".", "..", *folders} if "/" not in key]
+        files = existing(store.spark, {name: f"{store.path}/{name}{self.suffix}" for name in names})
+        lines = _exported_lines(store, store.read_folders(folders.values()))
+        return lines.unionByName(self._foreign(store, list(files))) if files else lines
+
+    def _foreign(self, store: CsvStore, names: Sequence[str] | None = None) -> DataFrame:
+        return self._typed(stream_files(store.spark, store.path, self.suffix, self.headers, names), store)
+
+    def _typed(self, records: DataFrame, store: CsvStore) -> DataFrame:
+        key = F.left("file", F.length("file") - len(self.suffix))
+        return records.withColumns({store.key: key, **self.typed()}).select(*store.schema.names, *_ORIGIN)
+
+
+def _exported_lines(store: CsvStore, rows: DataFrame) -> DataFrame:
+    """A store's lines are parsed as they are read, so a reject has its readable fields and no number."""
+    origin = F.lit(store.path), F.lit(None).cast("int"), F.to_csv(F.struct("*"))
+    return rows.select("*", *[value.alias(name) for name, value in zip(_ORIGIN, origin)])
 
 
-def scan_ledger_folder(spark: SparkSession, folder: str, accounts: Sequence[str] | None = None) -> Scan:
-    """The operations of some or all accounts in a folder of account folders, a ledger store or an output folder."""
-    if store := _exported(ledger_store(spark, folder), "operations"):
-        return _scan_store(store, accounts)
-    return scan_ledger_files(read_ledger_folder(spark, folder)).of_accounts(accounts)
+def _quote_values() -> dict[str, Column]:
+    """A quote's time is a day, or a day and a clock time."""
+    return {
+        "dt": read_timestamp("dt", f"{DAY_PATTERN}( {TIME_PATTERN})?"),
+        "close_price": read_decimal("close_price", PRICE),
+    }
 
 
-def scan_balance_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The cash balances in a folder of account folders, a balance store or an output folder."""
-    store = _exported(balance_store(spark, folder), "balances")
-    return store.read().drop("fetched_at") if store else scan_balance_files(read_ledger_folder(spark, folder))
+def _operation_values() -> dict[str, Column]:
+    return {
+        "dt": read_timestamp("dt", f"{DAY_PATTERN} {TIME_PATTERN}"),
+        "count": read_decimal("count", QUANTITY),
+        "unit_price": read_decimal("unit_price", PRICE),
+        "total_price": read_decimal("total_price", MONEY),
+        "commission": read_decimal("commission", MONEY),
+    }
 
 
-def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of each price file in a folder."""
-    return _read_files(spark, folder, f"*{QUOTE_FILE_SUFFIX}", depth=1).withColumnRenamed("file", "file_name")
+def _balance_values() -> dict[str, Column]:
+    return {
+        "position": F.col("record_number"),
+        "balance": read_decimal("balance", MONEY),
+        "fetched_at": F.lit(None).cast("timestamp_ntz"),
+    }
 
 
-def read_ledger_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` (``ACCOUNT/NAME.csv``) and ``content`` of each file in a folder of account folders."""
-    accounts = f"{folder}/*" if has_match(spark, folder, "*") else folder
-    return _read_files(spark, accounts, "*.csv", depth=2).withColumnRenamed("file", "file_path")
+def _as_named(*names: str) -> dict[str, str]:
+    return {name: name for name in names if name != "account"}
 
 
-def scan_quote_files(quote_files: DataFrame) -> Scan:
-    """The quotes in ``ISIN.csv`` files, whose times are a day or a day and a clock time."""
-    name = F.col("file_name")
-    files = quote_files.where(name.endswith(QUOTE_FILE_SUFFIX)).select(
-        name.alias("file"), F.left(name, F.length(name) - len(QUOTE_FILE_SUFFIX)).alias("isin"), "content"
-    )
-    lines = _lines(files, QUOTE_HEADERS).withColumns(
-        {
-            "dt": read_timestamp("dt", f"{DAY_PATTERN}( {TIME_PATTERN})?"),
-            "close_price": read_decimal("close_price", PRICE),
-        }
-    )
-    return Scan(lines, schemas.QUOTES.names)
+_QUOTES = _FileKind(".csv", QUOTE_HEADERS, _quote_values, quote_store, "quotes")
+_LEDGERS = _FileKind("/operations.csv", _as_named(*schemas.LEDGER.names), _operation_values, ledger_store, "operations")
+_BALANCES = _FileKind("/currencies.csv", _as_named("currency", "balance"), _balance_values, balance_store, "balances")
 
 
-def scan_ledger_files(ledger_files: DataFrame) -> Scan:
-    """The operations in ``ACCOUNT/operations.csv`` files, as a ledger."""
-    headers = {name: name for name in schemas.LEDGER.names if name != "account"}
-    lines = _lines(_account_files(ledger_files, OPERATIONS_FILE), headers).withColumns(
-        {
-            "dt": read_timestamp("dt", f"{DAY_PATTERN} {TIME_PATTERN}"),
-            "count": read_decimal("count", QUANTITY),
-            "unit_price": read_decimal("unit_price", PRICE),
-            "total_price": read_decimal("total_price", MONEY),
-            "commission": read_decimal("commission", MONEY),
-        }
-    )
-    return Scan(lines, schemas.LEDGER.names)
+def scan_quote_folder(spark: SparkSession, folder: str, isins: Keys = None) -> Scan:
+    """The quotes of some or all securities in a folder of ``ISIN.csv`` files, a quote store or an output folder."""
+    return _QUOTES.scan(spark, folder, isins)
 
 
-def scan_balance_files(ledger_files: DataFrame) -> DataFrame:
-    """The cash balances in ``ACCOUNT/currencies.csv`` files, numbered in file order."""
-    lines = _lines(_account_files(ledger_files, BALANCES_FILE), {"currency": "currency", "balance": "balance"})
-    return lines.select(
-        "account", F.col("record_number").alias("position"), "currency", read_decimal("balance", MONEY).alias("balance")
-    )
+def scan_ledger_folder(spark: SparkSession, folder: str, accounts: Keys = None) -> Scan:
+    """The operations of some or all accounts in ``ACCOUNT/operations.csv``, a ledger store or an output folder."""
+    return _LEDGERS.scan(spark, folder, accounts)
 
 
-def _exported(store: CsvStore, subfolder: str) -> CsvStore | None:
-    return next(filter(CsvStore.has_keys, [store, replace(store, path=f"{store.path}/{subfolder}")]), None)
+def scan_balance_folder(spark: SparkSession, folder: str, accounts: Sequence[str] | None = None) -> DataFrame:
+    """The cash balances, numbered in file order, in ``ACCOUNT/currencies.csv``, a balance store or an output folder."""
+    return _BALANCES.of_folder(spark, folder, accounts).drop("fetched_at", *_ORIGIN)
 
 
-def _scan_store(store: CsvStore, keys: Sequence[str] | None = None) -> Scan:
-    """A store's lines are parsed as they are read, so a reject has its readable fields and no number."""
-    origin = {"file": F.lit(store.path), "record_number": F.lit(None).cast("int"), "record": F.to_csv(F.struct("*"))}
-    lines = store.read(keys).select("*", *[value.alias(name) for name, value in origin.items()])
-    return Scan(lines, store.schema.names)
-
-
-def _read_files(spark: SparkSession, path: str, name_pattern: str, depth: int) -> DataFrame:
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=name_pattern)
-    # The path is a URI, in which a plus sign stands for itself and not for a space.
-    encoded = F.replace(F.substring_index("_metadata.file_path", "/", -depth), F.lit("+"), F.lit("%2B"))
-    return files.select(F.url_decode(encoded).alias("file"), F.col("value").alias("content"))
-
-
-def _account_files(ledger_files: DataFrame, file_name: str) -> DataFrame:
-    path, account = F.col("file_path"), F.substring_index("file_path", "/", 1)
-    wanted = (account != "") & (path == F.concat(account, F.lit(f"/{file_name}")))
-    return ledger_files.where(wanted).select(path.alias("file"), account.alias("account"), "content")
-
-
-def _lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """A row per record after the header, with a text column for each of ``headers``; missing or empty is null."""
-    files = with_decoded(files, {"records": csv_records("content")}).drop("content")
-    files = files.withColumn("header", csv_fields(F.get("records", 0)))
-    places = [(F.array_position("header", header) - 1).cast("int").alias(name) for name, header in headers.items()]
-    files = files.withColumn("places", F.struct(*places)).drop("header")
-    lines = files.select("*", F.posexplode("records").alias("record_number", "record")).drop("records")
-    lines = lines.where(F.col("record_number") > 0).repartition(
-        shuffle_partitions(files.sparkSession), "file", F.floor(F.col("record_number") / _RECORDS_PER_SHARE)
-    )
-    lines = with_decoded(lines, {"fields": csv_fields("record")})
-    fields = {name: F.nullif(F.get("fields", F.col("places")[name]), F.lit("")) for name in headers}
-    return lines.withColumns(fields).drop("places", "fields")
+def scan_quote_files(quote_files: DataFrame, isins: Sequence[str] | None = None) -> Scan:
+    """``scan_quote_folder`` for an archive with a ``file_name`` and a ``content`` per row."""
+    return Scan(_QUOTES.of_archive(quote_files, "file_name", isins))
+
+
+def scan_ledger_files(ledger_files: DataFrame, accounts: Sequence[str] | None = None) -> Scan:
+    """``scan_ledger_folder`` for an archive with a ``file_path`` and a ``content`` per row."""
+    return Scan(_LEDGERS.of_archive(ledger_files, "file_path", accounts))
+
+
+def scan_balance_files(ledger_files: DataFrame) -> DataFrame:
+    """``scan_balance_folder`` for the same archive."""
+    return _BALANCES.of_archive(ledger_files, "file_path").drop("fetched_at", *_ORIGIN)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyfolio import schemas
 from tallyfolio.session import default_settings, shuffle_partitions
-from tallyfolio.storage.files import exists, has_match
+from tallyfolio.storage.files import as_pattern, count_matches, data_files, existing
 
 # With these, commas, quotes, line breaks and outer white space all survive a round trip.
 CSV_FORMAT = {
@@ -43,9 +44,24 @@ class CsvStore:
     key: str
     order: Sequence[str]
 
-    def has_keys(self) -> bool:
-        """Whether ``path`` holds a folder of such a store."""
-        return has_match(self.spark, self.path, f"{self.key}=*")
+    def count_keys(self) -> int:
+        """How many keys have a folder."""
+        return count_matches(self.spark, self.path, f"{self.key}=*")
+
+    def folder_name(self, key: Column) -> Column:
+        """The name of a key's folder."""
+        return F.concat(F.lit(f"{self.key}="), _folder_name(key))
+
+    def folder_names(self) -> DataFrame:
+        """The name of every ``folder`` of a store that has some, also of those that hold only a header."""
+        files = data_files(self.spark, [self._all_folders])
+        return files.select(F.split_part("path", F.lit("/"), F.lit(-2)).alias("folder"))
+
+    def folders_of(self, keys: Sequence[str]) -> dict[str, str]:
+        """The path of the folder of each of ``keys`` that has one."""
+        listed = self.spark.createDataFrame(pa.table({"key": pa.array(keys, pa.string())}))
+        names = listed.select("key", self.folder_name(F.col("key"))).collect()
+        return existing(self.spark, {key: f"{self.path}/{name}" for key, name in names})
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Overwrite the folders of the keys in ``rows``, and leave all other folders alone.
@@ -64,18 +80,13 @@ class CsvStore:
 
     def read(self, keys: Sequence[str] | None = None) -> DataFrame:
         """The stored rows. With ``keys``, no other folder is listed or opened."""
-        folders = [self.path] if keys is None else self._folders_of(keys)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self._file_schema.add(self.key, "string"))
-        reader = reader.options(**CSV_FORMAT, header=True, multiLine=True, enforceSchema=False, basePath=self.path)
-        # By default Spark starts a task for each of the first ten thousand folders just to list them.
-        listing_tasks = str(2 * shuffle_partitions(self.spark))
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            rows = reader.csv(folders)
-        # A line that was added by hand needn't repeat a plain key.
-        implied = F.when(F.col(self.key) == _folder_name(F.lit("")), "").otherwise(F.col(self.key))
-        return rows.withColumn(self.key, F.coalesce(_KEY_COLUMN, implied)).select(*self.schema.names)
+        if keys is None:
+            return self._read([self._all_folders] if self.count_keys() else [])
+        return self.read_folders(self.folders_of(keys).values())
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the ``folders_of`` keys."""
+        return self._read([*map(as_pattern, folders)])
 
     def as_read(self, rows: DataFrame) -> DataFrame:
         """What ``read`` would give back for ``rows``, for jobs that needn't wait for the files."""
@@ -86,10 +97,18 @@ class CsvStore:
     def _file_schema(self) -> StructType:
         return StructType([field for field in self.schema if field.name != self.key]).add(_KEY_COLUMN, "string")
 
-    def _folders_of(self, keys: Sequence[str]) -> list[str]:
-        names = F.transform(F.lit(sorted(set(keys))).cast("array<string>"), _folder_name)
-        folders = [f"{self.path}/{self.key}={name}" for name in self.spark.sql("SELECT 1").select(names).first()[0]]
-        return [folder for folder in folders if exists(self.spark, folder)]
+    @property
+    def _all_folders(self) -> str:
+        return f"{as_pattern(self.path)}/{self.key}=*"
+
+    def _read(self, patterns: Sequence[str]) -> DataFrame:
+        if not patterns:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        schema = self._file_schema.add(self.key, "string")
+        rows = read_csv(self.spark, patterns, schema, header=True, enforceSchema=False, basePath=self.path)
+        # A line that was added by hand needn't repeat a plain key.
+        implied = F.when(F.col(self.key) == _folder_name(F.lit("")), "").otherwise(F.col(self.key))
+        return rows.withColumn(self.key, F.coalesce(_KEY_COLUMN, implied)).select(*self.schema.names)
 
     def _in_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({_KEY_COLUMN: F.col(self.key), self.key: _folder_name(F.col(self.key))})
@@ -100,6 +119,15 @@ class CsvStore:
         writer.options(**CSV_FORMAT, header=header, emptyValue="", partitionOverwriteMode="dynamic").csv(self.path)
 
 
+def read_csv(spark: SparkSession, patterns: Sequence[str], schema: StructType | str, **options) -> DataFrame:
+    """Stream the records of CSV files in which quoted fields may hold line breaks."""
+    reader = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, **options)
+    # By default Spark starts a task for each of the first ten thousand folders just to list them.
+    listing_tasks = str(2 * shuffle_partitions(spark))
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return reader.csv(list(patterns))
+
+
 def _folder_name(key: Column) -> Column:
     readable = F.regexp_replace(key.substr(1, 24), "[^A-Za-z0-9]", "")
     hashed = F.concat(readable, F.lit("~"), F.sha2(key, 256).substr(1, 32))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SUCCESS = "_SUCCESS"
+_REQUESTS_AT_ONCE = 16
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,10 +36,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether the name of an entry of ``folder`` matches a glob pattern."""
-    file_system, location = _locate(spark, re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", folder) + f"/{pattern}")
-    return bool(file_system.globStatus(location))
+def existing(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
+    """Those of some named ``paths`` of one file system that exist. No folder is listed to find out."""
+    if not paths:
+        return {}
+    (file_system, _), as_location = _locate(spark, next(iter(paths.values()))), spark._jvm.org.apache.hadoop.fs.Path
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return dict(compress(paths.items(), pool.map(file_system.exists, map(as_location, paths.values()))))
+
+
+def as_pattern(path: str) -> str:
+    """A path as Spark's readers take it, for which its brackets and stars would otherwise be a glob pattern."""
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path)
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of ``folder`` match a glob pattern. This lists it, so it is for jobs that read all of it."""
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return len(file_system.globStatus(location) or ())
+
+
+def depth_of(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -92,10 +115,21 @@ def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
     """A short name that changes whenever one of the ``data_files`` or of the ``settings`` does."""
-    files = data_files(spark, paths).agg(F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()[0]
+    files = checksum(data_files(spark, paths)) if paths else None
     return hashlib.sha256(repr([files, *settings]).encode()).hexdigest()[:12]
 
 
+def checksum(rows: DataFrame) -> int:
+    """A number that changes whenever the rows do, but not with their order."""
+    return int(rows.agg(rows_checksum(rows.columns)).first()[0] or 0)
+
+
+def rows_checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: the ``checksum`` of a group. A hash skips nulls, so it is also told which values are null."""
+    values = [F.col(f"`{name}`") for name in columns]
+    return F.sum(F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(20,0)"))
+
+
 def write_table(rows: DataFrame, path: str, *partitions: str) -> None:
     """Replace the Parquet table at ``path``. ``is_complete`` is true only once all its files are in place."""
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

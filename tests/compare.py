@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameReader
 
 from tallyfolio.queries.catalog import sql_for
 from tallyfolio.schemas import INPUT_TABLES
@@ -35,6 +38,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def files_listed(monkeypatch: pytest.MonkeyPatch) -> Iterator[set[str]]:
+    """Gather the paths of all files that Spark's CSV reader lists meanwhile."""
+    listed, read = set(), DataFrameReader.csv
+
+    def recording(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        rows = read(reader, paths)
+        listed.update(unquote(urlparse(uri).path) for uri in rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "csv", recording)
+        yield listed
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
     """Both have the same columns, types and rows in any order. Only doubles may differ, by ``tolerance``."""
     actual, wanted = _sorted(actual), _sorted(wanted)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions import dates, numbers, series, text
 from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.functions.html_text import read_parameters
-from tallyfolio.functions.json_text import read_first_entry, read_json
+from tallyfolio.functions.json_text import has_list, is_json, may_have_list, read_first_entry, read_json
 from tallyfolio.settings import BROKER_ENUMS
 
 SPELLINGS = (str.lower, str.upper, str.title, lambda word: word.title().replace("_", ""))
@@ -92,6 +92,14 @@ def test_json_must_be_valid_as_a_whole(check):
         r'{"\u0061": ["\"1\\", "$1 _", "", true, [1], {}]}': ['"1\\', "$1 _", "", "true", None, None],
     }
     check(lambda body: read_json(body, "struct<a: array<string>>")["a"], valid | dict.fromkeys(invalid + unexpected))
+    check(lambda body: has_list(body, ["a"]), dict.fromkeys(valid, True) | dict.fromkeys(invalid + unexpected, False))
+    check(may_have_list, dict.fromkeys(valid, True))
+
+
+def test_any_valid_document_is_json_and_no_junk_passes_for_its_end(check):
+    valid = ['{"x":1,"x":2}', "null", ' "text" ', "1e999", "9" * 5000, "[" * 3000 + "]" * 3000]
+    junk = ['1,"k":2', "1,2", '1],"k":[2', '1,"end":0}', '1],"end":0}', '"a\nb"', '"\\x"', "nul", " ", "", None]
+    check(is_json, dict.fromkeys(valid, True) | dict.fromkeys(junk, False))
 
 
 def test_the_first_entry_counts_only_in_a_valid_array(check):

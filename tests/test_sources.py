@@ -9,7 +9,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.columns import with_decoded
 from tallyfolio.queries import files
 from tallyfolio.sources import broker, catalogues, checks
 from tallyfolio.sources.tables import Tables
@@ -103,10 +102,11 @@ def test_small_huge_and_repeated_key_answers_give_the_same_operations(spark):
     padding = F.when(F.col("id") == 1, F.repeat(F.col("id").cast("string"), 129 << 20)).otherwise("")
     repeated = F.when(F.col("id") == 2, '", "note": "').otherwise("")
     answers = spark.range(3, numPartitions=1).select(
+        F.col("id").alias("fetch_id"),
         F.col("id").cast("string").alias("account"),
         F.lit("2024-07-01").cast("timestamp_ntz").alias("fetched_at"),
         F.concat(F.lit('{"note": "'), padding, repeated, listed).alias("body"),
     )
-    found = broker.history_operations(with_decoded(answers, {"content": broker.listed_entries("operations")}))
+    found = broker.history_operations(broker.fetched_histories(answers))
     wanted = (4, Decimal("123456789012345.123456"), None)
     assert values(found, "account", "position", "payment", "commission") == [(name, *wanted) for name in "012"]

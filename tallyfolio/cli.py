@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from itertools import groupby
 from urllib.parse import quote
 
@@ -23,6 +23,7 @@ from tallyfolio.plans.report_run import (
     run_overview,
     run_reports,
 )
+from tallyfolio.plans.shared_store import run_in_store
 from tallyfolio.queries.catalog import all_queries
 from tallyfolio.session import build_session
 from tallyfolio.sources.split_list import read_split_list
@@ -43,6 +44,7 @@ PRINTED_REPORTS = {
 }
 
 _SPLITS_HELP = "CSV, YAML or JSON file that lists the splits, used instead of the table"
+_ACCOUNT_TYPE_HELP = "report only on each owner's account of this type, such as Savings"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -74,12 +76,18 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", parents=[of_run], help="go from the input tables to all stored reports")
     report.add_argument("--source", choices=LEDGER_SOURCES, default="answers", help="where the ledger comes from")
-    report.add_argument("--account-type", help="report only on each owner's account of this type, such as Savings")
+    report.add_argument("--account-type", help=_ACCOUNT_TYPE_HELP)
     report.set_defaults(command=_report)
 
+    store = commands.add_parser("report-store", parents=[of_run], help="update a lasting CSV store and report from it")
+    store.add_argument("--account-type", help=_ACCOUNT_TYPE_HELP)
+    store.add_argument("--collected-since", type=datetime.fromisoformat, help="ignore older searches and charts (UTC)")
+    store.set_defaults(command=_report_store)
+
     folders = commands.add_parser("report-csv", parents=[of_run], help="the same reports from folders of CSV files")
     folders.add_argument("--quotes", required=True, help="folder of ISIN.csv price files, or of exported quotes")
     folders.add_argument("--market", help="folder of collected searches, charts and pages to refresh the prices from")
+    folders.add_argument("--accounts-from", help="Parquet table of the accounts to read, such as out/exported_accounts")
     folders.set_defaults(command=_report_csv)
 
     nightly = commands.add_parser("nightly", help="append the days that the stored valuation lacks")
@@ -111,15 +119,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _report(options: argparse.Namespace) -> None:
-    settings = RunSettings(
-        options.input, options.output, options.as_of, options.account, options.account_type, options.splits
-    )
-    _present(LEDGER_SOURCES[options.source](build_session(), settings), options)
+    _present(LEDGER_SOURCES[options.source](build_session(), _settings(options, options.account_type)), options)
+
+
+def _report_store(options: argparse.Namespace) -> None:
+    run = run_in_store(build_session(), _settings(options, options.account_type), options.collected_since)
+    _present(run.reports, options)
 
 
 def _report_csv(options: argparse.Namespace) -> None:
-    settings = RunSettings(options.input, options.output, options.as_of, options.account, split_file=options.splits)
-    _present(run_folder_reports(build_session(), settings, options.quotes, options.market), options)
+    run = run_folder_reports(build_session(), _settings(options), options.quotes, options.market, options.accounts_from)
+    _present(run, options)
+
+
+def _settings(options: argparse.Namespace, account_type: str | None = None) -> RunSettings:
+    return RunSettings(options.input, options.output, options.as_of, options.account, account_type, options.splits)
 
 
 def _present(run: Run, options: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Dividends and coupons as the issuers announced them, against those that the broker paid."""
+"""Dividends and coupons as the issuers announced them: those still to come, and those that the broker has paid."""
 
 from __future__ import annotations
 
@@ -7,30 +7,64 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.dates import day_of, month_of
-from tallyfolio.functions.numbers import money_total, total
+from tallyfolio.functions.dates import day_before, day_of, month_of
+from tallyfolio.functions.numbers import money_total, ratio, total
 from tallyfolio.operators.cash import done
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ledger import with_instruments
 from tallyfolio.operators.positions import HOLDING_KEY, by_month, open_positions
 from tallyfolio.operators.reconciliation import CASH_TOLERANCE
-from tallyfolio.operators.splits import adjust_for_splits
+from tallyfolio.operators.splits import adjust_for_splits, with_split_factor
 from tallyfolio.operators.trades import before
-from tallyfolio.settings import INCOME_TYPES
+from tallyfolio.settings import INCOME_TYPES, LEDGER_CURRENCY
 
 _PAYOUT = ["isin", "currency", "pay_date"]
 
 
+def standing_notices(announcements: DataFrame) -> DataFrame:
+    """The last notice per security and record ``date``, unless it cancels the payout."""
+    terms = F.struct("pay_date", "income_type", "amount_per_unit", F.lower("currency").alias("currency"))
+    notices = announcements.dropna(subset=["isin", "record_date"]).groupBy("isin", F.col("record_date").alias("date"))
+    notices = notices.agg(F.max_by(terms, F.struct("announced_at", "announcement_id")).alias("last"))
+    return notices.select("isin", "date", "last.*").where(F.col("amount_per_unit") > 0)
+
+
+def income_calendar(
+    announcements: DataFrame, trades: DataFrame, splits: DataFrame, rates: DataFrame, as_of: date
+) -> DataFrame:
+    """What each account can expect from ``as_of`` on, before tax, by the notices known that morning.
+
+    The units held at the end of the record date earn, even if they have been sold since. For a record date that is
+    still to come, the present holding is taken to last. ``units`` are those of the record date, in which the notice
+    states its amount. ``amount_rub`` is at the last known rate, and null for a currency without one.
+    """
+    due = standing_notices(announcements.where(F.col("announced_at") < as_of)).where(F.col("pay_date") >= as_of)
+    was_held = F.least("date", F.lit(day_before(as_of))).between(F.col("first_day"), F.col("last_day"))
+    spans = _held_spans(lookup(trades, due, ["isin"], "left_semi"), as_of)
+    earning = lookup(spans, with_split_factor(due, splits), ["isin"], "inner", was_held)
+    # There is a rate per foreign currency.
+    last_rates = F.broadcast(rates.where(F.col("date") == day_before(as_of)).select("currency", "rate"))
+    units = ratio("quantity", F.coalesce("factor", F.lit(1.0)))
+    amount = units * F.col("amount_per_unit")
+    return earning.join(last_rates, "currency", "left").select(
+        *HOLDING_KEY,
+        F.col("date").alias("record_date"),
+        "pay_date",
+        "income_type",
+        "currency",
+        units.alias("units"),
+        amount.alias("amount"),
+        F.when(F.col("currency") == LEDGER_CURRENCY, amount).otherwise(amount * F.col("rate")).alias("amount_rub"),
+    )
+
+
 def notices_in_force(announcements: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:
     """The last notice per security and record ``date``, unless it cancels or isn't due before ``as_of``.
 
     ``unit_price`` is the amount per unit of today, so that it applies to split-adjusted quantities.
     """
-    terms = F.struct("pay_date", F.col("amount_per_unit").alias("unit_price"), F.lower("currency").alias("currency"))
-    notices = announcements.groupBy("isin", F.col("record_date").alias("date"))
-    notices = notices.agg(F.max_by(terms, F.struct("announced_at", "announcement_id")).alias("last"))
-    notices = notices.select("isin", "date", "last.*", F.lit(1).alias("count")).dropna()
-    due = notices.where((F.col("unit_price") > 0) & (F.col("pay_date") < as_of))
+    due = standing_notices(announcements).where(F.col("currency").isNotNull() & (F.col("pay_date") < as_of))
+    due = due.withColumns({"unit_price": F.col("amount_per_unit"), "count": F.lit(1)})
     return adjust_for_splits(due, splits).select(*_PAYOUT, "date", "unit_price")
 
 
@@ -46,16 +80,9 @@ def reconcile_with_notices(payments: DataFrame, notices: DataFrame, trades: Data
 
     The units held at the end of the record date earn.
     """
-    in_order = Window.partitionBy(*HOLDING_KEY).orderBy("date")
-    spans = trades.groupBy(*HOLDING_KEY, "date").agg(total("count").alias("change")).select(
-        *HOLDING_KEY,
-        F.sum("change").over(in_order).alias("quantity"),
-        F.col("date").alias("first_day"),
-        F.date_sub(F.coalesce(F.lead("date").over(in_order), F.lit(as_of)), 1).alias("last_day"),
-    )
     was_held = F.col("date").between(F.col("first_day"), F.col("last_day"))
     recorded = notices.withColumn("month", month_of("date"))
-    earned = lookup(by_month(open_positions(spans)), recorded, ["isin", "month"], "inner", was_held)
+    earned = lookup(by_month(_held_spans(trades, as_of)), recorded, ["isin", "month"], "inner", was_held)
     earned = earned.groupBy("account", *_PAYOUT).agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("expected"))
 
     announced = notices.select(*_PAYOUT, F.lit(True).alias("announced")).distinct()
@@ -68,3 +95,15 @@ def reconcile_with_notices(payments: DataFrame, notices: DataFrame, trades: Data
         .when(F.round(F.abs(paid - expected), 6) > float(CASH_TOLERANCE), "amount")
     )
     return both.select("account", *_PAYOUT, paid, expected, problem.alias("problem")).dropna(subset="problem")
+
+
+def _held_spans(trades: DataFrame, as_of: date) -> DataFrame:
+    """The stretches of days with a positive ``quantity``, over all the FIGIs and currencies of a security."""
+    in_order = Window.partitionBy(*HOLDING_KEY).orderBy("date")
+    spans = trades.groupBy(*HOLDING_KEY, "date").agg(total("count").alias("change")).select(
+        *HOLDING_KEY,
+        F.sum("change").over(in_order).alias("quantity"),
+        F.col("date").alias("first_day"),
+        F.date_sub(F.coalesce(F.lead("date").over(in_order), F.lit(as_of)), 1).alias("last_day"),
+    )
+    return open_positions(spans)

@@ -41,19 +41,23 @@ def split_schedule(splits: DataFrame) -> DataFrame:
     )
 
 
-def adjust_for_splits(trades: DataFrame, splits: DataFrame) -> DataFrame:
-    """Multiply ``count`` and divide ``unit_price`` by the ``factor`` of each trade's ISIN and ``date``.
+def with_split_factor(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``factor``: how many units of today one unit of the row's ISIN and ``date`` is, null without later splits.
 
-    The schedule's ranges don't overlap, so the join finds at most one row for a trade. Cash is left alone.
+    The schedule's ranges don't overlap, so the join finds at most one for a row.
     """
     ranges = split_schedule(splits).select("isin", "valid_from", F.col("date").alias("valid_to"), "factor")
-    day, factor = F.col("date"), F.col("factor")
-    in_range = day.between(F.coalesce("valid_from", day), F.col("valid_to"))
-    adjusted = lookup(trades, ranges, ["isin"], where=in_range).withColumns(
+    in_range = F.col("date").between(F.coalesce("valid_from", "date"), F.col("valid_to"))
+    return lookup(rows, ranges, ["isin"], where=in_range).drop("valid_from", "valid_to")
+
+
+def adjust_for_splits(trades: DataFrame, splits: DataFrame) -> DataFrame:
+    """Multiply ``count`` and divide ``unit_price`` by each trade's split ``factor``. Cash is left alone."""
+    factor = F.col("factor")
+    return with_split_factor(trades, splits).withColumns(
         {
             "count": F.when(factor.isNull(), F.col("count")).otherwise(as_quantity(F.col("count") * factor)),
             "unit_price": ratio("unit_price", F.coalesce(factor, F.lit(1.0))),
             "factor": F.coalesce(factor, F.lit(1.0)),
         }
     )
-    return adjusted.drop("valid_from", "valid_to")

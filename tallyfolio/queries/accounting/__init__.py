@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.operators import cash, lots, net_worth, performance
+from tallyfolio.operators import cash, income, lots, net_worth, performance
 from tallyfolio.operators.ledger import build_ledger, current_operations
 from tallyfolio.operators.quotes import daily_quotes, trade_implied_quotes
 from tallyfolio.plans.book import Book
@@ -57,6 +57,15 @@ def foreign_holdings_in_roubles(spark: SparkSession, data_dir: str, *, as_of: da
     return cash.foreign_holdings_in_roubles(trades, cash.currency_rates(book.ledger, as_of), book.quotes, as_of)
 
 
+def income_calendar(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The dividends and coupons that each account can expect, from the issuers' notices and its holdings."""
+    tables = Tables(spark, data_dir)
+    (operations, book), splits = _operations_and_book(tables, as_of), tables["stock_splits"]
+    trades = cash.security_trades(operations, tables["instruments"], splits, CURRENCIES, as_of)
+    rates = cash.currency_rates(book.ledger, as_of)
+    return income.income_calendar(tables["income_announcements"], trades, splits, rates, as_of)
+
+
 def daily_cash_positions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each account's cash flow and balance per currency and day, rebuilt from its operations."""
     tables = Tables(spark, data_dir)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import day_of
 from tallyfolio.operators.quotes import daily_quotes
-from tallyfolio.plans import report_run
+from tallyfolio.plans import report_run, shared_store
 from tallyfolio.plans.book import Book, feed_ledger
-from tallyfolio.settings import AS_OF
+from tallyfolio.plans.export import EXPORTED_ACCOUNTS
+from tallyfolio.settings import AS_OF, COLLECTED_SINCE
 from tallyfolio.sources import folders
 from tallyfolio.sources.broker import balance_answers, cash_balances
 from tallyfolio.sources.split_list import write_split_list
@@ -36,16 +39,23 @@ def quote_folder_scan(
 
 
 def ledger_folder_scan(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    accounts: Sequence[str] | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """The per-account CSV ledgers as one typed table. Lines without a readable time are stored aside."""
     rejects = f"{output or scratch_folder(spark, 'scan')}/rejected_ledger_lines"
-    return _ledger_scan(spark, data_dir, folder).set_rejects_aside(rejects)
+    return _ledger_scan(spark, data_dir, folder, accounts).set_rejects_aside(rejects)
 
 
-def operations_csv_scan(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def operations_csv_scan(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, accounts: Sequence[str] | None = None
+) -> DataFrame:
     """What a scan of each account's CSV ledger finds: its operations, their time range and the lines it rejects."""
-    scan = _ledger_scan(spark, data_dir, folder)
+    scan = _ledger_scan(spark, data_dir, folder, accounts)
     return scan.lines.groupBy("account").agg(
         F.count("dt").alias("operations"),
         F.min("dt").alias("first_dt"),
@@ -88,8 +98,30 @@ def export_round_trip(
     write_split_list(Tables(spark, data_dir)["stock_splits"], split_file)
     report_run.run_reports(spark, report_run.RunSettings(data_dir, output, as_of, split_file=split_file))
     settings = report_run.RunSettings(f"{output}/operations", f"{output}/from_exports", as_of, split_file=split_file)
-    again = report_run.run_folder_reports(spark, settings, f"{output}/quotes")
-    return report_run.holdings_overview(again, folders.scan_quote_folder(spark, f"{output}/quotes").rows)
+    exported = f"{output}/{EXPORTED_ACCOUNTS}"
+    again = report_run.run_folder_reports(spark, settings, f"{output}/quotes", account_table=exported)
+    return report_run.holdings_overview(again, again["quotes"])
+
+
+def shared_store_report_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    account_type: str | None = "Main",
+    accounts: Sequence[str] | None = None,
+    collected_since: datetime = COLLECTED_SINCE,
+    as_of: date = AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Run for all accounts and then for chosen ones in one store; return the positions and whose prices they have.
+
+    The second run chooses the ``accounts`` if some are given, and otherwise those of ``account_type``. It uses only
+    the searches and charts from ``collected_since`` on, so other securities keep the prices that the first run left.
+    """
+    everyone = report_run.RunSettings(data_dir, output or scratch_folder(spark, "store"), as_of)
+    chosen = replace(everyone, accounts=accounts, account_type=None if accounts else account_type)
+    first = shared_store.run_in_store(spark, everyone)
+    return shared_store.latest_prices_by_run(first, shared_store.run_in_store(spark, chosen, collected_since))
 
 
 def account_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -121,7 +153,9 @@ def _quote_scan(spark: SparkSession, data_dir: str, folder: str | None) -> folde
     return folders.scan_quote_files(Tables(spark, data_dir)["quote_files"])
 
 
-def _ledger_scan(spark: SparkSession, data_dir: str, folder: str | None) -> folders.Scan:
+def _ledger_scan(
+    spark: SparkSession, data_dir: str, folder: str | None, accounts: Sequence[str] | None
+) -> folders.Scan:
     if folder:
-        return folders.scan_ledger_folder(spark, folder)
-    return folders.scan_ledger_files(Tables(spark, data_dir)["ledger_files"])
+        return folders.scan_ledger_folder(spark, folder, accounts)
+    return folders.scan_ledger_files(Tables(spark, data_dir)["ledger_files"], accounts)

@@ -1,10 +1,13 @@
 """Defaults and vocabulary shared by the jobs. No job reads the clock."""
 
-from datetime import date
+from datetime import date, datetime
 
 # The report date of the ready-made queries. Reports end on the day before it.
 AS_OF = date(2024, 7, 1)
 
+# A later run in a shared store takes the quote site's searches and charts from before this moment for outdated.
+COLLECTED_SINCE = datetime(2024, 7, 8, 2)
+
 # The models forecast the last quarter before the report date, so that they can be judged by what happened.
 FORECAST_FROM = date(2024, 4, 1)
 

@@ -318,6 +318,7 @@ def _announcements(random: Random) -> list[dict]:
             "isin": _mostly(random, random.choice(ISINS)),
             "record_date": _mostly(random, paid - timedelta(days=random.choice([0, 3]))),
             "pay_date": _mostly(random, paid),
+            "income_type": ["Dividend", "Coupon", None][number % 3],
             "amount_per_unit": _mostly(random, 1.4, 0, None, -1, share=0.2),
             "currency": _mostly(random, "RUB", "rub", "USD", None, share=0.2),
             "announced_at": FIRST_DAY + timedelta(days=random.randrange(2)),

@@ -8,12 +8,15 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
+
+from tallyfolio.llm.periodic_runs import find_runs
 
 # Common passwords, then the stand-ins and status words that follow a credential's name in manuals and logs.
 COMMON_VALUES = """
@@ -42,14 +45,14 @@ _KEY_PLACES = {
 }
 _KEY_STEPS = {(0, -2), (0, 2), (-1, -1), (-1, 1), (1, -1), (1, 1)}
 
-_DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
-_DATE_ORDERS = ((_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR))
+_DAY, _MONTH, _YEARS = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", ("(?:19|20)[0-9]{2}", "[0-9]{2}")
+_DATE_ORDERS = [date for year in _YEARS for date in ((year, _MONTH, _DAY), (_DAY, _MONTH, year), (_MONTH, _DAY, year))]
 # Each form of date, with the number of its values.
 _DATES = [(re.compile(rf"(?=({a}([-/._]?){b}\2{c}))"), 366 * 200) for a, b, c in _DATE_ORDERS]
 _DATES.append((re.compile("(?=((?:19|20)[0-9]{2}))"), 200))
 
-# A repeat's unit has at most this many characters, which keeps the search linear in the value's length.
-LONGEST_UNIT = 32
+# Units of repeats up to this length are priced straight away, and longer ones once they matter. No result changes.
+_SHORT_UNIT = 16
 
 # What it costs to say which of the four patterns comes next.
 _PATTERN_BITS = 2.0
@@ -72,6 +75,12 @@ def character_bits(character: str) -> float:
     return math.log2(next((len(alphabet) for alphabet in _ALPHABETS if character in alphabet), _OTHER_CHARACTERS))
 
 
+def readings(value: str) -> list[str]:
+    """The spellings in which words are looked for: in lower case, and also with lookalikes read as letters."""
+    lowered = value.translate(_LOWER_ASCII)
+    return list(dict.fromkeys([lowered, lowered.translate(LOOKALIKES)]))
+
+
 class _OpenRun:
     """The places where a walk or repeat that is still going on may best have begun.
 
@@ -94,39 +103,35 @@ class _OpenRun:
 
 
 class GuessModel:
-    """An attacker who tries ``COMMON_VALUES`` and then ``words``, in that order."""
+    """An attacker who tries ``COMMON_VALUES`` and then further words, by their ``ranks`` from 1."""
 
-    def __init__(self, words: Sequence[str] = ()) -> None:
-        self._dictionary = ahocorasick.Automaton()
-        for rank, word in enumerate(dict.fromkeys([*COMMON_VALUES, *words]), 1):
+    def __init__(self, ranks: Mapping[str, float] | None = None) -> None:
+        later = {word: len(COMMON_VALUES) + rank for word, rank in (ranks or {}).items()}
+        self._dictionary, self._unit_bits = ahocorasick.Automaton(), {}
+        for word, rank in (later | {word: rank for rank, word in enumerate(COMMON_VALUES, 1)}).items():
             self._dictionary.add_word(word, (len(word), math.log2(rank)))
         self._dictionary.make_automaton()
-        self._unit_bits = lru_cache(maxsize=4096)(self.bits)
 
     def bits(self, value: str) -> float:
         """The base-2 logarithm of the guesses that find ``value``."""
         return sum(segment.bits for segment in self.segments(value))
 
     def segments(self, value: str) -> list[Segment]:
-        """The cheapest segmentation, by dynamic programming over the value's prefixes."""
-        ending_at = defaultdict(list)
+        """The cheapest segmentation.
+
+        A repeat's unit may have any length, and each of its rotations is another unit with a cost of its own. So long
+        units first enter at a lower bound, and only the chosen ones are priced. If they meet their bounds, nothing can
+        be cheaper. Otherwise the search is repeated with what it has learned.
+        """
+        matches, periods, priced_up_to = defaultdict(list), _square_periods(value), _SHORT_UNIT
         for match in self.matches(value):
-            ending_at[match.end].append(match)
-        costs, last = [0.0], [None]
-        runs = zip(self._repeats(value, costs), _walks(value, costs))
-        for end, (repeats, walks) in enumerate(runs, 1):
-            brute = Segment("brute", end - 1, end, character_bits(value[end - 1]))
-            options = [*ending_at.pop(end, ()), *repeats, *walks, brute]
-            last.append(min(options, key=lambda option: costs[option.start] + option.bits))
-            costs.append(costs[last[end].start] + last[end].bits)
-        chosen, end = [], len(value)
-        while end:
-            segment, end = last[end], last[end].start
-            if chosen and segment.pattern == chosen[-1].pattern == "brute":
-                following = chosen.pop()
-                segment = segment._replace(end=following.end, bits=segment.bits + following.bits)
-            chosen.append(segment)
-        return chosen[::-1]
+            matches[match.end].append(match)
+        while True:
+            chosen = _cheapest(value, matches, periods, partial(self._known_bits, priced_up_to))
+            repeats = [(value[start:end], bits) for pattern, start, end, bits in chosen if pattern == "repeat"]
+            if sum(self._repeat_bits(text) - bits for text, bits in repeats) < 1e-6:
+                return chosen
+            priced_up_to *= 2
 
     def matches(self, value: str) -> Iterator[Segment]:
         """The words and dates in a value. They may overlap."""
@@ -134,8 +139,8 @@ class GuessModel:
             yield match._replace(bits=match.bits + _PATTERN_BITS)
 
     def _words(self, value: str) -> Iterator[Segment]:
-        lowered = value.translate(_LOWER_ASCII)
-        for reading in dict.fromkeys([lowered, lowered.translate(LOOKALIKES)]):
+        lowered = readings(value)[0]
+        for reading in readings(value):
             for last, (length, rank_bits) in self._dictionary.iter(reading):
                 span = slice(last + 1 - length, last + 1)
                 capitals = sum(map(str.__ne__, value[span], lowered[span]))
@@ -143,22 +148,63 @@ class GuessModel:
                 case_bits = min(capitals, 1) if value[span].isupper() else capitals
                 yield Segment("word", span.start, span.stop, rank_bits + case_bits + disguised)
 
-    def _repeats(self, value: str, costs: list[float]) -> Iterator[list[Segment]]:
-        """For each prefix in turn, the best repeat of each unit that ends it, given the shorter prefixes' ``costs``.
-
-        A repeat costs its unit, which isn't itself a repeat, and the number of copies.
-        """
-        going_on: dict[int, dict[str, _OpenRun]] = {}
-        for end in range(1, len(value) + 1):
-            found, runs, before = [], going_on.pop(end, {}), end - 1
-            while (before := value.rfind(value[end - 1], end - 1 - min(end // 2, LONGEST_UNIT), before)) >= 0:
-                unit = value[before + 1 : end]
-                if value.endswith(2 * unit, 0, end) and unit not in (2 * unit)[1:-1]:
-                    run = going_on.setdefault(end + len(unit), {})[unit] = runs.get(unit) or _OpenRun()
-                    start, cost = run.cheapest(end - 2 * len(unit), costs[end - 2 * len(unit)], end)
-                    bits = cost - costs[start] - math.log2(len(unit)) + self._unit_bits(unit) + _PATTERN_BITS
-                    found.append(Segment("repeat", start, end, bits))
-            yield found
+    def _known_bits(self, priced_up_to: float, unit: str) -> float | None:
+        if unit not in self._unit_bits and len(unit) <= priced_up_to:
+            self._unit_bits[unit] = self.bits(unit)
+        return self._unit_bits.get(unit)
+
+    def _repeat_bits(self, text: str) -> float:
+        """A repeat costs its unit, which isn't itself a repeat, and the number of copies."""
+        period = (2 * text).index(text, 1)
+        return self._known_bits(math.inf, text[:period]) + math.log2(len(text) / period) + _PATTERN_BITS
+
+
+def _cheapest(value: str, matches: Mapping, periods: Mapping, known_bits: Callable) -> list[Segment]:
+    """Dynamic programming over the value's prefixes, given the ``matches`` and squares that end each."""
+    costs, last = [0.0], [None]
+    runs = zip(_repeats(value, costs, periods, known_bits), _walks(value, costs))
+    for end, (repeats, walks) in enumerate(runs, 1):
+        brute = Segment("brute", end - 1, end, character_bits(value[end - 1]))
+        options = [*matches.get(end, ()), *repeats, *walks, brute]
+        last.append(min(options, key=lambda option: costs[option.start] + option.bits))
+        costs.append(costs[last[end].start] + last[end].bits)
+    chosen, end = [], len(value)
+    while end:
+        segment, end = last[end], last[end].start
+        if chosen and segment.pattern == chosen[-1].pattern == "brute":
+            following = chosen.pop()
+            segment = segment._replace(end=following.end, bits=segment.bits + following.bits)
+        chosen.append(segment)
+    return chosen[::-1]
+
+
+def _square_periods(value: str) -> dict[int, list[int]]:
+    """For each prefix, the lengths of the units of which it ends with two copies."""
+    periods = defaultdict(list)
+    for start, length, period in find_runs(np.array([-1, *map(ord, value), -2]), 2, 2).T.tolist():
+        for end in range(start - 1 + 2 * period, start + length):
+            periods[end].append(period)
+    return periods
+
+
+def _repeats(value: str, costs: list[float], periods: Mapping, known_bits: Callable) -> Iterator[list[Segment]]:
+    """For each prefix in turn, the best repeat of each unit that ends it, given the shorter prefixes' ``costs``.
+
+    A unit without ``known_bits`` costs at least what its first copy has added to the prefix before it.
+    """
+    going_on: dict[tuple[int, int], tuple[_OpenRun, float]] = {}
+    for end in range(1, len(value) + 1):
+        found = []
+        for period in periods.get(end, ()):
+            latest = end - 2 * period
+            if (end, period) not in going_on:
+                unit_bits = known_bits(value[end - period : end]) or costs[end - period] - costs[latest]
+                going_on[end, period] = _OpenRun(), unit_bits
+            run, unit_bits = going_on[end + period, period] = going_on.pop((end, period))
+            start, cost = run.cheapest(latest, costs[latest], end)
+            bits = cost - costs[start] - math.log2(period) + unit_bits + _PATTERN_BITS
+            found.append(Segment("repeat", start, end, bits))
+        yield found
 
 
 def _dates(value: str) -> Iterator[Segment]:

@@ -70,7 +70,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
-    return secrets.scan_secrets(docs, secrets.common_words(docs)).select(
+    return secrets.scan_secrets(docs, secrets.ranked_words(docs)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.FIXED_KINDS],
         F.sha2(listed(of_kinds(*secrets.FIXED_KINDS)), 256).alias("base_sha256"),

@@ -5,22 +5,23 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import time
 from collections import Counter
 from functools import cache
-from itertools import combinations, groupby, pairwise
+from itertools import combinations, groupby, pairwise, takewhile
 from random import Random
 
 import pytest
 
 from tallyfolio.llm import queries, secrets
-from tallyfolio.llm.guessing import GuessModel, Segment, character_bits, key_step
+from tallyfolio.llm.guessing import COMMON_VALUES, GuessModel, Segment, character_bits, key_step
 from tests.compare import executed_plan
 from tests.llm.corpus import folder, passed_through, prose, table, tuples
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FIXED = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
 STRONG = "Zq8#vT2!mX5^"
-MODEL = GuessModel(["horse", "battery", "staple"])
+MODEL = GuessModel({"horse": 1, "battery": 2, "staple": 3})
 
 
 def assert_fixed_kinds_found(spark, data_dir: str, rows) -> None:
@@ -104,6 +105,44 @@ def test_no_segmentation_is_cheaper_than_the_one_found():
         assert all(a.end == b.start for a, b in pairwise(segments))
 
 
+@cache
+def plain_bits(value: str) -> float:
+    """The least cost over every word, date, walk and repeat of any unit, with each unit priced in the same way."""
+    steps = list(MODEL.matches(value))
+    for start in range(len(value)):
+        walk = start + 1 + len(list(takewhile(lambda keys: key_step(*keys), pairwise(value[start:]))))
+        walks = (part for part in every_walk_and_repeat(value[start:walk]) if part.pattern == "walk" and not part.start)
+        steps += [part._replace(start=start, end=start + part.end) for part in walks]
+        for period in range(1, (len(value) - start) // 2 + 1):
+            unit, copies = value[start : start + period], 2
+            while value.startswith(unit * copies, start) and unit not in (2 * unit)[1:-1]:
+                bits = 2 + plain_bits(unit) + math.log2(copies)
+                steps.append(Segment("repeat", start, start + period * copies, bits))
+                copies += 1
+    steps += [Segment("brute", at, at + 1, character_bits(character)) for at, character in enumerate(value)]
+    costs = [0.0] + [math.inf] * len(value)
+    for step in sorted(steps, key=lambda step: step.start):
+        costs[step.end] = min(costs[step.end], costs[step.start] + step.bits)
+    return costs[-1]
+
+
+def test_repeats_of_long_units_equal_brute_force():
+    assert MODEL.bits(("password" * 4 + "1") * 4) == pytest.approx(13.32, abs=0.01)
+    random, atoms = Random(5), ["password", "1999", "asdf", "aaaaa", "h0rse", "é", "#", "7", "xyxyxy", "24.06.87"]
+    for length in (17, 33, 34, 47, 64, 90, 131, 200):
+        unit = "".join(random.choices(atoms, k=length))[:length]
+        for value in (unit * 3, "admin" + (unit * 4)[7 : -length // 2] + "2020"):
+            assert GuessModel({"horse": 1}).bits(value) == pytest.approx(plain_bits(value))
+
+
+def test_a_very_long_value_of_long_units_is_priced_in_seconds():
+    started, unit = time.process_time(), Random(6).randbytes(4500).hex()
+    assert MODEL.bits(unit * 5) == pytest.approx(MODEL.bits(unit) + 2 + math.log2(5))
+    assert MODEL.bits((unit * 6)[:50_000]) < 1.6 * MODEL.bits(unit)
+    assert MODEL.bits(("a" * 9999 + "#") * 5) == pytest.approx(4 + math.log2(26 * 9999 * 100 * 5))
+    assert time.process_time() - started < 60
+
+
 def test_only_hard_values_in_a_credentials_place_are_added(spark):
     leaks = [
         f"é DB_PWD={STRONG}",
@@ -131,19 +170,28 @@ def test_only_hard_values_in_a_credentials_place_are_added(spark):
         if found["kind"] == "credential"
     ]
     assert sorted(added) == [(doc_id, STRONG) for doc_id in range(len(leaks))]
-    assert executed_plan(scanned.where("size(findings) > 0")).count("ArrowEvalPython") == 1
+    assert not re.search("Python|Arrow", executed_plan(scanned.where("size(findings) > 0")))
 
 
 def test_the_corpus_teaches_words_but_not_its_leaks(spark):
     texts = ["Das ist unverschlüsselt, ganz unverschlüsselt."] * 2 + ["pwd: unverschlüsselt"] + ["pwd: xkqjzvbwpf"] * 9
     docs = table(spark, enumerate(texts))
-    words = secrets.common_words(docs, 3)
-    assert words == ["unverschlüsselt", "das", "ganz"]
-    for dictionary, first_flagged in (((), 2), (words, 3)):
+    words = secrets.ranked_words(docs)
+    assert dict(tuples(words)) == {"unverschlüsselt": 1, "das": 3, "ganz": 3, "ist": 3}
+    for dictionary, first_flagged in ((None, 2), (words, 3)):
         flagged = secrets.scan_secrets(docs, dictionary).where("size(findings) > 0")
         assert sorted(row.doc_id for row in flagged.collect()) == list(range(first_flagged, 12))
 
 
+def test_a_word_of_any_rank_and_length_is_priced_as_a_word_also_beside_a_secret(spark):
+    random, rare = Random(7), "quinzomarvelophagistikon"
+    common = " ".join({"".join(random.choices("bcdfghjklm", k=7)) for _ in range(40_000)})
+    docs = table(spark, [(1, common), (2, common), (3, f"{rare} {'ab12' * 8} AKIA"), (4, f"pwd={rare.capitalize()}")])
+    found = dict(tuples(secrets.scan_secrets(docs, secrets.ranked_words(docs), min_bits=0)))
+    bits = 2 + 1 + math.log2(len(COMMON_VALUES) + len(common.split()) + 1.5)
+    assert [(hit["patterns"], hit["guess_bits"]) for hit in found[4]] == [("word", pytest.approx(bits))]
+
+
 def test_redaction_merges_overlaps_and_reads_long_values_whole(spark):
     key, long_value = Random(3).randbytes(16).hex(), Random(4).randbytes(30_000).hex()
     cases = {

@@ -40,8 +40,8 @@ def dedup_lines(
     bounds = set((lines.agg(F.percentile_approx(holder, shares)).first()[0] or [])[1:])
     batch = sum((F.when(holder > bound, 0).otherwise(1) for bound in bounds), F.lit(0))
     for number in range(len(bounds) + 1):
-        runs.add(number, _owners(lines.where(batch == number)))
-    return _without_shared_lines(docs, lines, runs, min_documents)
+        runs.add(number, _holders(lines.where(batch == number)), min_documents)
+    return _without_shared_lines(docs, lines, runs.read(), min_documents)
 
 
 def dedup_batch(
@@ -49,12 +49,13 @@ def dedup_batch(
 ) -> DataFrame:
     """Add a new batch of a growing corpus to lasting ``runs``, and return it as ``dedup_lines`` would.
 
-    A key stays in the first batch that had it, in the largest id there. Holders are counted in this batch, plus the
-    owner; with the default of 2 every later holder loses the line. Repeating a batch gives the same rows again.
+    A key stays in the first batch that had it, in the largest id there. Its holders are counted over this batch and
+    all earlier ones, so give each the same ``min_documents``. With the default of 2 every later holder loses the
+    line. Only the batch is shuffled, and repeating the last one gives the same rows again.
     """
     lines = _keyed_lines(docs, min_chars)
-    runs.add(batch, _owners(lines))
-    return _without_shared_lines(docs, lines, runs, min_documents)
+    runs.add(batch, _holders(lines), min_documents)
+    return _without_shared_lines(docs, lines, runs.look_up(lines), min_documents)
 
 
 def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -65,15 +66,14 @@ def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return materialize(lines.select("key", "place", line_hash), "lines")
 
 
-def _owners(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("line_hash").agg(F.max("key.doc_id").alias("owner"))
+def _holders(lines: DataFrame) -> DataFrame:
+    held = lines.select("line_hash", "key.doc_id").distinct()
+    return held.groupBy("line_hash").agg(F.max("doc_id").alias("owner"), F.count("*").alias("holders"))
 
 
-def _without_shared_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns, min_documents: int) -> DataFrame:
-    borrowed = lookup(lines, runs.read(), ["line_hash"], "inner", ~F.col("key.doc_id").eqNullSafe(F.col("owner")))
-    borrowed = materialize(borrowed.drop("owner"), "borrowed-lines")
-    borrowers = borrowed.select("line_hash", "key.doc_id").distinct().groupBy("line_hash").count()
-    dropped = lookup(borrowed, borrowers.where(F.col("count") + 1 >= min_documents), ["line_hash"], "left_semi")
+def _without_shared_lines(docs: DataFrame, lines: DataFrame, known: DataFrame, min_documents: int) -> DataFrame:
+    shared = materialize(known.where(F.col("holders") >= min_documents).drop("holders"), "shared-lines")
+    dropped = lookup(lines, shared, ["line_hash"], "left_semi", ~F.col("key.doc_id").eqNullSafe(F.col("owner")))
     dropped = materialize(dropped.groupBy("key").agg(F.collect_set("place").alias("dropped")), "dropped-lines")
 
     rows = with_decisions(docs.drop("n_lines", "n_dropped"), document_key(), dropped, "left")

@@ -11,14 +11,16 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import with_decoded
 from tallyfolio.storage.files import is_complete, list_names, mark_complete
 
 _RUN_NAME = re.compile(r"level(\d+)-(\d+)-(\d+)-buckets(\d+)-[0-9a-f]{32}")
 
 
 class Run(NamedTuple):
-    """The lines that batches ``first`` to ``last`` were the first to bring."""
+    """What batches ``first`` to ``last`` have added."""
 
     level: int
     first: int
@@ -29,11 +31,11 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class LineRuns:
-    """A folder of runs: Parquet tables of ``line_hash`` and ``owner``, bucketed and sorted by the hash.
+    """A folder of runs: Parquet tables of ``line_hash``, ``owner`` and ``holders``, bucketed and sorted by the hash.
 
-    Every hash is in exactly one live run. A batch is shuffled into the same buckets and merged past each run, so
-    the runs, which are the bulk, are never shuffled again. Whenever a level has ``fanout`` runs they become one of
-    the next level, which keeps their number logarithmic in that of the batches.
+    A line's owner is that of its oldest run, and its holders add up over all runs. A batch is shuffled into the runs'
+    buckets and merged past each of them, so no batch shuffles the runs, which are the bulk. Whenever a level has
+    ``fanout`` runs they become one of the next level, which keeps their number logarithmic in that of the batches.
 
     A run counts once it is wholly written, so a stopped job can be run again. Nothing is deleted: runs that a
     wider one covers are only ignored. One job at a time may add batches.
@@ -54,31 +56,52 @@ class LineRuns:
                 live.append(run)
         return live
 
-    def add(self, batch: int, lines: DataFrame) -> None:
-        """Store those of a batch's distinct ``lines`` that no run has yet.
+    def add(self, batch: int, lines: DataFrame, enough: int = 1) -> None:
+        """Store a batch's distinct ``lines``, but for those of which some run already has ``enough`` holders.
 
         Batches are numbered upwards from 0. One whose number isn't above the last is a retry and adds nothing.
         """
         runs = self.live()
         if not runs or batch > runs[-1].last:
-            fresh = lines.select("line_hash", "owner").repartition(self.buckets, "line_hash")
+            fresh = lines.select("line_hash", "owner", "holders").repartition(self.buckets, "line_hash")
+            # As a generated column, this keeps Spark from moving the joins to before the batch is in its buckets.
+            fresh = with_decoded(fresh, {"enough": F.lit(enough)})
+            is_settled = F.expr("line_hash = its_hash AND its_holders >= enough")
             for run in runs:
-                fresh = fresh.join(self._open(run).hint("merge"), "line_hash", "left_anti")
-            self._write(fresh, 0, batch, batch)
+                fresh = fresh.join(self._to_merge(run), is_settled, "left_anti")
+            self._write(fresh.drop("enough"), 0, batch, batch)
         self._compact()
 
+    def look_up(self, lines: DataFrame) -> DataFrame:
+        """``read`` for only the hashes of some ``lines``, by merging them past each run. An unknown one has nulls."""
+        found = lines.select("line_hash").distinct().repartition(self.buckets, "line_hash")
+        found = found.withColumns(dict.fromkeys(["owner", "holders"], F.lit(None).cast("long")))
+        for run in self.live():
+            found = found.join(self._to_merge(run), F.expr("line_hash = its_hash"), "left").select(
+                "line_hash",
+                F.nvl2("holders", "owner", "its_owner").alias("owner"),
+                F.coalesce(F.col("holders") + F.col("its_holders"), "holders", "its_holders").alias("holders"),
+            )
+        return found
+
     def read(self) -> DataFrame:
-        """Every line hash so far, with the owner that its first batch gave it."""
-        runs = self.live()
-        return self._union(runs) if runs else self.spark.sql("SELECT X'' AS line_hash, 0L AS owner WHERE false")
+        """Every line hash so far, with its ``owner`` and its ``holders``, which are exact until they are enough."""
+        nothing = "SELECT X'' AS line_hash, 0L AS owner, 0L AS holders WHERE false"
+        return self._merged(runs) if (runs := self.live()) else self.spark.sql(nothing)
 
     def _compact(self) -> None:
         while len(newest := self.live()[-self.fanout :]) == self.fanout > 1 and newest[0].level == newest[-1].level:
-            merged = self._union(newest).repartition(self.buckets, "line_hash")
-            self._write(merged, newest[0].level + 1, newest[0].first, newest[-1].last)
+            self._write(self._merged(newest), newest[0].level + 1, newest[0].first, newest[-1].last)
+
+    def _to_merge(self, run: Run) -> DataFrame:
+        return self._open(run).toDF("its_hash", "its_owner", "its_holders").hint("merge")
 
-    def _union(self, runs: list[Run]) -> DataFrame:
-        return reduce(lambda rows, more: rows.union(more), map(self._open, runs))
+    def _merged(self, runs: list[Run]) -> DataFrame:
+        if len(runs) == 1:
+            return self._open(runs[0])
+        rows = reduce(DataFrame.unionByName, [self._open(run).withColumn("since", F.lit(run.first)) for run in runs])
+        by_line = rows.repartition(self.buckets, "line_hash").groupBy("line_hash")
+        return by_line.agg(F.min_by("owner", "since").alias("owner"), F.sum("holders").alias("holders"))
 
     def _write(self, lines: DataFrame, level: int, first: int, last: int) -> None:
         path = f"{self.folder}/level{level}-{first}-{last}-buckets{self.buckets}-{uuid.uuid4().hex}"
@@ -91,8 +114,8 @@ class LineRuns:
         location = run.path.replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as table:
             self.spark.sql(
-                f"CREATE TABLE {table} (line_hash binary, owner long) USING parquet CLUSTERED BY (line_hash) "
-                f"SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE {table} (line_hash binary, owner long, holders long) USING parquet "
+                f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(table)
 

@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallyfolio.llm import queries, sql
+from tallyfolio.llm import line_dedup, queries, sql
 from tallyfolio.llm.line_dedup import dedup_batch, dedup_lines
 from tallyfolio.llm.line_runs import LineRuns
 from tests.compare import assert_same_rows, executed_plan, run_sql
-from tests.llm.corpus import passed_through, table, tuples
+from tests.llm.corpus import lower_ascii, passed_through, table, tuples
 
 NOTICE = "All rights are réserved"
 
 
 def hashes(spark, start: int, end: int, owner: int):
-    return spark.range(start, end).selectExpr("unhex(md5(string(id))) AS line_hash", f"{owner}L AS owner")
+    columns = "unhex(md5(string(id))) AS line_hash", f"{owner}L AS owner", "1L AS holders"
+    return spark.range(start, end).selectExpr(*columns)
 
 
-def test_results_equal_their_sql(spark, corpus):
+def plain_dedup(rows: list[tuple]) -> list[tuple]:
+    def key(line: str) -> str:
+        return lower_ascii(line.strip(" \t\n\x0b\x0c\r"))
+
+    holders, cleaned = defaultdict(set), []
+    for number, text, _ in rows:
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(-math.inf if number is None else number)
+    owners = {line: max(held) for line, held in holders.items() if len(line) >= 20 and len(held) >= 3}
+    for number, text, _ in rows:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if owners.get(key(line), number) == number]
+        digest = hashlib.sha256("\n".join(kept).encode()).hexdigest()
+        cleaned.append((number, len(lines), len(lines) - len(kept), digest))
+    return cleaned
+
+
+def test_results_equal_their_sql_and_brute_force(spark, corpus):
     found = queries.deduplicated_lines(spark, corpus.folder)
     assert_same_rows(found, run_sql(corpus.folder, sql.DEDUPLICATED_LINES, ["documents"]))
+    assert Counter(tuples(found)) == Counter(plain_dedup(corpus.rows))
     assert not re.search("Python|Arrow|SinglePartition", executed_plan(found))
 
 
@@ -54,6 +76,32 @@ def test_a_growing_corpus_keeps_each_line_where_it_came_first(spark, tmp_path):
         assert tuples(dedup_batch(second, runs, 1), "text") == [("new",)]
 
 
+def test_a_line_that_comes_once_per_batch_goes_from_its_third_holder_on(spark, tmp_path, settings, monkeypatch):
+    runs, plans, store, write = LineRuns(spark, str(tmp_path), buckets=3), [], line_dedup.materialize, LineRuns._write
+
+    def next_batch(number: int) -> list[tuple]:
+        return tuples(dedup_batch(table(spark, [(number, f"own\n{NOTICE}")]), runs, number, min_documents=3), "text")
+
+    assert [next_batch(number) for number in range(4)] == [[(f"own\n{NOTICE}",)]] * 2 + [[("own",)]] * 2
+
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows, name: plans.append(rows) or store(rows, name))
+    monkeypatch.setattr(LineRuns, "_write", lambda self, rows, *place: plans.append(rows) or write(self, rows, *place))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert next_batch(4) == [("own",)]
+        above = [steps for rows in plans for steps in steps_above(executed_plan(rows), "line_run_")]
+    assert len(above) == 5 and all("SortMergeJoin" in steps and "Exchange" not in steps for steps in above)
+
+
+def steps_above(plan: str, source: str) -> list[str]:
+    """For each scan of a source, the steps of the plan that its rows pass through."""
+    path, found = {}, []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = {level: step for level, step in path.items() if level < depth} | {depth: line}
+        found += ["\n".join(path.values())] * (source in line)
+    return found
+
+
 def test_runs_stay_disjoint_sorted_and_few(spark, tmp_path):
     runs = LineRuns(spark, str(tmp_path), buckets=2, fanout=2)
     assert runs.read().isEmpty()

@@ -2,8 +2,10 @@
 
 The model grows with the corpus, so no task holds it. Documents are bundled into blocks. Each block sends its
 distinct n-grams, with their training counts there, to shards of the hash range, which add the counts up and send
-the totals back. The block then builds the part of the automaton that its texts can reach, and walks it. However
-frequent an n-gram is, it travels once per block.
+the totals back. The block then builds the part of the automaton that its texts can reach, and walks it.
+
+An n-gram that most blocks have would bring its shard a row from each of them. So a bounded number of the commonest
+never go to a shard: they are added up within each task and then across tasks, and every task is given their totals.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,15 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.llm.documents import doc_id, whole_text
-from tallyfolio.llm.ngrams import BackoffAutomaton, Block
+from tallyfolio.llm.ngrams import BackoffAutomaton, Block, Level
 from tallyfolio.llm.text_arrays import text_ranges
-from tallyfolio.operators.joins import spread_by
 from tallyfolio.session import default_settings, shuffle_partitions
 from tallyfolio.storage.scratch import materialize
 
-# A block's automaton takes about thirty times the size of its text. Neither size changes a score.
+# A block's automaton takes about thirty times the size of its text. None of these sizes changes a score.
 BLOCK_BYTES = 3 << 20
 SHARD_TOKENS = 1 << 20
+TASK_TOKENS = 1 << 23
+
+# Of each length, about as many n-grams as there are blocks count as common, but within these bounds.
+COMMON_NGRAMS = (1 << 10, 1 << 21)
+_COMMON_PER_BLOCK = 1 << 15
 
 _BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, vocabulary binary, tokens binary"
 _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
@@ -61,31 +68,77 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3, block_byt
     texts = docs.select(doc_id(), F.coalesce(training, F.lit(False)).alias("training"), whole_text().alias("text"))
     blocks = texts.mapInArrow(partial(_bundle, block_bytes), _BLOCKS)
     blocks = _stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    sizes = blocks.select(F.inline(F.arrays_zip("training", "lengths")))
-    sizes = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("training"), F.col("lengths"))))
-    tokens, train_tokens = (size or 0 for size in sizes.first())
-
-    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(tokens / SHARD_TOKENS))
-    totals = [_corpus_counts(blocks, length, shards) for length in range(1, order + 1)]
-    known_words = totals[0].agg(F.sum("distinct")).first()[0] or 0
-    rows = spread_by(blocks, "block")
+    sizes = blocks.select("block", F.inline(F.arrays_zip("training", "lengths")))
+    task, place = F.shiftright("block", 33), F.col("block") % (1 << 33)
+    learned = F.when(F.col("training"), F.col("lengths"))
+    sizes = sizes.agg(F.sum("lengths"), F.sum(learned), F.max(task) + 1, F.max(place) + 1)
+    tokens, train_tokens, tasks, per_task = (size or 0 for size in sizes.first())
+    # With nearly consecutive numbers, blocks can be dealt evenly, where their hashes would overfill some partitions.
+    blocks = blocks.withColumn("block", (task * per_task + place).cast("int"))
+
+    partitions = max(shuffle_partitions(docs.sparkSession), math.ceil(tokens / TASK_TOKENS))
+    shards = partitions * max(1, math.ceil(tokens / SHARD_TOKENS / partitions))
+    routes = [_Routes(shards, *common) for common in _common_ngrams(blocks, order, tasks * per_task)]
+    totals = [_corpus_counts(blocks, length, route, partitions) for length, route in enumerate(routes, 1)]
+    known_words = (totals[0].agg(F.sum("distinct")).first()[0] or 0) + np.count_nonzero(routes[0].common_counts)
+    rows = blocks.repartitionById(partitions, "block")
     for length, counts in enumerate(totals, 1):
-        counts = spread_by(counts.select("block", F.col("counts").alias(f"counts_{length}")), "block")
-        rows = rows.join(counts.hint("merge"), "block", "left")
-    scores = _stored(rows.mapInArrow(partial(_score, order, shards, train_tokens + known_words + 1), _SCORES), "scores")
+        counts = counts.select("block", F.col("counts").alias(f"counts_{length}"))
+        rows = rows.join(counts.repartitionById(partitions, "block").hint("merge"), "block", "left")
+    scores = _stored(rows.mapInArrow(partial(_score, routes, train_tokens + known_words + 1), _SCORES), "scores")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(train_tokens).cast("long"), "perplexity": perplexity})
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Per ``block``: the corpus's ``counts`` of its n-grams. ``distinct`` adds up to the number that training has."""
+class _Routes(NamedTuple):
+    """Where the n-grams of one length are counted: in one of the ``shards``, unless they are among the ``common``."""
+
+    shards: int
+    common: pd.Index
+    common_counts: np.ndarray
+
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which a block sends its other keys and gets their totals, and their shards in that order."""
+        sent = np.flatnonzero(self.common.get_indexer(keys) < 0)
+        routed = np.sort(((keys[sent] >> 32) * self.shards >> 32).astype(np.int64) << 32 | sent)
+        return routed & 0xFFFFFFFF, routed >> 32
+
+    def totals(self, keys: np.ndarray, answers: Iterable[bytes]) -> np.ndarray:
+        """The corpus's count of each of a block's keys, given the shards' answers."""
+        counts = np.append(self.common_counts, 0)[self.common.get_indexer(keys)]
+        counts[self.of(keys)[0]] = _unpack(answers)
+        return counts
+
+
+def _common_ngrams(blocks: DataFrame, order: int, n_blocks: int) -> list[tuple[pd.Index, np.ndarray]]:
+    """For each length, the keys of the commonest n-grams and their exact counts in all of training.
+
+    A few blocks from all over the corpus show which they are. That decides only where an n-gram is counted.
+    """
+    most = int(np.clip(n_blocks, *COMMON_NGRAMS))
+    probed = blocks.select("block").orderBy(F.xxhash64("block")).take(4 + most // _COMMON_PER_BLOCK)
+    seen = blocks.where(F.col("block").isin([row.block for row in probed]))
+    seen = seen.mapInArrow(partial(_commonest, order, most), "length int, key long, uses long")
+    seen = materialize(seen.groupBy("length", "key").agg(F.sum("uses").alias("uses")), "common-ngrams")
+    listed = (seen.where(F.col("length") == n).orderBy(F.desc("uses"), "key").limit(most) for n in range(order))
+    common = [pd.Index(rows.toArrow()["key"].to_numpy().view(np.uint64)) for rows in listed]
+
+    counted = blocks.mapInArrow(partial(_count_common, common), "length int, place long, uses long")
+    counted = _stored(counted.groupBy("length", "place").agg(F.sum("uses").alias("uses")), "common-counts").toArrow()
+    counts = np.zeros((order, most), np.int64)
+    counts[counted["length"].to_numpy(), counted["place"].to_numpy()] = counted["uses"].to_numpy()
+    return [(keys, uses[: len(keys)]) for keys, uses in zip(common, counts)]
+
+
+def _corpus_counts(blocks: DataFrame, length: int, routes: _Routes, partitions: int) -> DataFrame:
+    """Per ``block``: the shards' ``counts`` of its n-grams. ``distinct`` adds up to the number that training has."""
     asked = blocks.drop("doc_ids").mapInArrow(
-        partial(_ask, length, shards), "shard long, block long, keys binary, counts binary"
+        partial(_ask, length, routes), "shard int, block int, keys binary, counts binary"
     )
-    answers = spread_by(asked, "shard").groupBy("shard")
-    answers = answers.applyInArrow(_add_up, "shard long, block long, counts binary, distinct long")
+    answers = asked.repartitionById(partitions, "shard").groupBy("shard")
+    answers = answers.applyInArrow(_add_up, "shard int, block int, counts binary, distinct long")
     in_order = F.sort_array(F.collect_list(F.struct("shard", "counts")))["counts"]
-    totals = spread_by(answers, "block").groupBy("block")
+    totals = answers.repartitionById(partitions, "block").groupBy("block")
     totals = totals.agg(in_order.alias("counts"), F.sum("distinct").alias("distinct"))
     return _stored(totals, "ngram-counts")
 
@@ -113,22 +166,39 @@ def _unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScal
             yield row, Block(np.frombuffer(row["vocabulary"].as_py(), np.uint64), tokens)
 
 
-def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block sends its keys and gets their totals back, and the shard of each in that order."""
-    shard = ((keys >> 32) * shards >> 32).astype(np.int64)
-    routed = np.sort(shard << 32 | np.arange(len(keys)))
-    return routed & 0xFFFFFFFF, routed >> 32
+def _training_counts(row: pa.StructScalar, level: Level) -> np.ndarray:
+    learned = np.repeat(row["training"].as_py(), row["lengths"].values.to_numpy()) & (level.ending_at >= 0)
+    return np.bincount(level.ending_at[learned], minlength=len(level.keys))
+
+
+def _commonest(order: int, most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, block in _unbundle(batches):
+        for length, level in enumerate(block.levels(order)):
+            uses = np.bincount(level.ending_at[level.ending_at >= 0], minlength=len(level.keys))
+            best = np.argsort(-uses, kind="stable")[:most]
+            columns = [np.full(len(best), length, np.int32), level.keys[best].view(np.int64), uses[best]]
+            yield pa.record_batch(columns, ["length", "key", "uses"])
+
+
+def _count_common(common: Sequence[pd.Index], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = [np.zeros(len(keys), np.int64) for keys in common]
+    for row, block in _unbundle(batches):
+        for level, keys, uses in zip(block.levels(len(common)), common, totals):
+            places = keys.get_indexer(level.keys)
+            uses[places[places >= 0]] += _training_counts(row, level)[places >= 0]
+    for length, uses in enumerate(totals):
+        places = np.flatnonzero(uses)
+        yield pa.record_batch({"length": np.full(len(places), length, np.int32), "place": places, "uses": uses[places]})
 
 
-def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(length: int, routes: _Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, block in _unbundle(batches):
         *_, level = block.levels(length)
-        learned = np.repeat(row["training"].as_py(), row["lengths"].values.to_numpy()) & (level.ending_at >= 0)
-        counts = np.bincount(level.ending_at[learned], minlength=len(level.keys))
-        sent, shard = _route(level.keys, shards)
+        sent, shard = routes.of(level.keys)
         starts = np.flatnonzero(np.diff(shard, prepend=-1))
         keys = _pieces(level.keys[sent].view(np.uint8), starts * level.keys.itemsize)
-        columns = [shard[starts], pa.repeat(row["block"], len(starts)), keys, _pack(counts[sent], starts)]
+        counts = _pack(_training_counts(row, level)[sent], starts)
+        columns = [shard[starts].astype(np.int32), pa.repeat(row["block"], len(starts)), keys, counts]
         yield pa.record_batch(columns, ["shard", "block", "keys", "counts"])
 
 
@@ -143,12 +213,11 @@ def _add_up(asked: pa.Table) -> pa.Table:
     return pa.table(columns, ["shard", "block", "counts", "distinct"])
 
 
-def _score(order: int, shards: int, add_one_total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(routes: list[_Routes], add_one_total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, block in _unbundle(batches):
-        levels = list(block.levels(order))
-        counts = [np.empty(len(level.keys), np.int64) for level in levels]
-        for length, (level, count) in enumerate(zip(levels, counts), 1):
-            count[_route(level.keys, shards)[0]] = _unpack(row[f"counts_{length}"].as_py() or [])
+        levels = list(block.levels(len(routes)))
+        answers = [row[f"counts_{length}"].as_py() or [] for length in range(1, len(routes) + 1)]
+        counts = [route.totals(level.keys, answer) for route, level, answer in zip(routes, levels, answers)]
         lengths = row["lengths"].values.to_numpy()
         per_token = {
             "n_known": (counts[0] > 0).astype(np.int64)[block.tokens],

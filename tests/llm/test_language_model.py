@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfolio.llm import queries
+from tallyfolio.llm import language_model, queries
 from tallyfolio.llm.language_model import score_documents
 from tallyfolio.llm.ngrams import BackoffAutomaton, Block, backoff_mass
 from tests.llm.corpus import lower_ascii, prose, table, tuples, words
@@ -60,7 +60,8 @@ def test_scores_equal_the_recursion(spark, corpus):
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_any_order_in_many_small_blocks(spark, order):
+def test_any_order_in_many_small_blocks(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "COMMON_NGRAMS", (2, 2))
     random = Random(order)
     rows = [(number, " ".join(random.choices("aAbcd", k=random.randrange(12))), number % 4 > 0) for number in range(80)]
     rows += [(100 + number, None, True) for number in range(1, 4)]
@@ -69,6 +70,21 @@ def test_any_order_in_many_small_blocks(spark, order):
     assert_same_scores(tuples(found, "doc_id", *FIGURES), plain_scores(rows, order))
 
 
+def test_no_shard_hears_from_every_block_although_all_share_a_word(spark, monkeypatch):
+    add_up = language_model._add_up
+
+    def add_up_few(asked: pa.Table) -> pa.Table:
+        if len(asked) > 300:
+            raise AssertionError(f"One shard got rows from {len(asked)} blocks.")
+        return add_up(asked)
+
+    monkeypatch.setattr(language_model, "_add_up", add_up_few)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
+    rows = [(number, f"the own{number}", True) for number in range(2000)]
+    found = score_documents(table(spark, [row[:2] for row in rows]), F.lit(True), block_bytes=1)
+    assert_same_scores(tuples(found, "doc_id", *FIGURES), plain_scores(rows, 3))
+
+
 def test_without_training_texts_every_score_is_zero(spark):
     found = score_documents(table(spark, [(1, "a b"), (2, None)]), F.lit(None).cast("boolean"))
     assert sorted(tuples(found, *FIGURES)) == [(1, 0, 0, 0, 0), (3, 0, 0, 0, 0)]

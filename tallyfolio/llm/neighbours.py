@@ -34,10 +34,11 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 CELL_BUCKETS = 32
 
-# A fuller cell is cut into strips of about this many rows, which different tasks search.
+# A fuller cell is cut into strips of about this many rows or bytes, which different tasks search.
 STRIP_ROWS = 8192
+STRIP_BYTES = 64 << 20
 _QUERIES_AT_ONCE = 64
-_PROBES_AT_ONCE = 1 << 12
+_HASHED_BYTES_AT_ONCE = 2 << 20
 
 # A matrix product may round equal cosines differently, so all within this of the k-th are scored again one by one.
 _ROUNDING = 1e-12
@@ -56,9 +57,12 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 class VectorIndex:
     """All ``usable_vectors`` of a table, stored with their bucket in each table of ``hashes``.
 
-    Vectors shorter than ``dimension`` count as padded with zeros. Searches return ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and the cosine ``score`` in double precision. Ties go to the smaller id, and a query never finds its
-    own id. An empty index or query table gives no rows. Further columns are ignored.
+    Searches return ``query_id``, ``rank`` (from 1), ``vec_id`` and the cosine ``score`` in double precision. Ties go
+    to the smaller id, and a query never finds its own id. An empty index or query table gives no rows. Further columns
+    are ignored.
+
+    Vectors may have any lengths, and count as padded with zeros. ``dimension`` is their median length. Longer ones are
+    folded onto it to find their buckets, but scored whole, so that one very long vector widens no other.
     """
 
     vectors: DataFrame
@@ -71,7 +75,8 @@ class VectorIndex:
         cls, rows: DataFrame, tables: int = TABLES, bucket_rows: float = BUCKET_ROWS, seed: int = 0
     ) -> "VectorIndex":
         """Index every row. The number of buckets grows with the table, so that one holds about ``bucket_rows``."""
-        count, dimension = _usable(rows).agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+        median_length = F.coalesce(F.ceil(F.median(F.size("embedding"))), F.lit(1))
+        count, dimension = _usable(rows).agg(F.count("*"), median_length).first()
         hashes = CrossPolytopeHash(dimension, count / bucket_rows, tables, seed)
         vectors = _stored(usable_vectors(rows).withColumn("buckets", _own_buckets(hashes, dimension)), "vector-index")
         return cls(vectors, vectors.count(), dimension, hashes)
@@ -86,7 +91,7 @@ class VectorIndex:
         probes = probes or self.tune_probes(queries, k)
         rows, tables = self._contenders(k), self.hashes.tables
         cells = rows.select(F.explode("buckets").alias("bucket")).groupBy(_cell().alias("cell"))
-        fill = cells.agg(F.ceil(F.count("*") / STRIP_ROWS).alias("strips"))
+        fill = cells.agg(F.ceil(F.count("*") / self._strip_rows).alias("strips"))
         crowded = _stored(fill.where(F.col("strips") > 1), "crowded-cells", self.size)
         turns = [tables[first : first + TABLES_AT_ONCE] for first in tables[::TABLES_AT_ONCE]]
         found = [self._search_tables(rows, queries, crowded, turn, probes, k) for turn in turns]
@@ -100,7 +105,7 @@ class VectorIndex:
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's true ``k`` nearest, by sending it to every strip of the index. Meant for few queries."""
-        strips = F.lit(max(1, math.ceil(self.size / STRIP_ROWS)))
+        strips = F.lit(max(1, math.ceil(self.size / self._strip_rows)))
         everything = {"cell": F.lit(0), "buckets": F.lit([0]), "strips": strips}
         return self._rank(self.vectors.withColumns(everything), usable_vectors(queries).withColumns(everything), k)
 
@@ -113,7 +118,7 @@ class VectorIndex:
         pairs = pairs.join(asked.toDF("query_id", "query"), "query_id").select("query", "buckets").toArrow()
         if not pairs.num_rows:
             return 1
-        vectors = _matrix(pairs["query"].combine_chunks(), self.dimension)
+        vectors = _folded(pairs["query"].combine_chunks(), self.dimension)
         wanted = np.array(pairs["buckets"].to_pylist())[:, :, None]
         probes = 16
         while True:
@@ -123,6 +128,10 @@ class VectorIndex:
                 return int(enough.argmax()) + 1
             probes *= 4
 
+    @property
+    def _strip_rows(self) -> int:
+        return min(STRIP_ROWS, _rows_in(STRIP_BYTES, self.dimension))
+
     def _contenders(self, k: int) -> DataFrame:
         """Equal vectors tie, so only the ``k + 1`` least ids among them can be in any query's result.
 
@@ -151,7 +160,7 @@ class VectorIndex:
         rows = rows.withColumns({"strip": own, "is_query": F.lit(False)}).select(columns)
         queries = queries.withColumns({"strip": every, "is_query": F.lit(True)}).select(columns)
         met = spread_by(rows.union(queries), "cell", "strip").sortWithinPartitions("cell", "strip", "is_query")
-        found = met.mapInArrow(partial(_rerank, self.dimension, k), "query_id long, vec_id long, score double")
+        found = met.mapInArrow(partial(_rerank, k), "query_id long, vec_id long, score double")
         return _stored(_best(found, k), "ranked", self.size)
 
 
@@ -184,8 +193,9 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def _own_buckets(hashes: CrossPolytopeHash, dimension: int) -> Column:
     def place(embeddings: pa.Array) -> pa.Array:
-        parts = (embeddings[start : start + _PROBES_AT_ONCE] for start in range(0, len(embeddings), _PROBES_AT_ONCE))
-        found = np.concatenate([hashes.probe(_matrix(part, dimension)) for part in parts])
+        step = _rows_in(_HASHED_BYTES_AT_ONCE, hashes.width)
+        parts = (embeddings[start : start + step] for start in range(0, len(embeddings), step))
+        found = np.concatenate([hashes.probe(_folded(part, dimension)) for part in parts])
         return pa.FixedSizeListArray.from_arrays(found.ravel(), len(hashes.tables)).cast(pa.list_(pa.int64()))
 
     return F.arrow_udf(place, "array<long>")("embedding")
@@ -195,26 +205,42 @@ def _visits(
     hashes: CrossPolytopeHash, dimension: int, tables: range, probes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row per query and ``cell`` that it probes, with its ``buckets`` there."""
-    step = max(1, _PROBES_AT_ONCE // probes)
+    step = _rows_in(_HASHED_BYTES_AT_ONCE, hashes.width * probes)
     for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-        buckets = np.sort(hashes.probe(_matrix(part["embedding"], dimension), probes, tables).reshape(len(part), -1))
+        buckets = np.sort(hashes.probe(_folded(part["embedding"], dimension), probes, tables).reshape(len(part), -1))
         starts = np.flatnonzero(np.diff(buckets // CELL_BUCKETS, prepend=-1))
         wanted = pa.ListArray.from_arrays(np.append(starts, buckets.size), buckets.ravel())
         cells = pa.array(buckets.ravel()[starts] // CELL_BUCKETS)
         yield part.take(starts // buckets.shape[1]).append_column("cell", cells).append_column("buckets", wanted)
 
 
-def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two, which changes no cosine and keeps squares in range."""
-    row, place = places_in_groups(embeddings.value_lengths().to_numpy())
-    if place.max(initial=0) >= dimension:
-        raise ValueError(f"A query has more than the index's {dimension} components.")
-    matrix = np.zeros((len(embeddings), dimension))
-    matrix[row, place] = embeddings.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _rows_in(size_in_bytes: int, width: int) -> int:
+    return max(1, size_in_bytes // (8 * width))
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the vectors of each length, and their matrix.
+
+    Each row is scaled by a power of two, which changes no cosine and keeps squares in range.
+    """
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        matrix = embeddings.take(places).flatten().to_numpy().astype(np.float64).reshape(len(places), length)
+        yield places, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def _folded(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    """The vectors as rows of one width, onto which further components wrap around. No row is left all zero."""
+    folded = np.empty((len(embeddings), dimension))
+    for places, matrix in _by_length(embeddings):
+        padded = np.pad(matrix, [(0, 0), (0, -matrix.shape[1] % dimension)])
+        folded[places] = padded.reshape(len(places), -1, dimension).sum(axis=1)
+    folded[~np.square(folded).any(axis=1), 0] = 1
+    return folded
 
 
-def _rerank(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rerank(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one strip's rows while its queries, which follow them, stream past."""
     held_strip, arrived, held = None, [], {}
     for batch in batches:
@@ -228,23 +254,26 @@ def _rerank(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 arrived.append(batch[start:end])
                 continue
             if arrived:
-                arrived, held = [], dict(_by_bucket(pa.concat_batches(arrived), dimension))
-            for bucket, queries in _by_bucket(batch[start:end], dimension) if held else ():
-                if bucket in held:
-                    found.extend(_compare(*queries, *held[bucket], k))
+                for bucket, rows in _by_bucket(pa.concat_batches(arrived)):
+                    held.setdefault(bucket, []).append(rows)
+                arrived = []
+            for bucket, queries in _by_bucket(batch[start:end]) if held else ():
+                for rows in held.get(bucket, ()):
+                    found.extend(_compare(*queries, *rows, k))
         if found:
             yield pa.record_batch(_top(*map(np.concatenate, zip(*found)), k), ["query_id", "vec_id", "score"])
 
 
-def _by_bucket(rows: pa.RecordBatch, dimension: int) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    """Each of the rows' ``buckets``, with the ids and vectors of those that name it."""
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], dimension)
-    buckets = rows["buckets"].flatten().to_numpy()
-    order = np.argsort(buckets)
-    distinct, starts = np.unique(buckets[order], return_index=True)
-    owners = places_in_groups(rows["buckets"].value_lengths().to_numpy())[0][order]
-    for bucket, members in zip(distinct.tolist(), np.split(owners, starts[1:])):
-        yield bucket, (ids[members], vectors[members])
+def _by_bucket(rows: pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """Each of the rows' ``buckets``, with the ids and vectors of those that name it, once per length of vector."""
+    for places, vectors in _by_length(rows["embedding"]):
+        ids, named = rows["vec_id"].to_numpy()[places], rows["buckets"].take(places)
+        buckets = named.flatten().to_numpy()
+        order = np.argsort(buckets)
+        distinct, starts = np.unique(buckets[order], return_index=True)
+        owners = places_in_groups(named.value_lengths().to_numpy())[0][order]
+        for bucket, members in zip(distinct.tolist(), np.split(owners, starts[1:])):
+            yield bucket, (ids[members], vectors[members])
 
 
 def _compare(
@@ -252,7 +281,8 @@ def _compare(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each query's ``k`` nearest rows, and those that tie with the last, with their exact cosines."""
     query_norms, norms = np.linalg.norm(queries, axis=1), np.linalg.norm(rows, axis=1)
-    last = max(len(rows) - k, 0)
+    last, shared = max(len(rows) - k, 0), min(queries.shape[1], rows.shape[1])
+    queries, rows = queries[:, :shared], rows[:, :shared]
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
         others = query_ids[part, None] != ids

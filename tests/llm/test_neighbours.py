@@ -106,3 +106,12 @@ def test_no_candidates_or_no_queries_give_no_rows(spark, tmp_path, rows):
     found = queries.nearest_neighbours(spark, folder(tmp_path, rows, "embeddings", EMBEDDINGS))
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert found.isEmpty()
+
+
+def test_one_very_long_vector_is_scored_whole_and_widens_no_other(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(600, 8)).tolist()))
+    long = [*rows[0][1], *[0.0] * 999_991, 0.5]
+    index = VectorIndex.build(table(spark, [*rows, (650, long), (651, [1.0, *[0.0] * 7, -1.0])], EMBEDDINGS))
+    found = tuples(index.search(index.vectors.where("vec_id IN (0, 650)"), 1), "query_id", "vec_id", "score")
+    cosine = pytest.approx(np.linalg.norm(rows[0][1]) / np.linalg.norm(long), abs=1e-12)
+    assert index.dimension == 8 and sorted(found) == [(0, 650, cosine), (650, 0, cosine)]

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.llm.tokens import TOKEN_TYPE
@@ -60,9 +60,10 @@ def pack_pieces(pieces: DataFrame, window: int, expected_pieces: int | None = No
     that random order. So the result doesn't depend on how the input is laid out, and a retried task repeats it.
     ``expected_pieces``, which may be rough, spares counting the input. Sequence ids are unique but have gaps.
 
-    Repeated pieces are each placed, as are those without an id. A length that is null or not from 1 to ``window``
-    fits no sequence and gets nulls. Other columns pass through. Those named like the two new ones are replaced. An
-    empty table stays empty.
+    Equal pieces are numbered, and each copy draws its own turn in their lane, so that a model rarely sees a text twice
+    in one sequence. Pieces without an id are placed too. A length that is null or not from 1 to ``window`` fits no
+    sequence and gets nulls. Other columns pass through. Those named like the two new ones are replaced. An empty table
+    stays empty.
     """
     lanes = max(1, math.ceil((pieces.count() if expected_pieces is None else expected_pieces) / LANE_PIECES))
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "length", *({"token_ids"} & set(pieces.columns)))
@@ -87,7 +88,9 @@ def pack_pieces(pieces: DataFrame, window: int, expected_pieces: int | None = No
             yield pa.record_batch([batch["row"], *places], ["row", "sequence_id", "offset"])
 
     schema = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    packed = spread_by(rows, "lane").sortWithinPartitions("lane", "draw").mapInArrow(pack, schema)
+    copy = F.row_number().over(Window.partitionBy("lane", "draw").orderBy(F.lit(0)))
+    dealt = spread_by(rows, "lane").withColumn("turn", F.xxhash64("draw", copy))
+    packed = dealt.sortWithinPartitions("lane", "turn").mapInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 
@@ -95,6 +98,7 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     """A row per sequence: ``n_tokens``, the padded ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``.
 
     A sequence is padded to ``window`` unless its length is a power of two, which a trainer can batch as it is.
+    A null id keeps its place in ``doc_ids``, pieces without a sequence are left out, and no pieces give no rows.
     """
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
     sequences = sequences.agg(

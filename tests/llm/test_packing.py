@@ -107,3 +107,16 @@ def test_documents_can_be_read_back_from_the_padded_sequences(spark, encode):
     for doc_id, _, sequence, offset, length in sorted(places):
         read[doc_id] += sequences[sequence][offset : offset + length]
     assert read == {doc_id: encode(text).tolist() for doc_id, text in texts.items()}
+
+
+def test_copies_of_a_piece_rarely_share_a_sequence(spark):
+    pieces = spark.range(6000).selectExpr("id div 2 AS doc_id", "0 AS start", "pmod(hash(id div 2), 600) + 1 AS length")
+    places = Counter(tuples(packing.pack_pieces(pieces, 2048), "doc_id", "sequence_id"))
+    assert sum(copies > 1 for copies in places.values()) < 15
+
+
+def test_sequences_keep_null_ids_and_no_pieces_give_none(spark):
+    rows = [(0, 0, None, 1, bytes(4)), (0, 1, 7, 1, bytes(4)), (None, None, 8, 9, bytes(36))]
+    packed = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, length long, token_ids binary")
+    assert tuples(packing.assemble_sequences(packed, 8), "doc_ids", "offsets") == [([None, 7], [0, 1])]
+    assert packing.assemble_sequences(packed.limit(0), 8).isEmpty()

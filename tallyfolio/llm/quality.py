@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
-from tallyfolio.llm.documents import doc_id, whole_text
+from tallyfolio.llm.documents import document_key, whole_text, with_decisions
 from tallyfolio.llm.text_arrays import per_text, split_words
 from tallyfolio.storage.files import read_table
 from tallyfolio.storage.scratch import materialize
@@ -82,14 +82,14 @@ CURRENT_POLICY = Policy(3, (*LAYOUT_POLICY.rules, "few_real_words", "shouting",
 
 
 def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Store a row per row of ``docs``: ``doc_id``, the measurements, ``failed_rules`` and ``evaluated_rules``.
+    """Store a row per row of ``docs``: ``doc_id``, a ``digest``, the measurements and the bits of the rules.
 
     The ledger goes to the new folder ``path``, or to scratch space. A null or empty text measures zero throughout
     and fails only ``too_short``. Texts of any length are measured whole. Rows are judged one by one, so null ids
     and repeated rows need no care, and an empty table gives an empty ledger. A measurement exactly at a threshold
     passes. Further columns are ignored.
     """
-    ledger = _evaluate(docs, doc_id())
+    ledger = _evaluate(docs, document_key()).select("key.*", "*").drop("key")
     if path is None:
         return materialize(ledger, "quality-ledger")
     ledger.write.parquet(path)
@@ -106,6 +106,12 @@ def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     return _evaluate(docs, F.struct("*").alias("row")).where(policy.keeps()).select("row.*")
 
 
+def keep_by_ledger(docs: DataFrame, ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """``keep_passing`` by the documents' stored ``ledger``, so that no text is measured again."""
+    rejected = ledger.where(~policy.keeps()).select(F.struct("doc_id", "digest").alias("key"))
+    return with_decisions(docs, document_key(), rejected, "left_anti").select("row.*")
+
+
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """What each rule of the policy costs. An empty ledger gives no rows.
 

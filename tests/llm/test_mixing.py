@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfolio.llm import queries
+from tallyfolio.llm.documents import document_key, stratum
 from tallyfolio.llm.mixing import cyclic_weights, mix_sources, plan_mix
 from tests.llm.corpus import odd_rows, passed_through, table, tuples, words
 
@@ -80,3 +83,19 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
     mixed = passed_through(mix_sources(docs, weights, 1.5, 2))
     assert Counter((doc_id, len(words(text)), source) for doc_id, text, source in mixed) == +wanted
     assert set(mixed) <= set(rows)
+
+
+def test_the_sample_equals_a_walk_along_each_source(spark, many_blocks):
+    rows = [(number, "w " * (number % 7), [None, "a", "b", "c", "c", "c"][number % 6]) for number in range(300)]
+    docs, sizes, wanted = table(spark, rows), Counter(), {}
+    for _, text, source in rows:
+        sizes[source] += len(words(text))
+    draws = docs.select("doc_id", F.xxhash64(F.lit(0), document_key(stratum())), F.xxhash64(F.lit(0), stratum()))
+    draws = {number: drawn for number, *drawn in draws.collect()}
+    for source, target in reshared_targets(sizes).items():
+        line = sorted((len(words(text)), draws[number], number) for number, text, own in rows if own == source)
+        reached, step = Fraction(line[0][1][1] % 10**9, 10**9), round(Fraction(target) / sizes[source], 10)
+        for *_, number in line:
+            wanted[number] = math.floor(reached + step) - math.floor(reached)
+            reached += step
+    assert dict(tuples(plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), 1.5, 2), "doc_id", "copies")) == wanted

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import folder, prose, tuples
+from tallyfolio.llm import quality, recipe
+from tests.llm.corpus import folder, odd_rows, passed_through, prose, table, tuples, words
 
 
 def stage_results(output, *columns: str) -> list[list[tuple]]:
@@ -55,3 +56,37 @@ def test_each_decision_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, m
     assert list(printed.values()) == [6, 5, 5, 4, len(mixed), len(pieces), len(sequences)]
     assert sum(sequences["n_tokens"].to_pylist()) == sum(pieces["length"].to_pylist())
     assert not (output / "packing/attempt-2").exists()
+
+
+def test_changed_documents_or_settings_never_resume_and_the_ledger_is_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    output = tmp_path / "out"
+    for size in (3, 5):
+        data_dir = folder(tmp_path, [(0, "too short"), *[(number, prose(number)) for number in range(1, size + 1)]])
+        assert corpus_pipeline.run(spark, data_dir, str(output)).count() == size
+    for window in (recipe.WINDOW, 512):
+        monkeypatch.setattr(recipe, "WINDOW", window)
+        corpus_pipeline.run(spark, data_dir, str(output))
+    assert len(list((output / "quality_rules").iterdir())) == 3
+    costs = quality.ablations(spark.read.parquet(str(output / "quality_ledger/attempt-3")))
+    assert dict(tuples(costs.where("regained > 0"), "rule", "regained")) == {"too_short": 1}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_takes_odd_and_empty_tables(spark, name, stage):
+    rows = odd_rows()
+    assert stage(spark, table(spark, []), "").isEmpty()
+    result = stage(spark, table(spark, rows), "")
+    if name == "packing":
+        assert Counter(tuples(result.where("start = 0"), "doc_id")) == Counter(row[:1] for row in rows)
+        return
+    found = Counter(passed_through(result))
+    wordless = Counter(row for row in found.elements() if not words(row[1]))
+    emptied = Counter([(None, "", None), (-(2**63), "", "B")])
+    assert found.keys() <= {*rows, *emptied}
+    assert {
+        "quality_rules": not wordless and found[8, prose(8), "a"] == 2,
+        "line_dedup": wordless == Counter(row for row in rows if not words(row[1])) + emptied,
+        "simhash_near_dedup": wordless == Counter([(1, None, "a")]) and max(found.values()) == 1,
+        "source_mixing": found[1, None, "a"] == 2 and found[8, prose(8), "a"] == 4,
+    }[name]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.llm import quality, queries, sql
 from tests.compare import assert_same_rows, executed_plan, run_sql
-from tests.llm.corpus import odd_rows, passed_through, prose, table, tuples
+from tests.llm.corpus import odd_rows, passed_through, prose, table, tuples, words
 
 # Deliberately spoiled texts, made up for the tests, each with the rules that it breaks.
 SPOILED = {
@@ -32,9 +33,40 @@ def ledger(spark):
     return quality.build_ledger(table(spark, enumerate(SPOILED)))
 
 
-def test_verdicts_equal_their_sql(spark, corpus):
-    wanted = run_sql(corpus.folder, sql.QUALITY_VERDICTS, ["documents"])
-    assert_same_rows(queries.quality_verdicts(spark, corpus.folder), wanted)
+def plain_verdict(text: str) -> tuple:
+    listed, lines = words(text), [line for line in text.split("\n") if words(line)]
+    windows = [tuple(listed[start : start + 5]) for start in range(len(listed) - 4)]
+    uses = Counter(windows)
+    repeated = len({start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(5)})
+    n, chars, symbols = len(listed), sum(map(len, listed)), sum(map(text.count, "#*$%&|<>"))
+    dup_lines, base_failed = len(lines) - len(set(lines)), n < 10 or 5 * repeated > n
+    letters, capitals, digits = (len(re.findall(kind, text)) for kind in (r"[A-Za-z]|[^\0-\x7f]", "[A-Z]", "[0-9]"))
+    failed = [
+        base_failed,
+        symbols > max(2, n / 10),
+        10 * dup_lines > max(10, 3 * len(lines)),
+        not 2 * n <= chars <= 12 * n,
+        5 * sum(any(map(str.isalpha, word)) for word in listed) < 3 * n,
+        2 * capitals > letters,
+        2 * digits > chars,
+    ]
+    return n, chars, symbols, dup_lines, repeated, base_failed, not any(failed)
+
+
+def test_verdicts_equal_their_sql_and_brute_force(spark, corpus):
+    found = queries.quality_verdicts(spark, corpus.folder).toArrow()
+    assert_same_rows(found, run_sql(corpus.folder, sql.QUALITY_VERDICTS, ["documents"]))
+    wanted = Counter((number, *plain_verdict(text or "")) for number, text, _ in corpus.rows)
+    assert Counter(row[:8] for row in tuples(found)) == wanted
+
+
+def test_a_stored_ledger_filters_under_any_policy_without_measuring(spark):
+    docs = table(spark, [*odd_rows(), *[(8, text) for text in SPOILED]])
+    stored = quality.build_ledger(docs)
+    for policy in (quality.BASE_POLICY, quality.CURRENT_POLICY):
+        kept = quality.keep_by_ledger(docs, stored, policy)
+        assert Counter(passed_through(kept)) == Counter(passed_through(quality.keep_passing(docs, policy)))
+        assert "Python" not in executed_plan(kept)
 
 
 def test_measurements_worked_by_hand(spark):

@@ -8,8 +8,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfolio.llm import queries
+from tallyfolio.llm.documents import document_key, stratum
 from tallyfolio.llm.sharding import assign_shards, with_shards, write_shards
 from tests.compare import executed_plan
 from tests.llm.corpus import odd_rows, passed_through, table, tuples
@@ -67,3 +69,18 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path, many_blocks):
         parts = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
         slots = [slot for part in parts for slot in pq.ParquetFile(part).read(["slot"])["slot"].to_pylist()]
         assert len(parts) > 1 and slots == list(range(30))
+
+
+def test_each_documents_shard_and_slot_equal_a_plain_sort_and_cut(spark, many_blocks):
+    docs = table(spark, [(number, "x", [None, "a", "b", "b", "b"][number % 5]) for number in range(203)])
+    shuffled = docs.select("source", F.xxhash64(F.lit(0), document_key(stratum())), "doc_id").collect()
+    line = []
+    for source in (None, "a", "b"):
+        own = sorted(row[1:] for row in shuffled if row.source == source)
+        line += [((rank + 0.5) / len(own), source or "", number) for rank, (_, number) in enumerate(own)]
+    wanted, filled = [], Counter()
+    for place, (*_, number) in enumerate(sorted(line)):
+        shard = place * 7 // len(line)
+        wanted.append((number, shard, filled[shard]))
+        filled[shard] += 1
+    assert sorted(tuples(assign_shards(docs, 7), "doc_id", "shard", "slot")) == sorted(wanted)

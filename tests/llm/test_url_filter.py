@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from random import Random
 from urllib.parse import urljoin
 
 import pytest
@@ -112,3 +113,22 @@ def test_links_resolve_as_in_the_standard_library(spark):
     pairs = spark.createDataFrame([(base, link) for base in bases for link in links], "base string, link string")
     for base, link, found in tuples(pairs.withColumn("found", urls.resolve(F.col("base"), F.col("link")))):
         assert found == urljoin(base, link)
+
+
+def test_random_alias_graphs_equal_merging_classes_one_link_at_a_time(spark, rules):
+    random = Random(8)
+    sites = ["plain.com/"] * 8 + ["spam.net/", "example.com/de/", "good.org/fr/"]
+    addresses = [f"http://{random.choice(sites)}{number}" for number in range(400)]
+    declared = {url: random.choice(addresses) for url in random.sample(addresses[:300], 130)}
+    moved = [tuple(random.sample(addresses, 2)) for _ in range(60)]
+    classes = {url: {url} for url in addresses}
+    for one, other in [*declared.items(), *moved]:
+        merged = classes[one] | classes[other]
+        classes |= dict.fromkeys(merged, merged)
+    ruled = {url: verdict for url in addresses for *_, rule, verdict in [plain_verdict(url)] if rule}
+    inherited = {url for url in addresses if {ruled[alias] for alias in classes[url] & ruled.keys()} == {"block"}}
+    wanted = {url: ruled.get(url, "block" if url in inherited else "allow") for url in addresses[:300]}
+
+    pages = table(spark, [(0, url, canonical(declared[url]) if url in declared else None) for url in wanted], PAGES)
+    judged = judge_pages(pages, rules, spark.createDataFrame(moved, "url string, location string"))
+    assert dict(tuples(judged, "url", "verdict")) == wanted and len(inherited - ruled.keys()) > 10

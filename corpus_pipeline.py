@@ -9,31 +9,31 @@ rows are treated alike until the removal of near duplicates leaves one of them.
 from __future__ import annotations
 
 import argparse
+import zlib
 from collections.abc import Callable, Sequence
-from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfolio.llm import recipe
-from tallyfolio.llm.line_dedup import dedup_lines
+from tallyfolio.llm import quality, recipe
+from tallyfolio.llm.line_dedup import MIN_CHARS, MIN_DOCUMENTS, dedup_lines
 from tallyfolio.llm.mixing import cyclic_weights, mix_sources
 from tallyfolio.llm.packing import assemble_sequences, pack_pieces
-from tallyfolio.llm.quality import keep_passing
 from tallyfolio.llm.simhash import drop_near_duplicates
 from tallyfolio.llm.tokens import tokenize_into_pieces, tokenizer_file
 from tallyfolio.session import build_session
-from tallyfolio.storage.files import is_complete, list_names, mark_complete
+from tallyfolio.storage.files import fingerprint, list_names, read_text, write_text
 from tallyfolio.storage.scratch import scratch_folder
 
 
-def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, which includes null and empty texts."""
-    return keep_passing(docs)
+def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Drop the documents that the current policy rejects by their ``ledger``, which includes null and empty texts."""
+    return quality.keep_by_ledger(docs, quality.build_ledger(docs) if ledger is None else ledger)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many documents share. Every row stays, even if empty, and ``n_chars`` follows."""
+    """Take out shared lines, but for the largest id with each. Every row stays, even empty, and ``n_chars`` follows."""
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original"))
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -48,12 +48,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source, null included, has its share. Repeats keep their id."""
+    """Repeat or leave out whole documents until each source, null included, has its share.
+
+    Repeats keep their id. Documents of equal size are drawn in a seeded order, and null texts count as empty.
+    """
     return mix_sources(docs, cyclic_weights(docs, recipe.SOURCE_WEIGHTS), recipe.MIX_BUDGET, recipe.MAX_EPOCHS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats and null texts included, and return its pieces with their ids and places."""
+    """Tokenize every row, repeats and null texts included, and return its pieces with their ids and places.
+
+    Pieces are packed in a seeded order in which each copy of a repeated document has a turn of its own.
+    """
     pieces = tokenize_into_pieces(docs, tokenizer_file(recipe.TOKENIZER), recipe.WINDOW, recipe.END_ID)
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
     return pack_pieces(pieces, recipe.WINDOW, expected_pieces=docs.count())
@@ -72,10 +78,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents.parquet`` in ``sf_dir`` and return the packed pieces.
 
     Each stage's result is written as Parquet to ``output/STAGE/attempt-N`` and read back. A run into the same
-    ``output`` resumes after the last complete stage, so give changed documents a new one. By default the results
-    go to scratch space. An empty table stays empty through every stage.
+    ``output`` resumes after the last complete stage, unless the documents, the recipe or the tokenizer have changed.
+    ``output/quality_ledger`` keeps every document's measurements and failed rules, for trying other policies. By
+    default the results go to scratch space. An empty table stays empty through every stage.
     """
-    *_, pieces = _run_stages(spark, sf_dir, output or scratch_folder(spark, "corpus")).values()
+    *_, pieces = _Results(spark, sf_dir, output or scratch_folder(spark, "corpus")).of_stages().values()
     return pieces
 
 
@@ -83,30 +90,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Turn documents into padded training sequences, and print how many rows each stage left."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="the folder for all stages; give it again to resume")
+    parser.add_argument("--output", required=True, help="the folder for all stages; an unchanged run resumes there")
     given = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    results = _run_stages(spark, given.input, given.output)
-    assemble = partial(assemble_sequences, results["packing"], recipe.WINDOW)
-    results["sequences"] = _stored_once(spark, f"{given.output}/sequences", assemble)
+    stored = _Results(spark, given.input, given.output)
+    results = stored.of_stages()
+    results["sequences"] = stored.once("sequences", assemble_sequences, results["packing"], recipe.WINDOW)
     for name, rows in results.items():
         print(f"{name}\t{rows.count()}")
 
 
-def _run_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    results = {"documents": docs}
-    for name, stage in STAGES:
-        docs = results[name] = _stored_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
-    return results
-
-
-def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The last attempt in ``folder`` if it is complete, and otherwise a new one."""
-    attempts = len(list_names(spark, folder))
-    path = f"{folder}/attempt-{attempts}"
-    if not is_complete(spark, path):
-        path = f"{folder}/attempt-{attempts + 1}"
-        compute().write.parquet(path)
-        mark_complete(spark, path)
-    return spark.read.parquet(path)
+class _Results:
+    """The tables in ``output``. Each records what it was made from: the input, the settings and the table before it."""
+
+    def __init__(self, spark: SparkSession, sf_dir: str, output: str) -> None:
+        self.spark, self.sf_dir, self.output, self.documents = spark, sf_dir, output, f"{sf_dir}/documents.parquet"
+        settings = [value for name, value in vars(recipe).items() if name.isupper()]
+        settings += [quality.RULES, quality.CURRENT_POLICY, MIN_CHARS, MIN_DOCUMENTS]
+        tokenizer = zlib.crc32(Path(tokenizer_file(recipe.TOKENIZER)).read_bytes())
+        self._made_from = fingerprint(spark, [self.documents], tokenizer, *settings)
+
+    def of_stages(self) -> dict[str, DataFrame]:
+        """The documents, and what each stage has left of them."""
+        docs = self.spark.read.parquet(self.documents)
+        results, ledger = {"documents": docs}, self.once("quality_ledger", quality.build_ledger, docs)
+        for name, stage in STAGES:
+            stored_inputs = [ledger] if stage is filter_by_quality else []
+            docs = results[name] = self.once(name, stage, self.spark, docs, self.sf_dir, *stored_inputs)
+        return results
+
+    def once(self, name: str, compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """The last attempt at a table if it is whole and was made from the same things, and otherwise a new one."""
+        folder = f"{self.output}/{name}"
+        attempt = len(list_names(self.spark, folder))
+        if read_text(self.spark, f"{folder}/attempt-{attempt}/_MADE_FROM") != self._made_from:
+            attempt += 1
+            compute(*arguments).write.parquet(f"{folder}/attempt-{attempt}")
+            write_text(self.spark, f"{folder}/attempt-{attempt}/_MADE_FROM", self._made_from)
+        self._made_from += f" {name}-{attempt}"
+        return self.spark.read.parquet(f"{folder}/attempt-{attempt}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many calls are relying on each default that has been put into a session.
+_BORROWED: Counter[tuple[SparkSession, str]] = Counter()
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -40,13 +43,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of one call, those of ``settings`` that the session doesn't set itself."""
+    """Apply, for the length of one call, those of ``settings`` that the session doesn't set itself.
+
+    Calls may overlap without waiting for each other; a setting then lasts until the last of them has ended. Other
+    queries of the session see it meanwhile, so this is only for settings that change no result.
+    """
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+        taken = [key for key in settings if _BORROWED[spark, key] or spark.conf.get(key, None) is None]
+        for key in taken:
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _BORROWED[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for key in taken:
+                _BORROWED[spark, key] -= 1
+                if not _BORROWED[spark, key]:
+                    del _BORROWED[spark, key]
+                    spark.conf.unset(key)

@@ -151,16 +151,17 @@ def _nightly(options: argparse.Namespace) -> None:
     tables = Tables(build_session(), options.input)
     tables.require(["instruments", "quotes", *([] if options.splits else ["stock_splits"])])
     splits = read_split_list(tables.spark, options.splits) if options.splits else tables["stock_splits"]
+    market = {"stock_splits": splits, "quotes": tables["quotes"], "instruments": tables["instruments"]}
+    rolling = RollingValuation(tables.spark, options.output)
     if options.ledger:
-        stream = LedgerStream(options.ledger, tables["instruments"])
-        if stream.table.next_version() == 0:
+        streamed = LedgerStream(options.ledger, tables["instruments"]).table
+        if streamed.next_version() == 0:
             raise ValueError(f"There is no streamed ledger in {options.ledger}.")
-        ledger = stream.read()
+        rolling.follow(streamed, market, options.as_of)
     else:
         tables.require(["raw_operations"])
-        ledger = feed_ledger(tables)
-    book = Book(ledger, {"stock_splits": splits, "quotes": tables["quotes"]}, options.as_of)
-    RollingValuation(tables.spark, options.output).roll_to(book.trades, book.quotes, options.as_of)
+        book = Book(feed_ledger(tables), market, options.as_of)
+        rolling.roll_to(book.trades, book.quotes, options.as_of)
 
 
 def _stream(options: argparse.Namespace) -> None:

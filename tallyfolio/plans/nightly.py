@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,15 @@ from tallyfolio.operators.positions import (
     with_running_totals,
 )
 from tallyfolio.operators.quotes import QUOTE_FIELDS
+from tallyfolio.operators.trades import is_trade
 from tallyfolio.operators.valuation import price_spans, value_days, value_last_days
-from tallyfolio.storage.files import is_complete, read_table, write_table
-from tallyfolio.storage.jobs import run_together
-from tallyfolio.storage.scratch import materialize, materialize_together
+from tallyfolio.plans.book import Book
+from tallyfolio.sources.tables import NamedTables
+from tallyfolio.storage.files import read_table, read_text, rows_checksum, store_table, write_table, write_text
+from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.versioned import VersionedTable
 
-# The inputs whose earlier days can change, and the keys by which such changes are noticed.
-_WATCHED = {"trades": HOLDING_KEY, "quotes": ("isin",)}
+_WHOLE_HISTORY = "whole history"
 
 
 @dataclass(frozen=True)
@@ -56,33 +58,59 @@ class RollingValuation:
         """The ``as_of`` of the last run, or the least date before the first."""
         return date.fromordinal(self._table.next_version() or 1)
 
+    def follow(
+        self,
+        table: VersionedTable,
+        market: NamedTables,
+        as_of: date,
+        as_ledger: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Append all dates before ``as_of`` that the valuation lacks, from a stored ledger that keeps changing.
+
+        The ``table``'s commits since the last run say which holdings a late, corrected or cancelled operation has
+        touched. Only those, and the holdings of securities whose earlier entries in ``market`` (quotes, splits and
+        instruments) have changed, are netted again from their first trade. All others go on from the stored state,
+        with just the trades of the new days. A table of operations comes with the function that makes it a ledger.
+        """
+        since, version = self.reached(), table.next_version() - 1
+        if as_of <= since:
+            return
+        book = Book(as_ledger(table.read(version)), market, as_of)
+        watched = {name: market[name] for name in ("quotes", "stock_splits", "instruments")}
+        securities = self._changed_keys(watched, ["isin"], "dt", since, as_of)
+        followed, _, last_version = self._source(since).rpartition(" at version ")
+        stale = None
+        if followed == table.path:
+            touched = as_ledger(table.changed_since(int(last_version))).where(is_trade() & (F.col("dt") < since))
+            stale = touched.select(*HOLDING_KEY).union(self._holdings_of(securities, book.trades, since))
+        self._roll(book.trades, book.quotes, stale, since, as_of, f"{table.path} at version {version}")
+
     def roll_to(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
-        """Append all dates before ``as_of`` that the valuation lacks, in one step however many nights were missed.
+        """``follow`` for a source without commits: ``trades`` and ``daily`` are the whole history as known now.
 
-        ``trades`` and ``daily`` are the whole history as known now. Holdings whose earlier trades or quotes have
-        changed since the last run, by a late delivery, a cancellation or a new split, go on from a rebuilt state,
-        and all others from the stored one. So the appended dates equal those of a full rebuild.
+        Checksums of both, per holding and security, show what has changed about earlier days since the last run.
         """
         since = self.reached()
         if as_of <= since:
             return
-        netted, daily = materialize_together(netted=net_daily_trades(trades), quotes=daily)
-        state = None if since == date.min else self._corrected_state(netted, daily, since)
-        self._append(state, netted, daily, since, as_of)
-        # After a stop before this, the next run takes every holding for changed.
-        run_together(
-            self.spark, lambda: self._record("trades", netted, as_of), lambda: self._record("quotes", daily, as_of)
-        )
+        trades = materialize(trades.select("account", *INSTRUMENT, "date", "count", "total_price"), "trades")
+        of_everyone = daily.withColumn("account", F.lit(None).cast("string"))
+        changed = self._changed_keys({"trades": trades, "quotes": of_everyone}, HOLDING_KEY, "date", since, as_of)
+        stale = None
+        if self._source(since) == _WHOLE_HISTORY:
+            stale = changed.union(self._holdings_of(changed.where(F.col("account").isNull()), trades, since))
+        self._roll(trades, daily, stale, since, as_of, _WHOLE_HISTORY)
 
     def advance(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
         """Append the day before ``as_of``, reading only that day's trades and quotes. A stored day is skipped.
 
-        This trusts that nothing about earlier days has changed; ``roll_to`` doesn't.
+        This trusts that nothing about earlier days has changed; ``follow`` and ``roll_to`` don't.
         """
         day, reached = day_before(as_of), self.reached()
         if reached < day:
             raise ValueError(f"The valuation in {self.path} doesn't reach {day_before(day)}; run that day first.")
         if reached == day:
+            write_text(self.spark, f"{self.path}/sources/{as_of}", "")
             self._append(self._state(day), net_daily_trades(trades), daily, day, as_of)
 
     @property
@@ -99,33 +127,58 @@ class RollingValuation:
         write_table(state, f"{self.path}/state/{as_of}")
         self._table.commit(day_before(as_of).toordinal(), value_days(priced).withColumn("as_of", F.lit(as_of)))
 
-    def _record(self, name: str, rows: DataFrame, as_of: date) -> None:
-        write_table(_checksums(rows, _WATCHED[name], as_of), f"{self.path}/checksums/{as_of}/{name}")
-
-    def _changed(self, name: str, rows: DataFrame, as_of: date) -> DataFrame:
-        """The keys whose rows before ``as_of`` aren't those that its state was made from. Without a record, all."""
-        keys, path = list(_WATCHED[name]), f"{self.path}/checksums/{as_of}/{name}"
-        now = _checksums(rows, keys, as_of)
-        if not is_complete(self.spark, path):
-            return now.select(keys).union(self._state(as_of).select(keys)).distinct()
-        both = now.join(read_table(self.spark, now.schema, path).toDF(*keys, "recorded"), keys, "full")
-        return both.where(~F.col("checksum").eqNullSafe(F.col("recorded"))).select(keys)
+    def _source(self, as_of: date) -> str:
+        """What a run's checksums were taken from. Those of another source say nothing about what has changed."""
+        return read_text(self.spark, f"{self.path}/sources/{as_of}") or ""
 
-    def _corrected_state(self, netted: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
-        state = self._state(as_of)
-        requoted = lookup(state.select(*HOLDING_KEY), self._changed("quotes", daily, as_of), ["isin"], "left_semi")
-        stale = materialize(self._changed("trades", netted, as_of).union(requoted).distinct(), "stale-holdings")
-        if stale.isEmpty():
-            return state
-        quotes = lookup(daily, stale.select("isin").distinct(), ["isin"], "left_semi")
-        _, rebuilt = _continue(None, lookup(netted, stale, HOLDING_KEY, "left_semi"), quotes, date.min, as_of)
-        return materialize(state.join(stale, list(HOLDING_KEY), "left_anti").unionByName(rebuilt), "corrected-state")
+    def _changed_keys(
+        self, inputs: Mapping[str, DataFrame], keys: Sequence[str], time: str, since: date, as_of: date
+    ) -> DataFrame | None:
+        """The keys whose rows before ``since`` aren't those that the last run saw, or None for the first run.
 
+        The same pass records the checksums up to ``as_of`` for the next run. Rows without a ``time`` always count.
+        """
 
-def _checksums(rows: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:
-    # A plain hash skips nulls, so it would miss a value that has moved to another column.
-    content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
-    return rows.where(F.col("date") < as_of).groupBy(*keys).agg(F.bit_xor(content).alias("checksum"))
+        def summed(name: str, rows: DataFrame) -> DataFrame:
+            is_old, counts = (F.col(time) < day_literal(day) for day in (since, as_of))
+            is_old, counts = (is_old, counts) if time in rows.columns else (F.lit(True), F.lit(True))
+            by_age = rows.where(counts).groupBy(F.lit(name).alias("input"), *keys, is_old.alias("is_old"))
+            return by_age.agg(rows_checksum(rows.columns).alias("checksum"))
+
+        sums = reduce(DataFrame.unionByName, [summed(name, rows) for name, rows in inputs.items()])
+        sums = store_table(sums, f"{self.path}/checksums/{as_of}")
+        if not self._source(since):
+            return None
+        recorded = read_table(self.spark, sums.schema, f"{self.path}/checksums/{since}")
+        both = sums.where("is_old").unionByName(recorded.withColumn("checksum", -F.col("checksum")))
+        return both.groupBy("input", *keys).agg(F.sum("checksum").alias("left")).where("left != 0").select(*keys)
+
+    def _holdings_of(self, securities: DataFrame, trades: DataFrame, since: date) -> DataFrame:
+        """Every holding of some securities that there was at the last run, or that there is now."""
+        holdings = self._state(since).select(*HOLDING_KEY).union(trades.select(*HOLDING_KEY))
+        securities = materialize(securities.select("isin"), "changed-securities")
+        return holdings.limit(0) if securities.isEmpty() else lookup(holdings, securities, ["isin"], "left_semi")
+
+    def _roll(
+        self, trades: DataFrame, daily: DataFrame, stale: DataFrame | None, since: date, as_of: date, source: str
+    ) -> None:
+        """Rebuild the state of the ``stale`` holdings, or of all if it isn't known which those are, and append."""
+        if since == date.min:
+            state = None
+        elif stale is None:
+            state = materialize(_rebuilt_state(trades, daily, since), "rebuilt-state")
+        elif (stale := materialize(stale.dropna().distinct(), "stale-holdings")).isEmpty():
+            state = self._state(since)
+        else:
+            own_trades, quotes = lookup(trades, stale, HOLDING_KEY, "left_semi"), daily.join(stale, "isin", "left_semi")
+            kept = self._state(since).join(stale, list(HOLDING_KEY), "left_anti")
+            state = materialize(kept.unionByName(_rebuilt_state(own_trades, quotes, since)), "corrected-state")
+        write_text(self.spark, f"{self.path}/sources/{as_of}", source)
+        self._append(state, net_daily_trades(trades.where(F.col("date") >= day_literal(since))), daily, since, as_of)
+
+
+def _rebuilt_state(trades: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
+    return _continue(None, net_daily_trades(trades), daily, date.min, as_of)[1]
 
 
 def _continue(
@@ -141,6 +194,7 @@ def _continue(
     is_new = (F.col("date") >= start) & (F.col("date") < as_of)
     flows = netted.where(is_new).select("account", *INSTRUMENT, "date", "net_count", "balance_change")
     flows = with_running_totals(flows.union(state.select(*flows.columns[:-2], "quantity", -F.col("buy_price"))))
+    flows = materialize(flows, "flows")
     spans = open_positions(state_spans(flows, as_of)).where(F.col("last_day") >= start)
     priced = price_spans(spans.withColumn("first_day", F.greatest("first_day", start)), daily.where(is_new))
 

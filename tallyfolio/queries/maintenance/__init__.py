@@ -91,9 +91,9 @@ def nightly_valuation_catch_up(
         if (since := rolling.reached()) < run:
             is_new = (received >= day_literal(since)) & (received < run)
             merges.upsert_deliveries(operations, tables["raw_operations"].where(is_new))
-            market = {"stock_splits": tables["stock_splits"].where(F.col("date") < run), "quotes": tables["quotes"]}
-            book = Book(ledger.build_ledger(operations.read(), tables["instruments"]), market, run)
-            rolling.roll_to(book.trades, book.quotes, run)
+            market = {name: tables[name] for name in ("quotes", "instruments")}
+            market["stock_splits"] = tables["stock_splits"].where(F.col("date") < run)
+            rolling.follow(operations, market, run, lambda rows: ledger.build_ledger(rows, tables["instruments"]))
     return rolling.read_by_run().where(F.col("as_of") > runs[0])
 
 

@@ -87,6 +87,12 @@ class VersionedTable:
         """The rows that one commit added."""
         return self._added([_Folder(version, version)]).drop(_VERSION)
 
+    def changed_since(self, version: int) -> DataFrame:
+        """The rows that later commits have added, and the rows of that ``version`` that they have removed."""
+        later = self._folders(after=version)
+        gone = self.read(version).join(self._removed(later), list(self.key), "left_semi")
+        return self._added(later).drop(_VERSION).unionByName(gone)
+
     def compact(self, max_folders: int = 32) -> None:
         """Merge the newest folders into one once readers have more than ``max_folders`` to combine.
 
@@ -122,10 +128,10 @@ class VersionedTable:
         )
         mark_complete(self.spark, path)
 
-    def _folders(self, version: int | None = None) -> list[_Folder]:
-        """The fewest complete folders that hold all commits up to ``version``, oldest first."""
+    def _folders(self, version: int | None = None, after: int = -1) -> list[_Folder]:
+        """The fewest complete folders that hold all commits ``after`` one and up to ``version``, oldest first."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        found = [_Folder(int(name[1]), int(name[2])) for name in names]
+        found = [_Folder(int(name[1]), int(name[2])) for name in names if int(name[1]) > after]
         chosen, wanted = [], math.inf if version is None else version
         for folder in sorted(found, key=lambda folder: (-folder.last, folder.first)):
             if folder.last <= wanted and is_complete(self.spark, self._path(folder)):

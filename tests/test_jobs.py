@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfolio import cli
+from tallyfolio import cli, schemas
 from tallyfolio.operators.ledger import current_operations
-from tallyfolio.plans import merges, report_run
+from tallyfolio.plans import merges, nightly, report_run
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.export import export_ledgers
 from tallyfolio.plans.nightly import RollingValuation
@@ -24,7 +24,7 @@ from tallyfolio.storage.csv_store import balance_store, ledger_store
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.streaming.inputs import replay
 from tallyfolio.streaming.ledger import LedgerStream
-from tests.builders import answer, book, delivery, march, quote, trade, values, write_files, write_tables
+from tests.builders import answer, book, delivery, frame, march, quote, trade, values, write_files, write_tables
 from tests.compare import assert_same_rows, executed_plan, expected
 
 
@@ -326,6 +326,31 @@ def test_the_next_night_takes_in_what_has_changed_about_earlier_days(spark, tmp_
     assert_same_rows(rolling.read(), known.valuation.where(reported).union(now.valuation.where(appended)))
 
 
+def test_following_a_ledger_nets_only_the_holdings_that_its_commits_touch(spark, tmp_path, monkeypatch):
+    rows = {f"{name} {isin}": trade(1, isin, 10, 100, account=name) for name in "ab" for isin in "ABCD"}
+    quotes, netted, net = [quote(1, isin, 100) for isin in "ABCD"], [], nightly.net_daily_trades
+    table, rolling = merges.ledger_table(spark, str(tmp_path / "ledger")), RollingValuation(spark, str(tmp_path))
+
+    def night(day: int, added: list[dict], removed: list[dict], splits=()) -> list[str]:
+        """Run a night, compare its day with a rebuild, and return the holdings whose trades were netted."""
+        table.commit(table.next_version(), *[frame(spark, schemas.LEDGER, part) for part in (added, removed)])
+        table.compact(max_folders=1)
+        known = book(spark, rows.values(), quotes, splits, march(day))
+        netted.clear()
+        rolling.follow(table, {**known.market, "instruments": frame(spark, "instruments", [])}, march(day))
+        is_new = F.col("date") == march(day - 1)
+        assert_same_rows(rolling.read().where(is_new), known.valuation.where(is_new))
+        return sorted({" ".join(holding) for part in netted for holding in values(part, "account", "isin")})
+
+    monkeypatch.setattr(nightly, "net_daily_trades", lambda trades: netted.append(trades) or net(trades))
+    assert night(5, list(rows.values()), []) == sorted(rows)
+    rows["late"] = trade(2, "A", 5, 90)
+    assert night(6, [rows["late"]], [rows.pop("b B")]) == ["a A"]
+    rows["today"] = trade(6, "B", 1, 100)
+    quotes.append(quote(3, "D", 50))
+    assert night(7, [rows["today"]], [], [("C", 2, 10)]) == ["a B", "a C", "a D", "b C", "b D"]
+
+
 def test_the_nightly_command_makes_up_for_missed_nights(spark, odd_dir, tmp_path):
     tables, streamed = Tables(spark, odd_dir), str(tmp_path / "streamed")
     nightly = ["nightly", "--input", odd_dir, "--output", str(tmp_path), "--as-of"]

@@ -3,6 +3,10 @@
 Accounts and securities get factors from every purchase, by alternating least squares for implicit feedback (Hu,
 Koren and Volinsky, "Collaborative filtering for implicit feedback datasets", 2008). A score is the product of the
 two factors plus a part for the security's popularity, which carries the accounts that have bought little.
+
+The search for each account's best is exact, but doesn't score every security. Its best among the most often bought
+set a bar, and it visits a strip of the others only if the norms of the factors allow a score that high there
+(Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix product", 2015).
 """
 
 import math
@@ -14,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.models.training import in_fixed_layout, partitions_for
@@ -35,6 +39,9 @@ POPULARITY_WEIGHT = 2.0
 # Scores are computed for this many accounts by this many securities at a time.
 TILE_SIDE = 2048
 
+# Scores are rounded to this many places, so that the order of a sum can't decide between equal ones.
+_PLACES = 6
+
 
 def recommend_securities(trades: DataFrame, cutoff: date, how_many: int = 10) -> DataFrame:
     """For each account, the ``how_many`` best-scored of all securities that it hadn't bought before ``cutoff``."""
@@ -46,18 +53,45 @@ def recommend_securities(trades: DataFrame, cutoff: date, how_many: int = 10) ->
     bought = lookup(lookup(history, accounts, ["account"]), securities.drop("count"), ["isin"])
     bought = materialize(bought.select("user", "item"), "bought")
 
-    estimator = ALS(**FACTORIZATION).setNumBlocks(partitions_for(purchases))
+    # Every block of accounts exchanges factors with every block of securities, so their numbers grow as a root.
+    estimator = ALS(**FACTORIZATION).setNumBlocks(math.ceil(math.sqrt(partitions_for(purchases))))
     model = estimator.fit(in_fixed_layout(bought, ["user", "item"], purchases).withColumn("rating", F.lit(1.0)))
     n_accounts = accounts.count()
     users = model.userFactors.select(F.col("id").alias("user"), F.array_append("features", F.lit(1.0)).alias("factors"))
     items = model.itemFactors.withColumnRenamed("id", "item").join(securities, "item")
     popularity = POPULARITY_WEIGHT * F.col("count") / n_accounts
-    items = items.select("item", F.array_append("features", popularity).alias("factors"))
+    items = items.select("item", "count", F.array_append("features", popularity).alias("factors"))
+    best = best_unbought(materialize(users, "tastes"), items, bought, how_many).join(accounts, "user")
+    return lookup(best, securities, ["item"], "inner").select("account", "position", "isin", "score")
+
+
+def best_unbought(users: DataFrame, items: DataFrame, bought: DataFrame, how_many: int) -> DataFrame:
+    """Each ``user``'s ``how_many`` items of the greatest product of ``factors`` that it hasn't ``bought``.
+
+    Users are numbered from 0, and their last factor is 1. Items go into strips by their ``count`` of buyers, with
+    which their norms fall. Of equal scores the lesser ``item`` comes first.
+    """
+    by_buyers = items.withColumns({"all": F.lit(0), "rarity": -F.col("count")})
+    ranked = OrderedScan.of(by_buyers, ["all"], ["rarity", "item"]).running_totals(rank=F.lit(1)).rows
+    items = materialize(ranked.select("item", "factors", _strip(F.col("rank") - 1).alias("strip")), "traits")
+    bought = lookup(bought, items.select("item", "strip"), ["item"], "inner")
+    leading = materialize(_best_by_tile(users.withColumn("strip", F.lit(0)), items, bought, how_many), "leading")
 
-    scored = _best_by_tile(users, items, bought, n_accounts, securities.count(), how_many)
+    bars = leading.groupBy("user").agg(F.when(F.count("*") == how_many, F.min("score")).alias("bar"))
+    bounds = items.where(F.col("strip") > 0).groupBy("strip")
+    bounds = bounds.agg(F.max(_norm()).alias("norm"), F.max(F.element_at("factors", -1)).alias("constant"))
+    waiting = users.join(bars, "user", "left").withColumn("norm", _norm())
+
+    def may_clear_bar(strip: Column) -> Column:
+        at_most = F.col("norm") * strip["norm"] + strip["constant"] + 10.0**-_PLACES
+        return F.col("bar").isNull() | (at_most >= F.col("bar"))
+
+    # An item's number is an int, so there are at most a million strips.
+    waiting = waiting.withColumn("strips", bounds.select(F.collect_list(F.struct("*"))).scalar())
+    visits = waiting.select("user", "factors", F.explode(F.filter("strips", may_clear_bar)["strip"]).alias("strip"))
+    scored = leading.union(_best_by_tile(materialize(visits, "visits"), items, bought, how_many))
     position = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    best = scored.withColumn("position", position).where(F.col("position") <= how_many).join(accounts, "user")
-    return lookup(best, securities, ["item"], "inner").select("account", "position", "isin", "score")
+    return scored.withColumn("position", position).where(F.col("position") <= how_many)
 
 
 def _numbered(history: DataFrame, key: str, number: str) -> DataFrame:
@@ -67,21 +101,23 @@ def _numbered(history: DataFrame, key: str, number: str) -> DataFrame:
     return materialize(ranked.select(key, "count", (F.col("rank") - 1).cast("int").alias(number)), "numbered")
 
 
-def _best_by_tile(
-    users: DataFrame, items: DataFrame, bought: DataFrame, n_users: int, n_items: int, how_many: int
-) -> DataFrame:
-    """Send factors and purchases to the tiles that they lie in, and take each account's best of each tile."""
+def _strip(number: Column) -> Column:
+    return (number / TILE_SIDE).cast("int")
+
+
+def _norm() -> Column:
+    """The norm of a row's ``factors`` without the last."""
+    learned = F.slice("factors", 1, F.size("factors") - 1)
+    return F.sqrt(F.aggregate(learned, F.lit(0.0), lambda total, factor: total + factor * factor))
 
-    def tiled(rows: DataFrame) -> DataFrame:
-        for side, size in (("user", n_users), ("item", n_items)):
-            every = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(size / TILE_SIDE) - 1)))
-            own = (F.col(side) / TILE_SIDE).cast("int")
-            rows = rows.withColumn(f"{side}_strip", own if side in rows.columns else every)
-        return rows
 
-    factors = tiled(users).unionByName(tiled(items), allowMissingColumns=True)
-    tile = ("user_strip", "item_strip")
-    met = spread_by(factors, *tile).groupBy(*tile).cogroup(spread_by(tiled(bought), *tile).groupBy(*tile))
+def _best_by_tile(visits: DataFrame, items: DataFrame, bought: DataFrame, how_many: int) -> DataFrame:
+    """Each user's best in each ``strip`` that it visits. Items and purchases go only to the tiles with a visitor."""
+    tile, party = ("strip", "party"), _strip(F.col("user")).alias("party")
+    bought = bought.join(visits, ["user", "strip"], "left_semi").select("*", party)
+    visits = visits.select("*", party)
+    factors = visits.unionByName(lookup(visits.select(*tile).distinct(), items, ["strip"], "inner"), True)
+    met = spread_by(factors, *tile).groupBy(*tile).cogroup(spread_by(bought, *tile).groupBy(*tile))
     return met.applyInArrow(partial(_best_of_tile, how_many), "user int, item int, score double")
 
 
@@ -91,9 +127,10 @@ def _best_of_tile(how_many: int, factors: pa.Table, bought: pa.Table) -> pa.Tabl
         return rows[name].to_numpy(), np.stack(rows["factors"].to_numpy())
 
     (users, tastes), (items, traits) = side("user"), side("item")
-    # Rounded, so that the order of a sum can't decide between equal scores.
-    scores = (tastes @ traits.T).round(6)
+    scores = (tastes @ traits.T).round(_PLACES)
     scores[np.searchsorted(users, bought["user"]), np.searchsorted(items, bought["item"])] = -np.inf
-    best = np.argsort(-scores, kind="stable")[:, :how_many]
-    user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-    return pa.table({"user": users[user], "item": items[best[user, place]], "score": scores[user, best[user, place]]})
+    last = max(len(items) - how_many, 0)
+    bar = np.partition(scores, last)[:, last, None]
+    above, level = scores > bar, (scores == bar) & np.isfinite(bar)
+    user, item = np.nonzero(above | level & (level.cumsum(axis=1) <= how_many - above.sum(axis=1, keepdims=True)))
+    return pa.table({"user": users[user], "item": items[item], "score": scores[user, item]})

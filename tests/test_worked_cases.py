@@ -14,6 +14,7 @@ from itertools import count
 import pytest
 
 from tallyfolio.queries import accounting, broker, exposure, files, maintenance, market, performance, positions, reports
+from tallyfolio.queries import ledger as booked
 from tallyfolio.queries import quotes as prices
 from tallyfolio.queries import reconciliation as checks
 from tallyfolio.schemas import INPUT_TABLES
@@ -473,3 +474,124 @@ def test_new_splits_restate_holdings_even_where_they_had_vanished(given, tmp_pat
     check = given(feed, stock_splits=[dict(isin="A", date="2024-06-10", ratio=5.0)])
     wanted = ("a", "A", "06-01", "06-30", 30, 0, 3)
     assert_same_after_reruns_and_a_stop(tmp_path, check, maintenance.split_restatement, wanted)
+
+
+def hit(isin: str, kind: str, total: int = 1, **fields) -> dict:
+    """A search answer. A double underscore in a field's name stands for a dot."""
+    found = {name.replace("__", "."): value for name, value in fields.items()}
+    return answer({"total": total, "currentResults": [found]}, isin=isin, kind=kind)
+
+
+def venues(*names: str | None) -> list[dict]:
+    return [{"name": name, "id": f"v{place}", "id.numeric": place} for place, name in enumerate(names)]
+
+
+def test_the_pivot_has_a_column_per_known_type_and_counts_the_others(given):
+    types = dict(A="Акции", B="Акции", C="Золото", D="Акции ", E=None)
+    quotes = [row for isin, name in types.items() for row in history(isin, {"06-29": 110}, asset_type=name)]
+    feed = [deal("06-29", isin, 1, 100) for isin in "ABDE"] + [deal("06-30", "C", 1, 100)]
+    given(feed, quotes + history("B", {"06-30": 130}) + history("C", {"06-30": 100}, asset_type="Золото"))(
+        reports.return_pivot,
+        ("a", "06-29", 10, None, None, None, None, 1),
+        ("a", "06-30", 20, None, 0, None, None, 1),
+    )
+
+
+def test_active_tickers_bring_their_earlier_periods_and_spans_include_the_gaps(given):
+    feed = [deal("06-20", "A", 1, 100), deal("06-22", "A", -1, 100), deal("06-30", "A", 2, 100)]
+    feed += [deal("06-29", "B", 1, 100), deal("06-30", "B", -1, 100), deal("06-01", "A2", 1, 100, account="no ticker")]
+    closed = [("06-01", "C", 1), ("06-01", "D", 1), ("06-02", "C", -1), ("06-03", "D", -1)]
+    check = given(feed + [deal(*move, 100, account="sold out") for move in closed])
+    check(
+        reports.active_ticker_history,
+        *[("a", "A", day) for day in ("06-20", "06-21", "06-30")],
+        *[("sold out", "D", day) for day in ("06-01", "06-02")],
+        columns="account ticker date",
+    )
+    check(
+        reports.holding_span_days,
+        ("a", "A", "06-20", "06-30", 10, 3),
+        ("a", "B", "06-29", "06-29", 0, 1),
+        ("sold out", "C", "06-01", "06-01", 0, 1),
+        ("sold out", "D", "06-01", "06-02", 1, 2),
+    )
+
+
+def test_the_ledgers_codes_and_those_that_no_catalogue_resolves(given):
+    feed = [deal("06-03", figi, 1, 100) for figi in ("A", "A", "A2", "B", "C", "USD", "unknown")]
+    feed += [deal("06-03", "A", 1, 100, account="b"), deal("06-03", "D", 1, 100, status="Decline")]
+    check = given(feed, searches=[hit("A", "stock", total=2), hit("B", "bond"), hit("D", "etf", total=0)])
+    check(booked.unresolved_instruments, ("A", 4, 2, 2, True), ("C", 1, 1, 1, False))
+    check(
+        booked.distinct_instruments,
+        *[("figi", *counted) for counted in dict(A=3, A2=1, B=1, C=1, USD=1, unknown=1).items()],
+        *[("isin", *counted) for counted in dict(A=4, B=1, C=1).items()],
+    )
+
+
+def test_each_catalogue_has_its_own_fields_and_only_two_exchanges_count(given):
+    moscow, petersburg, site = "МОСКОВСКАЯ биржа", "Санкт-Петербургская биржа", "https://quotes.example/"
+    listed = venues("Другая биржа", None, petersburg, f"{moscow} ", moscow, moscow)
+    check = given(
+        searches=[
+            hit("A", "stock", id="s", id__numeric=7, name="Stock", url="//stocks/a/", trading_grounds=listed),
+            hit("B", "stock", trading_grounds=None),
+            hit("A", "bond", id=12, document="Bond", name="not this", if_bond_link="b"),
+            hit("B", "bond", total=2, id=13),
+            hit("C", "fund", fc_id="c", fc_id__numeric="1", fund_id="f", fund_id__numeric=2, fund_name="Old"),
+            hit("C", "fund", fc_id="c", fc_id__numeric="1", fund_id="f", fund_id__numeric=2, fund_name="Fund"),
+            hit("D", "etf", id="e", fund_id__numeric=3, name="ETF", class_link="/d", trading_grounds=venues(moscow)),
+        ]
+    )
+    check(
+        market.stock_attributes,
+        ("A", "s", "7", "Stock", f"{site}stocks/a", 3, petersburg, "v2", "2"),
+        ("B", None, None, None, None, 0, None, None, None),
+    )
+    check(market.bond_attributes, ("A", "12", "Bond", f"{site}b"))
+    check(market.fund_attributes, ("C", "c", "1", "f", "2", "Fund", None))
+    check(market.etf_attributes, ("D", "e", None, None, "3", "ETF", f"{site}d", 1, moscow, "v0", "0"))
+    check(
+        market.eligible_venues,
+        ("A", "stock", 1, petersburg, "v2", "2"),
+        ("A", "stock", 2, moscow, "v4", "4"),
+        ("A", "stock", 3, moscow, "v5", "5"),
+        ("D", "etf", 1, moscow, "v0", "0"),
+    )
+
+
+def test_the_union_of_quotes_keeps_repeats_and_matches_columns_by_name(given):
+    given(
+        quotes=history("A", {"06-03": 5}, currency="RUB") * 2,
+        quote_files=[dict(file_name="A.csv", content="currency,close_price,dt\nUSD,5,2024-06-03\n,-,2024-06-03\n,1,")],
+        searches=[hit("A", "etf")],
+        charts=[answer([{"data": [[JUNE_3_MS, 5]]}], isin=isin) for isin in "AB"],
+    )(
+        market.union_quotes,
+        ("etf", "A", "06-03 00:00:00", 5, None),
+        ("file", "A", "06-03 00:00:00", 5, "USD"),
+        ("file", "A", "06-03 00:00:00", None, None),
+        *[("stored", "A", "06-03 00:00:00", 5, "RUB")] * 2,
+        columns="source isin dt close_price currency",
+    )
+
+
+def test_expected_income_goes_by_the_last_known_notice_and_the_units_of_the_record_date(given):
+    def notice(isin: str, recorded: str, amount, announced: str = "06-01", paid: str = "07-01", currency="RUB") -> dict:
+        days = dict(record_date=f"2024-{recorded}", pay_date=f"2024-{paid}", announced_at=f"2024-{announced}")
+        return dict(announcement_id=next(_ids), isin=isin, amount_per_unit=amount, currency=currency, **days)
+
+    feed = [deal("06-10", "A", 6, 100), deal("06-10", "A2", 4, 1, currency="USD"), deal("06-11", "A", -10, 100)]
+    feed += [deal("06-03", "B", 3, 100), deal("06-03", "C", -1, 100), deal("06-05", "USD", 1, 90)]
+    notices = [notice("A", "06-10", 1), notice("A", "06-10", 2), notice("A", "06-10", 9, announced="07-01")]
+    notices += [notice("A", "06-11", 1), notice("B", "06-04", 1, paid="06-30"), notice("C", "06-20", 1)]
+    notices += [notice("B", "06-05", 1), notice("B", "06-05", 0, announced="06-02")]
+    notices += [notice("B", "06-20", 1, currency="EUR"), notice("B", "07-20", 0.5, paid="07-25", currency="USD")]
+    splits = [dict(isin="B", date="2024-06-20", ratio=10.0)]
+    given(feed, income_announcements=notices, stock_splits=splits)(
+        accounting.income_calendar,
+        ("A", "06-10", "rub", 10, 20, 20),
+        ("B", "06-20", "eur", 3, 3, None),
+        ("B", "07-20", "usd", 30, 15, 1350),
+        columns="isin record_date currency units amount amount_rub",
+    )

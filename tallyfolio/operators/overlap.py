@@ -19,27 +19,29 @@ from tallyfolio.operators.quotes import price_returns
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.storage.scratch import materialize, materialize_together
 
+# As many as a long has bits beside its sign. Their number changes no result.
+WIDE_ACCOUNTS = 63
+
 
 def co_held_securities(holdings: DataFrame, daily: DataFrame, min_accounts: int = 3) -> DataFrame:
     """The pairs of securities that at least ``min_accounts`` hold together, their lift and their correlation.
 
-    Two exact shortcuts keep the counting small. A security with too few holders is in no pair. And the
-    ``min_accounts`` widest portfolios, such as omnibus accounts that hold the whole market, are only looked up for
-    the pairs of the others. Together they propose just the securities that all of them hold, whose pairs are all
-    in the result.
+    Two exact shortcuts keep the counting small. A security with too few holders is in no pair. And the widest
+    portfolios, such as omnibus accounts that hold much of the market, never list their own pairs. Each security has a
+    bit mask of its wide holders, which adds them to the count of any pair. By themselves they propose only the pairs
+    whose masks share enough bits, all of which are in the result.
     """
     holdings, returns = materialize_together(holdings=holdings.select(*HOLDING_KEY), returns=_returns_by_date(daily))
-    widest = holdings.groupBy("account").count().orderBy(F.desc("count"), "account").take(min_accounts)
-    is_wide = F.col("account").isin(*[row["account"] for row in widest])
-    securities = holdings.groupBy("isin").agg(
-        F.count("*").alias("holders"), F.collect_list(F.when(is_wide, F.col("account"))).alias("wide")
-    )
+    widest = holdings.groupBy("account").count().orderBy(F.desc("count"), "account").take(WIDE_ACCOUNTS)
+    place = F.array_position(F.lit([row["account"] for row in widest[::-1]]).cast("array<string>"), F.col("account"))
+    own_bit = F.when(place > 0, _bit(place - 1)).otherwise(0)
+    securities = holdings.groupBy("isin").agg(F.count("*").alias("holders"), F.bit_or(own_bit).alias("wide"))
     securities = materialize(securities.where(F.col("holders") >= min_accounts), "securities")
-    in_all_wide = securities.where(F.array_size("wide") == min_accounts).select(F.array_min("wide"), "isin")
-    proposing = lookup(holdings.where(~is_wide), securities, ["isin"], "left_semi").union(in_all_wide)
-    pairs = pairs_in_tiles(proposing, "account", "isin").groupBy("isin_1", "isin_2")
-    pairs = _on_both_sides(pairs.agg(F.count_if(~is_wide).alias("narrow")), securities, "isin")
-    pairs = pairs.withColumn("accounts", F.col("narrow") + F.array_size(F.array_intersect("wide_1", "wide_2")))
+    narrow = pairs_in_tiles(lookup(holdings.where(place == 0), securities, ["isin"], "left_semi"), "account", "isin")
+    pairs = narrow.unionByName(_held_by_wide_accounts(securities, min_accounts), allowMissingColumns=True)
+    pairs = pairs.groupBy("isin_1", "isin_2").agg(F.count("account").alias("narrow"))
+    pairs = _on_both_sides(pairs, securities, "isin")
+    pairs = pairs.withColumn("accounts", F.expr("narrow + bit_count(wide_1 & wide_2)"))
     all_accounts = holdings.select(F.count_distinct("account")).scalar()
     lift = ratio("accounts", "holders_1") * ratio(all_accounts, "holders_2")
     pairs = pairs.where(F.col("accounts") >= min_accounts).select("isin_1", "isin_2", "accounts", lift.alias("lift"))
@@ -47,6 +49,26 @@ def co_held_securities(holdings: DataFrame, daily: DataFrame, min_accounts: int
     return _with_price_correlation(materialize(pairs, "pairs"), returns, strips)
 
 
+def _held_by_wide_accounts(securities: DataFrame, min_accounts: int) -> DataFrame:
+    """The pairs of securities whose masks of ``wide`` holders have ``min_accounts`` bits in common.
+
+    Securities with equal masks are compared as one. Two masks meet under the lowest bit that they share, which must
+    leave enough above it. The highest bits are the widest accounts', so nothing meets under those.
+    """
+    masks = materialize(securities.groupBy("wide").agg(F.count("*").alias("members")), "masks")
+    under_bit = masks.select("wide", F.explode(F.sequence(F.lit(0), F.lit(WIDE_ACCOUNTS - 1))).alias("place"))
+    under_bit = under_bit.where(F.expr(f"bit_get(wide, place) = 1 AND bit_count(wide >> place) >= {min_accounts:d}"))
+    met = join_in_tiles(under_bit.toDF("wide_1", "place"), under_bit.toDF("wide_2", "place"), "place")
+    shared = F.expr("wide_1 & wide_2")
+    is_first_meeting = (F.col("wide_1") <= F.col("wide_2")) & (shared.bitwiseAND(-shared) == _bit(F.col("place")))
+    close = met.where(is_first_meeting & (F.bit_count(shared) >= min_accounts))
+    return _member_pairs(close, securities, masks, "wide", "isin").select("isin_1", "isin_2")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def _returns_by_date(daily: DataFrame) -> DataFrame:
     by_date = F.map_from_entries(F.collect_list(F.struct("date", "price_return")))
     return price_returns(daily).groupBy("isin").agg(by_date.alias("returns"))
@@ -86,14 +108,14 @@ def similar_portfolios(
     digest = F.concat_ws(" ", *[F.sum(F.xxhash64(F.lit(seed), "isin").cast("decimal(20,0)")) for seed in (1, 2)])
     owners = holdings.groupBy("account").agg(digest.alias("portfolio"), F.count("*").alias("size"))
     owners = materialize(owners.where(F.col("size") >= min_securities), "portfolios")
-    distinct = owners.groupBy("portfolio", "size").agg(F.min("account").alias("account"), F.count("*").alias("owners"))
+    distinct = owners.groupBy("portfolio", "size").agg(F.min("account").alias("account"), F.count("*").alias("members"))
     distinct = materialize(distinct, "distinct-portfolios")
 
     items = _rarest_first(lookup(holdings, distinct, ["account"], "inner").select("portfolio", "size", "isin"))
     measured = _measure(_candidate_pairs(items, threshold), items.select("portfolio", "isin"))
     close = measured.where(F.col("shared") >= _at_least(threshold, F.col("either")))
-    equal = distinct.where(F.col("owners") > 1).select("portfolio", "portfolio", "size", "size")
-    pairs = _account_pairs(close.union(equal), owners, distinct)
+    equal = distinct.where(F.col("members") > 1).select("portfolio", "portfolio", "size", "size")
+    pairs = _member_pairs(close.union(equal), owners, distinct, "portfolio", "account")
     return pairs.select("account_1", "account_2", "shared", ratio("shared", "either").alias("jaccard"))
 
 
@@ -132,20 +154,23 @@ def _measure(candidates: DataFrame, items: DataFrame) -> DataFrame:
     return counted.select("portfolio_1", "portfolio_2", "shared", (F.col("sizes") - F.col("shared")).alias("either"))
 
 
-def _account_pairs(pairs: DataFrame, owners: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Expand pairs of portfolios to their owners. Tiles are dealt out first, and nothing is shuffled after them."""
-    strips = distinct.select("portfolio", F.ceil(F.col("owners") / TILE_SIZE).alias("strips"))
-    crews = lookup(owners, strips, ["portfolio"], "inner")
-    crews = crews.groupBy("portfolio", F.pmod(F.xxhash64("account"), "strips")).agg(F.collect_list("account"))
-    tiles = _on_both_sides(pairs, strips, "portfolio")
+def _member_pairs(pairs: DataFrame, members: DataFrame, groups: DataFrame, group: str, member: str) -> DataFrame:
+    """Expand pairs of groups to their members. Tiles are dealt out first, and nothing is shuffled after them.
+
+    ``groups`` has each group's number of ``members``.
+    """
+    strips = groups.select(group, F.ceil(F.col("members") / TILE_SIZE).alias("strips"))
+    crews = lookup(members, strips, [group], "inner")
+    crews = crews.groupBy(group, F.pmod(F.xxhash64(member), "strips")).agg(F.collect_list(member))
+    tiles = _on_both_sides(pairs, strips, group)
     for side in (1, 2):
-        key = [f"portfolio_{side}", f"strip_{side}"]
+        key = [f"{group}_{side}", f"strip_{side}"]
         tiles = tiles.withColumn(f"strip_{side}", F.explode(F.sequence(F.lit(0), F.col(f"strips_{side}") - 1)))
-        tiles = spread_by(tiles, *key).join(crews.toDF(*key, f"accounts_{side}"), key)
-    tiles = spread_by(tiles, "portfolio_1", "portfolio_2", "strip_1", "strip_2")
-    both = tiles.withColumn("one", F.explode("accounts_1")).withColumn("other", F.explode("accounts_2"))
-    both = both.where((F.col("portfolio_1") != F.col("portfolio_2")) | (F.col("one") < F.col("other")))
-    return both.withColumns({"account_1": F.least("one", "other"), "account_2": F.greatest("one", "other")})
+        tiles = spread_by(tiles, *key).join(crews.toDF(*key, f"{member}s_{side}"), key)
+    tiles = spread_by(tiles, f"{group}_1", f"{group}_2", "strip_1", "strip_2")
+    both = tiles.withColumn("one", F.explode(f"{member}s_1")).withColumn("other", F.explode(f"{member}s_2"))
+    both = both.where((F.col(f"{group}_1") != F.col(f"{group}_2")) | (F.col("one") < F.col("other")))
+    return both.withColumns({f"{member}_1": F.least("one", "other"), f"{member}_2": F.greatest("one", "other")})
 
 
 def _at_least(share: Fraction, size: Column) -> Column:

@@ -43,6 +43,19 @@ def similar(portfolios):
     return [(a, b, shared, shared / either) for a, b, shared, either in pairs if 10 * shared >= 7 * either]
 
 
+@pytest.fixture
+def proposed(monkeypatch):
+    """The pairs of securities that the narrow accounts have proposed, and those that the wide ones have."""
+    proposals = []
+
+    def recording(propose):
+        return lambda *arguments: proposals.append(propose(*arguments)) or proposals[-1]
+
+    for name in ("pairs_in_tiles", "_held_by_wide_accounts"):
+        monkeypatch.setattr(overlap, name, recording(getattr(overlap, name)))
+    return proposals
+
+
 def test_tiles_give_each_pair_once(spark):
     rows = [("large", member) for member in range(30)] + [("small", 1), ("small", 2), ("single", 1)]
     pairs = pairs_in_tiles(spark.createDataFrame(rows, "team string, member int"), "team", "member", tile_size=4)
@@ -55,6 +68,15 @@ def test_co_holding_counts_include_the_widest_accounts(spark, portfolios, holdin
     assert found == sorted((*pair, accounts, 0) for pair, accounts in counts.items() if accounts >= 3)
 
 
+def test_ten_omnibus_accounts_propose_only_pairs_that_qualify(spark, proposed):
+    held = {f"omnibus{number}": sorted(Random(number).sample(range(300), 120)) for number in range(10)}
+    rows = spark.createDataFrame([(name, f"{n:03d}") for name in held for n in held[name]], ["account", "isin"])
+    found = values(overlap.co_held_securities(rows, book(spark, []).quotes), "isin_1", "isin_2", "accounts")
+    counts = Counter(pair for own in held.values() for pair in combinations(own, 2))
+    assert found == sorted((f"{a:03d}", f"{b:03d}", accounts) for (a, b), accounts in counts.items() if accounts >= 3)
+    assert sum(pairs.count() for pairs in proposed) == len(found)
+
+
 def test_all_similar_portfolios_are_found(holdings, similar):
     found = overlap.similar_portfolios(holdings)
     assert any(jaccard == 0.7 for *_, jaccard in similar)
@@ -82,17 +104,15 @@ def test_the_pairs_of_two_crowds_are_made_by_all_tasks(spark, settings):
     assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < 2 * sum(per_task) / 16
 
 
-def test_three_omnibus_accounts_propose_only_what_they_all_hold(spark, monkeypatch):
+def test_three_omnibus_accounts_propose_only_what_they_all_hold(spark, proposed):
     held = {"one": range(200), "two": range(100, 300), "three": [*range(104), *range(200, 300)]}
     held |= {f"small {number}": [number] for number in range(300)} | {"pair": [0, 1]}
     rows = [(name, f"{number:03d}") for name, numbers in held.items() for number in numbers]
-    proposed = []
-    monkeypatch.setattr(overlap, "pairs_in_tiles", lambda *given: proposed.append(given[0]) or pairs_in_tiles(*given))
     holdings = spark.createDataFrame(rows, "account string, isin string")
     found = overlap.co_held_securities(holdings, book(spark, []).quotes)
     common = [(*pair, 3) for pair in combinations(["100", "101", "102", "103"], 2)]
     assert values(found, "isin_1", "isin_2", "accounts") == [("000", "001", 3), *common]
-    assert max(values(proposed[0].groupBy("account").count(), "count")) == 4
+    assert sum(pairs.count() for pairs in proposed) == 7
 
 
 def test_identity_groups_follow_long_chains_and_hot_codes(spark):

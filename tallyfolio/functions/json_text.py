@@ -69,9 +69,9 @@ def has_list(text: ColumnOrName, path: Sequence[str]) -> Column:
 
 
 def may_have_list(text: ColumnOrName) -> Column:
-    """A glance that spares parsing most failed answers: a list closes in it, and its end isn't cut off."""
-    ends_well = reduce(lambda either, other: either | other, [column(text).endswith(last) for last in "}] \t\r\n"])
-    return ends_well & column(text).contains("]")
+    """A glance that rules out most failed answers. It parses only the few texts that don't end as answers do."""
+    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
+    return column(text).contains("]") & (trimmed.endswith("}") | trimmed.endswith("}]") | is_json(text))
 
 
 def _marked_document(text: ColumnOrName) -> Column:

@@ -102,7 +102,7 @@ def test_the_sieve_stops_other_rows_without_shuffling_them(spark, settings):
 
 
 def test_a_broken_chart_falls_back_on_the_one_before(spark):
-    bodies = [[{"data": [[1, 1]]}], [{"data": [[2, 2]]}], '[{"data": [[3, 3]']
+    bodies = [[{"data": [[1, 1]]}], [{"data": [[2, 2]]}], '[{"data": [[3, 3]]}', '[{"data": [[4, 4]']
     log = [answer(body, f"2024-07-0{day}", isin="I") for day, body in enumerate(bodies, 1)]
     assert price_series(frame(spark, "charts", log)).collect() == [("I", [["2", "2"]])]
 

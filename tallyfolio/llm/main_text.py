@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import groupby
 from typing import NamedTuple
 
@@ -52,6 +52,9 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 ARTICLE_FACTOR, ARTICLE_POINTS = 1.5, 5
 
+# So many like siblings that each open with a short line, as with a name, are a thread. They pass on only this share.
+THREAD_POSTS, THREAD_SHARE = 3, 0.05
+
 # A sibling of the best container stays if it has this share of its score, and at least these points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 SIBLING_PARAGRAPH_CHARS = 80
@@ -78,10 +81,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article of one page."""
+    """The article of one page. If there seems to be none, it may lie in a wrapper that is named like furniture."""
     page = Page(html)
-    tree = _ScoredTree(page, _paragraphs(page, _furniture(page)))
-    return "\n".join(paragraph.text for paragraph in tree.article())
+    for may_be_wrapped in (lambda element: element.tag == "h1", _is_marked_as_article):
+        if article := _ScoredTree(page, _paragraphs(page, _furniture(page, may_be_wrapped))).article():
+            return "\n".join(paragraph.text for paragraph in article)
+    return ""
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -110,16 +115,19 @@ class _ScoredTree:
         self.lines = _totals(page, ((paragraph.block, 1) for paragraph in paragraphs))
         self.chars = _totals(page, ((paragraph.block, len(paragraph.text)) for paragraph in paragraphs))
         self.linked = _totals(page, ((paragraph.block, paragraph.linked) for paragraph in paragraphs))
-        self.scores = Counter()
+        self.scores, posts = Counter(), self._posts()
         for paragraph in paragraphs:
             ancestor, points = paragraph.block, paragraph.points
             if self.is_paragraph(ancestor):
                 ancestor = ancestor.parent
             for share in ANCESTOR_SHARES[: ancestor.depth + 1]:
                 self.scores[ancestor] += share * points
+                points *= THREAD_SHARE if ancestor in posts else 1
                 ancestor = ancestor.parent
+        headed = {paragraph.block.parent for paragraph in paragraphs if paragraph.block.tag == "h1"}
         for element, points in self.scores.items():
-            points = ARTICLE_FACTOR * points + ARTICLE_POINTS if _is_marked_as_article(element) else points
+            if _is_marked_as_article(element) or (element in headed and element.parent and self.lines[element] > 1):
+                points = ARTICLE_FACTOR * points + ARTICLE_POINTS
             self.scores[element] = points * (1 - self.link_density(element))
 
     def link_density(self, element: Element) -> float:
@@ -146,6 +154,16 @@ class _ScoredTree:
         inside -= _within(self.page, set(filter(self._is_menu, inside - _around([best]))))
         return [paragraph for paragraph in self.paragraphs if paragraph.block in inside]
 
+    def _posts(self) -> set[Element]:
+        """The posts of the threads that nothing but their shape tells from an article."""
+        signed, begun = [], {self.page.elements[0]}
+        for paragraph in self.paragraphs:
+            opened = _newly_around(paragraph.block, begun)
+            if len(paragraph.text) < FULL_PARAGRAPH_CHARS and paragraph.block.tag not in HEADINGS:
+                signed += [post for post in opened if post.tag in ("div", "li", "article") and self.lines[post] > 1]
+        alike = Counter((post.parent, post.tag) for post in signed)
+        return {post for post in signed if alike[post.parent, post.tag] >= THREAD_POSTS}
+
     def _widened(self, best: Element) -> Element:
         """The article, list or table that the best container is a part of, with any wrappers that hold nothing else."""
         article = best
@@ -185,18 +203,19 @@ def _paragraphs(page: Page, left_out: set[Element]) -> list[_Paragraph]:
     return paragraphs
 
 
-def _furniture(page: Page) -> set[Element]:
+def _furniture(page: Page, may_be_wrapped: Callable[[Element], bool]) -> set[Element]:
     """The elements that are marked as furniture, with all inside them.
 
     Some are no more than wrappers: a form or an unclosed header around the whole page. They are told by holding the
-    main landmark, or the headline together with most of the page's paragraphs. An article's own headline always stays.
+    main landmark, or most of the page's prose and an element that ``may_be_wrapped``. An article's headline stays.
     """
     marked = set(filter(_is_marked_as_furniture, page.elements)) | _comment_sections(page)
     plain = (piece for piece in page.pieces if not piece.element.linked and piece.element.block.tag not in HEADINGS)
     prose = _totals(page, ((piece.element, len(piece.text.strip())) for piece in plain))
     most = max(prose[page.elements[0]] / 2, SIBLING_PARAGRAPH_CHARS)
     headlines = [element for element in page.elements if element.tag == "h1"]
-    marked -= _around(filter(_is_main, page.elements)) | {above for above in _around(headlines) if prose[above] > most}
+    wrapped = (element for element in page.elements if element not in marked and may_be_wrapped(element))
+    marked -= _around(filter(_is_main, page.elements)) | {above for above in _around(wrapped) if prose[above] > most}
     furniture = _within(page, marked)
     own = {h1 for h1 in headlines if h1.depth > 1 and _is_landmark(top := h1.parent.parent) and top not in furniture}
     return furniture - _within(page, own)
@@ -208,9 +227,9 @@ def _comment_sections(page: Page) -> set[Element]:
     for piece in page.pieces:
         if not piece.text.isspace():
             block = piece.element.block
-            if block.tag in HEADINGS - {"h1"} and block.parent not in begun:
-                sections.update([block.parent] if _COMMENTS_HEADING.fullmatch(piece.text.strip()) else [])
-            _around([block], begun)
+            opens_parent = block.parent in _newly_around(block, begun)
+            if opens_parent and block.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(piece.text.strip()):
+                sections.add(block.parent)
     return sections
 
 
@@ -265,11 +284,19 @@ def _within(page: Page, chosen: set[Element]) -> set[Element]:
     return found
 
 
-def _around(elements: Iterable[Element], found: set[Element] | None = None) -> set[Element]:
-    """The elements and their ancestors, added to those ``found`` by an earlier call."""
-    found = set() if found is None else found
+def _around(elements: Iterable[Element]) -> set[Element]:
+    """The elements and their ancestors."""
+    found = set()
     for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
+        _newly_around(element, found)
     return found
+
+
+def _newly_around(element: Element, found: set[Element]) -> list[Element]:
+    """Those of an element and its ancestors that haven't been ``found`` before, which they now are."""
+    new = []
+    while element and element not in found:
+        found.add(element)
+        new.append(element)
+        element = element.parent
+    return new

@@ -27,6 +27,7 @@ LAYOUTS = [
     "<table><tr><td>{menu}<td>{article}<td>{notice}</table>",
     "<form action=/><nav>{menu}</nav><div>{article}<form><p>{notice}<input><button>Send</button></form></div></form>",
     "<header>{menu}<main>{article}<div role=complementary>{comments}</div><p hidden>{notice}</p></main>",
+    "<div>{menu}</div><div><div>{article}</div><div>{comments}</div></div><div><p>{notice}</div>",
 ]
 
 
@@ -53,7 +54,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert "Exchange" not in executed_plan(found) and executed_plan(found).count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=["landmarks", "classes", "bare", "table", "form", "unclosed"])
+@pytest.mark.parametrize("layout", LAYOUTS, ids="landmarks classes bare table form unclosed thread".split())
 def test_an_article_survives_a_round_trip_through_any_layout(layout):
     for seed in range(40):
         random = Random(seed)
@@ -88,6 +89,8 @@ LONG, OTHER, THIRD = (sentence(seed, 80) for seed in (1, 2, 3))
         (f"<h1>a</h1><p>{THIRD}<div class=text><p>{LONG}<p>{OTHER}</div><p>x", ["a", THIRD, LONG, OTHER]),
         (f"<div>x</div><div><p>a<ul><li>{LONG}<li>{OTHER}</ul><p>b</div>", ["a", LONG, OTHER, "b"]),
         (f"<article><p>a<section><p>{LONG}<p>{OTHER}</section><div>b</div></article>x", ["a", LONG, OTHER, "b"]),
+        (f"<div class=widget><h3>a</h3><div class=post><p>{LONG}</div></div><div class=widget>x</div>", ["a", LONG]),
+        ("".join(f"<div class=x><b>a</b><p>{LONG}</div>" for _ in "123"), ["a", LONG] * 3),
         ("<article><p>a</article><article><p>b</article>", ["a"]),
         ("<nav>a</nav><ul><li><a href=/>b</a></ul><form><p>c</form><!-- d", []),
         ("<header><h1>Site</h1><p>Its motto</header><style>p{}", []),

@@ -12,8 +12,9 @@ from tallyfolio.session import shuffle_partitions
 # Pairs are made in tiles of about this many rows by this many.
 TILE_SIZE = 128
 
-# A sieve's filter has at most this many words of 64 bits, 16 MB in all.
-_SIEVE_WORDS = 1 << 21
+# A sieve has at most this many of Spark's bitmaps, 16 MB in all. With more keys it passes over a fifth of other rows.
+_SIEVE_BITMAPS, _BITMAP_BITS = 4096, 32_768
+SIEVE_KEYS = 30_000_000
 
 
 def lookup(
@@ -33,16 +34,18 @@ def lookup(
     return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def sieve(wide: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of ``wide`` whose ``key`` is ``wanted``, and a few others, without shuffling any of them.
+def sieve(wide: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``wide`` whose ``key`` may be ``wanted``, and those whose key surely isn't. None is shuffled.
 
     The wanted keys may be too many to broadcast, but a bit set of their hashes has a fixed greatest size. Of the other
-    rows it lets through about one in a hundred per million keys, so the caller must still choose exactly.
+    rows it passes about one in a hundred per million keys, so the caller must still choose exactly.
     """
-    word, bit = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS)).alias("_word"), F.pmod(F.hash(key), F.lit(64))
-    words = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    likely = wide.select("*", word).join(F.broadcast(words), "_word").where(F.bit_get("_bits", bit) == 1)
-    return likely.drop("_word", "_bits")
+    bitmap, bit = F.pmod(F.xxhash64(key), F.lit(_SIEVE_BITMAPS)), F.pmod(F.hash(key), F.lit(_BITMAP_BITS))
+    bitmaps = wanted.groupBy(bitmap.alias("_bitmap")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    rows = wide.withColumn("_bitmap", bitmap).join(F.broadcast(bitmaps), "_bitmap", "left")
+    byte = F.conv(F.hex(F.substr("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.bit_get(byte, bit % 8).eqNullSafe(1)
+    return rows.where(is_set).drop("_bitmap", "_bits"), rows.where(~is_set).drop("_bitmap", "_bits")
 
 
 def spread_by(rows: DataFrame, *keys: str | Column) -> DataFrame:

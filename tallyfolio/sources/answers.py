@@ -46,7 +46,7 @@ def read_newest_first(log: DataFrame, key: str, unpack: Callable[[DataFrame], Da
     while True:
         at_once = max(tried, 1)
         # The choice is made on keys and times first, so that the bodies of superseded answers stay where they are.
-        likely = sieve(untried, _newest(untried.drop("body"), key, at_once), "fetch_id")
+        likely, _ = sieve(untried, _newest(untried.drop("body"), key, at_once), "fetch_id")
         rows = materialize(unpack(_newest(spread_by(likely, key), key, at_once)), "answers")
         readable, failed = rows.where(F.col("is_readable")), rows.where(~F.col("is_readable"))
         if at_once > 1:

@@ -62,7 +62,8 @@ def test_a_long_series_of_failures_takes_few_rounds(spark, rounds):
 
 
 def test_random_logs_give_the_newest_readable_answers_even_through_a_leaky_sieve(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    monkeypatch.setattr(joins, "_SIEVE_BITMAPS", 1)
+    monkeypatch.setattr(joins, "_BITMAP_BITS", 64)
     random, log, newest = Random(3), [], {}
     for number in range(400):
         body = random.choice([history(), history(f"{number}a", f"{number}b"), *random.sample(FAILURES, 2)])
@@ -95,10 +96,11 @@ def test_entries_are_shuffled_as_text_and_their_list_is_not(spark):
 def test_the_sieve_stops_other_rows_without_shuffling_them(spark, settings):
     wide = spark.range(100_000).withColumn("body", F.col("id").cast("string"))
     with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
-        passed = joins.sieve(wide, spark.range(0, 100_000, 10), "id")
+        passed, stopped = joins.sieve(wide, spark.range(0, 100_000, 10), "id")
         assert "SortMergeJoin" not in executed_plan(passed) and executed_plan(passed).count("Exchange hash") == 1
         found = values(passed, "id")
     assert set(found) >= set(range(0, 100_000, 10)) and len(found) < 10_100
+    assert sorted(found + values(stopped, "id")) == list(range(100_000))
 
 
 def test_a_broken_chart_falls_back_on_the_one_before(spark):

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import SIEVE_KEYS, lookup, sieve
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,3 +56,15 @@ def lower_ascii(text: Column) -> Column:
 def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
     """Join ``decisions`` by ``key``. The document's own columns come in the struct ``row``, where no name clashes."""
     return lookup(docs.select(F.struct("*").alias("row"), key), decisions, ["key"], how)
+
+
+def with_exceptions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
+    """``with_decisions``, as a left or anti join, for stored ``decisions`` that concern only some of the documents.
+
+    While the decisions are few enough for a sieve, the texts are read twice, and only those that may have one are
+    shuffled. The result is the same either way.
+    """
+    if decisions.count() > SIEVE_KEYS:
+        return with_decisions(docs, key, decisions, how)
+    concerned, others = sieve(docs.select(F.struct("*").alias("row"), key), decisions, "key")
+    return lookup(concerned, decisions, ["key"], how).unionByName(others, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.llm.documents import WHITE_SPACE, document_key, lower_ascii, whole_text, with_decisions
+from tallyfolio.llm.documents import WHITE_SPACE, document_key, lower_ascii, whole_text, with_exceptions
 from tallyfolio.llm.line_runs import LineRuns
 from tallyfolio.operators.joins import lookup
 from tallyfolio.session import shuffle_partitions
@@ -76,7 +76,7 @@ def _without_shared_lines(docs: DataFrame, lines: DataFrame, known: DataFrame, m
     dropped = lookup(lines, shared, ["line_hash"], "left_semi", ~F.col("key.doc_id").eqNullSafe(F.col("owner")))
     dropped = materialize(dropped.groupBy("key").agg(F.collect_set("place").alias("dropped")), "dropped-lines")
 
-    rows = with_decisions(docs.drop("n_lines", "n_dropped"), document_key(), dropped, "left")
+    rows = with_exceptions(docs.drop("n_lines", "n_dropped"), document_key(), dropped, "left")
     rows = rows.withColumn("lines", _split(F.coalesce("row.text", F.lit(""))))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda place: F.col("lines")[place]), "\n")

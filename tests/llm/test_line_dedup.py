@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyfolio.llm import line_dedup, queries, sql
+from tallyfolio.llm import documents, line_dedup, queries, sql
 from tallyfolio.llm.line_dedup import dedup_batch, dedup_lines
 from tallyfolio.llm.line_runs import LineRuns
 from tests.compare import assert_same_rows, executed_plan, run_sql
@@ -49,8 +49,9 @@ def test_results_equal_their_sql_and_brute_force(spark, corpus):
     assert not re.search("Python|Arrow|SinglePartition", executed_plan(found))
 
 
-@pytest.mark.parametrize("batches", [1, 5])
-def test_cases_worked_by_hand(spark, batches):
+@pytest.mark.parametrize(("batches", "sieve_keys"), [(1, 0), (5, 100)])
+def test_cases_worked_by_hand(spark, monkeypatch, batches, sieve_keys):
+    monkeypatch.setattr(documents, "SIEVE_KEYS", sieve_keys)
     twice, short, long_enough = "In only two documents, but often", "é" * 19, "é" * 20
     cases = {
         (None, f"{NOTICE}\n"): ("", 2, 1),

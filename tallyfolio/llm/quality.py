@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
-from tallyfolio.llm.documents import document_key, whole_text, with_decisions
+from tallyfolio.llm.documents import document_key, whole_text, with_exceptions
 from tallyfolio.llm.text_arrays import per_text, split_words
 from tallyfolio.storage.files import read_table
 from tallyfolio.storage.scratch import materialize
@@ -109,7 +109,7 @@ def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
 def keep_by_ledger(docs: DataFrame, ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """``keep_passing`` by the documents' stored ``ledger``, so that no text is measured again."""
     rejected = ledger.where(~policy.keeps()).select(F.struct("doc_id", "digest").alias("key"))
-    return with_decisions(docs, document_key(), rejected, "left_anti").select("row.*")
+    return with_exceptions(docs, document_key(), materialize(rejected, "rejected"), "left_anti").select("row.*")
 
 
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:

@@ -7,9 +7,7 @@ those of its siblings that continue it. Pages are worked on where they are read,
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Callable, Iterable
 from itertools import groupby
 from typing import NamedTuple
 
@@ -18,35 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import with_decoded
-from tallyfolio.llm.page_tree import HEADINGS, PARAGRAPHS, Element, Page
+from tallyfolio.llm.page_furniture import PROSE_CHARS, is_landmark, is_marked_as_article, readings
+from tallyfolio.llm.page_tree import HEADINGS, PARAGRAPHS, Element, Page, around, newly_around
 from tallyfolio.llm.text_arrays import per_text
 
-# The elements, ARIA roles and words in a class or id by which pages mark what isn't their article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form header label map menu nav object search select svg "
-    "template video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
-    "sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# The words by which they mark the article.
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-
-# A name such as has-sidebar or tag-social says what an element comes with or is about, and not what it is.
-_DESCRIBING_WORDS = frozenset("has with without no tag category".split())
-
-# The headings under which readers' comments follow, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader |user )?(comments?|responses|replies|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?", re.I
-)
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-
 # What a paragraph's parent, grandparent and further ancestors get of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
@@ -57,7 +30,6 @@ THREAD_POSTS, THREAD_SHARE = 3, 0.05
 
 # A sibling of the best container stays if it has this share of its score, and at least these points.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
-SIBLING_PARAGRAPH_CHARS = 80
 
 # A container with a greater share of its text in links is a menu.
 MENU_LINK_DENSITY = 0.5
@@ -83,8 +55,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page. If there seems to be none, it may lie in a wrapper that is named like furniture."""
     page = Page(html)
-    for may_be_wrapped in (lambda element: element.tag == "h1", _is_marked_as_article):
-        if article := _ScoredTree(page, _paragraphs(page, _furniture(page, may_be_wrapped))).article():
+    for furniture, suffices in zip(readings(page), (_is_convincing, bool, bool)):
+        if suffices(article := _ScoredTree(page, _paragraphs(page, furniture)).article()):
             return "\n".join(paragraph.text for paragraph in article)
     return ""
 
@@ -112,9 +84,9 @@ class _ScoredTree:
 
     def __init__(self, page: Page, paragraphs: list[_Paragraph]) -> None:
         self.page, self.paragraphs = page, paragraphs
-        self.lines = _totals(page, ((paragraph.block, 1) for paragraph in paragraphs))
-        self.chars = _totals(page, ((paragraph.block, len(paragraph.text)) for paragraph in paragraphs))
-        self.linked = _totals(page, ((paragraph.block, paragraph.linked) for paragraph in paragraphs))
+        self.lines = page.totals((paragraph.block, 1) for paragraph in paragraphs)
+        self.chars = page.totals((paragraph.block, len(paragraph.text)) for paragraph in paragraphs)
+        self.linked = page.totals((paragraph.block, paragraph.linked) for paragraph in paragraphs)
         self.scores, posts = Counter(), self._posts()
         for paragraph in paragraphs:
             ancestor, points = paragraph.block, paragraph.points
@@ -126,7 +98,7 @@ class _ScoredTree:
                 ancestor = ancestor.parent
         headed = {paragraph.block.parent for paragraph in paragraphs if paragraph.block.tag == "h1"}
         for element, points in self.scores.items():
-            if _is_marked_as_article(element) or (element in headed and element.parent and self.lines[element] > 1):
+            if is_marked_as_article(element) or (element in headed and element.parent and self.lines[element] > 1):
                 points = ARTICLE_FACTOR * points + ARTICLE_POINTS
             self.scores[element] = points * (1 - self.link_density(element))
 
@@ -137,7 +109,7 @@ class _ScoredTree:
     def is_paragraph(self, element: Element) -> bool:
         """Whether an element is a paragraph, by its tag or by being a plain block with one line."""
         is_one_line = self.lines[element] == 1 and element.depth > 0
-        return element.tag in PARAGRAPHS or (is_one_line and not _is_marked_as_article(element))
+        return element.tag in PARAGRAPHS or (is_one_line and not is_marked_as_article(element))
 
     def article(self) -> list[_Paragraph]:
         """The paragraphs of the best container and the siblings that continue it, without the menus among them."""
@@ -147,18 +119,20 @@ class _ScoredTree:
         container = self._widened(best)
         siblings = [element for element in self.page.elements if element.parent is container.parent]
         least = max(SIBLING_SHARE * self.scores[best], SIBLING_POINTS)
-        place = siblings.index(container)
-        kept = {container, *(element for element in siblings[:place] if element.tag == "h1")}
+        headed = around(paragraph.block for paragraph in self.paragraphs if paragraph.block.tag == "h1")
+        kept = {container, *filter(self._is_headline, headed.intersection(siblings[: siblings.index(container)]))}
+        if container not in headed:
+            kept.update(filter(is_landmark, headed.intersection(siblings)))
         kept.update(element for element in siblings if self._continues(container, element, least))
-        inside = _within(self.page, kept)
-        inside -= _within(self.page, set(filter(self._is_menu, inside - _around([best]))))
+        inside = self.page.within(kept)
+        inside -= self.page.within(set(filter(self._is_menu, inside - around([best]))))
         return [paragraph for paragraph in self.paragraphs if paragraph.block in inside]
 
     def _posts(self) -> set[Element]:
         """The posts of the threads that nothing but their shape tells from an article."""
-        signed, begun = [], {self.page.elements[0]}
+        signed, begun = [], {self.page.body}
         for paragraph in self.paragraphs:
-            opened = _newly_around(paragraph.block, begun)
+            opened = newly_around(paragraph.block, begun)
             if len(paragraph.text) < FULL_PARAGRAPH_CHARS and paragraph.block.tag not in HEADINGS:
                 signed += [post for post in opened if post.tag in ("div", "li", "article") and self.lines[post] > 1]
         alike = Counter((post.parent, post.tag) for post in signed)
@@ -173,7 +147,7 @@ class _ScoredTree:
         while container.parent and (
             self.chars[container.parent] == self.chars[container] or container.tag in ("tr", "tbody", "ul", "ol", "dl")
         ):
-            if _is_landmark(container):
+            if is_landmark(container):
                 break
             container = container.parent
         return container
@@ -181,12 +155,15 @@ class _ScoredTree:
     def _continues(self, container: Element, sibling: Element, least_score: float) -> bool:
         if self.scores[sibling] >= least_score:
             return True
-        if _is_landmark(container) or self.link_density(sibling) > MENU_LINK_DENSITY / 2:
+        if is_landmark(container) or self.link_density(sibling) > MENU_LINK_DENSITY / 2:
             return False
         style = container.attributes.get("class")
         if sibling.tag == container.tag and sibling.attributes.get("class") == style:
             return bool(style) or container.tag == "section"
-        return sibling.tag in HEADINGS or (sibling.tag in PARAGRAPHS and self.chars[sibling] >= SIBLING_PARAGRAPH_CHARS)
+        return sibling.tag in HEADINGS or (sibling.tag in PARAGRAPHS and self.chars[sibling] >= PROSE_CHARS)
+
+    def _is_headline(self, headed: Element) -> bool:
+        return headed.tag == "h1" or (self.lines[headed] == 1 and is_marked_as_article(headed))
 
     def _is_menu(self, element: Element) -> bool:
         is_container = element.block is element and element.tag not in PARAGRAPHS and element.tag not in ("td", "th")
@@ -203,100 +180,8 @@ def _paragraphs(page: Page, left_out: set[Element]) -> list[_Paragraph]:
     return paragraphs
 
 
-def _furniture(page: Page, may_be_wrapped: Callable[[Element], bool]) -> set[Element]:
-    """The elements that are marked as furniture, with all inside them.
-
-    Some are no more than wrappers: a form or an unclosed header around the whole page. They are told by holding the
-    main landmark, or most of the page's prose and an element that ``may_be_wrapped``. An article's headline stays.
-    """
-    marked = set(filter(_is_marked_as_furniture, page.elements)) | _comment_sections(page)
-    plain = (piece for piece in page.pieces if not piece.element.linked and piece.element.block.tag not in HEADINGS)
-    prose = _totals(page, ((piece.element, len(piece.text.strip())) for piece in plain))
-    most = max(prose[page.elements[0]] / 2, SIBLING_PARAGRAPH_CHARS)
-    headlines = [element for element in page.elements if element.tag == "h1"]
-    wrapped = (element for element in page.elements if element not in marked and may_be_wrapped(element))
-    marked -= _around(filter(_is_main, page.elements)) | {above for above in _around(wrapped) if prose[above] > most}
-    furniture = _within(page, marked)
-    own = {h1 for h1 in headlines if h1.depth > 1 and _is_landmark(top := h1.parent.parent) and top not in furniture}
-    return furniture - _within(page, own)
-
-
-def _comment_sections(page: Page) -> set[Element]:
-    """The containers whose text begins with a heading such as "3 comments"."""
-    sections, begun = set(), {page.elements[0]}
-    for piece in page.pieces:
-        if not piece.text.isspace():
-            block = piece.element.block
-            opens_parent = block.parent in _newly_around(block, begun)
-            if opens_parent and block.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(piece.text.strip()):
-                sections.add(block.parent)
-    return sections
-
-
-def _is_marked_as_furniture(element: Element) -> bool:
-    given = element.attributes
-    if element.tag in FURNITURE_TAGS or not given:
-        return element.tag in FURNITURE_TAGS
-    if "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", "")):
+def _is_convincing(article: list[_Paragraph]) -> bool:
+    """Whether some paragraphs are more than a stray line, such as a credit, that no furniture happened to hold."""
+    if sum(len(paragraph.text) for paragraph in article) >= PROSE_CHARS:
         return True
-    # Headings are named after their words, and the parts of a program listing after its syntax.
-    is_named_freely = element.tag in HEADINGS or element.block.tag == "pre"
-    return given.get("role") in FURNITURE_ROLES or not (is_named_freely or FURNITURE_WORDS.isdisjoint(_names(element)))
-
-
-def _is_main(element: Element) -> bool:
-    given = element.attributes
-    return "main" in (element.tag, given.get("role")) or given.get("itemprop") == "articleBody"
-
-
-def _is_landmark(element: Element) -> bool:
-    return element.tag == "article" or _is_main(element)
-
-
-def _is_marked_as_article(element: Element) -> bool:
-    return _is_landmark(element) or not ARTICLE_WORDS.isdisjoint(_names(element))
-
-
-def _names(element: Element) -> list[str]:
-    """The words in an element's classes and id."""
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    split = ([word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)] for name in names)
-    return [word for words in split if _DESCRIBING_WORDS.isdisjoint(words) for word in words]
-
-
-def _totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter:
-    """For each element, the sum of its own amounts and those of all inside it."""
-    totals = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in page.elements[:0:-1]:
-        if element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
-def _within(page: Page, chosen: set[Element]) -> set[Element]:
-    """The chosen elements and all inside them."""
-    found = set()
-    for element in page.elements:
-        if element.parent in found or element in chosen:
-            found.add(element)
-    return found
-
-
-def _around(elements: Iterable[Element]) -> set[Element]:
-    """The elements and their ancestors."""
-    found = set()
-    for element in elements:
-        _newly_around(element, found)
-    return found
-
-
-def _newly_around(element: Element, found: set[Element]) -> list[Element]:
-    """Those of an element and its ancestors that haven't been ``found`` before, which they now are."""
-    new = []
-    while element and element not in found:
-        found.add(element)
-        new.append(element)
-        element = element.parent
-    return new
+    return any(above.tag == "h1" or is_marked_as_article(above) for above in around(line.block for line in article))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 
@@ -35,7 +36,7 @@ _ENDED_BY = {
 # Every form also ends with the page, so nothing is scanned twice.
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-            | ({_NOT_MARKUP})(?=[\s>])(?![^>]*/>) .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)
+            | ({_NOT_MARKUP})(?=[\s>])(?![^>]*["'\s]/>) .*? (?:</\1(?=[\s/>])[^>]*>?|\Z)
             | (/?)([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?
             | [!?/][^>]*>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -65,10 +66,11 @@ class Piece(NamedTuple):
 
 
 class Page:
-    """The ``elements``, parents before their children and the body first, and the ``pieces`` in page order."""
+    """The ``elements``, parents before their children and the ``body`` first, and the ``pieces`` in page order."""
 
     def __init__(self, markup: str) -> None:
-        self.elements, self.pieces = [Element("body", {}, None)], []
+        self.body = Element("body", {}, None)
+        self.elements, self.pieces = [self.body], []
         self._open, self._depths, self._line, self._after_break = self.elements[:], defaultdict(list), 0, False
         first, *parts = _MARKUP.split(markup.removeprefix("\ufeff"))
         self._add_text(first)
@@ -82,6 +84,24 @@ class Page:
                     self._start(tag, attributes)
             self._add_text(text)
 
+    def totals(self, amounts: Iterable[tuple[Element, int]]) -> Counter:
+        """For each element, the sum of its own amounts and those of all inside it."""
+        totals = Counter()
+        for element, amount in amounts:
+            totals[element] += amount
+        for element in self.elements[:0:-1]:
+            if element in totals:
+                totals[element.parent] += totals[element]
+        return totals
+
+    def within(self, chosen: set[Element]) -> set[Element]:
+        """The chosen elements and all inside them."""
+        found = set()
+        for element in self.elements:
+            if element.parent in found or element in chosen:
+                found.add(element)
+        return found
+
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_LONG_CHARACTER_NUMBER.sub(r"&#\1", text))
@@ -127,3 +147,21 @@ class Page:
             self._depths[element.tag].pop()
             self._line += element.tag in BLOCKS
         del self._open[depth:]
+
+
+def around(elements: Iterable[Element]) -> set[Element]:
+    """The elements and their ancestors."""
+    found = set()
+    for element in elements:
+        newly_around(element, found)
+    return found
+
+
+def newly_around(element: Element, found: set[Element]) -> list[Element]:
+    """Those of an element and its ancestors that haven't been ``found`` before, which they now are."""
+    new = []
+    while element and element not in found:
+        found.add(element)
+        new.append(element)
+        element = element.parent
+    return new

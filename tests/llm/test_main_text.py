@@ -100,17 +100,110 @@ def test_pages_worked_by_hand(page, lines):
     assert main_text(page).splitlines() == lines
 
 
+STORY, TOLD, CREDIT = f"<p>{LONG}<p>{OTHER}", ["a", LONG, OTHER], "<div><p>Made by hand</div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h2>a</h2><div class='entry-content comments-open'>{STORY}</div></div>{CREDIT}",
+        f"<div class=content-sidebar-wrap><div><h2>a</h2>{STORY}</div><div class=sidebar>{THIRD}</div></div>{CREDIT}",
+        f"<div class='layout leftnav'><article><h2>a</h2>{STORY}</article><aside>{THIRD}</aside></div>{CREDIT}",
+        f"<form><div><h2>a</h2>{STORY}</div><div class=footer>x</div></form>",
+    ],
+)
+def test_an_article_is_found_in_a_wrapper_that_is_marked_like_furniture(page):
+    assert main_text(page).splitlines() == TOLD
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<div id=comments><article>{STORY}</article></div>",
+        f"<div id=comments><div class=text>{STORY}</div></div>",
+        f"<div class=sidebar-wrap><div class=sidebar>{STORY}</div></div>",
+        f"<nav><a href=/>x</a></nav><form>{STORY}</form>",
+        f"<div class=footer-content>{STORY}</div>",
+    ],
+)
+def test_long_furniture_replaces_neither_a_short_article_nor_a_missing_one(furniture):
+    assert main_text(f"<div><p>Back soon</div>{furniture}") == "Back soon"
+    assert main_text(furniture) == ""
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<section><article><p>Ann<p>{THIRD}</article><article><p>Bo<p>{THIRD}</article></section>",
+        f"<h3>Comments</h3><p>{THIRD}<h4>Ann</h4><p>{THIRD}<h3>Leave a reply</h3><p>x",
+        f"<div><h3>3 thoughts on “<span>a</span>”</h3><p>{THIRD}</div>",
+        f"<div><h3><b>3</b>\n comments</h3><p>{THIRD}</div>",
+        f"<div itemprop=comment><p>{THIRD}</div>",
+        "<div><span>Advertisement</span></div>",
+        "<span class=sr-only>x</span>",
+        "<div role='Dialog alertdialog'>x</div>",
+        "<script src=//example.org/>x</script>",
+        "<div id=sharebar>x</div><div class=cookiebanner>x</div><div id=leftnav>x</div><div class=adslot>x</div>",
+        "<aside><h1>x</h1></aside><header hidden><h1>x</h1></header>",
+    ],
+)
+def test_furniture_inside_the_article_is_left_out(furniture):
+    assert main_text(f"<article><h1>a</h1>{STORY}{furniture}</article>").splitlines() == TOLD
+
+
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ("<h2>Comments</h2><p>b<h2>Loops</h2><p>c", ["Comments", "b", "Loops", "c"]),
+        ("<h2>5 thoughts on gardening</h2><p>b", ["5 thoughts on gardening", "b"]),
+        ("<article><h2>Update</h2><p>b</article>", ["Update", "b"]),
+        ("<h2>Advertisement</h2><ul><li>Werbung</ul>", ["Advertisement", "Werbung"]),
+        ("<table><thead><tr class=header><th>b</thead><tr class=odd><td>c</table>", ["b", "c"]),
+        ("<div class='address footnote sidenote commentary'>b</div>", ["b"]),
+        ("<script src='x'/><p>b", ["b"]),
+    ],
+)
+def test_parts_of_the_article_that_resemble_furniture_stay(part, lines):
+    assert main_text(f"<article><h1>a</h1>{STORY}{part}</article>").splitlines() == TOLD + lines
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><header><div class=header-inner><h4>x</h4><h1>a</h1></div><p>x</header>{STORY}</article>",
+        f"<header><h1>x</h1></header><article><header><h2>a</h2><nav><h1>x</h1></nav></header>{STORY}</article>",
+        f"<div class=post><div class=post-header><h1>a</h1>x</div><div class=post-body>{STORY}</div></div>",
+        f"<div id=main><div id=main-header><h1>x</h1></div><div id=content><h2>a</h2>{STORY}</div></div>",
+        f"<article><h1>a</h1></article><div>{STORY}</div>",
+    ],
+)
+def test_the_headline_stays_and_the_name_of_the_site_does_not(page):
+    assert main_text(page).splitlines() == TOLD
+
+
 @given(st.lists(st.sampled_from([*"<>/=\"' &;a,", *"<p>|</p>|<a href>|</div>|<div>|<td>|<h1>|<nav>|<!--".split("|")])))
 @settings(deadline=None, max_examples=500)
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(line == " ".join(line.split()) != "" for line in main_text("".join(parts)).splitlines())
 
 
+def test_any_jumble_of_marks_gives_lines_of_the_page_in_order():
+    tags = "article|main|form|header|aside|h1|h2|p|thead|tr|div|div class=sidebar|div id=post-header|b class=comment"
+    parts = [form for tag in tags.split("|") for form in (f"<{tag}>", f"</{tag.split()[0]}>", " {} ")]
+    parts += ["<h3>Comments</h3>", "<div>Anzeige</div>", f" {LONG} "]
+    for seed in range(3000):
+        page = "".join(part.format(place) for place, part in enumerate(Random(seed).choices(parts, k=seed % 50)))
+        places = [int(word) for word in main_text(page).split() if word.isdigit()]
+        assert places == sorted(set(places))
+
+
 def test_huge_and_hostile_pages_are_read_whole_in_linear_time():
     started = time.process_time()
     assert main_text("<article>" + "<p>a, b" * 50_000) == "\n".join(["a, b"] * 50_000)
     assert main_text("<div><b>" * 50_000 + "a" + "</i></li>" * 50_000) == "a"
     assert main_text("a &#" + "9" * 50_000 + ";") == "a �"
+    assert main_text("<p>a" + "<h2>Comments</h2><article>b</article>" * 20_000) == "a"
+    assert main_text("<article>" * 50_000 + "a") == "a"
     for opening in ("<a ", "<!--", "<a b='", "<script ", "</", "<a " + " " * 9):
         assert main_text("a" + opening * 100_000) == "a"
     assert time.process_time() - started < 60

@@ -18,6 +18,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_N
 _SCALAR = r'"((?:[^"\\]++|\\.)*+)"|([-\d][-+.\deE]*+)'
 _MARK = "_"
 
+# How a whole answer ends. Only its last bytes are searched, since trimming a text takes eight times its size in memory.
+_USUAL_END, _END_BYTES = r"\}\]?[ \t\r\n]*\z", 64
+
 
 def read_json(text: ColumnOrName, schema: str) -> Column:
     """The document in ``text`` as the declared structs, arrays and strings, or null unless all of it is valid JSON.
@@ -70,8 +73,8 @@ def has_list(text: ColumnOrName, path: Sequence[str]) -> Column:
 
 def may_have_list(text: ColumnOrName) -> Column:
     """A glance that rules out most failed answers. It parses only the few texts that don't end as answers do."""
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    return column(text).contains("]") & (trimmed.endswith("}") | trimmed.endswith("}]") | is_json(text))
+    end = F.substring(column(text).cast("binary"), -_END_BYTES, _END_BYTES).cast("string")
+    return column(text).contains("]") & (end.rlike(_USUAL_END) | is_json(text))
 
 
 def _marked_document(text: ColumnOrName) -> Column:

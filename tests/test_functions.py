@@ -96,6 +96,14 @@ def test_json_must_be_valid_as_a_whole(check):
     check(may_have_list, dict.fromkeys(valid, True))
 
 
+def test_a_glance_at_the_end_rules_out_cut_off_answers_and_no_whole_one(check):
+    whole = ["[]", "[{}]", '{"a": []}' + " " * 100, *[f'{{"a": ["{"я" * 50}"]}}{" " * extra}' for extra in (0, 1)]]
+    left_to_the_parser = ['{"a": [{"b": []}', '{"a": ["' + "я" * 50 + '", {"b": []}\r\n']
+    failed = ['{"a": [[1]', '{"a": [{"b": []}, ', '{"a": [{"b": []}' + " " * 100, '{"status": "Error"}', "", None]
+    cases = dict.fromkeys(whole + left_to_the_parser, True) | dict.fromkeys(failed, False)
+    check(lambda body: may_have_list(body).eqNullSafe(True), cases)
+
+
 def test_any_valid_document_is_json_and_no_junk_passes_for_its_end(check):
     valid = ['{"x":1,"x":2}', "null", ' "text" ', "1e999", "9" * 5000, "[" * 3000 + "]" * 3000]
     junk = ['1,"k":2', "1,2", '1],"k":[2', '1,"end":0}', '1],"end":0}', '"a\nb"', '"\\x"', "nul", " ", "", None]

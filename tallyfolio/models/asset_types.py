@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.numbers import or_zero, ratio
 from tallyfolio.functions.statistics import pearson
 from tallyfolio.models.training import in_fixed_layout, with_features
+from tallyfolio.operators.joins import lookup
 from tallyfolio.storage.scratch import materialize
 
 # One in this many securities, chosen by a checksum of the ISIN, is kept out of training to judge the model.
@@ -89,8 +90,7 @@ def _behaviour(moves: DataFrame, index_types: Sequence[str]) -> DataFrame:
         index = or_zero(ratio(F.col("sums")[place] - or_zero(own[place]), others))
         return or_zero(pearson(move, F.when(move.isNotNull(), index), tolerance=1e-12))
 
-    # The sums have one row per day.
-    securities = moves.join(F.broadcast(sums), "date").groupBy("isin", "known_type", "held_out", "training_type")
+    securities = lookup(moves, sums, ["date"], "inner").groupBy("isin", "known_type", "held_out", "training_type")
     return securities.agg(
         F.log(F.coalesce(F.max("typical_move"), F.lit(LEAST_TYPICAL_MOVE))).alias("trait_size"),
         or_zero(F.avg(F.signum(move))).alias("trait_steadiness"),

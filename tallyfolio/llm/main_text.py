@@ -7,7 +7,7 @@ those of its siblings that continue it. Pages are worked on where they are read,
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 from typing import NamedTuple
 
@@ -87,7 +87,7 @@ class _ScoredTree:
         self.lines = page.totals((paragraph.block, 1) for paragraph in paragraphs)
         self.chars = page.totals((paragraph.block, len(paragraph.text)) for paragraph in paragraphs)
         self.linked = page.totals((paragraph.block, paragraph.linked) for paragraph in paragraphs)
-        self.scores, posts = Counter(), self._posts()
+        self.scores, posts = defaultdict(float), self._posts()
         for paragraph in paragraphs:
             ancestor, points = paragraph.block, paragraph.points
             if self.is_paragraph(ancestor):

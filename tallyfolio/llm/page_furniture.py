@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 from tallyfolio.llm.page_tree import HEADINGS, PARAGRAPHS, Element, Page, around, newly_around
 
@@ -50,6 +50,7 @@ _ADVERT_LABELS = frozenset("advertisement anzeige werbung publicité publicidad"
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HIDING_CLASSES = frozenset("sr-only visually-hidden screen-reader-text".split())
+_MARKING_ATTRIBUTES = frozenset("aria-hidden class hidden id itemprop role style".split())
 
 
 def readings(page: Page) -> Iterator[set[Element]]:
@@ -62,10 +63,11 @@ def readings(page: Page) -> Iterator[set[Element]]:
     plain = (piece for piece in page.pieces if not piece.element.linked and piece.element.block.tag not in HEADINGS)
     prose = page.totals((piece.element, len(piece.text.strip())) for piece in plain)
     most, texts = max(prose[page.body] / 2, PROSE_CHARS), _block_texts(page)
-    comments = set(filter(_is_comment, page.elements)) | _comment_sections(page, texts) | _nested_articles(page, prose)
-    marked = set(filter(_is_marked_as_furniture, page.elements)) | comments | _advert_labels(texts, prose)
+    telling = [element for element in page.elements if _has_marks(element)]
+    comments = set(filter(_is_comment, telling)) | _comment_sections(page, texts) | _nested_articles(page, prose)
+    marked = set(filter(_is_marked_as_furniture, telling)) | comments | _advert_labels(texts, prose)
     unmarked = [element for element in page.elements if element not in marked]
-    marked -= around(filter(_is_main, page.elements))
+    marked -= around(filter(_is_main, telling))
 
     def without_wrappers(signs: Iterable[Element]) -> set[Element]:
         marked.difference_update(wrapper for wrapper in around(signs) if prose[wrapper] > most)
@@ -120,7 +122,7 @@ def _comment_sections(page: Page, texts: dict[Element, str]) -> set[Element]:
     return sections.union(*rests.values())
 
 
-def _nested_articles(page: Page, prose: Counter) -> set[Element]:
+def _nested_articles(page: Page, prose: Mapping[Element, int]) -> set[Element]:
     """The articles without a heading inside one with prose of its own. The HTML standard marks up comments so."""
     outer: dict[Element, Element | None] = {page.body: None}
     for element in page.elements[1:]:
@@ -132,7 +134,7 @@ def _nested_articles(page: Page, prose: Counter) -> set[Element]:
     return replies - around(element for element in page.elements if element.tag in HEADINGS)
 
 
-def _advert_labels(texts: dict[Element, str], prose: Counter) -> set[Element]:
+def _advert_labels(texts: dict[Element, str], prose: Mapping[Element, int]) -> set[Element]:
     """The boxes that hold only the word that announces an advert. A script would have filled them."""
     boxes = (block for block in texts if block.tag not in PARAGRAPHS and block.tag not in ("td", "th", "body"))
     return {box for box in boxes if prose[box] == len(texts[box]) and texts[box].lower() in _ADVERT_LABELS}
@@ -152,7 +154,8 @@ def _headlines(page: Page, furniture: set[Element]) -> set[Element]:
     """The first heading of the highest rank in each article's own header."""
     header_of, headings = {}, defaultdict(list)
     for element in page.elements:
-        if element not in furniture or _is_hidden(element):
+        is_reached = element.parent in header_of or element.parent not in furniture
+        if element not in furniture or not is_reached or _is_hidden(element):
             continue
         if element.parent in header_of and element.tag not in FURNITURE_TAGS:
             header_of[element] = header_of[element.parent]
@@ -168,9 +171,15 @@ def _is_article_header(element: Element) -> bool:
     return "header" in (element.tag, *names) and (is_landmark(element.parent) or not POST_WORDS.isdisjoint(names))
 
 
+def _has_marks(element: Element) -> bool:
+    """Whether an element says anything about its purpose. Most, such as plain links and paragraphs, don't."""
+    by_tag = element.tag in FURNITURE_TAGS or element.tag == "main"
+    return by_tag or not _MARKING_ATTRIBUTES.isdisjoint(element.attributes)
+
+
 def _is_marked_as_furniture(element: Element) -> bool:
-    if element.tag in FURNITURE_TAGS or not element.attributes:
-        return element.tag in FURNITURE_TAGS
+    if element.tag in FURNITURE_TAGS:
+        return True
     return _is_hidden(element) or not FURNITURE_ROLES.isdisjoint(_roles(element)) or _is_named(element, FURNITURE_WORDS)
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 
@@ -50,6 +50,8 @@ _LONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element, with the nearest ``block`` that is it or holds it, and whether it is ``linked`` to somewhere."""
 
+    __slots__ = ("attributes", "block", "depth", "linked", "parent", "tag")
+
     def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None) -> None:
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.depth = parent.depth + 1 if parent else 0
@@ -82,11 +84,12 @@ class Page:
                     self._end(tag)
                 else:
                     self._start(tag, attributes)
-            self._add_text(text)
+            if text:
+                self._add_text(text)
 
-    def totals(self, amounts: Iterable[tuple[Element, int]]) -> Counter:
+    def totals(self, amounts: Iterable[tuple[Element, int]]) -> Mapping[Element, int]:
         """For each element, the sum of its own amounts and those of all inside it."""
-        totals = Counter()
+        totals = defaultdict(int)
         for element, amount in amounts:
             totals[element] += amount
         for element in self.elements[:0:-1]:
@@ -117,36 +120,47 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _ENDED_BY:
-            ended, shield = map(self._innermost, _ENDED_BY[tag])
-            if ended > shield:
-                self._close_from(ended)
+            ended, shields = _ENDED_BY[tag]
+            if (depth := self._innermost(ended)) and depth > self._innermost(shields):
+                self._close_from(depth)
         if tag in BLOCKS:
             block = self._open[-1].block
             if block.tag == "p" or (block.tag in HEADINGS and tag in PARAGRAPHS):
                 self._close_from(block.depth)
             self._line += 1
         if tag not in _VOID and not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
-            found = reversed(_ATTRIBUTE.findall(attributes))
-            self.elements.append(Element(tag, {name.lower(): "".join(value) for name, *value in found}, self._open[-1]))
-            self._depths[tag].append(len(self._open))
-            self._open.append(self.elements[-1])
+            element = Element(tag, _attributes(attributes) if attributes else {}, self._open[-1])
+            self.elements.append(element)
+            self._depths[tag].append(element.depth)
+            self._open.append(element)
 
     def _end(self, tag: str) -> None:
         """An end tag reaches neither out of a table nor, if it only ends formatting, out of a block."""
-        depth = self._innermost(HEADINGS if tag in HEADINGS else [tag])
-        limit = self._innermost(["table"]) if tag in BLOCKS or tag == "a" else self._open[-1].block.depth
-        if depth >= max(limit, 1):
-            self._close_from(depth)
+        if tag == self._open[-1].tag:
+            self._close_last()
+        else:
+            depth = self._innermost(HEADINGS if tag in HEADINGS else [tag])
+            limit = self._innermost(["table"]) if tag in BLOCKS or tag == "a" else self._open[-1].block.depth
+            if depth >= max(limit, 1):
+                self._close_from(depth)
         self._line += tag == "p"
 
     def _innermost(self, tags: list[str] | frozenset[str]) -> int:
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
     def _close_from(self, depth: int) -> None:
-        for element in self._open[depth:]:
-            self._depths[element.tag].pop()
-            self._line += element.tag in BLOCKS
-        del self._open[depth:]
+        while len(self._open) > depth:
+            self._close_last()
+
+    def _close_last(self) -> None:
+        tag = self._open.pop().tag
+        self._depths[tag].pop()
+        self._line += tag in BLOCKS
+
+
+def _attributes(written: str) -> dict[str, str]:
+    """Of a repeated attribute the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(written))}
 
 
 def around(elements: Iterable[Element]) -> set[Element]:

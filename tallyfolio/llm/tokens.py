@@ -25,6 +25,9 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids bina
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _CHUNK_BYTES_PER_CALL = 1 << 13
 
+# Texts share their words in blocks of about this size, which bounds a task's memory whatever the size of its batches.
+BLOCK_BYTES = 1 << 24
+
 # A chunk that the tokenizer wouldn't split further, and that can therefore go straight to its model.
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
@@ -71,7 +74,7 @@ def _require_byte_level(tokenizer: Tokenizer) -> None:
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but asks it only once for each distinct word of a batch.
+    """Gives the tokenizer's own ids, but asks it only once for each distinct word of a block of texts.
 
     A byte-level tokenizer always starts a token at the white space before a word, and at a full stop or comma
     after a letter. So texts can be cut there into chunks, and the chunks' ids put together again.
@@ -94,15 +97,20 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each range of texts: the index of the first, all their ids, and the texts' bounds among the ids."""
+        for start, end in text_ranges(texts, BLOCK_BYTES):
+            pa.default_memory_pool().release_unused()
+            yield from self._encode_block(texts[start:end], start)
+
+    def _encode_block(self, texts: pa.Array, first: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         ranges = list(text_ranges(texts))
         chunks, text_bounds = zip(*[_chunks(texts[start:end], self.unsure_leads) for start, end in ranges])
-        chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        known = self._encode_each(chunks.dictionary)
-        used = 0
+        numbers, distinct = _numbered(pa.chunked_array(chunks))
+        del chunks
+        known, used = self._encode_each(distinct), 0
         for (start, _), bounds in zip(ranges, text_bounds):
-            found = known.take(chunks.indices[used : used + bounds[-1]])
+            found = known.take(numbers[used : used + bounds[-1]].to_numpy())
             used += bounds[-1]
-            yield start, found.values.to_numpy(), found.offsets.to_numpy()[bounds]
+            yield first + start, found.values.to_numpy(), found.offsets.to_numpy()[bounds]
 
     def _encode_each(self, chunks: pa.Array) -> pa.Array:
         plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
@@ -149,6 +157,13 @@ def _chunks(texts: pa.Array, unsure_leads: list[int]) -> tuple[pa.Array, np.ndar
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, offsets)
 
 
+def _numbered(chunks: pa.ChunkedArray) -> tuple[pa.ChunkedArray, pa.Array]:
+    """Each chunk's place among the distinct ones, and those. Arrow's own pool would hold on to the hash table."""
+    parts = pc.dictionary_encode(chunks, memory_pool=pa.system_memory_pool()).chunks
+    distinct = parts[-1].dictionary if parts else pa.array([], pa.string())
+    return pa.chunked_array([part.indices for part in parts], pa.int32()), distinct
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, window: int) -> pa.RecordBatch:
     document, place = places_in_groups(-(-doc_tokens // window))
     start = place * window

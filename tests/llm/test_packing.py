@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyfolio.llm import packing, queries, recipe
+from tallyfolio.llm import packing, queries, recipe, tokens
 from tallyfolio.llm.tokens import tokenize_into_pieces, tokenizer_file
 from tests.llm.corpus import passed_through, prose, table, tuples
 
@@ -57,6 +59,19 @@ def test_cutting_texts_into_chunks_changes_no_id(spark, encode):
     assert dict(tuples(pieces, "doc_id", "token_ids")) == dict(enumerate(encode(text).tobytes() for text in texts))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 500, 1 << 20])
+def test_the_size_of_a_block_changes_no_id(monkeypatch, encode, block_bytes):
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", block_bytes)
+    texts = ["", "", *[prose(number, number) for number in range(40)], ""]
+    encoder = tokens._Encoder(Path(tokenizer_file(recipe.TOKENIZER)).read_text(encoding="utf-8"))
+    found = {
+        row: [*ids[start:end], 1]
+        for first, ids, bounds in encoder.encode(pa.array(texts))
+        for row, (start, end) in enumerate(pairwise(bounds), first)
+    }
+    assert found == {row: encode(text).tolist() for row, text in enumerate(texts)}
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         tokenize_into_pieces(table(spark, []), tokenizer_file("word_bpe_49k.json"), 8, 1)

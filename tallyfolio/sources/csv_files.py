@@ -4,7 +4,8 @@ Spark's CSV reader binds columns by position and takes one header for all files.
 places of the wanted columns, which travel with its records, so one scan serves any number of layouts.
 
 Both readers return a row per record after the header: its ``file``, its ``record_number`` from 1, the ``record`` as
-it was written, and a text column for each of ``headers``, null where the field is missing or empty.
+it was written, and a text column for each of ``headers``, null where the field is missing or empty. A quote that is
+never closed counts as plain text, so the lines after it stay records of their own.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.columns import with_decoded
 from tallyfolio.functions.csv_text import csv_fields, csv_records
 from tallyfolio.operators.joins import lookup, spread_by
-from tallyfolio.storage.csv_store import CSV_FORMAT, read_csv
+from tallyfolio.storage.csv_store import read_csv
 from tallyfolio.storage.files import as_pattern, count_matches, depth_of
 from tallyfolio.storage.scratch import materialize
 
 # Splitting an archived file into records is cheap and decoding them isn't, so tasks share it in runs of this many.
 _RECORDS_PER_SHARE = 10_000
 
-# The reader hands back as it was written every record that doesn't have the declared number of fields.
-_AS_WRITTEN = {"schema": "only_field string, written string", "columnNameOfCorruptRecord": "written"}
+# The reader hands back as it was written every record that doesn't fit the declared fields.
+_AS_WRITTEN = {"schema": "only_field boolean, written string", "columnNameOfCorruptRecord": "written"}
 
 
 def stream_files(
@@ -52,11 +53,14 @@ def stream_files(
     # One task reads a file from end to end, so its records get consecutive numbers, which storing them makes final.
     records = materialize(records.withColumn("serial", F.monotonically_increasing_id()), "records")
 
-    header = F.min_by("record", "serial").alias("header")
+    header = F.get(csv_records(F.min_by("record", "serial")), 0).alias("header")
     layouts = records.groupBy("file").agg(F.min("serial").alias("first"), header)
-    lines = lookup(records, _with_places(layouts, headers), ["file"]).where(~F.col("serial").eqNullSafe(F.col("first")))
-    lines = lines.withColumn("record_number", (F.col("serial") - F.col("first")).try_cast("int"))
-    return _with_fields(lines.drop("serial", "first"), headers)
+    lines = lookup(records, _with_places(layouts, headers), ["file"])
+    lines = lines.select("file", "places", "serial", "first", F.posexplode(_recovered()).alias("place", "record"))
+    number = F.col("serial") - F.col("first") + F.col("place")
+    # Being null-safe keeps the join an outer one, so Spark never broadcasts the records to the few tasks with layouts.
+    lines = lines.where(~number.eqNullSafe(0)).withColumn("record_number", number.try_cast("int"))
+    return _with_fields(lines.drop("serial", "first", "place"), headers)
 
 
 def split_archived(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -69,10 +73,14 @@ def split_archived(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def _record() -> Column:
-    """A record of one field is written out again. That of a blank line with a CRLF end is null."""
-    field = F.coalesce("only_field", F.lit(""))
-    rewritten = F.to_csv(F.struct(F.regexp_replace(field, r"\r\z", "")), CSV_FORMAT)
-    return F.coalesce("written", F.when(field != "\r", rewritten))
+    """A record that is one truth value or one empty field is written out again. That of a blank line is null."""
+    record = F.coalesce("written", F.col("only_field").cast("string"), F.lit('""'))
+    return F.when(~record.isin("", "\r"), record)
+
+
+def _recovered() -> Column:
+    """The records in what the reader took for one. After a quote that is never closed, that is the rest of the file."""
+    return F.when(F.col("record").contains("\n"), csv_records("record")).otherwise(F.array("record"))
 
 
 def _with_places(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:

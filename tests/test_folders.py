@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -61,6 +62,24 @@ def test_streaming_undoes_pythons_writer(spark, tmp_path):
     assert values(found, "file", "record_number", "one", "other") == sorted(wanted)
 
 
+def test_a_quote_that_is_never_closed_costs_no_later_line(spark, tmp_path):
+    later = "2021-03-02,2\n2021-03-03,3\n"
+    begun = {"P": '\n2021-03-01,"1\n', "D": '\n"2021-03-01,1\n', "H": ',"x\n'}
+    write_files(tmp_path, {f"{isin}.csv": f"dt,close_price{start}{later}" for isin, start in begun.items()})
+    scan = folders.scan_quote_folder(spark, str(tmp_path))
+    assert values(scan.rows.fillna(0), "isin", "close_price") == sorted([("P", 0), *product(begun, [2, 3])])
+    assert scan.rejects.collect() == [("D.csv", 1, '"2021-03-01,1')]
+
+
+def test_garbled_files_give_the_same_records_in_a_folder_as_in_an_archive(spark, tmp_path):
+    random, atoms, headers = Random(2), ["x", "я", " ", ",", '"', "\n", "\r\n"], {"a": "a", "b": "b"}
+    garbled = ("".join(random.choices(atoms, k=random.randrange(14))) + random.choice("x\n") for _ in range(300))
+    contents = {f"{name}.csv": "a,b\n" + text for name, text in enumerate(garbled)}
+    archived = csv_files.split_archived(spark.createDataFrame(contents.items(), "file string, content string"), headers)
+    streamed = csv_files.stream_files(spark, write_files(tmp_path, contents), ".csv", headers)
+    assert_same_rows(streamed.select(*archived.columns), archived)
+
+
 def test_a_large_file_is_never_one_value_and_is_typed_by_many_tasks(spark, tmp_path, settings, monkeypatch):
     plans, materialize = [], csv_files.materialize
 

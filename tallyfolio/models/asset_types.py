@@ -23,17 +23,21 @@ MAX_MOVE = 5
 # Added to the median move, which is 0 for a price that seldom changes.
 LEAST_TYPICAL_MOVE = 1e-4
 
+# The model grows with the square of its labels, so a column of free text mustn't make a label of every spelling.
+MAX_TYPES = 100
 
-def predict_asset_types(daily: DataFrame, min_prices: int = 30) -> DataFrame:
+
+def predict_asset_types(daily: DataFrame, min_prices: int = 30, max_types: int = MAX_TYPES) -> DataFrame:
     """The known and the predicted type of every security with at least ``min_prices`` usable prices.
 
     The model is a logistic regression on the size and steadiness of a security's daily moves and on their
-    correlation with each type's average move. Only training securities' types ever enter it.
+    correlation with each type's average move. Only training securities' types ever enter it. It is fitted on the
+    securities of the ``max_types`` commonest types, ties going by name, and gives every security one of those.
     """
     moves = materialize(_labelled_moves(daily, min_prices), "moves")
     sizes = moves.dropna(subset=["training_type"]).groupBy("training_type").agg(F.count_distinct("isin").alias("size"))
-    # One row per asset type: the classifier needs its labels by number.
-    sizes = sorted(sizes.collect(), key=lambda row: (-row["size"], row["training_type"]))
+    # The classifier needs its labels by number.
+    sizes = sizes.orderBy(F.desc("size"), "training_type").take(max_types)
     types = [row["training_type"] for row in sizes]
     result = ["isin", "known_type", "held_out"]
     if len(types) < 2:
@@ -42,7 +46,7 @@ def predict_asset_types(daily: DataFrame, min_prices: int = 30) -> DataFrame:
 
     securities = materialize(_behaviour(moves, types), "behaviour")
     securities = with_features(securities, [name for name in securities.columns if name.startswith("trait_")])
-    training = securities.dropna(subset=["training_type"])
+    training = securities.where(F.col("training_type").isin(types))
     training = training.withColumn("label", F.array_position(F.lit(types), F.col("training_type")) - 1)
     estimator = LogisticRegression(family="multinomial", regParam=0.005, maxIter=50, tol=1e-4)
     model = estimator.fit(in_fixed_layout(training, ["isin"], sum(row["size"] for row in sizes)))

@@ -34,6 +34,9 @@ SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 # A container with a greater share of its text in links is a menu.
 MENU_LINK_DENSITY = 0.5
 
+# The containers that are only ever a part of a text, however much of it they hold.
+_PARTS = frozenset("blockquote dd details dl figure li ol tbody tr ul".split())
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the ``text`` of each one's article in place of its ``html``.
@@ -139,15 +142,13 @@ class _ScoredTree:
         return {post for post in signed if alike[post.parent, post.tag] >= THREAD_POSTS}
 
     def _widened(self, best: Element) -> Element:
-        """The article, list or table that the best container is a part of, with any wrappers that hold nothing else."""
+        """The text that the best container is a part of, as a list or quotation is, and wrappers that hold no more."""
         article = best
         while article.parent and article.tag != "article":
             article = article.parent
         container = article if article.parent else best
-        while container.parent and (
-            self.chars[container.parent] == self.chars[container] or container.tag in ("tr", "tbody", "ul", "ol", "dl")
-        ):
-            if is_landmark(container):
+        while container.parent and (self.chars[container.parent] == self.chars[container] or container.tag in _PARTS):
+            if is_landmark(container) or (container.tag == "li" and is_marked_as_article(container)):
                 break
             container = container.parent
         return container

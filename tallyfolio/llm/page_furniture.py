@@ -65,7 +65,8 @@ def readings(page: Page) -> Iterator[set[Element]]:
     most, texts = max(prose[page.body] / 2, PROSE_CHARS), _block_texts(page)
     telling = [element for element in page.elements if _has_marks(element)]
     comments = set(filter(_is_comment, telling)) | _comment_sections(page, texts) | _nested_articles(page, prose)
-    marked = set(filter(_is_marked_as_furniture, telling)) | comments | _advert_labels(texts, prose)
+    marked = set(filter(_is_marked_as_furniture, telling))
+    marked = (marked - _chapters(texts, marked)) | comments | _advert_labels(texts, prose)
     unmarked = [element for element in page.elements if element not in marked]
     marked -= around(filter(_is_main, telling))
 
@@ -99,6 +100,25 @@ def _block_texts(page: Page) -> dict[Element, str]:
     return {block: "".join(texts).strip() for block, texts in pieces.items()}
 
 
+def _chapters(texts: dict[Element, str], marked: set[Element]) -> set[Element]:
+    """The sections that seem furniture only because their id spells their heading, such as "Related work".
+
+    That this is how the page names its chapters shows in an unmarked sibling whose id does the same.
+    """
+
+    def letters(text: str) -> list[str]:
+        return re.findall(r"[^\W\d_]", text.lower())
+
+    def without_id(section: Element) -> Element:
+        return Element(section.tag, section.attributes | {"id": ""}, section.parent)
+
+    headings = (block for block in texts if block.tag in HEADINGS and "id" in block.parent.attributes)
+    spelled = {block.parent for block in headings if letters(block.parent.attributes["id"]) == letters(texts[block])}
+    parents = {section.parent for section in spelled - marked}
+    chapters = (section for section in spelled if section.parent in parents)
+    return {chapter for chapter in chapters if not _is_marked_as_furniture(without_id(chapter))}
+
+
 def _comment_sections(page: Page, texts: dict[Element, str]) -> set[Element]:
     """What stands under a heading such as "3 comments": the container that it opens, or else the rest of that.
 
@@ -151,7 +171,7 @@ def _shaped_like_wrappers(page: Page, texts: dict[Element, str]) -> Iterator[Ele
 
 
 def _headlines(page: Page, furniture: set[Element]) -> set[Element]:
-    """The first heading of the highest rank in each article's own header."""
+    """The first heading of the highest rank in the own header of each article or section."""
     header_of, headings = {}, defaultdict(list)
     for element in page.elements:
         is_reached = element.parent in header_of or element.parent not in furniture
@@ -168,7 +188,9 @@ def _headlines(page: Page, furniture: set[Element]) -> set[Element]:
 
 def _is_article_header(element: Element) -> bool:
     names = _names(element)
-    return "header" in (element.tag, *names) and (is_landmark(element.parent) or not POST_WORDS.isdisjoint(names))
+    if "header" not in (element.tag, *names):
+        return False
+    return is_landmark(element.parent) or element.parent.tag == "section" or not POST_WORDS.isdisjoint(names)
 
 
 def _has_marks(element: Element) -> bool:

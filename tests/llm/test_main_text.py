@@ -103,6 +103,29 @@ def test_pages_worked_by_hand(page, lines):
 STORY, TOLD, CREDIT = f"<p>{LONG}<p>{OTHER}", ["a", LONG, OTHER], "<div><p>Made by hand</div>"
 
 
+@pytest.mark.parametrize("part", ["<blockquote>{}</blockquote><p>b", "<ol><li>{}<li>b</ol>", "<dl><dd>{}<dd>b</dl>"])
+def test_a_long_quotation_or_item_keeps_the_short_lines_around_it(part):
+    assert main_text(f"<div><p>a{part.format(STORY)}<p>c</div>{CREDIT}").splitlines() == [*TOLD, "b", "c"]
+
+
+def test_a_post_in_a_list_of_posts_stands_alone():
+    assert main_text(f"<ul><li class=post><h2>a</h2>{STORY}<li>Older posts</ul>{CREDIT}").splitlines() == TOLD
+
+
+def test_a_sections_heading_stays_without_the_rest_of_its_header():
+    page = f"<article><h1>a</h1>{STORY}<section><header><h2>b</h2>By Ann</header><p>c</section></article>"
+    assert main_text(page).splitlines() == [*TOLD, "b", "c"]
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "is_kept"),
+    [("id=a", "id=related-work", True), ("", "id=related-work", False), ("id=a", "id=related-work class=ad", False)],
+)
+def test_a_chapter_is_no_furniture_for_being_named_after_its_heading(first, second, is_kept):
+    page = f"<article><section {first}><h2>a</h2>{STORY}</section><section {second}><h2>2. Related work</h2><p>b"
+    assert main_text(page).splitlines() == TOLD + ["2. Related work", "b"] * is_kept
+
+
 @pytest.mark.parametrize(
     "page",
     [

@@ -32,7 +32,7 @@ def assert_fixed_kinds_found(spark, data_dir: str, rows) -> None:
     wanted = Counter()
     for doc_id, text, *_ in rows:
         spans = [
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(FIXED)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -47,6 +47,11 @@ def test_fixed_kinds_equal_their_patterns(spark, corpus):
     assert_fixed_kinds_found(spark, corpus.folder, corpus.rows)
 
 
+def test_an_assignments_span_begins_with_its_name(spark, tmp_path):
+    (found,) = queries.secret_spans(spark, folder(tmp_path, [(1, f'é Token = "{"ab" * 12}"')])).collect()
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_fixed_kinds_on_tangled_texts(spark, tmp_path):
     random = Random(1)
     atoms = ["token", "API_KEY", "ſecret", "toKen", "AKIA", "ABCD1234", "0123abcd9f8e", "\U0001f600", *"=: \"'x\n"]

@@ -114,9 +114,9 @@ def by_month(spans: DataFrame) -> DataFrame:
     )
 
 
-def daily_positions(spans: DataFrame) -> DataFrame:
-    """One row per position and calendar day, weekends and holidays included."""
-    return by_day(with_average_cost(spans)).select(*POSITION_COLUMNS)
+def daily_positions(spans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per position and calendar day, weekends and holidays included, with further columns to ``keep``."""
+    return by_day(with_average_cost(spans)).select(*POSITION_COLUMNS, *keep)
 
 
 def holdings_on(spans: DataFrame, day: date) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.columns import ColumnOrName, column
@@ -27,6 +27,7 @@ from tallyfolio.operators.positions import (
     POSITION_COLUMNS,
     by_day,
     by_month,
+    daily_positions,
     security_spans,
     with_average_cost,
 )
@@ -36,8 +37,17 @@ _SECURITY_MONTH = ("isin", "month")
 
 
 def attach_quotes(positions: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add the quote of each position's own day, null if there is none."""
-    return lookup(positions, daily, ["isin", "date"])
+    """The daily positions with the quote of their own day, null if there is none.
+
+    ``positions`` are daily rows or spans. Spans meet their quotes a month at a time and only then become days, so
+    that no daily position is shuffled.
+    """
+    if "date" in positions.columns:
+        return lookup(positions, daily, ["isin", "date"])
+    quote = F.struct(*[name for name in daily.columns if name not in ("isin", "date")])
+    months = _security_months(daily).agg(F.map_from_entries(F.collect_list(F.struct("date", quote))).alias("quotes"))
+    days = daily_positions(lookup(by_month(positions), months, _SECURITY_MONTH), keep=["quotes"])
+    return days.withColumn("quote", F.try_element_at("quotes", "date")).select(*POSITION_COLUMNS, "quote.*")
 
 
 def forward_fill_quotes(positions: DataFrame) -> DataFrame:
@@ -69,9 +79,7 @@ def price_spans(spans: DataFrame, daily: DataFrame, fields: Sequence[str] = QUOT
     ``opening_<field>``, the last value that the account saw before them.
     """
     day_of_month = "dayofmonth(date) - 1"
-    # Plain rows are cheaper to shuffle than the partial lists of an aggregate.
-    months = daily.withColumn("month", month_of("date")).repartition(*_SECURITY_MONTH).groupBy(*_SECURITY_MONTH)
-    months = months.agg(*[collect_series(name, day_of_month).alias(name) for name in fields])
+    months = _security_months(daily).agg(*[collect_series(name, day_of_month).alias(name) for name in fields])
 
     pieces = by_month(spans)
     first, last = "datediff(first_day, month)", "datediff(last_day, month)"
@@ -180,6 +188,11 @@ def overnight_moves(priced: DataFrame) -> DataFrame:
     )
 
 
+def _security_months(daily: DataFrame) -> GroupedData:
+    # Plain rows are cheaper to shuffle than the partial lists of an aggregate.
+    return daily.withColumn("month", month_of("date")).repartition(*_SECURITY_MONTH).groupBy(*_SECURITY_MONTH)
+
+
 def _spans_in_order() -> WindowSpec:
     return Window.partitionBy(*HOLDING_KEY).orderBy("first_day", "last_day")
 

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.operators import valuation
-from tallyfolio.operators.positions import daily_positions
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.stored_valuation import StoredValuation
 from tallyfolio.settings import AS_OF
@@ -17,7 +16,7 @@ from tallyfolio.storage.scratch import scratch_folder
 def attach_quotes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The daily positions with the quote of their own day, which weekends and halts lack."""
     book = Book.load(spark, data_dir, as_of)
-    return valuation.attach_quotes(daily_positions(book.spans), book.quotes)
+    return valuation.attach_quotes(book.spans, book.quotes)
 
 
 def forward_fill_quotes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

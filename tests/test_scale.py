@@ -86,3 +86,14 @@ def test_only_the_needed_columns_and_accounts_are_read(spark, odd_dir, settings)
 def test_results_dont_depend_on_broadcasts(spark, odd_dir, settings, name):
     with settings(AS_IF_LARGE):
         assert_same_rows(all_queries()[name](spark, odd_dir), expected(odd_dir, name))
+
+
+def steps_on_days(spark, data_dir: str, name: str) -> str:
+    """The part of a query's plan that comes after its days are generated."""
+    plan = final_plan(all_queries()[name](spark, data_dir))
+    return plan[: plan.index("sequence(first_day")]
+
+
+def test_quotes_are_attached_before_the_days_are_generated(spark, odd_dir, settings):
+    with settings(AS_IF_LARGE):
+        assert not re.search("Exchange|Sort", steps_on_days(spark, odd_dir, "attach_quotes"))

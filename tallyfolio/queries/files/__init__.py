@@ -19,7 +19,7 @@ from tallyfolio.sources import folders
 from tallyfolio.sources.broker import balance_answers, cash_balances
 from tallyfolio.sources.split_list import write_split_list
 from tallyfolio.sources.tables import Tables
-from tallyfolio.storage.csv_store import balance_store, ledger_store, quote_store
+from tallyfolio.storage.csv_store import balance_store, ledger_store, load_small_files, quote_store
 from tallyfolio.storage.files import list_names
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize_together, scratch_folder
@@ -137,14 +137,14 @@ def account_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None =
         lambda: operations.replace(ledger, keys=tables["raw_operations"]),
         lambda: balances.replace(cash, keys=balance_answers(tables["balance_payloads"])),
     )
-    return operations.read()
+    return load_small_files(operations.read(), "stored-ledger")
 
 
 def quotes_csv_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the price history as CSV, a folder per ISIN, leaving other ISINs alone; return the store."""
     store = quote_store(spark, f"{output or scratch_folder(spark, 'quotes')}/quotes")
     store.replace(Tables(spark, data_dir)["quotes"])
-    return store.read()
+    return load_small_files(store.read(), "stored-quotes")
 
 
 def _quote_scan(spark: SparkSession, data_dir: str, folder: str | None) -> folders.Scan:

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyfolio import schemas
-from tallyfolio.storage import files, scratch
+from tallyfolio.storage import csv_store, files, mounted_csv, scratch
 from tallyfolio.storage.csv_store import ledger_store
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.versioned import VersionedTable
@@ -60,6 +60,36 @@ def test_a_mass_of_copies_is_written_whole_by_many_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("account=a/*.csv"))) > 2 and store.read().count() == 200
 
 
+def test_tasks_write_small_keys_just_as_sparks_writer_does(spark, tmp_path, monkeypatch):
+    texts = ["a,b", '"', " x ", "l\nm", "l\r\nm", "\r", "#c", '\\"', "Ж", "", None]
+    rows = [trade(day, text, 1, 1, account=f"{n}{text}", id=text) for n in range(4) for text in texts for day in (2, 1)]
+    direct, usual = (ledger_store(spark, str(tmp_path / name)) for name in ("direct", "usual"))
+    direct.replace(ledger(spark, rows))
+    monkeypatch.setattr(csv_store, "mounted_path", lambda spark, path: None)
+    usual.replace(ledger(spark, rows))
+    assert len(list(tmp_path.glob("direct/*/part-00000.csv"))) >= 4 * len(texts) - 8
+    assert_same_rows(direct.read(), usual.read())
+    assert_same_rows(direct.read(), direct.as_read(ledger(spark, rows)))
+
+
+def test_a_key_that_grows_and_shrinks_keeps_no_old_rows(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(mounted_csv, "_HELD_BYTES", 500)
+    store = ledger_store(spark, str(tmp_path))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        for days in (1, 2, 9, 2):
+            rows = [trade(1 + day, "A", days, 1, account=f"a{n}") for n in range(20) for day in range(days)]
+            store.replace(ledger(spark, rows))
+            assert_same_rows(store.read(), ledger(spark, rows))
+
+
+def test_many_small_files_are_loaded_by_few_tasks(spark, tmp_path, settings):
+    store = ledger_store(spark, str(tmp_path))
+    store.replace(ledger(spark, [trade(1, "A", 1, 1, account=f"a{n}") for n in range(100)]))
+    with settings({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": 2}):
+        loaded = csv_store.load_small_files(store.read(), "ledger")
+    assert len(loaded.inputFiles()) <= 3 and loaded.count() == 100
+
+
 def test_a_csv_file_can_be_corrected_by_hand(spark, tmp_path):
     store = ledger_store(spark, str(tmp_path))
     store.replace(ledger(spark, [trade(1, "wrong", 1, 1)]))

@@ -20,9 +20,8 @@ from tallyfolio.functions.dates import DAY_PATTERN, TIME_PATTERN, read_timestamp
 from tallyfolio.functions.numbers import MONEY, PRICE, QUANTITY, read_decimal
 from tallyfolio.operators.joins import lookup
 from tallyfolio.sources.csv_files import split_archived, stream_files
-from tallyfolio.storage.csv_store import CsvStore, balance_store, ledger_store, quote_store
+from tallyfolio.storage.csv_store import CsvStore, balance_store, ledger_store, load_small_files, quote_store
 from tallyfolio.storage.files import count_matches, existing, exists, write_table
-from tallyfolio.storage.scratch import materialize
 
 # The header of each column in a price file. The files do misspell the one for the asset type.
 QUOTE_HEADERS = {
@@ -64,7 +63,7 @@ class Scan:
         if self.is_stored:
             return self
         lines = self.lines.withColumn("record", F.when(F.col("dt").isNull(), F.col("record")))
-        return Scan(materialize(lines, "lines"), is_stored=True)
+        return Scan(load_small_files(lines, "lines"), is_stored=True)
 
     def set_rejects_aside(self, path: str) -> DataFrame:
         """Store the ``rejects`` at ``path`` and return the ``rows``, from a single reading of the files."""

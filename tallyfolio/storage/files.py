@@ -48,6 +48,9 @@ def existing(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
     """Those of some named ``paths`` of one file system that exist. No folder is listed to find out."""
     if not paths:
         return {}
+    parent = os.path.commonprefix(list(paths.values())).rpartition("/")[0]
+    if parent and not parent.rstrip("/").endswith(":") and (mounted := mounted_path(spark, parent)):
+        return {name: path for name, path in paths.items() if os.path.exists(mounted + path[len(parent) :])}
     (file_system, _), as_location = _locate(spark, next(iter(paths.values()))), spark._jvm.org.apache.hadoop.fs.Path
     with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
         return dict(compress(paths.items(), pool.map(file_system.exists, map(as_location, paths.values()))))

@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyfolio import schemas
+from tallyfolio.sources.folders import scan_ledger_folder
 from tallyfolio.storage import csv_store, files, mounted_csv, scratch
 from tallyfolio.storage.csv_store import ledger_store
 from tallyfolio.storage.jobs import run_together
@@ -90,6 +91,15 @@ def test_many_small_files_are_loaded_by_few_tasks(spark, tmp_path, settings):
     assert len(loaded.inputFiles()) <= 3 and loaded.count() == 100
 
 
+def test_the_exports_of_many_chosen_accounts_are_scanned_by_few_tasks(spark, tmp_path, settings):
+    rows = ledger(spark, [trade(1, "A", 1, 1, account=f"a{n}") for n in range(100)])
+    ledger_store(spark, tmp_path.as_uri()).replace(rows)
+    with settings({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": 2}):
+        scan = scan_ledger_folder(spark, tmp_path.as_uri(), rows)
+    assert len(scan.lines.inputFiles()) <= 3
+    assert_same_rows(scan.rows, rows)
+
+
 def test_a_csv_file_can_be_corrected_by_hand(spark, tmp_path):
     store = ledger_store(spark, str(tmp_path))
     store.replace(ledger(spark, [trade(1, "wrong", 1, 1)]))

@@ -1,9 +1,12 @@
 """Up to a month of daily values packed into one cell, from which any day's last known value is read directly.
 
-A series is a struct of the non-null ``values`` in date order and a bit mask of the ``days`` that have one, with
+A series is a struct of the non-null ``values`` in date order and a bit mask of the ``days`` that bring one, with
 bit 0 for its first day. Prices on the first, second and fifth day make ``([10, 11, 12], 0b10011)``. The bits up to
 a day count the values known by then, and so give the place of the last one: for the fourth day two bits, and 11.
 
+A value that only repeats the last one is left out, so a field that hardly changes takes one value a month. A whole
+month's series also has the mask of all days that ``stated`` a value, which tells a part of it when it first sees one.
+
 Days are given as SQL expressions for their offset from the first day of the series.
 """
 
@@ -12,19 +15,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.columns import evaluated_once
+
 
 def collect_series(value: str, day: str) -> Column:
     """Aggregate: the series of a column over rows that lie in one month, at most one on each ``day``."""
     present = f"FILTER (WHERE {value} IS NOT NULL)"
-    values = f"sort_array(collect_list(struct({day} AS day, {value} AS value)) {present}).value"
-    return _series(values, days=f"bit_or(1L << ({day})) {present}")
+    stated = F.expr(f"sort_array(collect_list(struct(1L << ({day}) AS bit, {value} AS value)) {present})")
+
+    def changes(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, place: ~entry["value"].eqNullSafe(F.get(entries, place - 1)["value"]))
+
+    def packed(entries: Column) -> Column:
+        days = F.aggregate(entries["bit"], F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+        return F.struct(entries["value"].alias("values"), days.alias("days"))
+
+    series = evaluated_once(evaluated_once(stated, changes), packed)
+    return series.withField("stated", F.expr(f"bit_or(1L << ({day})) {present}"))
 
 
 def cut_series(series: str, first: str, last: str) -> Column:
-    """The part of a series from day ``first`` through day ``last``, as a series that starts on ``first``."""
-    skipped, through_last = _known_by(series, f"{first} - 1"), _known_by(series, last)
-    values = f"slice({series}.values, {skipped} + 1, {through_last} - {skipped})"
-    return _series(values, days=f"{_days_through(series, last)} >> ({first})")
+    """The part of a month's series from day ``first`` through day ``last``, as a series that starts on ``first``."""
+    stated = f"({_days_through(series, last, 'stated')} >> ({first}))"
+    # The lowest bit of a mask is all that it shares with its negative.
+    days = f"(({_days_through(series, last)} >> ({first})) | ({stated} & -{stated}))"
+    values = f"slice({series}.values, {_known_by(series, last)} - bit_count({days}) + 1, bit_count({days}))"
+    return _series(values, days)
 
 
 def value_known_by(series: str, day: str) -> Column:
@@ -41,8 +57,8 @@ def _series(values: str, days: str) -> Column:
     return F.expr(f"named_struct('values', {values}, 'days', {days})")
 
 
-def _days_through(series: str, day: str) -> str:
-    return f"({series}.days & ((1L << ({day} + 1)) - 1))"
+def _days_through(series: str, day: str, mask: str = "days") -> str:
+    return f"({series}.{mask} & ((1L << ({day} + 1)) - 1))"
 
 
 def _known_by(series: str, day: str) -> str:

@@ -179,3 +179,11 @@ def test_a_cut_series_knows_only_the_values_of_its_own_days(spark, first, last):
     for day in range(first, last + 1):
         known.append(prices.get(day) or known[-1])
     assert found == [(value, known[-1]) for value in known]
+
+
+def test_a_series_leaves_out_repeats_but_a_part_of_it_still_sees_them(spark):
+    month = spark.createDataFrame([(0, "x"), (1, "x"), (4, "x"), (5, "y"), (6, "y"), (8, "x")], "day int, kind string")
+    whole = month.agg(series.collect_series("kind", "day").alias("all"))
+    cuts = {(0, 30): (["x", "y", "x"], 0b100100001), (2, 6): (["x", "y"], 0b1100), (6, 7): (["y"], 1), (2, 3): ([], 0)}
+    found = whole.select(*[series.cut_series("all", str(first), str(last)) for first, last in cuts]).first()
+    assert [tuple(cut) for cut in found] == list(cuts.values())

@@ -132,9 +132,17 @@ def correlation_matrix(type_returns: DataFrame) -> DataFrame:
     )
 
 
-def active_ticker_history(valuation: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """All rows, earlier holding periods included, of the tickers in each account's ``latest_snapshot``."""
-    return lookup(valuation, snapshot.select("account", "ticker"), ["account", "ticker"], "left_semi")
+def active_ticker_history(history: DataFrame, snapshot: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    """All rows, earlier holding periods included, of the tickers in each account's ``latest_snapshot``.
+
+    ``history`` is a valuation, or spans that are to be priced from the ``daily`` quotes. Spans are marked while they
+    are still narrow, and dropped only once priced, since a security carries its prices from one ticker to another.
+    """
+    key = ["account", "ticker"]
+    if daily is None:
+        return lookup(history, snapshot.select(key), key, "left_semi")
+    active = snapshot.select(key).distinct().withColumn("is_active", F.lit(True))
+    return price_spans(lookup(history, active, key), daily).where("is_active").drop("is_active")
 
 
 def holding_span_days(spans: DataFrame) -> DataFrame:

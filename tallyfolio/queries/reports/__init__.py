@@ -99,7 +99,7 @@ def active_ticker_history(spark: SparkSession, data_dir: str, *, as_of: date = A
     """The whole daily valuation of the tickers that each account held on its last day."""
     book = Book.load(spark, data_dir, as_of)
     snapshot = reports.latest_snapshot(book.spans.withColumnRenamed("last_day", "date"))
-    return reports.active_ticker_history(book.valuation, snapshot)
+    return valuation.value_days(reports.active_ticker_history(book.spans, snapshot, book.quotes))
 
 
 def holding_span_days(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

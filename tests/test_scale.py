@@ -97,3 +97,8 @@ def steps_on_days(spark, data_dir: str, name: str) -> str:
 def test_quotes_are_attached_before_the_days_are_generated(spark, odd_dir, settings):
     with settings(AS_IF_LARGE):
         assert not re.search("Exchange|Sort", steps_on_days(spark, odd_dir, "attach_quotes"))
+
+
+def test_active_tickers_are_chosen_before_the_days_are_generated(spark, odd_dir, settings):
+    with settings(AS_IF_LARGE):
+        assert not re.search("Exchange|Sort", steps_on_days(spark, odd_dir, "active_ticker_history"))

@@ -11,8 +11,12 @@ from pyspark.sql.types import StructType
 
 from tallyfolio import schemas
 from tallyfolio.operators.valuation import value_days
+from tallyfolio.session import default_settings
 from tallyfolio.storage.files import read_table, read_text, write_table, write_text
 
+# A task keeps this many files open. It sorts only the days of any further months.
+_A_FILE_PER_MONTH = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 
 @dataclass(frozen=True)
 class StoredValuation:
@@ -22,8 +26,10 @@ class StoredValuation:
     path: str
 
     def replace(self, priced_spans: DataFrame, as_of: date) -> None:
-        """Store the days of the spans. Those are dealt out by month first, so no daily row is shuffled."""
-        write_table(value_days(priced_spans.hint("rebalance", "month"), keep=["month"]), self.path, "month")
+        """Store the days of the spans. They go straight to their months' files, neither shuffled nor sorted."""
+        days = value_days(priced_spans.sortWithinPartitions("month", "isin", "account", "first_day"), keep=["month"])
+        with default_settings(self.spark, _A_FILE_PER_MONTH):
+            write_table(days, self.path, "month", compression="zstd")
         write_text(self.spark, self._record, as_of.isoformat())
 
     def read(self, as_of: date) -> DataFrame:

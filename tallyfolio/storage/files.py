@@ -141,10 +141,11 @@ def rows_checksum(columns: Sequence[str]) -> Column:
     return F.sum(F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(20,0)"))
 
 
-def write_table(rows: DataFrame, path: str, *partitions: str) -> None:
+def write_table(rows: DataFrame, path: str, *partitions: str, compression: str | None = None) -> None:
     """Replace the Parquet table at ``path``. ``is_complete`` is true only once all its files are in place."""
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partitions) or None)
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partitions) or None, compression=compression)
 
 
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:

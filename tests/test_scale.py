@@ -102,3 +102,11 @@ def test_quotes_are_attached_before_the_days_are_generated(spark, odd_dir, setti
 def test_active_tickers_are_chosen_before_the_days_are_generated(spark, odd_dir, settings):
     with settings(AS_IF_LARGE):
         assert not re.search("Exchange|Sort", steps_on_days(spark, odd_dir, "active_ticker_history"))
+
+
+def test_the_valuation_is_stored_without_sorting_its_days(spark, odd_dir, tmp_path):
+    all_queries()["position_valuation"](spark, odd_dir, output=str(tmp_path))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    after_generating_days = plan[: plan.index("Generate")]
+    assert "WriteFiles" in after_generating_days and not re.search("Exchange|Sort", after_generating_days)

@@ -20,7 +20,7 @@ from tallyfolio.operators import positions
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY, INSTRUMENT, sum_spans
 from tallyfolio.operators.trades import is_buy
-from tallyfolio.operators.valuation import price_spans, value_chosen_days
+from tallyfolio.operators.valuation import day_keys, price_spans, value_chosen_days
 from tallyfolio.settings import ASSET_TYPES
 from tallyfolio.storage.scratch import materialize
 
@@ -62,12 +62,12 @@ def _returns(valuation: DataFrame, *keys: str) -> DataFrame:
 
 def portfolio_return_curve(valuation: DataFrame) -> DataFrame:
     """Each account's cash invested, its profit, and that as a percentage, on every day with holdings."""
-    return _returns(valuation, "account", "date")
+    return _returns(valuation, *day_keys(valuation))
 
 
 def daily_return_by_type(valuation: DataFrame) -> DataFrame:
     """The return curve of each known asset type in an account, on the days on which cash is invested in it."""
-    returns = _returns(valuation, "account", "date", "asset_type")
+    returns = _returns(valuation, *day_keys(valuation), "asset_type")
     return returns.where(F.col("asset_type").isNotNull() & (F.col("invested") > 0))
 
 

@@ -21,7 +21,7 @@ from tallyfolio.functions.columns import ColumnOrName, column
 from tallyfolio.functions.dates import month_of
 from tallyfolio.functions.numbers import as_money, percent
 from tallyfolio.functions.series import collect_series, cut_series, last_value, value_known_by
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import lookup, spread_by
 from tallyfolio.operators.positions import (
     HOLDING_KEY,
     POSITION_COLUMNS,
@@ -100,6 +100,19 @@ def gather_by(priced: DataFrame, key: str) -> DataFrame:
     return priced.hint("rebalance", key, "month")
 
 
+def gather_months(priced: DataFrame) -> DataFrame:
+    """Give all priced spans of an account's month to one task, so that not even the daily totals are shuffled.
+
+    That takes grouping by the ``day_keys``. The task streams the spans, and holds only a month of totals for each.
+    """
+    return spread_by(priced, "account", "month")
+
+
+def day_keys(days: DataFrame) -> list[str]:
+    """What names an account's day. Where rows still have their ``month``, it shows Spark that they lie together."""
+    return ["account", "month", "date"] if "month" in days.columns else ["account", "date"]
+
+
 def value_days(priced: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """The valuation of every day of ``price_spans``, with ``fields`` of the quotes and further columns to ``keep``."""
     return _valued(by_day(with_average_cost(priced)), fields, keep)

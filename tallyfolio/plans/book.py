@@ -19,6 +19,7 @@ from tallyfolio.operators.reports import daily_return_by_type, holdings_summary_
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import (
     gather_by,
+    gather_months,
     overnight_moves,
     price_holdings,
     price_spans,
@@ -92,8 +93,8 @@ class Book:
 
     @cached_property
     def valuation_by_account(self) -> DataFrame:
-        """The same rows, laid out so that an account's daily totals are cheap."""
-        return value_days(gather_by(self.priced_spans, "account"))
+        """The same rows with their ``month``, laid out so that an account's daily totals need no shuffle."""
+        return value_days(gather_months(self.priced_spans), keep=["month"])
 
     @cached_property
     def closing_valuation(self) -> DataFrame:
@@ -118,7 +119,7 @@ class Book:
     @cached_property
     def return_curve(self) -> DataFrame:
         """Each account's cash invested and profit on every day with holdings."""
-        return portfolio_return_curve(self.valuation_by_account)
+        return portfolio_return_curve(self.valuation_by_account).drop("month")
 
     @cached_property
     def month_end_curve(self) -> DataFrame:
@@ -128,6 +129,11 @@ class Book:
     @cached_property
     def type_returns(self) -> DataFrame:
         """The return curve of each asset type in each account."""
+        return self.type_returns_by_month.drop("month")
+
+    @cached_property
+    def type_returns_by_month(self) -> DataFrame:
+        """The same rows with their ``month``, with which a day's types can be compared without a shuffle."""
         return daily_return_by_type(self.valuation_by_account)
 
     @cached_property

@@ -110,3 +110,8 @@ def test_the_valuation_is_stored_without_sorting_its_days(spark, odd_dir, tmp_pa
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     after_generating_days = plan[: plan.index("Generate")]
     assert "WriteFiles" in after_generating_days and not re.search("Exchange|Sort", after_generating_days)
+
+
+@pytest.mark.parametrize("name", ["daily_return_by_type", "portfolio_return_curve"])
+def test_daily_totals_are_never_shuffled(spark, odd_dir, name):
+    assert "Exchange" not in steps_on_days(spark, odd_dir, name)

@@ -7,13 +7,15 @@ it again, after a stop or not, therefore stores nothing twice and lists the same
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.operators.joins import lookup
-from tallyfolio.operators.ledger import select_accounts
+from tallyfolio.operators.ledger import OPERATION_KEY, select_accounts, settled_operations, typed_deliveries
 from tallyfolio.operators.positions import compare_holdings
+from tallyfolio.operators.trades import before, is_trade
 from tallyfolio.plans.book import Book
 from tallyfolio.storage.versioned import VersionedTable
 
@@ -23,6 +25,16 @@ def store_curve(book: Book, path: str) -> VersionedTable:
     return VersionedTable.create(path, book.return_curve, ["account"])
 
 
+def accounts_to_restate(feed: DataFrame, reported_on: date) -> DataFrame:
+    """The accounts whose curve before ``reported_on`` the deliveries since may have changed.
+
+    That takes a delivery for an operation that is, in its old state or its new, a settled trade before that day.
+    """
+    trades = before(settled_operations(typed_deliveries(feed)), reported_on).where(is_trade())
+    later = feed.where(F.col("received_at") >= reported_on).select(*OPERATION_KEY)
+    return lookup(trades, later, OPERATION_KEY, "left_semi").select("account").distinct()
+
+
 def restate_curve(table: VersionedTable, version: int, accounts: DataFrame, curve: DataFrame) -> DataFrame:
     """Replace the stored rows of ``accounts`` by their new ``curve``, and list the days that changed."""
     table.commit(version, curve, replacing=accounts)

@@ -107,7 +107,7 @@ def late_operation_restatement(
     reported = Book(known_ledger, tables, reported_on)
     table = restatements.store_curve(reported, _restatement_folder(tables, output, "return_curve", reported_on))
 
-    affected = materialize(feed.where(~was_known).select("account").distinct(), "affected")
+    affected = materialize(restatements.accounts_to_restate(feed, reported_on), "affected")
     curve = Book.load(spark, data_dir, reported_on, accounts=affected).return_curve
     return restatements.restate_curve(table, 1, affected, curve)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyfolio.operators.joins import lookup
 from tallyfolio.plans.book import Book
+from tallyfolio.plans.restatements import accounts_to_restate
 from tallyfolio.queries.catalog import all_queries
 from tallyfolio.settings import AS_OF
-from tests.builders import book, march, quote, trade, values
+from tests.builders import book, delivery, frame, march, quote, trade, values
 from tests.compare import assert_same_rows, executed_plan, expected
 
 # Nothing is small enough to broadcast, and a few kilobytes make a hot partition.
@@ -115,3 +116,16 @@ def test_the_valuation_is_stored_without_sorting_its_days(spark, odd_dir, tmp_pa
 @pytest.mark.parametrize("name", ["daily_return_by_type", "portfolio_return_curve"])
 def test_daily_totals_are_never_shuffled(spark, odd_dir, name):
     assert "Exchange" not in steps_on_days(spark, odd_dir, name)
+
+
+def test_only_deliveries_about_reported_days_cause_a_restatement(spark):
+    july = "2024-07-02T10:00:00+03:00"
+    feed = [
+        *[delivery("1", "2024-06-04", account=name) for name in ("quiet", "trades on", "cancelled", "moved")],
+        delivery("2", "2024-07-02", account="trades on", date=july),
+        delivery("1", "2024-07-02", account="cancelled", status="Decline"),
+        delivery("1", "2024-07-02", account="moved", date=july),
+        delivery("1", "2024-07-01", account="late"),
+    ]
+    restated = accounts_to_restate(frame(spark, "raw_operations", feed), AS_OF)
+    assert values(restated, "account") == ["cancelled", "late", "moved"]

@@ -12,6 +12,7 @@ from tallyfolio.functions.numbers import money_total, ratio
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.quotes import usable_prices
+from tallyfolio.operators.valuation import day_keys
 from tallyfolio.storage.scratch import materialize
 
 
@@ -54,9 +55,9 @@ def gain_sources(moves: DataFrame) -> DataFrame:
     asset types added to that, and ``selection`` what its choice of securities within the types added (Brinson and
     Fachler, "Measuring non-US equity portfolio performance", 1985). Untyped securities form a type of their own.
     """
-    types = moves.fillna({"asset_type": "unknown"}).groupBy("account", "date", "asset_type")
+    types = moves.fillna({"asset_type": "unknown"}).groupBy(*day_keys(moves), "asset_type")
     sums = [F.sum(name).cast("double").alias(name) for name in ("opening_value", "gain")]
-    types = materialize(types.agg(*sums), "type-gains")
+    types = materialize(types.agg(*sums).drop("month"), "type-gains")
     day = Window.partitionBy("date")
     benchmarks = types.groupBy("date", "asset_type").agg(*sums)
     benchmarks = benchmarks.select(
@@ -65,6 +66,8 @@ def gain_sources(moves: DataFrame) -> DataFrame:
         ratio("gain", "opening_value").alias("type_return"),
         ratio(F.sum("gain").over(day), F.sum("opening_value").over(day)).alias("market_return"),
     )
+    # Once their size is known, Spark can broadcast the benchmarks without first shuffling the accounts' rows.
+    benchmarks = materialize(benchmarks, "benchmarks")
     value, type_return, market_return = F.col("opening_value"), F.col("type_return"), F.col("market_return")
     months = lookup(types, benchmarks, ["date", "asset_type"]).groupBy("account", month_of("date").alias("month"))
     return months.agg(

@@ -18,6 +18,7 @@ from tallyfolio.operators.joins import lookup, spread_by
 from tallyfolio.operators.positions import HOLDING_KEY
 from tallyfolio.operators.scans import OrderedScan
 from tallyfolio.operators.trades import before, is_buy, is_sell, is_trade
+from tallyfolio.operators.valuation import day_keys
 from tallyfolio.settings import INCOME_TYPES, TAX_TYPES
 from tallyfolio.storage.scratch import materialize
 
@@ -31,12 +32,12 @@ BISECTION_STEPS = 52
 
 def daily_account_returns(moves: DataFrame) -> DataFrame:
     """Each account's daily return from its ``overnight_moves``, as a fraction."""
-    days = moves.groupBy("account", "date").agg(
+    days = moves.groupBy(day_keys(moves)).agg(
         F.count("*").alias("securities"),
         F.sum("opening_value").cast("double").alias("opening_value"),
         F.sum("gain").cast("double").alias("gain"),
     )
-    return days.withColumn("daily_return", ratio("gain", "opening_value"))
+    return days.drop("month").withColumn("daily_return", ratio("gain", "opening_value"))
 
 
 def time_weighted_return(returns: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ def price_holdings(spans: DataFrame, daily: DataFrame) -> DataFrame:
     return priced.withColumn("opening_quantity", F.when(continues, F.lag("quantity").over(_spans_in_order())))
 
 
-def overnight_moves(priced: DataFrame) -> DataFrame:
+def overnight_moves(priced: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """What each of ``price_holdings`` gained from one calendar day to the next through its price alone.
 
     There is a row per account, security and date on which it is held at a positive price, as it was the day
@@ -186,6 +186,7 @@ def overnight_moves(priced: DataFrame) -> DataFrame:
     days = by_day(priced).select(
         *HOLDING_KEY,
         "date",
+        *keep,
         _last_seen("asset_type").alias("asset_type"),
         F.when(is_first_day, F.col("opening_quantity")).otherwise(F.col("quantity")).alias("units"),
         _last_seen("close_price", days_back=1).alias("previous"),
@@ -195,6 +196,7 @@ def overnight_moves(priced: DataFrame) -> DataFrame:
     return days.where(units.isNotNull() & (previous > 0) & (price > 0)).select(
         *HOLDING_KEY,
         "date",
+        *keep,
         "asset_type",
         (units * previous).alias("opening_value"),
         (units * (price - previous)).alias("gain"),

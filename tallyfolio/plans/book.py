@@ -18,7 +18,6 @@ from tallyfolio.operators.quotes import daily_quotes
 from tallyfolio.operators.reports import daily_return_by_type, holdings_summary_of_spans, portfolio_return_curve
 from tallyfolio.operators.trades import prepare_trades
 from tallyfolio.operators.valuation import (
-    gather_by,
     gather_months,
     overnight_moves,
     price_holdings,
@@ -143,8 +142,8 @@ class Book:
 
     @cached_property
     def moves_by_account(self) -> DataFrame:
-        """The same rows, laid out so that an account's daily totals are cheap."""
-        return overnight_moves(gather_by(price_holdings(self.spans, self.quotes), "account"))
+        """The same rows with their ``month``, laid out so that an account's daily totals need no shuffle."""
+        return overnight_moves(gather_months(price_holdings(self.spans, self.quotes)), keep=["month"])
 
     @cached_property
     def daily_returns(self) -> DataFrame:

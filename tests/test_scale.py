@@ -129,3 +129,8 @@ def test_only_deliveries_about_reported_days_cause_a_restatement(spark):
     ]
     restated = accounts_to_restate(frame(spark, "raw_operations", feed), AS_OF)
     assert values(restated, "account") == ["cancelled", "late", "moved"]
+
+
+def test_daily_gains_are_shuffled_neither_for_their_totals_nor_for_their_benchmarks(spark, odd_dir):
+    assert "Exchange" not in steps_on_days(spark, odd_dir, "daily_account_returns")
+    assert final_plan(all_queries()["gain_sources"](spark, odd_dir)).count("Exchange hashpartitioning") == 1

@@ -15,7 +15,7 @@ from tallyfolio.sources.catalogues import resolve_instruments, search_hits
 from tallyfolio.sources.charts import charted_securities, price_series, series_quotes
 from tallyfolio.sources.pages import page_attributes
 from tallyfolio.sources.tables import NamedTables, Tables
-from tallyfolio.storage.csv_store import quote_store
+from tallyfolio.storage.csv_store import load_small_files, quote_store
 from tallyfolio.storage.files import exists, fingerprint, read_text, write_table, write_text
 from tallyfolio.storage.jobs import run_together
 from tallyfolio.storage.scratch import materialize
@@ -155,8 +155,9 @@ def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> D
     wanted = materialize(wanted, "wanted")
     refresh = QuoteRefresh(MarketAnswers.decode(tables, wanted), wanted, output)
     refresh.write(tables["quotes"], [tables.path("quotes")])
-    marks = refresh.refreshed.withColumn("refreshed", F.lit(True))
-    return lookup(refresh.files.store.read(), marks, ["isin"]).fillna({"refreshed": False})
+    marks = materialize(refresh.refreshed, "refreshed").withColumn("refreshed", F.lit(True))
+    stored = load_small_files(refresh.files.store.read(), "stored-quotes")
+    return lookup(stored, marks, ["isin"]).fillna({"refreshed": False})
 
 
 def _with_skip_reason(skipped: DataFrame) -> DataFrame:

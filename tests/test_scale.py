@@ -134,3 +134,7 @@ def test_only_deliveries_about_reported_days_cause_a_restatement(spark):
 def test_daily_gains_are_shuffled_neither_for_their_totals_nor_for_their_benchmarks(spark, odd_dir):
     assert "Exchange" not in steps_on_days(spark, odd_dir, "daily_account_returns")
     assert final_plan(all_queries()["gain_sources"](spark, odd_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_refreshed_price_files_are_loaded_once_and_not_by_every_reader(spark, odd_dir):
+    assert "FileScan csv" not in executed_plan(all_queries()["quote_history_refresh"](spark, odd_dir))

@@ -29,6 +29,7 @@ from tallyfolio.operators.valuation import (
 )
 from tallyfolio.settings import LEDGER_CURRENCY
 from tallyfolio.sources.tables import NamedTables, Tables
+from tallyfolio.storage.scratch import materialize
 
 # The input tables that a book is made from.
 FEED_TABLES = ("raw_operations", "instruments", "stock_splits", "quotes")
@@ -45,12 +46,14 @@ def feed_ledger(
 class Book:
     """A ledger and its ``market``, the tables ``stock_splits`` and ``quotes``, on the morning of ``as_of``.
 
-    Every property is a lazy DataFrame. A table is opened only once a property needs it.
+    Every property is a lazy DataFrame. A table is opened only once a property needs it. A book that ``stores_trades``
+    writes them to scratch space when they are first needed, so that several jobs share one reading of the ledger.
     """
 
     ledger: DataFrame
     market: NamedTables
     as_of: date
+    stores_trades: bool = False
 
     @classmethod
     def load(
@@ -63,7 +66,8 @@ class Book:
     @cached_property
     def trades(self) -> DataFrame:
         """Signed, split-adjusted buys and sells."""
-        return prepare_trades(self.ledger, self.market["stock_splits"], self.as_of)
+        trades = prepare_trades(self.ledger, self.market["stock_splits"], self.as_of)
+        return materialize(trades, "trades") if self.stores_trades else trades
 
     @cached_property
     def quotes(self) -> DataFrame:

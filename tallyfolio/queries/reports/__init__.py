@@ -6,6 +6,7 @@ A report that takes ``stored``, the folder of a stored valuation, reads that ins
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,7 +166,7 @@ def purchase_markers(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 def return_charts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each account's return curve and purchase markers, drawn as an SVG image."""
-    book = Book.load(spark, data_dir, as_of)
+    book = replace(Book.load(spark, data_dir, as_of), stores_trades=True)
     curve = materialize(book.return_curve, "curve")
     return drawing.return_charts(curve, reports.purchase_markers(book.trades, book.spans, curve))
 

@@ -138,3 +138,7 @@ def test_daily_gains_are_shuffled_neither_for_their_totals_nor_for_their_benchma
 
 def test_refreshed_price_files_are_loaded_once_and_not_by_every_reader(spark, odd_dir):
     assert "FileScan csv" not in executed_plan(all_queries()["quote_history_refresh"](spark, odd_dir))
+
+
+def test_the_charts_markers_dont_read_the_feed_again(spark, odd_dir):
+    assert not [path for path in all_queries()["return_charts"](spark, odd_dir).inputFiles() if "raw_oper" in path]

@@ -84,10 +84,11 @@ def return_summary_by_type(type_returns: DataFrame) -> DataFrame:
 def return_pivot(type_returns: DataFrame, types: Mapping[str, str] = ASSET_TYPES) -> DataFrame:
     """A row per account and day with a column for each of ``types``, and the number of other types held."""
     asset_type = F.col("asset_type")
-    return type_returns.groupBy("account", "date").agg(
+    days = type_returns.groupBy(day_keys(type_returns)).agg(
         *[F.max(F.when(asset_type == label, F.col("profit"))).alias(name) for name, label in types.items()],
         F.count_if(~asset_type.isin(*types.values())).cast("int").alias("other_types"),
     )
+    return days.drop("month")
 
 
 def _correlation_triangle(type_returns: DataFrame, diagonal: bool) -> DataFrame:

@@ -65,9 +65,7 @@ def daily_return_by_type(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
 ) -> DataFrame:
     """The cumulative return of each asset type in each account, day by day."""
-    if stored:
-        return reports.daily_return_by_type(StoredValuation(spark, stored).read(as_of))
-    return Book.load(spark, data_dir, as_of).type_returns
+    return _type_returns(spark, data_dir, as_of, stored).drop("month")
 
 
 def return_summary_by_type(
@@ -79,7 +77,7 @@ def return_summary_by_type(
 
 def return_pivot(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None) -> DataFrame:
     """Each account's daily returns with a column per asset type."""
-    return reports.return_pivot(daily_return_by_type(spark, data_dir, as_of=as_of, stored=stored))
+    return reports.return_pivot(_type_returns(spark, data_dir, as_of, stored))
 
 
 def correlation_matrix(
@@ -171,5 +169,11 @@ def return_charts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
     return drawing.return_charts(curve, reports.purchase_markers(book.trades, book.spans, curve))
 
 
+def _type_returns(spark: SparkSession, data_dir: str, as_of: date, stored: str | None) -> DataFrame:
+    if stored:
+        return reports.daily_return_by_type(StoredValuation(spark, stored).read(as_of))
+    return Book.load(spark, data_dir, as_of).type_returns_by_month
+
+
 def _closing_valuation(spark: SparkSession, data_dir: str, as_of: date, stored: str | None) -> DataFrame:
     return StoredValuation(spark, stored).read(as_of) if stored else Book.load(spark, data_dir, as_of).closing_valuation

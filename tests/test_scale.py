@@ -142,3 +142,7 @@ def test_refreshed_price_files_are_loaded_once_and_not_by_every_reader(spark, od
 
 def test_the_charts_markers_dont_read_the_feed_again(spark, odd_dir):
     assert not [path for path in all_queries()["return_charts"](spark, odd_dir).inputFiles() if "raw_oper" in path]
+
+
+def test_returns_are_pivoted_where_they_are_added_up(spark, odd_dir):
+    assert "Exchange" not in steps_on_days(spark, odd_dir, "return_pivot")

@@ -97,11 +97,13 @@ def _correlation_triangle(type_returns: DataFrame, diagonal: bool) -> DataFrame:
     With ``diagonal``, each type is also paired with itself.
     """
     # An account has one row per asset type on a day, so each row can take along those of the types before its own.
-    by_type = Window.partitionBy("account", "date").orderBy("asset_type")
+    by_type = Window.partitionBy(day_keys(type_returns)).orderBy("asset_type")
     earlier = by_type.rowsBetween(Window.unboundedPreceding, 0 if diagonal else -1)
     partners = F.collect_list(F.struct("asset_type", "profit")).over(earlier)
-    # Types and the calendar bound those rows, and this one partitioning serves all later steps.
-    same_day = type_returns.repartition("account").withColumn("partners", partners).select(
+    if "month" not in type_returns.columns:
+        # Types and the calendar bound those rows, and this one partitioning serves all later steps.
+        type_returns = type_returns.repartition("account")
+    same_day = type_returns.withColumn("partners", partners).select(
         "account",
         F.col("asset_type").alias("type_1"),
         F.col("profit").alias("profit_1"),

@@ -84,7 +84,7 @@ def correlation_matrix(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
 ) -> DataFrame:
     """The full matrix of correlations between the returns of an account's asset types."""
-    return reports.correlation_matrix(daily_return_by_type(spark, data_dir, as_of=as_of, stored=stored))
+    return reports.correlation_matrix(_type_returns(spark, data_dir, as_of, stored))
 
 
 def correlation_pairs(

@@ -146,3 +146,11 @@ def test_the_charts_markers_dont_read_the_feed_again(spark, odd_dir):
 
 def test_returns_are_pivoted_where_they_are_added_up(spark, odd_dir):
     assert "Exchange" not in steps_on_days(spark, odd_dir, "return_pivot")
+
+
+def test_the_correlation_matrix_shuffles_no_daily_returns(spark, odd_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr("tallyfolio.operators.reports.materialize", lambda rows, label: stored.append(rows) or rows)
+    all_queries()["correlation_matrix"](spark, odd_dir)
+    plan = executed_plan(stored[0])
+    assert "Exchange" not in plan[plan.index("Generate inline") : plan.index("sequence(first_day")]

@@ -91,7 +91,7 @@ def correlation_pairs(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None
 ) -> DataFrame:
     """How the returns of each pair of an account's asset types move together, numbered from the highest."""
-    return reports.correlation_pairs(daily_return_by_type(spark, data_dir, as_of=as_of, stored=stored))
+    return reports.correlation_pairs(_type_returns(spark, data_dir, as_of, stored))
 
 
 def active_ticker_history(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -154,3 +154,8 @@ def test_the_correlation_matrix_shuffles_no_daily_returns(spark, odd_dir, monkey
     all_queries()["correlation_matrix"](spark, odd_dir)
     plan = executed_plan(stored[0])
     assert "Exchange" not in plan[plan.index("Generate inline") : plan.index("sequence(first_day")]
+
+
+def test_types_are_paired_where_their_returns_are_added_up(spark, odd_dir):
+    steps = steps_on_days(spark, odd_dir, "correlation_pairs")
+    assert "Exchange" not in steps[steps.index("Generate inline") :]

@@ -159,3 +159,7 @@ def test_the_correlation_matrix_shuffles_no_daily_returns(spark, odd_dir, monkey
 def test_types_are_paired_where_their_returns_are_added_up(spark, odd_dir):
     steps = steps_on_days(spark, odd_dir, "correlation_pairs")
     assert "Exchange" not in steps[steps.index("Generate inline") :]
+
+
+def test_risk_parity_shuffles_the_daily_returns_once(spark, odd_dir):
+    assert steps_on_days(spark, odd_dir, "risk_parity_allocation").count("Exchange") == 1

@@ -48,12 +48,14 @@ class Book:
 
     Every property is a lazy DataFrame. A table is opened only once a property needs it. A book that ``stores_trades``
     writes them to scratch space when they are first needed, so that several jobs share one reading of the ledger.
+    One that ``stores_spans`` does so with its spans, so that several reports share one netting of the trades.
     """
 
     ledger: DataFrame
     market: NamedTables
     as_of: date
     stores_trades: bool = False
+    stores_spans: bool = False
 
     @classmethod
     def load(
@@ -77,7 +79,8 @@ class Book:
     @cached_property
     def spans(self) -> DataFrame:
         """Open positions, a row per stretch of days without a trade."""
-        return holding_spans(self.trades, self.as_of)
+        spans = holding_spans(self.trades, self.as_of)
+        return materialize(spans, "spans") if self.stores_spans else spans
 
     @cached_property
     def holdings(self) -> DataFrame:

@@ -117,10 +117,14 @@ def holdings_summary(
 
 def report_order(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, stored: str | None = None) -> DataFrame:
     """The lines of the two ranked reports, sorted for printing: holdings by cost, and type pairs by correlation."""
-    holdings = holdings_summary(spark, data_dir, as_of=as_of, stored=stored).select(
-        "account", F.lit("holdings"), "position", "ticker", F.col("buy_price").cast("double")
-    )
-    pairs = correlation_pairs(spark, data_dir, as_of=as_of, stored=stored).select(
+    if stored:
+        holdings = holdings_summary(spark, data_dir, as_of=as_of, stored=stored)
+        pairs = correlation_pairs(spark, data_dir, as_of=as_of, stored=stored)
+    else:
+        book = replace(Book.load(spark, data_dir, as_of), stores_spans=True)
+        holdings, pairs = book.holdings_summary, reports.correlation_pairs(book.type_returns_by_month)
+    holdings = holdings.select("account", F.lit("holdings"), "position", "ticker", F.col("buy_price").cast("double"))
+    pairs = pairs.select(
         "account", F.lit("correlations"), "position", F.concat_ws(" / ", "type_1", "type_2"), "correlation"
     )
     lines = holdings.union(pairs).toDF("account", "report", "position", "subject", "figure")

@@ -163,3 +163,9 @@ def test_types_are_paired_where_their_returns_are_added_up(spark, odd_dir):
 
 def test_risk_parity_shuffles_the_daily_returns_once(spark, odd_dir):
     assert steps_on_days(spark, odd_dir, "risk_parity_allocation").count("Exchange") == 1
+
+
+def test_both_ranked_reports_share_one_netting_of_the_trades(spark, odd_dir):
+    lines = all_queries()["report_order"](spark, odd_dir)
+    assert not [path for path in lines.inputFiles() if "raw_oper" in path]
+    assert "net_count" not in executed_plan(lines)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.dates import day_before
+from tallyfolio.functions.columns import with_decoded
+from tallyfolio.functions.dates import day_before, month_of
 from tallyfolio.functions.risk_weights import equal_risk_weights
 from tallyfolio.operators.exposure import market_values
 from tallyfolio.operators.joins import lookup
@@ -20,6 +21,8 @@ TAIL_DIVISOR = 20
 # An asset type whose daily changes have no more variance than this carries no measurable risk.
 MIN_VARIANCE = 1e-12
 
+_LONGEST_MONTH = 31
+
 
 def value_at_risk(final_valuation: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
     """Each account's one-day value at risk and expected shortfall, by replaying the past year's price moves.
@@ -60,7 +63,8 @@ def risk_parity_allocation(
 
     Risk is measured on the daily changes of the types' returns, on the days on which all of them have one.
     Covariances between different types are multiplied by ``shrinkage``, which keeps the matrix invertible.
-    Spark aggregates the covariances; only each account's small matrix goes to the solver.
+    Spark aggregates the covariances; only each account's small matrix goes to the solver. The returns are shuffled and
+    sorted with a month of them to a row. If they still have their ``month``, they are packed where they lie.
     """
     changes = _common_changes(type_returns, day_before(as_of))
     left = changes.select("account", "changes", F.inline("changes").alias("asset_type", "x"))
@@ -86,22 +90,38 @@ def risk_parity_allocation(
     )
 
 
+def _monthly_levels(type_returns: DataFrame) -> DataFrame:
+    """Per account, asset type and month: its ``last_date``, and the ``levels`` of its returns by day, null for none."""
+    if "month" not in type_returns.columns:
+        type_returns = type_returns.withColumn("month", month_of("date"))
+    levels = [F.max(F.when(F.col("day") == day, F.col("profit"))) for day in range(_LONGEST_MONTH)]
+    months = type_returns.withColumn("day", F.datediff("date", "month")).groupBy("account", "month", "asset_type")
+    return months.agg(F.array(*levels).alias("levels"), F.max("date").alias("last_date"))
+
+
 def _common_changes(type_returns: DataFrame, last_day: date) -> DataFrame:
     """For accounts with several types on ``last_day``: those types' changes on each day on which all have one."""
-    history = Window.partitionBy("account", "asset_type").orderBy("date")
+    history = Window.partitionBy("account", "asset_type").orderBy("month")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follows = F.lag("date").over(history) == F.date_sub("date", 1)
-    # An account has a row per asset type and day, and this one partitioning serves all later steps.
-    types = type_returns.repartition("account").withColumns(
+    follows = F.lag("last_date").over(history) == F.date_sub("month", 1)
+    closing = F.get("levels", F.datediff("last_date", "month"))
+    # An account has a row per asset type and month, and this one partitioning serves all later steps.
+    types = _monthly_levels(type_returns).repartition("account")
+    types = types.withColumns(
         {
-            "change": F.when(follows, F.col("profit") - F.lag("profit").over(history)),
-            "is_held": F.max("date").over(whole_history) == last_day,
+            "levels": F.concat(F.array(F.when(follows, F.lag(closing).over(history))), "levels"),
+            "is_held": F.max("last_date").over(whole_history) == last_day,
         }
     )
-    days = types.where("is_held").groupBy("account", "date")
-    days = days.agg(
-        F.count("*").alias("types"),
-        F.collect_list(F.when(F.col("change").isNotNull(), F.struct("asset_type", "change"))).alias("changes"),
-    )
-    days = days.withColumn("types", F.max("types").over(Window.partitionBy("account")))
-    return days.where((F.col("types") >= 2) & (F.array_size("changes") == F.col("types")))
+    months = types.where("is_held").groupBy("account", "month")
+    months = months.agg(F.collect_list(F.struct("asset_type", "levels")).alias("held"))
+    months = months.withColumn("types", F.max(F.array_size("held")).over(Window.partitionBy("account")))
+    months = months.where((F.col("types") >= 2) & (F.array_size("held") == F.col("types")))
+
+    def change(held: Column) -> Column:
+        eve, level = (F.get(held["levels"], F.col("day") + step) for step in (0, 1))
+        return F.struct(held["asset_type"].alias("asset_type"), (level - eve).alias("change"))
+
+    days = months.withColumn("day", F.explode(F.lit(list(range(_LONGEST_MONTH)))))
+    days = with_decoded(days, {"changes": F.transform("held", change)})
+    return days.where(F.forall("changes.change", lambda value: value.isNotNull()))

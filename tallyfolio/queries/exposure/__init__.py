@@ -48,7 +48,7 @@ def value_at_risk(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
 
 def risk_parity_allocation(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """For each account, the mix of its asset types in which every type adds the same risk."""
-    return risk.risk_parity_allocation(Book.load(spark, data_dir, as_of).type_returns, as_of)
+    return risk.risk_parity_allocation(Book.load(spark, data_dir, as_of).type_returns_by_month, as_of)
 
 
 def co_held_securities(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

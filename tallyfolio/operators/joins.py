@@ -16,6 +16,9 @@ TILE_SIZE = 128
 _SIEVE_BITMAPS, _BITMAP_BITS = 4096, 32_768
 SIEVE_KEYS = 30_000_000
 
+# The same 16 MB as blocks of 64-bit words, which a row can look into without getting a copy of a whole bitmap.
+_MARK_BLOCKS, _BLOCK_WORDS = 131_072, 16
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -48,6 +51,23 @@ def sieve(wide: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Data
     return rows.where(is_set).drop("_bitmap", "_bits"), rows.where(~is_set).drop("_bitmap", "_bits")
 
 
+def with_sieve_mark(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
+    """A ``sieve`` for many narrow rows: ``mark`` says whether a row's ``keys``, of equal types, may be ``wanted``."""
+    block = F.pmod(F.xxhash64(*keys), F.lit(_MARK_BLOCKS)).alias("_block")
+    place = F.pmod(F.hash(*keys), F.lit(64 * _BLOCK_WORDS)).alias("_place")
+    word, bit = F.shiftright("_place", 6), F.expr("1L << (_place & 63)")
+    words = F.array(*[F.bit_or(F.when(word == number, bit)) for number in range(_BLOCK_WORDS)])
+    blocks = wanted.select(block, place).groupBy("_block").agg(words.alias("_words"))
+    marked = rows.select("*", block, place).join(F.broadcast(blocks), "_block", "left")
+    is_set = F.get("_words", word).bitwiseAND(bit).eqNullSafe(bit)
+    return marked.withColumn(mark, is_set).drop("_block", "_place", "_words")
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` are ``wanted`` and a few others, without a shuffle. The caller must choose exactly."""
+    return with_sieve_mark(rows, wanted, keys, "_passes").where(F.col("_passes")).drop("_passes")
+
+
 def spread_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition rows that are about to multiply. Going by their present size, Spark would give them too few tasks."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -17,7 +17,7 @@ from tallyfolio.functions.dates import span_days
 from tallyfolio.functions.numbers import money_total, or_zero, percent, round_percent, total
 from tallyfolio.functions.statistics import pearson
 from tallyfolio.operators import positions
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import likely_matches, lookup
 from tallyfolio.operators.positions import HOLDING_KEY, INSTRUMENT, sum_spans
 from tallyfolio.operators.trades import is_buy
 from tallyfolio.operators.valuation import day_keys, price_spans, value_chosen_days
@@ -37,6 +37,12 @@ def latest_snapshot(valuation: DataFrame) -> DataFrame:
     return valuation.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
 
+def closing_rows(valuation: DataFrame) -> DataFrame:
+    """A small part of a stored valuation with the same ``latest_snapshot``, found without sorting the other days."""
+    last_days = valuation.groupBy("account").agg(F.max("date").alias("date"))
+    return likely_matches(valuation, last_days, ["account", "date"])
+
+
 def invested_shares(valuation: DataFrame) -> DataFrame:
     """Each asset type's part of the cash invested on an account's last day: exact ``share``, rounded ``percent``.
 

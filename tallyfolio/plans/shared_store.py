@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tallyfolio.operators.instruments import ledger_securities
 from tallyfolio.operators.joins import lookup
 from tallyfolio.operators.ledger import select_accounts
-from tallyfolio.operators.reports import latest_snapshot
+from tallyfolio.operators.reports import closing_rows, latest_snapshot
 from tallyfolio.plans.export import LedgerExport
 from tallyfolio.plans.refresh import MARKET_LOGS, MarketAnswers, PriceFiles, QuoteRefresh
 from tallyfolio.plans.report_run import REQUIRED_TABLES, Run, RunSettings, checked_inputs, report_on_scans
 from tallyfolio.sources.broker import accounts_of_type
-from tallyfolio.sources.folders import Keys, scan_ledger_folder, scan_quote_folder
+from tallyfolio.sources.folders import Keys, Scan, scan_ledger_folder, scan_quote_folder
 from tallyfolio.sources.tables import Tables
 from tallyfolio.storage.files import fingerprint
 from tallyfolio.storage.jobs import run_together
@@ -45,17 +45,23 @@ def run_in_store(spark: SparkSession, settings: RunSettings, collected_since: da
     tables, output = Tables(spark, settings.input_dir), settings.output_dir
     inputs, splits = checked_inputs(tables, REQUIRED_TABLES, settings)
     name = fingerprint(spark, inputs, settings.choice, collected_since)
-    export, prices = LedgerExport(tables, output), PriceFiles(spark, output)
-    run_together(
+    prices = PriceFiles(spark, output)
+
+    def export_and_collect() -> tuple[Scan, DataFrame, QuoteRefresh]:
+        export = LedgerExport(tables, output)
+        export.write(materialize(export.ledger, "ledger"))
+        operations = scan_ledger_folder(spark, export.store.path, _chosen(tables, export, settings)).stored()
+        wanted = materialize(ledger_securities(operations.rows), "wanted")
+        answers = MarketAnswers.decode(_recent_answers(tables, collected_since), wanted)
+        return operations, wanted, QuoteRefresh(answers, wanted, output)
+
+    # Nothing needs the starting prices until the charts overwrite them.
+    (operations, wanted, refresh), _ = run_together(
         spark,
-        lambda: export.write(materialize(export.ledger, "ledger")),
+        export_and_collect,
         lambda: prices.seed() or prices.start(tables["quotes"], fingerprint(spark, [tables.path("quotes")])),
     )
-
-    operations = scan_ledger_folder(spark, export.store.path, _chosen(tables, export, settings)).stored()
-    wanted = materialize(ledger_securities(operations.rows), "wanted")
-    answers = MarketAnswers.decode(_recent_answers(tables, collected_since), wanted)
-    QuoteRefresh(answers, wanted, output).overwrite(name)
+    refresh.overwrite(name)
     quotes = scan_quote_folder(spark, prices.store.path, wanted)
     return StoreRun(name, report_on_scans(settings, operations, quotes, splits))
 
@@ -65,7 +71,7 @@ def latest_prices_by_run(*runs: StoreRun) -> DataFrame:
     reports = runs[-1].reports
     refreshes = PriceFiles(reports.spark, reports.output_dir).refreshes.read()
     number = F.array_position(F.lit([run.name for run in runs]), F.col("run")).cast("int").alias("price_run")
-    latest = latest_snapshot(reports["valuation"])
+    latest = latest_snapshot(closing_rows(reports["valuation"]))
     return lookup(latest, refreshes.select("isin", number), ["isin"]).fillna({"price_run": 0})
 
 

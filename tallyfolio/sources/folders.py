@@ -7,9 +7,10 @@ folder nor open any other. The ``scan_..._files`` readers take an archive: a tab
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from tallyfolio.operators.joins import lookup
 from tallyfolio.sources.csv_files import split_archived, stream_files
 from tallyfolio.storage.csv_store import CsvStore, balance_store, ledger_store, load_small_files, quote_store
 from tallyfolio.storage.files import count_matches, existing, exists, write_table
+from tallyfolio.storage.jobs import run_together
 
 # The header of each column in a price file. The files do misspell the one for the asset type.
 QUOTE_HEADERS = {
@@ -35,6 +37,9 @@ QUOTE_HEADERS = {
 # Spark lists files from the driver, so a table of keys is read this many at a time. It doesn't change the result.
 KEYS_AT_ONCE = 100_000
 
+# One thread plans a scan, path by path, while no task runs. So those keys are shared among scans that run side by side.
+_KEYS_PER_SCAN = 12_500
+
 # Some accounts or ISINs, as a list or as a table with that column, or None for all.
 Keys = DataFrame | Sequence[str] | None
 
@@ -102,9 +107,14 @@ class _FileKind:
         """``of_folder``, also for a table of any number of keys."""
         if not isinstance(keys, DataFrame):
             return Scan(self.of_folder(spark, folder, keys))
+
+        def load(share: Sequence[str]) -> DataFrame:
+            return Scan(self.of_folder(spark, folder, share)).stored().lines
+
         listed, parts = keys.select(self.store(spark, folder).key).dropna().distinct().toLocalIterator(), []
         while (some := [key for (key,) in islice(listed, KEYS_AT_ONCE)]) or not parts:
-            parts.append(Scan(self.of_folder(spark, folder, some)).stored().lines)
+            scans = math.ceil(len(some) / _KEYS_PER_SCAN) or 1
+            parts += run_together(spark, *[partial(load, some[first::scans]) for first in range(scans)])
         return Scan(reduce(DataFrame.unionByName, parts), is_stored=True)
 
     def _of_all(self, store: CsvStore) -> DataFrame:

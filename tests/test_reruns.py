@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from threading import Barrier
+
+import pytest
 
 from tallyfolio import cli
 from tallyfolio.plans.report_run import RunSettings, run_reports
@@ -92,3 +95,16 @@ def test_a_store_reports_on_another_tools_ledger_and_on_prices_corrected_by_hand
     prices.write_text(prices.read_text().replace("100.000000", "75"))
     corrected = run_in_store(spark, RunSettings(data_dir, str(store), AS_OF, ["guest"])).reports
     assert values(corrected["holdings_summary"], "account", "last_profit") == [("guest", 50)]
+
+
+def test_a_new_stores_prices_are_written_while_the_ledgers_are_decoded(spark, tmp_path, monkeypatch):
+    both_started = Barrier(2, timeout=120)
+
+    def meet_and_stop(*arguments):
+        both_started.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr("tallyfolio.plans.shared_store.LedgerExport", meet_and_stop)
+    monkeypatch.setattr("tallyfolio.plans.shared_store.PriceFiles.start", meet_and_stop)
+    with pytest.raises(InterruptedError):
+        run_in_store(spark, RunSettings(inputs(tmp_path / "in", **collected()), str(tmp_path / "store"), AS_OF))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from datetime import date
 from random import Random
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -196,3 +197,17 @@ def test_jobs_run_together_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
     assert counted == [3]
+
+
+def test_the_scans_of_many_chosen_accounts_run_side_by_side(spark, tmp_path, monkeypatch):
+    rows = ledger(spark, [trade(1, "A", 1, 1, account=f"a{n}") for n in range(8)])
+    ledger_store(spark, str(tmp_path)).replace(rows)
+    all_started = Barrier(3, timeout=120)
+
+    def load_together(lines, label):
+        all_started.wait()
+        return csv_store.load_small_files(lines, label)
+
+    monkeypatch.setattr("tallyfolio.sources.folders._KEYS_PER_SCAN", 3)
+    monkeypatch.setattr("tallyfolio.sources.folders.load_small_files", load_together)
+    assert_same_rows(scan_ledger_folder(spark, str(tmp_path), rows).rows, rows)

@@ -77,3 +77,11 @@ def test_other_accounts_row_order_and_the_future_dont_matter(spark, ledger, pric
 def test_splits_keep_what_a_trade_was_worth(spark, ledger, splits):
     for row in book(spark, ledger, splits=splits, as_of=REPORT_DAY).trades.collect():
         assert abs(float(row["count"]) * row.unit_price + float(row.total_price)) <= 1e-6 * row.unit_price + 1e-9
+
+
+def test_closing_rows_keep_each_accounts_last_day_and_drop_the_others(spark):
+    ledger = [trade(1, isin, 1, 100, account=account) for account in ("holds", "sold", None) for isin in "AB"]
+    ledger += [trade(3, "A", -1, 100, account="sold"), trade(5, "B", -1, 100, account="sold")]
+    days = materialize(book(spark, ledger, [quote(1, "A", 110)]).valuation, "days")
+    assert reports.closing_rows(days).count() == 5
+    assert_same_rows(reports.closing_rows(days), reports.latest_snapshot(days))

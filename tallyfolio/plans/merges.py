@@ -53,7 +53,7 @@ def upsert_deliveries(table: VersionedTable, batch: DataFrame) -> None:
         table.commit(version, incoming)
         return
     incoming = materialize(incoming, "incoming")
-    known = materialize(table.read().join(incoming, list(OPERATION_KEY), "left_semi"), "known")
+    known = materialize(table.matching(incoming), "known")
     table.commit(version, merge_operations(known, incoming), replacing=known)
     table.compact()
 

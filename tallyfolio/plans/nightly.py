@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfolio import schemas
 from tallyfolio.functions.columns import latest_known
 from tallyfolio.functions.dates import day_before, day_literal
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import lookup, with_sieve_mark
 from tallyfolio.operators.positions import (
     HOLDING_KEY,
     INSTRUMENT,
@@ -28,7 +28,7 @@ from tallyfolio.operators.valuation import price_spans, value_days, value_last_d
 from tallyfolio.plans.book import Book
 from tallyfolio.sources.tables import NamedTables
 from tallyfolio.storage.files import read_table, read_text, rows_checksum, store_table, write_table, write_text
-from tallyfolio.storage.scratch import materialize
+from tallyfolio.storage.scratch import materialize, materialize_together
 from tallyfolio.storage.versioned import VersionedTable
 
 _WHOLE_HISTORY = "whole history"
@@ -70,19 +70,24 @@ class RollingValuation:
         The ``table``'s commits since the last run say which holdings a late, corrected or cancelled operation has
         touched. Only those, and the holdings of securities whose earlier entries in ``market`` (quotes, splits and
         instruments) have changed, are netted again from their first trade. All others go on from the stored state,
-        with just the trades of the new days. A table of operations comes with the function that makes it a ledger.
+        with just the trades of the new days. A table of operations comes with the function that makes it a ledger, row
+        by row and with the ISINs of the ``market``'s instruments.
         """
         since, version = self.reached(), table.next_version() - 1
         if as_of <= since:
             return
-        book = Book(as_ledger(table.read(version)), market, as_of)
         watched = {name: market[name] for name in ("quotes", "stock_splits", "instruments")}
         securities = self._changed_keys(watched, ["isin"], "dt", since, as_of)
         followed, _, last_version = self._source(since).rpartition(" at version ")
-        stale = None
+        rows = table.read(version)
         if followed == table.path:
-            touched = as_ledger(table.changed_since(int(last_version))).where(is_trade() & (F.col("dt") < since))
-            stale = touched.select(*HOLDING_KEY).union(self._holdings_of(securities, book.trades, since))
+            changed = as_ledger(table.changed_since(int(last_version))).where(is_trade() & (F.col("dt") < since))
+            touched, securities = materialize_together(touched=changed.select(*HOLDING_KEY), securities=securities)
+            rows, quotes = _new_or_stale(rows, market, touched, securities, since)
+            book = Book(as_ledger(rows), watched | {"quotes": quotes}, as_of, stores_trades=True)
+            stale = touched.union(self._holdings_of(securities, book.trades, since))
+        else:
+            book, stale = Book(as_ledger(rows), market, as_of), None
         self._roll(book.trades, book.quotes, stale, since, as_of, f"{table.path} at version {version}")
 
     def roll_to(self, trades: DataFrame, daily: DataFrame, as_of: date) -> None:
@@ -177,6 +182,27 @@ class RollingValuation:
         self._append(state, net_daily_trades(trades.where(F.col("date") >= day_literal(since))), daily, since, as_of)
 
 
+def _new_or_stale(
+    rows: DataFrame, market: NamedTables, holdings: DataFrame, securities: DataFrame, since: date
+) -> tuple[DataFrame, DataFrame]:
+    """The operations and the quotes from ``since`` on, and all earlier ones of some ``holdings`` and ``securities``.
+
+    Nearly all others are dropped where they are scanned, so that a night neither joins nor shuffles the whole history.
+    """
+    is_new = F.col("dt") >= day_literal(since)
+    quotes = with_sieve_mark(market["quotes"], holdings.select("isin").union(securities), ["isin"], "is_stale")
+    code = "isin" if "isin" in rows.columns else "figi"
+    if code == "figi":
+        figis = market["instruments"].select("isin", "figi")
+        holdings, securities = (lookup(named, figis, ["isin"], "inner") for named in (holdings, securities))
+    marked = with_sieve_mark(rows, holdings, ["account", code], "of_holding")
+    marked = with_sieve_mark(marked, securities, [code], "of_security")
+    return (
+        marked.where(is_new | F.col("of_holding") | F.col("of_security")).select(*rows.columns),
+        quotes.where(is_new | F.col("is_stale")).drop("is_stale"),
+    )
+
+
 def _rebuilt_state(trades: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
     return _continue(None, net_daily_trades(trades), daily, date.min, as_of)[1]
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfolio.operators.joins import likely_matches
 from tallyfolio.storage.files import is_complete, list_names, mark_complete, size_in_bytes, write_table
 from tallyfolio.storage.jobs import run_together
 
@@ -79,6 +80,11 @@ class VersionedTable:
         """The rows as they are now, or as they were after ``version``. With ``parts``, no other is opened."""
         return self._surviving(self._folders(version), parts).drop(_VERSION)
 
+    def matching(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose key occurs in ``keys``. The others are scanned, but hardly any is shuffled."""
+        likely = self._surviving(self._folders(version), near=keys)
+        return likely.join(keys, list(self.key), "left_semi").select(*self.schema.names)
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts in which some rows belong. They need only the columns that ``part`` uses."""
         return rows.agg(F.collect_set(self.part)).first()[0]
@@ -90,8 +96,7 @@ class VersionedTable:
     def changed_since(self, version: int) -> DataFrame:
         """The rows that later commits have added, and the rows of that ``version`` that they have removed."""
         later = self._folders(after=version)
-        gone = self.read(version).join(self._removed(later), list(self.key), "left_semi")
-        return self._added(later).drop(_VERSION).unionByName(gone)
+        return self._added(later).drop(_VERSION).unionByName(self.matching(self._removed(later), version))
 
     def compact(self, max_folders: int = 32) -> None:
         """Merge the newest folders into one once readers have more than ``max_folders`` to combine.
@@ -139,9 +144,14 @@ class VersionedTable:
                 wanted = folder.first - 1
         return chosen
 
-    def _surviving(self, folders: Sequence[_Folder], parts: Collection[int] | None = None) -> DataFrame:
-        """The rows of some folders that no later commit among them removes."""
+    def _surviving(
+        self, folders: Sequence[_Folder], parts: Collection[int] | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some folders that no later commit among them removes, or those likely to match ``near``."""
         rows = self._added(folders, parts)
+        if near is not None:
+            keys = near.select(*[F.col(name).cast(self.schema[name].dataType) for name in self.key])
+            rows = likely_matches(rows, keys, self.key)
         if not self.key or len(folders) < 2:
             return rows
         removed = self._removed(folders[1:])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfolio import cli, schemas
-from tallyfolio.operators.ledger import current_operations
+from tallyfolio.operators.ledger import build_ledger, current_operations
 from tallyfolio.plans import merges, nightly, report_run
 from tallyfolio.plans.book import Book
 from tallyfolio.plans.export import export_ledgers
@@ -361,3 +361,26 @@ def test_the_nightly_command_makes_up_for_missed_nights(spark, odd_dir, tmp_path
     cli.main([*nightly, "2024-07-01", "--ledger", streamed])
     cli.main([*nightly, "2024-06-30"])
     assert_same_rows(RollingValuation(spark, str(tmp_path)).read(), expected(odd_dir, "position_valuation"))
+
+
+def test_a_night_books_only_new_operations_and_those_of_changed_holdings(spark, tmp_path):
+    isins = {"F": "late", "G": "late", "S": "split", "U": "same"}
+    instruments = frame(spark, "instruments", [dict(figi=figi, ticker=figi, isin=isins[figi]) for figi in isins])
+    quotes = frame(spark, "quotes", [dict(isin=isin, dt="2024-06-03", close_price=90) for isin in isins.values()])
+    table, rolling = merges.operations_table(spark, str(tmp_path / "known")), RollingValuation(spark, str(tmp_path))
+    booked = []
+
+    def night(as_of: date, feed: list[dict], splits=()) -> dict:
+        merges.upsert_deliveries(table, frame(spark, "raw_operations", feed))
+        known = dict(instruments=instruments, quotes=quotes, stock_splits=frame(spark, "stock_splits", splits))
+        booked.clear()
+        rolling.follow(table, known, as_of, lambda rows: booked.append(rows) or build_ledger(rows, instruments))
+        return known
+
+    first, second = date(2024, 6, 5), date(2024, 6, 7)
+    night(first, [delivery(name + figi, "2024-06-04", account=name, figi=figi) for name in "ab" for figi in isins])
+    feed = [delivery("late", "2024-06-06"), delivery("new", "2024-06-06", figi="U", date="2024-06-05T00:00:00+03:00")]
+    known = night(second, feed, [dict(isin="split", date="2024-06-06", ratio=2.0)])
+    assert {name for rows in booked for name in values(rows, "id")} == {"late", "new", "aF", "aG", "aS", "bS"}
+    rebuilt, is_new = Book(build_ledger(table.read(), instruments), known, second).valuation, F.col("date") >= first
+    assert_same_rows(rolling.read().where(is_new), rebuilt.where(is_new))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.operators import reports
 from tallyfolio.operators.instruments import ledger_securities
-from tallyfolio.operators.joins import lookup
+from tallyfolio.operators.joins import likely_matches, lookup
 from tallyfolio.operators.ledger import ledger_from_feed, select_accounts
 from tallyfolio.operators.positions import HOLDING_KEY, holding_spans, out_of_range_positions
 from tallyfolio.operators.quotes import daily_quotes
@@ -288,11 +288,13 @@ def _write_reports(run: Run, price_history: DataFrame) -> None:
         daily_quotes=lambda: daily_quotes(price_history, run.as_of),
         out_of_range_positions=lambda: out_of_range_positions(run["trades"]),
     )
-    priced = price_spans(holding_spans(run["trades"], run.as_of), run["daily_quotes"])
+    # Packing quotes by month is the costly part of pricing, and no span asks for those of untraded securities.
+    traded_quotes = likely_matches(run["daily_quotes"], run["trades"], ["isin"])
+    priced = price_spans(holding_spans(run["trades"], run.as_of), traded_quotes)
     run.store(valuation=lambda: value_days(gather_by(priced, "account")))
     valuation = run["valuation"]
     run.store(
-        allocation_by_type=lambda: reports.allocation_by_type(valuation),
+        allocation_by_type=lambda: reports.allocation_by_type(reports.closing_rows(valuation)),
         daily_return_by_type=lambda: reports.daily_return_by_type(valuation),
         holdings_summary=lambda: reports.holdings_summary(valuation),
         portfolio_return_curve=lambda: reports.portfolio_return_curve(valuation),

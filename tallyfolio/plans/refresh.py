@@ -118,7 +118,8 @@ class QuoteRefresh:
         searched = wanted.join(answers.resolved, "isin", "left")
         charted = series_quotes(charted_securities(searched, answers.attributes), answers.series)
         self.fresh = materialize(charted.drop("kind"), "charted")
-        self.refreshed = self.fresh.select("isin").distinct()
+        # Stored, the list has a size of its own, by which Spark can join it without shuffling the price histories.
+        self.refreshed = materialize(self.fresh.select("isin").distinct(), "refreshed")
         self.skipped = _with_skip_reason(searched.join(self.refreshed, "isin", "left_anti"))
 
     def applied_to(self, quotes: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def refresh_quote_histories(tables: Tables, wanted: DataFrame, output: str) -> D
     wanted = materialize(wanted, "wanted")
     refresh = QuoteRefresh(MarketAnswers.decode(tables, wanted), wanted, output)
     refresh.write(tables["quotes"], [tables.path("quotes")])
-    marks = materialize(refresh.refreshed, "refreshed").withColumn("refreshed", F.lit(True))
+    marks = refresh.refreshed.withColumn("refreshed", F.lit(True))
     stored = load_small_files(refresh.files.store.read(), "stored-quotes")
     return lookup(stored, marks, ["isin"]).fillna({"refreshed": False})
 
